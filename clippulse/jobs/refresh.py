@@ -1,0 +1,106 @@
+"""The stages run together. They share nothing but the warehouse, so each can also run alone."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from clippulse.functions.clock import day_of, utc_now
+from clippulse.jobs.bronze import ingest
+from clippulse.jobs.gold import rebuild_features
+from clippulse.jobs.predictions import append_scores
+from clippulse.jobs.training import train_and_select
+from clippulse.models.classifiers import CANDIDATES, Candidate, SingleClass
+from clippulse.settings import DEFAULTS, Settings
+from clippulse.streaming.posts import start_silver
+from clippulse.streaming.runtime import StreamJob
+from clippulse.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+PAUSE = timedelta(seconds=30)
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    """What a refresh ingested and scored, and the models on the front if any were trained."""
+
+    run_time: datetime
+    rows_appended: int
+    videos_scored: int = 0
+    front: tuple[str, ...] = ()
+
+
+def run_all(
+    warehouse: Warehouse,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+    candidates: Sequence[Candidate] = CANDIDATES,
+) -> RefreshReport:
+    """Take all that has landed through bronze, silver, features, training and scoring, once."""
+    appended = ingest(warehouse, day_of(now), settings).rows_appended
+    start_silver(warehouse, settings).finish()
+    return RefreshReport(now, appended, *_serve(warehouse, now, settings, candidates))
+
+
+def refresh(
+    warehouse: Warehouse,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+    candidates: Sequence[Candidate] = (),
+) -> RefreshReport:
+    """One cycle of the batch loop, beside a silver stream that runs elsewhere.
+
+    It ingests what has landed, rebuilds the features from the windows that have ended by ``now``,
+    trains the candidates if any are given, and appends scores.
+    """
+    appended = ingest(warehouse, day_of(now), settings).rows_appended
+    return RefreshReport(now, appended, *_serve(warehouse, now, settings, candidates, until=now))
+
+
+def live_cycles(
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    candidates: Sequence[Candidate] = CANDIDATES,
+    pause: timedelta = PAUSE,
+    clock: Callable[[], datetime] = utc_now,
+    before_cycle: Callable[[StreamJob], None] = StreamJob.check,
+) -> Iterator[RefreshReport]:
+    """Keep the silver stream running, and refresh without end with a pause between cycles.
+
+    A report is yielded after each cycle, and closing the iterator stops the stream. Every table
+    changes in one step, so the dashboard may read at any time.
+    """
+    with start_silver(warehouse, settings) as stream:
+        while True:
+            before_cycle(stream)
+            yield refresh(warehouse, clock(), settings, candidates)
+            time.sleep(pause.total_seconds())
+
+
+def _serve(
+    warehouse: Warehouse,
+    now: datetime,
+    settings: Settings,
+    candidates: Sequence[Candidate],
+    until: datetime | None = None,
+) -> tuple[int, tuple[str, ...]]:
+    """Features, training and scores. Returns the number of scores and the models on the front."""
+    if not warehouse.silver.exists():
+        log.warning("silver has no data yet, so features and scores have to wait")
+        return 0, ()
+    rebuild_features(warehouse, settings, until=until)
+    front = _front(warehouse, candidates) if candidates else ()
+    return append_scores(warehouse, now, settings), front
+
+
+def _front(warehouse: Warehouse, candidates: Sequence[Candidate]) -> tuple[str, ...]:
+    try:
+        results = train_and_select(warehouse, candidates)
+    except SingleClass as reason:
+        log.warning("no models were trained, which the scores do not need: %s", reason)
+        return ()
+    return tuple(sorted(result.name for result in results.where("on_front").collect()))

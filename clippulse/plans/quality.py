@@ -1,0 +1,97 @@
+"""Audits of landing and bronze."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clippulse.reports import quality
+from clippulse.sources.archive import load
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row accounted for, day by day: which rule removed it, or that it counted."""
+    return quality.funnel(load(spark, data_dir, "posts"))
+
+
+CLEANING_FUNNEL_SQL = """
+WITH classed AS (
+    SELECT make_timestamp(epoch_us(landed_at))::DATE AS landed_date,
+           CASE WHEN post_id IS NULL THEN 'no_post_id'
+                WHEN lang IS DISTINCT FROM 'en' THEN 'other_lang'
+                WHEN row_number() OVER (PARTITION BY post_id, lang ORDER BY landed_at, ts) > 1
+                    THEN 'repeats'
+                WHEN ts IS NULL THEN 'no_ts'
+                ELSE 'counted' END AS fate
+    FROM posts)
+SELECT landed_date, count(*) AS rows_landed,
+       count(*) FILTER (fate = 'no_post_id') AS no_post_id,
+       count(*) FILTER (fate = 'other_lang') AS other_lang,
+       count(*) FILTER (fate = 'repeats') AS repeats,
+       count(*) FILTER (fate = 'no_ts') AS no_ts,
+       count(*) FILTER (fate = 'counted') AS counted
+FROM classed GROUP BY landed_date
+"""
+
+
+def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and posts the stream would lose under each of several watermark delays."""
+    return quality.losses_by_delay(load(spark, data_dir, "posts"))
+
+
+WATERMARK_DELAY_TUNING_SQL = """
+WITH lags AS (
+    SELECT post_id, max(ts // 1000) OVER (
+               ORDER BY epoch_us(landed_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) - ts // 1000 AS behind
+    FROM posts WHERE post_id IS NOT NULL AND ts IS NOT NULL AND lang = 'en')
+SELECT delay_minutes,
+       (SELECT count(*) FROM lags) AS total_rows,
+       (SELECT count(*) FROM lags WHERE behind >= 60 * delay_minutes) AS late_rows,
+       (SELECT count(*) FROM (SELECT min(coalesce(behind, -1)) AS behind FROM lags GROUP BY post_id)
+        WHERE behind >= 60 * delay_minutes) AS lost_posts
+FROM (SELECT unnest([0, 1, 5, 10, 30, 60, 360, 1440]) AS delay_minutes)
+"""
+
+
+def repeated_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that bronze holds more than once, and whether the look-back could catch them."""
+    return quality.repeated_posts(load(spark, data_dir, "bronze_posts"))
+
+
+REPEATED_POST_AUDIT_SQL = """
+SELECT post_id, count(*) AS copies,
+       count(DISTINCT (video_id, author_id, text, lang, ts)) AS versions,
+       min(ingest_date) AS first_date, max(ingest_date) AS last_date,
+       max(gap)::INT AS longest_gap_days, max(gap) > 7 AS beyond_lookback
+FROM (SELECT *, ingest_date - lag(ingest_date) OVER (PARTITION BY post_id ORDER BY ingest_date)
+                AS gap
+      FROM bronze_posts WHERE post_id IS NOT NULL)
+GROUP BY post_id HAVING copies > 1
+"""
+
+
+def landing_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that are missing from landing or bronze, or stored with other content."""
+    return quality.reconcile(load(spark, data_dir, "posts"), load(spark, data_dir, "bronze_posts"))
+
+
+_VERSIONS = """
+    SELECT post_id, count(*) AS copies,
+           list_sort(list(DISTINCT json_array(video_id, author_id, text, lang, ts))) AS versions
+    FROM {} WHERE post_id IS NOT NULL GROUP BY post_id
+"""
+
+LANDING_BRONZE_RECONCILE_SQL = f"""
+SELECT post_id,
+       CASE WHEN stored.copies IS NULL THEN 'landing_only'
+            WHEN landed.copies IS NULL THEN 'bronze_only' ELSE 'differs' END AS status,
+       coalesce(landed.copies, 0) AS landing_rows, coalesce(stored.copies, 0) AS bronze_rows
+FROM ({_VERSIONS.format("posts")}) AS landed
+FULL JOIN ({_VERSIONS.format("bronze_posts")}) AS stored USING (post_id)
+WHERE landed.versions IS DISTINCT FROM stored.versions
+"""
+
+
+def unique_authors_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's estimated number of authors beside the exact one."""
+    return quality.author_estimate_errors(load(spark, data_dir, "bronze_posts"))

@@ -1,0 +1,92 @@
+"""What a feed really sends, judged from its unparsed lines: ``file_id, line_no, line``."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clippulse.functions.json_lines import tag_strings, tagged_kind, tagged_string, with_object
+from clippulse.operators.joins import join_per_key
+from clippulse.operators.ranking import first_per_key
+from clippulse.sources.schemas import POST_FIELDS, POST_TEXT_FIELDS
+from clippulse.sources.scratch import materialize
+
+_BLANK = r"btrim(line, ' \t') = ''"
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status`` and those of its post fields that have the right type.
+
+    The status is the first that applies of ``blank``, ``malformed`` (not exactly one JSON object),
+    ``wrong_type``, ``no_post_id``, ``no_ts`` and ``ok``. Unknown fields are no fault.
+    """
+    as_text = ", ".join(f"` {name}`: string" for name in POST_FIELDS)
+    sent = {name: f"_post.` {name}`" for name in POST_FIELDS}
+    typed = {name: tagged_string(sent[name]) for name in POST_TEXT_FIELDS}
+    typed["ts"] = F.when(tagged_kind(sent["ts"]) == "integer", F.col(sent["ts"]).try_cast("bigint"))
+    mistyped = " OR ".join(f"({sent[name]} IS NOT NULL AND {name} IS NULL)" for name in POST_FIELDS)
+    status = f"""CASE
+        WHEN {_BLANK} THEN 'blank'
+        WHEN _post IS NULL THEN 'malformed'
+        WHEN {mistyped} THEN 'wrong_type'
+        WHEN post_id IS NULL THEN 'no_post_id'
+        WHEN ts IS NULL THEN 'no_ts'
+        ELSE 'ok'
+    END AS status"""
+    parsed = with_object(lines, tag_strings(F.col("line")), f"struct<{as_text}>", "_post")
+    return parsed.withColumns(typed).selectExpr("file_id", "line_no", "line", status, *POST_FIELDS)
+
+
+@dataclass(frozen=True)
+class FeedInventory:
+    """The fields of the sound files, and the files that are not sound.
+
+    ``fields`` has ``field_name, kind, records, files``. ``rejected`` has ``file_id`` and the
+    ``line_no`` and ``line`` of its first bad line.
+    """
+
+    fields: DataFrame
+    rejected: DataFrame
+
+
+def take_inventory(lines: DataFrame) -> FeedInventory:
+    """List the top-level fields and their kinds of value, without any declared schema.
+
+    A file is rejected whole if a line is neither blank nor exactly one JSON object. Each line is
+    parsed once, and only per-file tallies are kept while the rejected files are worked out.
+    """
+    filled = lines.where(f"NOT {_BLANK}")
+    parsed = with_object(filled, tag_strings(F.col("line")), "map<string, string>", "record")
+    last_of_each_name = """CASE
+        WHEN size(array_distinct(names)) = size(names) THEN map_entries(record)
+        ELSE filter(
+            map_entries(record),
+            (entry, i) -> NOT array_contains(slice(names, i + 2, size(names)), entry.key))
+    END"""
+    tallies = materialize(
+        parsed.withColumn("names", F.map_keys("record"))
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "if(record IS NULL, line, NULL) AS bad_line",
+            f"inline_outer({last_of_each_name})",
+        )
+        .groupBy(
+            "file_id",
+            "bad_line",
+            tagged_string("key").alias("field_name"),
+            tagged_kind("value").alias("kind"),
+        )
+        .agg(F.count("*").alias("records"), F.min("line_no").alias("line_no"))
+    )
+    faults = tallies.where("bad_line IS NOT NULL").selectExpr("file_id", "line_no", "bad_line AS line")
+    rejected = first_per_key(faults, ["file_id"], ["line_no"])
+    fields = (
+        join_per_key(tallies, rejected, ["file_id"], "left_anti")
+        .where("field_name IS NOT NULL")
+        .groupBy("field_name", "kind")
+        .agg(F.sum("records").alias("records"), F.count("*").alias("files"))
+    )
+    return FeedInventory(fields, rejected)

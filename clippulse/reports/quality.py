@@ -1,0 +1,167 @@
+"""Audits of what was landed and stored: what gets dropped, what repeats and what disagrees."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clippulse.functions.clock import utc_date
+from clippulse.functions.measures import estimate_distinct
+from clippulse.operators.cleaning import clean_posts, is_countable
+from clippulse.operators.joins import join_per_key
+from clippulse.operators.ranking import first_per_key
+from clippulse.operators.running import with_max_before
+from clippulse.operators.sampling import sample_per_key
+from clippulse.settings import DEFAULTS
+
+CANDIDATE_DELAYS = (0, 1, 5, 10, 30, 60, 360, 1440)
+
+# What makes a version of a post. The SHA-256 of its whole text goes through shuffles in its place.
+_VERSION = "struct(video_id, author_id, lang, ts, unhex(sha2(text, 256)) AS text) AS version"
+
+
+def funnel(landed: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
+    """Per landing date, how many rows each cleaning rule removed and how many were counted."""
+    day = utc_date("landed_at").alias("landed_date")
+    arrivals = landed.groupBy(day).agg(
+        F.expr("count(*) AS rows_landed"),
+        F.expr("count_if(post_id IS NULL) AS no_post_id"),
+        F.count_if(is_countable(language)).alias("countable"),
+    )
+    copies = landed.where(is_countable(language)).select("post_id", "landed_at", "ts")
+    firsts = (
+        first_per_key(copies, ["post_id"], ["landed_at", "ts"])
+        .groupBy(day)
+        .agg(F.expr("count_if(ts IS NULL) AS no_ts"), F.expr("count(ts) AS counted"))
+    )
+    return (
+        arrivals.join(firsts, "landed_date", "left")
+        .fillna(0)
+        .selectExpr(
+            "landed_date",
+            "rows_landed",
+            "no_post_id",
+            "rows_landed - no_post_id - countable AS other_lang",
+            "countable - no_ts - counted AS repeats",
+            "no_ts",
+            "counted",
+        )
+    )
+
+
+def losses_by_delay(
+    landed: DataFrame, minutes: Sequence[int] = CANDIDATE_DELAYS, language: str = DEFAULTS.language
+) -> DataFrame:
+    """For each watermark delay, the rows that would be late and the posts that would be lost.
+
+    A row is late if it lags by at least the delay behind the newest event time that landed before
+    it, and a post is lost if all its rows are late. One pass serves all delays.
+    """
+    rows = (
+        clean_posts(landed, language)
+        .where("ts IS NOT NULL")
+        .selectExpr("post_id", "landed_at", "ts div 1000 AS second")
+    )
+    landings = rows.groupBy("landed_at").agg(F.max("second").alias("newest"))
+    clock = with_max_before(landings, "newest", "landed_at", "newest_before").drop("newest")
+    lags = join_per_key(rows, clock, ["landed_at"]).withColumn("lag", F.expr("newest_before - second"))
+    per_post = lags.groupBy("post_id").agg(
+        F.expr("count(*) AS copies"),
+        *(F.expr(f"count_if(lag >= {60 * delay}) AS late_{delay}") for delay in minutes),
+    )
+    outcomes = ", ".join(
+        f"struct({delay} AS delay_minutes, coalesce(sum(copies), 0) AS total_rows,"
+        f" coalesce(sum(late_{delay}), 0) AS late_rows,"
+        f" count_if(late_{delay} = copies) AS lost_posts)"
+        for delay in minutes
+    )
+    return per_post.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+
+
+def repeated_posts(bronze: DataFrame, lookback_days: int = DEFAULTS.lookback_days) -> DataFrame:
+    """The posts stored more than once: in how many versions, and how many days apart.
+
+    ``beyond_lookback`` tells that the ingest could not have recognised one of the copies.
+    """
+    gaps = "transform(days, (day, i) -> if(i = 0, 0, datediff(day, days[i - 1])))"
+    return (
+        bronze.where("post_id IS NOT NULL")
+        .selectExpr("post_id", "ingest_date", _VERSION)
+        .groupBy("post_id")
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("count(DISTINCT version) AS versions"),
+            F.expr("sort_array(collect_set(ingest_date)) AS days"),
+        )
+        .where("copies > 1")
+        .selectExpr(
+            "* EXCEPT (days)",
+            "array_min(days) AS first_date",
+            "array_max(days) AS last_date",
+            f"array_max({gaps}) AS longest_gap_days",
+        )
+        .withColumn("beyond_lookback", F.col("longest_gap_days") > lookback_days)
+    )
+
+
+def reconcile(landed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The posts whose sets of versions differ between landing and bronze, and how."""
+    sides = landed.selectExpr("post_id", _VERSION, "true AS in_landing").unionByName(
+        bronze.selectExpr("post_id", _VERSION, "false AS in_landing")
+    )
+    status = """CASE
+        WHEN bronze_rows = 0 THEN 'landing_only'
+        WHEN landing_rows = 0 THEN 'bronze_only'
+        ELSE 'differs'
+    END AS status"""
+    return (
+        sides.where("post_id IS NOT NULL")
+        .groupBy("post_id", "version")
+        .agg(F.expr("count_if(in_landing) AS landed"), F.expr("count_if(NOT in_landing) AS stored"))
+        .groupBy("post_id")
+        .agg(
+            F.expr("sum(landed) AS landing_rows"),
+            F.expr("sum(stored) AS bronze_rows"),
+            F.expr("any(landed = 0 OR stored = 0) AS one_sided"),
+        )
+        .where("one_sided")
+        .selectExpr("post_id", status, "landing_rows", "bronze_rows")
+    )
+
+
+def author_estimate_errors(bronze: DataFrame) -> DataFrame:
+    """Each video's exact author count beside the estimate that gold uses, and the relative error."""
+    return (
+        bronze.select("video_id", "author_id")
+        .distinct()
+        .groupBy("video_id")
+        .agg(
+            F.count("author_id").alias("authors_exact"),
+            estimate_distinct("author_id").alias("authors_est"),
+        )
+        .selectExpr("*", "try_divide(authors_est - authors_exact, authors_exact) AS rel_error")
+    )
+
+
+def profile_by_sample(
+    posts: DataFrame, size: int = DEFAULTS.sample_size, seed: int = DEFAULTS.seed
+) -> DataFrame:
+    """Each video's shares of English and of incomplete rows in a uniform sample of its rows."""
+    traits = posts.selectExpr(
+        "video_id",
+        "lang <=> 'en' AS english",
+        "post_id IS NULL OR author_id IS NULL OR text IS NULL OR ts IS NULL AS incomplete",
+    )
+    shares = (
+        sample_per_key(traits, "video_id", size, seed)
+        .groupBy("video_id")
+        .agg(
+            F.expr("max(slot) AS sampled_rows"),
+            F.expr("avg(int(english)) AS english_share"),
+            F.expr("avg(int(incomplete)) AS incomplete_share"),
+        )
+    )
+    sizes = posts.groupBy("video_id").agg(F.count("*").alias("video_rows"))
+    return join_per_key(sizes, shares, ["video_id"])

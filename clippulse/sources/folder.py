@@ -1,0 +1,60 @@
+"""Small file operations on whichever file system a path names."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Spark's Hadoop configuration. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._fs.mkdirs(self._at(""))
+
+    def create_temporary(self, name: str) -> str:
+        """Make a new subfolder that goes away when the application ends, and return its path."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._fs.mkdirs(self._at(name))
+        self._fs.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The entries of a subfolder, sorted; none if it is missing."""
+        if not self.exists(name):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file; fails if it exists."""
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry, in one step on HDFS, POSIX and hierarchical object stores."""
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
