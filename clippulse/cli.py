@@ -1,0 +1,120 @@
+"""The command line: one subcommand per job, with folders and settings as options."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import datetime, timedelta, timezone
+
+import pandas as pd
+
+from clippulse import commands
+from clippulse.functions.clock import utc_now
+from clippulse.jobs.gold import AUTHOR_SOURCES
+from clippulse.jobs.refresh import PAUSE
+from clippulse.models.classifiers import SingleClass
+from clippulse.session import get_session
+from clippulse.settings import Settings
+from clippulse.sources.table import ConcurrentWrite, NoDataYet
+from clippulse.warehouse import FOLDERS, Warehouse
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    try:
+        settings = Settings(**{f.name: getattr(options, f.name) for f in fields(Settings)})
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clippulse").setLevel(logging.INFO)
+    folders = {name: getattr(options, name) for name in FOLDERS}
+    try:
+        options.run(Warehouse(get_session(), options.root, **folders), settings, options)
+    except (NoDataYet, SingleClass, ConcurrentWrite) as error:
+        print(f"clippulse: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser("clippulse", description=sys.modules["clippulse"].__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    shared = _shared_options()
+
+    def add(name: str, run: Callable) -> Callable:
+        command = subparsers.add_parser(
+            name, parents=[shared], help=run.__doc__, description=run.__doc__
+        )
+        command.set_defaults(run=run)
+        return command.add_argument
+
+    add("land", commands.land)("fetched", help="Parquet data set with the post fields")
+    add("check-landing", commands.check_landing)
+    add("ingest", commands.ingest)
+    add("compact", commands.compact)
+    add("backfill", commands.backfill)
+    add("features", commands.features)("--authors-from", choices=AUTHOR_SOURCES, default="auto")
+    add("merge-features", commands.merge_features)(
+        "--covers-until", type=_moment, help="reach of a snapshot that does not record it"
+    )
+    add("train", commands.train)
+    add("promote", commands.promote)
+    add("tune", commands.tune)
+    add("score", commands.score)("--model", action="store_true", help="use the promoted model")
+    add("summarize", commands.summarize)(
+        "--keep-days", type=int, help="expire the id filters that are older than this"
+    )
+    add("run-all", commands.run_all)
+    add("refresh", commands.refresh)("--train", action="store_true", help="retrain as well")
+    add("live", commands.live)("--pause", type=_duration, default=PAUSE, help="between cycles")
+    stream_option = add("stream", commands.stream)
+    stream_option("job", choices=list(commands.STREAMS))
+    stream_option("--once", action="store_true", help="stop when all that has landed is processed")
+    add("dashboard", commands.dashboard)("--search", default="", help="part of a video id")
+    export_option = add("export", commands.export)
+    export_option("table", help="bronze, silver, features, predictions, or a table under the root")
+    export_option("folder")
+    export_option("--rows", type=int, default=100)
+    export_option("--format", default="json")
+    export_option("--mode", choices=("overwrite", "append", "error"), default="overwrite")
+    plan_option = add("plan", commands.plan)
+    plan_option("name", help="module and function in clippulse.plans, as in gold.top_tenth_videos")
+    plan_option("archive", help="folder with one Parquet data set per table")
+    return parser
+
+
+def _shared_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    folders = shared.add_argument_group("folders")
+    folders.add_argument("--root", default="data", help="holds all the others (default: data)")
+    for name in FOLDERS:
+        folders.add_argument(f"--{name}", metavar="PATH")
+    settings = shared.add_argument_group("settings")
+    settings.add_argument("--now", type=_moment, default=utc_now(), help="date or time of the run")
+    for setting in fields(Settings):
+        kind = type(setting.default)
+        parsing = {bool: {"action": "store_true"}, timedelta: {"type": _duration}}
+        settings.add_argument(
+            f"--{setting.name.replace('_', '-')}",
+            default=setting.default,
+            help=f"{setting.metadata['help']} (default: {setting.default})",
+            **parsing.get(kind, {"type": kind}),
+        )
+    return shared
+
+
+def _moment(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _duration(text: str) -> timedelta:
+    """A duration such as ``"10 minutes"`` or ``"1h"``; a bare number is in seconds."""
+    return pd.Timedelta(f"{text}s" if text.isdigit() else text).to_pytimedelta()

@@ -1,0 +1,203 @@
+"""What each subcommand does. The docstrings are the command line's help texts."""
+
+from __future__ import annotations
+
+import pkgutil
+from argparse import Namespace
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clippulse.functions.clock import day_of
+from clippulse.jobs import bronze, gold, landing, predictions, silver, summaries, training
+from clippulse.jobs import refresh as cycles
+from clippulse.reports import dashboard as views
+from clippulse.reports.feed import judge_lines
+from clippulse.settings import Settings
+from clippulse.sources import schemas
+from clippulse.sources.landing import read_lines, stream_posts
+from clippulse.sources.samples import export_head
+from clippulse.sources.scratch import cached
+from clippulse.streaming import posts as post_streams
+from clippulse.streaming import scores as score_streams
+from clippulse.streaming import summaries as summary_streams
+from clippulse.streaming.bronze import start_bronze
+from clippulse.streaming.runtime import StreamJob
+from clippulse.warehouse import Warehouse
+
+
+def land(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Add fetched posts to the landing folder as JSON lines, and keep a small sample of them."""
+    fetch = f"{options.now:%Y%m%dT%H%M%S%f}"
+    folders = (f"{warehouse.landing}/{fetch}", f"{warehouse.root}/fetch_samples/{fetch}")
+    fetched = warehouse.spark.read.parquet(options.fetched)
+    landing.land_posts(fetched, *folders, seed=settings.seed, mode="error")
+
+
+def check_landing(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Quarantine the faulty landing lines, and list the fields that the feed sends."""
+    lines = read_lines(warehouse.spark, warehouse.landing)
+    with cached(judge_lines(lines)) as judged:
+        landing.quarantine(warehouse, judged)
+    _show("Fields", landing.discover_fields(warehouse, lines).orderBy("field_name", "kind"))
+
+
+def ingest(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Sample the landing folder and append its new posts to bronze."""
+    bronze.ingest(warehouse, day_of(options.now), settings)
+
+
+def compact(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Rewrite bronze with one row per post, and the other growing tables in fewer files."""
+    bronze.compact(warehouse.bronze)
+    for table in (warehouse.silver, warehouse.predictions):
+        table.consolidate()
+
+
+def backfill(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Recompute the windows from bronze, late posts included, and upsert them into silver."""
+    silver.backfill(warehouse, settings)
+
+
+def features(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Rebuild the labelled features of all videos."""
+    gold.rebuild_features(warehouse, settings, options.authors_from)
+
+
+def merge_features(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Merge the newly closed windows into the features and label them anew."""
+    gold.merge_new_windows(warehouse, settings, options.covers_until)
+
+
+def train(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Train the candidate classifiers and report their Pareto front."""
+    _show("Models", training.train_and_select(warehouse))
+
+
+def promote(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Save the best classifier for batch scoring, and the logistic one for the score stream."""
+    print(f"promoted {training.promote_best(warehouse)}")
+    training.publish_logistic(warehouse)
+
+
+def tune(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Choose the depth of the forest by cross-validation, and save that forest."""
+    _show("Folds", training.tune_forest(warehouse))
+
+
+def score(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Append a score for every video to the prediction log, and update the current scores."""
+    if options.model:
+        training.append_model_scores(warehouse, options.now)
+    else:
+        predictions.append_scores(warehouse, options.now, settings)
+    this_run = warehouse.predictions.read().where(F.col("event_time") == F.lit(options.now))
+    predictions.load_current_scores(warehouse, this_run)
+
+
+def summarize(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Store the day's filter of post ids and its sketches of each video's authors."""
+    day = day_of(options.now)
+    summaries.update_daily_filters(warehouse, [day])
+    summaries.update_author_sketches(warehouse, [day])
+    if options.keep_days is not None:
+        summaries.expire_daily_filters(warehouse, day - timedelta(days=options.keep_days))
+
+
+def run_all(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Run ingest, the silver stream, features, training and scoring once, in that order."""
+    print(cycles.run_all(warehouse, options.now, settings))
+
+
+def refresh(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Run one cycle of the batch loop: ingest, features and scores."""
+    candidates = cycles.CANDIDATES if options.train else ()
+    print(cycles.refresh(warehouse, options.now, settings, candidates))
+
+
+def live(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Run the silver stream and the batch loop until stopped, showing the headline each cycle."""
+    for report in cycles.live_cycles(warehouse, settings, pause=options.pause):
+        print(report)
+        if report.videos_scored:
+            _show("Headline", views.headline(warehouse, day_of(report.run_time), settings))
+
+
+def stream(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Run a streaming job, resuming where it last stopped."""
+    job = STREAMS[options.job](warehouse, settings)
+    if options.once:
+        job.finish()
+    else:
+        job.wait()
+
+
+def dashboard(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Show the headline figures, the histogram, the top videos and the newest scores."""
+    day, search = day_of(options.now), options.search
+    videos, scores = warehouse.features.read(), warehouse.predictions.read()
+    _show("Headline", views.headline(warehouse, day, settings))
+    _show("Engagement", views.engagement_histogram(videos).orderBy("bucket"))
+    if search:
+        known = views.known_videos(warehouse.silver.read(), videos, day, settings.lookback_days)
+        absent = known.ids.where(F.col("video_id") == search).isEmpty()
+        print(f"{search!r} is {'not ' if absent else ''}among the {known.origin} videos\n")
+    _show("Top videos", views.most_engaging(videos, search))
+    _show("Newest scores", views.newest_scores(scores, search))
+
+
+def export(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Save a few rows of a table for inspection."""
+    rows = warehouse.table(options.table).read()
+    export_head(rows, options.folder, options.rows, options.format, options.mode)
+
+
+def plan(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Run a ready-made plan on an archive and show the first rows of its result."""
+    run = pkgutil.resolve_name(f"clippulse.plans.{options.name}")
+    _show(options.name, run(warehouse.spark, options.archive))
+
+
+def _show(title: str, rows: DataFrame) -> None:
+    print(title)
+    rows.show(views.TABLE_ROWS, truncate=40)
+
+
+def _on_posts(start):
+    """Start a job that takes a stream of posts on the landing folder."""
+
+    def started(warehouse: Warehouse, settings: Settings) -> StreamJob:
+        fields = ("post_id", "video_id")
+        posts = stream_posts(warehouse.spark, warehouse.landing, fields, settings.max_batch_bytes)
+        return start(warehouse, posts, settings)
+
+    return started
+
+
+def _on_windows(start):
+    """Start a job that takes a stream of windows on what the silver stream writes."""
+
+    def started(warehouse: Warehouse, settings: Settings) -> StreamJob:
+        return start(warehouse, warehouse.silver.follow(schemas.SILVER), settings)
+
+    return started
+
+
+def _start_model_scores(warehouse: Warehouse, windows: DataFrame, settings: Settings) -> StreamJob:
+    _, model = training.load_model(warehouse, training.SERVING_LOGISTIC)
+    return score_streams.start_model_scores(warehouse, windows, model, settings)
+
+
+STREAMS = {
+    "bronze": start_bronze,
+    "silver": post_streams.start_silver,
+    "clean-posts": post_streams.start_clean_posts,
+    "late-posts": post_streams.start_late_posts,
+    "hourly-leaders": post_streams.start_hourly_leaders,
+    "standing-sample": _on_posts(summary_streams.start_standing_sample),
+    "frequent-videos": _on_posts(summary_streams.start_frequent_videos),
+    "running-scores": _on_windows(score_streams.start_running_scores),
+    "model-scores": _on_windows(_start_model_scores),
+    "breakout-alerts": _on_windows(score_streams.start_breakout_alerts),
+}

@@ -49,7 +49,8 @@ def ingest(warehouse: Warehouse, day: date, settings: Settings = DEFAULTS) -> In
             drawn = sample_per_key(incoming, settings.sample_key, settings.sample_size, settings.seed)
             sample_store(warehouse, settings).append(drawn.drop("slot"), ["ingest_date"])
         fresh = drop_recent(incoming, bronze, day, settings.lookback_days)
-        report = IngestReport(rows_read, bronze.append(bronze.stage(fresh, cluster=False)))
+        appended = bronze.append(bronze.stage(fresh, cluster=False))
+    report = IngestReport(rows_read, appended.count())
     log.info("bronze: appended %d of %d landed rows", report.rows_appended, report.rows_read)
     return report
 
@@ -89,7 +90,7 @@ def compact(bronze: Table) -> int:
     stored = bronze.read()
     posts = first_per_key(stored.where("post_id IS NOT NULL"), ["post_id"], _KEEP_ORDER)
     kept = posts.unionByName(stored.where("post_id IS NULL"))
-    removed = stored.count() - bronze.overwrite(kept, if_version=version)
+    removed = stored.count() - bronze.overwrite(kept, if_version=version).count()
     log.info("bronze: compaction removed %d rows", removed)
     return removed
 

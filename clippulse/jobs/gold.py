@@ -63,8 +63,9 @@ def rebuild_features(
         features = window_totals(silver).withColumn("uniq_authors_est", F.expr("bigint(NULL)"))
     with cached(features):
         quantile = approx_quantile("engagement_24h", settings.quantile, settings.rank_error)
-        cut, covers = features.agg(quantile, F.unix_micros(F.max("last_window_end"))).first()
-        videos = warehouse.features.overwrite(_labelled(features, cut), marks={_COVERS: covers})
+        reach = F.unix_micros(F.max("last_window_end"))
+        videos, cut, covers = features.agg(F.count("*"), quantile, reach).first()
+        warehouse.features.overwrite(_labelled(features, cut), marks={_COVERS: covers})
     log.info("gold: %d videos, labelled 1 from an engagement of %s", videos, cut)
     return GoldReport(videos, cut)
 
@@ -96,9 +97,9 @@ def merge_new_windows(
         .agg(*map(F.expr, totals), F.max("covers").alias("covers"))
     )
     with cached(merged):
-        covers = merged.agg(F.expr(f"coalesce(max(covers), {covered})")).first()[0]
+        videos, covers = merged.selectExpr("count(*)", f"coalesce(max(covers), {covered})").first()
         cut = exact_quantile(merged, "engagement_24h", settings.quantile)
-        videos = table.overwrite(_labelled(merged, cut), marks={_COVERS: covers}, if_version=version)
+        table.overwrite(_labelled(merged, cut), marks={_COVERS: covers}, if_version=version)
     log.info("gold: merged into %d videos, labelled 1 from an engagement of %s", videos, cut)
     return GoldReport(videos, cut)
 

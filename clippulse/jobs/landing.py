@@ -50,6 +50,6 @@ def discover_fields(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """List the fields of the sound files; ``rejected_files`` gets the others' first bad lines."""
     inventory = take_inventory(lines)
     table = warehouse.table("rejected_files")
-    rejected = table.overwrite(inventory.rejected)
+    rejected = table.overwrite(inventory.rejected).count()
     log.info("landing: %d files were rejected; see %s", rejected, table.path)
     return inventory.fields

@@ -23,7 +23,7 @@ def append_scores(warehouse: Warehouse, run_time: datetime, settings: Settings =
         engagement_score(author_weight=settings.author_weight).alias("score"),
         F.lit(run_time).alias("event_time"),
     )
-    appended = warehouse.predictions.append(scores)
+    appended = warehouse.predictions.append(scores).count()
     log.info("predictions: appended %d scores", appended)
     return appended
 

@@ -46,7 +46,7 @@ def upsert_windows(silver: Table, windows: DataFrame) -> UpsertReport:
     silver.adopt_plain_files()
     version = silver.version()
     if version == 0:
-        return UpsertReport(0, silver.overwrite(windows, if_version=0))
+        return UpsertReport(0, silver.overwrite(windows, if_version=0).count())
     with cached(windows) as fresh:
         dates, fresh_rows = fresh.agg(F.collect_set(window_date()), F.count("*")).first()
         stored = silver.read().where(F.col("window_date").isin(dates))

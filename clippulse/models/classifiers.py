@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -109,6 +109,18 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
         return [future.result() for future in started]
 
 
+def for_scoring(model: PipelineModel) -> PipelineModel:
+    """Drop the classifier's training summary, which would be shipped to every scoring task.
+
+    It refers to the session, which in Spark 4.1 cannot be serialised once anything in the
+    application has used an ``Observation``.
+    """
+    classifier = model.stages[-1]
+    if getattr(classifier, "hasSummary", False):
+        classifier._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
+    return model
+
+
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's ``probability`` of label 1."""
     return model.transform(rows).select(*rows.columns, positive_entry("probability"))
@@ -129,7 +141,7 @@ def _fit(candidate: Candidate, examples: DataFrame, edges: Mapping[str, list]) -
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
     estimator = candidate.estimator(labelCol=TARGET, weightCol="count", **candidate.params)
     model = estimator.fit(assembler.transform(_pool(examples, columns, candidate.shards)))
-    return PipelineModel([*stages, assembler, model])
+    return for_scoring(PipelineModel([*stages, assembler, model]))
 
 
 def _pool(examples: DataFrame, columns: Sequence[str], shards: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import TARGET, with_target
+from clippulse.models.classifiers import TARGET, for_scoring, with_target
 from clippulse.operators.quantiles import count_quantile_by
 from clippulse.reports.trends import dated_posts
 from clippulse.settings import DEFAULTS, Settings
@@ -62,4 +62,4 @@ def fit_forecast(examples: DataFrame) -> PipelineModel:
     """A logistic model, regularised just enough to stay stable on few examples."""
     inputs = VectorAssembler(inputCols=[f"log_{name}" for name in _SIGNALS], outputCol="features")
     classifier = LogisticRegression(labelCol=TARGET, regParam=0.01, maxIter=50)
-    return Pipeline(stages=[inputs, classifier]).fit(examples)
+    return for_scoring(Pipeline(stages=[inputs, classifier]).fit(examples))

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import TARGET, with_target
+from clippulse.models.classifiers import TARGET, for_scoring, with_target
 from clippulse.settings import DEFAULTS
 
 # Words are hashed to this many terms, which bounds both the model and each video's row.
@@ -60,4 +60,4 @@ def fit_text_model(examples: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=["mix", "volume"], outputCol="features"),
         classifier,
     ]
-    return Pipeline(stages=stages).fit(examples)
+    return for_scoring(Pipeline(stages=stages).fit(examples))

@@ -22,6 +22,7 @@ class Settings:
     sample_size: int = _setting(50, "rows sampled per value of the sample key; 0 for none")
     seed: int = _setting(42, "seed of the samples")
     watermark_delay: timedelta = _setting(timedelta(minutes=10), "how late a post may arrive")
+    keep_late: bool = _setting(False, "store the posts that the silver stream drops as late")
     window_size: timedelta = _setting(timedelta(hours=1), "length of a metrics window")
     window_slide: timedelta = _setting(timedelta(minutes=5), "time between window starts")
     quantile: float = _setting(0.9, "engagement quantile from which a video is labelled 1")

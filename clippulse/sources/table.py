@@ -18,8 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from clippulse.sources.folder import Folder
@@ -45,12 +44,20 @@ class StreamBatch:
 
 
 @dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet part of the table."""
+class Write:
+    """The files of one write. They are part of the table only once they are committed."""
 
+    table: Table
     folder: str
     schema: StructType
-    rows: int
+
+    def read(self) -> DataFrame:
+        """The rows of this write alone."""
+        return self.table._scan([self.folder], self.schema)
+
+    def count(self) -> int:
+        """How many rows were written. Parquet footers tell, so nothing is computed again."""
+        return self.read().count()
 
 
 @dataclass(frozen=True)
@@ -105,19 +112,11 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now, with nulls where older rows lack a newer column."""
         head = self._head()
-        reader = self.spark.read.format(head.file_format)
-        if head.version == 0:
-            if not self._has_plain_files():
-                raise NoDataYet(f"there is no data yet in {self.path}")
-            return reader.load(self.path, mergeSchema=True)
-        schema = StructType.fromJson({"fields": head.fields})
-        if not head.folders:
-            return literal_frame(self.spark, [], schema)
-        data = f"{self.path}/_data"
-        rows = reader.schema(schema).load([f"{data}/{f}" for f in head.folders], basePath=data)
-        # Folder names cannot tell an empty string from null; partition values are never null.
-        tags = [name for name in head.partition_by if schema[name].dataType == StringType()]
-        return (rows.fillna("", tags) if tags else rows).select(*schema.names)
+        if head.version:
+            return self._scan(head.folders, StructType.fromJson({"fields": head.fields}))
+        if self._has_plain_files():
+            return self.spark.read.load(self.path, head.file_format, mergeSchema=True)
+        raise NoDataYet(f"there is no data yet in {self.path}")
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if it does not exist yet."""
@@ -128,7 +127,7 @@ class Table:
         reader = self.spark.readStream.format(self._head().file_format).schema(schema)
         return reader.load(f"{self.path}/_data/{_STREAMED}*", recursiveFileLookup=True)
 
-    def stage(self, rows: DataFrame, cluster: bool = True) -> Staged:
+    def stage(self, rows: DataFrame, cluster: bool = True) -> Write:
         """Write rows where no reader sees them yet.
 
         ``cluster`` first gathers each partition's rows, splitting large partitions, so that tasks
@@ -139,30 +138,27 @@ class Table:
             rows = rows.withColumns(self._generated)
         if cluster and head.partition_by:
             rows = rows.hint("rebalance", *head.partition_by)
-        folder, written = f"write={uuid.uuid4().hex}", Observation()
-        rows.observe(written, F.expr("count(*) AS n")).write.save(
-            f"{self.path}/_data/{folder}", head.file_format, partitionBy=head.partition_by
-        )
-        return Staged(folder, rows.schema, written.get["n"])
-
-    def append(self, rows: DataFrame | Staged, *, batch: StreamBatch | None = None) -> int:
-        """Add rows, which may bring new columns, and return their number."""
-        if batch and self.holds(batch):
-            return 0
+        folder = f"write={uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(*head.partition_by)
+        writer.save(f"{self.path}/_data/{folder}", head.file_format)
+        return Write(self, folder, rows.schema)
+
+    def append(self, rows: DataFrame | Write, *, batch: StreamBatch | None = None) -> Write:
+        """Add rows, which may bring new columns."""
         self.adopt_plain_files()
         staged = self._staged(rows, batch)
         self._commit(lambda head: _with_rows(head, head.folders, staged), batch)
-        return staged.rows
+        return staged
 
     def overwrite(
         self,
-        rows: DataFrame | Staged,
+        rows: DataFrame | Write,
         *,
         batch: StreamBatch | None = None,
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
-    ) -> int:
-        """Replace all rows and return their new number. ``rows`` may read this table.
+    ) -> Write:
+        """Replace all rows. ``rows`` may read this table.
 
         With ``if_version``, fail instead of undoing what someone else committed since.
         """
@@ -173,9 +169,9 @@ class Table:
             return _with_rows(emptied, [], staged)
 
         self._commit(change, batch, if_version)
-        return staged.rows
+        return staged
 
-    def replace_partitions(self, rows: DataFrame, *, if_version: int | None = None) -> int:
+    def replace_partitions(self, rows: DataFrame, *, if_version: int | None = None) -> Write:
         """Replace the values of the first partition column that ``rows`` has; keep the others."""
         self.adopt_plain_files()
         staged = self.stage(rows)
@@ -185,7 +181,7 @@ class Table:
             return _with_rows(head, self._without(head, lambda value: value in replaced), staged)
 
         self._commit(change, if_version=if_version)
-        return staged.rows
+        return staged
 
     def drop_partitions(self, unwanted: Callable[[str], bool]) -> None:
         """Take out the values of the first partition column whose text ``unwanted`` accepts."""
@@ -193,6 +189,12 @@ class Table:
         if self.exists():
             self._commit(lambda head: replace(head, folders=self._without(head, unwanted)))
 
+    def consolidate(self) -> None:
+        """Rewrite a table that many small appends have built up as a single write."""
+        version = self.version()
+        if self.write_count() > 1:
+            self.overwrite(self.read(), if_version=version)
+
     def adopt_plain_files(self) -> None:
         """Make plain files at the path the table's first commit. The files themselves stay."""
         if self.version() == 0 and self._has_plain_files():
@@ -207,16 +209,26 @@ class Table:
         unused = set(self._folder.names("_data")) - self._writes_in_use()
         return [f"{self.path}/_data/{folder}" for folder in sorted(unused)]
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_frame(self.spark, [], schema)
+        data = f"{self.path}/_data"
+        paths = [f"{data}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, self._seen.file_format, schema, basePath=data)
+        # Folder names cannot tell an empty string from null; partition values are never null.
+        tags = [name for name in self._seen.partition_by if schema[name].dataType == StringType()]
+        return (rows.fillna("", tags) if tags else rows).select(*schema.names)
+
     def _writes_in_use(self) -> set[str]:
         return {folder.split("/")[0] for folder in self._head().folders}
 
     def _has_plain_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self._folder.names())
 
-    def _staged(self, rows: DataFrame | Staged, batch: StreamBatch | None) -> Staged:
+    def _staged(self, rows: DataFrame | Write, batch: StreamBatch | None) -> Write:
         """Stage rows. A micro-batch gets a fixed folder, so followers never see it twice."""
-        staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        if batch is None or staged.rows == 0:
+        staged = rows if isinstance(rows, Write) else self.stage(rows)
+        if batch is None:
             return staged
         folder = f"{_STREAMED}{batch.stream}-{batch.number}"
         if not self._folder.exists(f"_data/{folder}"):
@@ -236,7 +248,7 @@ class Table:
         for folder in head.folders:
             partitions = self._partitions(folder)
             kept = [path for value, path in partitions.items() if not unwanted(value)]
-            folders += [folder] if len(kept) == len(partitions) else kept
+            folders += [folder] if kept and len(kept) == len(partitions) else kept
         return folders
 
     def _head(self) -> _Commit:
@@ -265,6 +277,8 @@ class Table:
         """Publish the next version. Of two writers one gets the name; the other tries again."""
         while True:
             head = self._head()
+            if batch and self.holds(batch):
+                return
             if if_version not in (None, head.version):
                 raise ConcurrentWrite(f"{self.path} changed while it was being rewritten")
             commit = replace(change(head), version=head.version + 1, token=uuid.uuid4().hex)
@@ -282,7 +296,7 @@ def _commit_folder(version: int) -> str:
     return f"_commits/{version:010d}"
 
 
-def _with_rows(head: _Commit, kept: list[str], staged: Staged) -> _Commit:
+def _with_rows(head: _Commit, kept: list[str], staged: Write) -> _Commit:
     """``head`` with the staged rows beside the kept folders, and their new columns at the end."""
     schema = StructType.fromJson({"fields": head.fields})
     for column in staged.schema.toNullable():
@@ -291,5 +305,4 @@ def _with_rows(head: _Commit, kept: list[str], staged: Staged) -> _Commit:
         elif column.simpleString() != schema[column.name].simpleString():
             stored = schema[column.name].simpleString()
             raise TypeError(f"cannot write {column.simpleString()} to the stored column {stored}")
-    folders = [*kept, staged.folder] if staged.rows else kept
-    return replace(head, fields=schema.jsonValue()["fields"], folders=folders)
+    return replace(head, fields=schema.jsonValue()["fields"], folders=[*kept, staged.folder])

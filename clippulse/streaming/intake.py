@@ -16,9 +16,10 @@ same batches and the same watermarks, and the outcome does not depend on timing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import seconds
@@ -28,7 +29,7 @@ from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import stream_posts, with_line_order
 from clippulse.sources.schemas import POST_FIELDS
 from clippulse.sources.scratch import cached
-from clippulse.sources.table import Staged, StreamBatch, Table
+from clippulse.sources.table import StreamBatch, Table
 from clippulse.streaming.runtime import StreamJob, write_batches
 from clippulse.warehouse import Warehouse
 
@@ -103,29 +104,25 @@ class Intake:
             }
         )
         is_late = F.expr("coalesce(event_time <= watermark, false)")
-        if self._late:
-            with cached(judged):
+        with cached(judged) if self._late else nullcontext():
+            if self._late:
                 columns = ("delivery", *POST_FIELDS, "landed_at", "event_time", "watermark")
                 self._late.append(judged.where(is_late).select(*columns), batch=batch)
-                staged, newest = self._stage_first_copies(judged.where(~is_late), newest)
-        else:
-            staged, newest = self._stage_first_copies(judged.where(~is_late), newest)
+            staged = self._admitted.stage(self._first_copies(judged.where(~is_late)))
+        advanced = F.greatest(F.unix_seconds(F.max("newest_copy")), F.lit(newest))
+        marks = {_NEWEST: staged.read().agg(advanced).first()[0]}
         if batch.number:
             self._consumer.catch_up()
-        self._admitted.overwrite(staged, batch=batch, marks={_NEWEST: newest})
+        self._admitted.overwrite(staged, batch=batch, marks=marks)
 
-    def _stage_first_copies(self, posts: DataFrame, newest: int | None) -> tuple[Staged, int | None]:
-        """Write one row per post, and advance the newest event time, in epoch seconds."""
+    def _first_copies(self, posts: DataFrame) -> DataFrame:
         carried = ("video_id", "author_id", "event_time")
-        firsts = (
+        first = least_row(self._order, carried).alias("first")
+        return (
             posts.groupBy("delivery", "post_id")
-            .agg(least_row(self._order, carried).alias("first"), F.max("event_time").alias("newest_copy"))
+            .agg(first, F.max("event_time").alias("newest_copy"))
             .select("delivery", "post_id", *(f"first.{name}" for name in carried), "newest_copy")
         )
-        seen = Observation()
-        clock = F.greatest(F.unix_seconds(F.max("newest_copy")), F.lit(newest)).alias(_NEWEST)
-        staged = self._admitted.stage(firsts.observe(seen, clock))
-        return staged, seen.get[_NEWEST]
 
     def _admitted_posts(self) -> DataFrame:
         """Follow the admitted posts. A dropped copy's later time moves the watermark and no more."""

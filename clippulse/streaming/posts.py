@@ -21,13 +21,11 @@ LATE_POSTS = "late_posts"
 HOURLY_LEADERS = "hourly_leaders"
 
 
-def start_silver(
-    warehouse: Warehouse, settings: Settings = DEFAULTS, keep_late: bool = False
-) -> StreamJob:
+def start_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJob:
     """Append posts and estimated authors per video and closed sliding window to silver.
 
-    A post counts once for ever, so its id stays in the state store. With ``keep_late``, the rows
-    that are dropped as late go to ``LATE_POSTS``.
+    A post counts once for ever, so its id stays in the state store. With the ``keep_late`` setting,
+    the rows that are dropped as late go to ``LATE_POSTS``.
     """
 
     def count_windows(posts: DataFrame, checkpoint: str) -> StreamJob:
@@ -42,7 +40,7 @@ def start_silver(
         )
         return append_stream(windows, warehouse.silver, checkpoint)
 
-    late = warehouse.table(LATE_POSTS) if keep_late else None
+    late = warehouse.table(LATE_POSTS) if settings.keep_late else None
     return Intake(warehouse, "silver", settings, late=late).start(count_windows)
 
 

@@ -51,7 +51,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), **folders)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """A further table under the root."""
+        """One of the four main tables by name, or a further one under the root."""
+        if name in ("bronze", "silver", "features", "predictions"):
+            return getattr(self, name)
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
     def checkpoint(self, job: str) -> str:
