@@ -22,12 +22,12 @@ def with_object(lines: DataFrame, line: Column, object_type: str, name: str) ->
         f"items array<{object_type}>, whole boolean, fault string",
         {**STRICT, "columnNameOfCorruptRecord": "fault"},
     )
-    valid = "_parsed.fault IS NULL AND _parsed.whole AND size(_parsed.items) = 2"
-    return (
-        lines.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn(name, F.expr(f"CASE WHEN {valid} THEN get(_parsed.items, 0) END"))
-        .drop("_parsed")
-    )
+
+    def unwrap(result: Column) -> Column:
+        valid = result["fault"].isNull() & result["whole"] & (F.size(result["items"]) == 2)
+        return F.when(valid, result["items"][0])
+
+    return lines.withColumn(name, F.explode(F.transform(F.array(parsed), unwrap)))
 
 
 def whole_number(variant: str) -> Column:

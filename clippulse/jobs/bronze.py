@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import utc_date
-from clippulse.operators.joins import join_per_key, narrow_to_keys
+from clippulse.operators.joins import join_per_key
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.landing import read_posts
+from clippulse.sources.landing import filled_lines, parse_posts
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.schemas import POST_FIELDS
-from clippulse.sources.scratch import cached
 from clippulse.sources.table import Table
 from clippulse.warehouse import Warehouse
 
@@ -39,18 +38,20 @@ class IngestReport:
 def ingest(warehouse: Warehouse, day: date, settings: Settings = DEFAULTS) -> IngestReport:
     """Sample the landing folder, and append the posts that bronze has not seen recently.
 
-    The append is all or nothing, so a run that fails can simply be started again.
+    The append is all or nothing, so a run that fails can simply be started again. The sample and
+    the append each parse the files, which is no dearer than caching them and needs no space.
     """
-    bronze = warehouse.bronze
-    landed = read_posts(warehouse.spark, warehouse.landing)
-    with cached(stamp(landed, day, settings.source)) as incoming:
-        rows_read = incoming.count()
-        if settings.sample_size:
-            drawn = sample_per_key(incoming, settings.sample_key, settings.sample_size, settings.seed)
-            sample_store(warehouse, settings).append(drawn.drop("slot"), ["ingest_date"])
-        fresh = drop_recent(incoming, bronze, day, settings.lookback_days)
-        appended = bronze.append(bronze.stage(fresh, cluster=False))
-    report = IngestReport(rows_read, appended.count())
+    bronze, key = warehouse.bronze, settings.sample_key
+    lines = filled_lines(warehouse.spark, warehouse.landing)
+    incoming = stamp(parse_posts(lines), day, settings.source)
+    if settings.sample_size:
+        drawn = sample_per_key(incoming, key, settings.sample_size, settings.seed)
+        sample_store(warehouse, settings).append(drawn.drop("slot"), ["ingest_date"])
+    if bronze.exists():
+        history = recent_posts(bronze.read(), day, settings.lookback_days)
+        incoming = drop_seen(incoming, history, "post_id")
+    appended = bronze.append(bronze.stage(incoming, cluster=False))
+    report = IngestReport(lines.count(), appended.count())
     log.info("bronze: appended %d of %d landed rows", report.rows_appended, report.rows_read)
     return report
 
@@ -70,17 +71,6 @@ def recent_posts(bronze: DataFrame, day: date, days: int = DEFAULTS.lookback_day
     return bronze.where(F.col("ingest_date") >= F.lit(day - timedelta(days=days)))
 
 
-def drop_recent(incoming: DataFrame, bronze: Table, day: date, days: int) -> DataFrame:
-    """The incoming rows whose id is not among the recent posts; all, if there is no bronze yet.
-
-    ``incoming`` should be cached: its ids are measured and, if few, used to thin out the history.
-    """
-    if not bronze.exists():
-        return incoming
-    history = recent_posts(bronze.read(), day, days).select("post_id")
-    return drop_seen(incoming, narrow_to_keys(history, incoming, "post_id"), "post_id")
-
-
 def compact(bronze: Table) -> int:
     """Rewrite bronze with one row per post id, and return the number of rows removed.
 

@@ -126,6 +126,16 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, positive_entry("probability"))
 
 
+def fit_and_predict(
+    fit: Callable[[DataFrame], PipelineModel], train: DataFrame, rows: DataFrame
+) -> DataFrame:
+    """Add the ``probability`` learnt from ``train``: with one class only, its smoothed base rate."""
+    examples, positives = class_counts(train)
+    if positives in (0, examples):
+        return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
+    return with_probability(fit(train), rows)
+
+
 def positive_entry(vector: str) -> Column:
     """The positive class's entry of a classifier's output vector, under the same name."""
     return vector_to_array(F.col(vector))[1].alias(vector)
@@ -152,7 +162,9 @@ def _pool(examples: DataFrame, columns: Sequence[str], shards: int) -> DataFrame
         keys.append(F.expr(f"pmod(xxhash64(video_id), {shards}) AS shard"))
     alike = examples.select(*keys, TARGET)
     pooled = materialize(alike.groupBy(*alike.columns).count())
-    tasks = math.ceil(pooled.count() / _POOLED_ROWS_PER_TASK) or 1
+    tasks = math.ceil(pooled.count() / _POOLED_ROWS_PER_TASK)
+    if not tasks:
+        raise SingleClass("there are no rows to train on")
     return pooled.repartition(tasks, *pooled.columns).sortWithinPartitions(*pooled.columns)
 
 

@@ -128,7 +128,7 @@ def keys_per_block(false_positive_rate: float) -> float:
 
 def _ample_count(key: str) -> Column:
     """Aggregate: the distinct keys, estimated and then raised by three standard errors."""
-    return F.expr(f"ceil(1.05 * hll_sketch_estimate(hll_sketch_agg(xxhash64(`{key}`), 12)))")
+    return F.expr(f"ceil(1.05D * hll_sketch_estimate(hll_sketch_agg(xxhash64(`{key}`), 12)))")
 
 
 def _with_address(rows: DataFrame, key: str, size: Column) -> DataFrame:

@@ -25,6 +25,8 @@ def join_contained(rows: DataFrame, column: str, searches: DataFrame, text: str)
     """
     texts = searches.select(text).where(f"length(`{text}`) > 0")
     lengths = texts.agg(F.expr(f"collect_set(least(length(`{text}`), {_ANCHOR + 1}))")).first()[0]
+    # A row becomes dozens of pieces, which the size of the input splits does not allow for.
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = _short_pieces(rows, column, text, sorted(n for n in lengths if n <= _ANCHOR))
     if _ANCHOR + 1 in lengths:
         pieces = pieces.unionByName(_long_pieces(rows, column, text, texts))

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clippulse.jobs import training
-from clippulse.models.classifiers import as_examples, split_holdout, with_probability
+from clippulse.models.classifiers import (
+    as_examples,
+    fit_and_predict,
+    split_holdout,
+    with_probability,
+)
 from clippulse.models.forecast import fit_forecast, forecast_examples
 from clippulse.models.logistic import fit_summary
 from clippulse.models.selection import latency_by_batch_size, on_feature_sets, trial_results
@@ -80,17 +85,17 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_top_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a video active on a day is in the next day's top tenth."""
     examples = materialize(forecast_examples(load(spark, data_dir, "posts")))
-    model = fit_forecast(examples.where(F.col("event_date") < F.lit(FORECAST_FROM)))
+    earlier = examples.where(F.col("event_date") < F.lit(FORECAST_FROM))
     later = examples.where(F.col("event_date").between(FORECAST_FROM, FORECAST_UNTIL))
     columns = ("event_date", "video_id", "post_count", "label", "probability")
-    return with_probability(model, later).select(*columns)
+    return fit_and_predict(fit_forecast, earlier, later).select(*columns)
 
 
 def text_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out videos' probabilities of label 1, from the words of their posts alone."""
     posts, features = load(spark, data_dir, "posts"), load(spark, data_dir, "video_features")
     train, held_out = split_holdout(materialize(text_examples(posts, features)))
-    scored = with_probability(fit_text_model(train), held_out)
+    scored = fit_and_predict(fit_text_model, train, held_out)
     return scored.select("video_id", "texts", "label", "probability")
 
 

@@ -22,6 +22,7 @@ JSON_WRITE_OPTIONS = {
 LINE_ORDER = ("file", "split_start", "line_index")
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_FILLED = r"startswith(value, '{') OR value RLIKE r'\S'"
 _ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS split_start")
 
 
@@ -38,7 +39,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Read the posts in a folder with the declared post schema; see ``parse_posts``."""
-    return parse_posts(spark.read.options(**_TEXT_OPTIONS).text(folder), "value")
+    return parse_posts(filled_lines(spark, folder))
+
+
+def filled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``value`` of each line that is more than white space, in the files that are there now."""
+    return spark.read.options(**_TEXT_OPTIONS).text(folder).where(_FILLED)
 
 
 def stream_posts(
@@ -56,11 +62,10 @@ def stream_posts(
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    lines = reader.text(folder).selectExpr(
-        "value", *_ORIGIN, "_metadata.file_modification_time AS file_time"
-    )
+    file_time = "_metadata.file_modification_time AS file_time"
+    lines = reader.text(folder).selectExpr("value", *_ORIGIN, file_time).where(_FILLED)
     landed_at = F.expr("coalesce(try_cast(landed_at AS timestamp), file_time)")
-    posts = parse_posts(lines, "value", [*fields, "landed_at"])
+    posts = parse_posts(lines, [*fields, "landed_at"])
     return posts.withColumn("landed_at", landed_at).drop("file_time")
 
 
@@ -69,18 +74,17 @@ def with_line_order(batch: DataFrame) -> DataFrame:
     return batch.withColumn("line_index", F.monotonically_increasing_id())
 
 
-def parse_posts(lines: DataFrame, column: str, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
-    """Replace a column of JSON lines by post fields.
+def parse_posts(lines: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+    """Replace the ``value`` of each line by post fields.
 
-    A white-space line gives no row, and any other line that is not exactly one JSON object gives
-    nulls. A non-string value in a text field becomes its JSON text, a ``ts`` that is no 64-bit
-    integer becomes null, and unknown fields are ignored. Spark's JSON source is not used because
-    it accepts trailing garbage and turns a line that holds an array into several rows.
+    A line that is not exactly one JSON object gives nulls. A non-string value in a text field
+    becomes its JSON text, a ``ts`` that is no 64-bit integer becomes null, and unknown fields are
+    ignored. Spark's JSON source is not used because it accepts trailing garbage and turns a line
+    that holds an array into several rows.
     """
-    others = [name for name in lines.columns if name != column]
+    others = [name for name in lines.columns if name != "value"]
     types = ", ".join(f"{name}: {'variant' if name == 'ts' else 'string'}" for name in fields)
-    filled = lines.where(F.col(column).rlike(r"\S"))
-    parsed = json_lines.with_object(filled, F.col(column), f"struct<{types}>", "_post")
+    parsed = json_lines.with_object(lines, F.col("value"), f"struct<{types}>", "_post")
     values = [
         json_lines.whole_number("_post.ts").alias("ts") if name == "ts" else f"_post.{name}"
         for name in fields

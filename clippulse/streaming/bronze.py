@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clippulse.functions.clock import day_of, utc_now
-from clippulse.jobs.bronze import drop_recent, stamp
+from clippulse.jobs.bronze import recent_posts, stamp
+from clippulse.operators.joins import narrow_to_keys
+from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import LINE_ORDER, stream_posts, with_line_order
+from clippulse.sources.schemas import POST_FIELDS
 from clippulse.sources.scratch import cached
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.runtime import StreamJob, write_batches
@@ -30,12 +34,20 @@ def start_bronze(
 
     def append_new(landed: DataFrame, batch: StreamBatch) -> None:
         today = day or day_of(utc_now())
-        with cached(with_line_order(landed)) as lines:
-            firsts = first_per_key(lines.where("post_id IS NOT NULL"), ["post_id"], LINE_ORDER)
-            with cached(firsts):
-                fresh = drop_recent(firsts, bronze, today, settings.lookback_days)
-                rows = stamp(fresh.unionByName(lines.where("post_id IS NULL")), today, settings.source)
-                bronze.append(bronze.stage(rows, cluster=False), batch=batch)
-
-    posts = stream_posts(warehouse.spark, warehouse.landing, max_batch_bytes=settings.max_batch_bytes)
-    return write_batches(posts.drop("landed_at"), bronze, append_new, warehouse.checkpoint("bronze"), settings)
+        with cached(_first_lines(landed)) as firsts:
+            fresh = stamp(firsts, today, settings.source)
+            if bronze.exists():
+                history = recent_posts(bronze.read(), today, settings.lookback_days)
+                fresh = drop_seen(fresh, narrow_to_keys(history, firsts, "post_id"), "post_id")
+            bronze.append(bronze.stage(fresh, cluster=False), batch=batch)
+
+    posts = stream_posts(warehouse.spark, warehouse.landing, POST_FIELDS, settings.max_batch_bytes)
+    return write_batches(posts, bronze, append_new, warehouse.checkpoint("bronze"), settings)
+
+
+def _first_lines(landed: DataFrame) -> DataFrame:
+    """The first line of each post id. A line without an id is a group of its own."""
+    lines = with_line_order(landed).select(*POST_FIELDS, *LINE_ORDER)
+    loner = F.when(F.isnull("post_id"), F.struct(*LINE_ORDER))
+    firsts = first_per_key(lines.withColumn("loner", loner), ["post_id", "loner"], LINE_ORDER)
+    return firsts.select(*POST_FIELDS)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -19,6 +21,22 @@ T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T0_MILLIS = 1_704_067_200_000
 
 
+def post(post_id, second=0, video="v", author="u", lang="en", **more) -> dict:
+    """A made-up post, sent ``second`` seconds after ``T0``."""
+    ts = None if second is None else T0_MILLIS + 1000 * second
+    return dict(post_id=post_id, video_id=video, author_id=author, lang=lang, ts=ts) | more
+
+
+def land(folder: str, records: Iterable[dict | str]) -> None:
+    """Let one more file arrive in a landing folder, complete and named after the earlier ones."""
+    target = Path(folder)
+    target.mkdir(parents=True, exist_ok=True)
+    lines = (record if isinstance(record, str) else json.dumps(record) for record in records)
+    draft = target / ".draft"
+    draft.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+    draft.rename(target / f"{len(list(target.glob('*.json'))):04d}.json")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over an archive's tables."""
     with duckdb.connect() as database:
@@ -77,6 +95,14 @@ def assert_near_quantile(value: float, values: Iterable[float], quantile: float)
     assert value in ordered[low - 1 : math.ceil((quantile + 0.001) * len(ordered))]
 
 
+def assert_top_tenth(features: DataFrame | pa.Table) -> None:
+    """The label is 1 exactly from a cut upward that is near the 0.9 quantile of engagement."""
+    rows = rows_of(features.select(["engagement_24h", "label"]))
+    cut = min(engagement for engagement, label in rows if label == 1)
+    assert all(label == (engagement >= cut) for engagement, label in rows)
+    assert_near_quantile(cut, [engagement for engagement, _ in rows], 0.9)
+
+
 def dominator_counts(points: Sequence[Sequence[float]]) -> list[int]:
     """By brute force, how many points dominate each, lower being better throughout."""
     return [
