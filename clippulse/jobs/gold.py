@@ -27,6 +27,7 @@ AUTHOR_SOURCES = ("auto", "silver", "bronze")
 
 # The mark that holds the last window end counted in the snapshot, in epoch microseconds.
 _COVERS = "covers_until"
+_COVERS_NOTHING = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def rebuild_features(
         features = window_totals(silver).withColumn("uniq_authors_est", F.expr("bigint(NULL)"))
     with cached(features):
         quantile = approx_quantile("engagement_24h", settings.quantile, settings.rank_error)
-        reach = F.unix_micros(F.max("last_window_end"))
+        reach = F.coalesce(F.unix_micros(F.max("last_window_end")), F.lit(_COVERS_NOTHING))
         videos, cut, covers = features.agg(F.count("*"), quantile, reach).first()
         warehouse.features.overwrite(_labelled(features, cut), marks={_COVERS: covers})
     log.info("gold: %d videos, labelled 1 from an engagement of %s", videos, cut)

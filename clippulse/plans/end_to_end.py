@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clippulse.jobs.refresh import live_cycles, refresh, run_all
 from clippulse.operators.joins import join_per_key
 from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, warehouse_reading
+from clippulse.plans.sql_parts import WINDOWS
 from clippulse.reports.dashboard import headline
 from clippulse.settings import DEFAULTS
 from clippulse.sources.archive import AS_OF
@@ -48,6 +49,21 @@ def daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_per_key(features, warehouse.predictions.read(), ["event_time", "video_id"])
 
 
+# Without the score, and with exact author counts in place of the estimates.
+DAILY_ENGAGEMENT_AND_AUTHORS_SQL = f"""
+WITH noons AS (
+    SELECT range AS event_time FROM range('2025-03-18 12:00'::TIMESTAMP, '2025-03-21', INTERVAL 1 DAY)),
+stored AS (
+    FROM posts JOIN noons ON epoch_us(landed_at) <= epoch_us(event_time)
+    QUALIFY post_id IS NULL OR event_time = min(event_time) OVER (PARTITION BY post_id))
+FROM (SELECT event_time, video_id, sum(post_count)::BIGINT AS engagement_24h
+      FROM ({WINDOWS}) JOIN noons ON window_end <= event_time GROUP BY ALL)
+LEFT JOIN (SELECT noons.event_time, video_id, count(DISTINCT author_id) AS authors
+           FROM stored JOIN noons ON stored.event_time <= noons.event_time GROUP BY ALL)
+USING (event_time, video_id)
+"""
+
+
 def live_refresh_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the endless loop until the archive is used up: one row per cycle, as the dashboard saw it.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,7 @@ from clippulse.sources.archive import TABLES, table_path
 # 2024-01-01 00:00:00 UTC, the origin of the hand-made posts.
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T0_MILLIS = 1_704_067_200_000
+HOUR = timedelta(hours=1)
 
 
 def post(post_id, second=0, video="v", author="u", lang="en", **more) -> dict:
@@ -27,6 +29,11 @@ def post(post_id, second=0, video="v", author="u", lang="en", **more) -> dict:
     return dict(post_id=post_id, video_id=video, author_id=author, lang=lang, ts=ts) | more
 
 
+def window(video, hour, posts, authors=None) -> tuple:
+    """A made-up silver row whose window starts ``hour`` hours after ``T0``."""
+    return (video, {"start": T0 + hour * HOUR, "end": T0 + (hour + 1) * HOUR}, posts, authors)
+
+
 def land(folder: str, records: Iterable[dict | str]) -> None:
     """Let one more file arrive in a landing folder, complete and named after the earlier ones."""
     target = Path(folder)
@@ -34,6 +41,8 @@ def land(folder: str, records: Iterable[dict | str]) -> None:
     lines = (record if isinstance(record, str) else json.dumps(record) for record in records)
     draft = target / ".draft"
     draft.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+    # Streams take files in order of their times, which must therefore differ.
+    time.sleep(0.01)
     draft.rename(target / f"{len(list(target.glob('*.json'))):04d}.json")
 
 
