@@ -27,6 +27,20 @@ def utc_hour(instant: str) -> Column:
     return F.expr(f"int(pmod(unix_seconds({instant}), 86400) div 3600)")
 
 
+def days_stored(days: str, lookback_days: int) -> Column:
+    """Of the dates on which a post landed, those on which a daily ingest would store it.
+
+    These are the first, and each that comes more than the look-back after the last one stored.
+    """
+    remembered = f"datediff(day, array_max(stored)) <= {lookback_days}"
+    return F.expr(
+        f"""aggregate(
+            sort_array({days}),
+            cast(array() AS array<date>),
+            (stored, day) -> if({remembered}, stored, array_append(stored, day)))"""
+    )
+
+
 def seconds(duration: timedelta) -> int:
     """A duration in whole seconds."""
     return duration // timedelta(seconds=1)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.functions.clock import utc_date
+from clippulse.functions.clock import days_stored, utc_date
 from clippulse.operators.joins import join_per_key
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
@@ -96,16 +96,12 @@ def replay_daily_runs(landed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         utc_date("landed_at").alias("ingest_date"),
         F.lit(settings.source).alias("source"),
     )
-    remembered = f"datediff(day, array_max(stored)) <= {settings.lookback_days}"
-    stored_days = f"""aggregate(
-        array_sort(days),
-        cast(array() AS array<date>),
-        (stored, day) -> if({remembered}, stored, array_append(stored, day)))"""
+    skipped_days = F.array_except("days", days_stored("days", settings.lookback_days))
     dropped = (
         dated.where("post_id IS NOT NULL")
         .groupBy("post_id")
         .agg(F.collect_set("ingest_date").alias("days"))
         .where("size(days) > 1")
-        .selectExpr("post_id", f"explode(array_except(days, {stored_days})) AS ingest_date")
+        .select("post_id", F.explode(skipped_days).alias("ingest_date"))
     )
     return join_per_key(dated, dropped, ["post_id", "ingest_date"], "left_anti")

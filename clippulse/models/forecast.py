@@ -8,7 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clippulse.functions.measures import at_or_above
 from clippulse.models.classifiers import TARGET, for_scoring, with_target
+from clippulse.operators.joins import join_per_key
 from clippulse.operators.quantiles import count_quantile_by
 from clippulse.reports.trends import dated_posts
 from clippulse.settings import DEFAULTS, Settings
@@ -33,25 +35,24 @@ def forecast_examples(landed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         )
     )
     cuts = count_quantile_by(days, "event_date", "post_count", settings.quantile)
-    next_cuts = cuts.selectExpr("date_sub(event_date, 1) AS event_date", "cut AS next_cut")
     by_date = Window.partitionBy("video_id").orderBy("day_number")
     past_week = by_date.rangeBetween(-7, -1)
     neighbours = {
         "yesterday_posts": F.sum("post_count").over(by_date.rangeBetween(-1, -1)),
         "week_posts": F.sum("post_count").over(past_week),
         "week_days": F.count("*").over(past_week),
-        "next_posts": F.sum("post_count").over(by_date.rangeBetween(1, 1)),
+        "top_tomorrow": F.max("top").over(by_date.rangeBetween(1, 1)),
     }
-    # The cuts are one row per date: bounded by the calendar.
     examples = (
-        days.withColumn("day_number", F.unix_date("event_date"))
+        join_per_key(days, cuts, ["event_date"])
+        .withColumn("top", at_or_above("post_count", F.col("cut")))
+        .withColumn("day_number", F.unix_date("event_date"))
         .withColumns(neighbours)
-        .join(F.broadcast(cuts.join(next_cuts, "event_date", "left")), "event_date")
         .selectExpr(
             "event_date",
             "video_id",
             "post_count",
-            "int(coalesce(next_posts >= next_cut, false)) AS label",
+            "coalesce(top_tomorrow, 0) AS label",
             *(f"log1p(coalesce({signal}, 0)) AS log_{signal}" for signal in _SIGNALS),
         )
     )

@@ -54,6 +54,11 @@ class BloomFilter:
         """The filter that ``save`` stored."""
         return cls(table.read(), table.mark("size"))
 
+    @property
+    def bytes(self) -> int:
+        """The size of the filter's bits."""
+        return self.size * _WORDS * 8
+
     def save(self, table: Table) -> None:
         """Replace the table's content with this filter."""
         table.overwrite(self.blocks, marks={"size": self.size})
@@ -82,7 +87,7 @@ def build_daily_filters(
     keys = rows.select(day, key).dropna()
     needed = F.greatest(_ample_count(key) / keys_per_block(false_positive_rate), F.lit(1))
     sizes = keys.groupBy(day).agg(F.pow(2, F.ceil(F.log2(needed))).cast("bigint").alias("_size"))
-    # One row per date: bounded by the calendar.
+    # One 16-byte row per filter, however many keys there are.
     sized = keys.join(F.broadcast(sizes), day)
     blocks = _with_address(sized, key, F.col("_size")).groupBy(day, "_size", "_block")
     return blocks.agg(*map(F.expr, _SET_BITS))

@@ -45,18 +45,25 @@ def skyline_layers(
     """The first ``depth`` fronts, numbered in ``layer``: each is the skyline of what is left.
 
     A point lies at least as deep among all rows as among some, so each task first discards what is
-    too deep in its own share, before any shuffle. Usually few points survive, and one task ranks
-    them. If too many do, as when the objectives oppose each other, they are ranked in parallel.
-    ``rows`` is read twice.
+    too deep in its own share, before any shuffle. The survivors are regrouped and pruned again for
+    as long as that halves them, and one task ranks the last few. If too many remain, as when the
+    objectives oppose each other, they are ranked in parallel instead. ``rows`` is read twice.
     """
     rows = comparable(rows, objectives)
     point = [*by, *objectives]
-    pruned = _layers_in_tasks(rows.select(*point), objectives, by, depth, points_per_task)
-    survivors = materialize(pruned.drop("layer"))
-    if survivors.count() <= points_per_task:
-        ranked = F.broadcast(_layers_in_tasks(survivors.coalesce(1), objectives, by, depth))
-    else:
-        ranked = _layers_in_parallel(survivors.distinct(), objectives, by, depth, points_per_task)
+    points, before = rows.select(*point), math.inf
+    while True:
+        pruned = _layers_in_tasks(points, objectives, by, depth, points_per_task)
+        points = materialize(pruned.drop("layer"))
+        count = points.count()
+        if count <= points_per_task:
+            ranked = F.broadcast(_layers_in_tasks(points.coalesce(1), objectives, by, depth))
+            break
+        if count > before / 2:
+            ranked = _layers_in_parallel(points.distinct(), objectives, by, depth, points_per_task)
+            break
+        tasks = math.ceil(count / points_per_task)
+        points, before = points.repartitionByRange(tasks, *by, F.xxhash64(*objectives)), count
     return join_per_key(rows, ranked, point)
 
 

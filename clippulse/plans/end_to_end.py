@@ -27,10 +27,10 @@ DAILY_REFRESHES = tuple(AS_OF - timedelta(days=days) for days in (2, 1, 0))
 
 def landing_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage once on an empty warehouse, and list each video's features and score."""
-    replay = replay_posts(spark, data_dir)
-    replay.deliver()
-    warehouse = Warehouse.scratch(spark, landing=replay.folder)
-    run_all(warehouse, AS_OF)
+    with replay_posts(spark, data_dir) as replay:
+        replay.deliver()
+        warehouse = Warehouse.scratch(spark, landing=replay.folder)
+        run_all(warehouse, AS_OF)
     scores = warehouse.predictions.read().drop("event_time")
     return join_per_key(warehouse.features.read(), scores, ["video_id"])
 
@@ -38,13 +38,14 @@ def landing_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch loop at noon on three days, and list each day's features and scores."""
     just_after = [moment + timedelta(microseconds=1) for moment in DAILY_REFRESHES]
-    replay = replay_posts(spark, data_dir, just_after)
-    warehouse = warehouse_reading(spark, data_dir, "silver", landing=replay.folder)
     snapshots = []
-    for moment in DAILY_REFRESHES:
-        replay.deliver()
-        refresh(warehouse, moment, replace(DEFAULTS, sample_size=0))
-        snapshots.append(warehouse.features.read().select(F.lit(moment).alias("event_time"), "*"))
+    with replay_posts(spark, data_dir, just_after) as replay:
+        warehouse = warehouse_reading(spark, data_dir, "silver", landing=replay.folder)
+        for moment in DAILY_REFRESHES:
+            replay.deliver()
+            refresh(warehouse, moment, replace(DEFAULTS, sample_size=0))
+            snapshot = warehouse.features.read()
+            snapshots.append(snapshot.select(F.lit(moment).alias("event_time"), "*"))
     features = reduce(DataFrame.unionByName, snapshots).drop("label")
     return join_per_key(features, warehouse.predictions.read(), ["event_time", "video_id"])
 
@@ -81,7 +82,7 @@ def live_refresh_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = iter(moments).__next__
     cycles = live_cycles(warehouse, pause=timedelta(0), clock=clock, before_cycle=land_more)
     rows = []
-    with closing(cycles):
+    with replay, closing(cycles):
         for report in islice(cycles, len(moments)):
             seen = headline(warehouse, report.run_time.date()).first()
             work = (report.rows_appended, report.videos_scored, ",".join(report.front))

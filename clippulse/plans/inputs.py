@@ -43,14 +43,14 @@ def replay_lines(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] =
 
 
 def run_replay(replay: Replay, start: Callable[[], StreamJob], runs: Sequence[int] = ()) -> None:
-    """Feed a job one delivery per batch.
+    """Feed a job one delivery per batch, and discard the replay afterwards.
 
     ``runs`` says how many deliveries each run of the job gets before it is stopped and the next one
     resumes from its checkpoint. By default there is a single run.
     """
-    for deliveries in runs or [replay.count]:
-        with start() as job:
-            for _ in range(deliveries):
-                replay.deliver()
-                job.catch_up()
-            job.catch_up()
+    with replay:
+        for deliveries in runs or [replay.count]:
+            with start() as job:
+                for _ in range(deliveries):
+                    replay.deliver()
+                    job.catch_up()

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clippulse.jobs.bronze import recent_posts
+from clippulse.operators.cleaning import first_copies
+from clippulse.plans.sql_parts import FIRST_COPIES
 from clippulse.reports import quality
-from clippulse.sources.archive import load
+from clippulse.sources.archive import AS_OF, load
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +98,57 @@ WHERE landed.versions IS DISTINCT FROM stored.versions
 def unique_authors_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's estimated number of authors beside the exact one."""
     return quality.author_estimate_errors(load(spark, data_dir, "bronze_posts"))
+
+
+def counted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy of each post that the metrics count, to trace a figure back to its posts."""
+    posts = first_copies(load(spark, data_dir, "posts")).where("event_time IS NOT NULL")
+    return posts.select("post_id", "video_id", "author_id", "event_time", "landed_at")
+
+
+COUNTED_POSTS_SQL = f"""
+SELECT post_id, video_id, author_id, make_timestamp(second * 1000000) AS event_time,
+       make_timestamp(epoch_us(landed_at)) AS landed_at
+FROM ({FIRST_COPIES}) WHERE ts IS NOT NULL
+"""
+
+
+def ingest_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's ingest stored from each source, to spot a feed that stalls or degrades."""
+    return quality.ingest_volumes(load(spark, data_dir, "bronze_posts"))
+
+
+INGEST_VOLUME_BY_DAY_SQL = """
+SELECT ingest_date, source, count(*) AS rows_stored, count(DISTINCT post_id) AS posts,
+       count(*) - count(post_id) AS no_post_id, count(*) - count(video_id) AS no_video_id,
+       count(*) - count(ts) AS no_ts
+FROM bronze_posts GROUP BY ALL
+"""
+
+
+def lookback_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts the daily ingest would store twice under each of several look-backs."""
+    return quality.repeats_by_lookback(load(spark, data_dir, "posts"))
+
+
+LOOKBACK_TUNING_SQL = """
+WITH RECURSIVE landings AS (
+    SELECT DISTINCT post_id, make_timestamp(epoch_us(landed_at))::DATE AS day
+    FROM posts WHERE post_id IS NOT NULL),
+stored AS (
+    SELECT unnest([0, 1, 3, 7, 14, 30]) AS lookback_days, post_id, min(day) AS day, 1 AS nth
+    FROM landings GROUP BY post_id
+    UNION ALL
+    SELECT lookback_days, post_id, min(landings.day), nth + 1 FROM stored JOIN landings USING (post_id)
+    WHERE landings.day > stored.day + lookback_days GROUP BY ALL)
+SELECT lookback_days, count(*) FILTER (nth = 1) AS posts,
+       count(*) FILTER (nth = 2) AS posts_stored_again, count(*) FILTER (nth > 1) AS times_stored_again
+FROM (SELECT unnest([0, 1, 3, 7, 14, 30]) AS lookback_days) LEFT JOIN stored USING (lookback_days)
+GROUP BY lookback_days
+"""
+
+
+def filter_rate_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What screening by a filter of last week's ids costs in bytes and lost posts, by error rate."""
+    history = recent_posts(load(spark, data_dir, "bronze_posts"), AS_OF.date())
+    return quality.losses_by_filter_rate(load(spark, data_dir, "posts"), history)

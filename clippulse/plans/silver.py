@@ -23,9 +23,8 @@ WHERE epoch(window_end) <= (
 def silver_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows that the silver stream writes when all posts are there at its start."""
     replay = replay_posts(spark, data_dir)
-    replay.deliver()
     warehouse = Warehouse.scratch(spark, landing=replay.folder)
-    start_silver(warehouse).finish()
+    run_replay(replay, lambda: start_silver(warehouse))
     return stored_windows(warehouse.silver)
 
 
@@ -37,7 +36,7 @@ def silver_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after three deliveries with a restart after each, the last without any new file."""
     replay = replay_posts(spark, data_dir, DELIVERY_CUTS)
     warehouse = Warehouse.scratch(spark, landing=replay.folder)
-    run_replay(replay, lambda: start_silver(warehouse), runs=(1, 1, 1, 0))
+    run_replay(replay, lambda: start_silver(warehouse), runs=(1, 1, 1, 1))
     return stored_windows(warehouse.silver)
 
 

@@ -66,9 +66,8 @@ FROM ({DELIVERED_POSTS}) AS late WHERE second <= late.watermark
 def stream_hourly_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most posted-about videos of each closed hour, streamed from the raw lines."""
     replay = replay_lines(spark, data_dir)
-    replay.deliver()
     warehouse = Warehouse.scratch(spark, landing=replay.folder)
-    posts.start_hourly_leaders(warehouse).finish()
+    run_replay(replay, lambda: posts.start_hourly_leaders(warehouse))
     return warehouse.table(posts.HOURLY_LEADERS).read()
 
 

@@ -11,6 +11,7 @@ from clippulse.functions.measures import at_or_above, engagement_score
 from clippulse.jobs.gold import join_authors, unique_authors, window_totals
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.distribution import cumulative_counts
+from clippulse.operators.joins import join_per_key
 from clippulse.operators.quantiles import count_quantile_by, exact_quantile
 from clippulse.reports.trends import daily_activity
 from clippulse.settings import DEFAULTS, Settings
@@ -48,8 +49,7 @@ def label_days(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each video's posts and authors per day, labelled against that day's ``cut``."""
     days = materialize(daily_activity(landed, settings.language).drop("active_hours"))
     cuts = count_quantile_by(days, "event_date", "post_count", settings.quantile)
-    # One row per date: bounded by the calendar.
-    with_cut = days.join(F.broadcast(cuts), "event_date")
+    with_cut = join_per_key(days, cuts, ["event_date"])
     return with_cut.withColumn("label", at_or_above("post_count", F.col("cut")))
 
 

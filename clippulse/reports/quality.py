@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.functions.clock import utc_date
+from clippulse.functions.clock import days_stored, utc_date
 from clippulse.functions.measures import estimate_distinct
+from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.cleaning import clean_posts, is_countable
 from clippulse.operators.joins import join_per_key
+from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.running import with_max_before
 from clippulse.operators.sampling import sample_per_key
 from clippulse.settings import DEFAULTS
 
 CANDIDATE_DELAYS = (0, 1, 5, 10, 30, 60, 360, 1440)
+CANDIDATE_LOOKBACKS = (0, 1, 3, 7, 14, 30)
+CANDIDATE_FILTER_RATES = (0.1, 0.01, 0.001)
 
 # What makes a version of a post. The SHA-256 of its whole text goes through shuffles in its place.
 _VERSION = "struct(video_id, author_id, lang, ts, unhex(sha2(text, 256)) AS text) AS version"
@@ -80,6 +84,52 @@ def losses_by_delay(
     return per_post.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
 
 
+def repeats_by_lookback(landed: DataFrame, days: Sequence[int] = CANDIDATE_LOOKBACKS) -> DataFrame:
+    """For each look-back, how many posts daily ingest runs would store again, and how often."""
+    landing_days = F.collect_set(utc_date("landed_at")).alias("days")
+    per_post = landed.where("post_id IS NOT NULL").groupBy("post_id").agg(landing_days)
+    extra = {
+        f"extra_{lookback}": F.when(F.size("days") > 1, F.size(days_stored("days", lookback)) - 1)
+        for lookback in days
+    }
+    outcomes = ", ".join(
+        f"struct({lookback} AS lookback_days, count(*) AS posts,"
+        f" count_if(extra_{lookback} > 0) AS posts_stored_again,"
+        f" coalesce(sum(extra_{lookback}), 0) AS times_stored_again)"
+        for lookback in days
+    )
+    totals = per_post.withColumns(extra).selectExpr(f"array({outcomes}) AS outcomes")
+    return totals.selectExpr("inline(outcomes)")
+
+
+def losses_by_filter_rate(
+    landed: DataFrame, history: DataFrame, rates: Sequence[float] = CANDIDATE_FILTER_RATES
+) -> DataFrame:
+    """For each false-positive rate, the size of a full filter and the new posts it would drop."""
+    seen = materialize(history.select("post_id").dropna().distinct())
+    answers = drop_seen(landed.select("post_id").dropna().distinct(), seen, "post_id")
+    outcomes = []
+    for index, rate in enumerate(rates):
+        bloom = BloomFilter.build(seen, "post_id", capacity=0, false_positive_rate=rate)
+        answers = bloom.probe(answers, "post_id", f"lost_{index}")
+        outcomes.append(
+            f"struct(double({rate}) AS target_rate, {bloom.bytes}L AS filter_bytes,"
+            f" count(*) AS new_posts, count_if(lost_{index}) AS lost_posts)"
+        )
+    totals = answers.selectExpr(f"array({', '.join(outcomes)}) AS outcomes")
+    return totals.selectExpr("inline(outcomes)")
+
+
+def ingest_volumes(bronze: DataFrame) -> DataFrame:
+    """Per ingest date and source: the rows stored, their distinct posts, and what they lack."""
+    measures = (
+        "count(*) AS rows_stored",
+        "count(DISTINCT post_id) AS posts",
+        *(f"count_if({name} IS NULL) AS no_{name}" for name in ("post_id", "video_id", "ts")),
+    )
+    return bronze.groupBy("ingest_date", "source").agg(*map(F.expr, measures))
+
+
 def repeated_posts(bronze: DataFrame, lookback_days: int = DEFAULTS.lookback_days) -> DataFrame:
     """The posts stored more than once: in how many versions, and how many days apart.
 

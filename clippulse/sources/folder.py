@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,6 @@ class Folder:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._at(""))
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that goes away when the application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
-
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._at(name))
@@ -58,3 +52,16 @@ class Folder:
         """Rename an entry, in one step on HDFS, POSIX and hierarchical object stores."""
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder of a random name under ``parent``. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/clippulse-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._at(""))
+
+    def discard(self) -> None:
+        """Free the space now."""
+        self._fs.delete(self._at(""), True)

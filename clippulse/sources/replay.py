@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.sources.folder import Folder
+from clippulse.sources.folder import Folder, TemporaryFolder
 from clippulse.sources.landing import JSON_WRITE_OPTIONS
-from clippulse.sources.scratch import scratch_folder
+from clippulse.sources.scratch import shared_folder
 
 _DELIVERY = "delivery"
 
@@ -19,7 +19,8 @@ class Replay:
     """Files for ``count`` deliveries, written in one pass and then released into ``folder``.
 
     ``delivery`` gives each row's delivery, from 0. With ``order``, the files sort by name in that
-    order and so do their lines; ``columns`` then says which columns they hold.
+    order and so do their lines; ``columns`` then says which columns they hold. As a context
+    manager, the replay discards its files at the end.
     """
 
     def __init__(
@@ -31,7 +32,7 @@ class Replay:
         order: Sequence[str] = (),
         columns: Sequence[str] = (),
     ) -> None:
-        self._root = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
+        self._root = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
         self._content = rows.select(*columns) if columns else rows
         self._file_format = file_format
         self._delivered = 0
@@ -56,16 +57,23 @@ class Replay:
         """``count`` Parquet deliveries of about equal size."""
         return cls(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(count)), count, "parquet")
 
-    def deliver(self, deliveries: int = 1) -> None:
-        """Let the next deliveries arrive, each whole. One without rows is an empty file."""
-        for number in range(self._delivered, min(self._delivered + deliveries, self.count)):
-            waiting, arrived = f"waiting/{_DELIVERY}={number}", f"arrived/{number:06d}"
-            if not self._root.exists(waiting):
-                self._content.limit(0).write.save(f"{self._root.path}/{waiting}", self._file_format)
-            self._root.rename(waiting, arrived)
-            self._delivered += 1
+    def deliver(self) -> None:
+        """Let the next delivery arrive whole, if any is left. One without rows is an empty file."""
+        if self._delivered == self.count:
+            return
+        waiting = f"waiting/{_DELIVERY}={self._delivered}"
+        if not self._root.exists(waiting):
+            self._content.limit(0).write.save(f"{self._root.path}/{waiting}", self._file_format)
+        self._root.rename(waiting, f"arrived/{self._delivered:06d}")
+        self._delivered += 1
 
     def stream(self) -> DataFrame:
         """The rows as a stream that grows with each delivery."""
         reader = self._content.sparkSession.readStream.schema(self._content.schema)
         return reader.load(self.folder, self._file_format, recursiveFileLookup=True)
+
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._root.discard()

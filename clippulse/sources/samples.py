@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from clippulse.sources.landing import JSON_WRITE_OPTIONS
 
 _BUCKET = "key_bucket"
+_FETCHED_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ def export_head(
 ) -> None:
     """Save ``count`` rows: the first by ``order_by``, or else whichever are cheapest to reach."""
     head = (rows.orderBy(*order_by) if order_by else rows).limit(count)
-    # A limit under a write starts a task for every input split; fetching it stops at enough rows.
-    fetched = rows.sparkSession.createDataFrame(head.toArrow(), head.schema).coalesce(1)
+    if count <= _FETCHED_ROWS:
+        # A limit under a write starts a task for every input split; a fetch stops at enough rows.
+        head = rows.sparkSession.createDataFrame(head.toArrow(), head.schema).coalesce(1)
     options = {"json": JSON_WRITE_OPTIONS, "csv": {"header": True}}.get(file_format, {})
-    fetched.write.save(folder, file_format, mode, **options)
+    head.write.save(folder, file_format, mode, **options)

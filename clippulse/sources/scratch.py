@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.sources.folder import Folder
+from clippulse.sources.folder import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode and not on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clippulse-")
     if not in_use:
@@ -34,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared space that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"clippulse-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clippulse.settings import DEFAULTS, Settings
+from clippulse.sources.scratch import on_one_machine
 from clippulse.sources.table import StreamBatch, Table
 
 # Keeps state off the heap and uploads only its changes, unless the session says otherwise.
@@ -106,10 +107,14 @@ def append_stream(
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need hold no longer."""
+    defaults = dict(_STATE_STORE)
+    if on_one_machine(spark):
+        # Every partition is a store that each batch commits, and they are never coalesced.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        missing = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.set(key, _STATE_STORE[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

@@ -132,7 +132,8 @@ def pr_area(scores: Sequence[float], labels: Sequence[int]) -> float:
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plans = result._jdf.queryExecution().executedPlan().toString()
+    return plans.split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

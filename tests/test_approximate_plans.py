@@ -1,6 +1,5 @@
 """Plans that sample or estimate, against the exact answers and their error bounds."""
 
-import math
 from collections import Counter
 
 import pandas as pd
@@ -143,6 +142,18 @@ def test_screening_never_misses_a_seen_post(spark, data_dir):
     assert sum(unseen) <= 5 + 0.015 * len(unseen)
 
 
+def test_a_stricter_filter_is_larger_and_loses_about_its_rate(spark, archive):
+    rows = rows_of(quality.filter_rate_tuning(spark, archive))
+    [(unseen,)] = sql_rows(
+        archive,
+        """SELECT count(DISTINCT post_id) FROM posts
+           ANTI JOIN (FROM bronze_posts WHERE ingest_date >= DATE '2025-03-13') USING (post_id)""",
+    )
+    assert rows[0][1] > rows[1][1] > rows[2][1]
+    for rate, _, new_posts, lost in rows:
+        assert new_posts == unseen and 0.5 * rate * unseen - 5 <= lost <= 1.2 * rate * unseen + 5
+
+
 def test_filter_lookups_never_miss_a_known_video(spark, data_dir):
     exact = f"""SELECT lookup_id, origin, present FROM ({dashboard.LOOKUP_VIDEOS_EXACT_SQL})
                 WHERE as_of = DATE '2025-03-20'"""

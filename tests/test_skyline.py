@@ -105,3 +105,10 @@ def test_a_slower_and_worse_model_is_off_the_front(frame):
     table = frame("name string, aucpr double, latency_ms double, feat_count int", results)
     standing = with_standing(table).select("name", "dominated_by", "on_front")
     assert_rows(standing, [("lr", 0, True), ("rf", 0, True), ("gbt", 1, False)])
+
+
+def test_a_small_front_is_found_by_merging_the_fronts_of_many_tasks(frame):
+    pick = random.Random(0).randrange
+    rows = [(pick(2), pick(500), pick(500)) for _ in range(1200)]
+    found = skyline(frame("g int, x int, y int", rows), {"x": "min", "y": "min"}, ["g"], 50)
+    assert_rows(found, [row[:-1] for row in peel(rows, 1)])
