@@ -13,7 +13,7 @@ from clippulse.functions.clock import day_of
 from clippulse.jobs import bronze, gold, landing, predictions, silver, summaries, training
 from clippulse.jobs import refresh as cycles
 from clippulse.reports import dashboard as views
-from clippulse.reports.feed import judge_lines
+from clippulse.reports.feed import check_lines
 from clippulse.settings import Settings
 from clippulse.sources import schemas
 from clippulse.sources.landing import read_lines, stream_posts
@@ -38,8 +38,8 @@ def land(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
 def check_landing(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
     """Quarantine the faulty landing lines, and list the fields that the feed sends."""
     lines = read_lines(warehouse.spark, warehouse.landing)
-    with cached(judge_lines(lines)) as judged:
-        landing.quarantine(warehouse, judged)
+    with cached(check_lines(lines)) as checked:
+        landing.quarantine(warehouse, checked)
     _show("Fields", landing.discover_fields(warehouse, lines).orderBy("field_name", "kind"))
 
 

@@ -63,7 +63,8 @@ def sample_store(warehouse: Warehouse, settings: Settings = DEFAULTS) -> SampleS
 
 def stamp(posts: DataFrame, day: date, source: str = DEFAULTS.source) -> DataFrame:
     """The post fields with the run's ``ingest_date`` and ``source``."""
-    return posts.select(*POST_FIELDS, F.lit(day).alias("ingest_date"), F.lit(source).alias("source"))
+    stamps = {"ingest_date": F.lit(day), "source": F.lit(source)}
+    return posts.select(*POST_FIELDS).withColumns(stamps)
 
 
 def recent_posts(bronze: DataFrame, day: date, days: int = DEFAULTS.lookback_days) -> DataFrame:

@@ -56,7 +56,9 @@ def rebuild_features(
     silver = warehouse.silver.read()
     if until is not None:
         silver = silver.where(F.col("time_window.end") <= F.lit(until))
-    if authors_from == "silver" or (authors_from == "auto" and "uniq_authors_est" in silver.columns):
+    if authors_from == "auto" and "uniq_authors_est" in silver.columns:
+        authors_from = "silver"
+    if authors_from == "silver":
         features = features_from_silver(silver)
     elif authors_from == "bronze" or warehouse.bronze.exists():
         features = join_authors(window_totals(silver), unique_authors(warehouse.bronze.read()))

@@ -32,16 +32,16 @@ def land_posts(
     write_records(sample_fixed(posts, sample_size, seed).drop("slot"), sample_folder, mode)
 
 
-def quarantine(warehouse: Warehouse, judged: DataFrame) -> dict[str, int]:
-    """Store the output of ``judge_lines`` and return the number of lines per status.
+def quarantine(warehouse: Warehouse, checked: DataFrame) -> dict[str, int]:
+    """Store the output of ``check_lines`` and return the number of lines per status.
 
     Good lines replace ``valid_posts``. Faulty ones replace ``quarantine``, unchanged and with their
-    place and status, so that they can be repaired and landed again. ``judged`` is read three times.
+    place and status, to be repaired and landed again. ``checked`` is read three times.
     """
-    warehouse.table("valid_posts").overwrite(judged.where("status = 'ok'").select(*POST_FIELDS))
-    faulty = judged.where("status NOT IN ('ok', 'blank')")
+    warehouse.table("valid_posts").overwrite(checked.where("status = 'ok'").select(*POST_FIELDS))
+    faulty = checked.where("status NOT IN ('ok', 'blank')")
     warehouse.table("quarantine").overwrite(faulty.select("file_id", "line_no", "status", "line"))
-    counts = dict(sorted(judged.groupBy("status").count().collect()))
+    counts = dict(sorted(checked.groupBy("status").count().collect()))
     log.info("landing lines by status: %s", counts)
     return counts
 

@@ -33,7 +33,8 @@ def backfill(warehouse: Warehouse, settings: Settings = DEFAULTS) -> UpsertRepor
     """Recompute all windows from bronze, late posts included, and upsert them into silver."""
     posts = first_copies(warehouse.bronze.read(), "ingest_date", settings.language)
     windows = sliding_metrics(posts, settings.window_size, settings.window_slide)
-    report = upsert_windows(warehouse.silver, windows.withColumnRenamed("authors", "uniq_users_est"))
+    fresh = windows.withColumnRenamed("authors", "uniq_users_est")
+    report = upsert_windows(warehouse.silver, fresh)
     log.info("silver: replaced %d rows, inserted %d", report.rows_replaced, report.rows_inserted)
     return report
 

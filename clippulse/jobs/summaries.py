@@ -36,7 +36,7 @@ def screen_posts(
 
 
 def update_daily_filters(warehouse: Warehouse, days: Sequence[date] = ()) -> None:
-    """Build the post id filter of each of these ingest dates, or of all; others stay as they are."""
+    """Build the post id filters of these ingest dates, or of all; others stay as they are."""
     filters = build_daily_filters(_bronze_of(warehouse, days), "post_id", "ingest_date")
     _daily_filters(warehouse).replace_partitions(filters)
 

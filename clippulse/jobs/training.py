@@ -118,7 +118,7 @@ def publish_logistic(warehouse: Warehouse) -> None:
 
 
 def save_model(warehouse: Warehouse, role: str, name: str, model: PipelineModel) -> None:
-    """Store a model in a new folder and then point ``role`` at it, so loads never see half of it."""
+    """Store a model in a new folder, then point ``role`` at it, so no load sees half a model."""
     folder = f"models/{role}-{uuid.uuid4().hex}"
     model.save(f"{warehouse.root}/{folder}")
     pointer = literal_frame(warehouse.spark, [(name, folder)], "name string, folder string")

@@ -57,7 +57,11 @@ class Candidate:
 
 LOGISTIC = Candidate("lr", LogisticRegression, {"maxIter": 50, "regParam": 0.0})
 FOREST = Candidate(
-    "rf", RandomForestClassifier, {"numTrees": 200, "maxDepth": 10, "seed": 1}, binned=True, shards=32
+    "rf",
+    RandomForestClassifier,
+    {"numTrees": 200, "maxDepth": 10, "seed": 1},
+    binned=True,
+    shards=32,
 )
 BOOSTED = Candidate("gbt", GBTClassifier, {"maxIter": 80, "maxDepth": 6, "seed": 1}, binned=True)
 CANDIDATES = (LOGISTIC, FOREST, BOOSTED)
@@ -92,7 +96,7 @@ def require_both_classes(examples: DataFrame) -> None:
     """Raise ``SingleClass`` unless there is something to learn."""
     rows, positives = class_counts(examples)
     if positives in (0, rows):
-        raise SingleClass(f"training needs both classes, but {positives} of {rows} rows have label 1")
+        raise SingleClass(f"training needs both classes; {positives} of {rows} rows have label 1")
 
 
 def fit_all(examples: DataFrame, candidates: Sequence[Candidate]) -> list[PipelineModel]:
@@ -129,7 +133,7 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def fit_and_predict(
     fit: Callable[[DataFrame], PipelineModel], train: DataFrame, rows: DataFrame
 ) -> DataFrame:
-    """Add the ``probability`` learnt from ``train``: with one class only, its smoothed base rate."""
+    """Add the ``probability`` learnt from ``train``; with one class, its smoothed base rate."""
     examples, positives = class_counts(train)
     if positives in (0, examples):
         return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))

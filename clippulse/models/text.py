@@ -21,13 +21,11 @@ def word_profiles(posts: DataFrame, language: str = DEFAULTS.language) -> DataFr
     A term is listed once more each time the number of texts that use it doubles. That damps common
     words, and keeps the row of a video with millions of posts as bounded as any other.
     """
-    texts = (
-        posts.where(F.col("lang") == language).select("video_id", "text").dropna().distinct()
-    )
+    texts = posts.where(F.col("lang") == language).select("video_id", "text").dropna().distinct()
     words = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+|\\p{So}', 0)"
     # Each text also yields one null word, whose count is the number of texts.
     return (
-        texts.selectExpr("video_id", f"explode(array_append(array_distinct({words}), NULL)) AS word")
+        texts.withColumn("word", F.expr(f"explode(array_append(array_distinct({words}), NULL))"))
         .groupBy("video_id", F.expr(f"if(word IS NULL, NULL, pmod(hash(word), {_TERMS})) AS term"))
         .count()
         .groupBy("video_id")
@@ -50,7 +48,7 @@ def text_examples(
 
 
 def fit_text_model(examples: DataFrame) -> PipelineModel:
-    """A lightly regularised logistic model of the mix of a video's words and how many texts it has."""
+    """A lightly regularised logistic model of a video's mix of words and its number of texts."""
     classifier = LogisticRegression(
         labelCol=TARGET, regParam=1e-4, standardization=False, maxIter=50, tol=1e-4
     )

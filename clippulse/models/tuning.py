@@ -41,7 +41,8 @@ def score_depths(
         if positives:
             models = fit_all(examples.where(~in_fold), forests)
             areas = side_by_side(spark, lambda model: area_under_pr(model, test), models)
-        return [FoldScore(d, fold, videos, positives, a) for d, a in zip(depths, areas, strict=True)]
+        scored = zip(depths, areas, strict=True)
+        return [FoldScore(depth, fold, videos, positives, area) for depth, area in scored]
 
     return [score for fold in side_by_side(spark, score_fold, range(FOLDS)) for score in fold]
 
@@ -50,6 +51,7 @@ def best_depth(scores: Sequence[FoldScore]) -> int:
     """The depth with the greatest mean area, and of equals the smallest."""
 
     def mean_area(depth: int) -> float:
-        return fmean([s.aucpr for s in scores if s.max_depth == depth and s.aucpr is not None] or [0])
+        areas = [s.aucpr for s in scores if s.max_depth == depth and s.aucpr is not None]
+        return fmean(areas) if areas else 0.0
 
     return max(sorted({score.max_depth for score in scores}), key=mean_area)

@@ -40,7 +40,7 @@ def with_dominated_by(
     by: Sequence[str] = (),
     points_per_task: int = POINTS_PER_TASK,
 ) -> DataFrame:
-    """The comparable rows with ``dominated_by``, the number of rows of their group that beat them."""
+    """The comparable rows with ``dominated_by``: how many rows of their group beat them."""
     rows = comparable(rows, objectives)
     point = [*by, *objectives]
     points = rows.groupBy(*point).agg(F.count("*").alias(_WEIGHT))

@@ -9,7 +9,7 @@ from clippulse.operators.joins import join_per_key
 
 
 def drop_seen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in ``history``. Null keys pass, and so do repeats within ``rows``."""
+    """The rows whose key is not in ``history``. Null keys pass, as do repeats within ``rows``."""
     return join_per_key(rows, _distinct_keys(history, key), [key], "left_anti")
 
 

@@ -53,13 +53,11 @@ def log_buckets(rows: DataFrame, column: str, origin: float = 0) -> list[Row]:
     Each bucket spans 0.2% of its distance from ``origin``. Unlike a quantile sketch, the summary
     does not depend on the order or partitioning of the rows.
     """
+    measures = ("min(value) AS least", "max(value) AS greatest", "count(*) AS size")
+    bucket = f"struct(sign(offset), floor(ln(abs(double(offset))) * {_LOG_RESOLUTION})) AS bucket"
     values = rows.select(without_nan(column).alias("value")).dropna()
-    buckets = (
-        values.withColumn("offset", F.col("value") - F.lit(origin))
-        .groupBy(F.expr("sign(offset)"), F.expr(f"floor(ln(abs(double(offset))) * {_LOG_RESOLUTION})"))
-        .agg(F.expr("min(value) AS least"), F.expr("max(value) AS greatest"), F.expr("count(*) AS size"))
-    )
-    return sorted(buckets.select("least", "greatest", "size").collect())
+    buckets = values.withColumn("offset", F.col("value") - F.lit(origin)).groupBy(F.expr(bucket))
+    return sorted(buckets.agg(*map(F.expr, measures)).drop("bucket").collect())
 
 
 def count_quantile_by(rows: DataFrame, key: str, column: str, quantile: float) -> DataFrame:

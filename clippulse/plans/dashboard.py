@@ -107,9 +107,9 @@ FROM ({WINDOWS}) WHERE window_end >= TIMESTAMP '2025-03-13' GROUP BY video_id
 
 def lookup_videos_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each looked-up id is a recent video or, when nothing is recent, one in gold."""
-    requests, silver, features = (
-        load(spark, data_dir, name) for name in ("lookup_requests", "window_metrics", "video_features")
-    )
+    requests = load(spark, data_dir, "lookup_requests")
+    silver = load(spark, data_dir, "window_metrics")
+    features = load(spark, data_dir, "video_features")
 
     def answer(day: date) -> DataFrame:
         return dashboard.look_up(requests, dashboard.known_videos(silver, features, day))

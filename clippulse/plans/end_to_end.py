@@ -53,7 +53,7 @@ def daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Without the score, and with exact author counts in place of the estimates.
 DAILY_ENGAGEMENT_AND_AUTHORS_SQL = f"""
 WITH noons AS (
-    SELECT range AS event_time FROM range('2025-03-18 12:00'::TIMESTAMP, '2025-03-21', INTERVAL 1 DAY)),
+    SELECT TIMESTAMP '2025-03-18 12:00:00' + to_days(unnest([0, 1, 2])) AS event_time),
 stored AS (
     FROM posts JOIN noons ON epoch_us(landed_at) <= epoch_us(event_time)
     QUALIFY post_id IS NULL OR event_time = min(event_time) OVER (PARTITION BY post_id))
@@ -66,10 +66,11 @@ USING (event_time, video_id)
 
 
 def live_refresh_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the endless loop until the archive is used up: one row per cycle, as the dashboard saw it.
+    """Run the endless loop until the archive is used up, and list what each cycle did.
 
-    The silver stream runs throughout. Each cycle finds one more delivery, and then ingests, rebuilds
-    the features, retrains and scores. The archive's clock stands in for the pause between cycles.
+    The silver stream runs throughout. Each cycle finds one more delivery, ingests it, rebuilds the
+    features, retrains and scores, and then the dashboard reads its headline. The archive's clock
+    stands in for the pause between cycles.
     """
     moments = (DELIVERY_CUTS[-1], AS_OF)
     replay = replay_posts(spark, data_dir, moments[:-1])

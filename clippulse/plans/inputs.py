@@ -19,7 +19,9 @@ DELIVERY_CUTS = (midnight(date(2025, 3, 10)), midnight(date(2025, 3, 16)))
 _ARCHIVED = {"bronze": "bronze_posts", "silver": "window_metrics", "features": "video_features"}
 
 
-def warehouse_reading(spark: SparkSession, data_dir: str, *tables: str, **folders: str) -> Warehouse:
+def warehouse_reading(
+    spark: SparkSession, data_dir: str, *tables: str, **folders: str
+) -> Warehouse:
     """A scratch warehouse in which the named tables, to be only read, are the archive's own."""
     archived = {table: table_path(data_dir, _ARCHIVED[table]) for table in tables}
     return Warehouse.scratch(spark, **archived, **folders)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.jobs.landing import discover_fields, land_posts, quarantine
 from clippulse.plans.sql_parts import LINE_RECORDS
-from clippulse.reports.feed import judge_lines
+from clippulse.reports.feed import check_lines
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
 from clippulse.sources.scratch import materialize
@@ -45,9 +45,9 @@ FROM fields GROUP BY ALL
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid posts, quarantine the faulty lines, and list every line's status."""
-    judged = materialize(judge_lines(load(spark, data_dir, "landing_lines")))
-    quarantine(Warehouse.scratch(spark), judged)
-    return judged.select("file_id", "line_no", "status", "post_id")
+    checked = materialize(check_lines(load(spark, data_dir, "landing_lines")))
+    quarantine(Warehouse.scratch(spark), checked)
+    return checked.select("file_id", "line_no", "status", "post_id")
 
 
 LANDING_QUARANTINE_SQL = f"""

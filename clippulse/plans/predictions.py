@@ -106,6 +106,7 @@ SELECT max(now.event_time) AS event_time, count(now.video_id) AS videos,
        count(*) FILTER (past.video_id IS NULL) AS new_videos,
        count(*) FILTER (now.video_id IS NULL) AS lost_videos,
        avg(now.score) AS mean_score, avg(abs(now.score - past.score)) AS mean_abs_change
-FROM scores AS now FULL JOIN scores AS past ON now.video_id = past.video_id AND now.run = past.run + 1
+FROM scores AS now
+FULL JOIN scores AS past ON now.video_id = past.video_id AND now.run = past.run + 1
 GROUP BY coalesce(now.run, past.run + 1) HAVING videos > 0
 """

@@ -139,16 +139,18 @@ stored AS (
     SELECT unnest([0, 1, 3, 7, 14, 30]) AS lookback_days, post_id, min(day) AS day, 1 AS nth
     FROM landings GROUP BY post_id
     UNION ALL
-    SELECT lookback_days, post_id, min(landings.day), nth + 1 FROM stored JOIN landings USING (post_id)
+    SELECT lookback_days, post_id, min(landings.day), nth + 1
+    FROM stored JOIN landings USING (post_id)
     WHERE landings.day > stored.day + lookback_days GROUP BY ALL)
 SELECT lookback_days, count(*) FILTER (nth = 1) AS posts,
-       count(*) FILTER (nth = 2) AS posts_stored_again, count(*) FILTER (nth > 1) AS times_stored_again
+       count(*) FILTER (nth = 2) AS posts_stored_again,
+       count(*) FILTER (nth > 1) AS times_stored_again
 FROM (SELECT unnest([0, 1, 3, 7, 14, 30]) AS lookback_days) LEFT JOIN stored USING (lookback_days)
 GROUP BY lookback_days
 """
 
 
 def filter_rate_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What screening by a filter of last week's ids costs in bytes and lost posts, by error rate."""
+    """What a filter of last week's ids costs in bytes and lost posts, at several error rates."""
     history = recent_posts(load(spark, data_dir, "bronze_posts"), AS_OF.date())
     return quality.losses_by_filter_rate(load(spark, data_dir, "posts"), history)

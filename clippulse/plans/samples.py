@@ -40,7 +40,8 @@ def sample_fixed_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of exactly 64 posts, with the number that they were drawn from."""
     posts = load(spark, data_dir, "posts")
     total = posts.agg(F.count("*")).scalar().alias("total_rows")
-    return sample_fixed(posts, FIXED_SAMPLE_SIZE, DEFAULTS.seed).select("slot", total, *posts.columns)
+    drawn = sample_fixed(posts, FIXED_SAMPLE_SIZE, DEFAULTS.seed)
+    return drawn.select("slot", total, *posts.columns)
 
 
 def sample_profile(spark: SparkSession, data_dir: str) -> DataFrame:

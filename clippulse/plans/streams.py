@@ -110,7 +110,9 @@ def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = load(spark, data_dir, "window_metrics")
     replay = Replay.by_time(windows, "time_window.end", DELIVERY_CUTS, file_format="parquet")
     warehouse = warehouse_reading(spark, data_dir, "features")
-    run_replay(replay, lambda: scores.start_breakout_alerts(warehouse, replay.stream()), runs=(2, 1))
+    run_replay(
+        replay, lambda: scores.start_breakout_alerts(warehouse, replay.stream()), runs=(2, 1)
+    )
     return warehouse.table(scores.BREAKOUT_ALERTS).read()
 
 
@@ -130,7 +132,9 @@ def stream_sample_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repeatable sample of up to 50 posts per video, kept over a stream with a restart."""
     replay = Replay.in_any_order(load(spark, data_dir, "posts").select("video_id", "post_id"))
     warehouse = Warehouse.scratch(spark)
-    run_replay(replay, lambda: summaries.start_standing_sample(warehouse, replay.stream()), runs=(2, 1))
+    run_replay(
+        replay, lambda: summaries.start_standing_sample(warehouse, replay.stream()), runs=(2, 1)
+    )
     return summaries.standing_sample(warehouse)
 
 

@@ -25,12 +25,11 @@ def drop_seen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_videos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer id lookups with "possibly present" or "definitely absent" from a stored filter."""
-    requests, silver, features = (
-        load(spark, data_dir, name) for name in ("lookup_requests", "window_metrics", "video_features")
-    )
-    known = known_videos(silver, features, AS_OF.date())
+    silver = load(spark, data_dir, "window_metrics")
+    known = known_videos(silver, load(spark, data_dir, "video_features"), AS_OF.date())
     table = Warehouse.scratch(spark).table("known_video_filter")
-    return look_up_in_filter(requests, known.origin, summaries.store_filter(table, known.ids, "video_id"))
+    stored = summaries.store_filter(table, known.ids, "video_id")
+    return look_up_in_filter(load(spark, data_dir, "lookup_requests"), known.origin, stored)
 
 
 def daily_filters_locate_posts(spark: SparkSession, data_dir: str) -> DataFrame:

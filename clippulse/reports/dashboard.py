@@ -49,7 +49,7 @@ def engagement_histogram(features: DataFrame) -> DataFrame:
 
 
 def most_engaging(features: DataFrame, search: str = "", count: int = TABLE_ROWS) -> DataFrame:
-    """The most engaging videos whose id contains ``search``, ties by id, with their ``position``."""
+    """The most engaging videos whose id contains ``search``, ties by id, with a ``position``."""
     order = [F.desc("engagement_24h"), F.asc_nulls_last("video_id")]
     return top_rows(containing(features, "video_id", search), order, count)
 

@@ -16,7 +16,7 @@ from clippulse.sources.scratch import materialize
 _BLANK = r"btrim(line, ' \t') = ''"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and those of its post fields that have the right type.
 
     The status is the first that applies of ``blank``, ``malformed`` (not exactly one JSON object),
@@ -81,7 +81,7 @@ def take_inventory(lines: DataFrame) -> FeedInventory:
         )
         .agg(F.count("*").alias("records"), F.min("line_no").alias("line_no"))
     )
-    faults = tallies.where("bad_line IS NOT NULL").selectExpr("file_id", "line_no", "bad_line AS line")
+    faults = tallies.selectExpr("file_id", "line_no", "bad_line AS line").where("line IS NOT NULL")
     rejected = first_per_key(faults, ["file_id"], ["line_no"])
     fields = (
         join_per_key(tallies, rejected, ["file_id"], "left_anti")

@@ -64,7 +64,8 @@ def label_movements(
         "video_id", "engagement_24h AS old_engagement", "label AS old_label"
     )
     return (
-        old.join(new.withColumn("new_label", at_or_above("new_engagement", cut)), "video_id", "full")
+        old.join(new, "video_id", "full")
+        .withColumn("new_label", at_or_above("new_engagement", cut))
         .where("(old_label <=> 1) != (new_label <=> 1)")
         .select("video_id", "old_engagement", "new_engagement", "old_label", "new_label")
         .withColumn("movement", F.expr("if(new_label <=> 1, 'entered', 'left')"))

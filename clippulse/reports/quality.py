@@ -17,6 +17,7 @@ from clippulse.operators.ranking import first_per_key
 from clippulse.operators.running import with_max_before
 from clippulse.operators.sampling import sample_per_key
 from clippulse.settings import DEFAULTS
+from clippulse.sources.scratch import materialize
 
 CANDIDATE_DELAYS = (0, 1, 5, 10, 30, 60, 360, 1440)
 CANDIDATE_LOOKBACKS = (0, 1, 3, 7, 14, 30)
@@ -70,7 +71,7 @@ def losses_by_delay(
     )
     landings = rows.groupBy("landed_at").agg(F.max("second").alias("newest"))
     clock = with_max_before(landings, "newest", "landed_at", "newest_before").drop("newest")
-    lags = join_per_key(rows, clock, ["landed_at"]).withColumn("lag", F.expr("newest_before - second"))
+    lags = join_per_key(rows, clock, ["landed_at"]).selectExpr("*", "newest_before - second AS lag")
     per_post = lags.groupBy("post_id").agg(
         F.expr("count(*) AS copies"),
         *(F.expr(f"count_if(lag >= {60 * delay}) AS late_{delay}") for delay in minutes),
@@ -182,7 +183,7 @@ def reconcile(landed: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def author_estimate_errors(bronze: DataFrame) -> DataFrame:
-    """Each video's exact author count beside the estimate that gold uses, and the relative error."""
+    """Each video's exact author count, the estimate that gold uses, and its relative error."""
     return (
         bronze.select("video_id", "author_id")
         .distinct()

@@ -97,18 +97,18 @@ class Intake:
     def _admit(self, posts: DataFrame, batch: StreamBatch) -> None:
         newest = self._admitted.mark(_NEWEST)
         delay = seconds(self._settings.watermark_delay)
-        judged = with_line_order(posts).withColumns(
+        stamped = with_line_order(posts).withColumns(
             {
                 "delivery": F.lit(batch.number + 1),
                 "watermark": F.timestamp_seconds(F.lit(newest).cast("bigint") - delay),
             }
         )
         is_late = F.expr("coalesce(event_time <= watermark, false)")
-        with cached(judged) if self._late else nullcontext():
+        with cached(stamped) if self._late else nullcontext():
             if self._late:
                 columns = ("delivery", *POST_FIELDS, "landed_at", "event_time", "watermark")
-                self._late.append(judged.where(is_late).select(*columns), batch=batch)
-            staged = self._admitted.stage(self._first_copies(judged.where(~is_late)))
+                self._late.append(stamped.where(is_late).select(*columns), batch=batch)
+            staged = self._admitted.stage(self._first_copies(stamped.where(~is_late)))
         advanced = F.greatest(F.unix_seconds(F.max("newest_copy")), F.lit(newest))
         marks = {_NEWEST: staged.read().agg(advanced).first()[0]}
         if batch.number:
@@ -125,7 +125,7 @@ class Intake:
         )
 
     def _admitted_posts(self) -> DataFrame:
-        """Follow the admitted posts. A dropped copy's later time moves the watermark and no more."""
+        """Follow the admitted posts. A dropped copy's later time only moves the watermark."""
         times = F.expr("explode(array_distinct(array(event_time, newest_copy)))")
         return (
             self._admitted.follow(_ADMITTED)
@@ -139,8 +139,8 @@ class Intake:
 
 def stream_window(size: timedelta, slide: timedelta) -> Column:
     """The ``window`` to group admitted posts by: one starts every ``slide`` from the epoch."""
-    offset = _AHEAD % seconds(slide)
-    return F.window("stream_time", *(f"{n} seconds" for n in (seconds(size), seconds(slide), offset)))
+    length, step = seconds(size), seconds(slide)
+    return F.window("stream_time", *(f"{n} seconds" for n in (length, step, _AHEAD % step)))
 
 
 def event_window() -> Column:

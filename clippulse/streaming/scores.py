@@ -110,6 +110,7 @@ def _advance(gains: DataFrame, before: DataFrame, cut: int | None) -> DataFrame:
     """Each video's progress after the gains, with its ``crossing`` if they bring its first one."""
     so_far = Window.partitionBy("video_id").orderBy("window_end")
     crosses = "running_engagement >= cut AND alerted IS NOT TRUE"
+    alert = "struct(window_end, running_engagement, cut)"
     return (
         gains.join(before, "video_id", "left")
         .withColumn("running_engagement", F.zeroifnull("engagement") + F.sum("gain").over(so_far))
@@ -118,6 +119,6 @@ def _advance(gains: DataFrame, before: DataFrame, cut: int | None) -> DataFrame:
         .agg(
             F.expr("max_by(running_engagement, window_end) AS engagement"),
             F.expr("any(alerted OR running_engagement >= cut) IS TRUE AS alerted"),
-            F.expr(f"min(struct(window_end, running_engagement, cut)) FILTER (WHERE {crosses}) AS crossing"),
+            F.expr(f"min({alert}) FILTER (WHERE {crosses}) AS crossing"),
         )
     )

@@ -38,22 +38,31 @@ def start_standing_sample(
     table, size = KeyedTable(warehouse.table(STANDING_SAMPLE), "video_id"), settings.sample_size
 
     def merge(arrived: DataFrame, batch: StreamBatch) -> None:
-        candidates = arrived.distinct().withColumn("priority", hash_priority("post_id", settings.seed))
-        lowest = top_per_group(candidates, ["video_id"], ["priority", "post_id"], size)
-        drawn = lowest.groupBy("video_id").agg(
-            F.expr("sort_array(collect_list(struct(priority, post_id))) AS posts")
-        )
-        if not table.table.exists():
+        drawn = _lowest_posts(arrived, size, settings.seed)
+        if table.table.exists():
+            with cached(drawn):
+                table.upsert(_changed_samples(drawn, table.lookup(drawn), size), batch)
+        else:
             table.upsert(drawn, batch)
-            return
-        with cached(drawn):
-            stored = table.lookup(drawn).withColumnRenamed("posts", "stored")
-            merged = f"slice(sort_array(array_union(posts, coalesce(stored, array()))), 1, {size})"
-            both = join_per_key(drawn, stored, ["video_id"], "left").withColumn("posts", F.expr(merged))
-            table.upsert(both.where("NOT posts <=> stored").drop("stored"), batch)
 
     identified = posts.where("post_id IS NOT NULL").select("video_id", "post_id")
-    return write_batches(identified, table.table, merge, warehouse.checkpoint(STANDING_SAMPLE), settings)
+    checkpoint = warehouse.checkpoint(STANDING_SAMPLE)
+    return write_batches(identified, table.table, merge, checkpoint, settings)
+
+
+def _lowest_posts(posts: DataFrame, size: int, seed: int) -> DataFrame:
+    """Per video, its ``size`` distinct ``posts`` of lowest priority as a sorted array."""
+    candidates = posts.distinct().withColumn("priority", hash_priority("post_id", seed))
+    lowest = top_per_group(candidates, ["video_id"], ["priority", "post_id"], size)
+    gathered = F.sort_array(F.collect_list(F.struct("priority", "post_id")))
+    return lowest.groupBy("video_id").agg(gathered.alias("posts"))
+
+
+def _changed_samples(drawn: DataFrame, stored: DataFrame, size: int) -> DataFrame:
+    """The merged samples of the videos for which ``drawn`` brings something new."""
+    both = join_per_key(drawn, stored.withColumnRenamed("posts", "stored"), ["video_id"], "left")
+    merged = f"slice(sort_array(array_union(posts, coalesce(stored, array()))), 1, {size})"
+    return both.withColumn("posts", F.expr(merged)).where("NOT posts <=> stored").drop("stored")
 
 
 def standing_sample(warehouse: Warehouse) -> DataFrame:
@@ -82,7 +91,10 @@ def start_model_front(
 
 
 def start_frequent_videos(
-    warehouse: Warehouse, posts: DataFrame, settings: Settings = DEFAULTS, share: float = HEAVY_SHARE
+    warehouse: Warehouse,
+    posts: DataFrame,
+    settings: Settings = DEFAULTS,
+    share: float = HEAVY_SHARE,
 ) -> StreamJob:
     """Count posts per video in ``2 / share`` counters, however many videos there are."""
     table = warehouse.table(FREQUENT_VIDEOS)

@@ -54,9 +54,9 @@ _SCHEMAS = {
 }
 
 _LONG_ID = "clips/2025/march/KKKK-KKKK-" + "ab" * 12
-_ODD_VIDEOS = [None, "", " ", "007", "7", "K", "k", "a/b=c%", "v?*", "￮", "\U0001f602", _LONG_ID]
+_ODD_VIDEOS = [None, "", " ", "007", "7", "K", "k", "a/b=c%", "v?*", "\uffee", "\U0001f602", _LONG_ID]
 _VIDEOS = [*_ODD_VIDEOS, "hot", *(f"vK{n}" for n in range(12))]
-_TEXTS = [None, "", "zumra", "Zumra", 'say "zumraki"\\', "two\nlines\r ", "é é \U0001f602"]
+_TEXTS = [None, "", "zumra", "Zumra", '"zumraki"\\', "a\nb\r ", "\xe9 é \U0001f602"]
 _NAN = float("nan")
 
 
@@ -65,7 +65,10 @@ def _at(day: int, hour: int = 0) -> datetime:
 
 
 # Every moment at which some plan draws a line. The 9th has a change to summer time in many zones.
-_EDGES = [_at(1), _at(9, 6), _at(10), _at(13), _at(15), _at(16), _at(18), _at(18, 12), _at(19, 12), AS_OF]
+_EDGES = [_at(1), _at(9, 6), *map(_at, (10, 13, 15, 16, 18)), _at(18, 12), _at(19, 12), AS_OF]
+_INGEST_DATES = [date(2025, 3, day) for day in (1, 4, 5, 12, 13, 20, 21)]
+_ENGAGEMENTS = [-1, -2, 0, 12, 12, 333, 334, 1000]
+_FRAGMENTS = ["K", "KK", "ab", "%", ".*", "old1", "ab" * 9, _LONG_ID[3:30], _LONG_ID + "x"]
 
 
 def write_awkward_archive(folder: Path, seed: int = 0) -> str:
@@ -110,7 +113,7 @@ def write_awkward_archive(folder: Path, seed: int = 0) -> str:
             for n in range(30, 0, -1)
         ],
         "bronze_posts": [
-            (*post(near_edge()), date(2025, 3, pick([1, 4, 5, 12, 13, 20, 21])), pick(["", "007", "a/b"]))
+            (*post(near_edge()), pick(_INGEST_DATES), pick(["", "007", "a/b"]))
             for _ in range(200)
         ],
         "window_metrics": [
@@ -118,7 +121,7 @@ def write_awkward_archive(folder: Path, seed: int = 0) -> str:
             for _ in range(500)
         ],
         "video_features": [
-            (video, pick([-1, -2, 0, 12, 12, 333, 334, 1000]), pick([None, 0, 10, 20]), pick([0, 0, 1, 2]))
+            (video, pick(_ENGAGEMENTS), pick([None, 0, 10, 20]), pick([0, 0, 1, 2]))
             for video in [*_VIDEOS[:-3], *(f"old{n}" for n in range(227))]
         ]
         + [("huge", 2**62, 1, 1)],
@@ -138,10 +141,7 @@ def write_awkward_archive(folder: Path, seed: int = 0) -> str:
             for result_id in range(200)
         ],
         "lookup_requests": [
-            (lookup_id, text, near_edge())
-            for lookup_id, text in enumerate(
-                [*_VIDEOS, "K", "KK", "ab", "%", ".*", "old1", "ab" * 9, _LONG_ID[3:30], _LONG_ID + "x"]
-            )
+            (lookup_id, text, near_edge()) for lookup_id, text in enumerate(_VIDEOS + _FRAGMENTS)
         ],
     }
     return _write(folder, tables)

@@ -114,10 +114,7 @@ def assert_top_tenth(features: DataFrame | pa.Table) -> None:
 
 def dominator_counts(points: Sequence[Sequence[float]]) -> list[int]:
     """By brute force, how many points dominate each, lower being better throughout."""
-    return [
-        sum(rival != own and all(a <= b for a, b in zip(rival, own, strict=True)) for rival in points)
-        for own in points
-    ]
+    return [sum(other != own and all(map(le, other, own)) for other in points) for own in points]
 
 
 def pr_area(scores: Sequence[float], labels: Sequence[int]) -> float:

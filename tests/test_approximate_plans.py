@@ -97,7 +97,8 @@ def test_sample_of_fixed_size(spark, data_dir):
     sample = samples.sample_fixed_size(spark, data_dir).toArrow()
     assert_drawn_from(sample.select(POST_COLUMNS), data_dir, "posts")
     landed = run_sql(data_dir, "SELECT epoch_us(landed_at) FROM posts")[0].to_pandas()
-    assert rows_of(sample.select(["slot", "total_rows"])) == [(n + 1, len(landed)) for n in range(64)]
+    slots = [(slot, len(landed)) for slot in range(1, 65)]
+    assert rows_of(sample.select(["slot", "total_rows"])) == slots
     place = dict(zip(landed, landed.rank(pct=True), strict=True))
     drawn = pd.Series(sample["landed_at"].cast("int64"))
     assert abs(drawn.map(place).mean() - 0.5) < 0.18

@@ -44,8 +44,9 @@ def test_each_ingest_samples_what_landed_before_dropping_anything(warehouse):
     for day in days:
         ingest(warehouse, day, settings)
     store = sample_store(warehouse, settings)
-    assert_rows(store.read_key(schemas.BRONZE, "007").select("ingest_date"), [(d,) for d in days * 2])
-    assert_rows(store.read_key(schemas.BRONZE, "").select("ingest_date"), [(d,) for d in days])
+    for author, drawn in (("007", 2), ("", 1)):
+        sampled = store.read_key(schemas.BRONZE, author)
+        assert_rows(sampled.select("ingest_date"), [(day,) for day in days * drawn])
 
 
 def test_ingest_fails_when_bronze_exists_but_cannot_be_read(warehouse, frame):
@@ -101,7 +102,8 @@ def test_upserted_windows_replace_all_their_copies_and_leave_other_dates_alone(w
 def test_where_gold_takes_its_authors_from(
     warehouse, frame, silver_column, bronze_drops, authors_from, authors
 ):
-    windows = frame(schemas.SILVER, [window("v", 0, 5, 9), window("v", 1, 5, 4), window(None, 0, 1, 1)])
+    rows = [window("v", 0, 5, 9), window("v", 1, 5, 4), window(None, 0, 1, 1)]
+    windows = frame(schemas.SILVER, rows)
     warehouse.silver.append(windows.withColumnRenamed("uniq_users_est", silver_column))
     if bronze_drops is not None:
         posts = [stored("a"), stored("b"), stored("c", author="w"), stored("d", video=None)]

@@ -38,7 +38,8 @@ def test_from_fetched_posts_to_the_dashboard(run, warehouse, frame, tmp_path, ca
         ["export", "bronze", str(tmp_path / "export"), "--rows", "1"],
     ):
         assert run(*command) == 0
-    assert_rows(warehouse.features.read(), [("v0", 168, 7, 1), ("v1", 156, 7, 0), ("v2", 156, 7, 0)])
+    features = [("v0", 168, 7, 1), ("v1", 156, 7, 0), ("v2", 156, 7, 0)]
+    assert_rows(warehouse.features.read(), features)
     scores = [("v0", 168.7 / 169.7), ("v1", 156.7 / 157.7), ("v2", 156.7 / 157.7)]
     assert_rows(current_scores(warehouse).read().drop("event_time"), scores)
     assert_rows(rolling_authors(warehouse).select("authors_7d_est"), [(7,), (7,), (7,), (1,)])

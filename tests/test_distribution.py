@@ -47,7 +47,8 @@ def test_the_cut_is_the_value_at_the_rank_rounded_up(spark, size, cut):
 def test_exact_quantiles_of_values_that_lie_close_together(frame, kind, values):
     for quantile in ("0.07", "0.9"):
         expected = sorted(values)[math.ceil(Fraction(quantile) * len(values)) - 1]
-        assert exact_quantile(column(frame, kind, [*values, None]), "x", float(quantile)) == expected
+        rows = column(frame, kind, [*values, None])
+        assert exact_quantile(rows, "x", float(quantile)) == expected
 
 
 def test_an_approximate_quantile_keeps_its_rank_error(spark):
@@ -56,7 +57,8 @@ def test_an_approximate_quantile_keeps_its_rank_error(spark):
 
 
 def test_fixed_buckets_have_exact_edges(frame):
-    values = column(frame, "bigint", [-(2**63), -1, 0, 333, 334, 1000, 9999, 10_000, 2**63 - 1, None])
+    extremes = [-(2**63), 2**63 - 1, None]
+    values = column(frame, "bigint", [-1, 0, 333, 334, 1000, 9999, 10_000, *extremes])
     expected = [(0, 2), (1, 2), (2, 1), (4, 1), (30, 1), (31, 2), (None, 1)]
     assert_rows(fixed_histogram(values, "x", 0, 10_000, 30), expected)
 
@@ -77,7 +79,7 @@ def test_two_bins_over_the_range_of_the_data(frame, kind, values, expected):
 def test_running_aggregates_carry_across_slices(frame, many_slices):
     chance = random.Random(0)
     sizes = {None: 60, "hot": 300, "small": 2}
-    groups = {key: [chance.randrange(-5, n + 5) for n in range(size)] for key, size in sizes.items()}
+    groups = {key: [chance.randrange(-5, n + 5) for n in range(sizes[key])] for key in sizes}
     rows = [(key, place, x) for key, xs in groups.items() for place, x in enumerate(xs)]
     table = frame("k string, place int, x bigint", rows)
     sums = {key: list(accumulate(xs)) for key, xs in groups.items()}
@@ -93,7 +95,7 @@ def test_running_aggregates_carry_across_slices(frame, many_slices):
 
 def test_areas_under_precision_recall_curves(frame, many_slices):
     chance = random.Random(0)
-    tied = [(score / 40, chance.random() < score / 40) for score in chance.choices(range(40), k=400)]
+    tied = [(n / 40, chance.random() < n / 40) for n in chance.choices(range(40), k=400)]
     groups = {
         "by hand": [(0.9, True), (0.8, False), (0.7, True), (0.1, False)],
         "no positives": [(0.5, False)],

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from clippulse.jobs.landing import discover_fields, land_posts, quarantine
-from clippulse.reports.feed import judge_lines, take_inventory
+from clippulse.reports.feed import check_lines, take_inventory
 from clippulse.sources import schemas
 from clippulse.sources.landing import parse_posts, read_lines, read_posts, read_records
 from tests.helpers import assert_rows, configured, land, rows_of
@@ -69,7 +69,8 @@ def mangled_lines():
     for _ in range(3000):
         line = chance.choice(sound)
         cut = chance.randrange(len(line) + 1)
-        lines.append(line[:cut] + chance.choice(pieces) + line[cut + chance.choice([0, 1, 9, 99]) :])
+        piece, resume = chance.choice(pieces), cut + chance.choice([0, 1, 9, 99])
+        lines.append(line[:cut] + piece + line[resume:])
     return lines
 
 
@@ -81,7 +82,7 @@ def one_line_files(frame, mangled_lines):
 def test_lines_become_posts_by_the_declared_schema(spark, tmp_path):
     cases = {
         '{"post_id": " A ", "ts": 1, "likes": 3, "Lang": "en"}': (" A ", None, None, None, None, 1),
-        '{"post_id": 7, "text": {"a": [true]}, "ts": "1"}': ("7", None, None, '{"a":[true]}', None, None),
+        '{"post_id": 7, "video_id": {"a": [true]}, "ts": "1"}': ("7", '{"a":[true]}', *NOTHING[2:]),
         '{"lang": "",\r"ts": 1.0}\r': (None, None, None, None, "", None),
         '{"post_id": "cut", "ts": 1': NOTHING,
         '[{"post_id": "a"}, {"post_id": "b"}]': NOTHING,
@@ -105,15 +106,17 @@ def test_statuses_agree_with_python_on_mangled_lines(one_line_files, mangled_lin
     expected = []
     for line in mangled_lines:
         post_id = (strict_object(line) or {}).get("post_id")
-        expected.append((line, expected_status(line), post_id if isinstance(post_id, str) else None))
+        readable_id = post_id if isinstance(post_id, str) else None
+        expected.append((line, expected_status(line), readable_id))
     assert len({status for _, status, _ in expected}) == 6
-    assert_rows(judge_lines(one_line_files).select("line", "status", "post_id"), expected)
+    assert_rows(check_lines(one_line_files).select("line", "status", "post_id"), expected)
 
 
 def test_inventory_agrees_with_python_on_mangled_lines(one_line_files, mangled_lines):
     records = [strict_object(line) or {} for line in mangled_lines]
     found = Counter((name, KINDS[type(value)]) for r in records for name, value in r.items())
-    assert_rows(take_inventory(one_line_files).fields, [(*field, n, n) for field, n in found.items()])
+    expected = [(*field, count, count) for field, count in found.items()]
+    assert_rows(take_inventory(one_line_files).fields, expected)
 
 
 def test_one_bad_line_rejects_its_file_and_the_first_is_reported(warehouse, frame):
@@ -125,7 +128,7 @@ def test_one_bad_line_rejects_its_file_and_the_first_is_reported(warehouse, fram
 
 def test_quarantine_stores_good_posts_typed_and_faulty_lines_unchanged(warehouse, frame):
     lines = [(1, 1, '{"post_id": "p", "text": "\\"hi\\"", "ts": 5}'), (1, 2, " "), (1, 3, " {} ")]
-    counts = quarantine(warehouse, judge_lines(frame(LINES, lines)))
+    counts = quarantine(warehouse, check_lines(frame(LINES, lines)))
     assert counts == {"blank": 1, "no_post_id": 1, "ok": 1}
     assert_rows(warehouse.table("valid_posts").read(), [("p", None, None, '"hi"', None, 5)])
     assert_rows(warehouse.table("quarantine").read(), [(1, 3, "no_post_id", " {} ")])

@@ -36,7 +36,8 @@ def test_a_full_filter_has_no_false_negatives_and_its_rate_of_false_positives(
 ):
     table = warehouse.table("filter")
     BloomFilter.build(spark.range(inserted), "id", false_positive_rate=rate).save(table)
-    asked = spark.range(inserted + 200_000).selectExpr("string(id) AS id", f"id < {inserted} AS seen")
+    numbers = spark.range(inserted + 200_000)
+    asked = numbers.selectExpr("string(id) AS id", f"id < {inserted} AS seen")
     hits = BloomFilter.load(table).probe(asked, "id", "maybe").where("maybe")
     counts = dict(rows_of(hits.groupBy("seen").count()))
     assert counts[True] == inserted

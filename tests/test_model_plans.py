@@ -104,7 +104,8 @@ def test_held_out_predictions(result, held_out):
     for _, own in rows.groupby("name"):
         assert dict(zip(own.video_id, own.label, strict=True)) == held_out.label.to_dict()
         assert ranking_area(own, "probability") >= 0.75 * ranking_area(held_out)
-        assert own.join(held_out[INPUTS], "video_id").groupby(INPUTS).probability.nunique().max() == 1
+        by_inputs = own.join(held_out[INPUTS], "video_id").groupby(INPUTS)
+        assert by_inputs.probability.nunique().max() == 1
 
 
 def test_promoted_scores(result, videos, held_out):
@@ -161,22 +162,25 @@ def test_text_model(result, archive, held_out):
     rows = result(models.text_label_model).to_pandas()
     texts = """SELECT video_id, count(DISTINCT text) FROM posts
                WHERE lang = 'en' AND text IS NOT NULL GROUP BY video_id"""
-    expected = {video: n for video, n in rows_of(run_sql(archive, texts)) if video in held_out.index}
+    counts = rows_of(run_sql(archive, texts))
+    expected = {video: count for video, count in counts if video in held_out.index}
     assert dict(zip(rows.video_id, rows.texts, strict=True)) == expected
     assert ranking_area(rows, "probability") > rows.label.mean() + 0.3
 
 
 def test_latency_benchmark(result, videos):
     rows = result(models.model_latency_benchmark).to_pandas()
-    assert len(rows) == 9 and rows.batch_rows.nunique() == 3 and rows.batch_rows.max() == len(videos)
+    assert (len(rows), rows.batch_rows.nunique(), rows.batch_rows.max()) == (9, 3, len(videos))
     assert np.allclose(rows.rows_per_second * rows.latency_ms, 1000 * rows.batch_rows)
 
 
 def test_landing_to_predictions(result, archive):
     table = result(end_to_end.landing_to_predictions)
     exact = f"""
-        FROM (SELECT video_id, sum(post_count)::BIGINT FROM ({silver.CLOSED_WINDOWS_SQL}) GROUP BY 1)
-        LEFT JOIN (SELECT video_id, count(DISTINCT author_id) FROM posts GROUP BY 1) USING (video_id)
+        WITH closed AS ({silver.CLOSED_WINDOWS_SQL})
+        FROM (SELECT video_id, sum(post_count)::BIGINT FROM closed GROUP BY video_id)
+        LEFT JOIN (SELECT video_id, count(DISTINCT author_id) FROM posts GROUP BY video_id)
+        USING (video_id)
     """
     pairs = list(zip(rows_of(table), rows_of(run_sql(archive, exact)), strict=True))
     assert all(row[:2] == true[:2] for row, true in pairs)

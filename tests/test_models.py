@@ -32,7 +32,11 @@ from clippulse.sources.archive import load
 from clippulse.sources.literals import literal_frame
 from tests.helpers import T0, assert_rows, pr_area, rows_of
 
-SMALL = (LOGISTIC, FOREST.with_params(numTrees=5, maxDepth=3), BOOSTED.with_params(maxIter=2, maxDepth=3))
+SMALL = (
+    LOGISTIC,
+    FOREST.with_params(numTrees=5, maxDepth=3),
+    BOOSTED.with_params(maxIter=2, maxDepth=3),
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,8 +74,8 @@ def test_pooling_gives_the_model_that_all_rows_would(features):
 def test_held_out_labels_affect_no_probability_and_areas_are_exact(features):
     def outcome(table):
         trials, held_out = training.compare_on_holdout(table, SMALL)
-        columns = ("video_id", "probability", "label")
-        return trials, [rows_of(with_probability(t.model, held_out).select(*columns)) for t in trials]
+        scored = (with_probability(trial.model, held_out) for trial in trials)
+        return trials, [rows_of(rows.select("video_id", "probability", "label")) for rows in scored]
 
     trials, honest = outcome(features)
     flipped = F.when(is_held_out(), 1 - F.col("label")).otherwise(F.col("label"))
@@ -111,7 +115,8 @@ def test_tuning_skips_folds_without_positives_and_saves_the_chosen_forest(wareho
     scores = training.tune_forest(warehouse, (1, 3), SMALL[1]).collect()
     assert [score.fold for score in scores if score.aucpr is None] == [3, 3]
     _, model = training.load_model(warehouse, training.TUNED_FOREST)
-    assert [score.max_depth for score in scores if score.chosen] == [model.stages[-1].getMaxDepth()] * 4
+    saved_depth = model.stages[-1].getMaxDepth()
+    assert [score.max_depth for score in scores if score.chosen] == [saved_depth] * 4
     assert with_probability(model, as_examples(features)).count() == 400
 
 
@@ -128,7 +133,7 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark, videos):
 
 
 def test_word_profiles_ignore_repeated_posts_and_grow_only_with_the_logarithm(spark, frame):
-    few = [("a", "en", "Zumra, zumra!"), ("a", "en", "Zumra, zumra!"), ("a", "ko", "x"), ("b", "en", "")]
+    few = [("a", "en", "Zumra, zumra!")] * 2 + [("a", "ko", "x"), ("b", "en", "")]
     many = spark.range(1024).selectExpr("'hot'", "'en'", "'zumra' || repeat(' ', id)")
     posts = frame("video_id string, lang string, text string", few).union(many)
     profiles = word_profiles(posts).selectExpr("video_id", "texts", "size(terms)")

@@ -31,7 +31,7 @@ def test_small_groups_are_sampled_whole_and_null_is_a_key(frame):
 
 
 def test_every_row_of_a_group_is_equally_likely_and_copies_count_separately(spark):
-    rows = spark.range(0, 30_000, 1, 7).selectExpr("id % 3000 AS k", "least(id div 3000, 7) AS value")
+    rows = spark.range(0, 30_000, 1, 7).selectExpr("id % 3000 AS k", "least(id div 3000, 7) AS v")
     drawn = Counter(value for _, value, _ in rows_of(sample_per_key(rows, "k", 2, seed=1)))
     assert all(abs(drawn[value] - 600) < 100 for value in range(7))
     assert abs(drawn[7] - 1800) < 150
@@ -63,4 +63,5 @@ def test_an_export_replaces_the_earlier_one_unless_told_to_append(spark, tmp_pat
     export_head(rows, folder, 9, file_format)
     export_head(rows, folder, 2, file_format, order_by=[F.desc("id")])
     export_head(rows, folder, 1, file_format, "append", order_by=["id"])
-    assert_rows(spark.read.load(folder, file_format, "id bigint", header=True), [(0,), (48,), (49,)])
+    exported = spark.read.load(folder, file_format, "id bigint", header=True)
+    assert_rows(exported, [(0,), (48,), (49,)])

@@ -51,7 +51,8 @@ def test_a_hot_key_is_split_in_joins(spark, operator, hot):
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
     table = warehouse.table("skewed", ["part"])
     rows = skewed(spark, "'hot'").selectExpr("*", "if(k = 'hot', k, string(hash(k) % 5)) AS part")
-    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+    larger_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}
+    with configured(spark, AS_IF_LARGE | larger_tasks):
         table.append(rows)
     files = table.read().inputFiles()
     assert sum("part=hot" in file for file in files) > 1 and len(files) < 20
@@ -63,7 +64,8 @@ def test_groups_are_cut_before_the_shuffle(spark):
 
 
 def test_copies_are_reduced_before_the_shuffle_and_texts_are_not_read(spark, small_archive):
-    before_shuffle = final_plan(first_copies(load(spark, small_archive, "posts"))).split("Exchange")[-1]
+    plan = final_plan(first_copies(load(spark, small_archive, "posts")))
+    before_shuffle = plan.split("Exchange")[-1]
     assert "partial_min" in before_shuffle and "text#" not in before_shuffle
     assert "PushedFilters: [IsNotNull(post_id), EqualNullSafe(lang,en)]" in before_shuffle
 
@@ -99,5 +101,6 @@ def test_top_rows_need_no_global_sort(spark, archive, plan):
 
 
 def test_sliding_windows_are_unpacked_after_the_last_shuffle(spark, small_archive):
-    after_shuffles = final_plan(silver.window_metrics_exact(spark, small_archive)).split("Exchange")[0]
+    plan = final_plan(silver.window_metrics_exact(spark, small_archive))
+    after_shuffles = plan.split("Exchange")[0]
     assert "posexplode" in after_shuffles

@@ -17,7 +17,9 @@ from tests.helpers import assert_rows, dominator_counts
 # Rows of a group followed by one to four objectives, with many ties.
 grouped_points = st.integers(1, 4).flatmap(
     lambda width: st.lists(
-        st.tuples(st.sampled_from([None, 0, 1]), *[st.integers(0, 5)] * width), min_size=1, max_size=60
+        st.tuples(st.sampled_from([None, 0, 1]), *[st.integers(0, 5)] * width),
+        min_size=1,
+        max_size=60,
     )
 )
 
@@ -45,7 +47,8 @@ def opposed_rows(size):
     """Points near a plane, so that most are on the front; one group has most of them."""
     pick = random.Random(size).choice
     pairs = [(pick(range(25)), pick(range(25))) for _ in range(size)]
-    return [(pick([None, 0, 0, 0, 0, pick(range(30))]), x, y, pick(range(3)) - x - y) for x, y in pairs]
+    groups = (pick([None, 0, 0, 0, 0, pick(range(30))]) for _ in pairs)
+    return [(g, x, y, pick(range(3)) - x - y) for g, (x, y) in zip(groups, pairs, strict=True)]
 
 
 @given(grouped_points)

@@ -17,7 +17,8 @@ EPOCH = datetime(1970, 1, 1)
 
 
 def test_only_rows_with_an_id_and_exactly_the_language_count(frame):
-    rows = [(None, "v", "en"), ("a", "v", "EN"), ("b", "v", "en "), ("c", "v", None), ("d", None, "en")]
+    rows = [(None, "v", "en"), ("a", "v", "EN"), ("b", "v", "en "), ("c", "v", None)]
+    rows.append(("d", None, "en"))
     posts = frame("post_id string, video_id string, lang string", rows).withColumn("ts", F.lit(0))
     assert_rows(clean_posts(posts).select("post_id"), [("d",)])
     assert_rows(clean_posts(posts, "EN").select("post_id"), [("a",)])
