@@ -2,6 +2,6 @@
 
 import sys
 
-from clippulse.cli import main
+from clippulse.cli.main import main
 
 sys.exit(main())

@@ -7,24 +7,28 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HOUR_SECONDS = 3600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
+
 # A timestamp holds about 292,000 years either way; this leaves room to add windows and delays.
 _GREATEST_MILLIS = 9 * 10**15
 
 
 def event_time(millis: str = "ts") -> Column:
     """Epoch milliseconds as a timestamp truncated to seconds; null if no timestamp can hold it."""
-    in_range = f"`{millis}` BETWEEN -{_GREATEST_MILLIS} AND {_GREATEST_MILLIS}"
-    return F.expr(f"CASE WHEN {in_range} THEN timestamp_seconds(`{millis}` div 1000) END")
+    in_range = F.col(millis).between(-_GREATEST_MILLIS, _GREATEST_MILLIS)
+    whole_seconds = F.call_function("div", F.col(millis), F.lit(1000))
+    return F.when(in_range, F.timestamp_seconds(whole_seconds))
 
 
-def utc_date(instant: str) -> Column:
-    """The UTC date of a timestamp column."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+def utc_date(instant: Column | str) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
-def utc_hour(instant: str) -> Column:
-    """The UTC hour, 0 to 23, of a timestamp column."""
-    return F.expr(f"int(pmod(unix_seconds({instant}), 86400) div 3600)")
+def utc_hour(instant: Column | str) -> Column:
+    """The UTC hour, 0 to 23, of a timestamp."""
+    return (F.pmod(F.unix_seconds(instant), F.lit(_DAY_SECONDS)) / _HOUR_SECONDS).cast("int")
 
 
 def days_stored(days: str, lookback_days: int) -> Column:
@@ -32,13 +36,12 @@ def days_stored(days: str, lookback_days: int) -> Column:
 
     These are the first, and each that comes more than the look-back after the last one stored.
     """
-    remembered = f"datediff(day, array_max(stored)) <= {lookback_days}"
-    return F.expr(
-        f"""aggregate(
-            sort_array({days}),
-            cast(array() AS array<date>),
-            (stored, day) -> if({remembered}, stored, array_append(stored, day)))"""
-    )
+
+    def visit(stored: Column, day: Column) -> Column:
+        remembered = F.datediff(day, F.array_max(stored)) <= lookback_days
+        return F.when(remembered, stored).otherwise(F.array_append(stored, day))
+
+    return F.aggregate(F.sort_array(days), F.array().cast("array<date>"), visit)
 
 
 def seconds(duration: timedelta) -> int:

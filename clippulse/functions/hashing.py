@@ -22,4 +22,4 @@ def fold_of(identity: str = "video_id", folds: int = 4) -> Column:
 
 
 def _first_digit(identity: str) -> Column:
-    return F.expr(f"int(conv(left(md5(`{identity}`), 1), 16, 10))")
+    return F.conv(F.md5(identity).substr(1, 1), 16, 10).cast("int")

@@ -13,33 +13,30 @@ def with_object(lines: DataFrame, line: Column, object_type: str, name: str) ->
     """Add ``line`` parsed as ``object_type``, or null unless it is exactly one valid object.
 
     The parser stops after the first value, so the line is wrapped in a document that parses to its
-    end only if nothing precedes or follows the object. The one-element ``explode`` keeps later
-    filters from being pushed below the parse, where each would parse the line again.
+    end only if nothing precedes or follows the object.
     """
-    document = F.concat(F.lit('{"items":['), line, F.lit(',null],"whole":true}'))
+    document = F.concat(F.lit('{"_items":['), line, F.lit(',null],"_whole":true}'))
     parsed = F.from_json(
         document,
-        f"items array<{object_type}>, whole boolean, fault string",
-        {**STRICT, "columnNameOfCorruptRecord": "fault"},
+        f"_items array<{object_type}>, _whole boolean, _fault string",
+        {**STRICT, "columnNameOfCorruptRecord": "_fault"},
     )
-
-    def unwrap(result: Column) -> Column:
-        valid = result["fault"].isNull() & result["whole"] & (F.size(result["items"]) == 2)
-        return F.when(valid, result["items"][0])
-
-    return lines.withColumn(name, F.explode(F.transform(F.array(parsed), unwrap)))
+    valid = F.isnull("_fault") & F.col("_whole") & (F.size("_items") == 2)
+    # A generator keeps later filters from being pushed below the parse, where each would repeat it.
+    unpacked = lines.select("*", F.inline(F.array(parsed)))
+    return unpacked.select(*lines.columns, F.when(valid, F.col("_items")[0]).alias(name))
 
 
 def whole_number(variant: str) -> Column:
     """The value of a variant column if it was written as a 64-bit integer, else null."""
-    is_whole = f"schema_of_variant({variant}) = 'BIGINT'"
-    return F.expr(f"CASE WHEN {is_whole} THEN try_cast({variant} AS bigint) END")
+    return F.when(F.schema_of_variant(variant) == "BIGINT", F.to_json(variant).try_cast("bigint"))
 
 
 def tag_strings(line: Column) -> Column:
     """Put a space at the start of every JSON string, names included; validity is unaffected.
 
     Values parsed as text lose their quotes, so ``"7"`` and ``7`` look alike; tagged, they differ.
+    A variant would tell them apart too, but refuses an object that has the same name twice.
     Escaped backslashes and quotes are respelt first, so that each quote left is a delimiter, and a
     space after a closing one is mere white space.
     """
@@ -48,21 +45,24 @@ def tag_strings(line: Column) -> Column:
     return line
 
 
-def tagged_kind(value: str) -> Column:
+def tagged_kind(value: Column) -> Column:
     """The JSON kind of a value that was parsed as text from a tagged line."""
-    return F.expr(
-        f"""CASE
-            WHEN {value} IS NULL THEN 'null'
-            WHEN startswith({value}, ' ') THEN 'string'
-            WHEN startswith({value}, '{{') THEN 'object'
-            WHEN startswith({value}, '[') THEN 'array'
-            WHEN {value} IN ('true', 'false') THEN 'boolean'
-            WHEN {value} RLIKE '^-?[0-9]+$' THEN 'integer'
-            ELSE 'decimal'
-        END"""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike("^-?[0-9]+$"), "integer")
+        .otherwise("decimal")
     )
 
 
-def tagged_string(value: str) -> Column:
+def tagged_string(value: Column) -> Column:
     """The original of a string or name from a tagged line; null for any other kind of value."""
-    return F.expr(f"CASE WHEN startswith({value}, ' ') THEN substr({value}, 2) END")
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))
+
+
+def tagged_integer(value: Column) -> Column:
+    """A value from a tagged line if it was written as a 64-bit integer, else null."""
+    return F.when(tagged_kind(value) == "integer", value.try_cast("bigint"))

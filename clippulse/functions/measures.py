@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from clippulse.settings import DEFAULTS
 
-# Relative standard error of the HyperLogLog++ counts in silver and gold.
+# Relative standard error of the HyperLogLog++ counts in gold.
 DISTINCT_ERROR = 0.05
 
+# A sketch has 4,096 registers: a standard error of 1.6% in at most 4 KB.
+_LOG_REGISTERS = 12
+
 
 def engagement_score(
     engagement: str = "engagement_24h",
@@ -27,10 +30,19 @@ def at_or_above(value: str, cut: Column | float | None) -> Column:
 
 
 def estimate_distinct(column: str) -> Column:
-    """Aggregate: about how many distinct non-null values there are, in fixed memory per group."""
+    """Aggregate: about how many distinct non-null values there are, in 400 bytes per group."""
     return F.approx_count_distinct(column, DISTINCT_ERROR)
 
 
+def distinct_sketch(column: str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null values, to be stored or merged.
+
+    A small set takes only a few bytes, which suits state that holds very many small groups.
+    """
+    # Values are hashed first because the sketch would ignore an empty string.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG_REGISTERS)
+
+
 def without_nan(column: str) -> Column:
     """A number with NaN turned into null. Spark would otherwise rank NaN above all numbers."""
-    return F.expr(f"CASE WHEN NOT isnan(`{column}`) THEN `{column}` END")
+    return F.when(~F.isnan(column), F.col(column))

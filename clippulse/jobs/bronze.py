@@ -14,11 +14,12 @@ from clippulse.operators.joins import join_per_key
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key
+from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.landing import filled_lines, parse_posts
+from clippulse.sources.landing import read_posts
 from clippulse.sources.samples import SampleStore
-from clippulse.sources.schemas import POST_FIELDS
 from clippulse.sources.table import Table
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,24 +39,29 @@ class IngestReport:
 def ingest(warehouse: Warehouse, day: date, settings: Settings = DEFAULTS) -> IngestReport:
     """Sample the landing folder, and append the posts that bronze has not seen recently.
 
-    The append is all or nothing, so a run that fails can simply be started again. The sample and
-    the append each parse the files, which is no dearer than caching them and needs no space.
+    The append is all or nothing, so a run that fails can simply be started again. Of two runs that
+    overlap, the second to finish fails and so cannot store the same posts again.
     """
-    bronze, key = warehouse.bronze, settings.sample_key
-    lines = filled_lines(warehouse.spark, warehouse.landing)
-    incoming = stamp(parse_posts(lines), day, settings.source)
-    if settings.sample_size:
-        drawn = sample_per_key(incoming, key, settings.sample_size, settings.seed)
-        sample_store(warehouse, settings).append(drawn.drop("slot"), ["ingest_date"])
-    if bronze.exists():
-        history = recent_posts(bronze.read(), day, settings.lookback_days)
-        incoming = drop_seen(incoming, history, "post_id")
-    appended = bronze.append(bronze.stage(incoming, cluster=False))
-    report = IngestReport(lines.count(), appended.count())
+    bronze = warehouse.bronze
+    version = bronze.version()
+    with cached(read_posts(warehouse.spark, warehouse.landing)) as posts:
+        incoming = stamp(posts, day, settings.source)
+        if settings.sample_size:
+            _store_sample(warehouse, incoming, settings)
+        if bronze.exists():
+            history = recent_posts(bronze.read(), day, settings.lookback_days)
+            incoming = drop_seen(incoming, history, "post_id")
+        appended = bronze.append(bronze.stage(incoming, cluster=False), if_version=version)
+        report = IngestReport(posts.count(), appended.row_count)
     log.info("bronze: appended %d of %d landed rows", report.rows_appended, report.rows_read)
     return report
 
 
+def _store_sample(warehouse: Warehouse, incoming: DataFrame, settings: Settings) -> None:
+    drawn = sample_per_key(incoming, settings.sample_key, settings.sample_size, settings.seed)
+    sample_store(warehouse, settings).append(drawn.drop("slot"), ["ingest_date"])
+
+
 def sample_store(warehouse: Warehouse, settings: Settings = DEFAULTS) -> SampleStore:
     """Where ingest runs keep their samples, in the bronze schema."""
     return SampleStore(warehouse.spark, warehouse.samples, settings.sample_key)
@@ -81,11 +87,18 @@ def compact(bronze: Table) -> int:
     stored = bronze.read()
     posts = first_per_key(stored.where("post_id IS NOT NULL"), ["post_id"], _KEEP_ORDER)
     kept = posts.unionByName(stored.where("post_id IS NULL"))
-    removed = stored.count() - bronze.overwrite(kept, if_version=version).count()
+    removed = stored.count() - bronze.overwrite(kept, if_version=version).row_count
     log.info("bronze: compaction removed %d rows", removed)
     return removed
 
 
+def rebuild(warehouse: Warehouse, landed: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Replace bronze by what daily ingest runs would have stored of the ``landed`` posts."""
+    bronze = warehouse.bronze
+    stored = bronze.overwrite(replay_daily_runs(landed, settings), if_version=bronze.version())
+    log.info("bronze: rebuilt with %d rows", stored.row_count)
+
+
 def replay_daily_runs(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The bronze rows that one ingest run per landing date would have stored.
 

@@ -1,9 +1,4 @@
-"""Gold: one row of features per video, labelled by whether it is in the top tenth.
-
-Despite its name, ``engagement_24h`` is the sum of all of a video's window counts. It has no time
-limit, and a post counts once per window that it falls in. ``reports.trends.posts_by_horizon`` gives
-true post counts.
-"""
+"""Gold: one row of features per video, labelled by whether it is in the top tenth."""
 
 from __future__ import annotations
 
@@ -15,14 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import epoch_micros
-from clippulse.functions.measures import at_or_above, estimate_distinct
+from clippulse.functions.measures import at_or_above
+from clippulse.operators.features import (
+    features_from_silver,
+    join_authors,
+    unique_authors,
+    window_totals,
+)
 from clippulse.operators.quantiles import approx_quantile, exact_quantile
+from clippulse.operators.windows import ending_from
+from clippulse.reports.labels import label_days
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.scratch import cached
+from clippulse.sources.table import Table
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DAILY_FEATURES = "daily_features"
+
 AUTHOR_SOURCES = ("auto", "silver", "bronze")
 
 # The mark that holds the last window end counted in the snapshot, in epoch microseconds.
@@ -51,23 +57,15 @@ def rebuild_features(
     scan of bronze. ``"auto"`` uses silver only if it has a column named ``uniq_authors_est``, else
     bronze, and leaves the column null if there is no bronze.
     """
-    if authors_from not in AUTHOR_SOURCES:
-        raise ValueError(f"authors_from must be one of {AUTHOR_SOURCES}, not {authors_from!r}")
     silver = warehouse.silver.read()
     if until is not None:
         silver = silver.where(F.col("time_window.end") <= F.lit(until))
-    if authors_from == "auto" and "uniq_authors_est" in silver.columns:
-        authors_from = "silver"
-    if authors_from == "silver":
-        features = features_from_silver(silver)
-    elif authors_from == "bronze" or warehouse.bronze.exists():
-        features = join_authors(window_totals(silver), unique_authors(warehouse.bronze.read()))
-    else:
-        features = window_totals(silver).withColumn("uniq_authors_est", F.expr("bigint(NULL)"))
-    with cached(features):
-        quantile = approx_quantile("engagement_24h", settings.quantile, settings.rank_error)
-        reach = F.coalesce(F.unix_micros(F.max("last_window_end")), F.lit(_COVERS_NOTHING))
-        videos, cut, covers = features.agg(F.count("*"), quantile, reach).first()
+    with cached(_features(silver, warehouse.bronze, authors_from)) as features:
+        videos, cut, covers = features.agg(
+            F.count("*"),
+            approx_quantile("engagement_24h", settings.quantile, settings.rank_error),
+            F.coalesce(F.unix_micros(F.max("last_window_end")), F.lit(_COVERS_NOTHING)),
+        ).first()
         warehouse.features.overwrite(_labelled(features, cut), marks={_COVERS: covers})
     log.info("gold: %d videos, labelled 1 from an engagement of %s", videos, cut)
     return GoldReport(videos, cut)
@@ -79,62 +77,62 @@ def merge_new_windows(
     """Add the windows that closed since the snapshot was built, and label all videos anew.
 
     The snapshot records how far it reaches in the commit that changes it, so a rerun adds nothing
-    twice. ``covers_until`` is needed only for a snapshot that has no such record yet. Changes to
-    older windows, as by a backfill, need ``rebuild_features``.
+    twice. ``covers_until`` is needed only for a snapshot that has no such record yet. Older dates
+    of silver are not read, so changes to them, as by a backfill, need ``rebuild_features``.
     """
     table = warehouse.features
     version = table.version()
-    covered = table.mark(_COVERS, covers_until and epoch_micros(covers_until))
+    covered = table.mark(_COVERS, epoch_micros(covers_until) if covers_until else None)
     if covered is None:
         raise ValueError("the snapshot does not record how far it reaches; pass covers_until")
-    closed = warehouse.silver.read().where(f"time_window.end > timestamp_micros({covered})")
-    increment = closed.selectExpr(
-        "video_id", "post_count AS engagement_24h", "unix_micros(time_window.end) AS covers"
-    )
-    totals = ("sum(engagement_24h) AS engagement_24h", "max(uniq_authors_est) AS uniq_authors_est")
-    merged = (
-        table.read()
-        .unionByName(increment, allowMissingColumns=True)
-        .where("video_id IS NOT NULL")
-        .groupBy("video_id")
-        .agg(*map(F.expr, totals), F.max("covers").alias("covers"))
-    )
-    with cached(merged):
-        videos, covers = merged.selectExpr("count(*)", f"coalesce(max(covers), {covered})").first()
+    increment = ending_from(warehouse.silver.read(), F.timestamp_micros(F.lit(covered + 1)))
+    with cached(_with_increment(table.read(), increment)) as merged:
+        reach = F.coalesce(F.unix_micros(F.max("last_window_end")), F.lit(covered))
+        videos, covers = merged.agg(F.count("*"), reach).first()
         cut = exact_quantile(merged, "engagement_24h", settings.quantile)
         table.overwrite(_labelled(merged, cut), marks={_COVERS: covers}, if_version=version)
     log.info("gold: merged into %d videos, labelled 1 from an engagement of %s", videos, cut)
     return GoldReport(videos, cut)
 
 
-def window_totals(silver: DataFrame, peak_authors: bool = False) -> DataFrame:
-    """Per video ``engagement_24h`` and ``last_window_end``, from a table or a stream of windows.
-
-    ``peak_authors`` adds ``uniq_authors_est``, the greatest estimate of any one window.
-    """
-    totals = ["sum(post_count) AS engagement_24h", "max(time_window.end) AS last_window_end"]
-    if peak_authors:
-        estimate = "uniq_authors_est" if "uniq_authors_est" in silver.columns else "uniq_users_est"
-        totals.insert(1, f"max({estimate}) AS uniq_authors_est")
-    return silver.groupBy("video_id").agg(*map(F.expr, totals))
-
-
-def features_from_silver(silver: DataFrame) -> DataFrame:
-    """Features without bronze. As with bronze, posts about no video get no author estimate."""
-    authors = F.expr("CASE WHEN video_id IS NOT NULL THEN uniq_authors_est END")
-    return window_totals(silver, peak_authors=True).withColumn("uniq_authors_est", authors)
-
-
-def unique_authors(posts: DataFrame, exact: bool = False) -> DataFrame:
-    """Each video's distinct authors as ``uniq_authors_est``; its posts, if authors are unknown."""
-    counted = "author_id" if "author_id" in posts.columns else "post_id"
-    distinct = F.count_distinct(counted) if exact else estimate_distinct(counted)
-    return posts.groupBy("video_id").agg(distinct.alias("uniq_authors_est"))
+def store_daily_labels(
+    warehouse: Warehouse, landed: DataFrame, settings: Settings = DEFAULTS
+) -> Table:
+    """Label each video per day of the ``landed`` posts, and replace those days of the history."""
+    history = warehouse.table(DAILY_FEATURES, ["event_date"])
+    history.replace_dates(label_days(landed, settings))
+    return history
 
 
-def join_authors(totals: DataFrame, authors: DataFrame) -> DataFrame:
-    """Add the author counts; null for a video that has none, and for the null video."""
-    return totals.join(authors, "video_id", "left")
+def _features(silver: DataFrame, bronze: Table, authors_from: str) -> DataFrame:
+    if authors_from not in AUTHOR_SOURCES:
+        raise ValueError(f"authors_from must be one of {AUTHOR_SOURCES}, not {authors_from!r}")
+    if authors_from == "auto" and "uniq_authors_est" in silver.columns:
+        authors_from = "silver"
+    if authors_from == "silver":
+        return features_from_silver(silver)
+    if authors_from == "bronze" or bronze.exists():
+        return join_authors(window_totals(silver), unique_authors(bronze.read()))
+    return window_totals(silver).withColumn("uniq_authors_est", F.lit(None).cast("bigint"))
+
+
+def _with_increment(snapshot: DataFrame, windows: DataFrame) -> DataFrame:
+    """The snapshot plus the windows' counts. One aggregation does the work of a full join."""
+    gains = windows.select(
+        "video_id",
+        F.col("post_count").alias("engagement_24h"),
+        F.col("time_window.end").alias("window_end"),
+    )
+    return (
+        snapshot.unionByName(gains, allowMissingColumns=True)
+        .where("video_id IS NOT NULL")
+        .groupBy("video_id")
+        .agg(
+            F.sum("engagement_24h").alias("engagement_24h"),
+            F.max("uniq_authors_est").alias("uniq_authors_est"),
+            F.max("window_end").alias("last_window_end"),
+        )
+    )
 
 
 def _labelled(features: DataFrame, cut: int | None) -> DataFrame:

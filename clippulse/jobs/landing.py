@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from clippulse.operators.line_checks import take_inventory
 from clippulse.operators.sampling import sample_fixed
-from clippulse.reports.feed import take_inventory
-from clippulse.settings import DEFAULTS
+from clippulse.schemas import POST_FIELDS
+from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import write_records
-from clippulse.sources.schemas import POST_FIELDS
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,19 +26,33 @@ def land_posts(
     sample_folder: str,
     sample_size: int = FETCH_SAMPLE_SIZE,
     seed: int = DEFAULTS.seed,
-    mode: str = "overwrite",
+    mode: str = "error",
 ) -> None:
-    """Write the post fields of all rows as JSON lines, and a uniform sample to another folder."""
+    """Write the post fields of all rows as JSON lines, and a uniform sample to another folder.
+
+    ``mode`` is Spark's save mode; ``"overwrite"`` replaces what the two folders held.
+    """
     posts = fetched.select(*POST_FIELDS)
     write_records(posts, folder, mode)
     write_records(sample_fixed(posts, sample_size, seed).drop("slot"), sample_folder, mode)
 
 
+def add_fetch(
+    warehouse: Warehouse, fetched: DataFrame, now: datetime, settings: Settings = DEFAULTS
+) -> None:
+    """Land posts beside the earlier ones, in a new subfolder whose name sorts by time."""
+    name = f"{now.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder = f"{warehouse.landing}/{name}"
+    land_posts(fetched, folder, f"{warehouse.root}/fetch_samples/{name}", seed=settings.seed)
+    log.info("landing: added %s", folder)
+
+
 def quarantine(warehouse: Warehouse, checked: DataFrame) -> dict[str, int]:
     """Store the output of ``check_lines`` and return the number of lines per status.
 
     Good lines replace ``valid_posts``. Faulty ones replace ``quarantine``, unchanged and with their
-    place and status, to be repaired and landed again. ``checked`` is read three times.
+    place and status, to be repaired and landed again. ``checked`` is read three times, so it should
+    be cached or stored.
     """
     warehouse.table("valid_posts").overwrite(checked.where("status = 'ok'").select(*POST_FIELDS))
     faulty = checked.where("status NOT IN ('ok', 'blank')")
@@ -50,6 +66,6 @@ def discover_fields(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """List the fields of the sound files; ``rejected_files`` gets the others' first bad lines."""
     inventory = take_inventory(lines)
     table = warehouse.table("rejected_files")
-    rejected = table.overwrite(inventory.rejected).count()
+    rejected = table.overwrite(inventory.rejected).row_count
     log.info("landing: %d files were rejected; see %s", rejected, table.path)
     return inventory.fields

@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from clippulse.functions.measures import engagement_score, without_nan
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.keyed_table import KeyedTable
+from clippulse.sources.table import Write
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def append_scores(warehouse: Warehouse, run_time: datetime, settings: Settings = DEFAULTS) -> int:
-    """Score every video of the snapshot by formula, log all scores or none, and count them."""
+def append_scores(warehouse: Warehouse, run_time: datetime, settings: Settings = DEFAULTS) -> Write:
+    """Score every video of the snapshot by formula, and log all of the scores or none."""
     scores = warehouse.features.read().select(
         "video_id",
         engagement_score(author_weight=settings.author_weight).alias("score"),
         F.lit(run_time).alias("event_time"),
     )
-    appended = warehouse.predictions.append(scores).count()
-    log.info("predictions: appended %d scores", appended)
+    appended = warehouse.predictions.append(scores)
+    log.info("predictions: appended %d scores", appended.row_count)
     return appended
 
 

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.joins import join_per_key
-from clippulse.operators.windows import flatten_window, sliding_metrics
+from clippulse.operators.windows import ending_from, flatten_window, sliding_metrics
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.scratch import cached
 from clippulse.sources.table import Table
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse, window_date
 
 log = logging.getLogger(__name__)
 
-_KEY = ("time_window", "video_id")
+_KEY = ("window_start", "window_end", "video_id")
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,25 @@ class UpsertReport:
     rows_inserted: int
 
 
-def backfill(warehouse: Warehouse, settings: Settings = DEFAULTS) -> UpsertReport:
-    """Recompute all windows from bronze, late posts included, and upsert them into silver."""
+def backfill(
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> UpsertReport:
+    """Recompute windows from bronze, late posts included, and upsert them into silver.
+
+    ``since`` and ``until`` limit the repair to the windows that end between them. Beside a running
+    silver stream, ``until`` must lie behind its watermark, or it will append those windows again.
+    """
     posts = first_copies(warehouse.bronze.read(), "ingest_date", settings.language)
+    if since:
+        posts = posts.where(F.col("event_time") >= F.lit(since - settings.window_size))
     windows = sliding_metrics(posts, settings.window_size, settings.window_slide)
+    if since:
+        windows = ending_from(windows, since)
+    if until:
+        windows = windows.where(F.col("time_window.end") <= F.lit(until))
     fresh = windows.withColumnRenamed("authors", "uniq_users_est")
     report = upsert_windows(warehouse.silver, fresh)
     log.info("silver: replaced %d rows, inserted %d", report.rows_replaced, report.rows_inserted)
@@ -44,23 +60,37 @@ def upsert_windows(silver: Table, windows: DataFrame) -> UpsertReport:
 
     Only the dates that ``windows`` touches are rewritten, and they change together or not at all.
     """
-    silver.adopt_plain_files()
     version = silver.version()
-    if version == 0:
-        return UpsertReport(0, silver.overwrite(windows, if_version=0).count())
+    if not silver.exists():
+        return UpsertReport(0, silver.overwrite(windows, if_version=version).row_count)
     with cached(windows) as fresh:
         dates, fresh_rows = fresh.agg(F.collect_set(window_date()), F.count("*")).first()
         stored = silver.read().where(F.col("window_date").isin(dates))
-        keys = fresh.select(*_KEY, F.lit(True).alias("_outdated"))
-        with cached(join_per_key(stored, keys, _KEY, "left")) as marked:
-            counts = (F.count("*"), F.count_distinct(F.struct(*_KEY)))
-            replaced, matched = marked.where("_outdated").agg(*counts).first()
-            kept = marked.where("_outdated IS NULL").drop("_outdated")
-            merged = kept.unionByName(fresh, allowMissingColumns=True)
-            silver.replace_partitions(merged, if_version=version)
+        with cached(_outdated_keys(stored, fresh)) as outdated:
+            matched, replaced = outdated.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+            kept = join_per_key(_with_key(stored), outdated, _KEY, "left_anti")
+            merged = kept.select(*stored.columns).unionByName(fresh, allowMissingColumns=True)
+            silver.replace_dates(merged, if_version=version)
     return UpsertReport(replaced, fresh_rows - matched)
 
 
 def stored_windows(silver: Table) -> DataFrame:
     """Silver for people to read: plain window bounds, and no partition column."""
     return flatten_window(silver.read().drop("window_date"))
+
+
+def _outdated_keys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The keys that both sides have, with their ``count`` of stored rows."""
+    stored_keys = flatten_window(stored).select(*_KEY, F.lit(False).alias("is_fresh"))
+    fresh_keys = flatten_window(fresh).select(*_KEY, F.lit(True).alias("is_fresh"))
+    return (
+        stored_keys.unionByName(fresh_keys)
+        .groupBy(*_KEY)
+        .agg(F.count_if(~F.col("is_fresh")).alias("count"), F.max("is_fresh").alias("renewed"))
+        .where("renewed AND count > 0")
+    )
+
+
+def _with_key(windows: DataFrame) -> DataFrame:
+    bounds = {"window_start": F.col("time_window.start"), "window_end": F.col("time_window.end")}
+    return windows.withColumns(bounds)

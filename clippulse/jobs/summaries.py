@@ -16,10 +16,15 @@ from clippulse.sources.table import Table
 from clippulse.warehouse import Warehouse
 
 
-def store_filter(table: Table, rows: DataFrame, key: str) -> BloomFilter:
-    """Build a filter of the keys, store it, and return the stored copy."""
-    BloomFilter.build(rows, key).save(table)
-    return BloomFilter.load(table)
+def store_filter(table: Table, bloom: BloomFilter) -> BloomFilter:
+    """Replace the table's content with a filter, and return the stored copy."""
+    table.overwrite(bloom.blocks, marks={"size": bloom.size})
+    return load_filter(table)
+
+
+def load_filter(table: Table) -> BloomFilter:
+    """The filter that ``store_filter`` stored."""
+    return BloomFilter(table.read(), table.mark("size"))
 
 
 def screen_posts(
@@ -30,7 +35,7 @@ def screen_posts(
     No seen post passes, but up to 1% of the new ones are lost. Returns the stored filter.
     """
     recent = recent_posts(warehouse.bronze.read(), day, settings.lookback_days)
-    seen = store_filter(warehouse.table("recent_post_filter"), recent, "post_id")
+    seen = store_filter(warehouse.table("recent_post_filter"), BloomFilter.build(recent, "post_id"))
     warehouse.table("screened_posts").overwrite(seen.drop_possibly_seen(incoming, "post_id"))
     return seen
 
@@ -38,12 +43,14 @@ def screen_posts(
 def update_daily_filters(warehouse: Warehouse, days: Sequence[date] = ()) -> None:
     """Build the post id filters of these ingest dates, or of all; others stay as they are."""
     filters = build_daily_filters(_bronze_of(warehouse, days), "post_id", "ingest_date")
-    _daily_filters(warehouse).replace_partitions(filters)
+    _daily_filters(warehouse).replace_dates(filters)
 
 
 def expire_daily_filters(warehouse: Warehouse, before: date) -> None:
     """Drop the filters of the dates before ``before``."""
-    _daily_filters(warehouse).drop_partitions(lambda day: date.fromisoformat(day) < before)
+    filters = _daily_filters(warehouse)
+    expired = filters.read().where(F.col("ingest_date") < F.lit(before))
+    filters.drop_dates(expired.agg(F.collect_set("ingest_date")).first()[0])
 
 
 def locate_posts(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def update_author_sketches(warehouse: Warehouse, days: Sequence[date] = ()) -> N
     """Sketch each video's authors on these ingest dates, or on all; others stay as they are."""
     posts = _bronze_of(warehouse, days).where("video_id IS NOT NULL")
     sketches = daily_sketches(posts, "video_id", "ingest_date", "author_id")
-    _author_sketches(warehouse).replace_partitions(sketches)
+    _author_sketches(warehouse).replace_dates(sketches)
 
 
 def rolling_authors(warehouse: Warehouse) -> DataFrame:

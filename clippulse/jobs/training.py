@@ -11,30 +11,32 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import (
-    CANDIDATES,
-    FOREST,
-    Candidate,
-    as_examples,
-    fit_all,
-    require_both_classes,
-    split_holdout,
-    with_probability,
-)
-from clippulse.models.logistic import CONVERGED, fit_converged
+from clippulse import schemas
+from clippulse.functions.clock import epoch_micros, utc_now
+from clippulse.models.classifiers import CANDIDATES, FOREST, Candidate, fit, with_probability
+from clippulse.models.examples import as_examples, require_both_classes, split_holdout
+from clippulse.models.logistic import CONVERGED
 from clippulse.models.selection import Trial, compare, trial_results
 from clippulse.models.tuning import DEPTHS, best_depth, score_depths
-from clippulse.sources.literals import literal_frame
-from clippulse.sources.scratch import materialize
+from clippulse.sources.table import StreamBatch
+from clippulse.support.literals import literal_frame
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The table with one row for every model ever tried.
+MODEL_RESULTS = "model_results"
+
 # The roles under which models are saved.
 PROMOTED = "promoted"
 TUNED_FOREST = "tuned_forest"
 SERVING_LOGISTIC = "serving_logistic"
 
+_FOLD_SCORE = (
+    "max_depth int, fold int, test_videos bigint, test_positives bigint, aucpr double, "
+    "chosen boolean"
+)
+
 
 def train_and_select(
     warehouse: Warehouse, candidates: Sequence[Candidate] = CANDIDATES
@@ -44,35 +46,37 @@ def train_and_select(
     The areas are measured on the training rows; ``compare_on_holdout`` gives unbiased ones.
     """
     examples = as_examples(warehouse.features.read())
-    return record_trials(warehouse, compare(examples, examples, candidates))
+    trials = compare(examples, examples, candidates)
+    record_trials(warehouse, trials)
+    return trial_results(warehouse.spark, trials)
 
 
 def compare_on_holdout(
-    features: DataFrame, candidates: Sequence[Candidate] = CANDIDATES
+    warehouse: Warehouse, candidates: Sequence[Candidate] = CANDIDATES
 ) -> tuple[list[Trial], DataFrame]:
     """Fit on three quarters of the videos and measure on the rest. Returns the rest too."""
-    train, held_out = split_holdout(as_examples(features))
+    train, held_out = split_holdout(as_examples(warehouse.features.read()))
     trials = compare(train, held_out, candidates)
-    for trial in trials:
-        candidate = trial.candidate
-        log.info("%s on %s: held-out area %.4f", candidate.name, candidate.inputs, trial.aucpr)
+    record_trials(warehouse, trials)
     return trials, held_out
 
 
-def record_trials(warehouse: Warehouse, trials: Sequence[Trial]) -> DataFrame:
-    """Replace the ``model_trials`` table with these results, log them and return them."""
-    table = warehouse.table("model_trials")
-    table.overwrite(trial_results(warehouse.spark, trials))
-    results = table.read()
-    for result in results.collect():
-        log.info("model: %s", result.asDict())
-    return results
+def record_trials(warehouse: Warehouse, trials: Sequence[Trial]) -> None:
+    """Log the trials and their front, and append them to ``MODEL_RESULTS`` as one run."""
+    run_id, rows = epoch_micros(utc_now()), []
+    for result_id, trial in enumerate(trials, start=run_id):
+        name, inputs = trial.candidate.name, trial.candidate.inputs
+        standing = "off" if any(rival.beats(trial) for rival in trials) else "on"
+        message = "model %s of %s: area %.4f, latency %.0f ms, %s the front"
+        log.info(message, name, " and ".join(inputs), trial.aucpr, trial.latency_ms, standing)
+        rows.append((result_id, run_id, name, trial.aucpr, trial.latency_ms, len(inputs)))
+    results = literal_frame(warehouse.spark, rows, schemas.MODEL_RESULT)
+    warehouse.table(MODEL_RESULTS).append(results, batch=StreamBatch("training", run_id))
 
 
 def promote_best(warehouse: Warehouse, candidates: Sequence[Candidate] = CANDIDATES) -> str:
     """Save the candidate with the best held-out area, the first of equals, and return its name."""
-    trials, _ = compare_on_holdout(warehouse.features.read(), candidates)
-    record_trials(warehouse, trials)
+    trials, _ = compare_on_holdout(warehouse, candidates)
     best = max(trials, key=lambda trial: trial.aucpr)
     save_model(warehouse, PROMOTED, best.candidate.name, best.model)
     return best.candidate.name
@@ -82,16 +86,11 @@ def append_model_scores(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Log the promoted model's probability for every video; return the rows with ``model_name``."""
     name, model = load_model(warehouse, PROMOTED)
     videos = as_examples(warehouse.features.read()).where("video_id IS NOT NULL")
-    scores = materialize(
-        with_probability(model, videos).select(
-            "video_id",
-            F.lit(name).alias("model_name"),
-            F.col("probability").alias("score"),
-            F.lit(run_time).alias("event_time"),
-        )
+    scores = with_probability(model, videos).select(
+        "video_id", F.col("probability").alias("score"), F.lit(run_time).alias("event_time")
     )
-    warehouse.predictions.append(scores.drop("model_name"))
-    return scores
+    logged = warehouse.predictions.append(scores).read()
+    return logged.select("video_id", F.lit(name).alias("model_name"), "score", "event_time")
 
 
 def tune_forest(
@@ -101,20 +100,17 @@ def tune_forest(
     examples = as_examples(warehouse.features.read()).where("video_id IS NOT NULL")
     scores = score_depths(examples, depths, forest)
     depth = best_depth(scores)
-    [model] = fit_all(examples, [forest.with_params(maxDepth=depth)])
-    save_model(warehouse, TUNED_FOREST, forest.name, model)
-    schema = (
-        "max_depth int, fold int, test_videos bigint, test_positives bigint, aucpr double, "
-        "chosen boolean"
-    )
-    return literal_frame(warehouse.spark, [(*s, s.max_depth == depth) for s in scores], schema)
+    chosen = fit(examples, forest.with_params(maxDepth=depth))
+    save_model(warehouse, TUNED_FOREST, forest.name, chosen)
+    rows = [(*score, score.max_depth == depth) for score in scores]
+    return literal_frame(warehouse.spark, rows, _FOLD_SCORE)
 
 
 def publish_logistic(warehouse: Warehouse) -> None:
     """Fit the logistic model to convergence on the whole snapshot, and save it for the stream."""
     examples = as_examples(warehouse.features.read())
     require_both_classes(examples)
-    save_model(warehouse, SERVING_LOGISTIC, CONVERGED.name, fit_converged(examples))
+    save_model(warehouse, SERVING_LOGISTIC, CONVERGED.name, fit(examples, CONVERGED))
 
 
 def save_model(warehouse: Warehouse, role: str, name: str, model: PipelineModel) -> None:
@@ -123,6 +119,7 @@ def save_model(warehouse: Warehouse, role: str, name: str, model: PipelineModel)
     model.save(f"{warehouse.root}/{folder}")
     pointer = literal_frame(warehouse.spark, [(name, folder)], "name string, folder string")
     warehouse.table(f"models/{role}").overwrite(pointer)
+    log.info("model %s saved as %s", name, role)
 
 
 def load_model(warehouse: Warehouse, role: str) -> tuple[str, PipelineModel]:

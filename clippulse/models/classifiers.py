@@ -1,46 +1,29 @@
-"""The candidate classifiers, and how they are fitted.
-
-MLlib passes over its input once per iteration or tree level: about 500 times for the boosted model.
-The features are counts with many ties, so examples that a model cannot tell apart are first pooled
-into weighted rows by one aggregation, and only the pool is passed over again and again. Every
-example still counts; none is sampled away.
-"""
+"""The candidate classifiers: fitting them, and scoring rows with the result."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.functions.hashing import is_held_out
-from clippulse.operators.quantiles import log_buckets
-from clippulse.sources.scratch import materialize
-
-INPUTS = ("engagement_24h", "uniq_authors_est")
-TARGET = "target"
-
-# Tree learners only ever split between this many quantile bins of an input (MLlib's default).
-_TREE_BINS = 32
-_POOLED_ROWS_PER_TASK = 100_000
-_MAX_CONCURRENT_FITS = 8
+from clippulse.models.examples import INPUTS, TARGET, class_counts
+from clippulse.models.pooling import WEIGHT, bin_edges, pool
 
 
 @dataclass(frozen=True)
 class Candidate:
     """A named estimator with its parameters and inputs.
 
-    ``binned`` marks tree learners, for which examples in the same quantile bins are alike.
-    ``shards`` keeps alike examples in up to that many rows, so that a bootstrap can resample them.
+    ``binned`` marks tree learners, for which examples in the same quantile bins are alike, and
+    ``shards`` those that bootstrap; see ``pooling``.
     """
 
     name: str
@@ -59,7 +42,7 @@ LOGISTIC = Candidate("lr", LogisticRegression, {"maxIter": 50, "regParam": 0.0})
 FOREST = Candidate(
     "rf",
     RandomForestClassifier,
-    {"numTrees": 200, "maxDepth": 10, "seed": 1},
+    {"numTrees": 200, "maxDepth": 10, "seed": 1, "cacheNodeIds": True},
     binned=True,
     shards=32,
 )
@@ -67,57 +50,38 @@ BOOSTED = Candidate("gbt", GBTClassifier, {"maxIter": 80, "maxDepth": 6, "seed":
 CANDIDATES = (LOGISTIC, FOREST, BOOSTED)
 
 
-class SingleClass(ValueError):
-    """The training rows do not have both positive and negative examples."""
-
-
-def as_examples(features: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """The labelled rows with missing inputs as 0, and their ``TARGET``."""
-    return with_target(features.where("label IS NOT NULL").fillna(0, list(inputs)))
-
-
-def with_target(rows: DataFrame) -> DataFrame:
-    """Add ``TARGET``: 1.0 for label 1, whichever class is more frequent, and 0.0 for any other."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return rows.select("*", F.expr("double(label = 1)").alias(TARGET, metadata=two_classes))
-
+class Trainer:
+    """Fits any of ``candidates`` on the same examples, whose bins it works out only once."""
 
-def split_holdout(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The videos to train on and the quarter held out. Rows without a video are in neither."""
-    return examples.where(~is_held_out()), examples.where(is_held_out())
+    def __init__(self, examples: DataFrame, candidates: Sequence[Candidate]) -> None:
+        binned = {name for each in candidates if each.binned for name in each.inputs}
+        self._examples = examples
+        self._edges = {name: bin_edges(examples, name) for name in sorted(binned)}
 
+    def fit(self, candidate: Candidate) -> PipelineModel:
+        """A model that takes rows with the candidate's raw inputs. Fits may run side by side."""
+        examples, columns, stages = self._examples, list(candidate.inputs), []
+        if candidate.binned:
+            bins = [f"{name}_bin" for name in columns]
+            edges = [self._edges[name] for name in columns]
+            binner = Bucketizer(splitsArray=edges, inputCols=columns, outputCols=bins)
+            examples, columns, stages = binner.transform(examples), bins, [binner]
+        assembler = VectorAssembler(inputCols=columns, outputCol="features")
+        estimator = candidate.estimator(labelCol=TARGET, weightCol=WEIGHT, **candidate.params)
+        model = estimator.fit(assembler.transform(pool(examples, columns, candidate.shards)))
+        return for_scoring(PipelineModel([*stages, assembler, model]))
 
-def class_counts(examples: DataFrame) -> tuple[int, int]:
-    """The number of examples, and of positive ones."""
-    return tuple(examples.selectExpr("count(*)", f"count_if({TARGET} = 1)").first())
 
-
-def require_both_classes(examples: DataFrame) -> None:
-    """Raise ``SingleClass`` unless there is something to learn."""
-    rows, positives = class_counts(examples)
-    if positives in (0, rows):
-        raise SingleClass(f"training needs both classes; {positives} of {rows} rows have label 1")
-
-
-def fit_all(examples: DataFrame, candidates: Sequence[Candidate]) -> list[PipelineModel]:
-    """Fit the candidates side by side. Each model takes rows with the candidate's raw inputs."""
-    binned = sorted({name for c in candidates if c.binned for name in c.inputs})
-    edges = {name: _bin_edges(examples, name) for name in binned}
-    return side_by_side(examples.sparkSession, lambda c: _fit(c, examples, edges), candidates)
-
-
-def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Map ``work`` over items from several threads, so that their Spark jobs overlap."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]
+def fit(examples: DataFrame, candidate: Candidate) -> PipelineModel:
+    """Fit a single candidate."""
+    return Trainer(examples, [candidate]).fit(candidate)
 
 
 def for_scoring(model: PipelineModel) -> PipelineModel:
     """Drop the classifier's training summary, which would be shipped to every scoring task.
 
     It refers to the session, which in Spark 4.1 cannot be serialised once anything in the
-    application has used an ``Observation``.
+    application has used an ``Observation``. Python has no public call for this.
     """
     classifier = model.stages[-1]
     if getattr(classifier, "hasSummary", False):
@@ -131,55 +95,15 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_and_predict(
-    fit: Callable[[DataFrame], PipelineModel], train: DataFrame, rows: DataFrame
+    learn: Callable[[DataFrame], PipelineModel], train: DataFrame, rows: DataFrame
 ) -> DataFrame:
     """Add the ``probability`` learnt from ``train``; with one class, its smoothed base rate."""
     examples, positives = class_counts(train)
     if positives in (0, examples):
         return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    return with_probability(fit(train), rows)
+    return with_probability(learn(train), rows)
 
 
 def positive_entry(vector: str) -> Column:
     """The positive class's entry of a classifier's output vector, under the same name."""
     return vector_to_array(F.col(vector))[1].alias(vector)
-
-
-def _fit(candidate: Candidate, examples: DataFrame, edges: Mapping[str, list]) -> PipelineModel:
-    stages, columns = [], list(candidate.inputs)
-    if candidate.binned:
-        bins = [f"{name}_bin" for name in columns]
-        splits = [edges[name] for name in columns]
-        stages.append(Bucketizer(splitsArray=splits, inputCols=columns, outputCols=bins))
-        examples, columns = stages[0].transform(examples), bins
-    assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    estimator = candidate.estimator(labelCol=TARGET, weightCol="count", **candidate.params)
-    model = estimator.fit(assembler.transform(_pool(examples, columns, candidate.shards)))
-    return for_scoring(PipelineModel([*stages, assembler, model]))
-
-
-def _pool(examples: DataFrame, columns: Sequence[str], shards: int) -> DataFrame:
-    """Alike examples as rows with a ``count``, in a fixed layout so that seeded fits repeat."""
-    # The cast drops the bucketizer's metadata, under which trees would take bins as unordered.
-    keys = [F.col(name).cast("double").alias(name, metadata={}) for name in columns]
-    if shards > 1:
-        keys.append(F.expr(f"pmod(xxhash64(video_id), {shards}) AS shard"))
-    alike = examples.select(*keys, TARGET)
-    pooled = materialize(alike.groupBy(*alike.columns).count())
-    tasks = math.ceil(pooled.count() / _POOLED_ROWS_PER_TASK)
-    if not tasks:
-        raise SingleClass("there are no rows to train on")
-    return pooled.repartition(tasks, *pooled.columns).sortWithinPartitions(*pooled.columns)
-
-
-def _bin_edges(examples: DataFrame, column: str) -> list[float]:
-    """Edges of bins with about equal shares. A much-repeated value uses up only one bin."""
-    buckets = log_buckets(examples, column)
-    edges = [-math.inf, float(buckets[0].least) if buckets else 0.0]
-    unbinned, bins_left, filled = sum(bucket.size for bucket in buckets), _TREE_BINS, 0
-    for bucket in buckets:
-        if filled and filled + bucket.size / 2 > unbinned / bins_left:
-            edges.append(float(bucket.least))
-            unbinned, bins_left, filled = unbinned - filled, bins_left - 1, 0
-        filled += bucket.size
-    return [*edges, math.inf]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -9,18 +11,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clippulse.functions.measures import at_or_above
-from clippulse.models.classifiers import TARGET, for_scoring, with_target
+from clippulse.models.classifiers import fit_and_predict, for_scoring
+from clippulse.models.examples import TARGET, with_target
 from clippulse.operators.joins import join_per_key
 from clippulse.operators.quantiles import count_quantile_by
 from clippulse.reports.trends import dated_posts
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 
 # The inputs are log(1 + x) of these, all known when the example's day ends.
 _SIGNALS = ("post_count", "evening_posts", "yesterday_posts", "week_posts", "week_days", "cut")
 _EVENING_HOUR = 18
 
 
+def forecast(
+    landed: DataFrame, first_day: date, last_day: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each video active on these days, the ``probability`` that it is top the day after.
+
+    The model learns from the days before ``first_day`` only.
+    """
+    examples = materialize(forecast_examples(landed, settings))
+    earlier = examples.where(F.col("event_date") < F.lit(first_day))
+    wanted = examples.where(F.col("event_date").between(first_day, last_day))
+    scored = fit_and_predict(fit_forecast, earlier, wanted)
+    return scored.select("event_date", "video_id", "post_count", "label", "probability")
+
+
 def forecast_examples(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One example per video and day with posts, labelled by the video's standing the next day.
 
@@ -30,8 +47,8 @@ def forecast_examples(landed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         dated_posts(landed, settings.language)
         .groupBy("event_date", "video_id")
         .agg(
-            F.expr("count(*) AS post_count"),
-            F.expr(f"count_if(hour >= {_EVENING_HOUR}) AS evening_posts"),
+            F.count("*").alias("post_count"),
+            F.count_if(F.col("hour") >= _EVENING_HOUR).alias("evening_posts"),
         )
     )
     cuts = count_quantile_by(days, "event_date", "post_count", settings.quantile)
@@ -48,12 +65,12 @@ def forecast_examples(landed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .withColumn("top", at_or_above("post_count", F.col("cut")))
         .withColumn("day_number", F.unix_date("event_date"))
         .withColumns(neighbours)
-        .selectExpr(
+        .select(
             "event_date",
             "video_id",
             "post_count",
-            "coalesce(top_tomorrow, 0) AS label",
-            *(f"log1p(coalesce({signal}, 0)) AS log_{signal}" for signal in _SIGNALS),
+            F.zeroifnull("top_tomorrow").alias("label"),
+            *(F.log1p(F.zeroifnull(signal)).alias(f"log_{signal}") for signal in _SIGNALS),
         )
     )
     return with_target(examples)

@@ -6,9 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import LOGISTIC, TARGET, class_counts, fit_all, positive_entry
-from clippulse.sources.literals import literal_frame
+from clippulse.models.classifiers import LOGISTIC, fit, positive_entry
+from clippulse.models.examples import TARGET, class_counts
+from clippulse.support.literals import literal_frame
 
+# The unregularised model, iterated until the loss stops falling.
 CONVERGED = LOGISTIC.with_params(maxIter=1000, tol=1e-12)
 
 _SUMMARY = (
@@ -17,11 +19,6 @@ _SUMMARY = (
 )
 
 
-def fit_converged(examples: DataFrame) -> PipelineModel:
-    """The unregularised model, iterated until the loss stops falling."""
-    return fit_all(examples, [CONVERGED])[0]
-
-
 def with_log_odds(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add a logistic model's ``log_odds`` and ``probability`` of label 1."""
     log_odds = positive_entry("rawPrediction").alias("log_odds")
@@ -35,12 +32,17 @@ def fit_summary(examples: DataFrame) -> DataFrame:
     With a single class there is no best fit, and the weights and loss are null.
     """
     videos, positives = class_counts(examples)
-    fit = [None] * 4
+    weights, loss = [None] * 3, None
     if 0 < positives < videos:
-        model = fit_converged(examples)
-        # This form of the loss neither overflows nor loses small terms.
-        loss = f"avg(log1p(exp(-abs(log_odds))) + greatest(log_odds, 0) - {TARGET} * log_odds)"
-        mean_loss = with_log_odds(model, examples).selectExpr(loss).first()[0]
+        model = fit(examples, CONVERGED)
         linear = model.stages[-1]
-        fit = [linear.intercept, *linear.coefficients.toArray().tolist(), mean_loss]
-    return literal_frame(examples.sparkSession, [(videos, positives, *fit)], _SUMMARY)
+        weights = [linear.intercept, *linear.coefficients.toArray().tolist()]
+        loss = mean_log_loss(model, examples)
+    return literal_frame(examples.sparkSession, [(videos, positives, *weights, loss)], _SUMMARY)
+
+
+def mean_log_loss(model: PipelineModel, examples: DataFrame) -> float:
+    """The mean negative log-likelihood, in a form that neither overflows nor loses small terms."""
+    odds = F.col("log_odds")
+    loss = F.log1p(F.exp(-F.abs(odds))) + F.greatest(odds, F.lit(0)) - F.col(TARGET) * odds
+    return with_log_odds(model, examples).agg(F.avg(loss)).first()[0]

@@ -5,32 +5,31 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import le
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import (
-    CANDIDATES,
-    INPUTS,
-    TARGET,
-    Candidate,
-    fit_all,
-    require_both_classes,
-    side_by_side,
-    with_probability,
-)
-from clippulse.operators.dominance import comparable, with_dominated_by
-from clippulse.operators.ranking import first_per_key
-from clippulse.operators.skyline import skyline
-from clippulse.sources.literals import literal_frame
-from clippulse.sources.scratch import cached, materialize
-
-OBJECTIVES = {"aucpr": "max", "latency_ms": "min", "feat_count": "min"}
+from clippulse.models.classifiers import CANDIDATES, Candidate, Trainer, with_probability
+from clippulse.models.examples import INPUTS, TARGET, require_both_classes
+from clippulse.models.pooling import WEIGHT
+from clippulse.support.literals import literal_frame
+from clippulse.support.scratch import cached
+from clippulse.support.threads import side_by_side
 
 FEATURE_SETS = {"engagement": INPUTS[:1], "authors": INPUTS[1:], "both": INPUTS}
 
+_TRIAL = (
+    "name string, feature_set string, feat_count int, aucpr double, latency_ms double, "
+    "on_front boolean"
+)
+_TIMING = (
+    "name string, batch_share double, batch_rows bigint, latency_ms double, rows_per_second double"
+)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -41,26 +40,55 @@ class Trial:
     aucpr: float
     latency_ms: float
 
+    @property
+    def costs(self) -> tuple[float, float, int]:
+        """The three objectives, each turned so that lower is better."""
+        return -self.aucpr, self.latency_ms, len(self.candidate.inputs)
+
+    def beats(self, other: Trial) -> bool:
+        """Whether this trial is no worse in any objective and better in one."""
+        return self.costs != other.costs and all(map(le, self.costs, other.costs))
+
 
 def compare(
     train: DataFrame, test: DataFrame, candidates: Sequence[Candidate] = CANDIDATES
 ) -> list[Trial]:
     """Fit the candidates on ``train`` and measure them on ``test``, which may be the same rows."""
     require_both_classes(train)
-    models = fit_all(train, candidates)
+    trainer = Trainer(train, candidates)
+
+    def fit_and_rate(candidate: Candidate) -> tuple[Candidate, PipelineModel, float]:
+        model = trainer.fit(candidate)
+        return candidate, model, area_under_pr(model, test, candidate.inputs)
+
+    rated = side_by_side(train.sparkSession, fit_and_rate, candidates)
     with cached(test.drop("video_id")) as rows:
-        areas = side_by_side(rows.sparkSession, lambda model: area_under_pr(model, rows), models)
-        # Timed one at a time, once the cache and the scoring code are warm.
-        latencies = [scoring_millis(model, rows) for model in models]
-    return [Trial(*parts) for parts in zip(candidates, models, areas, latencies, strict=True)]
+        # Timed one at a time and from the cache, so that only the scoring itself is measured.
+        rows.count()
+        return [
+            Trial(candidate, model, area, scoring_millis(model, rows))
+            for candidate, model, area in rated
+        ]
+
 
+def area_under_pr(
+    model: PipelineModel, examples: DataFrame, inputs: Sequence[str] = INPUTS
+) -> float:
+    """The area under the model's precision-recall curve over all thresholds; 0 without positives.
 
-def area_under_pr(model: PipelineModel, examples: DataFrame) -> float:
-    """The area under the model's precision-recall curve, over all thresholds."""
+    Examples with equal inputs are scored once, and weigh as many as they are.
+    """
+    if examples.where(F.col(TARGET) == 1).isEmpty():
+        return 0.0
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol=TARGET, metricName="areaUnderPR", numBins=0
+        rawPredictionCol="probability",
+        labelCol=TARGET,
+        weightCol=WEIGHT,
+        metricName="areaUnderPR",
+        numBins=0,
     )
-    return min(evaluator.evaluate(with_probability(model, examples)), 1.0)
+    distinct = examples.groupBy(*inputs, TARGET).agg(F.count("*").alias(WEIGHT))
+    return min(evaluator.evaluate(with_probability(model, distinct)), 1.0)
 
 
 def scoring_millis(model: PipelineModel, rows: DataFrame) -> float:
@@ -73,41 +101,31 @@ def scoring_millis(model: PipelineModel, rows: DataFrame) -> float:
 
 def on_feature_sets(candidates: Sequence[Candidate] = CANDIDATES) -> list[Candidate]:
     """Each candidate once for each of ``FEATURE_SETS``."""
-    return [replace(c, inputs=inputs) for c in candidates for inputs in FEATURE_SETS.values()]
+    return [replace(each, inputs=inputs) for each in candidates for inputs in FEATURE_SETS.values()]
 
 
 def trial_results(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    """``name, feature_set, feat_count, aucpr, latency_ms, on_front`` for each trial."""
+    """``name, feature_set, feat_count, aucpr, latency_ms, on_front`` for each trial of one run."""
     set_names = {inputs: name for name, inputs in FEATURE_SETS.items()}
 
     def describe(trial: Trial) -> tuple:
-        inputs = trial.candidate.inputs
+        name, inputs = trial.candidate.name, trial.candidate.inputs
         feature_set = set_names.get(inputs, "+".join(inputs))
-        return trial.candidate.name, feature_set, len(inputs), trial.aucpr, trial.latency_ms
-
-    schema = "name string, feature_set string, feat_count int, aucpr double, latency_ms double"
-    results = literal_frame(spark, [describe(trial) for trial in trials], schema)
-    return with_standing(results).drop("dominated_by")
+        on_front = not any(rival.beats(trial) for rival in trials)
+        return name, feature_set, len(inputs), trial.aucpr, trial.latency_ms, on_front
 
+    return literal_frame(spark, [describe(trial) for trial in trials], _TRIAL)
 
-def with_standing(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add by how many results of its group each is beaten, and whether it is ``on_front``."""
-    counted = with_dominated_by(results, OBJECTIVES, by)
-    return counted.withColumn("on_front", F.col("dominated_by") == 0)
 
-
-def thin_front(results: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """A few results that stand for the whole front, giving up less than ``tolerance`` in quality.
-
-    The fastest result of each band of quality and each feature count stands in for the rest of it.
-    That is a plain aggregate, and only its few winners go on to the skyline.
-    """
-    banded = comparable(results, OBJECTIVES).withColumns(
-        {"_band": F.floor(F.col("aucpr") / tolerance), "_shortfall": -F.col("aucpr")}
+def trial_predictions(trials: Sequence[Trial], examples: DataFrame) -> DataFrame:
+    """``name, video_id, label, probability`` for each trial and example."""
+    predictions = (
+        with_probability(trial.model, examples).select(
+            F.lit(trial.candidate.name).alias("name"), "video_id", "label", "probability"
+        )
+        for trial in trials
     )
-    order = ["latency_ms", "_shortfall", "result_id"]
-    fastest = first_per_key(banded, ["feat_count", "_band"], order).select(*results.columns)
-    return skyline(materialize(fastest), OBJECTIVES)
+    return reduce(DataFrame.unionByName, predictions)
 
 
 def latency_by_batch_size(
@@ -122,7 +140,8 @@ def latency_by_batch_size(
     is not timed, and the fastest of ``repeats`` runs counts.
     """
     require_both_classes(examples)
-    models = fit_all(examples, candidates)
+    spark = examples.sparkSession
+    models = side_by_side(spark, Trainer(examples, candidates).fit, candidates)
     timings = []
     for share in shares:
         with cached(examples.drop("video_id").sample(fraction=share, seed=0)) as batch:
@@ -130,8 +149,4 @@ def latency_by_batch_size(
             for candidate, model in zip(candidates, models, strict=True):
                 millis = min(scoring_millis(model, batch) for _ in range(repeats))
                 timings.append((candidate.name, share, rows, millis, 1000 * rows / millis))
-    schema = (
-        "name string, batch_share double, batch_rows bigint, latency_ms double, "
-        "rows_per_second double"
-    )
-    return literal_frame(examples.sparkSession, timings, schema)
+    return literal_frame(spark, timings, _TIMING)

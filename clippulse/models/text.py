@@ -8,13 +8,27 @@ from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import TARGET, for_scoring, with_target
+from clippulse.models.classifiers import fit_and_predict, for_scoring
+from clippulse.models.examples import TARGET, split_holdout, with_target
 from clippulse.settings import DEFAULTS
+from clippulse.support.scratch import materialize
+
+# A run of letters and digits in any script, or a single symbol such as an emoji.
+_WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 # Words are hashed to this many terms, which bounds both the model and each video's row.
 _TERMS = 2**14
 
 
+def held_out_text_scores(
+    posts: DataFrame, features: DataFrame, language: str = DEFAULTS.language
+) -> DataFrame:
+    """Learn from three quarters of the videos, and give the rest a ``probability`` of label 1."""
+    train, held_out = split_holdout(materialize(text_examples(posts, features, language)))
+    scored = fit_and_predict(fit_text_model, train, held_out)
+    return scored.select("video_id", "texts", "label", "probability")
+
+
 def word_profiles(posts: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
     """Per video: the number of its distinct ``texts``, and the hashed ``terms`` of their words.
 
@@ -22,19 +36,18 @@ def word_profiles(posts: DataFrame, language: str = DEFAULTS.language) -> DataFr
     words, and keeps the row of a video with millions of posts as bounded as any other.
     """
     texts = posts.where(F.col("lang") == language).select("video_id", "text").dropna().distinct()
-    words = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+|\\p{So}', 0)"
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    term = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(_TERMS)))
+    listings = F.array_repeat("term", F.log2("count").cast("int") + 1)
     # Each text also yields one null word, whose count is the number of texts.
     return (
-        texts.withColumn("word", F.expr(f"explode(array_append(array_distinct({words}), NULL))"))
-        .groupBy("video_id", F.expr(f"if(word IS NULL, NULL, pmod(hash(word), {_TERMS})) AS term"))
+        texts.withColumn("word", F.explode(F.array_append(words, F.lit(None).cast("string"))))
+        .groupBy("video_id", term.alias("term"))
         .count()
         .groupBy("video_id")
         .agg(
-            F.expr("max(if(term IS NULL, count, NULL)) AS texts"),
-            F.expr(
-                "flatten(collect_list(array_repeat(term, int(log2(count)) + 1))"
-                " FILTER (WHERE term IS NOT NULL)) AS terms"
-            ),
+            F.max(F.when(F.isnull("term"), F.col("count"))).alias("texts"),
+            F.flatten(F.collect_list(F.when(F.isnotnull("term"), listings))).alias("terms"),
         )
     )
 

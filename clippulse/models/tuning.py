@@ -1,16 +1,23 @@
-"""Choosing the depth of the forest by cross-validation."""
+"""Choosing the depth of the forest by cross-validation.
+
+MLlib's ``CrossValidator`` is not used because it reports only the mean over the folds, and would
+count a fold without positives as a score of 0.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from clippulse.functions.hashing import fold_of
-from clippulse.models.classifiers import FOREST, Candidate, class_counts, fit_all, side_by_side
+from clippulse.models.classifiers import FOREST, Candidate, Trainer
+from clippulse.models.examples import class_counts
 from clippulse.models.selection import area_under_pr
+from clippulse.support.threads import side_by_side
 
 DEPTHS = (2, 5, 10)
 FOLDS = 4
@@ -30,21 +37,9 @@ def score_depths(
     examples: DataFrame, depths: Sequence[int] = DEPTHS, forest: Candidate = FOREST
 ) -> list[FoldScore]:
     """Score each depth on each fold. Folds follow the video id, so reruns use the same ones."""
-    spark = examples.sparkSession
-    forests = [forest.with_params(maxDepth=depth) for depth in depths]
-
-    def score_fold(fold: int) -> list[FoldScore]:
-        in_fold = fold_of(folds=FOLDS) == fold
-        test = examples.where(in_fold)
-        videos, positives = class_counts(test)
-        areas = [None] * len(forests)
-        if positives:
-            models = fit_all(examples.where(~in_fold), forests)
-            areas = side_by_side(spark, lambda model: area_under_pr(model, test), models)
-        scored = zip(depths, areas, strict=True)
-        return [FoldScore(depth, fold, videos, positives, area) for depth, area in scored]
-
-    return [score for fold in side_by_side(spark, score_fold, range(FOLDS)) for score in fold]
+    score_fold = partial(_score_fold, examples, depths=depths, forest=forest)
+    by_fold = side_by_side(examples.sparkSession, score_fold, range(FOLDS))
+    return [score for scores in by_fold for score in scores]
 
 
 def best_depth(scores: Sequence[FoldScore]) -> int:
@@ -55,3 +50,20 @@ def best_depth(scores: Sequence[FoldScore]) -> int:
         return fmean(areas) if areas else 0.0
 
     return max(sorted({score.max_depth for score in scores}), key=mean_area)
+
+
+def _score_fold(
+    examples: DataFrame, fold: int, depths: Sequence[int], forest: Candidate
+) -> list[FoldScore]:
+    in_fold = fold_of(folds=FOLDS) == fold
+    test = examples.where(in_fold)
+    videos, positives = class_counts(test)
+    if not positives:
+        return [FoldScore(depth, fold, videos, positives, None) for depth in depths]
+    trainer = Trainer(examples.where(~in_fold), [forest])
+
+    def score(depth: int) -> FoldScore:
+        model = trainer.fit(forest.with_params(maxDepth=depth))
+        return FoldScore(depth, fold, videos, positives, area_under_pr(model, test, forest.inputs))
+
+    return side_by_side(examples.sparkSession, score, depths)

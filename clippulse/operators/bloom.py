@@ -14,14 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clippulse.functions.measures import distinct_sketch
 from clippulse.operators.joins import BROADCAST_BYTES, join_per_key
-from clippulse.sources.table import Table
 
 CAPACITY = 100_000
 FALSE_POSITIVE_RATE = 0.01
 
 _WORDS = 8
+
+# What a block takes in a broadcast hash table.
 _BLOCK_BYTES = 128
+
+# Each word gets its own six bits of the key's ``_bits`` hash, which pick the bit to set in it.
 _BITS = [f"shiftleft(1L, int(shiftrightunsigned(_bits, {6 * i}) & 63))" for i in range(_WORDS)]
 _SET_BITS = [f"bit_or({bit}) AS word_{i}" for i, bit in enumerate(_BITS)]
 _HAS_BITS = " AND ".join(f"(word_{i} & {bit}) != 0" for i, bit in enumerate(_BITS))
@@ -49,27 +53,18 @@ class BloomFilter:
         blocks = _with_address(keys, key, F.lit(size)).groupBy("_block")
         return cls(blocks.agg(*map(F.expr, _SET_BITS)), size)
 
-    @classmethod
-    def load(cls, table: Table) -> BloomFilter:
-        """The filter that ``save`` stored."""
-        return cls(table.read(), table.mark("size"))
-
     @property
     def bytes(self) -> int:
         """The size of the filter's bits."""
         return self.size * _WORDS * 8
 
-    def save(self, table: Table) -> None:
-        """Replace the table's content with this filter."""
-        table.overwrite(self.blocks, marks={"size": self.size})
-
     def probe(
         self, rows: DataFrame, key: str, name: str, max_broadcast_bytes: int = BROADCAST_BYTES
     ) -> DataFrame:
         """Add whether each key is possibly present (true) or definitely absent; null is absent."""
         blocks = _broadcast_if_small(self.blocks, self.size, max_broadcast_bytes)
         met = join_per_key(_with_address(rows, key, F.lit(self.size)), blocks, ["_block"], "left")
-        answer = F.expr(f"coalesce(`{key}` IS NOT NULL AND {_HAS_BITS}, false)")
+        answer = F.isnotnull(key) & F.coalesce(F.expr(_HAS_BITS), F.lit(False))
         return met.select(*rows.columns, answer.alias(name))
 
     def drop_possibly_seen(self, rows: DataFrame, key: str) -> DataFrame:
@@ -133,13 +128,14 @@ def keys_per_block(false_positive_rate: float) -> float:
 
 def _ample_count(key: str) -> Column:
     """Aggregate: the distinct keys, estimated and then raised by three standard errors."""
-    return F.expr(f"ceil(1.05D * hll_sketch_estimate(hll_sketch_agg(xxhash64(`{key}`), 12)))")
+    return F.ceil(1.05 * F.hll_sketch_estimate(distinct_sketch(key)))
 
 
 def _with_address(rows: DataFrame, key: str, size: Column) -> DataFrame:
     """Add a key's block and the source of its bits. Keys are hashed as text, whatever the type."""
-    block = F.pmod(F.expr(f"xxhash64(string(`{key}`))"), size)
-    return rows.withColumns({"_block": block, "_bits": F.expr(f"xxhash64(1, string(`{key}`))")})
+    text = F.col(key).cast("string")
+    block = F.pmod(F.xxhash64(text), size)
+    return rows.withColumns({"_block": block, "_bits": F.xxhash64(F.lit(1), text)})
 
 
 def _broadcast_if_small(blocks: DataFrame, count: int, max_bytes: int) -> DataFrame:

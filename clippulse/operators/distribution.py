@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clippulse.operators.quantiles import approx_quantile
+from clippulse.operators.quantiles import approx_quantile, quantile_rank
 from clippulse.operators.running import running_sums
 from clippulse.settings import DEFAULTS
 
@@ -30,27 +30,33 @@ def range_histogram(rows: DataFrame, columns: Sequence[str], bins: int = 20) ->
     Empty bins are listed and the last bin includes its upper edge. Null and NaN are skipped, a
     constant column has one bin, and a column without values has none.
     """
+    least, greatest, last_bin, bin_ = map(F.col, ("least", "greatest", "last_bin", "bin"))
+
+    def edge(number: Column) -> Column:
+        return least + number * (greatest.cast("double") - least) / bins
+
     values = _measure_values(rows, columns)
-    bounds = values.groupBy("measure").agg(F.min("value").alias("a"), F.max("value").alias("b"))
-    bounds = bounds.withColumn("last_bin", F.expr(f"if(a = b, 0, {bins - 1})"))
-    inside = _bin_of(values, "value", F.col("a"), F.col("b"), bins)
-    bin_ = F.when(F.expr("value = b"), F.col("last_bin")).otherwise(inside)
-    edge = f"a + {{}} * (double(b) - a) / {bins}".format
-    # The bounds are one row per column, and the map holds one entry per bin.
-    return (
-        values.join(F.broadcast(bounds), "measure")
-        .groupBy(*bounds.columns, bin_.alias("bin"))
+    ranges = (
+        values.groupBy("measure")
+        .agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
+        .withColumn("last_bin", F.when(least == greatest, 0).otherwise(bins - 1))
+    )
+    inside = _bin_of(values, "value", least, greatest, bins)
+    bin_of_value = F.when(F.col("value") == greatest, last_bin).otherwise(inside)
+    # The broadcast is one row per column, and the map holds one entry per bin.
+    counts = (
+        values.join(F.broadcast(ranges), "measure")
+        .groupBy(*ranges.columns, bin_of_value.alias("bin"))
         .count()
-        .groupBy(*bounds.columns)
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"))
-        .withColumn("bin", F.expr("explode(sequence(0, last_bin))"))
-        .selectExpr(
-            "measure",
-            "bin",
-            f"{edge('bin')} AS lo",
-            f"if(bin = last_bin, double(b), {edge('(bin + 1)')}) AS hi",
-            "coalesce(try_element_at(counts, bin), 0) AS count",
-        )
+        .groupBy(*ranges.columns)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+    )
+    return counts.withColumn("bin", F.explode(F.sequence(F.lit(0), last_bin))).select(
+        "measure",
+        "bin",
+        edge(bin_).alias("lo"),
+        F.when(bin_ == last_bin, greatest).otherwise(edge(bin_ + 1)).alias("hi"),
+        F.zeroifnull(F.try_element_at("counts", bin_)).alias("count"),
     )
 
 
@@ -59,6 +65,13 @@ def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
     return running_sums(rows.dropna(subset=column).groupBy(column).count(), ["count"], column)
 
 
+def is_quantile(quantile: float) -> Column:
+    """True for the one row of ``cumulative_counts`` whose value is the exact quantile."""
+    last_rank = F.col("running_count")
+    first_rank = last_rank - F.col("count") + 1
+    return quantile_rank(F.col("total_count"), quantile).between(first_rank, last_rank)
+
+
 def percentile_table(
     rows: DataFrame, columns: Sequence[str], rank_error: float = DEFAULTS.rank_error
 ) -> DataFrame:

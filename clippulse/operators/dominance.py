@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from clippulse.operators.dominance_kernel import dominating_weight, in_chunks
 from clippulse.operators.joins import join_per_key
 from clippulse.operators.running import SLICE, range_slices
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 
 Objectives = Mapping[str, str]
 
@@ -31,7 +31,7 @@ def comparable(rows: DataFrame, objectives: Objectives) -> DataFrame:
     """The rows that have a number, neither null nor NaN, in every objective."""
     if not objectives or not set(objectives.values()) <= {"max", "min"}:
         raise ValueError(f"objectives must map columns to 'max' or 'min', not {dict(objectives)}")
-    return rows.where(" AND ".join(f"`{c}` IS NOT NULL AND NOT isnan(`{c}`)" for c in objectives))
+    return rows.dropna(subset=list(objectives))
 
 
 def with_dominated_by(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # The most that is ever sent to every executor. Each use measures its side first.
 BROADCAST_BYTES = 64 * 2**20
 
+# What a key costs in a broadcast hash table, beyond its own bytes.
 _HASH_ENTRY_BYTES = 48
 
 
@@ -18,15 +19,13 @@ def join_per_key(
 ) -> DataFrame:
     """Join ``rows`` with a side that has at most one row per key. Null matches null.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    which an aggregate on the join key does not. A null-safe comparison is planned on derived keys,
-    so that side gets a shuffle of its own and the hot key of ``rows`` is spread over many tasks.
+    A hot key of ``rows`` is spread over many tasks by adaptive execution. That happens only if both
+    sides come straight from a shuffle, which an aggregate on the join key does not. The null-safe
+    comparison sees to it: it is planned on derived keys, so that side gets a shuffle of its own.
     """
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    equal = " AND ".join(f"`{key}` <=> {alias}" for key, alias in aliases.items())
-    return rows.join(per_key.withColumnsRenamed(aliases), F.expr(equal), how).drop(
-        *aliases.values()
-    )
+    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(per_key.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 def narrow_to_keys(
@@ -37,7 +36,8 @@ def narrow_to_keys(
     If the batch's keys measure at most ``max_bytes`` they are broadcast, and the table's other rows
     are dropped in the scan and never shuffled. Otherwise the table is returned as it is.
     """
-    entry_bytes = f"coalesce(octet_length(string(`{key}`)), 0) + {_HASH_ENTRY_BYTES}"
-    if batch.selectExpr(f"coalesce(sum({entry_bytes}), 0)").first()[0] > max_bytes:
+    entry_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _HASH_ENTRY_BYTES
+    [total_bytes] = batch.agg(F.zeroifnull(F.sum(entry_bytes))).first()
+    if total_bytes > max_bytes:
         return table
     return join_per_key(table, F.broadcast(batch.select(key)), [key], "left_semi")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clippulse.functions.measures import without_nan
@@ -15,10 +16,18 @@ from clippulse.settings import DEFAULTS
 # Buckets per factor of e. All 64-bit integers together fill fewer than 45,000 of them.
 _LOG_RESOLUTION = 512
 
-# The sketch is asked for this much more precision than promised, as its ranks are rounded.
+# The sketch is asked for this much more precision than promised, as its ranks are not exact.
 _SKETCH_MARGIN = 10
 
 
+class Bucket(NamedTuple):
+    """A stretch of a column's values: the least and greatest in it, and how many there are."""
+
+    least: float
+    greatest: float
+    size: int
+
+
 def approx_quantile(
     column: str, quantile: float | Sequence[float], rank_error: float = DEFAULTS.rank_error
 ) -> Column:
@@ -26,6 +35,11 @@ def approx_quantile(
     return F.percentile_approx(column, quantile, math.ceil(_SKETCH_MARGIN / rank_error))
 
 
+def quantile_rank(total: Column, quantile: float) -> Column:
+    """The rank of a quantile among ``total`` values, in decimal so that it is never off by one."""
+    return F.ceil(total * F.lit(Decimal(str(quantile))))
+
+
 def exact_quantile(rows: DataFrame, column: str, quantile: float) -> float | None:
     """The exact quantile of a numeric column, ignoring null and NaN; ``None`` without values.
 
@@ -37,27 +51,27 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float) -> float | Non
         return None
     rank = max(1, math.ceil(Decimal(str(quantile)) * sum(bucket.size for bucket in buckets)))
     while True:
-        for bucket in buckets:
-            if rank <= bucket.size:
-                break
-            rank -= bucket.size
+        bucket, rank = _locate(buckets, rank)
         if bucket.least == bucket.greatest:
             return bucket.least
         inside = rows.where(F.col(column).between(bucket.least, bucket.greatest))
         buckets = log_buckets(inside, column, origin=bucket.least)
 
 
-def log_buckets(rows: DataFrame, column: str, origin: float = 0) -> list[Row]:
-    """A bounded, order-preserving summary of a column, as rows of ``least, greatest, size``.
+def log_buckets(rows: DataFrame, column: str, origin: float = 0) -> list[Bucket]:
+    """A summary of a column in ascending order, whose length does not grow with the rows.
 
     Each bucket spans 0.2% of its distance from ``origin``. Unlike a quantile sketch, the summary
     does not depend on the order or partitioning of the rows.
     """
-    measures = ("min(value) AS least", "max(value) AS greatest", "count(*) AS size")
-    bucket = f"struct(sign(offset), floor(ln(abs(double(offset))) * {_LOG_RESOLUTION})) AS bucket"
-    values = rows.select(without_nan(column).alias("value")).dropna()
-    buckets = values.withColumn("offset", F.col("value") - F.lit(origin)).groupBy(F.expr(bucket))
-    return sorted(buckets.agg(*map(F.expr, measures)).drop("bucket").collect())
+    offset = (F.col("value") - F.lit(origin)).cast("double")
+    buckets = (
+        rows.select(without_nan(column).alias("value"))
+        .dropna()
+        .groupBy(F.sign(offset), F.floor(F.ln(F.abs(offset)) * _LOG_RESOLUTION))
+        .agg(F.struct(F.min("value"), F.max("value"), F.count("*")).alias("bucket"))
+    )
+    return sorted(Bucket(*row.bucket) for row in buckets.select("bucket").collect())
 
 
 def count_quantile_by(rows: DataFrame, key: str, column: str, quantile: float) -> DataFrame:
@@ -68,7 +82,7 @@ def count_quantile_by(rows: DataFrame, key: str, column: str, quantile: float) -
     """
     ascending = Window.partitionBy(key).orderBy(column)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank = F.ceil(F.sum("count").over(whole) * F.lit(Decimal(str(quantile))))
+    rank = quantile_rank(F.sum("count").over(whole), quantile)
     return (
         rows.groupBy(key, column)
         .count()
@@ -77,3 +91,12 @@ def count_quantile_by(rows: DataFrame, key: str, column: str, quantile: float) -
         .groupBy(key)
         .agg(F.min(column).alias("cut"))
     )
+
+
+def _locate(buckets: Sequence[Bucket], rank: int) -> tuple[Bucket, int]:
+    """The bucket that holds a rank, and the rank within that bucket."""
+    for bucket in buckets:
+        if rank <= bucket.size:
+            return bucket, rank
+        rank -= bucket.size
+    raise ValueError("the rows changed between two passes over them")

@@ -12,9 +12,11 @@ _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 def least_row(order: Sequence[str], carry: Sequence[str] = ()) -> Column:
     """Aggregate: a struct of the row that is least by ``order``, nulls last, and its ``carry``."""
-    ranked = [f"`{name}` IS NULL AS _null_{index}, `{name}`" for index, name in enumerate(order)]
-    carried = [f"`{name}`" for name in carry if name not in order]
-    return F.expr(f"min(struct({', '.join(ranked + carried)}))")
+    fields: list[Column | str] = []
+    for name in order:
+        # Structs compare with nulls first, so a flag ahead of each value turns that around.
+        fields += [F.isnull(name).alias(f"_lacks_{name}"), name]
+    return F.min(F.struct(*fields, *(name for name in carry if name not in order)))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,7 +26,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     others = [name for name in rows.columns if name not in keys]
     first = rows.groupBy(*keys).agg(least_row(order, others).alias("_first"))
-    return first.selectExpr(*(f"_first.`{n}`" if n in others else f"`{n}`" for n in rows.columns))
+    return first.select(*(f"_first.{name}" if name in others else name for name in rows.columns))
 
 
 def top_per_group(
@@ -42,7 +44,7 @@ def top_per_group(
 
     def cut(frame: DataFrame, *groups: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return frame.withColumn(position, place).where(f"`{position}` <= {count}")
+        return frame.withColumn(position, place).where(F.col(position) <= count)
 
     if count >= int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
         by_task = rows.withColumn("_task", F.spark_partition_id())

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 
 SLICE = "_slice"
 _PART = "_part"

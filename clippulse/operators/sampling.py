@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.hashing import hash_priority
+from clippulse.operators.joins import join_per_key
 from clippulse.operators.ranking import top_per_group, top_rows
 
 _PRIORITY = "_priority"
@@ -28,5 +29,10 @@ def sample_fixed(rows: DataFrame, size: int, seed: int, identity: str | None = N
     return top_rows(_with_priority(rows, seed, identity), [_PRIORITY], size, "slot").drop(_PRIORITY)
 
 
+def with_group_size(sample: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to a sample of ``rows`` how many of them each key has. Only their key column is read."""
+    return join_per_key(sample, rows.groupBy(key).agg(F.count("*").alias(name)), [key])
+
+
 def _with_priority(rows: DataFrame, seed: int, identity: str | None) -> DataFrame:
     return rows.withColumn(_PRIORITY, hash_priority(identity, seed) if identity else F.rand(seed))

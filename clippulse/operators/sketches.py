@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clippulse.functions.measures import distinct_sketch
 from clippulse.operators.ranking import top_rows
 
-# 4,096 registers: a standard error of 1.6% in at most 4 KB, and a few bytes for small sets.
-_LOG_REGISTERS = 12
-
 
 def daily_sketches(rows: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Per key and day: ``day_rows`` and a HyperLogLog ``sketch`` of the non-null values."""
-    # Values are hashed first because the sketch would ignore an empty string.
-    sketch = F.hll_sketch_agg(F.xxhash64(value), _LOG_REGISTERS)
     groups = rows.where(F.isnotnull(value)).groupBy(key, day)
-    return groups.agg(F.count("*").alias("day_rows"), sketch.alias("sketch"))
+    return groups.agg(F.count("*").alias("day_rows"), distinct_sketch(value).alias("sketch"))
 
 
 def rolling_distinct(sketches: DataFrame, key: str, day: str, days: int) -> DataFrame:
@@ -34,14 +30,15 @@ def rolling_distinct(sketches: DataFrame, key: str, day: str, days: int) -> Data
     return sketches.withColumns(estimates).drop("sketch")
 
 
-def merge_frequent(summary: DataFrame, rows: DataFrame, key: str, counters: int) -> DataFrame:
-    """Merge rows into a Misra-Gries summary of at most ``counters`` rows of ``key, count``.
+def merge_frequent(summary: DataFrame, counts: DataFrame, key: str, counters: int) -> DataFrame:
+    """Merge exact ``key, count`` rows into a Misra-Gries summary of at most ``counters`` of them.
 
-    After ``n`` rows in all, merged in any order, no count is too high and none is too low by more
-    than ``n / (counters + 1)``, a missing key counting as 0 (Agarwal et al., 2012).
+    After counts that add up to ``n``, merged in any order, none is too high and none is too low by
+    more than ``n / (counters + 1)``, a missing key counting as 0 (Agarwal et al., 2012).
     """
-    added = summary.unionByName(rows.select(key, F.lit(1).cast("bigint").alias("count")))
-    totals = added.groupBy(key).agg(F.sum("count").alias("count"))
+    totals = summary.unionByName(counts).groupBy(key).agg(F.sum("count").alias("count"))
     leaders = top_rows(totals, [F.desc("count"), key], counters + 1)
-    first_loser = f"max(if(position > {counters}, count, 0)) OVER ()"
-    return leaders.selectExpr(f"`{key}`", f"count - {first_loser} AS count").where("count > 0")
+    # Every count gives up that of the first key left out. The window sees only the leaders.
+    left_out = F.when(F.col("position") > counters, F.col("count")).otherwise(0)
+    reduced = F.col("count") - F.max(left_out).over(Window.partitionBy())
+    return leaders.select(key, reduced.alias("count")).where("count > 0")

@@ -14,15 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clippulse.operators.dominance import (
-    POINTS_PER_TASK,
-    Objectives,
-    comparable,
-    with_dominated_by,
-)
+from clippulse.operators.dominance import POINTS_PER_TASK, Objectives, comparable, with_dominated_by
 from clippulse.operators.dominance_kernel import best_layers, in_chunks
 from clippulse.operators.joins import join_per_key
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 
 
 def skyline(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clippulse.operators.joins import join_per_key
 
-# Texts up to this length are looked up whole; longer ones by their first so many characters.
+# Texts up to this length are looked up directly. Longer ones are first located by an anchor of this
+# length, and then compared whole.
 _ANCHOR = 16
 
 
@@ -20,28 +21,29 @@ def join_contained(rows: DataFrame, column: str, searches: DataFrame, text: str)
     """Each row once for every distinct non-empty ``searches[text]`` that its ``column`` contains.
 
     Instead of testing every pair, a value is cut into its substrings of the lengths that are being
-    searched, and these meet the texts in an equi-join. Long texts are first located by their
-    beginning and then compared whole, so a value's pieces grow only linearly with its length.
+    searched, and these meet the texts in an equi-join. The answer is exact for texts of any length,
+    and a value's pieces grow only linearly with its own.
     """
-    texts = searches.select(text).where(f"length(`{text}`) > 0")
-    lengths = texts.agg(F.expr(f"collect_set(least(length(`{text}`), {_ANCHOR + 1}))")).first()[0]
+    texts = searches.select(text).where(F.length(text) > 0)
+    [lengths] = texts.agg(F.collect_set(F.least(F.length(text), F.lit(_ANCHOR + 1)))).first()
     # A row becomes dozens of pieces, which the size of the input splits does not allow for.
     rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = _short_pieces(rows, column, text, sorted(n for n in lengths if n <= _ANCHOR))
     if _ANCHOR + 1 in lengths:
         pieces = pieces.unionByName(_long_pieces(rows, column, text, texts))
     matches = join_per_key(pieces, texts.distinct().withColumn("_match", F.col(text)), [text])
-    first_occurrence = f"instr(`{column}`, _match) = _start"
-    return matches.where(first_occurrence).drop("_match", "_start")
+    is_first_occurrence = F.position("_match", column) == F.col("_start")
+    return matches.where(is_first_occurrence).drop("_match", "_start")
 
 
 def _short_pieces(rows: DataFrame, column: str, text: str, lengths: list[int]) -> DataFrame:
     """Every substring of one of the lengths, in ``text``, with its ``_start``."""
+    last_start = F.length(column) - F.col("_length") + 1
     return (
         rows.withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(f"_length <= length(`{column}`)")
-        .withColumn("_start", F.expr(f"explode(sequence(1, length(`{column}`) - _length + 1))"))
-        .withColumn(text, F.expr(f"substr(`{column}`, _start, _length)"))
+        .where(last_start >= 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn(text, F.substr(column, "_start", "_length"))
         .drop("_length")
     )
 
@@ -49,14 +51,14 @@ def _short_pieces(rows: DataFrame, column: str, text: str, lengths: list[int]) -
 def _long_pieces(rows: DataFrame, column: str, text: str, texts: DataFrame) -> DataFrame:
     """The substrings that begin like a long text and have its length, with their ``_start``."""
     anchors = (
-        texts.where(f"length(`{text}`) > {_ANCHOR}")
-        .groupBy(F.expr(f"left(`{text}`, {_ANCHOR}) AS _anchor"))
-        .agg(F.expr(f"collect_set(length(`{text}`)) AS _lengths"))
+        texts.where(F.length(text) > _ANCHOR)
+        .groupBy(F.left(text, F.lit(_ANCHOR)).alias("_anchor"))
+        .agg(F.collect_set(F.length(text)).alias("_lengths"))
     )
     return (
         join_per_key(_short_pieces(rows, column, "_anchor", [_ANCHOR]), anchors, ["_anchor"])
         .withColumn("_length", F.explode("_lengths"))
-        .where(f"_start + _length - 1 <= length(`{column}`)")
-        .withColumn(text, F.expr(f"substr(`{column}`, _start, _length)"))
+        .where(F.col("_start") + F.col("_length") - 1 <= F.length(column))
+        .withColumn(text, F.substr(column, "_start", "_length"))
         .drop("_anchor", "_lengths", "_length")
     )

@@ -1,13 +1,13 @@
-"""Sliding event-time windows over a batch of posts."""
+"""Sliding event-time windows: computing them for a batch of posts, and picking stored ones."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.functions.clock import seconds
+from clippulse.functions.clock import seconds, utc_date
 from clippulse.settings import DEFAULTS
 
 # Consecutive windows that share one row until the last step.
@@ -61,6 +61,13 @@ def sliding_metrics(
     )
 
 
+def ending_from(windows: DataFrame, moment: datetime | Column) -> DataFrame:
+    """The windows that end at or after ``moment``. Silver's earlier dates are not read."""
+    if "window_date" in windows.columns:
+        windows = windows.where(F.col("window_date") >= utc_date(F.lit(moment)))
+    return windows.where(F.col("time_window.end") >= F.lit(moment))
+
+
 def flatten_window(windows: DataFrame) -> DataFrame:
     """Replace ``time_window`` by leading ``window_start`` and ``window_end`` columns."""
     bounds = ("time_window.start AS window_start", "time_window.end AS window_end")

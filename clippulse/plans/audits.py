@@ -1,19 +1,18 @@
-"""Audits of landing and bronze."""
+"""Audits of landing, bronze and silver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.jobs.bronze import recent_posts
 from clippulse.operators.cleaning import first_copies
-from clippulse.plans.sql_parts import FIRST_COPIES
-from clippulse.reports import quality
-from clippulse.sources.archive import AS_OF, load
+from clippulse.plans.sql_parts import FIRST_COPIES, FIRST_STORED_COPIES, SLIDING_METRICS, WINDOWS
+from clippulse.reports import audits
+from clippulse.sources.archive import load
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row accounted for, day by day: which rule removed it, or that it counted."""
-    return quality.funnel(load(spark, data_dir, "posts"))
+    return audits.funnel(load(spark, data_dir, "posts"))
 
 
 CLEANING_FUNNEL_SQL = """
@@ -36,29 +35,9 @@ FROM classed GROUP BY landed_date
 """
 
 
-def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and posts the stream would lose under each of several watermark delays."""
-    return quality.losses_by_delay(load(spark, data_dir, "posts"))
-
-
-WATERMARK_DELAY_TUNING_SQL = """
-WITH lags AS (
-    SELECT post_id, max(ts // 1000) OVER (
-               ORDER BY epoch_us(landed_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-           ) - ts // 1000 AS behind
-    FROM posts WHERE post_id IS NOT NULL AND ts IS NOT NULL AND lang = 'en')
-SELECT delay_minutes,
-       (SELECT count(*) FROM lags) AS total_rows,
-       (SELECT count(*) FROM lags WHERE behind >= 60 * delay_minutes) AS late_rows,
-       (SELECT count(*) FROM (SELECT min(coalesce(behind, -1)) AS behind FROM lags GROUP BY post_id)
-        WHERE behind >= 60 * delay_minutes) AS lost_posts
-FROM (SELECT unnest([0, 1, 5, 10, 30, 60, 360, 1440]) AS delay_minutes)
-"""
-
-
 def repeated_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that bronze holds more than once, and whether the look-back could catch them."""
-    return quality.repeated_posts(load(spark, data_dir, "bronze_posts"))
+    return audits.repeated_posts(load(spark, data_dir, "bronze_posts"))
 
 
 REPEATED_POST_AUDIT_SQL = """
@@ -75,7 +54,8 @@ GROUP BY post_id HAVING copies > 1
 
 def landing_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that are missing from landing or bronze, or stored with other content."""
-    return quality.reconcile(load(spark, data_dir, "posts"), load(spark, data_dir, "bronze_posts"))
+    landed = load(spark, data_dir, "posts")
+    return audits.reconcile_bronze(landed, load(spark, data_dir, "bronze_posts"))
 
 
 _VERSIONS = """
@@ -97,7 +77,7 @@ WHERE landed.versions IS DISTINCT FROM stored.versions
 
 def unique_authors_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's estimated number of authors beside the exact one."""
-    return quality.author_estimate_errors(load(spark, data_dir, "bronze_posts"))
+    return audits.author_estimate_errors(load(spark, data_dir, "bronze_posts"))
 
 
 def counted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +95,7 @@ FROM ({FIRST_COPIES}) WHERE ts IS NOT NULL
 
 def ingest_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's ingest stored from each source, to spot a feed that stalls or degrades."""
-    return quality.ingest_volumes(load(spark, data_dir, "bronze_posts"))
+    return audits.ingest_volumes(load(spark, data_dir, "bronze_posts"))
 
 
 INGEST_VOLUME_BY_DAY_SQL = """
@@ -126,31 +106,58 @@ FROM bronze_posts GROUP BY ALL
 """
 
 
-def lookback_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many posts the daily ingest would store twice under each of several look-backs."""
-    return quality.repeats_by_lookback(load(spark, data_dir, "posts"))
+def landing_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their event time each day's posts landed, to spot a feed that falls behind."""
+    return audits.landing_lags(load(spark, data_dir, "posts"))
 
 
-LOOKBACK_TUNING_SQL = """
-WITH RECURSIVE landings AS (
-    SELECT DISTINCT post_id, make_timestamp(epoch_us(landed_at))::DATE AS day
-    FROM posts WHERE post_id IS NOT NULL),
-stored AS (
-    SELECT unnest([0, 1, 3, 7, 14, 30]) AS lookback_days, post_id, min(day) AS day, 1 AS nth
-    FROM landings GROUP BY post_id
-    UNION ALL
-    SELECT lookback_days, post_id, min(landings.day), nth + 1
-    FROM stored JOIN landings USING (post_id)
-    WHERE landings.day > stored.day + lookback_days GROUP BY ALL)
-SELECT lookback_days, count(*) FILTER (nth = 1) AS posts,
-       count(*) FILTER (nth = 2) AS posts_stored_again,
-       count(*) FILTER (nth > 1) AS times_stored_again
-FROM (SELECT unnest([0, 1, 3, 7, 14, 30]) AS lookback_days) LEFT JOIN stored USING (lookback_days)
-GROUP BY lookback_days
+LANDING_LAG_BY_DAY_SQL = """
+SELECT make_timestamp(epoch_us(landed_at))::DATE AS landed_date,
+       count(*) FILTER (behind <= -60) AS ahead,
+       count(*) FILTER (behind BETWEEN -59 AND 599) AS within_10_minutes,
+       count(*) FILTER (behind BETWEEN 600 AND 3599) AS within_hour,
+       count(*) FILTER (behind BETWEEN 3600 AND 86399) AS within_day,
+       count(*) FILTER (behind >= 86400) AS later
+FROM (SELECT *, epoch_us(landed_at) // 1000000 - ts // 1000 AS behind
+      FROM posts WHERE post_id IS NOT NULL AND lang = 'en')
+GROUP BY landed_date
 """
 
 
-def filter_rate_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a filter of last week's ids costs in bytes and lost posts, at several error rates."""
-    history = recent_posts(load(spark, data_dir, "bronze_posts"), AS_OF.date())
-    return quality.losses_by_filter_rate(load(spark, data_dir, "posts"), history)
+def hot_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts, videos and authors that each make up more than a thousandth of all landed rows."""
+    return audits.hot_ids(load(spark, data_dir, "posts"))
+
+
+HOT_ID_AUDIT_SQL = """
+SELECT field_name, id, count(*) AS id_rows, (SELECT count(*) FROM posts) AS total_rows
+FROM (UNPIVOT (SELECT post_id, video_id, author_id FROM posts)
+      ON post_id, video_id, author_id INTO NAME field_name VALUE id)
+GROUP BY field_name, id HAVING 1000 * count(*) > (SELECT count(*) FROM posts)
+"""
+
+
+def silver_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what a backfill from bronze would change in silver, without changing it."""
+    silver = load(spark, data_dir, "window_metrics")
+    return audits.reconcile_silver(silver, load(spark, data_dir, "bronze_posts"))
+
+
+SILVER_BRONZE_RECONCILE_SQL = f"""
+WITH counted AS ({FIRST_STORED_COPIES}),
+fresh AS ({SLIDING_METRICS}),
+stored AS (
+    SELECT window_start, window_end, video_id, count(*) AS copies,
+           list(DISTINCT post_count) AS counts
+    FROM ({WINDOWS}) GROUP BY ALL)
+SELECT coalesce(stored.window_end, fresh.window_end)::DATE AS window_date,
+       count(*) FILTER (copies IS NULL) AS missing,
+       count(*) FILTER (post_count IS NULL) AS unbacked,
+       count(post_count) FILTER (counts != [post_count]) AS differing,
+       count(post_count) FILTER (counts = [post_count]) AS matching,
+       count(*) FILTER (copies > 1) AS repeated
+FROM stored FULL JOIN fresh
+  ON stored.window_start = fresh.window_start AND stored.window_end = fresh.window_end
+ AND stored.video_id IS NOT DISTINCT FROM fresh.video_id
+GROUP BY window_date
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.jobs.bronze import compact, ingest, replay_daily_runs
-from clippulse.plans.inputs import DELIVERY_CUTS, replay_lines, run_replay
+from clippulse.jobs.bronze import compact, ingest, rebuild
+from clippulse.plans.inputs import DELIVERY_CUTS, replay_lines, restore, run_replay
 from clippulse.plans.sql_parts import LINE_POSTS
 from clippulse.sources.archive import AS_OF, load
 from clippulse.streaming.bronze import start_bronze
@@ -21,7 +21,7 @@ FROM incoming ANTI JOIN (FROM bronze_posts WHERE ingest_date >= DATE '2025-03-13
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after a batch ingest of the landing lines, which drops posts seen in the last week."""
-    warehouse = _with_archived_bronze(spark, data_dir)
+    warehouse = restore(spark, data_dir, "bronze")
     load(spark, data_dir, "landing_lines").select("line").write.text(warehouse.landing)
     ingest(warehouse, AS_OF.date())
     return warehouse.bronze.read()
@@ -33,7 +33,7 @@ BRONZE_INGEST_SQL = f"WITH incoming AS ({LINE_POSTS}) {_APPEND_UNSEEN}"
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the landing lines were streamed into it, with a stop and restart midway."""
     replay = replay_lines(spark, data_dir, DELIVERY_CUTS[:1])
-    warehouse = _with_archived_bronze(spark, data_dir, landing=replay.folder)
+    warehouse = restore(spark, data_dir, "bronze", landing=replay.folder)
     run_replay(replay, lambda: start_bronze(warehouse, day=AS_OF.date()), runs=(1, 1))
     return warehouse.bronze.read()
 
@@ -49,7 +49,7 @@ WITH incoming AS (
 
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after it was rewritten with one row per post."""
-    bronze = _with_archived_bronze(spark, data_dir).bronze
+    bronze = restore(spark, data_dir, "bronze").bronze
     compact(bronze)
     return bronze.read()
 
@@ -63,9 +63,9 @@ QUALIFY post_id IS NULL OR row_number() OVER (
 
 def bronze_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rebuilt from the landed posts as daily runs with a week's look-back would leave it."""
-    bronze = Warehouse.scratch(spark).bronze
-    bronze.overwrite(replay_daily_runs(load(spark, data_dir, "posts")))
-    return bronze.read()
+    warehouse = Warehouse.scratch(spark)
+    rebuild(warehouse, load(spark, data_dir, "posts"))
+    return warehouse.bronze.read()
 
 
 BRONZE_DAILY_REPLAY_SQL = """
@@ -82,9 +82,3 @@ FROM dated SEMI JOIN stored USING (post_id, ingest_date)
 UNION ALL
 FROM dated WHERE post_id IS NULL
 """
-
-
-def _with_archived_bronze(spark: SparkSession, data_dir: str, **folders: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, **folders)
-    warehouse.bronze.overwrite(load(spark, data_dir, "bronze_posts"))
-    return warehouse

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clippulse.operators.distribution import percentile_table, range_histogram
-from clippulse.plans.inputs import warehouse_reading
+from clippulse.plans.inputs import restore
 from clippulse.plans.sql_parts import PREDICTIONS, WINDOWS
 from clippulse.reports import dashboard
 from clippulse.reports.labels import engagement_distribution
@@ -26,7 +26,7 @@ LOOKUP_DAYS = (AS_OF.date(), date(2025, 4, 30))
 
 def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-tenth cut, the number of recently active videos, and where lookups are answered."""
-    warehouse = warehouse_reading(spark, data_dir, "features", "silver")
+    warehouse = restore(spark, data_dir, "features", "silver")
     return dashboard.headline(warehouse, AS_OF.date())
 
 

@@ -11,15 +11,15 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clippulse.jobs.refresh import live_cycles, refresh, run_all
 from clippulse.operators.joins import join_per_key
-from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, warehouse_reading
+from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, restore
 from clippulse.plans.sql_parts import WINDOWS
+from clippulse.refresh import live_cycles, refresh, run_all
 from clippulse.reports.dashboard import headline
 from clippulse.settings import DEFAULTS
 from clippulse.sources.archive import AS_OF
-from clippulse.sources.literals import literal_frame
 from clippulse.streaming.runtime import StreamJob
+from clippulse.support.literals import literal_frame
 from clippulse.warehouse import Warehouse
 
 DAILY_REFRESHES = tuple(AS_OF - timedelta(days=days) for days in (2, 1, 0))
@@ -40,7 +40,7 @@ def daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     just_after = [moment + timedelta(microseconds=1) for moment in DAILY_REFRESHES]
     snapshots = []
     with replay_posts(spark, data_dir, just_after) as replay:
-        warehouse = warehouse_reading(spark, data_dir, "silver", landing=replay.folder)
+        warehouse = restore(spark, data_dir, "silver", landing=replay.folder)
         for moment in DAILY_REFRESHES:
             replay.deliver()
             refresh(warehouse, moment, replace(DEFAULTS, sample_size=0))

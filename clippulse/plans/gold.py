@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.functions.clock import midnight
-from clippulse.jobs.gold import merge_new_windows, rebuild_features
-from clippulse.plans.inputs import warehouse_reading
+from clippulse.jobs.gold import merge_new_windows, rebuild_features, store_daily_labels
+from clippulse.plans.inputs import restore
 from clippulse.plans.sql_parts import FIRST_COPIES, WINDOWS
-from clippulse.reports.labels import label_days, label_movements, label_videos
+from clippulse.reports.labels import label_movements, label_videos
 from clippulse.sources.archive import load
 from clippulse.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ FROM videos
 
 def gold_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rebuilt with engagement from silver and estimated authors from bronze."""
-    warehouse = warehouse_reading(spark, data_dir, "silver", "bronze")
+    warehouse = restore(spark, data_dir, "silver", "bronze")
     rebuild_features(warehouse)
     return warehouse.features.read()
 
@@ -54,7 +54,7 @@ USING (video_id)
 
 def gold_features_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rebuilt from silver alone, with each video's peak author estimate."""
-    warehouse = warehouse_reading(spark, data_dir, "silver")
+    warehouse = restore(spark, data_dir, "silver")
     rebuild_features(warehouse, authors_from="silver")
     return warehouse.features.read()
 
@@ -69,8 +69,7 @@ FROM window_metrics GROUP BY video_id
 
 def features_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after the windows that closed since were merged in and labels set anew."""
-    warehouse = warehouse_reading(spark, data_dir, "silver")
-    warehouse.features.overwrite(load(spark, data_dir, "video_features"))
+    warehouse = restore(spark, data_dir, "silver", "features")
     merge_new_windows(warehouse, covers_until=SNAPSHOT_REACH)
     return warehouse.features.read()
 
@@ -89,9 +88,7 @@ SELECT *, (engagement_24h >= quantile_disc(engagement_24h, 0.9) OVER ())::INT AS
 
 def daily_top_tenth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table, by date, of each video's posts and authors and its label for that day."""
-    history = Warehouse.scratch(spark).table("daily_features", ["event_date"])
-    history.replace_partitions(label_days(load(spark, data_dir, "posts")))
-    return history.read()
+    return store_daily_labels(Warehouse.scratch(spark), load(spark, data_dir, "posts")).read()
 
 
 DAILY_TOP_TENTH_LABELS_SQL = f"""

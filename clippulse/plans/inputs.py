@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from clippulse.functions.clock import midnight
-from clippulse.sources.archive import load, table_path
+from clippulse.sources.archive import TABLES, load, table_path
 from clippulse.sources.replay import Replay
 from clippulse.streaming.runtime import StreamJob
 from clippulse.warehouse import Warehouse
@@ -16,15 +16,22 @@ from clippulse.warehouse import Warehouse
 # The moments at which a replay of the archive is cut into three deliveries.
 DELIVERY_CUTS = (midnight(date(2025, 3, 10)), midnight(date(2025, 3, 16)))
 
-_ARCHIVED = {"bronze": "bronze_posts", "silver": "window_metrics", "features": "video_features"}
+# What an archive calls the warehouse's tables.
+_ARCHIVED = {
+    "bronze": "bronze_posts",
+    "silver": "window_metrics",
+    "features": "video_features",
+    "predictions": "prediction_log",
+}
 
 
-def warehouse_reading(
-    spark: SparkSession, data_dir: str, *tables: str, **folders: str
-) -> Warehouse:
-    """A scratch warehouse in which the named tables, to be only read, are the archive's own."""
-    archived = {table: table_path(data_dir, _ARCHIVED[table]) for table in tables}
-    return Warehouse.scratch(spark, **archived, **folders)
+def restore(spark: SparkSession, data_dir: str, *tables: str, **folders: str) -> Warehouse:
+    """A scratch warehouse whose named tables start as the archive has them. No row is copied."""
+    warehouse = Warehouse.scratch(spark, **folders)
+    for table in tables:
+        archived = _ARCHIVED[table]
+        warehouse.table(table).start_from(table_path(data_dir, archived), TABLES[archived])
+    return warehouse
 
 
 def replay_posts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ()) -> Replay:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.jobs.landing import discover_fields, land_posts, quarantine
+from clippulse.operators.line_checks import check_lines
 from clippulse.plans.sql_parts import LINE_RECORDS
-from clippulse.reports.feed import check_lines
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 
 def land_fetched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all posts as JSON lines, with a sample beside them, and read the folder back."""
-    warehouse = Warehouse.scratch(spark)
-    land_posts(load(spark, data_dir, "posts"), warehouse.landing, warehouse.samples)
+    warehouse, fetched = Warehouse.scratch(spark), load(spark, data_dir, "posts")
+    land_posts(fetched, warehouse.landing, warehouse.samples, mode="overwrite")
     return read_posts(spark, warehouse.landing)
 
 

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clippulse.jobs import training
-from clippulse.models.classifiers import (
-    as_examples,
-    fit_and_predict,
-    split_holdout,
-    with_probability,
-)
-from clippulse.models.forecast import fit_forecast, forecast_examples
+from clippulse.models.examples import as_examples
+from clippulse.models.forecast import forecast
 from clippulse.models.logistic import fit_summary
-from clippulse.models.selection import latency_by_batch_size, on_feature_sets, trial_results
-from clippulse.models.text import fit_text_model, text_examples
-from clippulse.plans.inputs import run_replay, warehouse_reading
+from clippulse.models.selection import (
+    latency_by_batch_size,
+    on_feature_sets,
+    trial_predictions,
+    trial_results,
+)
+from clippulse.models.text import held_out_text_scores
+from clippulse.plans.inputs import restore, run_replay
 from clippulse.sources.archive import AS_OF, load
 from clippulse.sources.replay import Replay
-from clippulse.sources.scratch import materialize
 from clippulse.streaming.scores import MODEL_SCORES, start_model_scores, video_table
 
 # The days that are forecast. The model learns from the days before them.
@@ -31,26 +28,20 @@ FORECAST_FROM, FORECAST_UNTIL = date(2025, 3, 15), date(2025, 3, 18)
 
 def train_and_select_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three classifiers trained on the snapshot, measured, and marked if on the Pareto front."""
-    results = training.train_and_select(warehouse_reading(spark, data_dir, "features"))
+    results = training.train_and_select(restore(spark, data_dir, "features"))
     return results.select("name", "aucpr", "latency_ms", "feat_count", "on_front")
 
 
 def compare_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's probabilities for the videos that it was not trained on."""
-    trials, held_out = training.compare_on_holdout(load(spark, data_dir, "video_features"))
-    predictions = (
-        with_probability(trial.model, held_out).select(
-            F.lit(trial.candidate.name).alias("name"), "video_id", "label", "probability"
-        )
-        for trial in trials
-    )
-    return reduce(DataFrame.unionByName, predictions)
+    trials, held_out = training.compare_on_holdout(restore(spark, data_dir, "features"))
+    return trial_predictions(trials, held_out)
 
 
 def feature_subset_front(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier on each subset of the features, and the front of those nine."""
-    features = load(spark, data_dir, "video_features")
-    trials, _ = training.compare_on_holdout(features, on_feature_sets())
+    warehouse = restore(spark, data_dir, "features")
+    trials, _ = training.compare_on_holdout(warehouse, on_feature_sets())
     return trial_results(spark, trials)
 
 
@@ -61,20 +52,19 @@ def logistic_fit_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three forest depths scored on four folds; the best is trained on all videos and saved."""
-    return training.tune_forest(warehouse_reading(spark, data_dir, "features"))
+    return training.tune_forest(restore(spark, data_dir, "features"))
 
 
 def model_predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the best classifier, and append its scores for all videos to the prediction log."""
-    warehouse = warehouse_reading(spark, data_dir, "features")
-    warehouse.predictions.overwrite(load(spark, data_dir, "prediction_log"))
+    warehouse = restore(spark, data_dir, "features", "predictions")
     training.promote_best(warehouse)
     return training.append_model_scores(warehouse, AS_OF)
 
 
 def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos scored by a saved logistic model as their windows arrive, with a restart midway."""
-    warehouse = warehouse_reading(spark, data_dir, "features")
+    warehouse = restore(spark, data_dir, "features")
     training.publish_logistic(warehouse)
     _, model = training.load_model(warehouse, training.SERVING_LOGISTIC)
     replay = Replay.in_any_order(load(spark, data_dir, "window_metrics"))
@@ -84,19 +74,13 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_top_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a video active on a day is in the next day's top tenth."""
-    examples = materialize(forecast_examples(load(spark, data_dir, "posts")))
-    earlier = examples.where(F.col("event_date") < F.lit(FORECAST_FROM))
-    later = examples.where(F.col("event_date").between(FORECAST_FROM, FORECAST_UNTIL))
-    columns = ("event_date", "video_id", "post_count", "label", "probability")
-    return fit_and_predict(fit_forecast, earlier, later).select(*columns)
+    return forecast(load(spark, data_dir, "posts"), FORECAST_FROM, FORECAST_UNTIL)
 
 
 def text_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out videos' probabilities of label 1, from the words of their posts alone."""
     posts, features = load(spark, data_dir, "posts"), load(spark, data_dir, "video_features")
-    train, held_out = split_holdout(materialize(text_examples(posts, features)))
-    scored = fit_and_predict(fit_text_model, train, held_out)
-    return scored.select("video_id", "texts", "label", "probability")
+    return held_out_text_scores(posts, features)
 
 
 def model_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.models.selection import OBJECTIVES, thin_front, with_standing
-from clippulse.operators.skyline import skyline, skyline_layers
 from clippulse.plans.sql_parts import FIRST_COPIES, MEASURED_RESULTS
+from clippulse.reports.model_history import best_models, shortlist, standing_in_run, thin_front
 from clippulse.reports.standouts import daily_standouts, extreme_videos
 from clippulse.sources.archive import load
 
-SHORTLIST_LAYERS = 5
-
 _BEATS = """
     rival.aucpr >= own.aucpr AND rival.latency_ms <= own.latency_ms
     AND rival.feat_count <= own.feat_count
@@ -22,7 +19,7 @@ _BEATS = """
 
 def model_pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that no other ever tried beats in quality, latency and feature count."""
-    return skyline(load(spark, data_dir, "model_results"), OBJECTIVES)
+    return best_models(load(spark, data_dir, "model_results"))
 
 
 MODEL_PARETO_FRONT_SQL = f"""
@@ -33,8 +30,7 @@ FROM results AS own ANTI JOIN results AS rival ON {_BEATS}
 
 def model_pareto_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many rivals of its own training run each model is beaten."""
-    standing = with_standing(load(spark, data_dir, "model_results"), by=["run_id"])
-    return standing.select("result_id", "run_id", "name", "dominated_by", "on_front")
+    return standing_in_run(load(spark, data_dir, "model_results"))
 
 
 MODEL_PARETO_BY_RUN_SQL = f"""
@@ -48,7 +44,7 @@ GROUP BY ALL
 
 def model_pareto_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ranked shortlist: the five best successive fronts."""
-    return skyline_layers(load(spark, data_dir, "model_results"), OBJECTIVES, SHORTLIST_LAYERS)
+    return shortlist(load(spark, data_dir, "model_results"))
 
 
 MODEL_PARETO_LAYERS_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clippulse.functions.clock import midnight
 from clippulse.jobs.predictions import append_scores, current_scores, load_current_scores
-from clippulse.plans.inputs import warehouse_reading
+from clippulse.plans.inputs import restore
 from clippulse.plans.sql_parts import PREDICTIONS
 from clippulse.reports.scoring import drift_by_run, newest_run_curve, quality_by_run
 from clippulse.sources.archive import AS_OF, load
@@ -38,8 +38,7 @@ _CURVES = f"""
 
 def predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log after a run appended the formula score of every video."""
-    warehouse = warehouse_reading(spark, data_dir, "features")
-    warehouse.predictions.overwrite(load(spark, data_dir, "prediction_log"))
+    warehouse = restore(spark, data_dir, "features", "predictions")
     append_scores(warehouse, AS_OF)
     return warehouse.predictions.read()
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clippulse.operators.joins import join_per_key
-from clippulse.operators.sampling import sample_fixed, sample_per_key
-from clippulse.reports.quality import profile_by_sample
+from clippulse import schemas
+from clippulse.operators.sampling import sample_fixed, sample_per_key, with_group_size
+from clippulse.reports.audits import profile_by_sample
 from clippulse.settings import DEFAULTS
-from clippulse.sources import schemas
 from clippulse.sources.archive import load
 from clippulse.sources.samples import SampleStore, export_head
-from clippulse.sources.scratch import scratch_folder
+from clippulse.support.scratch import scratch_folder
 
 FIXED_SAMPLE_SIZE = 64
 
@@ -20,17 +19,16 @@ FIXED_SAMPLE_SIZE = 64
 def export_bronze_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export any 100 rows of bronze as JSON, and read them back."""
     folder = f"{scratch_folder(spark)}/export"
-    export_head(load(spark, data_dir, "bronze_posts"), folder)
+    export_head(load(spark, data_dir, "bronze_posts"), folder, mode="overwrite")
     return spark.read.json(folder, schemas.BRONZE)
 
 
 def sample_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a uniform sample of up to 50 posts per video, and read it back."""
     posts, key = load(spark, data_dir, "posts"), DEFAULTS.sample_key
-    sizes = posts.groupBy(key).agg(F.count("*").alias("video_rows"))
     drawn = sample_per_key(posts, key, DEFAULTS.sample_size, DEFAULTS.seed)
     columns = (key, "slot", "video_rows", *posts.drop(key).columns)
-    sample = join_per_key(drawn, sizes, [key]).select(*columns)
+    sample = with_group_size(drawn, posts, key, "video_rows").select(*columns)
     store = SampleStore(spark, scratch_folder(spark), key)
     store.append(sample)
     return store.read(sample.schema)

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clippulse.jobs.silver import backfill, stored_windows
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.windows import flatten_window, sliding_metrics
-from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, run_replay, warehouse_reading
-from clippulse.plans.sql_parts import DELIVERED_POSTS, FIRST_COPIES, SLIDING_METRICS, WINDOWS
+from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, restore, run_replay
+from clippulse.plans.sql_parts import (
+    DELIVERED_POSTS,
+    FIRST_COPIES,
+    FIRST_STORED_COPIES,
+    SLIDING_METRICS,
+    WINDOWS,
+)
 from clippulse.sources.archive import load
 from clippulse.streaming.posts import start_silver
 from clippulse.warehouse import Warehouse
@@ -60,17 +66,13 @@ WINDOW_METRICS_EXACT_SQL = f"WITH counted AS ({FIRST_COPIES}) {SLIDING_METRICS}"
 
 def silver_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the windows recomputed from bronze were upserted into it."""
-    warehouse = warehouse_reading(spark, data_dir, "bronze")
-    warehouse.silver.overwrite(load(spark, data_dir, "window_metrics"))
+    warehouse = restore(spark, data_dir, "bronze", "silver")
     backfill(warehouse)
     return stored_windows(warehouse.silver)
 
 
 SILVER_BACKFILL_UPSERT_SQL = f"""
-WITH counted AS (
-    SELECT *, ts // 1000 AS second FROM bronze_posts WHERE post_id IS NOT NULL AND lang = 'en'
-    QUALIFY row_number() OVER (
-        PARTITION BY post_id ORDER BY ingest_date, ts, video_id, author_id) = 1),
+WITH counted AS ({FIRST_STORED_COPIES}),
 fresh AS ({SLIDING_METRICS})
 FROM ({WINDOWS}) AS stored ANTI JOIN fresh
   ON stored.window_start = fresh.window_start AND stored.window_end = fresh.window_end

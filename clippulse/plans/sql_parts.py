@@ -7,6 +7,14 @@ FIRST_COPIES = """
     QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY landed_at, ts, video_id, author_id) = 1
 """
 
+# The same of each post in bronze.
+FIRST_STORED_COPIES = """
+    SELECT *, ts // 1000 AS second FROM bronze_posts
+    WHERE post_id IS NOT NULL AND lang = 'en'
+    QUALIFY row_number() OVER (
+        PARTITION BY post_id ORDER BY ingest_date, ts, video_id, author_id) = 1
+"""
+
 # Exact sliding-window metrics of a relation `counted` with `video_id`, `author_id` and `second`.
 SLIDING_METRICS = """
     SELECT make_timestamp(start * 1000000) AS window_start,

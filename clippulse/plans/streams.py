@@ -4,13 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.plans.inputs import (
-    DELIVERY_CUTS,
-    replay_lines,
-    replay_posts,
-    run_replay,
-    warehouse_reading,
-)
+from clippulse.plans.inputs import DELIVERY_CUTS, replay_lines, replay_posts, restore, run_replay
 from clippulse.plans.sql_parts import DELIVERED_POSTS, LINE_POSTS, MEASURED_RESULTS, WINDOWS
 from clippulse.sources.archive import load
 from clippulse.sources.replay import Replay
@@ -50,9 +44,9 @@ def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_posts(spark, data_dir, DELIVERY_CUTS)
     warehouse = Warehouse.scratch(spark, landing=replay.folder)
     run_replay(replay, lambda: posts.start_late_posts(warehouse), runs=(2, 1))
-    lateness = "unix_seconds(watermark) - unix_seconds(event_time) AS seconds_late"
-    late = warehouse.table(posts.LATE_POSTS).read()
-    return late.selectExpr("delivery", "post_id", "video_id", "event_time", "watermark", lateness)
+    return posts.late_posts(warehouse).select(
+        "delivery", "post_id", "video_id", "event_time", "watermark", "seconds_late"
+    )
 
 
 STREAM_LATE_POSTS_SQL = f"""
@@ -109,7 +103,7 @@ def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per video whose running engagement reaches the snapshot's top-tenth cut."""
     windows = load(spark, data_dir, "window_metrics")
     replay = Replay.by_time(windows, "time_window.end", DELIVERY_CUTS, file_format="parquet")
-    warehouse = warehouse_reading(spark, data_dir, "features")
+    warehouse = restore(spark, data_dir, "features")
     run_replay(
         replay, lambda: scores.start_breakout_alerts(warehouse, replay.stream()), runs=(2, 1)
     )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clippulse.jobs import summaries
 from clippulse.jobs.bronze import recent_posts
-from clippulse.operators.membership import with_presence
-from clippulse.plans.inputs import warehouse_reading
+from clippulse.operators.bloom import BloomFilter
+from clippulse.plans.inputs import restore
+from clippulse.reports.audits import screening_errors
 from clippulse.reports.dashboard import known_videos, look_up_in_filter
 from clippulse.sources.archive import AS_OF, load
 from clippulse.warehouse import Warehouse
@@ -16,11 +16,9 @@ from clippulse.warehouse import Warehouse
 
 def drop_seen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the posts with a filter of last week's bronze, and audit its answer for each id."""
-    warehouse, posts = warehouse_reading(spark, data_dir, "bronze"), load(spark, data_dir, "posts")
+    warehouse, posts = restore(spark, data_dir, "bronze"), load(spark, data_dir, "posts")
     seen = summaries.screen_posts(warehouse, posts, AS_OF.date())
-    ids = posts.where("post_id IS NOT NULL").groupBy("post_id").agg(F.count("*").alias("copies"))
-    recent = recent_posts(load(spark, data_dir, "bronze_posts"), AS_OF.date())
-    return seen.probe(with_presence(ids, recent, "post_id", "seen"), "post_id", "maybe_seen")
+    return screening_errors(posts, recent_posts(warehouse.bronze.read(), AS_OF.date()), seen)
 
 
 def lookup_videos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +26,20 @@ def lookup_videos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = load(spark, data_dir, "window_metrics")
     known = known_videos(silver, load(spark, data_dir, "video_features"), AS_OF.date())
     table = Warehouse.scratch(spark).table("known_video_filter")
-    stored = summaries.store_filter(table, known.ids, "video_id")
+    stored = summaries.store_filter(table, BloomFilter.build(known.ids, "video_id"))
     return look_up_in_filter(load(spark, data_dir, "lookup_requests"), known.origin, stored)
 
 
 def daily_filters_locate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of bronze that may hold each landed post, by one stored filter per day."""
-    warehouse = warehouse_reading(spark, data_dir, "bronze")
+    warehouse = restore(spark, data_dir, "bronze")
     summaries.update_daily_filters(warehouse)
     return summaries.locate_posts(warehouse, load(spark, data_dir, "posts"))
 
 
 def rolling_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's authors over a rolling week and to date, from stored daily sketches."""
-    warehouse = warehouse_reading(spark, data_dir, "bronze")
+    warehouse = restore(spark, data_dir, "bronze")
     summaries.update_author_sketches(warehouse)
     return summaries.rolling_authors(warehouse)
 

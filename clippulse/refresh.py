@@ -13,7 +13,8 @@ from clippulse.jobs.bronze import ingest
 from clippulse.jobs.gold import rebuild_features
 from clippulse.jobs.predictions import append_scores
 from clippulse.jobs.training import train_and_select
-from clippulse.models.classifiers import CANDIDATES, Candidate, SingleClass
+from clippulse.models.classifiers import CANDIDATES, Candidate
+from clippulse.models.examples import SingleClass
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.streaming.posts import start_silver
 from clippulse.streaming.runtime import StreamJob
@@ -94,7 +95,7 @@ def _serve(
         return 0, ()
     rebuild_features(warehouse, settings, until=until)
     front = _front(warehouse, candidates) if candidates else ()
-    return append_scores(warehouse, now, settings), front
+    return append_scores(warehouse, now, settings).row_count, front
 
 
 def _front(warehouse: Warehouse, candidates: Sequence[Candidate]) -> tuple[str, ...]:

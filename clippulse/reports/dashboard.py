@@ -16,8 +16,9 @@ from clippulse.operators.membership import with_presence
 from clippulse.operators.quantiles import approx_quantile
 from clippulse.operators.ranking import least_row, top_rows
 from clippulse.operators.substring import containing, join_contained
+from clippulse.operators.windows import ending_from
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 TABLE_ROWS = 200
@@ -62,10 +63,7 @@ def newest_scores(predictions: DataFrame, search: str = "", count: int = TABLE_R
 
 def recent_windows(silver: DataFrame, day: date, days: int = DEFAULTS.lookback_days) -> DataFrame:
     """The windows that end at or after midnight ``days`` days before ``day``."""
-    first_day = day - timedelta(days=days)
-    if "window_date" in silver.columns:
-        silver = silver.where(F.col("window_date") >= F.lit(first_day))
-    return silver.where(F.col("time_window.end") >= F.lit(midnight(first_day)))
+    return ending_from(silver, midnight(day - timedelta(days=days)))
 
 
 def active_videos(silver: DataFrame, day: date, days: int = DEFAULTS.lookback_days) -> DataFrame:
@@ -85,6 +83,10 @@ class KnownVideos:
     origin: str
     ids: DataFrame
 
+    def contains(self, video_id: str) -> bool:
+        """Whether exactly this id is known."""
+        return not self.ids.where(F.col("video_id") == video_id).isEmpty()
+
 
 def known_videos(
     silver: DataFrame, features: DataFrame, day: date, days: int = DEFAULTS.lookback_days

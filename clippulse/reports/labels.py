@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.measures import at_or_above, engagement_score
-from clippulse.jobs.gold import join_authors, unique_authors, window_totals
 from clippulse.operators.cleaning import first_copies
-from clippulse.operators.distribution import cumulative_counts
+from clippulse.operators.distribution import cumulative_counts, is_quantile
+from clippulse.operators.features import join_authors, unique_authors, window_totals
 from clippulse.operators.joins import join_per_key
 from clippulse.operators.quantiles import count_quantile_by, exact_quantile
 from clippulse.reports.trends import daily_activity
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 
 
 def label_videos(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +29,7 @@ def label_videos(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         first_copies(landed, language=settings.language)
         .where("ts IS NOT NULL")
         .groupBy("video_id")
-        .agg(F.expr(f"count(*) * {windows_per_post} AS engagement"))
+        .agg((F.count("*") * windows_per_post).alias("engagement"))
     )
     authors = unique_authors(landed, exact=True).withColumnRenamed("uniq_authors_est", "authors")
     videos = materialize(join_authors(engagement, authors))
@@ -74,12 +72,10 @@ def label_movements(
 
 def engagement_distribution(features: DataFrame, quantile: float = DEFAULTS.quantile) -> DataFrame:
     """The exact cumulative distribution of engagement; ``is_cut`` marks the quantile's value."""
-    rank = F.ceil(F.col("total_count") * F.lit(Decimal(str(quantile))))
-    ranks_covered = (F.expr("running_count - count + 1"), F.col("running_count"))
     return cumulative_counts(features, "engagement_24h").select(
         "engagement_24h",
         F.expr("count AS videos"),
         F.expr("running_count AS videos_at_or_below"),
         F.expr("running_count / total_count AS cdf"),
-        rank.between(*ranks_covered).alias("is_cut"),
+        is_quantile(quantile).alias("is_cut"),
     )

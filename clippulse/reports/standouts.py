@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from clippulse.operators.skyline import skyline
 from clippulse.reports.trends import daily_activity
 from clippulse.settings import DEFAULTS
-from clippulse.sources.scratch import materialize
+from clippulse.support.scratch import materialize
 
 
 def extreme_videos(features: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clippulse.functions.clock import seconds, utc_date, utc_hour
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.ranking import top_per_group, top_rows
+from clippulse.operators.windows import ending_from
 from clippulse.settings import DEFAULTS
 
 _DAY = timedelta(days=1)
@@ -29,10 +30,12 @@ def disjoint_counts(
     return window_counts(silver).where(tiles).where(F.col("window_end") <= F.lit(now))
 
 
-def posts_by_horizon(silver: DataFrame, now: datetime) -> DataFrame:
+def posts_by_horizon(
+    silver: DataFrame, now: datetime, window_size: timedelta = DEFAULTS.window_size
+) -> DataFrame:
     """Each video's true post counts: ``posts_24h``, ``posts_7d`` and ``posts_total``."""
     return (
-        disjoint_counts(silver, now)
+        disjoint_counts(silver, now, window_size)
         .groupBy("video_id")
         .agg(
             _posts_between(now - _DAY, now).alias("posts_24h"),
@@ -43,12 +46,16 @@ def posts_by_horizon(silver: DataFrame, now: datetime) -> DataFrame:
 
 
 def fastest_growing(
-    silver: DataFrame, now: datetime, count: int = 200, period: timedelta = _DAY
+    silver: DataFrame,
+    now: datetime,
+    count: int = 200,
+    period: timedelta = _DAY,
+    window_size: timedelta = DEFAULTS.window_size,
 ) -> DataFrame:
     """The videos whose posts grew most, relatively, from the previous period to the latest."""
     growth = (
-        disjoint_counts(silver, now)
-        .where(F.isnotnull("video_id") & (F.col("window_end") > F.lit(now - 2 * period)))
+        disjoint_counts(ending_from(silver, now - 2 * period), now, window_size)
+        .where("video_id IS NOT NULL")
         .groupBy("video_id")
         .agg(
             _posts_between(now - period, now).alias("current_posts"),

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.sources import schemas
+from clippulse import schemas
 
 # The moment that plans take as "now", so that their results do not depend on when they are run.
 AS_OF = datetime(2025, 3, 20, 12, tzinfo=timezone.utc)

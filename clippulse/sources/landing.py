@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clippulse.functions import json_lines
-from clippulse.sources.folder import Folder
-from clippulse.sources.schemas import POST_FIELDS
-from clippulse.sources.scratch import materialize
+from clippulse.schemas import POST_FIELDS
+from clippulse.support.folder import Folder
+from clippulse.support.scratch import materialize
 
 # Nulls are spelt out and timestamps keep their microseconds, so that rows read back unchanged.
 JSON_WRITE_OPTIONS = {
@@ -22,11 +22,10 @@ JSON_WRITE_OPTIONS = {
 LINE_ORDER = ("file", "split_start", "line_index")
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-_FILLED = r"startswith(value, '{') OR value RLIKE r'\S'"
 _ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS split_start")
 
 
-def write_records(records: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_records(records: DataFrame, folder: str, mode: str = "error") -> None:
     """Write rows as UTF-8 JSON lines, one object per row with every column named."""
     records.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
 
@@ -38,13 +37,17 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the posts in a folder with the declared post schema; see ``parse_posts``."""
-    return parse_posts(filled_lines(spark, folder))
+    """Read the files that are there now with the declared post schema; see ``parse_posts``."""
+    return parse_posts(_filled(spark.read.options(**_TEXT_OPTIONS).text(folder)))
 
 
-def filled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``value`` of each line that is more than white space, in the files that are there now."""
-    return spark.read.options(**_TEXT_OPTIONS).text(folder).where(_FILLED)
+def read_landed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_posts``, with the time at which each post landed.
+
+    ``landed_at`` is the field of that name if the fetcher wrote one, else the time of the file.
+    """
+    lines = spark.read.options(**_TEXT_OPTIONS).text(folder)
+    return _landed_posts(lines, POST_FIELDS).select(*POST_FIELDS, "landed_at")
 
 
 def stream_posts(
@@ -55,18 +58,13 @@ def stream_posts(
 ) -> DataFrame:
     """Watch a folder for new files and parse the wanted post ``fields``.
 
-    Each row also tells its ``file`` and ``split_start``, and when it landed: ``landed_at`` is the
-    field of that name if the fetcher wrote one, and otherwise the time of the file.
+    Each row also tells its ``landed_at``, its ``file`` and its ``split_start``.
     """
     Folder(spark, folder).create()
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    file_time = "_metadata.file_modification_time AS file_time"
-    lines = reader.text(folder).selectExpr("value", *_ORIGIN, file_time).where(_FILLED)
-    landed_at = F.expr("coalesce(try_cast(landed_at AS timestamp), file_time)")
-    posts = parse_posts(lines, [*fields, "landed_at"])
-    return posts.withColumn("landed_at", landed_at).drop("file_time")
+    return _landed_posts(reader.text(folder), fields)
 
 
 def with_line_order(batch: DataFrame) -> DataFrame:
@@ -109,3 +107,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(shifts, ["file", "split_start"]).selectExpr(
         "file AS file_id", "line_index + shift AS line_no", "line"
     )
+
+
+def _filled(lines: DataFrame) -> DataFrame:
+    """The lines that are more than white space. The first test spares most of them the second."""
+    return lines.where(F.col("value").startswith("{") | F.col("value").rlike(r"\S"))
+
+
+def _landed_posts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    placed = lines.selectExpr("value", *_ORIGIN, "_metadata.file_modification_time AS file_time")
+    posts = parse_posts(_filled(placed), [*fields, "landed_at"])
+    landed_at = F.coalesce(F.col("landed_at").try_cast("timestamp"), F.col("file_time"))
+    return posts.withColumn("landed_at", landed_at).drop("file_time")

@@ -1,0 +1,81 @@
+"""The small JSON file that says which folders make up a table."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
+
+from pyspark.sql.types import StructType
+
+from clippulse.support.folder import Folder
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table. Version 0 stands for a table that does not exist yet."""
+
+    file_format: str
+    partition_by: list[str]
+    version: int = 0
+    columns: list[dict] = field(default_factory=list)
+    # The folders that jobs wrote, relative to the table's data folder.
+    folders: list[str] = field(default_factory=list)
+    # The files that the table started from, and those of their dates that no longer count.
+    base: str | None = None
+    base_gaps: list[str] = field(default_factory=list)
+    marks: dict[str, Any] = field(default_factory=dict)
+    token: str = ""
+
+    @property
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson({"fields": self.columns})
+
+    def emptied(self) -> Manifest:
+        """The same table without rows or columns."""
+        return replace(self, columns=[], folders=[], base=None, base_gaps=[])
+
+    def with_columns(self, written: StructType) -> Manifest:
+        """Add the columns that are new. A column that is already there must keep its type."""
+        schema = self.schema
+        for column in written.toNullable():
+            if column.name not in schema.names:
+                schema.add(column.name, column.dataType)
+            elif column.simpleString() != (stored := schema[column.name].simpleString()):
+                raise TypeError(f"cannot write {column.simpleString()} to the column {stored}")
+        return replace(self, columns=schema.jsonValue()["fields"])
+
+    def with_folder(self, folder: str, written: StructType) -> Manifest:
+        """Add a folder of rows that have the columns ``written``."""
+        return replace(self.with_columns(written), folders=[*self.folders, folder])
+
+
+def latest_manifest(table: Folder, known: Manifest) -> Manifest:
+    """The newest version, looked for in doubling steps so that a long history is never listed."""
+    version, step = known.version, 1
+    while step:
+        if table.exists(_folder_of(version + step)):
+            version, step = version + step, step * 2
+        else:
+            step //= 2
+    return _load(table, version) if version > known.version else known
+
+
+def publish_manifest(table: Folder, changed: Manifest) -> bool:
+    """Store ``changed`` as the version after its own. False if another writer got there first."""
+    manifest = replace(changed, version=changed.version + 1, token=uuid.uuid4().hex)
+    draft = f"_versions/draft-{manifest.token}"
+    table.write_text(f"{draft}/manifest.json", json.dumps(asdict(manifest)))
+    # Renaming onto an existing folder moves the draft inside it, so the first writer's file stays.
+    table.rename(draft, _folder_of(manifest.version))
+    return _load(table, manifest.version).token == manifest.token
+
+
+def _load(table: Folder, version: int) -> Manifest:
+    return Manifest(**json.loads(table.read_text(f"{_folder_of(version)}/manifest.json")))
+
+
+def _folder_of(version: int) -> str:
+    return f"_versions/{version:010d}"

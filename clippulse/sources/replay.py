@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.sources.folder import Folder, TemporaryFolder
 from clippulse.sources.landing import JSON_WRITE_OPTIONS
-from clippulse.sources.scratch import shared_folder
+from clippulse.support.folder import Folder, TemporaryFolder
+from clippulse.support.scratch import shared_folder
 
 _DELIVERY = "delivery"
 

@@ -31,9 +31,8 @@ class SampleStore:
 
     def append(self, sample: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows, under further folders for ``partition_by``."""
-        folders = [*partition_by, _BUCKET]
         bucketed = sample.withColumn(_BUCKET, self._bucket(F.col(self.key)))
-        writer = bucketed.hint("rebalance", *folders).write.partitionBy(*folders)
+        writer = bucketed.write.partitionBy(*partition_by, _BUCKET)
         writer.options(**JSON_WRITE_OPTIONS).json(self.folder, mode="append")
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -59,10 +58,13 @@ def export_head(
     folder: str,
     count: int = 100,
     file_format: str = "json",
-    mode: str = "overwrite",
+    mode: str = "error",
     order_by: Sequence[Column | str] = (),
 ) -> None:
-    """Save ``count`` rows: the first by ``order_by``, or else whichever are cheapest to reach."""
+    """Save ``count`` rows: the first by ``order_by``, or else whichever are cheapest to reach.
+
+    ``mode`` is Spark's save mode; ``"overwrite"`` replaces an earlier export.
+    """
     head = (rows.orderBy(*order_by) if order_by else rows).limit(count)
     if count <= _FETCHED_ROWS:
         # A limit under a write starts a task for every input split; a fetch stops at enough rows.

@@ -1,28 +1,30 @@
 """Parquet tables whose writes show all at once or not at all.
 
 Spark's own file writes can leave half a result behind, and cannot replace a table that they read.
-So every write goes to a new folder, and then one small commit file says which folders make up the
-table::
+So a job writes to a new folder, and then publishes a manifest that lists the table's folders::
 
     bronze/_data/write=5f0c.../ingest_date=2025-03-20/source=mock_api/part-00000.parquet
-    bronze/_commits/0000000007/commit.json
+    bronze/_versions/0000000007/manifest.json
 
 Nothing is ever deleted, so a reader keeps a consistent view while others write.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from clippulse.sources.folder import Folder
-from clippulse.sources.literals import literal_frame
+from clippulse.sources.manifest import Manifest, latest_manifest, publish_manifest
+from clippulse.support.folder import Folder
+from clippulse.support.literals import literal_frame
 
 _STREAMED = "write=stream-"
 
@@ -37,7 +39,7 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class StreamBatch:
-    """A micro-batch of a streaming query. A table accepts each only once."""
+    """A numbered batch of one writer, such as a streaming query. A table takes each only once."""
 
     stream: str
     number: int
@@ -53,30 +55,20 @@ class Write:
 
     def read(self) -> DataFrame:
         """The rows of this write alone."""
-        return self.table._scan([self.folder], self.schema)
+        return self.table.read_folders([self.folder], self.schema)
 
-    def count(self) -> int:
+    @cached_property
+    def row_count(self) -> int:
         """How many rows were written. Parquet footers tell, so nothing is computed again."""
         return self.read().count()
 
 
-@dataclass(frozen=True)
-class _Commit:
-    file_format: str
-    partition_by: list[str]
-    version: int = 0
-    fields: list[dict] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, Any] = field(default_factory=dict)
-    token: str = ""
-
-
 class Table:
     """A stored table. ``partition_by`` and ``file_format`` apply when it is created.
 
     ``generated`` columns are computed from the others on every write. Marks are small named values,
-    such as a watermark, committed together with the rows. A path that holds plain files from
-    another tool can be read too; the first change copies them in.
+    such as a watermark, that are committed together with the rows. If the path holds plain files
+    from another tool, they are the table's first rows.
     """
 
     def __init__(
@@ -91,7 +83,7 @@ class Table:
         self.path = path.rstrip("/")
         self._folder = Folder(spark, path)
         self._generated = dict(generated or {})
-        self._seen = _Commit(file_format, list(partition_by))
+        self._known = Manifest(file_format, list(partition_by))
 
     def exists(self) -> bool:
         """Whether there is anything to read. A write that was never committed does not count."""
@@ -99,58 +91,69 @@ class Table:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return self._head().version
+        return self._latest().version
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The last committed value of a mark."""
-        return self._head().marks.get(name, default)
+        return self._latest().marks.get(name, default)
 
     def holds(self, batch: StreamBatch) -> bool:
-        """Whether the micro-batch has been committed."""
+        """Whether the batch has been committed."""
         return self.mark(batch.stream, -1) >= batch.number
 
     def read(self) -> DataFrame:
         """The table as it is now, with nulls where older rows lack a newer column."""
-        head = self._head()
-        if head.version:
-            return self._scan(head.folders, StructType.fromJson({"fields": head.fields}))
-        if self._has_plain_files():
-            return self.spark.read.load(self.path, head.file_format, mergeSchema=True)
-        raise NoDataYet(f"there is no data yet in {self.path}")
+        manifest = self._content()
+        if not manifest.columns:
+            raise NoDataYet(f"there is no data yet in {self.path}")
+        parts = [self._read_base(manifest)] if manifest.base else []
+        if manifest.folders or not parts:
+            parts.append(self.read_folders(manifest.folders, manifest.schema))
+        return reduce(DataFrame.unionByName, parts)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if it does not exist yet."""
         return self.read() if self.exists() else literal_frame(self.spark, [], schema)
 
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's data folders, committed or not."""
+        if not folders:
+            return literal_frame(self.spark, [], schema)
+        data = f"{self.path}/_data"
+        paths = [f"{data}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, self._known.file_format, schema, basePath=data)
+        # Folder names cannot tell an empty string from null; text partition values are never null.
+        tags = [name for name in self._known.partition_by if schema[name].dataType == StringType()]
+        return (rows.fillna("", tags) if tags else rows).select(*schema.names)
+
     def follow(self, schema: StructType | str) -> DataFrame:
-        """A stream of the rows that streaming jobs write to the table, each of them once."""
-        reader = self.spark.readStream.format(self._head().file_format).schema(schema)
+        """A stream of the rows that are written as part of a ``StreamBatch``, each of them once."""
+        reader = self.spark.readStream.format(self._latest().file_format).schema(schema)
         return reader.load(f"{self.path}/_data/{_STREAMED}*", recursiveFileLookup=True)
 
+    def start_from(self, files: str, schema: StructType | str) -> None:
+        """Create the table with existing files as its first rows. They are only ever read."""
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        base = Folder(self.spark, files).full_path()
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        self._commit(lambda empty: replace(empty.with_columns(columns), base=base), if_version=0)
+
     def stage(self, rows: DataFrame, cluster: bool = True) -> Write:
         """Write rows where no reader sees them yet.
 
         ``cluster`` first gathers each partition's rows, splitting large partitions, so that tasks
         do not each write a sliver of every partition. Rows of a single partition can do without.
         """
-        head = self._head()
-        if self._generated:
-            rows = rows.withColumns(self._generated)
-        if cluster and head.partition_by:
-            rows = rows.hint("rebalance", *head.partition_by)
+        manifest, rows = self._latest(), self._with_generated(rows)
+        if cluster and manifest.partition_by:
+            rows = rows.hint("rebalance", *manifest.partition_by)
         folder = f"write={uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*head.partition_by)
-        writer.save(f"{self.path}/_data/{folder}", head.file_format)
+        writer = rows.write.partitionBy(*manifest.partition_by)
+        writer.save(f"{self.path}/_data/{folder}", manifest.file_format)
         return Write(self, folder, rows.schema)
 
-    def append(self, rows: DataFrame | Write, *, batch: StreamBatch | None = None) -> Write:
-        """Add rows, which may bring new columns."""
-        self.adopt_plain_files()
-        staged = self._staged(rows, batch)
-        self._commit(lambda head: _with_rows(head, head.folders, staged), batch)
-        return staged
-
-    def overwrite(
+    def append(
         self,
         rows: DataFrame | Write,
         *,
@@ -158,36 +161,42 @@ class Table:
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
     ) -> Write:
-        """Replace all rows. ``rows`` may read this table.
+        """Add rows, which may bring new columns.
 
-        With ``if_version``, fail instead of undoing what someone else committed since.
+        With ``if_version``, raise ``ConcurrentWrite`` if someone else has committed since.
         """
-        staged = self._staged(rows, batch)
-
-        def change(head: _Commit) -> _Commit:
-            emptied = replace(head, fields=[], marks={**head.marks, **(marks or {})})
-            return _with_rows(emptied, [], staged)
-
-        self._commit(change, batch, if_version)
-        return staged
-
-    def replace_partitions(self, rows: DataFrame, *, if_version: int | None = None) -> Write:
-        """Replace the values of the first partition column that ``rows`` has; keep the others."""
-        self.adopt_plain_files()
-        staged = self.stage(rows)
-        replaced = set(self._partitions(staged.folder))
-
-        def change(head: _Commit) -> _Commit:
-            return _with_rows(head, self._without(head, lambda value: value in replaced), staged)
+        new = self._staged(rows, batch)
+        self._commit(lambda old: old.with_folder(new.folder, new.schema), batch, marks, if_version)
+        return new
 
-        self._commit(change, if_version=if_version)
-        return staged
-
-    def drop_partitions(self, unwanted: Callable[[str], bool]) -> None:
-        """Take out the values of the first partition column whose text ``unwanted`` accepts."""
-        self.adopt_plain_files()
-        if self.exists():
-            self._commit(lambda head: replace(head, folders=self._without(head, unwanted)))
+    def overwrite(
+        self,
+        rows: DataFrame | Write,
+        *,
+        batch: StreamBatch | None = None,
+        marks: Mapping[str, Any] | None = None,
+        if_version: int | None = None,
+    ) -> Write:
+        """Replace all rows; otherwise like ``append``. ``rows`` may read this table."""
+        new = self._staged(rows, batch)
+        self._commit(
+            lambda old: old.emptied().with_folder(new.folder, new.schema), batch, marks, if_version
+        )
+        return new
+
+    def replace_dates(self, rows: DataFrame, *, if_version: int | None = None) -> Write:
+        """In a table partitioned first by a date, replace the dates that ``rows`` has."""
+        new = self.stage(rows)
+        days = set(self._date_folders(new.folder))
+        self._commit(
+            lambda old: self._without(old, days).with_folder(new.folder, new.schema),
+            if_version=if_version,
+        )
+        return new
+
+    def drop_dates(self, days: Collection[date]) -> None:
+        """In a table partitioned first by a date, take out these dates."""
+        self._commit(lambda old: self._without(old, {day.isoformat() for day in days}))
 
     def consolidate(self) -> None:
         """Rewrite a table that many small appends have built up as a single write."""
@@ -195,11 +204,6 @@ class Table:
         if self.write_count() > 1:
             self.overwrite(self.read(), if_version=version)
 
-    def adopt_plain_files(self) -> None:
-        """Make plain files at the path the table's first commit. The files themselves stay."""
-        if self.version() == 0 and self._has_plain_files():
-            self.overwrite(self.read(), if_version=0)
-
     def write_count(self) -> int:
         """How many separate writes a read has to combine."""
         return len(self._writes_in_use())
@@ -209,24 +213,37 @@ class Table:
         unused = set(self._folder.names("_data")) - self._writes_in_use()
         return [f"{self.path}/_data/{folder}" for folder in sorted(unused)]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        data = f"{self.path}/_data"
-        paths = [f"{data}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self._seen.file_format, schema, basePath=data)
-        # Folder names cannot tell an empty string from null; partition values are never null.
-        tags = [name for name in self._seen.partition_by if schema[name].dataType == StringType()]
-        return (rows.fillna("", tags) if tags else rows).select(*schema.names)
+    def _latest(self) -> Manifest:
+        self._known = manifest = latest_manifest(self._folder, self._known)
+        return manifest
 
-    def _writes_in_use(self) -> set[str]:
-        return {folder.split("/")[0] for folder in self._head().folders}
+    def _content(self) -> Manifest:
+        """The latest manifest or, before the first, one for the plain files at the path."""
+        manifest = self._latest()
+        if manifest.version or not self._has_plain_files():
+            return manifest
+        plain = self.spark.read.load(self.path, manifest.file_format, mergeSchema=True)
+        return replace(manifest.with_columns(plain.schema), base=self.path)
 
     def _has_plain_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self._folder.names())
 
+    def _read_base(self, manifest: Manifest) -> DataFrame:
+        stored = self.spark.read.load(manifest.base, manifest.file_format, manifest.schema)
+        rows = self._with_generated(stored.select(*manifest.schema.names))
+        if not manifest.base_gaps:
+            return rows
+        day = F.col(manifest.partition_by[0])
+        return rows.where(day.isNull() | ~day.cast("string").isin(manifest.base_gaps))
+
+    def _with_generated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._generated) if self._generated else rows
+
+    def _writes_in_use(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self._latest().folders}
+
     def _staged(self, rows: DataFrame | Write, batch: StreamBatch | None) -> Write:
-        """Stage rows. A micro-batch gets a fixed folder, so followers never see it twice."""
+        """Stage rows. A batch gets a folder of a fixed name, so followers never see it twice."""
         staged = rows if isinstance(rows, Write) else self.stage(rows)
         if batch is None:
             return staged
@@ -235,74 +252,37 @@ class Table:
             self._folder.rename(f"_data/{staged.folder}", f"_data/{folder}")
         return replace(staged, folder=folder)
 
-    def _partitions(self, folder: str) -> dict[str, str]:
-        """The folder of each first-level partition value in a write, or in one part of a write."""
-        if not self._seen.partition_by:
+    def _date_folders(self, folder: str) -> dict[str, str]:
+        """The folder of each date in a write, or in what is left of one."""
+        if not self._known.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         write, _, part = folder.partition("/")
         parts = [part] if part else self._folder.names(f"_data/{write}")
         return {name.partition("=")[2]: f"{write}/{name}" for name in parts if "=" in name}
 
-    def _without(self, head: _Commit, unwanted: Callable[[str], bool]) -> list[str]:
+    def _without(self, manifest: Manifest, days: set[str]) -> Manifest:
         folders = []
-        for folder in head.folders:
-            partitions = self._partitions(folder)
-            kept = [path for value, path in partitions.items() if not unwanted(value)]
-            folders += [folder] if kept and len(kept) == len(partitions) else kept
-        return folders
-
-    def _head(self) -> _Commit:
-        """The newest commit, found in doubling steps so that a long history is never listed."""
-        head = self._seen
-        version, step = head.version, 1
-        while step:
-            if self._folder.exists(_commit_folder(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version > head.version:
-            self._seen = head = self._load(version)
-        return head
-
-    def _load(self, version: int) -> _Commit:
-        text = self._folder.read_text(f"{_commit_folder(version)}/commit.json")
-        return _Commit(**json.loads(text))
+        for folder in manifest.folders:
+            by_date = self._date_folders(folder)
+            kept = [path for day, path in by_date.items() if day not in days]
+            folders += [folder] if kept and len(kept) == len(by_date) else kept
+        gaps = sorted({*manifest.base_gaps, *days}) if manifest.base else []
+        return replace(manifest, folders=folders, base_gaps=gaps)
 
     def _commit(
         self,
-        change: Callable[[_Commit], _Commit],
+        change: Callable[[Manifest], Manifest],
         batch: StreamBatch | None = None,
+        marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
     ) -> None:
-        """Publish the next version. Of two writers one gets the name; the other tries again."""
+        """Publish the next version. Of two writers one gets there first; the other tries again."""
+        new_marks = dict(marks or {}) | ({batch.stream: batch.number} if batch else {})
         while True:
-            head = self._head()
+            old = self._content()
             if batch and self.holds(batch):
                 return
-            if if_version not in (None, head.version):
-                raise ConcurrentWrite(f"{self.path} changed while it was being rewritten")
-            commit = replace(change(head), version=head.version + 1, token=uuid.uuid4().hex)
-            if batch:
-                commit = replace(commit, marks={**commit.marks, batch.stream: batch.number})
-            draft = f"_commits/draft-{commit.token}"
-            self._folder.write_text(f"{draft}/commit.json", json.dumps(asdict(commit)))
-            self._folder.rename(draft, _commit_folder(commit.version))
-            if self._load(commit.version).token == commit.token:
-                self._seen = commit
+            if if_version not in (None, old.version):
+                raise ConcurrentWrite(f"{self.path} was changed by another job; run this one again")
+            if publish_manifest(self._folder, replace(change(old), marks=old.marks | new_marks)):
                 return
-
-
-def _commit_folder(version: int) -> str:
-    return f"_commits/{version:010d}"
-
-
-def _with_rows(head: _Commit, kept: list[str], staged: Write) -> _Commit:
-    """``head`` with the staged rows beside the kept folders, and their new columns at the end."""
-    schema = StructType.fromJson({"fields": head.fields})
-    for column in staged.schema.toNullable():
-        if column.name not in schema.names:
-            schema.add(column.name, column.dataType)
-        elif column.simpleString() != schema[column.name].simpleString():
-            stored = schema[column.name].simpleString()
-            raise TypeError(f"cannot write {column.simpleString()} to the stored column {stored}")
-    return replace(head, fields=schema.jsonValue()["fields"], folders=[*kept, staged.folder])

@@ -12,12 +12,12 @@ from clippulse.jobs.bronze import recent_posts, stamp
 from clippulse.operators.joins import narrow_to_keys
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
+from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import LINE_ORDER, stream_posts, with_line_order
-from clippulse.sources.schemas import POST_FIELDS
-from clippulse.sources.scratch import cached
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.runtime import StreamJob, write_batches
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 

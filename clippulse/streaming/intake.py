@@ -16,21 +16,20 @@ same batches and the same watermarks, and the outcome does not depend on timing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import seconds
-from clippulse.operators.cleaning import TIE_BREAK, clean_posts
+from clippulse.operators.cleaning import TIE_BREAK
 from clippulse.operators.ranking import least_row
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.landing import stream_posts, with_line_order
-from clippulse.sources.schemas import POST_FIELDS
-from clippulse.sources.scratch import cached
-from clippulse.sources.table import StreamBatch, Table
+from clippulse.sources.landing import with_line_order
+from clippulse.sources.table import StreamBatch, Table, Write
+from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, write_batches
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 LANDING_ORDER = ("landed_at", *TIE_BREAK)
@@ -39,18 +38,16 @@ _ADMITTED = (
     "delivery int, post_id string, video_id string, author_id string, event_time timestamp, "
     "newest_copy timestamp"
 )
-_NEWEST = "newest_second"
 
 # Spark's watermark starts at 1970, so posts from unset clocks would be late from the outset. The
 # consumer's clock therefore runs exactly 2,000 years ahead, which leaves dates recognisable.
-_AHEAD = 730_485 * 86_400
+_AHEAD = seconds(timedelta(days=730_485))
 
 
 class Intake:
     """The intake of the streaming job called ``job``.
 
-    A post's first copy is the least by ``order``. Late rows are appended to ``late``, if given. A
-    row without a time is never late, and is admitted unless ``timed_only`` is set.
+    A post's first copy is the least by ``order``. Late rows are appended to ``late``, if given.
     """
 
     def __init__(
@@ -60,26 +57,23 @@ class Intake:
         settings: Settings = DEFAULTS,
         order: Sequence[str] = LANDING_ORDER,
         late: Table | None = None,
-        timed_only: bool = False,
     ) -> None:
-        self._warehouse = warehouse
         self._folder = warehouse.checkpoint(job)
         self._settings = settings
         self._order = order
         self._late = late
-        self._timed_only = timed_only
         self._admitted = Table(warehouse.spark, f"{self._folder}/admitted")
+        self._watermark = Watermark(self._admitted, settings.watermark_delay)
         self._consumer = StreamJob()
 
-    def start(self, consume: Callable[[DataFrame, str], StreamJob] | None = None) -> StreamJob:
-        """Start the intake, and the query that ``consume(posts, checkpoint)`` starts behind it.
+    def start(self, posts: DataFrame, consume: Callable[[DataFrame, str], StreamJob]) -> StreamJob:
+        """Start the intake on cleaned posts, and behind it ``consume(admitted, checkpoint)``.
 
-        The posts have ``delivery`` (from 1), ``post_id``, ``video_id``, ``author_id`` and
+        The admitted posts have ``delivery`` (from 1), ``post_id``, ``video_id``, ``author_id`` and
         ``event_time``, and a watermark on the ``stream_time`` that ``stream_window`` groups by.
         """
-        posts, checkpoint = self._landed_posts(), f"{self._folder}/intake"
-        if consume:
-            self._consumer = consume(self._admitted_posts(), f"{self._folder}/consumer")
+        self._consumer = consume(self._admitted_posts(), f"{self._folder}/consumer")
+        checkpoint = f"{self._folder}/intake"
         try:
             intake = write_batches(posts, self._admitted, self._admit, checkpoint, self._settings)
         except BaseException:
@@ -87,49 +81,39 @@ class Intake:
             raise
         return StreamJob(*intake.queries, *self._consumer.queries)
 
-    def _landed_posts(self) -> DataFrame:
-        fields = [name for name in POST_FIELDS if self._late or name != "text"]
-        spark, folder = self._warehouse.spark, self._warehouse.landing
-        landed = stream_posts(spark, folder, fields, self._settings.max_batch_bytes)
-        posts = clean_posts(landed, self._settings.language)
-        return posts.where("event_time IS NOT NULL") if self._timed_only else posts
-
     def _admit(self, posts: DataFrame, batch: StreamBatch) -> None:
-        newest = self._admitted.mark(_NEWEST)
-        delay = seconds(self._settings.watermark_delay)
-        stamped = with_line_order(posts).withColumns(
-            {
-                "delivery": F.lit(batch.number + 1),
-                "watermark": F.timestamp_seconds(F.lit(newest).cast("bigint") - delay),
-            }
-        )
-        is_late = F.expr("coalesce(event_time <= watermark, false)")
-        with cached(stamped) if self._late else nullcontext():
-            if self._late:
-                columns = ("delivery", *POST_FIELDS, "landed_at", "event_time", "watermark")
-                self._late.append(stamped.where(is_late).select(*columns), batch=batch)
-            staged = self._admitted.stage(self._first_copies(stamped.where(~is_late)))
-        advanced = F.greatest(F.unix_seconds(F.max("newest_copy")), F.lit(newest))
-        marks = {_NEWEST: staged.read().agg(advanced).first()[0]}
+        judged = self._watermark.judge(with_line_order(posts), batch)
+        if self._late is None:
+            staged = self._stage_first_copies(judged)
+        else:
+            with cached(set_late_aside(judged)) as sorted_out:
+                self._late.append(late_rows(sorted_out), batch=batch)
+                staged = self._stage_first_copies(sorted_out)
+        marks = self._watermark.marks_after(staged.read(), "newest_copy")
         if batch.number:
             self._consumer.catch_up()
         self._admitted.overwrite(staged, batch=batch, marks=marks)
 
-    def _first_copies(self, posts: DataFrame) -> DataFrame:
+    def _stage_first_copies(self, judged: DataFrame) -> Write:
         carried = ("video_id", "author_id", "event_time")
         first = least_row(self._order, carried).alias("first")
-        return (
-            posts.groupBy("delivery", "post_id")
+        return self._admitted.stage(
+            judged.where("NOT is_late")
+            .groupBy("delivery", "post_id")
             .agg(first, F.max("event_time").alias("newest_copy"))
             .select("delivery", "post_id", *(f"first.{name}" for name in carried), "newest_copy")
         )
 
     def _admitted_posts(self) -> DataFrame:
-        """Follow the admitted posts. A dropped copy's later time only moves the watermark."""
-        times = F.expr("explode(array_distinct(array(event_time, newest_copy)))")
+        """Follow the admitted posts.
+
+        A dropped copy's later time must still move the watermark. So it passes the watermark as a
+        row of its own, which is filtered out right behind it.
+        """
+        times = F.array_distinct(F.array("event_time", "newest_copy"))
         return (
             self._admitted.follow(_ADMITTED)
-            .withColumn("stream_time", times)
+            .withColumn("stream_time", F.explode(times))
             .withColumn("stream_time", _shifted("stream_time", _AHEAD))
             .withWatermark("stream_time", f"{seconds(self._settings.watermark_delay)} seconds")
             .where(F.col("stream_time").eqNullSafe(_shifted("event_time", _AHEAD)))
@@ -140,7 +124,8 @@ class Intake:
 def stream_window(size: timedelta, slide: timedelta) -> Column:
     """The ``window`` to group admitted posts by: one starts every ``slide`` from the epoch."""
     length, step = seconds(size), seconds(slide)
-    return F.window("stream_time", *(f"{n} seconds" for n in (length, step, _AHEAD % step)))
+    offset = _AHEAD % step
+    return F.window("stream_time", f"{length} seconds", f"{step} seconds", f"{offset} seconds")
 
 
 def event_window() -> Column:
@@ -150,4 +135,4 @@ def event_window() -> Column:
 
 
 def _shifted(instant: str, by_seconds: int) -> Column:
-    return F.expr(f"timestamp_seconds(unix_seconds({instant}) + {by_seconds})")
+    return F.timestamp_seconds(F.unix_seconds(instant) + by_seconds)

@@ -1,4 +1,4 @@
-"""Event-time jobs on the landing folder. Each has its own ``Intake`` and its own progress."""
+"""Event-time jobs on the landing folder. Each keeps its own progress and its own watermark."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.functions.measures import estimate_distinct
+from clippulse.functions.measures import distinct_sketch
+from clippulse.operators.cleaning import clean_posts
 from clippulse.operators.ranking import top_per_group
+from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.landing import LINE_ORDER
+from clippulse.sources.landing import LINE_ORDER, stream_posts
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.intake import Intake, event_window, stream_window
+from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, append_stream, write_batches
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 CLEAN_POSTS = "clean_posts"
@@ -31,21 +35,22 @@ def start_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJ
     def count_windows(posts: DataFrame, checkpoint: str) -> StreamJob:
         windows = (
             posts.dropDuplicates(["post_id"])
-            .groupBy(stream_window(settings.window_size, settings.window_slide), "video_id")
+            .groupBy("video_id", stream_window(settings.window_size, settings.window_slide))
             .agg(
                 F.count("*").alias("post_count"),
-                estimate_distinct("author_id").alias("uniq_users_est"),
+                F.hll_sketch_estimate(distinct_sketch("author_id")).alias("uniq_users_est"),
             )
             .select("video_id", event_window(), "post_count", "uniq_users_est")
         )
         return append_stream(windows, warehouse.silver, checkpoint)
 
     late = warehouse.table(LATE_POSTS) if settings.keep_late else None
-    return Intake(warehouse, "silver", settings, late=late).start(count_windows)
+    landed = _countable_posts(warehouse, settings, with_text=settings.keep_late)
+    return Intake(warehouse, "silver", settings, late=late).start(landed, count_windows)
 
 
 def start_clean_posts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJob:
-    """Append de-duplicated posts to ``CLEAN_POSTS``, in bounded state.
+    """Append de-duplicated posts that have a time to ``CLEAN_POSTS``, in bounded state.
 
     An id is forgotten once the watermark is a full delay past its post, and may then come again.
     """
@@ -54,12 +59,32 @@ def start_clean_posts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> St
         unique = posts.dropDuplicatesWithinWatermark(["post_id"]).drop("stream_time")
         return append_stream(unique, warehouse.table(CLEAN_POSTS), checkpoint)
 
-    return Intake(warehouse, CLEAN_POSTS, settings, timed_only=True).start(emit)
+    timed = _countable_posts(warehouse, settings).where("event_time IS NOT NULL")
+    return Intake(warehouse, CLEAN_POSTS, settings).start(timed, emit)
 
 
 def start_late_posts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJob:
-    """Only collect the late rows in ``LATE_POSTS``, each with the watermark that it missed."""
-    return Intake(warehouse, LATE_POSTS, settings, late=warehouse.table(LATE_POSTS)).start()
+    """Append the late rows to ``LATE_POSTS``, each with the watermark that it missed.
+
+    This is for a silver stream that runs without ``keep_late``; both together store a row twice.
+    """
+    table = warehouse.table(LATE_POSTS)
+    watermark = Watermark(table, settings.watermark_delay)
+
+    def append_late(posts: DataFrame, batch: StreamBatch) -> None:
+        sorted_out = set_late_aside(watermark.judge(posts, batch)).select("event_time", "late_row")
+        with cached(sorted_out):
+            marks = watermark.marks_after(sorted_out, "event_time")
+            table.append(late_rows(sorted_out), batch=batch, marks=marks)
+
+    landed = _countable_posts(warehouse, settings, with_text=True)
+    return write_batches(landed, table, append_late, warehouse.checkpoint(LATE_POSTS), settings)
+
+
+def late_posts(warehouse: Warehouse) -> DataFrame:
+    """The stored late rows, with the ``seconds_late`` by which each missed its watermark."""
+    missed_by = F.unix_seconds("watermark") - F.unix_seconds("event_time")
+    return warehouse.table(LATE_POSTS).read().withColumn("seconds_late", missed_by)
 
 
 def start_hourly_leaders(
@@ -87,4 +112,13 @@ def start_hourly_leaders(
         )
         return write_batches(counts, table, append_leaders, checkpoint)
 
-    return Intake(warehouse, HOURLY_LEADERS, settings, order=LINE_ORDER).start(count_hours)
+    intake = Intake(warehouse, HOURLY_LEADERS, settings, order=LINE_ORDER)
+    return intake.start(_countable_posts(warehouse, settings), count_hours)
+
+
+def _countable_posts(
+    warehouse: Warehouse, settings: Settings, with_text: bool = False
+) -> DataFrame:
+    fields = [name for name in POST_FIELDS if with_text or name != "text"]
+    landed = stream_posts(warehouse.spark, warehouse.landing, fields, settings.max_batch_bytes)
+    return clean_posts(landed, settings.language)

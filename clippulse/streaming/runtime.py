@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.scratch import on_one_machine
 from clippulse.sources.table import StreamBatch, Table
+from clippulse.support.scratch import on_one_machine
 
-# Keeps state off the heap and uploads only its changes, unless the session says otherwise.
-_STATE_STORE = {
+# What a query runs with unless the session says otherwise.
+_STREAM_DEFAULTS = {
+    # State lies off the heap, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_ONE_MACHINE_DEFAULTS = {
+    # On a local disk, the standard manager starts several processes for every file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 _starting = threading.Lock()
 
@@ -90,7 +100,7 @@ def write_batches(
 
     interval = settings.trigger_interval // timedelta(milliseconds=1)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    with _state_store_defaults(spark):
+    with _stream_defaults(spark):
         timed = writer.trigger(processingTime=f"{interval} milliseconds")
         return StreamJob(timed.start(checkpointLocation=checkpoint))
 
@@ -105,10 +115,11 @@ def append_stream(
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need hold no longer."""
-    defaults = dict(_STATE_STORE)
+    defaults = dict(_STREAM_DEFAULTS)
     if on_one_machine(spark):
+        defaults |= _ONE_MACHINE_DEFAULTS
         # Every partition is a store that each batch commits, and they are never coalesced.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clippulse.functions.measures import engagement_score
-from clippulse.jobs.gold import window_totals
 from clippulse.models.logistic import with_log_odds
+from clippulse.operators.features import window_totals
 from clippulse.operators.joins import narrow_to_keys
 from clippulse.operators.quantiles import exact_quantile
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.literals import literal_frame
-from clippulse.sources.scratch import cached
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.runtime import StreamJob, write_batches
+from clippulse.support.literals import literal_frame
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 RUNNING_SCORES = "running_scores"

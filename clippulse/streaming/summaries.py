@@ -14,9 +14,9 @@ from clippulse.operators.sketches import merge_frequent
 from clippulse.operators.skyline import skyline
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.scratch import cached
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.runtime import StreamJob, write_batches
+from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 STANDING_SAMPLE = "standing_sample"
@@ -100,10 +100,11 @@ def start_frequent_videos(
     table = warehouse.table(FREQUENT_VIDEOS)
 
     def merge(arrived: DataFrame, batch: StreamBatch) -> None:
-        with cached(arrived):
-            total = table.mark("total_rows", 0) + arrived.count()
+        with cached(arrived.groupBy("video_id").count()) as counts:
+            [rows] = counts.agg(F.zeroifnull(F.sum("count"))).first()
+            total = table.mark("total_rows", 0) + rows
             stored = table.read_or_empty("video_id string, count bigint")
-            summary = merge_frequent(stored, arrived, "video_id", math.ceil(2 / share))
+            summary = merge_frequent(stored, counts, "video_id", math.ceil(2 / share))
             table.overwrite(summary, batch=batch, marks={"total_rows": total})
 
     videos = posts.select("video_id").where("video_id IS NOT NULL")

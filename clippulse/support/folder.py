@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, so that it means the same from anywhere."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._at(""))

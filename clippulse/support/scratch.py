@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.sources.folder import TemporaryFolder
+from clippulse.support.folder import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

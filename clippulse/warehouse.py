@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clippulse.functions.clock import utc_date
-from clippulse.sources.scratch import scratch_folder
+from clippulse.sources.landing import read_landed_posts
 from clippulse.sources.table import Table
+from clippulse.support.scratch import scratch_folder
 
+MAIN_TABLES = ("bronze", "silver", "features", "predictions")
 FOLDERS = ("landing", "samples", "bronze", "silver", "gold", "features", "predictions", "state")
 
 
@@ -52,10 +54,14 @@ class Warehouse:
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """One of the four main tables by name, or a further one under the root."""
-        if name in ("bronze", "silver", "features", "predictions"):
+        if name in MAIN_TABLES:
             return getattr(self, name)
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
+    def landed_posts(self) -> DataFrame:
+        """Every post in the landing folder, with its ``landed_at``."""
+        return read_landed_posts(self.spark, self.landing)
+
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its progress and state."""
         return f"{self.state}/{job}"

@@ -54,8 +54,8 @@ _SCHEMAS = {
 }
 
 _LONG_ID = "clips/2025/march/KKKK-KKKK-" + "ab" * 12
-_ODD_VIDEOS = [None, "", " ", "007", "7", "K", "k", "a/b=c%", "v?*", "\uffee", "\U0001f602", _LONG_ID]
-_VIDEOS = [*_ODD_VIDEOS, "hot", *(f"vK{n}" for n in range(12))]
+_ODD_VIDEOS = [None, "", " ", "007", "7", "K", "k", "a/b=c%", "v?*", "\uffee", "\U0001f602"]
+_VIDEOS = [*_ODD_VIDEOS, _LONG_ID, "hot", *(f"vK{n}" for n in range(12))]
 _TEXTS = [None, "", "zumra", "Zumra", '"zumraki"\\', "a\nb\r ", "\xe9 é \U0001f602"]
 _NAN = float("nan")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clippulse import Warehouse
-from clippulse.sources.literals import literal_frame
+from clippulse.support.literals import literal_frame
 from tests.awkward_archive import write_awkward_archive, write_empty_archive
 
 

@@ -5,7 +5,17 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from clippulse.plans import dashboard, gold, pareto, quality, samples, silver, streams, summaries
+from clippulse.plans import (
+    audits,
+    dashboard,
+    gold,
+    pareto,
+    samples,
+    silver,
+    streams,
+    summaries,
+    what_if,
+)
 from clippulse.plans.sql_parts import MEASURED_RESULTS
 from tests.helpers import (
     assert_good_estimates,
@@ -118,7 +128,7 @@ def test_profile_by_sample(spark, data_dir):
 
 
 def test_author_estimates(spark, data_dir):
-    rows = rows_of(quality.unique_authors_audit(spark, data_dir))
+    rows = rows_of(audits.unique_authors_audit(spark, data_dir))
     exact = "SELECT video_id, count(DISTINCT author_id) FROM bronze_posts GROUP BY video_id"
     assert [row[:2] for row in rows] == sql_rows(data_dir, exact)
     assert_good_estimates((estimate, true) for _, true, estimate, _ in rows)
@@ -144,7 +154,7 @@ def test_screening_never_misses_a_seen_post(spark, data_dir):
 
 
 def test_a_stricter_filter_is_larger_and_loses_about_its_rate(spark, archive):
-    rows = rows_of(quality.filter_rate_tuning(spark, archive))
+    rows = sorted(rows_of(what_if.filter_rate_tuning(spark, archive)))
     [(unseen,)] = sql_rows(
         archive,
         """SELECT count(DISTINCT post_id) FROM posts

@@ -6,15 +6,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from clippulse import Settings
+from clippulse import Settings, schemas
 from clippulse.jobs.bronze import IngestReport, compact, ingest, replay_daily_runs, sample_store
 from clippulse.jobs.gold import GoldReport, merge_new_windows, rebuild_features
 from clippulse.jobs.predictions import append_scores, current_scores, load_current_scores
-from clippulse.jobs.silver import UpsertReport, upsert_windows
+from clippulse.jobs.silver import UpsertReport, backfill, upsert_windows
 from clippulse.reports.dashboard import headline
-from clippulse.sources import schemas
-from clippulse.sources.table import NoDataYet, Table
-from tests.helpers import HOUR, T0, assert_rows, land, post, rows_of, window
+from clippulse.sources.table import ConcurrentWrite, NoDataYet, Table
+from tests.helpers import HOUR, T0, T0_MILLIS, assert_rows, land, post, rows_of, window
 
 DAY = date(2024, 1, 30)
 
@@ -59,6 +58,21 @@ def test_ingest_fails_when_bronze_exists_but_cannot_be_read(warehouse, frame):
     assert warehouse.bronze.version() == 1
 
 
+def test_of_two_overlapping_ingests_only_one_stores_the_posts(warehouse, frame, monkeypatch):
+    land(warehouse.landing, [post("a")])
+    rival, stage = Table(warehouse.spark, warehouse.bronze.path), warehouse.bronze.stage
+
+    def stage_and_be_overtaken(rows, cluster):
+        rival.append(frame(schemas.BRONZE, [stored("a")]))
+        return stage(rows, cluster)
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWrite):
+        patch.setattr(warehouse.bronze, "stage", stage_and_be_overtaken)
+        ingest(warehouse, DAY)
+    assert ingest(warehouse, DAY).rows_appended == 0
+    assert warehouse.bronze.read().count() == 1
+
+
 def test_compaction_survives_a_stop_and_reports_what_it_removed(warehouse, frame, monkeypatch):
     kept = [stored("a", date(2024, 1, 1)), stored(None), stored(None)]
     warehouse.bronze.append(frame(schemas.BRONZE, [*kept, stored("a"), stored("a")]))
@@ -88,6 +102,16 @@ def test_upserted_windows_replace_all_their_copies_and_leave_other_dates_alone(w
     assert other_date and other_date < set(silver.read().inputFiles())
 
 
+def test_a_backfill_of_a_span_repairs_only_the_windows_that_end_in_it(warehouse, frame):
+    posts = [(f"p{n}", "v", "u", None, "en", T0_MILLIS + n * 3_600_000) for n in range(4)]
+    warehouse.bronze.append(frame(schemas.BRONZE, [(*fields, DAY, "feed") for fields in posts]))
+    warehouse.silver.append(frame(schemas.SILVER, [window("v", hour, 9) for hour in (0, 1, 3)]))
+    hourly = Settings(window_slide=HOUR)
+    assert backfill(warehouse, hourly, T0 + 2 * HOUR, T0 + 3 * HOUR) == UpsertReport(1, 1)
+    counts = rows_of(warehouse.silver.read().select("time_window.end", "post_count"))
+    assert [count for _, count in counts] == [9, 1, 1, 9]
+
+
 @pytest.mark.parametrize(
     "silver_column, bronze_drops, authors_from, authors",
     [
@@ -137,7 +161,7 @@ def test_a_merge_needs_to_know_how_far_the_snapshot_reaches(warehouse, frame):
 def test_the_score_formula(warehouse, frame):
     features = [("zero", 0, 0, 0), ("nine", 8, 10, 1), ("unknown", 5, None, 0), (None, -2, 10, 0)]
     warehouse.features.overwrite(frame(schemas.FEATURES, features))
-    assert append_scores(warehouse, T0) == 4
+    assert append_scores(warehouse, T0).row_count == 4
     expected = [("zero", 0.0), ("nine", 0.9), ("unknown", None), (None, None)]
     assert_rows(warehouse.predictions.read().drop("event_time"), expected)
 

@@ -5,13 +5,19 @@ from pathlib import Path
 
 import pytest
 
-from clippulse import commands
-from clippulse.cli import main
+from clippulse import Warehouse, schemas
+from clippulse.cli.main import COMMANDS, main
+from clippulse.cli.reports import REPORTS
+from clippulse.cli.streams import STREAMS
+from clippulse.jobs import training
 from clippulse.jobs.predictions import current_scores
 from clippulse.jobs.summaries import rolling_authors
-from clippulse.jobs.training import publish_logistic
-from clippulse.sources import schemas
-from tests.helpers import T0_MILLIS, assert_rows, land, post
+from clippulse.models.classifiers import LOGISTIC
+from clippulse.plans import audits, bronze, gold
+from clippulse.sources.archive import AS_OF, load, table_path
+from clippulse.sources.landing import write_records
+from clippulse.support.threads import side_by_side
+from tests.helpers import T0_MILLIS, assert_matches_sql, assert_rows, land, post
 
 
 @pytest.fixture
@@ -23,6 +29,7 @@ def run(warehouse):
 
 
 def test_from_fetched_posts_to_the_dashboard(run, warehouse, frame, tmp_path, capsys):
+    # The posts are made up for the test.
     forty = [(f"p{n}", f"v{n % 3}", f"u{n % 7}", "hi", "en", T0_MILLIS) for n in range(40)]
     later = ("closes the windows", "v9", "u0", "hi", "en", T0_MILLIS + 7_200_000)
     frame(schemas.POST, [*forty, later]).write.parquet(str(tmp_path / "fetched"))
@@ -34,7 +41,7 @@ def test_from_fetched_posts_to_the_dashboard(run, warehouse, frame, tmp_path, ca
         ["features", "--quantile", "0.9"],
         ["score"],
         ["summarize", "--keep-days", "7"],
-        ["dashboard", "--search", "v1"],
+        ["dashboard", "--search", "v1", "--keyword", "hi"],
         ["export", "bronze", str(tmp_path / "export"), "--rows", "1"],
     ):
         assert run(*command) == 0
@@ -47,19 +54,76 @@ def test_from_fetched_posts_to_the_dashboard(run, warehouse, frame, tmp_path, ca
     [exported] = Path(tmp_path, "export").glob("*.json")
     assert json.loads(exported.read_text())["source"] == "api"
 
-    publish_logistic(warehouse)
-    for job in ("running-scores", "model-scores", "breakout-alerts", "standing-sample"):
-        assert run("stream", job, "--once") == 0
-        assert not warehouse.table(job.replace("-", "_")).read().isEmpty()
-
     assert [run("backfill"), run("merge-features"), run("compact"), run("refresh")] == [0] * 4
     assert_rows(warehouse.features.read().where("video_id = 'v9'"), [("v9", 12, 1, 0)])
+    capsys.readouterr()
+    assert run("unused", "features") == 0
+    replaced = capsys.readouterr().out.split()
+    assert len(replaced) == 2 and all(Path(folder).is_dir() for folder in replaced)
+
+
+def test_every_stream_and_report_works_on_a_filled_warehouse(spark, small_archive, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def run_together(*commands):
+        shared = ["--root", warehouse.root, "--now", AS_OF.isoformat()]
+        statuses = side_by_side(spark, lambda command: main([*command, *shared]), commands)
+        assert statuses == [0] * len(commands)
+
+    on_silver = ["running-scores", "model-scores", "breakout-alerts", "model-front"]
+    write_records(load(spark, small_archive, "posts"), warehouse.landing)
+    run_together(*(["stream", job, "--once"] for job in STREAMS if job not in on_silver))
+    run_together(["features"], ["summarize"], ["label-days"])
+    training.promote_best(warehouse, [LOGISTIC])
+    training.publish_logistic(warehouse)
+    run_together(["score", "--model"], *(["stream", job, "--once"] for job in on_silver))
+    for job in STREAMS.keys() - {"late-posts"}:
+        assert not warehouse.table(job.replace("-", "_")).read().isEmpty()
+
+    run_together(["rebuild-bronze"])
+    names = REPORTS.keys() - {"model-latency"}
+    run_together(*(["report", name, "--output", str(tmp_path / name)] for name in names))
+    empty = {name for name in names if spark.read.parquet(str(tmp_path / name)).isEmpty()}
+    assert empty <= {"late-posts", "label-changes"}
+    for result, sql in (
+        (spark.read.parquet(str(tmp_path / "funnel")), audits.CLEANING_FUNNEL_SQL),
+        (warehouse.bronze.read(), bronze.BRONZE_DAILY_REPLAY_SQL),
+        (warehouse.table("daily_features").read(), gold.DAILY_TOP_TENTH_LABELS_SQL),
+    ):
+        assert_matches_sql(result, small_archive, sql)
+
 
+def test_fetches_in_json_add_up(run, warehouse, tmp_path):
+    land(tmp_path / "fetched", [post("a", text="hi", likes=3)])
+    for _ in range(2):
+        assert run("land", str(tmp_path / "fetched"), "--format", "json") == 0
+    assert_rows(warehouse.landed_posts().select("post_id", "ts"), [("a", T0_MILLIS)] * 2)
 
-def test_folders_can_be_set_one_by_one(run, warehouse, tmp_path):
+
+def test_existing_files_become_a_table_only_once(run, warehouse, small_archive, capsys):
+    files = table_path(small_archive, "video_features")
+    assert [run("adopt", "features", files), run("adopt", "features", files)] == [0, 1]
+    assert "exists already" in capsys.readouterr().err
+    assert_matches_sql(warehouse.features.read(), small_archive, "FROM video_features")
+
+
+def test_options_override_the_configuration_file(run, warehouse, tmp_path):
     land(tmp_path / "feed", [post("a")])
-    assert run("ingest", "--landing", str(tmp_path / "feed")) == 0
-    assert warehouse.bronze.read().count() == 1
+    config = tmp_path / "settings.toml"
+    config.write_text(
+        f'landing = "{tmp_path}/feed"\nsource = "file"\nsample_size = 0\nwatermark_delay = 60\n'
+    )
+    assert run("ingest", "--config", str(config), "--source", "option") == 0
+    assert_rows(warehouse.bronze.read().select("post_id", "source"), [("a", "option")])
+    assert not Path(warehouse.samples).exists()
+
+
+def test_a_misspelt_key_in_the_configuration_file_is_a_usage_error(run, tmp_path, capsys):
+    config = tmp_path / "settings.toml"
+    config.write_text("quantil = 0.5\n")
+    with pytest.raises(SystemExit):
+        run("features", "--config", str(config))
+    assert "unknown keys: quantil" in capsys.readouterr().err
 
 
 def test_a_refresh_before_any_window_has_closed_only_ingests(run, warehouse):
@@ -75,10 +139,16 @@ def test_missing_data_is_a_message_and_a_failure_status(run, capsys):
 
 def test_impossible_settings_are_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
-        run("stream", next(iter(commands.STREAMS)), "--window-slide", "2h")
+        run("stream", "silver", "--window-slide", "2h")
     assert "window_slide" in capsys.readouterr().err
 
 
 def test_a_plan_runs_by_name(run, small_archive, capsys):
     assert run("plan", "dashboard.dashboard_headline", small_archive) == 0
     assert "recent_videos" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_command_stream_and_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*(command.name for command in COMMANDS), *STREAMS, *REPORTS]
+    assert [name for name in names if f"`{name}" not in readme] == []

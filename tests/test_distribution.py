@@ -121,7 +121,8 @@ def test_a_few_counters_track_many_keys_within_their_bound(frame):
         keys = [str(int(chance.paretovariate(0.7)) + batch % 2) for _ in range(400)]
         true.update(keys)
         stored = frame("x string, count bigint", summary)
-        summary = rows_of(merge_frequent(stored, column(frame, "string", keys), "x", counters))
+        counts = column(frame, "string", keys).groupBy("x").count()
+        summary = rows_of(merge_frequent(stored, counts, "x", counters))
         assert len(summary) <= counters < len(true)
         shortfalls = [count - dict(summary).get(key, 0) for key, count in true.items()]
         assert all(0 <= shortfall <= true.total() / (counters + 1) for shortfall in shortfalls)

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from clippulse import schemas
 from clippulse.jobs.landing import discover_fields, land_posts, quarantine
-from clippulse.reports.feed import check_lines, take_inventory
-from clippulse.sources import schemas
+from clippulse.operators.line_checks import check_lines, take_inventory
 from clippulse.sources.landing import parse_posts, read_lines, read_posts, read_records
 from tests.helpers import assert_rows, configured, land, rows_of
 
@@ -153,7 +153,7 @@ def test_records_are_read_without_a_schema_and_bad_json_is_an_error(spark, tmp_p
 def test_landing_twice_leaves_plain_json_lines_once_and_a_sample(tmp_path, frame):
     posts = frame(schemas.POST, [(f"p{n}", None, "", "한글 😂", "ko", n) for n in range(20)])
     for _ in range(2):
-        land_posts(posts, str(tmp_path / "landing"), str(tmp_path / "sample"))
+        land_posts(posts, str(tmp_path / "landing"), str(tmp_path / "sample"), mode="overwrite")
 
     def lines(folder):
         files = Path(tmp_path, folder).glob("*.json")

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from clippulse import schemas
 from clippulse.jobs import summaries
 from clippulse.operators.bloom import BloomFilter, build_daily_filters, probe_daily_filters
 from clippulse.operators.membership import drop_seen, with_presence
 from clippulse.operators.substring import containing, join_contained
-from clippulse.sources import schemas
 from tests.helpers import assert_rows, final_plan, rows_of
 
 
@@ -35,10 +35,10 @@ def test_a_full_filter_has_no_false_negatives_and_its_rate_of_false_positives(
     spark, warehouse, inserted, rate
 ):
     table = warehouse.table("filter")
-    BloomFilter.build(spark.range(inserted), "id", false_positive_rate=rate).save(table)
+    built = BloomFilter.build(spark.range(inserted), "id", false_positive_rate=rate)
     numbers = spark.range(inserted + 200_000)
     asked = numbers.selectExpr("string(id) AS id", f"id < {inserted} AS seen")
-    hits = BloomFilter.load(table).probe(asked, "id", "maybe").where("maybe")
+    hits = summaries.store_filter(table, built).probe(asked, "id", "maybe").where("maybe")
     counts = dict(rows_of(hits.groupBy("seen").count()))
     assert counts[True] == inserted
     assert 0.5 * rate < counts[False] / 200_000 < 1.15 * rate

@@ -10,26 +10,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from clippulse import schemas
 from clippulse.functions.hashing import fold_of, is_held_out
 from clippulse.jobs import training
-from clippulse.models.classifiers import (
-    BOOSTED,
-    FOREST,
-    INPUTS,
-    LOGISTIC,
-    TARGET,
-    SingleClass,
-    as_examples,
-    fit_all,
-    with_probability,
-)
+from clippulse.models.classifiers import BOOSTED, FOREST, LOGISTIC, fit, with_probability
+from clippulse.models.examples import INPUTS, TARGET, SingleClass, as_examples
 from clippulse.models.forecast import forecast_examples
 from clippulse.models.logistic import fit_summary
 from clippulse.models.text import word_profiles
 from clippulse.models.tuning import FoldScore, best_depth
-from clippulse.sources import schemas
 from clippulse.sources.archive import load
-from clippulse.sources.literals import literal_frame
+from clippulse.support.literals import literal_frame
 from tests.helpers import T0, assert_rows, pr_area, rows_of
 
 SMALL = (
@@ -65,15 +56,16 @@ def test_holdout_and_folds_follow_the_first_digit_of_the_md5(frame):
 
 def test_pooling_gives_the_model_that_all_rows_would(features):
     examples = as_examples(features)
-    pooled = fit_all(examples, [LOGISTIC])[0].stages[-1]
+    pooled = fit(examples, LOGISTIC).stages[-1]
     vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(examples)
     plain = LogisticRegression(labelCol=TARGET, maxIter=50).fit(vectors)
     assert np.allclose(pooled.coefficients, plain.coefficients, atol=1e-3)
 
 
-def test_held_out_labels_affect_no_probability_and_areas_are_exact(features):
+def test_held_out_labels_affect_no_probability_and_areas_are_exact(warehouse, features):
     def outcome(table):
-        trials, held_out = training.compare_on_holdout(table, SMALL)
+        warehouse.features.overwrite(table)
+        trials, held_out = training.compare_on_holdout(warehouse, SMALL)
         scored = (with_probability(trial.model, held_out) for trial in trials)
         return trials, [rows_of(rows.select("video_id", "probability", "label")) for rows in scored]
 
@@ -103,7 +95,7 @@ def test_separable_classes_reach_a_loss_near_zero(features):
 def test_the_promoted_model_is_saved_and_its_scores_are_logged(warehouse, features):
     warehouse.features.overwrite(features)
     name = training.promote_best(warehouse, SMALL)
-    areas = dict(rows_of(warehouse.table("model_trials").read().select("name", "aucpr")))
+    areas = dict(rows_of(warehouse.table(training.MODEL_RESULTS).read().select("name", "aucpr")))
     assert set(areas) == {"lr", "rf", "gbt"} and areas[name] == max(areas.values())
     scores = training.append_model_scores(warehouse, T0)
     assert_rows(scores.select("model_name"), [(name,)] * 400)
@@ -128,7 +120,8 @@ def test_equal_depths_go_to_the_smaller():
 def test_models_score_in_a_session_that_has_observed_metrics(spark, videos):
     rows = literal_frame(spark.newSession(), videos, schemas.FEATURES)
     rows.observe(Observation(), F.count("*")).collect()
-    for model in fit_all(as_examples(rows), SMALL[:2]):
+    for candidate in SMALL[:2]:
+        model = fit(as_examples(rows), candidate)
         assert len(with_probability(model, as_examples(rows).repartition(2)).collect()) == 400
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clippulse.operators.ranking import first_per_key, top_per_group
@@ -58,10 +59,12 @@ def test_a_stored_sample_is_fetched_by_its_exact_key_from_one_bucket(spark, tmp_
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet", "csv"])
-def test_an_export_replaces_the_earlier_one_unless_told_to_append(spark, tmp_path, file_format):
+def test_an_export_replaces_or_extends_an_earlier_one_only_if_told(spark, tmp_path, file_format):
     rows, folder = spark.range(50), str(tmp_path / "export")
     export_head(rows, folder, 9, file_format)
-    export_head(rows, folder, 2, file_format, order_by=[F.desc("id")])
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_head(rows, folder, 9, file_format)
+    export_head(rows, folder, 2, file_format, "overwrite", order_by=[F.desc("id")])
     export_head(rows, folder, 1, file_format, "append", order_by=["id"])
     exported = spark.read.load(folder, file_format, "id bigint", header=True)
     assert_rows(exported, [(0,), (48,), (49,)])

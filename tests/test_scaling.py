@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from clippulse import schemas
 from clippulse.jobs.bronze import recent_posts
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.cleaning import first_copies
@@ -12,7 +13,6 @@ from clippulse.operators.membership import drop_seen, with_presence
 from clippulse.operators.sampling import sample_per_key
 from clippulse.plans import dashboard, samples, silver
 from clippulse.reports.dashboard import recent_windows
-from clippulse.sources import schemas
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
 from tests.helpers import configured, final_plan, land, post, window

@@ -8,10 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clippulse.models.selection import with_standing
+from clippulse import schemas
+from clippulse.models.classifiers import CANDIDATES
+from clippulse.models.selection import Trial, trial_results
 from clippulse.operators.dominance import with_dominated_by
 from clippulse.operators.dominance_kernel import best_layers, dominating_weight
 from clippulse.operators.skyline import skyline, skyline_layers
+from clippulse.reports.model_history import standing_in_run
 from tests.helpers import assert_rows, dominator_counts
 
 # Rows of a group followed by one to four objectives, with many ties.
@@ -103,11 +106,14 @@ def test_layers_are_the_same_when_the_front_is_too_large_for_one_task(frame, poi
     assert_rows(skyline_layers(table, objectives, 2, ["g"], points_per_task), peel(rows, 2))
 
 
-def test_a_slower_and_worse_model_is_off_the_front(frame):
-    results = [("lr", 0.90, 5.0, 2), ("rf", 0.95, 20.0, 2), ("gbt", 0.93, 30.0, 2)]
-    table = frame("name string, aucpr double, latency_ms double, feat_count int", results)
-    standing = with_standing(table).select("name", "dominated_by", "on_front")
+def test_a_slower_and_worse_model_is_off_the_front(spark, frame):
+    measured = {"lr": (0.90, 5.0), "rf": (0.95, 20.0), "gbt": (0.93, 30.0)}
+    results = [(n, 1, name, *measures, 2) for n, (name, measures) in enumerate(measured.items())]
+    standing = standing_in_run(frame(schemas.MODEL_RESULT, results)).drop("result_id", "run_id")
     assert_rows(standing, [("lr", 0, True), ("rf", 0, True), ("gbt", 1, False)])
+    trials = [Trial(each, None, *measured[each.name]) for each in (*CANDIDATES, CANDIDATES[0])]
+    marked = trial_results(spark, trials).select("name", "on_front")
+    assert_rows(marked, [("lr", True), ("lr", True), ("rf", True), ("gbt", False)])
 
 
 def test_a_small_front_is_found_by_merging_the_fronts_of_many_tasks(frame):

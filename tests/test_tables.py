@@ -1,6 +1,7 @@
 """Tables: atomic changes, partitions, schema evolution, upserts and scratch space."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from clippulse import Warehouse
 from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.scratch import scratch_folder
 from clippulse.sources.table import ConcurrentWrite, NoDataYet, StreamBatch, Table
 from clippulse.streaming.runtime import append_stream
+from clippulse.support.scratch import scratch_folder
 from tests.helpers import assert_rows
 
 PAIR = "k string, n bigint"
@@ -37,9 +38,9 @@ def test_a_missing_table_says_so(table):
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_appends_add_up_and_another_reader_sees_them(spark, tmp_path, frame, file_format):
     writer = Table(spark, str(tmp_path), ["k"], file_format)
-    assert writer.append(frame(PAIR, [("a", 1), ("b", 2)])).count() == 2
-    assert writer.append(frame(PAIR, [])).count() == 0
-    assert writer.append(frame(PAIR, [("a", 1)])).count() == 1
+    assert writer.append(frame(PAIR, [("a", 1), ("b", 2)])).row_count == 2
+    assert writer.append(frame(PAIR, [])).row_count == 0
+    assert writer.append(frame(PAIR, [("a", 1)])).row_count == 1
     assert_rows(Table(spark, str(tmp_path)).read(), [("a", 1), ("a", 1), ("b", 2)])
 
 
@@ -97,15 +98,38 @@ def test_partition_values_come_back_unchanged(by_key, frame):
     assert_rows(by_key.read(), rows)
 
 
-def test_partitions_are_replaced_and_dropped_without_touching_others(by_key, frame):
-    by_key.append(frame(PAIR, [("a", 1), ("b", 1), ("c", 1)]))
-    by_key.append(frame(PAIR, [("b", 2)]))
-    untouched = {file for file in by_key.read().inputFiles() if "k=a" in file}
-    by_key.replace_partitions(frame(PAIR, [("b", 3), ("d", 3)]))
-    assert_rows(by_key.read(), [("a", 1), ("b", 3), ("c", 1), ("d", 3)])
-    by_key.drop_partitions(lambda key: key in "cd")
-    assert_rows(by_key.read(), [("a", 1), ("b", 3)])
-    assert untouched and untouched < set(by_key.read().inputFiles())
+@pytest.mark.parametrize("from_files", [False, True])
+def test_dates_are_replaced_and_dropped_without_touching_others(spark, tmp_path, frame, from_files):
+    daily, schema = Table(spark, str(tmp_path / "daily"), ["day"]), "day date, n bigint"
+    mon, tue, wed, thu = (date(2024, 1, day) for day in (1, 2, 3, 4))
+    first_rows = frame(schema, [(mon, 1), (tue, 1), (wed, 1), (None, 1)])
+    if from_files:
+        first_rows.write.partitionBy("day").parquet(str(tmp_path / "files"))
+        daily.start_from(str(tmp_path / "files"), schema)
+    else:
+        daily.append(first_rows)
+    daily.append(frame(schema, [(tue, 2)]))
+    untouched = {file for file in daily.read().inputFiles() if f"day={mon}" in file}
+    daily.replace_dates(frame(schema, [(tue, 3), (thu, 3)]))
+    assert_rows(daily.read(), [(mon, 1), (tue, 3), (wed, 1), (thu, 3), (None, 1)])
+    daily.drop_dates([wed, thu])
+    assert_rows(daily.read(), [(mon, 1), (tue, 3), (None, 1)])
+    assert untouched and untouched < set(daily.read().inputFiles())
+
+
+def test_the_files_that_a_table_starts_from_are_neither_copied_nor_changed(table, tmp_path, frame):
+    files = tmp_path / "files"
+    frame(PAIR, [("a", 1)]).write.parquet(str(files))
+    before = {file: file.read_bytes() for file in files.iterdir()}
+    table.start_from(str(files), PAIR)
+    assert not list(Path(table.path).rglob("*.parquet"))
+    table.append(frame("k string, n bigint, m int", [("b", 2, 5)]))
+    assert_rows(table.read(), [("a", 1, None), ("b", 2, 5)])
+    table.overwrite(table.read().where("k = 'b'"))
+    assert_rows(table.read(), [("b", 2, 5)])
+    assert {file: file.read_bytes() for file in files.iterdir()} == before
+    with pytest.raises(FileExistsError):
+        table.start_from(str(files), PAIR)
 
 
 def test_plain_files_are_read_and_kept_on_the_first_change(by_key, frame):
