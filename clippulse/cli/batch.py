@@ -9,9 +9,7 @@ from clippulse.cli.command import Run, command, moment, option, show
 from clippulse.jobs import bronze, gold, landing, predictions, silver, summaries, training
 from clippulse.models.classifiers import CANDIDATES
 from clippulse.models.selection import on_feature_sets, trial_results
-from clippulse.operators.line_checks import check_lines
 from clippulse.sources.landing import read_lines, read_records
-from clippulse.support.scratch import cached
 from clippulse.warehouse import MAIN_TABLES
 
 
@@ -38,15 +36,14 @@ def adopt(run: Run) -> None:
 def check_landing(run: Run) -> None:
     """Quarantine the faulty landing lines, and list the fields that the feed sends."""
     lines = read_lines(run.warehouse.spark, run.warehouse.landing)
-    with cached(check_lines(lines)) as checked:
-        landing.quarantine(run.warehouse, checked)
+    landing.quarantine(run.warehouse, lines)
     show("Fields", landing.discover_fields(run.warehouse, lines).orderBy("field_name", "kind"))
 
 
 @command()
 def ingest(run: Run) -> None:
     """Sample the landing folder and append its new posts to bronze."""
-    bronze.ingest(run.warehouse, run.day, run.settings)
+    cycles.ingest_landed(run.warehouse, run.now, run.settings)
 
 
 @command()

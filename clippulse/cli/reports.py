@@ -5,14 +5,14 @@ from __future__ import annotations
 import pkgutil
 
 from clippulse.cli.command import Run, command, option, show
-from clippulse.jobs import predictions, summaries
+from clippulse.jobs import landing, predictions, summaries
 from clippulse.jobs.bronze import recent_posts
 from clippulse.jobs.training import MODEL_RESULTS
 from clippulse.models.examples import INPUTS, as_examples
 from clippulse.models.forecast import forecast
 from clippulse.models.logistic import fit_summary
 from clippulse.models.selection import latency_by_batch_size
-from clippulse.models.text import held_out_text_scores
+from clippulse.models.text import held_out_text_scores, telling_words
 from clippulse.operators.distribution import percentile_table, range_histogram
 from clippulse.reports import audits, labels, model_history, scoring, standouts, trends, what_if
 from clippulse.reports import dashboard as views
@@ -25,6 +25,8 @@ REPORTS = {
     # Landing
     "funnel": lambda run: audits.funnel(run.warehouse.landed_posts(), run.settings.language),
     "lags": lambda run: audits.landing_lags(run.warehouse.landed_posts(), run.settings.language),
+    "quarantine": lambda run: landing.quarantined_lines(run.warehouse),
+    "valid-posts": lambda run: landing.valid_posts(run.warehouse),
     "hot-ids": lambda run: audits.hot_ids(run.warehouse.landed_posts()),
     "profile": lambda run: audits.profile_by_sample(
         run.warehouse.landed_posts(), run.settings.sample_size, run.settings.seed
@@ -78,6 +80,9 @@ REPORTS = {
     "text-model": lambda run: held_out_text_scores(
         run.read("bronze"), run.read("features"), run.settings.language
     ),
+    "telling-words": lambda run: telling_words(
+        run.read("bronze"), run.read("features"), run.settings.language
+    ),
     # Scores
     "current-scores": lambda run: predictions.current_scores(run.warehouse).read(),
     "drift": lambda run: scoring.drift_by_run(run.read("predictions")),

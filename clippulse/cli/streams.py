@@ -12,6 +12,7 @@ from clippulse.refresh import PAUSE, live_cycles
 from clippulse.reports.dashboard import headline
 from clippulse.sources.landing import stream_posts
 from clippulse.streaming import bronze, posts, scores, summaries
+from clippulse.streaming.alerts import start_breakout_alerts
 
 
 def _post_ids(run: Run) -> DataFrame:
@@ -29,7 +30,7 @@ def _model_results(run: Run) -> DataFrame:
 
 STREAMS = {
     "bronze": lambda run: bronze.start_bronze(
-        run.warehouse, run.settings, day=run.day if run.options.once else None
+        run.warehouse, run.settings, day=run.day if run.settings.once else None
     ),
     "silver": lambda run: posts.start_silver(run.warehouse, run.settings),
     "clean-posts": lambda run: posts.start_clean_posts(run.warehouse, run.settings),
@@ -50,20 +51,17 @@ STREAMS = {
     "model-scores": lambda run: scores.start_model_scores(
         run.warehouse, _windows(run), load_model(run.warehouse, SERVING_LOGISTIC)[1], run.settings
     ),
-    "breakout-alerts": lambda run: scores.start_breakout_alerts(
+    "breakout-alerts": lambda run: start_breakout_alerts(
         run.warehouse, _windows(run), run.settings
     ),
 }
 
 
-@command(
-    option("job", choices=list(STREAMS)),
-    option("--once", action="store_true", help="stop when all that has arrived is processed"),
-)
+@command(option("job", choices=list(STREAMS)))
 def stream(run: Run) -> None:
     """Run a streaming job, resuming where it last stopped."""
     job = STREAMS[run.options.job](run)
-    if run.options.once:
+    if run.settings.once:
         job.finish()
     else:
         job.wait()

@@ -65,4 +65,4 @@ def tagged_string(value: Column) -> Column:
 
 def tagged_integer(value: Column) -> Column:
     """A value from a tagged line if it was written as a 64-bit integer, else null."""
-    return F.when(tagged_kind(value) == "integer", value.try_cast("bigint"))
+    return F.when(~value.startswith(" "), value.try_cast("bigint"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import days_stored, utc_date
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_salted
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key
@@ -18,7 +18,7 @@ from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import read_posts
 from clippulse.sources.samples import SampleStore
-from clippulse.sources.table import Table
+from clippulse.sources.table import StreamBatch, Table
 from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
@@ -37,21 +37,33 @@ class IngestReport:
 
 
 def ingest(warehouse: Warehouse, day: date, settings: Settings = DEFAULTS) -> IngestReport:
-    """Sample the landing folder, and append the posts that bronze has not seen recently.
+    """Ingest the whole landing folder. ``streaming.bronze`` can read each file only once."""
+    return ingest_posts(warehouse, read_posts(warehouse.spark, warehouse.landing), day, settings)
+
+
+def ingest_posts(
+    warehouse: Warehouse,
+    posts: DataFrame,
+    day: date,
+    settings: Settings = DEFAULTS,
+    batch: StreamBatch | None = None,
+) -> IngestReport:
+    """Store a sample of the posts, and append those that bronze has not seen recently.
 
     The append is all or nothing, so a run that fails can simply be started again. Of two runs that
     overlap, the second to finish fails and so cannot store the same posts again.
     """
     bronze = warehouse.bronze
     version = bronze.version()
-    with cached(read_posts(warehouse.spark, warehouse.landing)) as posts:
+    with cached(posts):
         incoming = stamp(posts, day, settings.source)
         if settings.sample_size:
             _store_sample(warehouse, incoming, settings)
         if bronze.exists():
             history = recent_posts(bronze.read(), day, settings.lookback_days)
             incoming = drop_seen(incoming, history, "post_id")
-        appended = bronze.append(bronze.stage(incoming, cluster=False), if_version=version)
+        staged = bronze.stage(incoming, cluster=False)
+        appended = bronze.append(staged, batch=batch, if_version=version)
         report = IngestReport(posts.count(), appended.row_count)
     log.info("bronze: appended %d of %d landed rows", report.rows_appended, report.rows_read)
     return report
@@ -118,4 +130,4 @@ def replay_daily_runs(landed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .where("size(days) > 1")
         .select("post_id", F.explode(skipped_days).alias("ingest_date"))
     )
-    return join_per_key(dated, dropped, ["post_id", "ingest_date"], "left_anti")
+    return join_salted(dated, dropped, ["post_id", "ingest_date"], "left_anti")

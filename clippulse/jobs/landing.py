@@ -7,12 +7,14 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clippulse.operators.line_checks import take_inventory
+from clippulse.operators.line_checks import check_lines, take_inventory
 from clippulse.operators.sampling import sample_fixed
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import write_records
+from clippulse.sources.table import Table
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,21 +49,38 @@ def add_fetch(
     log.info("landing: added %s", folder)
 
 
-def quarantine(warehouse: Warehouse, checked: DataFrame) -> dict[str, int]:
-    """Store the output of ``check_lines`` and return the number of lines per status.
+def quarantine(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
+    """Validate and store all lines, and return their number per status; see ``check_lines``.
 
-    Good lines replace ``valid_posts``. Faulty ones replace ``quarantine``, unchanged and with their
-    place and status, to be repaired and landed again. ``checked`` is read three times, so it should
-    be cached or stored.
+    Each status is a partition of one table, so a line is parsed and written once, and the good and
+    the bad are replaced together. A good line is stored as its typed post, and any other unchanged.
     """
-    warehouse.table("valid_posts").overwrite(checked.where("status = 'ok'").select(*POST_FIELDS))
-    faulty = checked.where("status NOT IN ('ok', 'blank')")
-    warehouse.table("quarantine").overwrite(faulty.select("file_id", "line_no", "status", "line"))
-    counts = dict(sorted(checked.groupBy("status").count().collect()))
+    is_ok = F.col("status") == "ok"
+    kept = {name: F.when(is_ok, F.col(name)) for name in POST_FIELDS if name != "post_id"}
+    checked = check_lines(lines).withColumns({**kept, "line": F.when(~is_ok, F.col("line"))})
+    table = _checked_lines(warehouse)
+    stored = table.overwrite(table.stage(checked, cluster=False)).read()
+    counts = dict(sorted(stored.groupBy("status").count().collect()))
     log.info("landing lines by status: %s", counts)
     return counts
 
 
+def valid_posts(warehouse: Warehouse) -> DataFrame:
+    """The posts of the lines that passed the last check."""
+    return _checked_lines(warehouse).read().where("status = 'ok'").select(*POST_FIELDS)
+
+
+def quarantined_lines(warehouse: Warehouse) -> DataFrame:
+    """The faulty lines of the last check with their place and fault, to repair and land again."""
+    faulty = _checked_lines(warehouse).read().where("status NOT IN ('ok', 'blank')")
+    return faulty.select("file_id", "line_no", "status", "line")
+
+
+def line_statuses(warehouse: Warehouse) -> DataFrame:
+    """The verdict on every line of the last check, with its post id if one could be read."""
+    return _checked_lines(warehouse).read().select("file_id", "line_no", "status", "post_id")
+
+
 def discover_fields(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """List the fields of the sound files; ``rejected_files`` gets the others' first bad lines."""
     inventory = take_inventory(lines)
@@ -69,3 +88,7 @@ def discover_fields(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     rejected = table.overwrite(inventory.rejected).row_count
     log.info("landing: %d files were rejected; see %s", rejected, table.path)
     return inventory.fields
+
+
+def _checked_lines(warehouse: Warehouse) -> Table:
+    return warehouse.table("checked_lines", ["status"])

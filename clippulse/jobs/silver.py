@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.operators.cleaning import first_copies
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_salted
 from clippulse.operators.windows import ending_from, flatten_window, sliding_metrics
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.table import Table
@@ -64,11 +64,12 @@ def upsert_windows(silver: Table, windows: DataFrame) -> UpsertReport:
     if not silver.exists():
         return UpsertReport(0, silver.overwrite(windows, if_version=version).row_count)
     with cached(windows) as fresh:
-        dates, fresh_rows = fresh.agg(F.collect_set(window_date()), F.count("*")).first()
-        stored = silver.read().where(F.col("window_date").isin(dates))
+        # As day numbers, because a wrong clock can give a date that Python cannot hold.
+        days, fresh_rows = fresh.agg(F.collect_set(F.unix_date(window_date())), F.count("*")).head()
+        stored = silver.read().where(F.unix_date("window_date").isin(days))
         with cached(_outdated_keys(stored, fresh)) as outdated:
             matched, replaced = outdated.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-            kept = join_per_key(_with_key(stored), outdated, _KEY, "left_anti")
+            kept = join_salted(_with_key(stored), outdated, _KEY, "left_anti")
             merged = kept.select(*stored.columns).unionByName(fresh, allowMissingColumns=True)
             silver.replace_dates(merged, if_version=version)
     return UpsertReport(replaced, fresh_rows - matched)

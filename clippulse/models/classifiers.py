@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import SparkContext
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clippulse.models.examples import INPUTS, TARGET, class_counts
 from clippulse.models.pooling import WEIGHT, bin_edges, pool
+from clippulse.support.threads import side_by_side
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class Candidate:
     binned: bool = False
     shards: int = 1
 
+    @property
+    def pooling(self) -> tuple[tuple[str, ...], bool, int]:
+        """All that decides how the candidate's examples are pooled."""
+        return self.inputs, self.binned, self.shards
+
     def with_params(self, **params: Any) -> Candidate:
         """The same candidate with some parameters changed."""
         return replace(self, params={**self.params, **params})
@@ -51,25 +57,35 @@ CANDIDATES = (LOGISTIC, FOREST, BOOSTED)
 
 
 class Trainer:
-    """Fits any of ``candidates`` on the same examples, whose bins it works out only once."""
+    """Fits any of ``candidates`` on the same examples. Those that can share a pool do so."""
 
     def __init__(self, examples: DataFrame, candidates: Sequence[Candidate]) -> None:
-        binned = {name for each in candidates if each.binned for name in each.inputs}
-        self._examples = examples
-        self._edges = {name: bin_edges(examples, name) for name in sorted(binned)}
+        spark = examples.sparkSession
+        binned = sorted({name for each in candidates if each.binned for name in each.inputs})
+        edges = side_by_side(spark, lambda name: bin_edges(examples, name), binned)
+        self._edges = dict(zip(binned, edges, strict=True))
+        distinct = {each.pooling: each for each in candidates}
+        pools = side_by_side(spark, lambda each: self._pool(examples, each), distinct.values())
+        self._pools = dict(zip(distinct, pools, strict=True))
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """A model that takes rows with the candidate's raw inputs. Fits may run side by side."""
-        examples, columns, stages = self._examples, list(candidate.inputs), []
+        stages, pooled = self._pools[candidate.pooling]
+        estimator = candidate.estimator(labelCol=TARGET, weightCol=WEIGHT, **candidate.params)
+        return for_scoring(PipelineModel([*stages, estimator.fit(pooled)]))
+
+    def _pool(
+        self, examples: DataFrame, candidate: Candidate
+    ) -> tuple[list[Transformer], DataFrame]:
+        """The stages that turn raw inputs into a vector, and the pooled examples after them."""
+        columns, stages = list(candidate.inputs), []
         if candidate.binned:
             bins = [f"{name}_bin" for name in columns]
             edges = [self._edges[name] for name in columns]
             binner = Bucketizer(splitsArray=edges, inputCols=columns, outputCols=bins)
             examples, columns, stages = binner.transform(examples), bins, [binner]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")
-        estimator = candidate.estimator(labelCol=TARGET, weightCol=WEIGHT, **candidate.params)
-        model = estimator.fit(assembler.transform(pool(examples, columns, candidate.shards)))
-        return for_scoring(PipelineModel([*stages, assembler, model]))
+        return [*stages, assembler], assembler.transform(pool(examples, columns, candidate.shards))
 
 
 def fit(examples: DataFrame, candidate: Candidate) -> PipelineModel:

@@ -1,4 +1,4 @@
-"""Pooling alike examples into weighted rows, so that training scans the full table only once.
+"""Pooling alike examples into weighted rows, so that training does not iterate over them all.
 
 MLlib passes over its input once per iteration or tree level: about 500 times for the boosted model.
 The inputs are counts with many ties, and trees only ever split between quantile bins of them. So
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.models.examples import TARGET, SingleClass
-from clippulse.operators.quantiles import log_buckets
+from clippulse.operators.quantiles import Bucket, log_buckets
 from clippulse.support.scratch import materialize
 
 WEIGHT = "weight"
@@ -44,13 +44,23 @@ def pool(examples: DataFrame, inputs: Sequence[str], shards: int = 1) -> DataFra
 
 
 def bin_edges(examples: DataFrame, column: str) -> list[float]:
-    """Edges of bins with about equal shares of examples. A much-repeated value uses only one."""
-    buckets = log_buckets(examples, column)
-    edges = [-math.inf, float(buckets[0].least) if buckets else 0.0]
-    unbinned, bins_left, filled = sum(bucket.size for bucket in buckets), _TREE_BINS, 0
+    """Edges of quantile bins, and one more where the positive examples begin.
+
+    The last lets a tree find a label that is a cut on this input with its first split.
+    """
+    starts = _quantile_starts(log_buckets(examples, column), _TREE_BINS - 1)
+    positives = examples.where(F.col(TARGET) == 1)
+    [first_positive] = positives.agg(F.zeroifnull(F.min(column))).first()
+    return [-math.inf, *sorted({*starts, float(first_positive)}), math.inf]
+
+
+def _quantile_starts(buckets: Sequence[Bucket], bins: int) -> list[float]:
+    """The least value of each of up to ``bins`` bins. A much-repeated value uses up only one."""
+    starts, unbinned, filled = [], sum(bucket.size for bucket in buckets), 0
     for bucket in buckets:
-        if filled and filled + bucket.size / 2 > unbinned / bins_left:
-            edges.append(float(bucket.least))
-            unbinned, bins_left, filled = unbinned - filled, bins_left - 1, 0
+        if filled and filled + bucket.size / 2 > unbinned / bins:
+            unbinned, bins, filled = unbinned - filled, bins - 1, 0
+        if not filled:
+            starts.append(float(bucket.least))
         filled += bucket.size
-    return [*edges, math.inf]
+    return starts

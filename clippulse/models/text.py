@@ -1,74 +1,111 @@
-"""Predicting a video's label from the words of its posts."""
+"""Predicting a video's label from the words of its posts.
+
+Few words say anything about the label, so those are picked out first, each with a weight. A video's
+*tone* is the mean weight per text, and a logistic model combines it with the number of texts. Every
+step is an aggregate, so the texts of a video are never gathered in one place.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.models.classifiers import fit_and_predict, for_scoring
-from clippulse.models.examples import TARGET, split_holdout, with_target
+from clippulse.models.examples import TARGET, class_counts, split_holdout, with_target
+from clippulse.operators.joins import join_salted
+from clippulse.operators.ranking import top_rows
 from clippulse.settings import DEFAULTS
-from clippulse.support.scratch import materialize
+from clippulse.support.scratch import cached, materialize
 
 # A run of letters and digits in any script, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
-# Words are hashed to this many terms, which bounds both the model and each video's row.
-_TERMS = 2**14
+VOCABULARY_SIZE = 1000
+
+# How many standard errors a word must lean towards one class to be picked.
+_LEAST_EVIDENCE = 2
+
+# The tone counts this many neutral texts on top, so that one lucky text cannot decide it.
+_NEUTRAL_TEXTS = 3
 
 
 def held_out_text_scores(
     posts: DataFrame, features: DataFrame, language: str = DEFAULTS.language
 ) -> DataFrame:
-    """Learn from three quarters of the videos, and give the rest a ``probability`` of label 1."""
-    train, held_out = split_holdout(materialize(text_examples(posts, features, language)))
-    scored = fit_and_predict(fit_text_model, train, held_out)
+    """Learn from three quarters of the videos, and give the rest a ``probability`` of label 1.
+
+    Nothing but the label comes from ``features``.
+    """
+    with cached(words_by_text(posts, language)) as texts:
+        videos = labelled_videos(texts, features)
+        vocabulary = pick_words(texts, split_holdout(videos)[0])
+        examples = materialize(with_tone(videos, texts, vocabulary))
+    scored = fit_and_predict(_fit, *split_holdout(examples))
     return scored.select("video_id", "texts", "label", "probability")
 
 
-def word_profiles(posts: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
-    """Per video: the number of its distinct ``texts``, and the hashed ``terms`` of their words.
+def telling_words(
+    posts: DataFrame, features: DataFrame, language: str = DEFAULTS.language
+) -> DataFrame:
+    """The words that set the top tenth apart, among all labelled videos; see ``pick_words``."""
+    with cached(words_by_text(posts, language)) as texts:
+        return materialize(pick_words(texts, labelled_videos(texts, features)))
 
-    A term is listed once more each time the number of texts that use it doubles. That damps common
-    words, and keeps the row of a video with millions of posts as bounded as any other.
-    """
+
+def words_by_text(posts: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
+    """One row per distinct text of a video, with its distinct ``words`` in lower case."""
     texts = posts.where(F.col("lang") == language).select("video_id", "text").dropna().distinct()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    term = F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(_TERMS)))
-    listings = F.array_repeat("term", F.log2("count").cast("int") + 1)
-    # Each text also yields one null word, whose count is the number of texts.
-    return (
-        texts.withColumn("word", F.explode(F.array_append(words, F.lit(None).cast("string"))))
-        .groupBy("video_id", term.alias("term"))
-        .count()
-        .groupBy("video_id")
-        .agg(
-            F.max(F.when(F.isnull("term"), F.col("count"))).alias("texts"),
-            F.flatten(F.collect_list(F.when(F.isnotnull("term"), listings))).alias("terms"),
-        )
-    )
+    return texts.select("video_id", words.alias("words"))
 
 
-def text_examples(
-    posts: DataFrame, features: DataFrame, language: str = DEFAULTS.language
-) -> DataFrame:
-    """The word profiles of the labelled videos. Nothing but the label comes from ``features``."""
-    profiles = word_profiles(posts, language).withColumn("volume", F.log10("texts"))
-    return with_target(profiles.join(features.select("video_id", "label"), "video_id"))
+def labelled_videos(texts: DataFrame, features: DataFrame) -> DataFrame:
+    """The videos that have both a label and texts, with the number of ``texts``."""
+    counts = texts.groupBy("video_id").agg(F.count("*").alias("texts"))
+    return with_target(materialize(counts.join(features.select("video_id", "label"), "video_id")))
 
 
-def fit_text_model(examples: DataFrame) -> PipelineModel:
-    """A lightly regularised logistic model of a video's mix of words and its number of texts."""
-    classifier = LogisticRegression(
-        labelCol=TARGET, regParam=1e-4, standardization=False, maxIter=50, tol=1e-4
+def pick_words(texts: DataFrame, videos: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """``position, word, weight, evidence`` for the words that best tell the videos' labels apart.
+
+    Each video has one vote per word, of which it casts the share of its texts that use the word. So
+    the pet words of one huge video count for little. ``weight`` is the log of how much likelier the
+    word is under label 1, and ``evidence`` is its lean in standard errors.
+    """
+    count, positives = class_counts(videos)
+    base_rate = (positives + 1) / (count + 2)
+    vote, votes, for_top = 1 / F.col("texts"), F.col("votes"), F.col("for_top")
+    evidence = (for_top - votes * base_rate) / F.sqrt(votes * base_rate * (1 - base_rate))
+    # One more vote, split by the base rate, keeps the weight of a one-sided word finite.
+    weight = F.log((for_top / base_rate + 1) / ((votes - for_top) / (1 - base_rate) + 1))
+    words = (
+        join_salted(texts, videos, ["video_id"])
+        .withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(F.sum(vote).alias("votes"), F.sum(vote * F.col(TARGET)).alias("for_top"))
+        .select("word", weight.alias("weight"), evidence.alias("evidence"))
+        .where(F.abs("evidence") >= _LEAST_EVIDENCE)
     )
-    stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERMS),
-        Normalizer(inputCol="counts", outputCol="mix"),
-        VectorAssembler(inputCols=["mix", "volume"], outputCol="features"),
-        classifier,
-    ]
-    return for_scoring(Pipeline(stages=stages).fit(examples))
+    return top_rows(words, [F.abs("evidence").desc(), "word"], size)
+
+
+def with_tone(videos: DataFrame, texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the model's two inputs, ``tone`` and ``volume``."""
+    uses = texts.select("video_id", F.explode("words").alias("word"))
+    # The vocabulary has at most ``VOCABULARY_SIZE`` rows.
+    weighted = uses.join(F.broadcast(vocabulary), "word")
+    totals = weighted.groupBy("video_id").agg(F.sum("weight").alias("weights"))
+    inputs = {
+        "tone": F.zeroifnull("weights") / (F.col("texts") + _NEUTRAL_TEXTS),
+        "volume": F.log("texts"),
+    }
+    return videos.join(totals, "video_id", "left").withColumns(inputs).drop("weights")
+
+
+def _fit(examples: DataFrame) -> PipelineModel:
+    inputs = VectorAssembler(inputCols=["tone", "volume"], outputCol="features")
+    classifier = LogisticRegression(labelCol=TARGET, regParam=0.001, maxIter=50)
+    return for_scoring(Pipeline(stages=[inputs, classifier]).fit(examples))

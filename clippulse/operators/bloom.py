@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.measures import distinct_sketch
-from clippulse.operators.joins import BROADCAST_BYTES, join_per_key
+from clippulse.operators.joins import BROADCAST_BYTES, join_salted
 
 CAPACITY = 100_000
 FALSE_POSITIVE_RATE = 0.01
@@ -62,8 +62,11 @@ class BloomFilter:
         self, rows: DataFrame, key: str, name: str, max_broadcast_bytes: int = BROADCAST_BYTES
     ) -> DataFrame:
         """Add whether each key is possibly present (true) or definitely absent; null is absent."""
-        blocks = _broadcast_if_small(self.blocks, self.size, max_broadcast_bytes)
-        met = join_per_key(_with_address(rows, key, F.lit(self.size)), blocks, ["_block"], "left")
+        addressed = _with_address(rows, key, F.lit(self.size))
+        if self.size * _BLOCK_BYTES <= max_broadcast_bytes:
+            met = addressed.join(F.broadcast(self.blocks), "_block", "left")
+        else:
+            met = join_salted(addressed, self.blocks, ["_block"], "left")
         answer = F.isnotnull(key) & F.coalesce(F.expr(_HAS_BITS), F.lit(False))
         return met.select(*rows.columns, answer.alias(name))
 
@@ -102,7 +105,7 @@ def probe_daily_filters(
     sizes, blocks = filters.agg(F.collect_set("_size"), F.count("*")).first()
     keys = rows.select(key).dropna().distinct()
     sized = keys.withColumn("_size", F.explode(F.lit(sizes).cast("array<bigint>")))
-    stored = _broadcast_if_small(filters, blocks, max_broadcast_bytes)
+    stored = F.broadcast(filters) if blocks * _BLOCK_BYTES <= max_broadcast_bytes else filters
     met = _with_address(sized, key, F.col("_size")).join(stored, ["_size", "_block"])
     return met.where(_HAS_BITS).select(key, day)
 
@@ -136,7 +139,3 @@ def _with_address(rows: DataFrame, key: str, size: Column) -> DataFrame:
     text = F.col(key).cast("string")
     block = F.pmod(F.xxhash64(text), size)
     return rows.withColumns({"_block": block, "_bits": F.xxhash64(F.lit(1), text)})
-
-
-def _broadcast_if_small(blocks: DataFrame, count: int, max_bytes: int) -> DataFrame:
-    return F.broadcast(blocks) if count * _BLOCK_BYTES <= max_bytes else blocks

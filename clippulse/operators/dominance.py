@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clippulse.operators.dominance_kernel import dominating_weight, in_chunks
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_per_key, join_salted
 from clippulse.operators.running import SLICE, range_slices
 from clippulse.support.scratch import materialize
 
@@ -45,7 +45,7 @@ def with_dominated_by(
     point = [*by, *objectives]
     points = rows.groupBy(*point).agg(F.count("*").alias(_WEIGHT))
     counted = _count_dominators(points, dict(objectives), list(by), points_per_task)
-    return join_per_key(rows, counted.drop(_WEIGHT), point)
+    return join_salted(rows, counted.drop(_WEIGHT), point)
 
 
 def _count_dominators(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is ever sent to every executor. Each use measures its side first.
@@ -13,6 +13,11 @@ BROADCAST_BYTES = 64 * 2**20
 # What a key costs in a broadcast hash table, beyond its own bytes.
 _HASH_ENTRY_BYTES = 48
 
+# A key is salted from about this many rows, judging by one row in a thousand.
+HOT_ROWS = 50_000
+_PROBED_SHARE = 0.001
+_MAX_SALTED_KEYS = 1000
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,6 +33,32 @@ def join_per_key(
     return rows.join(per_key.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Like ``join_per_key``, for raw rows of which very many may be copies.
+
+    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So
+    the hottest keys are looked for first, which reads the key columns of ``rows`` once more. Each
+    task then sends its rows of such a key to a place of its own, where a replica of the key's one
+    partner meets them. The choice of keys only routes rows; it never changes the result.
+    """
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot_hashes = _hot_values(rows, key_hash, hot_rows)
+    if not hot_hashes:
+        return join_per_key(rows, per_key, keys, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    # Unlike a random salt, the task's number is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    replicas = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return join_per_key(salted, replicas, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrow_to_keys(
     table: DataFrame, batch: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -41,3 +72,9 @@ def narrow_to_keys(
     if total_bytes > max_bytes:
         return table
     return join_per_key(table, F.broadcast(batch.select(key)), [key], "left_semi")
+
+
+def _hot_values(rows: DataFrame, value: Column, hot_rows: int) -> list[int]:
+    probed = rows.sample(fraction=_PROBED_SHARE, seed=0).groupBy(value.alias("value")).count()
+    hot = probed.where(F.col("count") >= hot_rows * _PROBED_SHARE).orderBy(F.desc("count"))
+    return [row.value for row in hot.take(_MAX_SALTED_KEYS)]

@@ -1,22 +1,25 @@
-"""Exact membership of ids in a set that may be as large as the data."""
+"""Exact membership of ids in a set that may be as large as the data.
+
+The set is reduced to its distinct ids before the join, and hot ids of the asking rows are salted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_salted
 
 
 def drop_seen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``history``. Null keys pass, as do repeats within ``rows``."""
-    return join_per_key(rows, _distinct_keys(history, key), [key], "left_anti")
+    return join_salted(rows, _distinct_keys(history, key), [key], "left_anti")
 
 
 def with_presence(rows: DataFrame, known: DataFrame, key: str, name: str = "present") -> DataFrame:
     """Add whether each row's key is in ``known``; false, never null, for a null key."""
     found = _distinct_keys(known, key).withColumn(name, F.lit(True))
-    return join_per_key(rows, found, [key], "left").fillna(False, name)
+    return join_salted(rows, found, [key], "left").fillna(False, name)
 
 
 def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -15,14 +15,14 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
     Rows that tie enter together. ``recall`` is null for a group without positives.
     """
-    return _thresholds(scored, by).selectExpr(
+    return _thresholds(scored, by).select(
         *by,
-        "running_steps AS position",
-        "score AS threshold",
-        "running_rows AS selected",
-        "running_positives AS true_positives",
-        "running_positives / running_rows AS precision",
-        "try_divide(running_positives, total_positives) AS recall",
+        F.col("running_steps").alias("position"),
+        F.col("score").alias("threshold"),
+        F.col("running_rows").alias("selected"),
+        F.col("running_positives").alias("true_positives"),
+        "precision",
+        F.try_divide("running_positives", "total_positives").alias("recall"),
     )
 
 
@@ -31,19 +31,19 @@ def area_under_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Points are joined by straight lines, starting from recall 0 at the first point's precision.
     """
-    precision = "running_positives / running_rows"
-    previous = "try_divide(running_positives - positives, running_rows - rows)"
-    trapezoid = f"positives * ({precision} + coalesce({previous}, {precision})) / 2"
-    return (
-        _thresholds(scored, by)
-        .withColumn("area", F.expr(trapezoid))
-        .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "positives", "area")))
-        .selectExpr(*by, "rows", "positives", "try_divide(area, positives) AS aucpr")
-    )
+    # The point before follows from a point's own running sums, so no second window is needed.
+    previous = F.expr("try_divide(running_positives - positives, running_rows - rows)")
+    mean_height = (F.col("precision") + F.coalesce(previous, "precision")) / 2
+    area = F.try_divide(F.sum(F.col("positives") * mean_height), F.sum("positives"))
+    totals = (F.sum(name).alias(name) for name in ("rows", "positives"))
+    return _thresholds(scored, by).groupBy(*by).agg(*totals, area.alias("aucpr"))
 
 
 def _thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    counts = ("count(*) AS rows", "count_if(positive) AS positives", "1L AS steps")
-    per_score = scored.groupBy(*by, "score").agg(*map(F.expr, counts))
-    return running_sums(per_score, ["rows", "positives", "steps"], F.desc("score"), by)
+    per_score = scored.groupBy(*by, "score").agg(
+        F.count("*").alias("rows"),
+        F.count_if("positive").alias("positives"),
+        F.lit(1).alias("steps"),
+    )
+    running = running_sums(per_score, ["rows", "positives", "steps"], F.desc("score"), by)
+    return running.withColumn("precision", F.col("running_positives") / F.col("running_rows"))

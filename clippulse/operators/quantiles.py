@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clippulse.functions.measures import without_nan
+from clippulse.functions.measures import at_or_above, without_nan
 from clippulse.settings import DEFAULTS
 
 # Buckets per factor of e. All 64-bit integers together fill fewer than 45,000 of them.
@@ -58,6 +58,17 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float) -> float | Non
         buckets = log_buckets(inside, column, origin=bucket.least)
 
 
+def label_top(
+    rows: DataFrame, column: str, quantile: float = DEFAULTS.quantile, label: str = "label"
+) -> tuple[DataFrame, float | None]:
+    """The rows labelled 1 from the exact quantile of a column upward, and that cut.
+
+    ``rows`` is read here and again for the result, so it should be cached or stored.
+    """
+    cut = exact_quantile(rows, column, quantile)
+    return rows.withColumn(label, at_or_above(column, cut)), cut
+
+
 def log_buckets(rows: DataFrame, column: str, origin: float = 0) -> list[Bucket]:
     """A summary of a column in ascending order, whose length does not grow with the rows.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from clippulse.operators.dominance import POINTS_PER_TASK, Objectives, comparable, with_dominated_by
 from clippulse.operators.dominance_kernel import best_layers, in_chunks
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_per_key, join_salted
 from clippulse.support.scratch import materialize
 
 
@@ -52,14 +52,13 @@ def skyline_layers(
         points = materialize(pruned.drop("layer"))
         count = points.count()
         if count <= points_per_task:
-            ranked = F.broadcast(_layers_in_tasks(points.coalesce(1), objectives, by, depth))
-            break
+            ranked = _layers_in_tasks(points.coalesce(1), objectives, by, depth)
+            return join_per_key(rows, F.broadcast(ranked), point)
         if count > before / 2:
             ranked = _layers_in_parallel(points.distinct(), objectives, by, depth, points_per_task)
-            break
+            return join_salted(rows, ranked, point)
         tasks = math.ceil(count / points_per_task)
         points, before = points.repartitionByRange(tasks, *by, F.xxhash64(*objectives)), count
-    return join_per_key(rows, ranked, point)
 
 
 def _layers_in_tasks(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clippulse.functions.clock import seconds, utc_date
 from clippulse.settings import DEFAULTS
 
-# Consecutive windows that share one row until the last step.
+# Windows are numbered from the epoch, and this many consecutive ones form a run.
 _RUN = 12
 
 
@@ -23,41 +23,19 @@ def sliding_metrics(
 
     Windows start every ``slide`` from the epoch and exclude their end. Grouping by ``window()``
     would send a post through both shuffles once per window, twelve times by default. Here a row
-    carries one counter for each of a run of consecutive windows, so it goes through at most twice,
-    and the windows are unpacked after the last shuffle.
+    carries one counter for each window of a run, so it goes through at most twice, and the windows
+    are unpacked after the last shuffle.
     """
     length, step = seconds(size), seconds(slide)
-    spans = posts.where("event_time IS NOT NULL").selectExpr(
-        "video_id",
-        "author_id",
-        f"floor((unix_seconds(event_time) - {length}) / {step}) + 1 AS first_window",
-        f"floor(unix_seconds(event_time) / {step}) AS last_window",
+    start = (F.col("run") * _RUN + F.col("place")) * step
+    bounds = F.struct(
+        F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + length).alias("end")
     )
-    runs = f"sequence(floor(first_window / {_RUN}), floor(last_window / {_RUN}))"
-    author_posts = [
-        f"count_if(run * {_RUN} + {i} BETWEEN first_window AND last_window) AS posts_{i}"
-        for i in range(_RUN)
-    ]
-    totals = ", ".join(
-        f"struct(sum(posts_{i}) AS post_count,"
-        f" count_if(posts_{i} > 0 AND author_id IS NOT NULL) AS authors)"
-        for i in range(_RUN)
-    )
-    start = f"(run * {_RUN} + place) * {step}"
     return (
-        spans.withColumn("run", F.expr(f"explode({runs})"))
-        .groupBy("video_id", "run", "author_id")
-        .agg(*map(F.expr, author_posts))
-        .groupBy("video_id", "run")
-        .agg(F.expr(f"array({totals}) AS windows"))
-        .selectExpr("video_id", "run", "posexplode(windows) AS (place, metrics)")
+        _count_runs(_with_runs(posts, length, step))
+        .select("video_id", "run", F.posexplode("windows").alias("place", "metrics"))
         .where("metrics.post_count > 0")
-        .selectExpr(
-            "video_id",
-            f"struct(timestamp_seconds({start}) AS start,"
-            f" timestamp_seconds({start} + {length}) AS end) AS time_window",
-            "metrics.*",
-        )
+        .select("video_id", bounds.alias("time_window"), "metrics.*")
     )
 
 
@@ -72,3 +50,37 @@ def flatten_window(windows: DataFrame) -> DataFrame:
     """Replace ``time_window`` by leading ``window_start`` and ``window_end`` columns."""
     bounds = ("time_window.start AS window_start", "time_window.end AS window_end")
     return windows.selectExpr(*bounds, "*").drop("time_window")
+
+
+def _with_runs(posts: DataFrame, length: int, step: int) -> DataFrame:
+    """Each post once per ``run`` that it touches, with its ``first`` and ``last`` place in it."""
+    second = F.unix_seconds("event_time")
+    first_window, last_window = F.floor((second - length) / step) + 1, F.floor(second / step)
+    runs = F.sequence(F.floor(first_window / _RUN), F.floor(last_window / _RUN))
+    return (
+        posts.where("event_time IS NOT NULL")
+        .withColumn("run", F.explode(runs))
+        .withColumn("first", first_window - F.col("run") * _RUN)
+        .withColumn("last", last_window - F.col("run") * _RUN)
+    )
+
+
+def _count_runs(spans: DataFrame) -> DataFrame:
+    """Per video and run, an array with the ``post_count`` and ``authors`` of all its ``windows``.
+
+    Grouping by author first spreads a hot video over all tasks and makes the authors distinct.
+    """
+    author_posts = "count_if({place} BETWEEN first AND last) AS posts_{place}"
+    metrics = """struct(
+        sum(posts_{place}) AS post_count,
+        count_if(posts_{place} > 0 AND author_id IS NOT NULL) AS authors)"""
+
+    def for_each_place(template: str) -> list[Column]:
+        return [F.expr(template.format(place=place)) for place in range(_RUN)]
+
+    return (
+        spans.groupBy("video_id", "run", "author_id")
+        .agg(*for_each_place(author_posts))
+        .groupBy("video_id", "run")
+        .agg(F.array(*for_each_place(metrics)).alias("windows"))
+    )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.jobs.bronze import compact, ingest, rebuild
-from clippulse.plans.inputs import DELIVERY_CUTS, replay_lines, restore, run_replay
-from clippulse.plans.sql_parts import LINE_POSTS
+from clippulse.plans.inputs import DELIVERY_CUTS, replay_lines, replay_posts, restore, run_replay
+from clippulse.plans.sql_parts import DELIVERY, LINE_POSTS
 from clippulse.sources.archive import AS_OF, load
-from clippulse.streaming.bronze import start_bronze
+from clippulse.streaming.bronze import ingest_new_files, start_bronze
 from clippulse.warehouse import Warehouse
 
 _APPEND_UNSEEN = """
@@ -30,6 +30,24 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_INGEST_SQL = f"WITH incoming AS ({LINE_POSTS}) {_APPEND_UNSEEN}"
 
 
+def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after three ingest runs over a growing folder that each read only new files."""
+    with replay_posts(spark, data_dir, DELIVERY_CUTS) as replay:
+        warehouse = Warehouse.scratch(spark, landing=replay.folder)
+        for _ in range(replay.count):
+            replay.deliver()
+            ingest_new_files(warehouse, AS_OF.date())
+    return warehouse.bronze.read()
+
+
+BRONZE_INCREMENTAL_INGEST_SQL = f"""
+SELECT post_id, video_id, author_id, text, lang, ts,
+       DATE '2025-03-20' AS ingest_date, 'mock_api' AS source
+FROM (SELECT *, {DELIVERY} AS delivery FROM posts)
+QUALIFY post_id IS NULL OR delivery = min(delivery) OVER (PARTITION BY post_id)
+"""
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the landing lines were streamed into it, with a stop and restart midway."""
     replay = replay_lines(spark, data_dir, DELIVERY_CUTS[:1])

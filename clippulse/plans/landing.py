@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clippulse.jobs.landing import discover_fields, land_posts, quarantine
-from clippulse.operators.line_checks import check_lines
+from clippulse.jobs.landing import discover_fields, land_posts, line_statuses, quarantine
 from clippulse.plans.sql_parts import LINE_RECORDS
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
-from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 
@@ -45,9 +43,9 @@ FROM fields GROUP BY ALL
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid posts, quarantine the faulty lines, and list every line's status."""
-    checked = materialize(check_lines(load(spark, data_dir, "landing_lines")))
-    quarantine(Warehouse.scratch(spark), checked)
-    return checked.select("file_id", "line_no", "status", "post_id")
+    warehouse = Warehouse.scratch(spark)
+    quarantine(warehouse, load(spark, data_dir, "landing_lines"))
+    return line_statuses(warehouse)
 
 
 LANDING_QUARANTINE_SQL = f"""

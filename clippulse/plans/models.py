@@ -16,7 +16,7 @@ from clippulse.models.selection import (
     trial_predictions,
     trial_results,
 )
-from clippulse.models.text import held_out_text_scores
+from clippulse.models.text import held_out_text_scores, telling_words
 from clippulse.plans.inputs import restore, run_replay
 from clippulse.sources.archive import AS_OF, load
 from clippulse.sources.replay import Replay
@@ -83,6 +83,11 @@ def text_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_text_scores(posts, features)
 
 
+def top_tenth_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that set the posts about top-tenth videos apart from the others, with weights."""
+    return telling_words(load(spark, data_dir, "posts"), load(spark, data_dir, "video_features"))
+
+
 def model_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's scoring latency and throughput on 1%, 10% and all of the snapshot."""
     return latency_by_batch_size(as_examples(load(spark, data_dir, "video_features")))

@@ -25,15 +25,19 @@ SLIDING_METRICS = """
     GROUP BY start, video_id
 """
 
+# Which of the three deliveries of a replay a post is in.
+DELIVERY = """
+    CASE WHEN landed_at < TIMESTAMPTZ '2025-03-10 00:00:00+00' THEN 1
+         WHEN landed_at < TIMESTAMPTZ '2025-03-16 00:00:00+00' THEN 2
+         ELSE 3 END
+"""
+
 # The countable posts in three deliveries, each with the watermark that the earlier ones left.
-DELIVERED_POSTS = """
+DELIVERED_POSTS = f"""
     SELECT *, max(second) OVER (
                   ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
               ) - 600 AS watermark
-    FROM (SELECT *, ts // 1000 AS second,
-                 CASE WHEN landed_at < TIMESTAMPTZ '2025-03-10 00:00:00+00' THEN 1
-                      WHEN landed_at < TIMESTAMPTZ '2025-03-16 00:00:00+00' THEN 2
-                      ELSE 3 END AS delivery
+    FROM (SELECT *, ts // 1000 AS second, {DELIVERY} AS delivery
           FROM posts WHERE post_id IS NOT NULL AND lang = 'en')
 """
 

@@ -9,6 +9,7 @@ from clippulse.plans.sql_parts import DELIVERED_POSTS, LINE_POSTS, MEASURED_RESU
 from clippulse.sources.archive import load
 from clippulse.sources.replay import Replay
 from clippulse.streaming import posts, scores, summaries
+from clippulse.streaming.alerts import BREAKOUT_ALERTS, start_breakout_alerts
 from clippulse.warehouse import Warehouse
 
 
@@ -104,10 +105,8 @@ def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = load(spark, data_dir, "window_metrics")
     replay = Replay.by_time(windows, "time_window.end", DELIVERY_CUTS, file_format="parquet")
     warehouse = restore(spark, data_dir, "features")
-    run_replay(
-        replay, lambda: scores.start_breakout_alerts(warehouse, replay.stream()), runs=(2, 1)
-    )
-    return warehouse.table(scores.BREAKOUT_ALERTS).read()
+    run_replay(replay, lambda: start_breakout_alerts(warehouse, replay.stream()), runs=(2, 1))
+    return warehouse.table(BREAKOUT_ALERTS).read()
 
 
 STREAM_BREAKOUT_ALERTS_SQL = f"""

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from clippulse.functions.clock import day_of, utc_now
-from clippulse.jobs.bronze import ingest
+from clippulse.jobs.bronze import IngestReport, ingest
 from clippulse.jobs.gold import rebuild_features
 from clippulse.jobs.predictions import append_scores
 from clippulse.jobs.training import train_and_select
 from clippulse.models.classifiers import CANDIDATES, Candidate
 from clippulse.models.examples import SingleClass
 from clippulse.settings import DEFAULTS, Settings
+from clippulse.streaming.bronze import ingest_new_files
 from clippulse.streaming.posts import start_silver
 from clippulse.streaming.runtime import StreamJob
 from clippulse.warehouse import Warehouse
@@ -35,6 +36,14 @@ class RefreshReport:
     front: tuple[str, ...] = ()
 
 
+def ingest_landed(
+    warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS
+) -> IngestReport:
+    """Ingest the whole landing folder or, with the ``new_files_only`` setting, what is new."""
+    job = ingest_new_files if settings.new_files_only else ingest
+    return job(warehouse, day_of(now), settings)
+
+
 def run_all(
     warehouse: Warehouse,
     now: datetime,
@@ -42,8 +51,8 @@ def run_all(
     candidates: Sequence[Candidate] = CANDIDATES,
 ) -> RefreshReport:
     """Take all that has landed through bronze, silver, features, training and scoring, once."""
-    appended = ingest(warehouse, day_of(now), settings).rows_appended
-    start_silver(warehouse, settings).finish()
+    appended = ingest_landed(warehouse, now, settings).rows_appended
+    start_silver(warehouse, replace(settings, once=True)).finish()
     return RefreshReport(now, appended, *_serve(warehouse, now, settings, candidates))
 
 
@@ -58,7 +67,7 @@ def refresh(
     It ingests what has landed, rebuilds the features from the windows that have ended by ``now``,
     trains the candidates if any are given, and appends scores.
     """
-    appended = ingest(warehouse, day_of(now), settings).rows_appended
+    appended = ingest_landed(warehouse, now, settings).rows_appended
     return RefreshReport(now, appended, *_serve(warehouse, now, settings, candidates, until=now))
 
 
@@ -72,9 +81,10 @@ def live_cycles(
 ) -> Iterator[RefreshReport]:
     """Keep the silver stream running, and refresh without end with a pause between cycles.
 
-    A report is yielded after each cycle, and closing the iterator stops the stream. Every table
-    changes in one step, so the dashboard may read at any time.
+    A cycle ingests only the files that are new. A report is yielded after each, and closing the
+    iterator stops the stream. Every table changes in one step, so the dashboard may read any time.
     """
+    settings = replace(settings, new_files_only=True, once=False)
     with start_silver(warehouse, settings) as stream:
         while True:
             before_cycle(stream)

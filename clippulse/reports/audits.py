@@ -11,7 +11,6 @@ from clippulse.functions.clock import utc_date
 from clippulse.functions.measures import estimate_distinct
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.cleaning import clean_posts, first_copies, is_countable
-from clippulse.operators.membership import with_presence
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key, with_group_size
 from clippulse.operators.windows import flatten_window, sliding_metrics
@@ -19,6 +18,9 @@ from clippulse.settings import DEFAULTS, Settings
 
 ID_FIELDS = ("post_id", "video_id", "author_id")
 
+# What makes a version of a post.
+_VERSION = ("video_id", "author_id", "text", "lang", "ts")
+
 
 def funnel(landed: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
     """Per landing date, how many rows each cleaning rule removed and how many were counted."""
@@ -101,12 +103,11 @@ def repeated_posts(bronze: DataFrame, lookback_days: int = DEFAULTS.lookback_day
         return F.zeroifnull(F.datediff(day, F.get("days", index - 1)))
 
     return (
-        bronze.where("post_id IS NOT NULL")
-        .select("post_id", "ingest_date", _version())
+        _with_digest(bronze)
         .groupBy("post_id")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("version").alias("versions"),
+            F.count_distinct(F.struct(*_VERSION)).alias("versions"),
             F.sort_array(F.collect_set("ingest_date")).alias("days"),
         )
         .where("copies > 1")
@@ -127,8 +128,8 @@ def reconcile_bronze(landed: DataFrame, bronze: DataFrame) -> DataFrame:
 
     Both sides go through the same two aggregations, so a post with many copies is never joined.
     """
-    sides = landed.select("post_id", _version(), F.lit(True).alias("in_landing")).unionByName(
-        bronze.select("post_id", _version(), F.lit(False).alias("in_landing"))
+    sides = landed.select("post_id", *_VERSION, F.lit(True).alias("in_landing")).unionByName(
+        bronze.select("post_id", *_VERSION, F.lit(False).alias("in_landing"))
     )
     status = (
         F.when(F.col("bronze_rows") == 0, "landing_only")
@@ -136,8 +137,8 @@ def reconcile_bronze(landed: DataFrame, bronze: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        sides.where("post_id IS NOT NULL")
-        .groupBy("post_id", "version")
+        _with_digest(sides)
+        .groupBy("post_id", *_VERSION)
         .agg(F.expr("count_if(in_landing) AS landed"), F.expr("count_if(NOT in_landing) AS stored"))
         .groupBy("post_id")
         .agg(
@@ -184,9 +185,16 @@ def reconcile_silver(
 
 def screening_errors(incoming: DataFrame, history: DataFrame, seen: BloomFilter) -> DataFrame:
     """Per incoming post id: its ``copies``, whether it was ``seen``, and what the filter says."""
-    posts = incoming.where("post_id IS NOT NULL").groupBy("post_id")
-    ids = posts.agg(F.count("*").alias("copies"))
-    return seen.probe(with_presence(ids, history, "post_id", "seen"), "post_id", "maybe_seen")
+    sides = incoming.select("post_id", F.lit(False).alias("stored")).unionByName(
+        history.select("post_id", F.lit(True).alias("stored"))
+    )
+    ids = (
+        sides.where("post_id IS NOT NULL")
+        .groupBy("post_id")
+        .agg(F.count_if(~F.col("stored")).alias("copies"), F.bool_or("stored").alias("seen"))
+        .where("copies > 0")
+    )
+    return seen.probe(ids, "post_id", "maybe_seen")
 
 
 def author_estimate_errors(bronze: DataFrame) -> DataFrame:
@@ -226,7 +234,6 @@ def profile_by_sample(
     )
 
 
-def _version() -> Column:
-    """What makes a version of a post. The SHA-256 of the whole text is shuffled in its place."""
-    digest = F.unhex(F.sha2("text", 256)).alias("text")
-    return F.struct("video_id", "author_id", "lang", "ts", digest).alias("version")
+def _with_digest(posts: DataFrame) -> DataFrame:
+    """The rows that have a post id, with the SHA-256 of the whole text to shuffle in its place."""
+    return posts.where("post_id IS NOT NULL").withColumn("text", F.unhex(F.sha2("text", 256)))

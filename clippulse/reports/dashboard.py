@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clippulse.functions.clock import midnight
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.distribution import fixed_histogram
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_salted
 from clippulse.operators.membership import with_presence
 from clippulse.operators.quantiles import approx_quantile
 from clippulse.operators.ranking import least_row, top_rows
@@ -128,7 +128,7 @@ def answer_searches(requests: DataFrame, features: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("matches"), best.alias("best"))
     )
     asked = requests.selectExpr("lookup_id", "coalesce(query_text, '') AS query_text")
-    return join_per_key(asked, answers, ["query_text"], "left").selectExpr(
+    return join_salted(asked, answers, ["query_text"], "left").selectExpr(
         "lookup_id",
         "coalesce(matches, 0) AS matches",
         "best.video_id AS top_video_id",

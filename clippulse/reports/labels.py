@@ -10,7 +10,7 @@ from clippulse.operators.cleaning import first_copies
 from clippulse.operators.distribution import cumulative_counts, is_quantile
 from clippulse.operators.features import join_authors, unique_authors, window_totals
 from clippulse.operators.joins import join_per_key
-from clippulse.operators.quantiles import count_quantile_by, exact_quantile
+from clippulse.operators.quantiles import count_quantile_by, label_top
 from clippulse.reports.trends import daily_activity
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.support.scratch import materialize
@@ -33,13 +33,12 @@ def label_videos(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     authors = unique_authors(landed, exact=True).withColumnRenamed("uniq_authors_est", "authors")
     videos = materialize(join_authors(engagement, authors))
-    cut = exact_quantile(videos, "engagement", settings.quantile)
-    return videos.withColumns(
-        {
-            "cut": F.lit(cut).cast("bigint"),
-            "label": at_or_above("engagement", cut),
-            "score": engagement_score("engagement", "authors", settings.author_weight),
-        }
+    labelled, cut = label_top(videos, "engagement", settings.quantile)
+    return labelled.select(
+        *videos.columns,
+        F.lit(cut).cast("bigint").alias("cut"),
+        "label",
+        engagement_score("engagement", "authors", settings.author_weight).alias("score"),
     )
 
 
@@ -56,14 +55,13 @@ def label_movements(
 ) -> DataFrame:
     """The videos that a rebuild from ``silver`` would move into or out of the top tenth."""
     totals = window_totals(silver.where("video_id IS NOT NULL"))
-    new = materialize(totals.selectExpr("video_id", "engagement_24h AS new_engagement"))
-    cut = exact_quantile(new, "new_engagement", quantile)
+    rebuilt = materialize(totals.selectExpr("video_id", "engagement_24h AS new_engagement"))
+    new, _ = label_top(rebuilt, "new_engagement", quantile, "new_label")
     old = features.where("video_id IS NOT NULL").selectExpr(
         "video_id", "engagement_24h AS old_engagement", "label AS old_label"
     )
     return (
         old.join(new, "video_id", "full")
-        .withColumn("new_label", at_or_above("new_engagement", cut))
         .where("(old_label <=> 1) != (new_label <=> 1)")
         .select("video_id", "old_engagement", "new_engagement", "old_label", "new_label")
         .withColumn("movement", F.expr("if(new_label <=> 1, 'entered', 'left')"))

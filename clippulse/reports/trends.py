@@ -26,8 +26,8 @@ def disjoint_counts(
     silver: DataFrame, now: datetime, size: timedelta = DEFAULTS.window_size
 ) -> DataFrame:
     """``window_counts`` of the windows up to ``now`` that tile time, so that a post counts once."""
-    tiles = f"unix_micros(window_end) % {seconds(size) * 10**6} = 0"
-    return window_counts(silver).where(tiles).where(F.col("window_end") <= F.lit(now))
+    tiles = F.unix_micros("window_end") % (seconds(size) * 10**6) == 0
+    return window_counts(silver).where(tiles & (F.col("window_end") <= F.lit(now)))
 
 
 def posts_by_horizon(
@@ -92,11 +92,10 @@ def dated_posts(landed: DataFrame, language: str = DEFAULTS.language) -> DataFra
 
 def daily_activity(landed: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
     """Per ``event_date`` and video: exact ``post_count``, ``authors`` and ``active_hours``."""
-    measures = (
-        "count(*) AS post_count",
-        "count(DISTINCT author_id) AS authors",
+    by_day = dated_posts(landed, language).groupBy("event_date", "video_id")
+    return by_day.agg(
+        F.count("*").alias("post_count"),
+        F.count_distinct("author_id").alias("authors"),
         # A second distinct count would double the rows; a bit per hour rides along for free.
-        "bit_count(bit_or(shiftleft(1, hour))) AS active_hours",
+        F.expr("bit_count(bit_or(shiftleft(1, hour)))").alias("active_hours"),
     )
-    by_day = dated_posts(landed, language).groupBy("event_date", "video_id")
-    return by_day.agg(*map(F.expr, measures))

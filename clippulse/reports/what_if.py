@@ -12,7 +12,7 @@ from clippulse.functions.clock import days_stored, utc_date
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.cleaning import is_countable
 from clippulse.operators.distribution import cumulative_counts, is_quantile
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_salted
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.running import with_max_before
 from clippulse.settings import DEFAULTS
@@ -43,7 +43,7 @@ def losses_by_delay(
     clock = with_max_before(landings, "newest", "landed_at", "newest_before").drop("newest")
     lag = F.col("newest_before") - F.col("second")
     per_post = (
-        join_per_key(rows, clock, ["landed_at"])
+        join_salted(rows, clock, ["landed_at"])
         .groupBy("post_id")
         .agg(
             F.count("*").alias("copies"),
@@ -90,7 +90,7 @@ def losses_by_filter_rate(
     """For each false-positive rate, the size of a full filter and the new posts it would drop."""
     seen = materialize(history.select("post_id").dropna().distinct())
     filters = [BloomFilter.build(seen, "post_id", 0, rate) for rate in rates]
-    new_posts = drop_seen(landed.select("post_id").dropna().distinct(), seen, "post_id")
+    new_posts = drop_seen(landed.select("post_id").dropna(), seen, "post_id").distinct()
     for index, bloom in enumerate(filters):
         new_posts = bloom.probe(new_posts, "post_id", f"lost_{index}")
 

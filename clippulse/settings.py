@@ -18,6 +18,7 @@ class Settings:
     source: str = _setting("mock_api", "tag stamped on ingested rows")
     language: str = _setting("en", "the one language tag that counts towards engagement")
     lookback_days: int = _setting(7, "days for which a post or an active video counts as recent")
+    new_files_only: bool = _setting(False, "ingest only the files that no earlier such run read")
     sample_key: str = _setting("video_id", "column whose values are sampled separately")
     sample_size: int = _setting(50, "rows sampled per value of the sample key; 0 for none")
     seed: int = _setting(42, "seed of the samples")
@@ -28,6 +29,7 @@ class Settings:
     quantile: float = _setting(0.9, "engagement quantile from which a video is labelled 1")
     rank_error: float = _setting(0.001, "greatest rank error of an approximate quantile")
     author_weight: float = _setting(0.1, "weight of a distinct author in the engagement score")
+    once: bool = _setting(False, "stop a stream after the input that was there at its start")
     trigger_interval: timedelta = _setting(timedelta(0), "least time between a stream's batches")
     max_batch_bytes: int = _setting(0, "input per streaming batch; 0 takes all that has landed")
 

@@ -1,14 +1,15 @@
-"""Continuous ingest into bronze."""
+"""Ingest into bronze that reads each landing file only once: in scheduled runs, or without end."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import day_of, utc_now
-from clippulse.jobs.bronze import recent_posts, stamp
+from clippulse.jobs.bronze import IngestReport, ingest_posts, recent_posts, stamp
 from clippulse.operators.joins import narrow_to_keys
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
@@ -21,6 +22,28 @@ from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 
+def ingest_new_files(
+    warehouse: Warehouse, day: date, settings: Settings = DEFAULTS
+) -> IngestReport:
+    """Run the batch ingest on the files that have landed since the last such run.
+
+    Its cost follows what is new, not the size of the folder, and a row without an id is stored once
+    and not again by every run.
+    """
+    reports: list[IngestReport] = []
+
+    def ingest_batch(landed: DataFrame, batch: StreamBatch) -> None:
+        reports.append(ingest_posts(warehouse, landed.select(*POST_FIELDS), day, settings, batch))
+
+    posts = stream_posts(warehouse.spark, warehouse.landing, POST_FIELDS, settings.max_batch_bytes)
+    checkpoint, once = warehouse.checkpoint("ingest"), replace(settings, once=True)
+    write_batches(posts, warehouse.bronze, ingest_batch, checkpoint, once).finish()
+    return IngestReport(
+        rows_read=sum(report.rows_read for report in reports),
+        rows_appended=sum(report.rows_appended for report in reports),
+    )
+
+
 def start_bronze(
     warehouse: Warehouse, settings: Settings = DEFAULTS, day: date | None = None
 ) -> StreamJob:

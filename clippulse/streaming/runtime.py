@@ -48,7 +48,7 @@ class StreamJob:
             query.processAllAvailable()
 
     def finish(self) -> None:
-        """Catch up and stop: a scheduled run that the next one resumes."""
+        """Catch up and stop. If input never pauses, this needs the ``once`` setting to end."""
         with self:
             self.catch_up()
 
@@ -98,11 +98,14 @@ def write_batches(
         else:
             write(rows, batch)
 
-    interval = settings.trigger_interval // timedelta(milliseconds=1)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
+    if settings.once:
+        writer = writer.trigger(availableNow=True)
+    else:
+        interval = settings.trigger_interval // timedelta(milliseconds=1)
+        writer = writer.trigger(processingTime=f"{interval} milliseconds")
     with _stream_defaults(spark):
-        timed = writer.trigger(processingTime=f"{interval} milliseconds")
-        return StreamJob(timed.start(checkpointLocation=checkpoint))
+        return StreamJob(writer.start(checkpointLocation=checkpoint))
 
 
 def append_stream(

@@ -61,8 +61,9 @@ def _lowest_posts(posts: DataFrame, size: int, seed: int) -> DataFrame:
 def _changed_samples(drawn: DataFrame, stored: DataFrame, size: int) -> DataFrame:
     """The merged samples of the videos for which ``drawn`` brings something new."""
     both = join_per_key(drawn, stored.withColumnRenamed("posts", "stored"), ["video_id"], "left")
-    merged = f"slice(sort_array(array_union(posts, coalesce(stored, array()))), 1, {size})"
-    return both.withColumn("posts", F.expr(merged)).where("NOT posts <=> stored").drop("stored")
+    contenders = F.array_union("posts", F.coalesce("stored", F.array()))
+    merged = F.slice(F.sort_array(contenders), 1, size)
+    return both.withColumn("posts", merged).where("NOT posts <=> stored").drop("stored")
 
 
 def standing_sample(warehouse: Warehouse) -> DataFrame:

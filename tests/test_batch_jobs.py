@@ -112,6 +112,13 @@ def test_a_backfill_of_a_span_repairs_only_the_windows_that_end_in_it(warehouse,
     assert [count for _, count in counts] == [9, 1, 1, 9]
 
 
+@pytest.mark.parametrize("ts", [T0_MILLIS * 1000, -T0_MILLIS * 1000])
+def test_a_backfill_can_be_repeated_on_posts_from_absurd_years(warehouse, frame, ts):
+    warehouse.bronze.append(frame(schemas.BRONZE, [("p", "v", "u", None, "en", ts, DAY, "feed")]))
+    assert [backfill(warehouse), backfill(warehouse)] == [UpsertReport(0, 12), UpsertReport(12, 0)]
+    assert warehouse.silver.read().count() == 12
+
+
 @pytest.mark.parametrize(
     "silver_column, bronze_drops, authors_from, authors",
     [

@@ -73,7 +73,7 @@ def test_every_stream_and_report_works_on_a_filled_warehouse(spark, small_archiv
     on_silver = ["running-scores", "model-scores", "breakout-alerts", "model-front"]
     write_records(load(spark, small_archive, "posts"), warehouse.landing)
     run_together(*(["stream", job, "--once"] for job in STREAMS if job not in on_silver))
-    run_together(["features"], ["summarize"], ["label-days"])
+    run_together(["features"], ["summarize"], ["label-days"], ["check-landing"])
     training.promote_best(warehouse, [LOGISTIC])
     training.publish_logistic(warehouse)
     run_together(["score", "--model"], *(["stream", job, "--once"] for job in on_silver))
@@ -84,7 +84,7 @@ def test_every_stream_and_report_works_on_a_filled_warehouse(spark, small_archiv
     names = REPORTS.keys() - {"model-latency"}
     run_together(*(["report", name, "--output", str(tmp_path / name)] for name in names))
     empty = {name for name in names if spark.read.parquet(str(tmp_path / name)).isEmpty()}
-    assert empty <= {"late-posts", "label-changes"}
+    assert empty <= {"late-posts", "label-changes", "telling-words"}
     for result, sql in (
         (spark.read.parquet(str(tmp_path / "funnel")), audits.CLEANING_FUNNEL_SQL),
         (warehouse.bronze.read(), bronze.BRONZE_DAILY_REPLAY_SQL),

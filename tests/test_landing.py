@@ -8,7 +8,13 @@ from pathlib import Path
 import pytest
 
 from clippulse import schemas
-from clippulse.jobs.landing import discover_fields, land_posts, quarantine
+from clippulse.jobs.landing import (
+    discover_fields,
+    land_posts,
+    quarantine,
+    quarantined_lines,
+    valid_posts,
+)
 from clippulse.operators.line_checks import check_lines, take_inventory
 from clippulse.sources.landing import parse_posts, read_lines, read_posts, read_records
 from tests.helpers import assert_rows, configured, land, rows_of
@@ -128,10 +134,10 @@ def test_one_bad_line_rejects_its_file_and_the_first_is_reported(warehouse, fram
 
 def test_quarantine_stores_good_posts_typed_and_faulty_lines_unchanged(warehouse, frame):
     lines = [(1, 1, '{"post_id": "p", "text": "\\"hi\\"", "ts": 5}'), (1, 2, " "), (1, 3, " {} ")]
-    counts = quarantine(warehouse, check_lines(frame(LINES, lines)))
+    counts = quarantine(warehouse, frame(LINES, lines))
     assert counts == {"blank": 1, "no_post_id": 1, "ok": 1}
-    assert_rows(warehouse.table("valid_posts").read(), [("p", None, None, '"hi"', None, 5)])
-    assert_rows(warehouse.table("quarantine").read(), [(1, 3, "no_post_id", " {} ")])
+    assert_rows(valid_posts(warehouse), [("p", None, None, '"hi"', None, 5)])
+    assert_rows(quarantined_lines(warehouse), [(1, 3, "no_post_id", " {} ")])
 
 
 def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path):

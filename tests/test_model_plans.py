@@ -192,7 +192,7 @@ def test_landing_to_predictions(result, archive):
 def test_live_loop(result, archive):
     first, second = result(end_to_end.live_refresh_loop).sort_by("event_time").to_pylist()
     early = "FROM posts WHERE landed_at < TIMESTAMPTZ '2025-03-16 00:00:00+00'"
-    unseen = f"FROM posts ANTI JOIN ({early}) USING (post_id)"
+    unseen = f"FROM (FROM posts EXCEPT ALL {early}) ANTI JOIN ({early}) USING (post_id)"
     assert first["rows_appended"] == run_sql(archive, early).num_rows
     assert second["rows_appended"] == run_sql(archive, unseen).num_rows
     assert 0 < first["recent_videos"] <= first["videos_scored"] < second["videos_scored"]

@@ -1,6 +1,7 @@
 """Training, measuring and serving models, with small ensembles on hand-made examples."""
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -17,7 +18,7 @@ from clippulse.models.classifiers import BOOSTED, FOREST, LOGISTIC, fit, with_pr
 from clippulse.models.examples import INPUTS, TARGET, SingleClass, as_examples
 from clippulse.models.forecast import forecast_examples
 from clippulse.models.logistic import fit_summary
-from clippulse.models.text import word_profiles
+from clippulse.models.text import held_out_text_scores, telling_words
 from clippulse.models.tuning import FoldScore, best_depth
 from clippulse.sources.archive import load
 from clippulse.support.literals import literal_frame
@@ -125,12 +126,50 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark, videos):
         assert len(with_probability(model, as_examples(rows).repartition(2)).collect()) == 400
 
 
-def test_word_profiles_ignore_repeated_posts_and_grow_only_with_the_logarithm(spark, frame):
-    few = [("a", "en", "Zumra, zumra!")] * 2 + [("a", "ko", "x"), ("b", "en", "")]
-    many = spark.range(1024).selectExpr("'hot'", "'en'", "'zumra' || repeat(' ', id)")
-    posts = frame("video_id string, lang string, text string", few).union(many)
-    profiles = word_profiles(posts).selectExpr("video_id", "texts", "size(terms)")
-    assert_rows(profiles, [("a", 1, 1), ("b", 1, 0), ("hot", 1024, 11)])
+@pytest.fixture
+def worded(frame):
+    """Made-up posts in which one word marks each class, and a huge video has a word of its own."""
+    labels = {f"v{n}": int(n % 4 == 0) for n in range(120)}
+    posts = [
+        (video, "en", text)
+        for video, label in labels.items()
+        for text in ("the clip", "Wow, wow! 😂" if label else "meh", "")
+    ]
+    huge = [("v0", "en", f"pet{' ' * n}") for n in range(500)]
+    ignored = [("v1", "ko", "wow"), ("v1", "en", None), (None, "en", "wow"), ("new", "en", "wow")]
+    return (
+        frame("video_id string, lang string, text string", posts * 2 + huge + ignored),
+        frame("video_id string, label int", labels.items()),
+    )
+
+
+def test_telling_words_give_each_video_one_vote(worded):
+    picked = {row.word: row for row in telling_words(*worded).collect()}
+    assert set(picked) == {"wow", "😂", "meh"}
+    base_rate, votes = 31 / 122, 29 / 3 + 1 / 503
+    assert picked["wow"].weight == pytest.approx(math.log(votes / base_rate + 1))
+    assert picked["wow"].evidence == pytest.approx(math.sqrt(votes * (1 - base_rate) / base_rate))
+    assert picked["meh"].position == 3 and picked["meh"].weight < 0
+
+
+def test_the_text_model_learns_from_words_and_not_from_held_out_labels(worded):
+    posts, labels = worded
+    flipped = F.when(is_held_out(), 1 - F.col("label")).otherwise(F.col("label"))
+    honest = rows_of(held_out_text_scores(posts, labels))
+    tampered = rows_of(held_out_text_scores(posts, labels.withColumn("label", flipped)))
+    assert [row[3] for row in honest] == pytest.approx([row[3] for row in tampered])
+    ordinary = [row for row in honest if row[0] != "v0"]
+    assert all((texts, label) == (3, chance > 0.5) for _, texts, label, chance in ordinary)
+
+
+def test_trees_find_a_cut_that_lies_inside_a_quantile_bin(spark):
+    videos = spark.range(3000).selectExpr(
+        "string(id) AS video_id", "id AS engagement_24h", "0 AS uniq_authors_est"
+    )
+    examples = as_examples(videos.withColumn("label", F.expr("int(engagement_24h >= 2701)")))
+    for candidate in (SMALL[1].with_params(featureSubsetStrategy="all"), SMALL[2]):
+        scored = with_probability(fit(examples, candidate), examples)
+        assert scored.where("(probability > 0.5) != (label = 1)").isEmpty()
 
 
 def test_forecast_inputs_use_nothing_from_later_days(spark, small_archive):

@@ -3,19 +3,20 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from clippulse import schemas
 from clippulse.jobs.bronze import recent_posts
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.cleaning import first_copies
-from clippulse.operators.joins import narrow_to_keys
+from clippulse.operators.joins import join_per_key, join_salted, narrow_to_keys
 from clippulse.operators.membership import drop_seen, with_presence
 from clippulse.operators.sampling import sample_per_key
 from clippulse.plans import dashboard, samples, silver
 from clippulse.reports.dashboard import recent_windows
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
-from tests.helpers import configured, final_plan, land, post, window
+from tests.helpers import configured, final_plan, land, post, rows_of, window
 
 # Shrinks Spark's thresholds so that test data counts as large.
 AS_IF_LARGE = {
@@ -48,6 +49,26 @@ def test_a_hot_key_is_split_in_joins(spark, operator, hot):
         assert "skew=true" in final_plan(operator(skewed(spark, hot), known))
 
 
+@pytest.mark.parametrize("hot", ["'7'", "'unknown'", "NULL"])
+def test_exact_copies_are_spread_over_tasks_even_without_adaptive_execution(spark, hot):
+    rows = spark.range(0, 300_000, 1, 32).selectExpr(f"if(id % 3 = 0, {hot}, string(id)) AS k")
+    known = spark.range(5000).selectExpr("string(id) AS k")
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        per_task = with_presence(rows, known, "k").groupBy(F.spark_partition_id())
+        loads = [load for _, load, _ in rows_of(per_task.agg(F.count("*"), F.max("present")))]
+    assert sum(loads) == 300_000 and max(loads) < 25_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    key = "CASE id % 6 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS k"
+    rows = spark.range(0, 60_000, 1, 5).selectExpr(key, "id % 4 AS payload")
+    per_key = spark.range(100).selectExpr("int(nullif(id, 0)) AS k", "id AS partner")
+    salted = join_salted(rows, per_key, ["k"], how, hot_rows=3000)
+    assert "_salt" in final_plan(salted)
+    assert rows_of(salted) == rows_of(join_per_key(rows, per_key, ["k"], how))
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
     table = warehouse.table("skewed", ["part"])
     rows = skewed(spark, "'hot'").selectExpr("*", "if(k = 'hot', k, string(hash(k) % 5)) AS part")
