@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from clippulse import refresh as cycles
 from clippulse.cli.command import Run, command, moment, option, show
-from clippulse.jobs import bronze, gold, landing, predictions, silver, summaries, training
+from clippulse.jobs import bronze, gold, landing, predictions, samples, silver, summaries, training
 from clippulse.models.classifiers import CANDIDATES
 from clippulse.models.selection import on_feature_sets, trial_results
 from clippulse.sources.landing import read_lines, read_records
@@ -46,6 +46,19 @@ def ingest(run: Run) -> None:
     cycles.ingest_landed(run.warehouse, run.now, run.settings)
 
 
+@command(option("folder", help="where the sample is stored as JSON lines"))
+def sample(run: Run) -> None:
+    """Store a uniform sample of the landed posts per video, or per --sample-key."""
+    posts = run.warehouse.landed_posts()
+    show("Sample", samples.store_sample(posts, run.options.folder, run.settings))
+
+
+@command()
+def screen(run: Run) -> None:
+    """Store the landed posts that pass a Bloom filter of recent ids; 1 in 100 new ones may not."""
+    summaries.screen_posts(run.warehouse, run.warehouse.landed_posts(), run.day, run.settings)
+
+
 @command()
 def rebuild_bronze(run: Run) -> None:
     """Replace bronze by what one ingest run per landing date would have stored."""

@@ -19,7 +19,8 @@ from clippulse.functions.clock import utc_now
 from clippulse.models.examples import SingleClass
 from clippulse.session import get_session
 from clippulse.settings import Settings
-from clippulse.sources.table import ConcurrentWrite, NoDataYet
+from clippulse.sources.snapshot import NoDataYet
+from clippulse.sources.table import ConcurrentWrite
 from clippulse.warehouse import FOLDERS, Warehouse
 
 COMMANDS = [

@@ -1,12 +1,15 @@
-"""The commands that only read the warehouse."""
+"""The commands that answer questions."""
 
 from __future__ import annotations
 
 import pkgutil
 
+from pyspark.sql import DataFrame
+
+from clippulse import schemas
 from clippulse.cli.command import Run, command, option, show
 from clippulse.jobs import landing, predictions, summaries
-from clippulse.jobs.bronze import recent_posts
+from clippulse.jobs.bronze import recent_posts, sample_store
 from clippulse.jobs.training import MODEL_RESULTS
 from clippulse.models.examples import INPUTS, as_examples
 from clippulse.models.forecast import forecast
@@ -21,6 +24,8 @@ from clippulse.streaming.posts import late_posts
 from clippulse.streaming.scores import MODEL_SCORES, RUNNING_SCORES, video_table
 from clippulse.streaming.summaries import heavy_videos, standing_sample
 
+_OUTPUT = option("--output", metavar="FOLDER", help="write all rows to a new Parquet folder")
+
 REPORTS = {
     # Landing
     "funnel": lambda run: audits.funnel(run.warehouse.landed_posts(), run.settings.language),
@@ -122,7 +127,7 @@ def dashboard(run: Run) -> None:
     show("Headline", views.headline(run.warehouse, run.day, run.settings))
     show("Engagement", views.engagement_histogram(videos).orderBy("bucket"))
     if search:
-        known = views.known_videos(run.read("silver"), videos, run.day, run.settings.lookback_days)
+        known = _known_videos(run)
         verdict = "is" if known.contains(search) else "is not"
         print(f"{search!r} {verdict} among the {known.origin} videos\n")
     show("Top videos", views.most_engaging(videos, search))
@@ -133,15 +138,37 @@ def dashboard(run: Run) -> None:
 
 @command(
     option("name", choices=list(REPORTS), metavar="NAME", help=", ".join(REPORTS)),
-    option("--output", metavar="FOLDER", help="write all rows to a new Parquet folder"),
+    _OUTPUT,
 )
 def report(run: Run) -> None:
     """Show the first rows of a report, or write all of them."""
-    rows = REPORTS[run.options.name](run)
-    if run.options.output:
-        rows.write.parquet(run.options.output)
+    _deliver(run, run.options.name, REPORTS[run.options.name](run))
+
+
+@command(
+    option("requests", help="Parquet data set with lookup_id and query_text"),
+    option("--method", choices=("exact", "filter", "substring"), default="exact"),
+    _OUTPUT,
+)
+def lookup(run: Run) -> None:
+    """Answer a table of video id lookups: exactly, from a Bloom filter, or by substring."""
+    requests, videos = run.warehouse.spark.read.parquet(run.options.requests), run.read("features")
+    if run.options.method == "substring":
+        answers = views.answer_searches(requests, videos)
+    elif run.options.method == "exact":
+        answers = views.look_up(requests, _known_videos(run))
     else:
-        show(run.options.name, rows)
+        known = _known_videos(run)
+        stored = summaries.filter_known_videos(run.warehouse, known.ids)
+        answers = views.look_up_in_filter(requests, known.origin, stored)
+    _deliver(run, "Answers", answers)
+
+
+@command(option("key", help="a video id, or a value of the --sample-key"))
+def show_sample(run: Run) -> None:
+    """Show the posts that the ingest runs have sampled for one video, newest run first."""
+    sampled = sample_store(run.warehouse, run.settings).read_key(schemas.BRONZE, run.options.key)
+    show("Sample", sampled.orderBy("ingest_date", ascending=False))
 
 
 @command(
@@ -165,3 +192,15 @@ def plan(run: Run) -> None:
     """Run a ready-made plan on an archive and show the first rows of its result."""
     build = pkgutil.resolve_name(f"clippulse.plans.{run.options.name}")
     show(run.options.name, build(run.warehouse.spark, run.options.archive))
+
+
+def _known_videos(run: Run) -> views.KnownVideos:
+    silver, features = run.read("silver"), run.read("features")
+    return views.known_videos(silver, features, run.day, run.settings.lookback_days)
+
+
+def _deliver(run: Run, title: str, rows: DataFrame) -> None:
+    if run.options.output:
+        rows.write.parquet(run.options.output)
+    else:
+        show(title, rows)

@@ -93,13 +93,14 @@ def recent_posts(bronze: DataFrame, day: date, days: int = DEFAULTS.lookback_day
 def compact(bronze: Table) -> int:
     """Rewrite bronze with one row per post id, and return the number of rows removed.
 
-    Rows without an id all stay. Readers see the old table until the new one is complete.
+    Rows without an id all stay. Readers see the old table until the new one is complete, and
+    whatever is ingested meanwhile is kept as it is.
     """
-    version = bronze.version()
-    stored = bronze.read()
+    before = bronze.snapshot()
+    stored = before.read()
     posts = first_per_key(stored.where("post_id IS NOT NULL"), ["post_id"], _KEEP_ORDER)
     kept = posts.unionByName(stored.where("post_id IS NULL"))
-    removed = stored.count() - bronze.overwrite(kept, if_version=version).row_count
+    removed = before.row_count - bronze.rewrite(before, kept).row_count
     log.info("bronze: compaction removed %d rows", removed)
     return removed
 

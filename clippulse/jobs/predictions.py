@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from clippulse.functions.measures import engagement_score, without_nan
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.table import Write
+from clippulse.sources.snapshot import Snapshot
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def append_scores(warehouse: Warehouse, run_time: datetime, settings: Settings = DEFAULTS) -> Write:
-    """Score every video of the snapshot by formula, and log all of the scores or none."""
+def append_scores(
+    warehouse: Warehouse, run_time: datetime, settings: Settings = DEFAULTS
+) -> Snapshot:
+    """Score every video by formula, log all of the scores or none, and return what was logged."""
     scores = warehouse.features.read().select(
         "video_id",
         engagement_score(author_weight=settings.author_weight).alias("score"),

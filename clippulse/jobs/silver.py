@@ -59,19 +59,20 @@ def upsert_windows(silver: Table, windows: DataFrame) -> UpsertReport:
     """Let each row replace all stored rows of its window and video, null matching null.
 
     Only the dates that ``windows`` touches are rewritten, and they change together or not at all.
+    Windows that the stream appends meanwhile stay.
     """
-    version = silver.version()
-    if not silver.exists():
-        return UpsertReport(0, silver.overwrite(windows, if_version=version).row_count)
+    before = silver.snapshot()
+    if not before.exists:
+        return UpsertReport(0, silver.append(windows, if_version=0).row_count)
     with cached(windows) as fresh:
         # As day numbers, because a wrong clock can give a date that Python cannot hold.
         days, fresh_rows = fresh.agg(F.collect_set(F.unix_date(window_date())), F.count("*")).head()
-        stored = silver.read().where(F.unix_date("window_date").isin(days))
+        stored = before.read().where(F.unix_date("window_date").isin(days))
         with cached(_outdated_keys(stored, fresh)) as outdated:
             matched, replaced = outdated.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
             kept = join_salted(_with_key(stored), outdated, _KEY, "left_anti")
             merged = kept.select(*stored.columns).unionByName(fresh, allowMissingColumns=True)
-            silver.replace_dates(merged, if_version=version)
+            silver.replace_dates(merged, before)
     return UpsertReport(replaced, fresh_rows - matched)
 
 

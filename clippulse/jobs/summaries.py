@@ -24,7 +24,8 @@ def store_filter(table: Table, bloom: BloomFilter) -> BloomFilter:
 
 def load_filter(table: Table) -> BloomFilter:
     """The filter that ``store_filter`` stored."""
-    return BloomFilter(table.read(), table.mark("size"))
+    stored = table.snapshot()
+    return BloomFilter(stored.read(), stored.manifest.marks["size"])
 
 
 def screen_posts(
@@ -40,6 +41,11 @@ def screen_posts(
     return seen
 
 
+def filter_known_videos(warehouse: Warehouse, known: DataFrame) -> BloomFilter:
+    """Store a filter of the video ids that lookups are answered from, and return it."""
+    return store_filter(warehouse.table("known_video_filter"), BloomFilter.build(known, "video_id"))
+
+
 def update_daily_filters(warehouse: Warehouse, days: Sequence[date] = ()) -> None:
     """Build the post id filters of these ingest dates, or of all; others stay as they are."""
     filters = build_daily_filters(_bronze_of(warehouse, days), "post_id", "ingest_date")

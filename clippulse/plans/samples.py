@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clippulse import schemas
-from clippulse.operators.sampling import sample_fixed, sample_per_key, with_group_size
+from clippulse.jobs.samples import store_sample
+from clippulse.operators.sampling import sample_fixed
 from clippulse.reports.audits import profile_by_sample
 from clippulse.settings import DEFAULTS
 from clippulse.sources.archive import load
-from clippulse.sources.samples import SampleStore, export_head
+from clippulse.sources.samples import export_head
 from clippulse.support.scratch import scratch_folder
 
 FIXED_SAMPLE_SIZE = 64
@@ -25,13 +26,8 @@ def export_bronze_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a uniform sample of up to 50 posts per video, and read it back."""
-    posts, key = load(spark, data_dir, "posts"), DEFAULTS.sample_key
-    drawn = sample_per_key(posts, key, DEFAULTS.sample_size, DEFAULTS.seed)
-    columns = (key, "slot", "video_rows", *posts.drop(key).columns)
-    sample = with_group_size(drawn, posts, key, "video_rows").select(*columns)
-    store = SampleStore(spark, scratch_folder(spark), key)
-    store.append(sample)
-    return store.read(sample.schema)
+    sample = store_sample(load(spark, data_dir, "posts"), scratch_folder(spark))
+    return sample.withColumnRenamed("key_rows", "video_rows")
 
 
 def sample_fixed_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.jobs import summaries
 from clippulse.jobs.bronze import recent_posts
-from clippulse.operators.bloom import BloomFilter
 from clippulse.plans.inputs import restore
 from clippulse.reports.audits import screening_errors
 from clippulse.reports.dashboard import known_videos, look_up_in_filter
@@ -25,8 +24,7 @@ def lookup_videos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer id lookups with "possibly present" or "definitely absent" from a stored filter."""
     silver = load(spark, data_dir, "window_metrics")
     known = known_videos(silver, load(spark, data_dir, "video_features"), AS_OF.date())
-    table = Warehouse.scratch(spark).table("known_video_filter")
-    stored = summaries.store_filter(table, BloomFilter.build(known.ids, "video_id"))
+    stored = summaries.filter_known_videos(Warehouse.scratch(spark), known.ids)
     return look_up_in_filter(load(spark, data_dir, "lookup_requests"), known.origin, stored)
 
 

@@ -17,9 +17,9 @@ _UPSERT = "_upsert"
 class KeyedTable:
     """A table that takes upserts without being rewritten for each.
 
-    An upsert stores only the changed rows, which hide the older rows of their keys. After
-    ``max_writes`` of them the next folds all into one, so reads stay cheap. A key's current row is
-    the first by ``prefer`` and, among equals, the last one upserted.
+    An upsert appends only the changed rows, and a read picks each key's current row: the first by
+    ``prefer`` and, among equals, the last one upserted. After ``max_writes`` upserts the next one
+    writes the table anew with current rows only, so reads stay cheap.
     """
 
     def __init__(
@@ -30,31 +30,24 @@ class KeyedTable:
         self._order = [*prefer, F.desc(_UPSERT)]
         self._max_writes = max_writes
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._read(lambda stored: stored)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """Current rows to join ``keys`` with; other keys are left out where that saves work."""
-        return self._read(lambda stored: narrow_to_keys(stored, keys, self._key))
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given ``keys`` to join with, others are left out if that saves work."""
+        snapshot = self.table.snapshot()
+        stored = snapshot.read()
+        if keys is not None:
+            stored = narrow_to_keys(stored, keys, self._key)
+        return (self._current(stored) if snapshot.write_count > 1 else stored).drop(_UPSERT)
 
     def upsert(self, changes: DataFrame, batch: StreamBatch | None = None) -> None:
         """Insert or replace rows, all or none. ``changes`` has at most one row per key."""
-        if batch and self.table.holds(batch):
-            return
-        version = self.table.version()
+        snapshot = self.table.snapshot()
+        version = snapshot.manifest.version
         numbered = changes.withColumn(_UPSERT, F.lit(version).cast("bigint"))
-        if self.table.write_count() < self._max_writes:
+        if snapshot.write_count < self._max_writes:
             self.table.append(numbered, batch=batch)
         else:
-            folded = self._current(self.table.read().unionByName(numbered))
+            folded = self._current(snapshot.read().unionByName(numbered))
             self.table.overwrite(folded, batch=batch, if_version=version)
 
-    def _read(self, narrow) -> DataFrame:
-        version = self.table.version()
-        stored = narrow(self.table.read())
-        folded = self.table.write_count() <= 1 and self.table.version() == version
-        return (stored if folded else self._current(stored)).drop(_UPSERT)
-
     def _current(self, stored: DataFrame) -> DataFrame:
         return top_per_group(stored, [self._key], self._order, 1, "_place").drop("_place")

@@ -33,6 +33,18 @@ class Manifest:
         """The table's columns."""
         return StructType.fromJson({"fields": self.columns})
 
+    @property
+    def writes(self) -> set[str]:
+        """The writes of which any folder is in use."""
+        return {folder.split("/")[0] for folder in self.folders}
+
+    def appended_since(self, earlier: Manifest) -> list[str] | None:
+        """The folders added since ``earlier``, or ``None`` if some of its rows have gone since."""
+        count = len(earlier.folders)
+        same_base = (self.base, self.base_gaps) == (earlier.base, earlier.base_gaps)
+        intact = same_base and self.folders[:count] == earlier.folders
+        return self.folders[count:] if intact else None
+
     def emptied(self) -> Manifest:
         """The same table without rows or columns."""
         return replace(self, columns=[], folders=[], base=None, base_gaps=[])
@@ -47,9 +59,9 @@ class Manifest:
                 raise TypeError(f"cannot write {column.simpleString()} to the column {stored}")
         return replace(self, columns=schema.jsonValue()["fields"])
 
-    def with_folder(self, folder: str, written: StructType) -> Manifest:
-        """Add a folder of rows that have the columns ``written``."""
-        return replace(self.with_columns(written), folders=[*self.folders, folder])
+    def plus(self, written: Manifest) -> Manifest:
+        """Add the folders and the new columns of a write."""
+        return replace(self.with_columns(written.schema), folders=[*self.folders, *written.folders])
 
 
 def latest_manifest(table: Folder, known: Manifest) -> Manifest:

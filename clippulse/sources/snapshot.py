@@ -1,0 +1,76 @@
+"""Reading a table's rows as one manifest lists them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from clippulse.sources.manifest import Manifest
+from clippulse.support.literals import literal_frame
+
+# The subfolder of a table that holds its writes.
+DATA = "_data"
+
+
+class NoDataYet(FileNotFoundError):
+    """A table was read before any job wrote it."""
+
+
+@dataclass(frozen=True, eq=False)
+class Snapshot:
+    """A fixed set of a table's files: all that it had at one moment, or those of one write."""
+
+    spark: SparkSession
+    path: str
+    manifest: Manifest
+    generated: Mapping[str, Column]
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything had been written, if only an empty result."""
+        return bool(self.manifest.columns)
+
+    @property
+    def write_count(self) -> int:
+        """How many separate writes a read has to combine."""
+        return len(self.manifest.writes)
+
+    @cached_property
+    def row_count(self) -> int:
+        """How many rows there are. Parquet footers tell, so nothing is computed again."""
+        return self.read().count()
+
+    def read(self) -> DataFrame:
+        """The rows, with nulls where older ones lack a newer column."""
+        if not self.exists:
+            raise NoDataYet(f"there is no data yet in {self.path}")
+        parts = []
+        if self.manifest.base:
+            parts.append(self._read_base())
+        if self.manifest.folders:
+            parts.append(self._read_folders())
+        if not parts:
+            return literal_frame(self.spark, [], self.manifest.schema)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read_folders(self) -> DataFrame:
+        manifest, schema, data = self.manifest, self.manifest.schema, f"{self.path}/{DATA}"
+        paths = [f"{data}/{folder}" for folder in manifest.folders]
+        rows = self.spark.read.load(paths, manifest.file_format, schema, basePath=data)
+        # Folder names cannot tell an empty string from null; text partition values are never null.
+        tags = [name for name in manifest.partition_by if schema[name].dataType == StringType()]
+        return (rows.fillna("", tags) if tags else rows).select(*schema.names)
+
+    def _read_base(self) -> DataFrame:
+        manifest, schema = self.manifest, self.manifest.schema
+        rows = self.spark.read.load(manifest.base, manifest.file_format, schema)
+        rows = rows.select(*schema.names).withColumns(self.generated)
+        if not manifest.base_gaps:
+            return rows
+        day = F.col(manifest.partition_by[0])
+        return rows.where(day.isNull() | ~day.cast("string").isin(manifest.base_gaps))

@@ -15,26 +15,26 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from clippulse.sources.manifest import Manifest, latest_manifest, publish_manifest
+from clippulse.sources.snapshot import DATA, Snapshot
 from clippulse.support.folder import Folder
 from clippulse.support.literals import literal_frame
 
 _STREAMED = "write=stream-"
 
-
-class NoDataYet(FileNotFoundError):
-    """A table was read before any job wrote it."""
+_Change = Callable[[Manifest], Manifest]
 
 
 class ConcurrentWrite(RuntimeError):
-    """A table changed between the read and the write of a job that rewrites it."""
+    """Another job changed rows that this job's result depends on."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"{path} was changed by another job; run this one again")
 
 
 @dataclass(frozen=True)
@@ -45,24 +45,6 @@ class StreamBatch:
     number: int
 
 
-@dataclass(frozen=True)
-class Write:
-    """The files of one write. They are part of the table only once they are committed."""
-
-    table: Table
-    folder: str
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        """The rows of this write alone."""
-        return self.table.read_folders([self.folder], self.schema)
-
-    @cached_property
-    def row_count(self) -> int:
-        """How many rows were written. Parquet footers tell, so nothing is computed again."""
-        return self.read().count()
-
-
 class Table:
     """A stored table. ``partition_by`` and ``file_format`` apply when it is created.
 
@@ -101,163 +83,132 @@ class Table:
         """Whether the batch has been committed."""
         return self.mark(batch.stream, -1) >= batch.number
 
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        manifest = self._latest()
+        if not manifest.version and self._has_plain_files():
+            plain = self.spark.read.load(self.path, manifest.file_format, mergeSchema=True)
+            manifest = replace(manifest.with_columns(plain.schema), base=self.path)
+        return Snapshot(self.spark, self.path, manifest, self._generated)
+
     def read(self) -> DataFrame:
-        """The table as it is now, with nulls where older rows lack a newer column."""
-        manifest = self._content()
-        if not manifest.columns:
-            raise NoDataYet(f"there is no data yet in {self.path}")
-        parts = [self._read_base(manifest)] if manifest.base else []
-        if manifest.folders or not parts:
-            parts.append(self.read_folders(manifest.folders, manifest.schema))
-        return reduce(DataFrame.unionByName, parts)
+        """The table's rows as they are now. Raises ``NoDataYet`` if it does not exist."""
+        return self.snapshot().read()
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if it does not exist yet."""
         return self.read() if self.exists() else literal_frame(self.spark, [], schema)
 
-    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows in some of the table's data folders, committed or not."""
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        data = f"{self.path}/_data"
-        paths = [f"{data}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self._known.file_format, schema, basePath=data)
-        # Folder names cannot tell an empty string from null; text partition values are never null.
-        tags = [name for name in self._known.partition_by if schema[name].dataType == StringType()]
-        return (rows.fillna("", tags) if tags else rows).select(*schema.names)
-
     def follow(self, schema: StructType | str) -> DataFrame:
         """A stream of the rows that are written as part of a ``StreamBatch``, each of them once."""
         reader = self.spark.readStream.format(self._latest().file_format).schema(schema)
-        return reader.load(f"{self.path}/_data/{_STREAMED}*", recursiveFileLookup=True)
+        return reader.load(f"{self.path}/{DATA}/{_STREAMED}*", recursiveFileLookup=True)
 
     def start_from(self, files: str, schema: StructType | str) -> None:
         """Create the table with existing files as its first rows. They are only ever read."""
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        base = Folder(self.spark, files).full_path()
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        base = Folder(self.spark, files).full_path()
         self._commit(lambda empty: replace(empty.with_columns(columns), base=base), if_version=0)
 
-    def stage(self, rows: DataFrame, cluster: bool = True) -> Write:
-        """Write rows where no reader sees them yet.
+    def stage(self, rows: DataFrame, cluster: bool = True) -> Snapshot:
+        """Write rows where no reader sees them until they are appended or replace the table.
 
         ``cluster`` first gathers each partition's rows, splitting large partitions, so that tasks
-        do not each write a sliver of every partition. Rows of a single partition can do without.
+        do not each write a sliver of every partition. Rows of few partitions can do without.
         """
-        manifest, rows = self._latest(), self._with_generated(rows)
-        if cluster and manifest.partition_by:
-            rows = rows.hint("rebalance", *manifest.partition_by)
-        folder = f"write={uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*manifest.partition_by)
-        writer.save(f"{self.path}/_data/{folder}", manifest.file_format)
-        return Write(self, folder, rows.schema)
+        layout, folder = self._latest().emptied(), f"write={uuid.uuid4().hex}"
+        rows = rows.withColumns(self._generated)
+        if cluster and layout.partition_by:
+            rows = rows.hint("rebalance", *layout.partition_by)
+        writer = rows.write.partitionBy(*layout.partition_by)
+        writer.save(f"{self.path}/{DATA}/{folder}", layout.file_format)
+        written = replace(layout.with_columns(rows.schema), folders=[folder])
+        return Snapshot(self.spark, self.path, written, self._generated)
 
     def append(
         self,
-        rows: DataFrame | Write,
+        rows: DataFrame | Snapshot,
         *,
         batch: StreamBatch | None = None,
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
-    ) -> Write:
-        """Add rows, which may bring new columns.
+    ) -> Snapshot:
+        """Add rows, which may be staged already and may bring new columns, and return them.
 
         With ``if_version``, raise ``ConcurrentWrite`` if someone else has committed since.
         """
         new = self._staged(rows, batch)
-        self._commit(lambda old: old.with_folder(new.folder, new.schema), batch, marks, if_version)
+        self._commit(lambda old: old.plus(new.manifest), batch, marks, if_version)
         return new
 
     def overwrite(
         self,
-        rows: DataFrame | Write,
+        rows: DataFrame | Snapshot,
         *,
         batch: StreamBatch | None = None,
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
-    ) -> Write:
+    ) -> Snapshot:
         """Replace all rows; otherwise like ``append``. ``rows`` may read this table."""
         new = self._staged(rows, batch)
-        self._commit(
-            lambda old: old.emptied().with_folder(new.folder, new.schema), batch, marks, if_version
-        )
+        self._commit(lambda old: old.emptied().plus(new.manifest), batch, marks, if_version)
         return new
 
-    def replace_dates(self, rows: DataFrame, *, if_version: int | None = None) -> Write:
-        """In a table partitioned first by a date, replace the dates that ``rows`` has."""
+    def rewrite(self, snapshot: Snapshot, rows: DataFrame) -> Snapshot:
+        """Replace the rows of a snapshot. What has been appended since it was taken stays."""
         new = self.stage(rows)
-        days = set(self._date_folders(new.folder))
-        self._commit(
-            lambda old: self._without(old, days).with_folder(new.folder, new.schema),
-            if_version=if_version,
+        self._commit_over(snapshot, lambda old: old.emptied().plus(new.manifest))
+        return new
+
+    def replace_dates(self, rows: DataFrame, snapshot: Snapshot | None = None) -> Snapshot:
+        """Like ``rewrite``, for only the dates that ``rows`` has in the first partition column."""
+        new = self.stage(rows)
+        days = set(self._date_folders(*new.manifest.folders))
+        self._commit_over(
+            snapshot or self.snapshot(), lambda old: self._without(old, days).plus(new.manifest)
         )
         return new
 
     def drop_dates(self, days: Collection[date]) -> None:
-        """In a table partitioned first by a date, take out these dates."""
+        """Take out these dates of the first partition column."""
         self._commit(lambda old: self._without(old, {day.isoformat() for day in days}))
 
     def consolidate(self) -> None:
         """Rewrite a table that many small appends have built up as a single write."""
-        version = self.version()
-        if self.write_count() > 1:
-            self.overwrite(self.read(), if_version=version)
-
-    def write_count(self) -> int:
-        """How many separate writes a read has to combine."""
-        return len(self._writes_in_use())
+        snapshot = self.snapshot()
+        if snapshot.write_count > 1:
+            self.rewrite(snapshot, snapshot.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, for a retention policy to act on."""
-        unused = set(self._folder.names("_data")) - self._writes_in_use()
-        return [f"{self.path}/_data/{folder}" for folder in sorted(unused)]
+        unused = set(self._folder.names(DATA)) - self._latest().writes
+        return [f"{self.path}/{DATA}/{folder}" for folder in sorted(unused)]
 
     def _latest(self) -> Manifest:
         self._known = manifest = latest_manifest(self._folder, self._known)
         return manifest
 
-    def _content(self) -> Manifest:
-        """The latest manifest or, before the first, one for the plain files at the path."""
-        manifest = self._latest()
-        if manifest.version or not self._has_plain_files():
-            return manifest
-        plain = self.spark.read.load(self.path, manifest.file_format, mergeSchema=True)
-        return replace(manifest.with_columns(plain.schema), base=self.path)
-
     def _has_plain_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self._folder.names())
 
-    def _read_base(self, manifest: Manifest) -> DataFrame:
-        stored = self.spark.read.load(manifest.base, manifest.file_format, manifest.schema)
-        rows = self._with_generated(stored.select(*manifest.schema.names))
-        if not manifest.base_gaps:
-            return rows
-        day = F.col(manifest.partition_by[0])
-        return rows.where(day.isNull() | ~day.cast("string").isin(manifest.base_gaps))
-
-    def _with_generated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._generated) if self._generated else rows
-
-    def _writes_in_use(self) -> set[str]:
-        return {folder.split("/")[0] for folder in self._latest().folders}
-
-    def _staged(self, rows: DataFrame | Write, batch: StreamBatch | None) -> Write:
+    def _staged(self, rows: DataFrame | Snapshot, batch: StreamBatch | None) -> Snapshot:
         """Stage rows. A batch gets a folder of a fixed name, so followers never see it twice."""
-        staged = rows if isinstance(rows, Write) else self.stage(rows)
+        staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
         if batch is None:
             return staged
-        folder = f"{_STREAMED}{batch.stream}-{batch.number}"
-        if not self._folder.exists(f"_data/{folder}"):
-            self._folder.rename(f"_data/{staged.folder}", f"_data/{folder}")
-        return replace(staged, folder=folder)
+        [draft], folder = staged.manifest.folders, f"{_STREAMED}{batch.stream}-{batch.number}"
+        if not self._folder.exists(f"{DATA}/{folder}"):
+            self._folder.rename(f"{DATA}/{draft}", f"{DATA}/{folder}")
+        return replace(staged, manifest=replace(staged.manifest, folders=[folder]))
 
     def _date_folders(self, folder: str) -> dict[str, str]:
         """The folder of each date in a write, or in what is left of one."""
         if not self._known.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         write, _, part = folder.partition("/")
-        parts = [part] if part else self._folder.names(f"_data/{write}")
+        parts = [part] if part else self._folder.names(f"{DATA}/{write}")
         return {name.partition("=")[2]: f"{write}/{name}" for name in parts if "=" in name}
 
     def _without(self, manifest: Manifest, days: set[str]) -> Manifest:
@@ -269,9 +220,21 @@ class Table:
         gaps = sorted({*manifest.base_gaps, *days}) if manifest.base else []
         return replace(manifest, folders=folders, base_gaps=gaps)
 
+    def _commit_over(self, snapshot: Snapshot, change: _Change) -> None:
+        """Commit a change to the rows of a snapshot, followed by the appends made since."""
+
+        def change_and_keep_appends(latest: Manifest) -> Manifest:
+            appended = latest.appended_since(snapshot.manifest)
+            if appended is None:
+                raise ConcurrentWrite(self.path)
+            changed = change(replace(latest, folders=snapshot.manifest.folders))
+            return changed.plus(replace(latest, folders=appended)) if appended else changed
+
+        self._commit(change_and_keep_appends)
+
     def _commit(
         self,
-        change: Callable[[Manifest], Manifest],
+        change: _Change,
         batch: StreamBatch | None = None,
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
@@ -279,10 +242,10 @@ class Table:
         """Publish the next version. Of two writers one gets there first; the other tries again."""
         new_marks = dict(marks or {}) | ({batch.stream: batch.number} if batch else {})
         while True:
-            old = self._content()
+            old = self.snapshot().manifest
             if batch and self.holds(batch):
                 return
             if if_version not in (None, old.version):
-                raise ConcurrentWrite(f"{self.path} was changed by another job; run this one again")
+                raise ConcurrentWrite(self.path)
             if publish_manifest(self._folder, replace(change(old), marks=old.marks | new_marks)):
                 return

@@ -41,7 +41,7 @@ def start_breakout_alerts(
 
     def raise_alerts(arrived: DataFrame, batch: StreamBatch) -> None:
         with cached(_gains(arrived)) as gains:
-            before = progress.lookup(gains) if progress.table.exists() else no_progress
+            before = progress.read(gains) if progress.table.exists() else no_progress
             with cached(_advance(gains, before, cut)) as after:
                 crossed = after.where("crossing IS NOT NULL").select("video_id", "crossing.*")
                 known = narrow_to_keys(labels, crossed, "video_id")

@@ -26,7 +26,8 @@ from clippulse.operators.cleaning import TIE_BREAK
 from clippulse.operators.ranking import least_row
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import with_line_order
-from clippulse.sources.table import StreamBatch, Table, Write
+from clippulse.sources.snapshot import Snapshot
+from clippulse.sources.table import StreamBatch, Table
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, write_batches
 from clippulse.support.scratch import cached
@@ -94,7 +95,7 @@ class Intake:
             self._consumer.catch_up()
         self._admitted.overwrite(staged, batch=batch, marks=marks)
 
-    def _stage_first_copies(self, judged: DataFrame) -> Write:
+    def _stage_first_copies(self, judged: DataFrame) -> Snapshot:
         carried = ("video_id", "author_id", "event_time")
         first = least_row(self._order, carried).alias("first")
         return self._admitted.stage(

@@ -41,7 +41,7 @@ def start_standing_sample(
         drawn = _lowest_posts(arrived, size, settings.seed)
         if table.table.exists():
             with cached(drawn):
-                table.upsert(_changed_samples(drawn, table.lookup(drawn), size), batch)
+                table.upsert(_changed_samples(drawn, table.read(drawn), size), batch)
         else:
             table.upsert(drawn, batch)
 
@@ -114,7 +114,7 @@ def start_frequent_videos(
 
 def heavy_videos(warehouse: Warehouse, share: float = HEAVY_SHARE) -> DataFrame:
     """``video_id, posts_est, total_rows``: all videos above 1.5 times ``share``, none below it."""
-    table = warehouse.table(FREQUENT_VIDEOS)
-    total = F.lit(table.mark("total_rows")).cast("bigint").alias("total_rows")
-    estimates = table.read().select("video_id", F.col("count").alias("posts_est"), total)
+    summary = warehouse.table(FREQUENT_VIDEOS).snapshot()
+    total = F.lit(summary.manifest.marks["total_rows"]).cast("bigint").alias("total_rows")
+    estimates = summary.read().select("video_id", F.col("count").alias("posts_est"), total)
     return estimates.where(F.col("posts_est") > F.col("total_rows") * share)

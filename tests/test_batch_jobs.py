@@ -12,7 +12,8 @@ from clippulse.jobs.gold import GoldReport, merge_new_windows, rebuild_features
 from clippulse.jobs.predictions import append_scores, current_scores, load_current_scores
 from clippulse.jobs.silver import UpsertReport, backfill, upsert_windows
 from clippulse.reports.dashboard import headline
-from clippulse.sources.table import ConcurrentWrite, NoDataYet, Table
+from clippulse.sources.snapshot import NoDataYet
+from clippulse.sources.table import ConcurrentWrite, Table
 from tests.helpers import HOUR, T0, T0_MILLIS, assert_rows, land, post, rows_of, window
 
 DAY = date(2024, 1, 30)

@@ -13,11 +13,11 @@ from clippulse.jobs import training
 from clippulse.jobs.predictions import current_scores
 from clippulse.jobs.summaries import rolling_authors
 from clippulse.models.classifiers import LOGISTIC
-from clippulse.plans import audits, bronze, gold
+from clippulse.plans import audits, bronze, dashboard, gold
 from clippulse.sources.archive import AS_OF, load, table_path
 from clippulse.sources.landing import write_records
 from clippulse.support.threads import side_by_side
-from tests.helpers import T0_MILLIS, assert_matches_sql, assert_rows, land, post
+from tests.helpers import T0_MILLIS, assert_matches_sql, assert_rows, land, post, rows_of
 
 
 @pytest.fixture
@@ -107,6 +107,32 @@ def test_existing_files_become_a_table_only_once(run, warehouse, small_archive,
     assert_matches_sql(warehouse.features.read(), small_archive, "FROM video_features")
 
 
+def test_lookups_by_each_method(run, spark, small_archive, tmp_path):
+    for table, name in (("features", "video_features"), ("silver", "window_metrics")):
+        assert run("adopt", table, table_path(small_archive, name)) == 0
+
+    def answers(method):
+        requests, output = table_path(small_archive, "lookup_requests"), str(tmp_path / method)
+        assert run("lookup", requests, "--method", method, "--output", output) == 0
+        return spark.read.parquet(output)
+
+    assert_matches_sql(answers("substring"), small_archive, dashboard.SEARCH_LOOKUPS_SQL)
+    present = set(rows_of(answers("exact").where("present")))
+    assert present and present <= set(rows_of(answers("filter")))
+
+
+def test_samples_are_shown_and_seen_posts_are_screened_out(run, warehouse, tmp_path, capsys):
+    land(warehouse.landing, [post("first post", video="007"), post("second post", video="7")])
+    assert [run("ingest"), run("show-sample", "007")] == [0, 0]
+    shown = capsys.readouterr().out
+    assert "first post" in shown and "second post" not in shown
+    land(warehouse.landing, [post("third post", video="7")])
+    assert [run("screen"), run("sample", str(tmp_path / "sample"), "--sample-size", "1")] == [0, 0]
+    assert_rows(warehouse.table("screened_posts").read().select("post_id"), [("third post",)])
+    sampled = warehouse.spark.read.json(str(tmp_path / "sample"))
+    assert_rows(sampled.select("video_id", "key_rows"), [("007", 1), ("7", 2)])
+
+
 def test_options_override_the_configuration_file(run, warehouse, tmp_path):
     land(tmp_path / "feed", [post("a")])
     config = tmp_path / "settings.toml"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clippulse import Warehouse
 from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.table import ConcurrentWrite, NoDataYet, StreamBatch, Table
+from clippulse.sources.snapshot import NoDataYet
+from clippulse.sources.table import ConcurrentWrite, StreamBatch, Table
 from clippulse.streaming.runtime import append_stream
 from clippulse.support.scratch import scratch_folder
 from tests.helpers import assert_rows
@@ -70,10 +71,10 @@ def test_concurrent_appends_all_arrive(spark, table):
         list(pool.map(Table.append, writers, writes))
     assert_rows(table.read(), [(n,) for n in range(6)])
     table.consolidate()
-    assert (table.write_count(), table.read().count()) == (1, 6)
+    assert (table.snapshot().write_count, table.read().count()) == (1, 6)
 
 
-def test_a_rewrite_does_not_undo_a_newer_append(table, frame):
+def test_a_guarded_overwrite_does_not_undo_a_newer_append(table, frame):
     table.append(frame(PAIR, [("a", 1)]))
     version, rows = table.version(), table.read()
     table.append(frame(PAIR, [("b", 2)]))
@@ -82,6 +83,26 @@ def test_a_rewrite_does_not_undo_a_newer_append(table, frame):
     assert table.read().count() == 2
 
 
+def test_a_rewrite_keeps_newer_appends_but_yields_to_another_rewrite(table, frame):
+    table.append(frame(PAIR, [("a", 1)]))
+    before = table.snapshot()
+    table.append(frame("k string, n bigint, m int", [("b", 2, 5)]), batch=StreamBatch("job", 0))
+    table.rewrite(before, before.read().withColumn("n", F.col("n") + 10))
+    assert table.holds(StreamBatch("job", 0))
+    with pytest.raises(ConcurrentWrite):
+        table.rewrite(before, before.read())
+    assert_rows(table.read(), [("a", 11, None), ("b", 2, 5)])
+
+
+def test_replacing_a_date_keeps_what_was_appended_to_it_meanwhile(spark, tmp_path, frame):
+    daily, schema, day = Table(spark, str(tmp_path), ["day"]), "day date, n int", date(2024, 1, 1)
+    daily.append(frame(schema, [(day, 1)]))
+    before = daily.snapshot()
+    daily.append(frame(schema, [(day, 2)]))
+    daily.replace_dates(frame(schema, [(day, 3)]), before)
+    assert_rows(daily.read(), [(day, 2), (day, 3)])
+
+
 def test_new_columns_are_null_in_older_rows_and_types_may_not_change(table, frame):
     table.append(frame(PAIR, [("a", 1)]))
     old_files = set(table.read().inputFiles())
@@ -156,8 +177,8 @@ def test_upserts_keep_the_last_row_of_each_key(table, frame, max_writes):
     for changes in ([("a", 1), ("b", 1), (None, 1)], [("a", 2), (None, 2)], [("c", 3), ("a", 0)]):
         keyed.upsert(frame(PAIR, changes))
     assert_rows(keyed.read(), [("a", 0), ("b", 1), ("c", 3), (None, 2)])
-    assert_rows(keyed.lookup(frame("k string", [("a",), (None,)])), [("a", 0), (None, 2)])
-    assert table.write_count() <= max_writes
+    assert_rows(keyed.read(frame("k string", [("a",), (None,)])), [("a", 0), (None, 2)])
+    assert table.snapshot().write_count <= max_writes
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
