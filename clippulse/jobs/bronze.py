@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import days_stored, utc_date
-from clippulse.operators.joins import join_salted
+from clippulse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_per_key, join_salted
 from clippulse.operators.membership import drop_seen
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key
@@ -19,7 +19,7 @@ from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import read_posts
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.table import StreamBatch, Table
-from clippulse.support.scratch import cached
+from clippulse.support.scratch import cached, materialize
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,9 @@ def rebuild(warehouse: Warehouse, landed: DataFrame, settings: Settings = DEFAUL
     log.info("bronze: rebuilt with %d rows", stored.row_count)
 
 
-def replay_daily_runs(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def replay_daily_runs(
+    landed: DataFrame, settings: Settings = DEFAULTS, max_broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """The bronze rows that one ingest run per landing date would have stored.
 
     Whether a post is stored depends only on the dates on which it landed, so all runs are settled
@@ -124,11 +126,13 @@ def replay_daily_runs(landed: DataFrame, settings: Settings = DEFAULTS) -> DataF
         F.lit(settings.source).alias("source"),
     )
     skipped_days = F.array_except("days", days_stored("days", settings.lookback_days))
-    dropped = (
+    dropped = materialize(
         dated.where("post_id IS NOT NULL")
         .groupBy("post_id")
         .agg(F.collect_set("ingest_date").alias("days"))
         .where("size(days) > 1")
         .select("post_id", F.explode(skipped_days).alias("ingest_date"))
     )
-    return join_salted(dated, dropped, ["post_id", "ingest_date"], "left_anti")
+    if fits_broadcast(dropped, "post_id", max_broadcast_bytes):
+        return join_per_key(dated, F.broadcast(dropped), dropped.columns, "left_anti")
+    return join_salted(dated, dropped, dropped.columns, "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+import timeit
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -64,7 +64,6 @@ def compare(
     rated = side_by_side(train.sparkSession, fit_and_rate, candidates)
     with cached(test.drop("video_id")) as rows:
         # Timed one at a time and from the cache, so that only the scoring itself is measured.
-        rows.count()
         return [
             Trial(candidate, model, area, scoring_millis(model, rows))
             for candidate, model, area in rated
@@ -91,12 +90,14 @@ def area_under_pr(
     return min(evaluator.evaluate(with_probability(model, distinct)), 1.0)
 
 
-def scoring_millis(model: PipelineModel, rows: DataFrame) -> float:
-    """The wall time to compute every row's probability, which a write that discards them forces."""
-    scores = with_probability(model, rows).select("probability")
-    started = time.perf_counter()
-    scores.write.format("noop").mode("overwrite").save()
-    return (time.perf_counter() - started) * 1000
+def scoring_millis(model: PipelineModel, rows: DataFrame, repeats: int = 2) -> float:
+    """The wall time to compute every row's probability, which a write that discards them forces.
+
+    The fastest of ``repeats`` runs counts, as the first also pays for compiling the query.
+    """
+    writer = with_probability(model, rows).select("probability").write
+    score_all = writer.format("noop").mode("overwrite").save
+    return 1000 * min(timeit.repeat(score_all, repeat=repeats, number=1))
 
 
 def on_feature_sets(candidates: Sequence[Candidate] = CANDIDATES) -> list[Candidate]:
@@ -147,6 +148,6 @@ def latency_by_batch_size(
         with cached(examples.drop("video_id").sample(fraction=share, seed=0)) as batch:
             rows = batch.count()
             for candidate, model in zip(candidates, models, strict=True):
-                millis = min(scoring_millis(model, batch) for _ in range(repeats))
+                millis = scoring_millis(model, batch, repeats)
                 timings.append((candidate.name, share, rows, millis, 1000 * rows / millis))
     return literal_frame(spark, timings, _TIMING)

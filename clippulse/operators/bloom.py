@@ -70,6 +70,12 @@ class BloomFilter:
         answer = F.isnotnull(key) & F.coalesce(F.expr(_HAS_BITS), F.lit(False))
         return met.select(*rows.columns, answer.alias(name))
 
+    def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Spare an exact join most rows that cannot match, if the filter can be broadcast."""
+        if self.size * _BLOCK_BYTES > BROADCAST_BYTES:
+            return rows
+        return self.probe(rows, key, "_maybe").where("_maybe").drop("_maybe")
+
     def drop_possibly_seen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that are definitely new, or have no key. False positives are lost."""
         return self.probe(rows, key, "_seen").where("NOT _seen").drop("_seen")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clippulse.support.conf import task_count
+
 # The most that is ever sent to every executor. Each use measures its side first.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -51,7 +53,7 @@ def join_salted(
     hot_hashes = _hot_values(rows, key_hash, hot_rows)
     if not hot_hashes:
         return join_per_key(rows, per_key, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = task_count(rows.sparkSession)
     spread = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
     # Unlike a random salt, the task's number is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
@@ -67,13 +69,18 @@ def narrow_to_keys(
     If the batch's keys measure at most ``max_bytes`` they are broadcast, and the table's other rows
     are dropped in the scan and never shuffled. Otherwise the table is returned as it is.
     """
-    entry_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _HASH_ENTRY_BYTES
-    [total_bytes] = batch.agg(F.zeroifnull(F.sum(entry_bytes))).first()
-    if total_bytes > max_bytes:
+    if not fits_broadcast(batch, key, max_bytes):
         return table
     return join_per_key(table, F.broadcast(batch.select(key)), [key], "left_semi")
 
 
+def fits_broadcast(rows: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a hash table of the rows' keys would take at most ``max_bytes``."""
+    entry_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _HASH_ENTRY_BYTES
+    [total_bytes] = rows.agg(F.zeroifnull(F.sum(entry_bytes))).first()
+    return total_bytes <= max_bytes
+
+
 def _hot_values(rows: DataFrame, value: Column, hot_rows: int) -> list[int]:
     probed = rows.sample(fraction=_PROBED_SHARE, seed=0).groupBy(value.alias("value")).count()
     hot = probed.where(F.col("count") >= hot_rows * _PROBED_SHARE).orderBy(F.desc("count"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.hashing import hash_priority
-from clippulse.operators.joins import join_per_key
 from clippulse.operators.ranking import top_per_group, top_rows
 
 _PRIORITY = "_priority"
@@ -31,7 +30,10 @@ def sample_fixed(rows: DataFrame, size: int, seed: int, identity: str | None = N
 
 def with_group_size(sample: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add to a sample of ``rows`` how many of them each key has. Only their key column is read."""
-    return join_per_key(sample, rows.groupBy(key).agg(F.count("*").alias(name)), [key])
+    sizes = rows.groupBy(key).agg(F.count("*").alias(name))
+    # A null-safe join would shuffle the sample again, so the null key is counted on the side.
+    without_key = rows.where(F.isnull(key)).agg(F.count("*")).scalar()
+    return sample.join(sizes, key, "left").withColumn(name, F.coalesce(name, without_key))
 
 
 def _with_priority(rows: DataFrame, seed: int, identity: str | None) -> DataFrame:

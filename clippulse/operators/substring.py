@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.joins import join_per_key
+from clippulse.support.conf import task_count
 
 # Texts up to this length are looked up directly. Longer ones are first located by an anchor of this
 # length, and then compared whole.
@@ -17,23 +19,22 @@ def containing(rows: DataFrame, column: str, text: str | None) -> DataFrame:
     return rows.where(F.col(column).contains(text)) if text else rows
 
 
-def join_contained(rows: DataFrame, column: str, searches: DataFrame, text: str) -> DataFrame:
-    """Each row once for every distinct non-empty ``searches[text]`` that its ``column`` contains.
+def with_searched_parts(rows: DataFrame, column: str, searches: DataFrame, text: str) -> DataFrame:
+    """Each row once for every distinct substring of its ``column`` that may have been searched.
 
-    Instead of testing every pair, a value is cut into its substrings of the lengths that are being
-    searched, and these meet the texts in an equi-join. The answer is exact for texts of any length,
-    and a value's pieces grow only linearly with its own.
+    The substring is named ``text``. Every non-empty ``searches[text]`` that a value contains is
+    among them, whatever its length, and so are a few that nobody asked for. An equi-join with the
+    searches, best made after aggregating, thus gives the exact answer without testing every pair.
     """
     texts = searches.select(text).where(F.length(text) > 0)
     [lengths] = texts.agg(F.collect_set(F.least(F.length(text), F.lit(_ANCHOR + 1)))).first()
     # A row becomes dozens of pieces, which the size of the input splits does not allow for.
-    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = rows.repartition(task_count(rows.sparkSession))
     pieces = _short_pieces(rows, column, text, sorted(n for n in lengths if n <= _ANCHOR))
     if _ANCHOR + 1 in lengths:
         pieces = pieces.unionByName(_long_pieces(rows, column, text, texts))
-    matches = join_per_key(pieces, texts.distinct().withColumn("_match", F.col(text)), [text])
-    is_first_occurrence = F.position("_match", column) == F.col("_start")
-    return matches.where(is_first_occurrence).drop("_match", "_start")
+    first_occurrences = pieces.where(F.position(text, column) == F.col("_start")).drop("_start")
+    return BloomFilter.build(texts, text, capacity=0).prefilter(first_occurrences, text)
 
 
 def _short_pieces(rows: DataFrame, column: str, text: str, lengths: list[int]) -> DataFrame:

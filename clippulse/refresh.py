@@ -35,6 +35,12 @@ class RefreshReport:
     videos_scored: int = 0
     front: tuple[str, ...] = ()
 
+    def __str__(self) -> str:
+        return (
+            f"{self.run_time:%Y-%m-%d %H:%M:%S}: ingested {self.rows_appended} rows, scored "
+            f"{self.videos_scored} videos, models on the front: {', '.join(self.front) or 'none'}"
+        )
+
 
 def ingest_landed(
     warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS

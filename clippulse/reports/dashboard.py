@@ -15,7 +15,7 @@ from clippulse.operators.joins import join_salted
 from clippulse.operators.membership import with_presence
 from clippulse.operators.quantiles import approx_quantile
 from clippulse.operators.ranking import least_row, top_rows
-from clippulse.operators.substring import containing, join_contained
+from clippulse.operators.substring import containing, with_searched_parts
 from clippulse.operators.windows import ending_from
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.support.scratch import materialize
@@ -115,10 +115,11 @@ def _asked_ids(requests: DataFrame, origin: str) -> DataFrame:
 def answer_searches(requests: DataFrame, features: DataFrame) -> DataFrame:
     """For each request, how many video ids contain its text and which of those is most engaging.
 
-    An empty or missing text matches every video. Each distinct text is answered once.
+    An empty or missing text matches every video. Matches are counted per text before they are
+    shuffled, so a text that is in every id costs no more than a row per task.
     """
     videos = features.selectExpr("video_id", "engagement_24h")
-    matches = join_contained(videos, "video_id", requests, "query_text").unionByName(
+    matches = with_searched_parts(videos, "video_id", requests, "query_text").unionByName(
         videos.withColumn("query_text", F.lit(""))
     )
     best = least_row(["descending", "video_id"], ["engagement_24h"])

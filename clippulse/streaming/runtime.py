@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.table import StreamBatch, Table
-from clippulse.support.scratch import on_one_machine
+from clippulse.support.conf import SHUFFLE_PARTITIONS, on_one_machine, session_defaults, task_count
 
 # What a query runs with unless the session says otherwise.
 _STREAM_DEFAULTS = {
@@ -31,7 +29,6 @@ _ONE_MACHINE_DEFAULTS = {
         "FileSystemBasedCheckpointFileManager"
     ),
 }
-_starting = threading.Lock()
 
 
 class StreamJob:
@@ -104,7 +101,8 @@ def write_batches(
     else:
         interval = settings.trigger_interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{interval} milliseconds")
-    with _stream_defaults(spark):
+    # A query copies the session's settings when it starts, so they need hold no longer.
+    with session_defaults(spark, _stream_defaults(spark)):
         return StreamJob(writer.start(checkpointLocation=checkpoint))
 
 
@@ -117,20 +115,7 @@ def append_stream(
     )
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need hold no longer."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if on_one_machine(spark):
-        defaults |= _ONE_MACHINE_DEFAULTS
-        # Every partition is a store that each batch commits, and they are never coalesced.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    # Every shuffle partition is a state store that each batch commits; they are never coalesced.
+    defaults = _STREAM_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    return defaults | _ONE_MACHINE_DEFAULTS if on_one_machine(spark) else defaults

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clippulse.support.conf import on_one_machine, session_defaults
 from clippulse.support.folder import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-
-def on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in local mode and not on a cluster."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+# Without this a cached result keeps all shuffle partitions, and is written as that many tiny files.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that runs several actions. Lost blocks are recomputed."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, _COALESCED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

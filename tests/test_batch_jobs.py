@@ -84,9 +84,10 @@ def test_compaction_survives_a_stop_and_reports_what_it_removed(warehouse, frame
     assert_rows(warehouse.bronze.read(), kept)
 
 
-def test_dropped_copies_do_not_extend_the_lookback(frame):
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_dropped_copies_do_not_extend_the_lookback(frame, max_bytes):
     landed = [(*stored("a")[:6], T0 + timedelta(days=day - 1)) for day in (1, 6, 9, 9, 16, 17)]
-    replayed = replay_daily_runs(frame(schemas.LANDED_POST, landed))
+    replayed = replay_daily_runs(frame(schemas.LANDED_POST, landed), Settings(), max_bytes)
     assert_rows(replayed.selectExpr("day(ingest_date)"), [(1,), (9,), (9,), (17,)])
 
 

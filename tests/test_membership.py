@@ -10,7 +10,7 @@ from clippulse import schemas
 from clippulse.jobs import summaries
 from clippulse.operators.bloom import BloomFilter, build_daily_filters, probe_daily_filters
 from clippulse.operators.membership import drop_seen, with_presence
-from clippulse.operators.substring import containing, join_contained
+from clippulse.operators.substring import containing, with_searched_parts
 from tests.helpers import assert_rows, final_plan, rows_of
 
 
@@ -93,6 +93,8 @@ def test_a_table_of_searches_equals_testing_every_pair(frame):
     values = ["".join(chance.choices("aaab😂", k=chance.randrange(45))) for _ in range(80)]
     texts = [value[chance.randrange(6) :][: chance.randrange(40)] for value in values * 2]
     texts += [f"{text}b" for text in texts]
-    found = join_contained(keys(frame, [*values, None]), "k", keys(frame, [*texts, None], "t"), "t")
+    searches = keys(frame, [*texts, None], "t")
+    parts = with_searched_parts(keys(frame, [*values, None]), "k", searches, "t")
+    found = parts.join(searches, "t", "left_semi").select("k", "t")
     assert_rows(found, [(value, t) for value in values for t in set(texts) if t and t in value])
     assert "NestedLoop" not in final_plan(found)

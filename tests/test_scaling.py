@@ -16,6 +16,7 @@ from clippulse.plans import dashboard, samples, silver
 from clippulse.reports.dashboard import recent_windows
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
+from clippulse.support.scratch import cached
 from tests.helpers import configured, final_plan, land, post, rows_of, window
 
 # Shrinks Spark's thresholds so that test data counts as large.
@@ -79,6 +80,12 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert sum("part=hot" in file for file in files) > 1 and len(files) < 20
 
 
+def test_a_small_cached_result_is_not_written_as_many_tiny_files(spark, warehouse):
+    counts = spark.range(1000).groupBy("id").count()
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}), cached(counts):
+        assert len(warehouse.table("counts").overwrite(counts).read().inputFiles()) == 1
+
+
 def test_groups_are_cut_before_the_shuffle(spark):
     plan = final_plan(sample_per_key(skewed(spark, "'hot'"), "k", 50, seed=1))
     assert "row_number(), 50, Partial" in plan.split("Exchange")[-1]
