@@ -44,14 +44,16 @@ def pool(examples: DataFrame, inputs: Sequence[str], shards: int = 1) -> DataFra
 
 
 def bin_edges(examples: DataFrame, column: str) -> list[float]:
-    """Edges of quantile bins, and one more where the positive examples begin.
+    """The edges of an input's bins: the quantiles of each class supply half of them.
 
-    The last lets a tree find a label that is a cut on this input with its first split.
+    Quantiles of all examples would crowd the rare class into a few bins. This way there is also an
+    edge where each class begins, so a tree finds a label that is a plain cut with its first split.
     """
-    starts = _quantile_starts(log_buckets(examples, column), _TREE_BINS - 1)
-    positives = examples.where(F.col(TARGET) == 1)
-    [first_positive] = positives.agg(F.zeroifnull(F.min(column))).first()
-    return [-math.inf, *sorted({*starts, float(first_positive)}), math.inf]
+    starts = set()
+    for target in (0, 1):
+        buckets = log_buckets(examples.where(F.col(TARGET) == target), column)
+        starts.update(_quantile_starts(buckets, _TREE_BINS // 2))
+    return [-math.inf, *sorted(starts or {0.0}), math.inf]
 
 
 def _quantile_starts(buckets: Sequence[Bucket], bins: int) -> list[float]:

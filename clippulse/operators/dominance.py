@@ -2,13 +2,25 @@
 
 ``objectives`` maps numeric columns to ``"max"`` or ``"min"``. A row dominates another of its group
 if it is no worse in every objective and better in one, so equal rows do not dominate each other.
+
+The distinct points are sorted best first and cut into slices that each fit a task. A dominator is
+then in the same slice, which the task settles, or in an earlier one. For a group that spans slices,
+any two of them are in opposite halves of exactly one block of 2, 4, 8, ... slices::
+
+    slices   0   1   2   3
+    level 0  [0 | 1] [2 | 3]      the first half of each block offers its points,
+    level 1  [0   1 | 2   3]      and the second half asks how many are no worse
+
+Within a block the first objective is decided already, so each block is a group of the same problem
+with one objective fewer. A point takes part in log2(slices) blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,62 +63,62 @@ def with_dominated_by(
 def _count_dominators(
     points: DataFrame, objectives: dict[str, str], by: list[str], points_per_task: int
 ) -> DataFrame:
-    """Add to distinct, weighted points the weight of those that dominate them.
-
-    The points are sorted best first and cut into slices that each fit a task, so a dominator is in
-    the same slice or an earlier one. Tasks settle the first case. The second arises only for groups
-    that span slices, and there the first objective is decided already.
-    """
-    if not objectives:
-        return points.withColumn(_COUNT, F.lit(0).cast("bigint"))
+    """Add to distinct, weighted points the weight of those that dominate them."""
     points = materialize(points)
-    schema = StructType(list(points.schema.fields)).add(_COUNT, "long")
-
-    def count_in_task(batches):
-        for table in in_chunks(batches, math.inf):
-            yield from dominating_weight(table, objectives, by, _WEIGHT, _COUNT).to_batches()
-
     slices = math.ceil(points.count() / points_per_task)
     if slices <= 1:
-        return points.coalesce(1).mapInArrow(count_in_task, schema)
+        return _count_in_tasks(points.coalesce(1), objectives, by)
     best_first = [F.desc(c) if goal == "max" else F.asc(c) for c, goal in objectives.items()]
     sliced = range_slices(points, [*by, *best_first], slices)
-    within = sliced.drop(SLICE).mapInArrow(count_in_task, schema)
+    within = _count_in_tasks(sliced.drop(SLICE), objectives, by)
     across = _count_in_earlier_slices(sliced, objectives, by, points_per_task)
-    both = within.unionByName(across.select(*schema.names))
+    both = within.unionByName(across.select(*within.columns))
     return both.groupBy(*points.columns).agg(F.sum(_COUNT).alias(_COUNT))
 
 
+def _count_in_tasks(points: DataFrame, objectives: dict[str, str], by: list[str]) -> DataFrame:
+    """Add the weight of the dominators that lie in a point's own partition."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_chunks(batches, math.inf):
+            yield from dominating_weight(table, objectives, by, _WEIGHT, _COUNT).to_batches()
+
+    return points.mapInArrow(count, StructType(list(points.schema.fields)).add(_COUNT, "long"))
+
+
 def _count_in_earlier_slices(
     sliced: DataFrame, objectives: dict[str, str], by: list[str], points_per_task: int
 ) -> DataFrame:
-    """Partial counts, several per point, of the dominators that lie in earlier slices.
-
-    Any two slices of a group are in opposite halves of exactly one block of 2, 4, 8, ... slices.
-    Each block becomes a group of a problem with one objective fewer, in which the first half has
-    the weight and the second half asks. A point so takes part in log2(slices) blocks.
-    """
-    spans = (
-        sliced.groupBy(*by, F.lit(True).alias("_spans"))
-        .agg(F.min(SLICE).alias("_first"), F.max(SLICE).alias("_last"))
-        .where("_first < _last")
-    )
-    # At most one group crosses each boundary between slices, so ``_first`` identifies it.
-    marked = sliced.withColumn("_spans", F.lit(True))
-    spanning = join_per_key(marked, F.broadcast(spans), [*by, "_spans"])
+    """The weight of the dominators in earlier slices, in one part per block that a point asks."""
+    # Named after the depth of the recursion, as the blocks of one depth are the groups of the next.
     block = [f"_{part}_{len(objectives)}" for part in ("group", "level", "block")]
-    levels = F.expr("explode(sequence(0, length(bin(_last - _first)) - 1))")
-    halves = spanning.withColumn("_level", levels).selectExpr(
-        *(f"`{column}`" for column in sliced.columns),
-        f"_first AS {block[0]}",
-        f"_level AS {block[1]}",
-        f"shiftright({SLICE} - _first, _level + 1) AS {block[2]}",
-        f"bit_get({SLICE} - _first, _level) = 1 AS _asks",
-    )
+    halves = _in_blocks(_in_spanning_groups(sliced, by), *block)
     rest = dict(list(objectives.items())[1:])
-    weight = F.expr(f"sum(if(_asks, 0, {_WEIGHT})) AS {_WEIGHT}")
-    offered = halves.groupBy(*block, *rest).agg(weight)
+    offered_weight = F.sum(F.when(F.col("_asks"), 0).otherwise(F.col(_WEIGHT)))
+    offered = halves.groupBy(*block, *rest).agg(offered_weight.alias(_WEIGHT))
     solved = _count_dominators(offered, rest, block, points_per_task)
     # A point of an earlier slice also dominates when it is merely equal in the other objectives.
     no_worse = solved.withColumn(_COUNT, F.col(_COUNT) + F.col(_WEIGHT)).drop(_WEIGHT)
     return join_per_key(halves.where("_asks"), no_worse, [*block, *rest])
+
+
+def _in_spanning_groups(sliced: DataFrame, by: list[str]) -> DataFrame:
+    """The points of the groups that span slices, with the group's ``_first`` and ``_last`` one."""
+    # The constant key makes this an equi-join even if there are no groups.
+    keyed, keys = sliced.withColumn("_all", F.lit(True)), [*by, "_all"]
+    spans = keyed.groupBy(*keys).agg(F.min(SLICE).alias("_first"), F.max(SLICE).alias("_last"))
+    # At most one group crosses each boundary, which bounds the broadcast by the number of slices.
+    return join_per_key(keyed, F.broadcast(spans.where("_first < _last")), keys).drop("_all")
+
+
+def _in_blocks(spanning: DataFrame, group: str, level: str, block: str) -> DataFrame:
+    """Each point once per level, with its block there and whether its half ``_asks``."""
+    levels = F.length(F.bin(F.col("_last") - F.col("_first")))
+    place = F.col(SLICE) - F.col("_first")
+    return spanning.withColumn(level, F.explode(F.sequence(F.lit(0), levels - 1))).withColumns(
+        {
+            group: F.col("_first"),
+            block: F.call_function("shiftright", place, F.col(level) + 1),
+            "_asks": F.bit_get(place, level) == 1,
+        }
+    )

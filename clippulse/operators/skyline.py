@@ -7,9 +7,10 @@ are equal in all objectives stay or go together.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,9 +69,10 @@ def _layers_in_tasks(
     depth: int,
     chunk_rows: float = math.inf,
 ) -> DataFrame:
+    """The distinct points in the first layers of their own partition, or of their chunk of it."""
     goals = dict(objectives)
 
-    def rank_in_task(batches):
+    def rank_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_chunks(batches, chunk_rows):
             yield from best_layers(table, goals, by, depth).to_batches()
 
@@ -81,6 +83,7 @@ def _layers_in_tasks(
 def _layers_in_parallel(
     points: DataFrame, objectives: Objectives, by: Sequence[str], depth: int, points_per_task: int
 ) -> DataFrame:
+    """Peel off one front after another, by counting each point's dominators across all tasks."""
     layers = []
     for number in range(1, depth + 1):
         counted = materialize(with_dominated_by(points, objectives, by, points_per_task))

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # Affects only how times are printed; all date arithmetic is in UTC regardless.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding of times, this lets a filter on them skip Parquet row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets endless jobs release the checkpoints of results that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Splits a skewed join even where that costs the next step a shuffle.

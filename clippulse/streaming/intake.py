@@ -83,11 +83,11 @@ class Intake:
         return StreamJob(*intake.queries, *self._consumer.queries)
 
     def _admit(self, posts: DataFrame, batch: StreamBatch) -> None:
-        judged = self._watermark.judge(with_line_order(posts), batch)
+        classified = self._watermark.classify(with_line_order(posts), batch)
         if self._late is None:
-            staged = self._stage_first_copies(judged)
+            staged = self._stage_first_copies(classified)
         else:
-            with cached(set_late_aside(judged)) as sorted_out:
+            with cached(set_late_aside(classified)) as sorted_out:
                 self._late.append(late_rows(sorted_out), batch=batch)
                 staged = self._stage_first_copies(sorted_out)
         marks = self._watermark.marks_after(staged.read(), "newest_copy")
@@ -95,11 +95,11 @@ class Intake:
             self._consumer.catch_up()
         self._admitted.overwrite(staged, batch=batch, marks=marks)
 
-    def _stage_first_copies(self, judged: DataFrame) -> Snapshot:
+    def _stage_first_copies(self, classified: DataFrame) -> Snapshot:
         carried = ("video_id", "author_id", "event_time")
         first = least_row(self._order, carried).alias("first")
         return self._admitted.stage(
-            judged.where("NOT is_late")
+            classified.where("NOT is_late")
             .groupBy("delivery", "post_id")
             .agg(first, F.max("event_time").alias("newest_copy"))
             .select("delivery", "post_id", *(f"first.{name}" for name in carried), "newest_copy")

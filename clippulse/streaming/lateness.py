@@ -26,7 +26,7 @@ class Watermark:
     table: Table
     delay: timedelta
 
-    def judge(self, posts: DataFrame, batch: StreamBatch) -> DataFrame:
+    def classify(self, posts: DataFrame, batch: StreamBatch) -> DataFrame:
         """Add the ``delivery`` (from 1), its ``watermark``, and whether a row ``is_late``.
 
         A row is late if its event time is at or before the watermark. The first delivery has no
@@ -50,10 +50,10 @@ class Watermark:
         return F.lit(self.table.mark(_NEWEST)).cast("bigint")
 
 
-def set_late_aside(judged: DataFrame) -> DataFrame:
+def set_late_aside(classified: DataFrame) -> DataFrame:
     """Pack each late row into ``late_row``, and shed the texts of the others before a cache."""
     record = F.struct("delivery", *POST_FIELDS, "landed_at", "event_time", "watermark")
-    return judged.withColumn("late_row", F.when(F.col("is_late"), record)).drop("text")
+    return classified.withColumn("late_row", F.when(F.col("is_late"), record)).drop("text")
 
 
 def late_rows(set_aside: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def start_late_posts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Str
     watermark = Watermark(table, settings.watermark_delay)
 
     def append_late(posts: DataFrame, batch: StreamBatch) -> None:
-        sorted_out = set_late_aside(watermark.judge(posts, batch)).select("event_time", "late_row")
-        with cached(sorted_out):
+        classified = watermark.classify(posts, batch)
+        with cached(set_late_aside(classified).select("event_time", "late_row")) as sorted_out:
             marks = watermark.marks_after(sorted_out, "event_time")
             table.append(late_rows(sorted_out), batch=batch, marks=marks)
 

@@ -110,9 +110,11 @@ def append_stream(
     stream: DataFrame, table: Table, checkpoint: str, settings: Settings = DEFAULTS
 ) -> StreamJob:
     """Start a query that appends each of the stream's rows to ``table`` exactly once."""
-    return write_batches(
-        stream, table, lambda rows, batch: table.append(rows, batch=batch), checkpoint, settings
-    )
+
+    def append(rows: DataFrame, batch: StreamBatch) -> None:
+        table.append(table.stage(rows, cluster=False), batch=batch)
+
+    return write_batches(stream, table, append, checkpoint, settings)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:

@@ -1,6 +1,7 @@
 """The shapes of physical plans that large and skewed data depend on."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from clippulse.operators.cleaning import first_copies
 from clippulse.operators.joins import join_per_key, join_salted, narrow_to_keys
 from clippulse.operators.membership import drop_seen, with_presence
 from clippulse.operators.sampling import sample_per_key
-from clippulse.plans import dashboard, samples, silver
+from clippulse.plans import dashboard, gold, pareto, predictions, samples, silver
 from clippulse.reports.dashboard import recent_windows
 from clippulse.sources.archive import load
 from clippulse.sources.landing import read_posts
-from clippulse.support.scratch import cached
-from tests.helpers import configured, final_plan, land, post, rows_of, window
+from clippulse.support.scratch import cached, shared_folder
+from tests.helpers import assert_matches_sql, configured, final_plan, land, post, rows_of, window
 
 # Shrinks Spark's thresholds so that test data counts as large.
 AS_IF_LARGE = {
@@ -81,11 +82,36 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
 
 
 def test_a_small_cached_result_is_not_written_as_many_tiny_files(spark, warehouse):
-    counts = spark.range(1000).groupBy("id").count()
+    counts = spark.range(1000).selectExpr("string(id) AS k").groupBy("k").count()
     with configured(spark, {"spark.sql.shuffle.partitions": "200"}), cached(counts):
         assert len(warehouse.table("counts").overwrite(counts).read().inputFiles()) == 1
 
 
+@pytest.mark.parametrize(
+    "plan, sql",
+    [
+        (gold.top_tenth_videos, gold.TOP_TENTH_VIDEOS_SQL),
+        (pareto.model_pareto_front, pareto.MODEL_PARETO_FRONT_SQL),
+        (predictions.precision_recall_curve, predictions.PRECISION_RECALL_CURVE_SQL),
+    ],
+    ids=["labels", "skyline", "running_sums"],
+)
+def test_a_result_outlives_all_that_the_executors_held(spark, small_archive, plan, sql):
+    result = plan(spark, small_archive)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for kept in context.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(kept, True)
+    assert_matches_sql(result, small_archive, sql)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_groups_are_cut_before_the_shuffle(spark):
     plan = final_plan(sample_per_key(skewed(spark, "'hot'"), "k", 50, seed=1))
     assert "row_number(), 50, Partial" in plan.split("Exchange")[-1]
