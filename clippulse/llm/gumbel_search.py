@@ -63,22 +63,23 @@ class Search:
         weights a sum over the samples into an unbiased estimate of that over all paths.
         """
         edges, bounds = self._walks[0]
-        self._emit(edges[bounds[0] : bounds[-1]], self._gumbel())
+        self._emit(edges[bounds[0] : bounds[-1]], 0, self._gumbel())
         while self._frontier and len(self._samples) < len(self._walks):
             cost, _, paths = heapq.heappop(self._frontier)
             if paths.turn is None:
                 self._split(paths, -cost)
             else:
-                self._emit(self._complete(paths), -cost)
+                self._emit(self._complete(paths), paths.depth + 1, -cost)
         threshold = -self._frontier[0][0] if self._frontier else -math.inf
         return [(sample, _log_beats(sample.onward[0] - threshold)) for sample in self._samples]
 
-    def _emit(self, edges: np.ndarray, value: float) -> None:
+    def _emit(self, edges: np.ndarray, depth: int, value: float) -> None:
+        """Take a path as the best of those that share its first ``depth`` edges."""
         onward = np.zeros(len(edges) + 1)
         onward[:-1] = self._lattice.log_prob.take(edges[::-1]).cumsum()[::-1]
         self._samples.append(sample := Sample(edges, onward, value))
-        if onward[0] < 0:
-            self._push(_Paths(sample, 0), self._below(value, _log_rest(onward[0])))
+        for others, mass in _others(sample, depth):
+            self._push(others, self._below(value, mass))
 
     def _split(self, paths: _Paths, value: float) -> None:
         """Part the paths that leave the sample at its next edge from those that leave it later."""
@@ -90,9 +91,7 @@ class Search:
             for edge in range(lattice.first[node], lattice.first[node + 1])
             if edge != taken
         ]
-        if onward[depth + 1] < 0:
-            mass = onward[0] - onward[depth + 1] + _log_rest(onward[depth + 1])
-            parts.append((_Paths(sample, depth + 1), mass))
+        parts += _others(sample, depth + 1)
         best, _ = max(parts, key=lambda part: part[1] + self._gumbel())
         for part, mass in parts:
             self._push(part, value if part is best else self._below(value, mass))
@@ -120,6 +119,14 @@ class Search:
         return min(free, bound) - math.log1p(math.exp(-abs(free - bound)))
 
 
+def _others(sample: Sample, depth: int) -> list[tuple[_Paths, float]]:
+    """The other paths with a sample's first edges and their log-probability, if there are any."""
+    if sample.onward[depth] == 0:
+        return []
+    prefix = sample.onward[0] - sample.onward[depth]
+    return [(_Paths(sample, depth), prefix + _log_rest(sample.onward[depth]))]
+
+
 def _log_rest(log_prob: float) -> float:
     return math.log(-math.expm1(log_prob))
 
