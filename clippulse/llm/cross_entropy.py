@@ -42,7 +42,7 @@ _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss d
 def shared_vocabulary(docs: DataFrame, size: int = 500_000, min_count: int = 2) -> WordIds:
     """The at most ``size`` most frequent words. Words that tie at the cut are all left out.
 
-    Words are runs of digits, characters beyond ASCII and ASCII letters, whose case is ignored.
+    A word is whatever stands between white space: case and punctuation are what gives junk away.
     """
     if not 0 < size <= MAX_VOCABULARY:
         raise ValueError(f"a vocabulary holds between 1 and {MAX_VOCABULARY} words")

@@ -30,7 +30,7 @@ _WORD_PRIOR = 0.5
 
 def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The hash of each distinct word in the texts, and how often it occurs."""
-    words, counts = np.unique(Words.normalized(batch["text"]).hashes(), return_counts=True)
+    words, counts = np.unique(Words.verbatim(batch["text"]).hashes(), return_counts=True)
     return pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
@@ -47,7 +47,7 @@ class WordIds:
 
     def chunk(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """One row for all documents of the batch."""
-        words = Words.normalized(batch["text"])
+        words = Words.verbatim(batch["text"])
         distinct, index = np.unique(words.hashes().view(np.int64), return_inverse=True)
         at = np.searchsorted(self._hashes, distinct)
         known = np.searchsorted(self._hashes, distinct, "right") > at
@@ -141,10 +141,10 @@ class _ChunkGrams:
         in_target = chunk["in_target"][0].values.to_numpy(zero_copy_only=False)
         self.counted = in_target[self.owner], np.ones(len(tokens), bool)
 
-        grams = [tokens]
+        grams, padding = [tokens], 0
         while len(grams) < order:
-            histories = np.roll(grams[-1], 1)
-            histories[self.bounds[:-1]] = _START
+            histories, padding = np.roll(grams[-1], 1), padding << ID_BITS | _START
+            histories[self.bounds[:-1]] = padding
             grams.append(histories << ID_BITS | tokens)
         keys, index = np.unique(np.concatenate(grams), return_inverse=True)
         shard = (mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
