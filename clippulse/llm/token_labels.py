@@ -48,8 +48,10 @@ def tags_from_documents(
     """
     if not batches:
         return []
-    original = _originals(batches)
-    groups = [[own & is_positive, own & ~is_positive] for own, is_positive in zip(original, positive)]
+    groups = [
+        (original & is_positive, original & ~is_positive)
+        for original, is_positive in zip(_originals(batches), positive, strict=True)
+    ]
     sizes = np.sum([[np.count_nonzero(group) for group in pair] for pair in groups], axis=0)
     tags = [np.zeros(len(words.starts), bool) for words in batches]
     if not sizes.all():

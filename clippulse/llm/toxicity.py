@@ -26,6 +26,7 @@ SAMPLE_SIZE = 2000
 SAMPLE_BYTES = 8 * MEGABYTE
 
 _STEP_BYTES = 2**15
+_SCORED_WORDS = 16
 
 
 def fit_on_spans(
@@ -34,7 +35,7 @@ def fit_on_spans(
     """Fit on rows of ``text`` and ``spans``, an array of ``start, end`` in code points.
 
     A word is toxic if it overlaps a span; null spans are none. Of the texts with spans, and of
-    those without, at most ``sample_size`` with ``sample_bytes`` in all are used, each of them whole.
+    those without, at most ``sample_size`` with ``sample_bytes`` in all are used, each whole.
     """
     rows = examples.select(
         whole_text().alias("text"),
@@ -79,8 +80,8 @@ def tag_toxicity(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     With ``p`` for a word's marginal probability of being toxic, the spans are the runs of words
     with ``p >= 0.5``, in code points, and the expected number is the sum of ``p``. The score is
-    ``1 - product(1 - p ** 2)``: one sure word or a few likely ones take it towards 1, while the
-    square keeps faint doubts about thousands of words from adding up in a long text.
+    ``1 - product(1 - p ** 2)`` over the 16 likeliest words: one sure word or a few likely ones take
+    it towards 1, while faint doubts about thousands of words do not add up in a long text.
 
     A text without words, null included, scores 0. Repeated rows are each tagged, and other columns
     are kept unless a result has their name.
@@ -115,10 +116,11 @@ def _tokens(words: Words) -> Tokens:
 
 def _tag(model: ChainModel, texts: pa.Array) -> pa.Array:
     words = Words.normalized(texts)
-    toxic = model.marginals(_tokens(words))
-    log_clean = np.log1p(-np.minimum(toxic**2, np.nextafter(1, 0)))
+    # The last bits depend on a text's place in the batch.
+    toxic = model.marginals(_tokens(words)).round(12)
+    likeliest = (np.sort(own)[-_SCORED_WORDS:] for own in np.split(toxic, words.bounds[1:-1]))
     return struct_column(
-        score=np.abs(np.expm1(row_sums(log_clean, words.bounds))),
+        score=np.array([1 - np.prod(1 - own**2) for own in likeliest]),
         expected_toxic_words=row_sums(toxic, words.bounds),
         toxic_spans=words.spans(toxic >= 0.5),
     )
