@@ -26,6 +26,7 @@ _BLOCK = re.compile(rf"</?(?:{_BLOCK_TAGS}){_TAIL}", re.I)
 _TAG = re.compile(rf"<[/!?]?[A-Za-z][\w-]*+{_TAIL}")
 _DESCRIBING = re.compile(rf"<(a|area|base|iframe|img|link|meta){_TAIL}([^<]*)", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HUGE_NUMBER = re.compile(r"&#\d{100,}+;?")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 # How far into a page a browser looks for its character set.
@@ -77,8 +78,13 @@ def decode_text(content: bytes, content_type: str) -> str:
 
 
 def _attributes(tail: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(tail)}
+    return {name.lower(): _unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(tail)}
 
 
 def _tidy(text: str) -> str:
-    return text and " ".join(unescape(text).split())
+    return text and " ".join(_unescape(text).split())
+
+
+def _unescape(text: str) -> str:
+    """Python refuses to convert very long numbers, which name no character anyway."""
+    return unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

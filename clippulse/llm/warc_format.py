@@ -116,7 +116,8 @@ def http_content(response: Message) -> bytes | None:
                 content = stream.decompress(body, _MAX_UNPACKED_BYTES)
             except zlib.error:
                 continue
-            return None if stream.unconsumed_tail else content
+            # A body that the crawler cut off still yields its beginning.
+            return content if stream.eof or 0 < len(content) < _MAX_UNPACKED_BYTES else None
     return None
 
 
