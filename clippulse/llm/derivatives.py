@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clippulse.llm.frames import map_slices
+from clippulse.llm.frames import batched, map_slices
 from clippulse.llm.markup import decode_text, parse_page
 from clippulse.llm.warc_format import (
     Message,
@@ -70,6 +70,15 @@ def block_text(record: Column | str) -> Column:
     return F.substr(text, start, F.length(text) - start - 3)
 
 
+def page_text(html: Column | str) -> Column:
+    """The text that the conversion of a page holds, for pages that come without a crawl."""
+    return batched(_page_texts, "string", F.coalesce(F.make_valid_utf8(html), F.lit("")))
+
+
+def _page_texts(pages: pa.Array) -> pa.Array:
+    return pa.array([parse_page(html).text for html in pages.to_pylist()], pa.string())
+
+
 def _derive_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = [row for data in batch["record"].to_pylist() for row in _derive(data)]
     return pa.RecordBatch.from_pylist(rows, _DERIVED)

@@ -73,8 +73,8 @@ def redact_pii(
     """
     spans = spare_name()
     findings = _spans(docs, seeds, bootstrap).withColumnRenamed("pii_spans", spans)
-    masked = batched(_mask, "string", whole_text(), F.col(spans))
-    text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
+    affected = F.when(F.size(spans) > 0, whole_text()).otherwise("")
+    text = F.coalesce(batched(_mask, "string", affected, F.col(spans)), "text")
     return attach(docs, findings, {spans: F.array()}).withColumn("text", text).drop(spans)
 
 
@@ -150,7 +150,8 @@ def _propagate(
         patterns = accepted(values)
         extracted = join_per_key(unknown, patterns, ["pattern"]).groupBy("value")
         values = workspace.store(extracted.agg(F.max("confidence").alias("confidence")))
-        if known == (known := values.count()):
+        before, known = known, values.count()
+        if known == before:
             break
     return patterns, values
 

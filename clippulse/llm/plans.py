@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from clippulse.llm.cross_entropy import cross_entropy_difference, shared_vocabulary
 from clippulse.llm.decontamination import find_contamination
+from clippulse.llm.derivatives import page_text
 from clippulse.llm.frames import broadcast_if_small
 from clippulse.llm.near_duplicates import duplicate_classes
 from clippulse.llm.pii import find_pii
 from clippulse.llm.pii_mentions import KINDS
 from clippulse.llm.repetition import judge_repetition
 from clippulse.llm.segmentation import load_vocabulary, sample_segmentations
-from clippulse.llm.site_quality import score_by_site
-from clippulse.llm.text_quality import fit_quality
+from clippulse.llm.site_quality import score_by_site, url_host, url_section
+from clippulse.llm.text_quality import QualityClassifier, fit_quality
 from clippulse.llm.token_store import TokenStore
 from clippulse.llm.tokenizing import TokenEncoder, tokenize
 from clippulse.llm.toxicity import fit_on_documents, tag_toxicity
@@ -66,9 +67,22 @@ def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Documents have no URL, so the source is the host, and its language sections are the paths.
     """
-    docs = load(spark, data_dir, "documents")
+    docs, classifier = load(spark, data_dir, "documents"), _quality_classifier(spark, data_dir)
+    return score_by_site(docs, classifier, F.col("source"), F.col("lang"))
+
+
+def page_quality_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's quality, from its visible text and from the host and first folder of its URL."""
+    pages = load(spark, data_dir, "pages").withColumnRenamed("page_id", "doc_id")
+    docs = pages.withColumn("text", page_text("html"))
+    site = url_host("url"), url_section("url")
+    scored = score_by_site(docs, _quality_classifier(spark, data_dir), *site)
+    return scored.withColumnRenamed("doc_id", "page_id")
+
+
+def _quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     labels = load(spark, data_dir, "labels").withColumnRenamed("quality", "label")
-    return score_by_site(docs, fit_quality(docs, labels), F.col("source"), F.col("lang"))
+    return fit_quality(load(spark, data_dir, "documents"), labels)
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
