@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -14,8 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.examples import INPUTS, TARGET, class_counts
-from clippulse.models.pooling import WEIGHT, bin_edges, pool
+from clippulse.models.examples import INPUTS, TARGET, WEIGHT, class_counts
+from clippulse.models.pooling import bin_edges, pool, tally
 from clippulse.support.threads import side_by_side
 
 
@@ -56,16 +57,22 @@ BOOSTED = Candidate("gbt", GBTClassifier, {"maxIter": 80, "maxDepth": 6, "seed":
 CANDIDATES = (LOGISTIC, FOREST, BOOSTED)
 
 
+def tally_for(examples: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """A ``tally`` that serves all of the candidates."""
+    inputs = sorted({name for each in candidates for name in each.inputs})
+    return tally(examples, inputs, math.lcm(*(each.shards for each in candidates)))
+
+
 class Trainer:
-    """Fits any of ``candidates`` on the same examples. Those that can share a pool do so."""
+    """Fits any of ``candidates`` on the ``tally_for`` them. Those that can share a pool do so."""
 
-    def __init__(self, examples: DataFrame, candidates: Sequence[Candidate]) -> None:
-        spark = examples.sparkSession
+    def __init__(self, tallied: DataFrame, candidates: Sequence[Candidate]) -> None:
+        spark = tallied.sparkSession
         binned = sorted({name for each in candidates if each.binned for name in each.inputs})
-        edges = side_by_side(spark, lambda name: bin_edges(examples, name), binned)
+        edges = side_by_side(spark, lambda name: bin_edges(tallied, name), binned)
         self._edges = dict(zip(binned, edges, strict=True))
         distinct = {each.pooling: each for each in candidates}
-        pools = side_by_side(spark, lambda each: self._pool(examples, each), distinct.values())
+        pools = side_by_side(spark, lambda each: self._pool(tallied, each), distinct.values())
         self._pools = dict(zip(distinct, pools, strict=True))
 
     def fit(self, candidate: Candidate) -> PipelineModel:
@@ -90,7 +97,7 @@ class Trainer:
 
 def fit(examples: DataFrame, candidate: Candidate) -> PipelineModel:
     """Fit a single candidate."""
-    return Trainer(examples, [candidate]).fit(candidate)
+    return Trainer(tally_for(examples, [candidate]), [candidate]).fit(candidate)
 
 
 def for_scoring(model: PipelineModel) -> PipelineModel:

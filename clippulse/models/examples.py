@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.hashing import is_held_out
@@ -12,6 +12,9 @@ from clippulse.functions.hashing import is_held_out
 INPUTS = ("engagement_24h", "uniq_authors_est")
 TARGET = "target"
 
+# For how many alike examples a row stands, once they have been pooled.
+WEIGHT = "alike_examples"
+
 # Tells MLlib the number of classes, which it would otherwise scan the examples for.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -36,10 +39,16 @@ def split_holdout(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(~is_held_out()), examples.where(is_held_out())
 
 
+def weight_of(examples: DataFrame) -> Column:
+    """For how many examples each row stands."""
+    return F.col(WEIGHT) if WEIGHT in examples.columns else F.lit(1)
+
+
 def class_counts(examples: DataFrame) -> tuple[int, int]:
     """The number of examples, and of positive ones."""
-    rows, positives = examples.agg(F.count("*"), F.count_if(F.col(TARGET) == 1)).first()
-    return rows, positives
+    weight = weight_of(examples)
+    rows, positives = examples.agg(F.sum(weight), F.sum(F.when(F.col(TARGET) == 1, weight))).first()
+    return rows or 0, positives or 0
 
 
 def require_both_classes(examples: DataFrame) -> None:

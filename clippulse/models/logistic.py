@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import LOGISTIC, fit, positive_entry
-from clippulse.models.examples import TARGET, class_counts
+from clippulse.models.classifiers import LOGISTIC, Trainer, positive_entry, tally_for
+from clippulse.models.examples import TARGET, class_counts, weight_of
 from clippulse.support.literals import literal_frame
 
 # The unregularised model, iterated until the loss stops falling.
@@ -31,13 +31,14 @@ def fit_summary(examples: DataFrame) -> DataFrame:
 
     With a single class there is no best fit, and the weights and loss are null.
     """
-    videos, positives = class_counts(examples)
+    tallied = tally_for(examples, [CONVERGED])
+    videos, positives = class_counts(tallied)
     weights, loss = [None] * 3, None
     if 0 < positives < videos:
-        model = fit(examples, CONVERGED)
+        model = Trainer(tallied, [CONVERGED]).fit(CONVERGED)
         linear = model.stages[-1]
         weights = [linear.intercept, *linear.coefficients.toArray().tolist()]
-        loss = mean_log_loss(model, examples)
+        loss = mean_log_loss(model, tallied)
     return literal_frame(examples.sparkSession, [(videos, positives, *weights, loss)], _SUMMARY)
 
 
@@ -45,4 +46,5 @@ def mean_log_loss(model: PipelineModel, examples: DataFrame) -> float:
     """The mean negative log-likelihood, in a form that neither overflows nor loses small terms."""
     odds = F.col("log_odds")
     loss = F.log1p(F.exp(-F.abs(odds))) + F.greatest(odds, F.lit(0)) - F.col(TARGET) * odds
-    return with_log_odds(model, examples).agg(F.avg(loss)).first()[0]
+    weight = weight_of(examples)
+    return with_log_odds(model, examples).agg(F.sum(loss * weight) / F.sum(weight)).first()[0]

@@ -14,36 +14,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.models.examples import TARGET, SingleClass
+from clippulse.models.examples import INPUTS, TARGET, WEIGHT, SingleClass
 from clippulse.operators.quantiles import Bucket, log_buckets
 from clippulse.support.scratch import materialize
 
-WEIGHT = "weight"
-
 # The number of bins into which MLlib's tree learners divide an input by default.
 _TREE_BINS = 32
 _ROWS_PER_TASK = 100_000
 
 
-def pool(examples: DataFrame, inputs: Sequence[str], shards: int = 1) -> DataFrame:
-    """One row per distinct inputs and target, with its ``WEIGHT``.
+def tally(examples: DataFrame, inputs: Sequence[str] = INPUTS, shards: int = 1) -> DataFrame:
+    """The one pass over the examples: a row per distinct inputs and target, with its ``WEIGHT``.
 
     ``shards`` spreads alike examples over up to that many rows, so that a bootstrap has something
-    to resample. The rows come in a fixed layout, which makes a seeded fit repeatable.
+    to resample.
+    """
+    shard = F.pmod(F.xxhash64("video_id"), F.lit(shards)) if shards > 1 else F.lit(0)
+    alike = examples.select(*inputs, TARGET, shard.alias("shard"))
+    return materialize(alike.groupBy(*alike.columns).agg(F.count("*").alias(WEIGHT)))
+
+
+def pool(tallied: DataFrame, inputs: Sequence[str], shards: int = 1) -> DataFrame:
+    """A ``tally`` with only these inputs, and a number of shards that divides its own.
+
+    The rows come in a fixed layout, which makes a seeded fit repeatable.
     """
     # Without its metadata a bin number is an ordered value to a tree, and not a category.
     keys = [F.col(name).cast("double").alias(name, metadata={}) for name in inputs]
     if shards > 1:
-        keys.append(F.pmod(F.xxhash64("video_id"), F.lit(shards)).alias("shard"))
-    alike = examples.select(*keys, TARGET)
-    pooled = materialize(alike.groupBy(*alike.columns).agg(F.count("*").alias(WEIGHT)))
+        keys.append(F.pmod("shard", F.lit(shards)).alias("shard"))
+    alike = tallied.select(*keys, TARGET, WEIGHT)
+    pooled = materialize(alike.groupBy(*alike.columns[:-1]).agg(F.sum(WEIGHT).alias(WEIGHT)))
     tasks = math.ceil(pooled.count() / _ROWS_PER_TASK)
     if not tasks:
         raise SingleClass("there are no rows to train on")
     return pooled.repartition(tasks, *pooled.columns).sortWithinPartitions(*pooled.columns)
 
 
-def bin_edges(examples: DataFrame, column: str) -> list[float]:
+def bin_edges(tallied: DataFrame, column: str) -> list[float]:
     """The edges of an input's bins: the quantiles of each class supply half of them.
 
     Quantiles of all examples would crowd the rare class into a few bins. This way there is also an
@@ -51,7 +59,7 @@ def bin_edges(examples: DataFrame, column: str) -> list[float]:
     """
     starts = set()
     for target in (0, 1):
-        buckets = log_buckets(examples.where(F.col(TARGET) == target), column)
+        buckets = log_buckets(tallied.where(F.col(TARGET) == target), column, weight=WEIGHT)
         starts.update(_quantile_starts(buckets, _TREE_BINS // 2))
     return [-math.inf, *sorted(starts or {0.0}), math.inf]
 

@@ -13,9 +13,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clippulse.models.classifiers import CANDIDATES, Candidate, Trainer, with_probability
-from clippulse.models.examples import INPUTS, TARGET, require_both_classes
-from clippulse.models.pooling import WEIGHT
+from clippulse.models.classifiers import CANDIDATES, Candidate, Trainer, tally_for, with_probability
+from clippulse.models.examples import INPUTS, TARGET, WEIGHT, require_both_classes, weight_of
 from clippulse.support.literals import literal_frame
 from clippulse.support.scratch import cached
 from clippulse.support.threads import side_by_side
@@ -54,12 +53,14 @@ def compare(
     train: DataFrame, test: DataFrame, candidates: Sequence[Candidate] = CANDIDATES
 ) -> list[Trial]:
     """Fit the candidates on ``train`` and measure them on ``test``, which may be the same rows."""
-    require_both_classes(train)
-    trainer = Trainer(train, candidates)
+    tallied = tally_for(train, candidates)
+    require_both_classes(tallied)
+    trainer = Trainer(tallied, candidates)
+    tested = tallied if test is train else tally_for(test, candidates)
 
     def fit_and_rate(candidate: Candidate) -> tuple[Candidate, PipelineModel, float]:
         model = trainer.fit(candidate)
-        return candidate, model, area_under_pr(model, test, candidate.inputs)
+        return candidate, model, area_under_pr(model, tested, candidate.inputs)
 
     rated = side_by_side(train.sparkSession, fit_and_rate, candidates)
     with cached(test.drop("video_id")) as rows:
@@ -86,7 +87,7 @@ def area_under_pr(
         metricName="areaUnderPR",
         numBins=0,
     )
-    distinct = examples.groupBy(*inputs, TARGET).agg(F.count("*").alias(WEIGHT))
+    distinct = examples.groupBy(*inputs, TARGET).agg(F.sum(weight_of(examples)).alias(WEIGHT))
     return min(evaluator.evaluate(with_probability(model, distinct)), 1.0)
 
 
@@ -140,9 +141,9 @@ def latency_by_batch_size(
     Models are fitted on all examples. A batch is a share of them, held in the cache so that reading
     is not timed, and the fastest of ``repeats`` runs counts.
     """
-    require_both_classes(examples)
-    spark = examples.sparkSession
-    models = side_by_side(spark, Trainer(examples, candidates).fit, candidates)
+    spark, tallied = examples.sparkSession, tally_for(examples, candidates)
+    require_both_classes(tallied)
+    models = side_by_side(spark, Trainer(tallied, candidates).fit, candidates)
     timings = []
     for share in shares:
         with cached(examples.drop("video_id").sample(fraction=share, seed=0)) as batch:

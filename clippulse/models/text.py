@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.models.classifiers import fit_and_predict, for_scoring
 from clippulse.models.examples import TARGET, class_counts, split_holdout, with_target
 from clippulse.operators.joins import join_salted
-from clippulse.operators.ranking import top_rows
+from clippulse.operators.running import running_sums
 from clippulse.settings import DEFAULTS
 from clippulse.support.scratch import cached, materialize
 
@@ -33,15 +33,20 @@ _NEUTRAL_TEXTS = 3
 
 
 def held_out_text_scores(
-    posts: DataFrame, features: DataFrame, language: str = DEFAULTS.language
+    posts: DataFrame,
+    features: DataFrame,
+    language: str = DEFAULTS.language,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Learn from three quarters of the videos, and give the rest a ``probability`` of label 1.
 
-    Nothing but the label comes from ``features``.
+    Nothing but the label comes from ``features``. The model knows the ``vocabulary_size`` most
+    telling words, which are broadcast.
     """
     with cached(words_by_text(posts, language)) as texts:
         videos = labelled_videos(texts, features)
-        vocabulary = pick_words(texts, split_holdout(videos)[0])
+        words = pick_words(texts, split_holdout(videos)[0])
+        vocabulary = F.broadcast(words.orderBy(_most_telling_first()).limit(vocabulary_size))
         examples = materialize(with_tone(videos, texts, vocabulary))
     scored = fit_and_predict(_fit, *split_holdout(examples))
     return scored.select("video_id", "texts", "label", "probability")
@@ -50,9 +55,11 @@ def held_out_text_scores(
 def telling_words(
     posts: DataFrame, features: DataFrame, language: str = DEFAULTS.language
 ) -> DataFrame:
-    """The words that set the top tenth apart, among all labelled videos; see ``pick_words``."""
+    """All words that set the top tenth apart, each with its ``position``; see ``pick_words``."""
     with cached(words_by_text(posts, language)) as texts:
-        return materialize(pick_words(texts, labelled_videos(texts, features)))
+        words = materialize(pick_words(texts, labelled_videos(texts, features)))
+    counted = running_sums(words.withColumn("one", F.lit(1)), ["one"], _most_telling_first())
+    return counted.select(F.col("running_one").cast("int").alias("position"), *words.columns)
 
 
 def words_by_text(posts: DataFrame, language: str = DEFAULTS.language) -> DataFrame:
@@ -68,8 +75,8 @@ def labelled_videos(texts: DataFrame, features: DataFrame) -> DataFrame:
     return with_target(materialize(counts.join(features.select("video_id", "label"), "video_id")))
 
 
-def pick_words(texts: DataFrame, videos: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """``position, word, weight, evidence`` for the words that best tell the videos' labels apart.
+def pick_words(texts: DataFrame, videos: DataFrame) -> DataFrame:
+    """``word, weight, evidence`` for the words that tell the videos' labels apart.
 
     Each video has one vote per word, of which it casts the share of its texts that use the word. So
     the pet words of one huge video count for little. ``weight`` is the log of how much likelier the
@@ -81,7 +88,7 @@ def pick_words(texts: DataFrame, videos: DataFrame, size: int = VOCABULARY_SIZE)
     evidence = (for_top - votes * base_rate) / F.sqrt(votes * base_rate * (1 - base_rate))
     # One more vote, split by the base rate, keeps the weight of a one-sided word finite.
     weight = F.log((for_top / base_rate + 1) / ((votes - for_top) / (1 - base_rate) + 1))
-    words = (
+    return (
         join_salted(texts, videos, ["video_id"])
         .withColumn("word", F.explode("words"))
         .groupBy("word")
@@ -89,14 +96,12 @@ def pick_words(texts: DataFrame, videos: DataFrame, size: int = VOCABULARY_SIZE)
         .select("word", weight.alias("weight"), evidence.alias("evidence"))
         .where(F.abs("evidence") >= _LEAST_EVIDENCE)
     )
-    return top_rows(words, [F.abs("evidence").desc(), "word"], size)
 
 
 def with_tone(videos: DataFrame, texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the model's two inputs, ``tone`` and ``volume``."""
     uses = texts.select("video_id", F.explode("words").alias("word"))
-    # The vocabulary has at most ``VOCABULARY_SIZE`` rows.
-    weighted = uses.join(F.broadcast(vocabulary), "word")
+    weighted = uses.join(vocabulary, "word")
     totals = weighted.groupBy("video_id").agg(F.sum("weight").alias("weights"))
     inputs = {
         "tone": F.zeroifnull("weights") / (F.col("texts") + _NEUTRAL_TEXTS),
@@ -105,6 +110,10 @@ def with_tone(videos: DataFrame, texts: DataFrame, vocabulary: DataFrame) -> Dat
     return videos.join(totals, "video_id", "left").withColumns(inputs).drop("weights")
 
 
+def _most_telling_first() -> Column:
+    return F.struct(-F.abs("evidence"), "word")
+
+
 def _fit(examples: DataFrame) -> PipelineModel:
     inputs = VectorAssembler(inputCols=["tone", "volume"], outputCol="features")
     classifier = LogisticRegression(labelCol=TARGET, regParam=0.001, maxIter=50)

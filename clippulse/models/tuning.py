@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from clippulse.functions.hashing import fold_of
-from clippulse.models.classifiers import FOREST, Candidate, Trainer
+from clippulse.models.classifiers import FOREST, Candidate, Trainer, tally_for
 from clippulse.models.examples import class_counts
 from clippulse.models.selection import area_under_pr
 from clippulse.support.threads import side_by_side
@@ -56,11 +56,11 @@ def _score_fold(
     examples: DataFrame, fold: int, depths: Sequence[int], forest: Candidate
 ) -> list[FoldScore]:
     in_fold = fold_of(folds=FOLDS) == fold
-    test = examples.where(in_fold)
+    test = tally_for(examples.where(in_fold), [forest])
     videos, positives = class_counts(test)
     if not positives:
         return [FoldScore(depth, fold, videos, positives, None) for depth in depths]
-    trainer = Trainer(examples.where(~in_fold), [forest])
+    trainer = Trainer(tally_for(examples.where(~in_fold), [forest]), [forest])
 
     def score(depth: int) -> FoldScore:
         model = trainer.fit(forest.with_params(maxDepth=depth))

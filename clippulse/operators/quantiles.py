@@ -69,18 +69,21 @@ def label_top(
     return rows.withColumn(label, at_or_above(column, cut)), cut
 
 
-def log_buckets(rows: DataFrame, column: str, origin: float = 0) -> list[Bucket]:
+def log_buckets(
+    rows: DataFrame, column: str, origin: float = 0, weight: str | None = None
+) -> list[Bucket]:
     """A summary of a column in ascending order, whose length does not grow with the rows.
 
     Each bucket spans 0.2% of its distance from ``origin``. Unlike a quantile sketch, the summary
-    does not depend on the order or partitioning of the rows.
+    does not depend on the order or partitioning of the rows. Each counts ``weight`` times, or once.
     """
     offset = (F.col("value") - F.lit(origin)).cast("double")
+    times = F.col(weight) if weight else F.lit(1)
     buckets = (
-        rows.select(without_nan(column).alias("value"))
+        rows.select(without_nan(column).alias("value"), times.alias("times"))
         .dropna()
         .groupBy(F.sign(offset), F.floor(F.ln(F.abs(offset)) * _LOG_RESOLUTION))
-        .agg(F.struct(F.min("value"), F.max("value"), F.count("*")).alias("bucket"))
+        .agg(F.struct(F.min("value"), F.max("value"), F.sum("times")).alias("bucket"))
     )
     return sorted(Bucket(*row.bucket) for row in buckets.select("bucket").collect())
 

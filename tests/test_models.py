@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
@@ -15,9 +16,10 @@ from clippulse import schemas
 from clippulse.functions.hashing import fold_of, is_held_out
 from clippulse.jobs import training
 from clippulse.models.classifiers import BOOSTED, FOREST, LOGISTIC, fit, with_probability
-from clippulse.models.examples import INPUTS, TARGET, SingleClass, as_examples
+from clippulse.models.examples import INPUTS, TARGET, SingleClass, as_examples, split_holdout
 from clippulse.models.forecast import forecast_examples
 from clippulse.models.logistic import fit_summary
+from clippulse.models.selection import area_under_pr
 from clippulse.models.text import held_out_text_scores, telling_words
 from clippulse.models.tuning import FoldScore, best_depth
 from clippulse.sources.archive import load
@@ -63,6 +65,25 @@ def test_pooling_gives_the_model_that_all_rows_would(features):
     assert np.allclose(pooled.coefficients, plain.coefficients, atol=1e-3)
 
 
+@pytest.mark.parametrize(
+    "candidate",
+    [FOREST.with_params(numTrees=40, maxDepth=6), BOOSTED.with_params(maxIter=8, maxDepth=4)],
+    ids=["forest", "boosted"],
+)
+def test_pooled_trees_rank_held_out_videos_as_well_as_plain_ones(spark, candidate):
+    videos = spark.range(0, 12_000, 1, 2).selectExpr(
+        "string(id) AS video_id",
+        "bigint(exp(4 + randn(1))) AS engagement_24h",
+        "bigint(exp(2 + randn(2))) AS uniq_authors_est",
+    )
+    label = "int(ln(1 + engagement_24h) + ln(1 + uniq_authors_est) / 2 + randn(3) / 2 > 6.5)"
+    train, held_out = split_holdout(as_examples(videos.withColumn("label", F.expr(label))))
+    inputs = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
+    plain = Pipeline(stages=[inputs, candidate.estimator(labelCol=TARGET, **candidate.params)])
+    areas = [area_under_pr(model, held_out) for model in (fit(train, candidate), plain.fit(train))]
+    assert areas[0] > max(areas[1] - 0.02, 0.7)
+
+
 def test_held_out_labels_affect_no_probability_and_areas_are_exact(warehouse, features):
     def outcome(table):
         warehouse.features.overwrite(table)
