@@ -7,9 +7,11 @@ from datetime import timedelta
 from clippulse import refresh as cycles
 from clippulse.cli.command import Run, command, moment, option, show
 from clippulse.jobs import bronze, gold, landing, predictions, samples, silver, summaries, training
+from clippulse.jobs.retention import fold_old_windows
 from clippulse.models.classifiers import CANDIDATES
 from clippulse.models.selection import on_feature_sets, trial_results
 from clippulse.sources.landing import read_lines, read_records
+from clippulse.streaming.posts import closed_until
 from clippulse.warehouse import MAIN_TABLES
 
 
@@ -27,9 +29,12 @@ def land(run: Run) -> None:
 
 @command(option("table", choices=MAIN_TABLES), option("files", help="Parquet data set"))
 def adopt(run: Run) -> None:
-    """Create a table from existing files, which stay where they are and are only ever read."""
-    stored = run.warehouse.spark.read.parquet(run.options.files, mergeSchema=True)
-    run.warehouse.table(run.options.table).start_from(run.options.files, stored.schema)
+    """Create a table as a copy of existing files."""
+    table = run.warehouse.table(run.options.table)
+    if table.exists():
+        raise FileExistsError(f"{table.path} exists already")
+    rows = run.warehouse.spark.read.parquet(run.options.files, mergeSchema=True)
+    table.append(rows.drop("write"), if_version=0)
 
 
 @command()
@@ -40,6 +45,13 @@ def check_landing(run: Run) -> None:
     show("Fields", landing.discover_fields(run.warehouse, lines).orderBy("field_name", "kind"))
 
 
+@command(option("output", help="new folder for the values, as Parquet"))
+def load_values(run: Run) -> None:
+    """Load every value of the sound landing files, also of fields that posts do not have."""
+    lines = read_lines(run.warehouse.spark, run.warehouse.landing)
+    landing.load_values(run.warehouse, lines).write.parquet(run.options.output)
+
+
 @command()
 def ingest(run: Run) -> None:
     """Sample the landing folder and append its new posts to bronze."""
@@ -70,7 +82,8 @@ def compact(run: Run) -> None:
     """Rewrite bronze with one row per post, and the other growing tables in fewer files."""
     bronze.compact(run.warehouse.bronze)
     for table in (run.warehouse.silver, run.warehouse.predictions):
-        table.consolidate()
+        if len(writes := table.writes()) > 1:
+            table.overwrite(table.read(), if_version=writes[-1])
 
 
 @command(
@@ -82,6 +95,23 @@ def backfill(run: Run) -> None:
     silver.backfill(run.warehouse, run.settings, run.options.since, run.options.until)
 
 
+@command(
+    option("since", type=moment, help="end of the first window to recount"),
+    option("until", type=moment, help="windows that end from then on stay"),
+)
+def repair(run: Run) -> None:
+    """Replace a span of closed windows by a recount from bronze, beside the running stream."""
+    until = closed_until(run.warehouse, run.options.until, run.settings)
+    silver.repair_span(run.warehouse, run.options.since, until, run.settings)
+
+
+@command(option("--keep-days", type=int, help="days of windows to keep (default: the look-back)"))
+def fold(run: Run) -> None:
+    """Fold silver's old windows into daily totals per video."""
+    days = run.settings.lookback_days if run.options.keep_days is None else run.options.keep_days
+    fold_old_windows(run.warehouse, run.day, days)
+
+
 @command(option("--authors-from", choices=gold.AUTHOR_SOURCES, default="auto"))
 def features(run: Run) -> None:
     """Rebuild the labelled features of all videos."""

@@ -19,8 +19,8 @@ from clippulse.functions.clock import utc_now
 from clippulse.models.examples import SingleClass
 from clippulse.session import get_session
 from clippulse.settings import Settings
-from clippulse.sources.snapshot import NoDataYet
-from clippulse.sources.table import ConcurrentWrite
+from clippulse.sources.landing import BadFile
+from clippulse.sources.table import ConcurrentWrite, NoDataYet
 from clippulse.warehouse import FOLDERS, Warehouse
 
 COMMANDS = [
@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(get_session(), options.root, **folders)
     try:
         options.execute(Run(warehouse, settings, options.now, options))
-    except (NoDataYet, SingleClass, ConcurrentWrite, FileExistsError) as error:
+    except (NoDataYet, SingleClass, ConcurrentWrite, FileExistsError, BadFile) as error:
         print(f"clippulse: {error}", file=sys.stderr)
         return 1
     return 0

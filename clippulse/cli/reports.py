@@ -21,7 +21,7 @@ from clippulse.reports import audits, labels, model_history, scoring, standouts,
 from clippulse.reports import dashboard as views
 from clippulse.sources.samples import export_head
 from clippulse.streaming.posts import late_posts
-from clippulse.streaming.scores import MODEL_SCORES, RUNNING_SCORES, video_table
+from clippulse.streaming.scores import MODEL_SCORES, RUNNING_SCORES
 from clippulse.streaming.summaries import heavy_videos, standing_sample
 
 _OUTPUT = option("--output", metavar="FOLDER", help="write all rows to a new Parquet folder")
@@ -101,8 +101,8 @@ REPORTS = {
     "late-posts": lambda run: late_posts(run.warehouse),
     "standing-sample": lambda run: standing_sample(run.warehouse),
     "heavy-videos": lambda run: heavy_videos(run.warehouse),
-    "running-scores": lambda run: video_table(run.warehouse, RUNNING_SCORES).read(),
-    "model-scores": lambda run: video_table(run.warehouse, MODEL_SCORES).read(),
+    "running-scores": lambda run: run.read(RUNNING_SCORES),
+    "model-scores": lambda run: run.read(MODEL_SCORES),
     # Other values of the settings
     "delays": lambda run: what_if.losses_by_delay(
         run.warehouse.landed_posts(), language=run.settings.language

@@ -8,11 +8,12 @@ from clippulse import schemas
 from clippulse.cli.command import Run, command, duration, option, show
 from clippulse.functions.clock import day_of
 from clippulse.jobs.training import MODEL_RESULTS, SERVING_LOGISTIC, load_model
-from clippulse.refresh import PAUSE, live_cycles
+from clippulse.refresh import PERIOD, live_cycles
 from clippulse.reports.dashboard import headline
 from clippulse.sources.landing import stream_posts
 from clippulse.streaming import bronze, posts, scores, summaries
-from clippulse.streaming.alerts import start_breakout_alerts
+from clippulse.streaming.alerts import BREAKOUT_ALERTS, start_breakout_alerts
+from clippulse.streaming.following import follow
 
 
 def _post_ids(run: Run) -> DataFrame:
@@ -20,12 +21,13 @@ def _post_ids(run: Run) -> DataFrame:
     return stream_posts(spark, folder, ("post_id", "video_id"), run.settings.max_batch_bytes)
 
 
-def _windows(run: Run) -> DataFrame:
-    return run.warehouse.silver.follow(schemas.SILVER)
+def _windows(run: Run, job: str) -> DataFrame:
+    return follow(run.warehouse.silver, schemas.SILVER, run.warehouse.checkpoint(job))
 
 
 def _model_results(run: Run) -> DataFrame:
-    return run.warehouse.table(MODEL_RESULTS).follow(schemas.MODEL_RESULT)
+    checkpoint = run.warehouse.checkpoint(summaries.MODEL_FRONT)
+    return follow(run.warehouse.table(MODEL_RESULTS), schemas.MODEL_RESULT, checkpoint)
 
 
 STREAMS = {
@@ -46,13 +48,16 @@ STREAMS = {
         run.warehouse, _model_results(run), run.settings
     ),
     "running-scores": lambda run: scores.start_running_scores(
-        run.warehouse, _windows(run), run.settings
+        run.warehouse, _windows(run, scores.RUNNING_SCORES), run.settings
     ),
     "model-scores": lambda run: scores.start_model_scores(
-        run.warehouse, _windows(run), load_model(run.warehouse, SERVING_LOGISTIC)[1], run.settings
+        run.warehouse,
+        _windows(run, scores.MODEL_SCORES),
+        load_model(run.warehouse, SERVING_LOGISTIC)[1],
+        run.settings,
     ),
     "breakout-alerts": lambda run: start_breakout_alerts(
-        run.warehouse, _windows(run), run.settings
+        run.warehouse, _windows(run, BREAKOUT_ALERTS), run.settings
     ),
 }
 
@@ -67,10 +72,10 @@ def stream(run: Run) -> None:
         job.wait()
 
 
-@command(option("--pause", type=duration, default=PAUSE, help="time between two cycles"))
+@command(option("--period", type=duration, default=PERIOD, help="time from one cycle to the next"))
 def live(run: Run) -> None:
     """Run the silver stream and the batch loop until stopped, showing the headline each cycle."""
-    for report in live_cycles(run.warehouse, run.settings, pause=run.options.pause):
+    for report in live_cycles(run.warehouse, run.settings, period=run.options.period):
         print(report)
         if report.videos_scored:
             show("Headline", headline(run.warehouse, day_of(report.run_time), run.settings))

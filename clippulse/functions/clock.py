@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
-# A timestamp holds about 292,000 years either way; this leaves room to add windows and delays.
-_GREATEST_MILLIS = 9 * 10**15
+# About 142,000 years. A timestamp holds twice that, which leaves room for the clock of the streams.
+_GREATEST_MILLIS = 45 * 10**14
 
 
 def event_time(millis: str = "ts") -> Column:
-    """Epoch milliseconds as a timestamp truncated to seconds; null if no timestamp can hold it."""
+    """Epoch milliseconds as a timestamp truncated to seconds; null if it is far out of range."""
     in_range = F.col(millis).between(-_GREATEST_MILLIS, _GREATEST_MILLIS)
     whole_seconds = F.call_function("div", F.col(millis), F.lit(1000))
     return F.when(in_range, F.timestamp_seconds(whole_seconds))

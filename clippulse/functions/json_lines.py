@@ -2,34 +2,67 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Turns off what Spark's parser accepts by default but JSON does not allow.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Marks what this module adds to a line. It is drawn anew in every run, so no line can imitate it.
+_SEAL = f"seal{uuid.uuid4().hex[:16]}"
+
+# All that lies before the next number outside any string, and that number if it is a whole value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+
 
-def with_object(lines: DataFrame, line: Column, object_type: str, name: str) -> DataFrame:
-    """Add ``line`` parsed as ``object_type``, or null unless it is exactly one valid object.
+def with_object(
+    lines: DataFrame, line: Column, fields: Sequence[str] | None, name: str
+) -> DataFrame:
+    """Add ``line`` parsed, with all values as text, or null unless it is exactly one valid object.
 
-    The parser stops after the first value, so the line is wrapped in a document that parses to its
-    end only if nothing precedes or follows the object.
+    The result is a struct of ``fields``, or without them a map of all. The parser stops after the
+    first value, so the line is put in an array, which must come out as it between two seals.
     """
-    document = F.concat(F.lit('{"_items":['), line, F.lit(',null],"_whole":true}'))
+    object_type = "map<string, string>"
+    if fields is not None:
+        object_type = f"struct<{', '.join(f'`{field}`: string' for field in (*fields, _SEAL))}>"
+    seal = f'{{"{_SEAL}":""}}'
     parsed = F.from_json(
-        document,
-        f"_items array<{object_type}>, _whole boolean, _fault string",
-        {**STRICT, "columnNameOfCorruptRecord": "_fault"},
+        F.concat(F.lit(f'{{"_items":[{seal},'), line, F.lit(f",{seal}]}}")),
+        f"_items array<{object_type}>, {_SEAL} string",
+        {**STRICT, "columnNameOfCorruptRecord": _SEAL},
     )
-    valid = F.isnull("_fault") & F.col("_whole") & (F.size("_items") == 2)
+    sealed = F.isnotnull(F.get("_items", 0)[_SEAL]) & F.isnotnull(F.get("_items", 2)[_SEAL])
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
     unpacked = lines.select("*", F.inline(F.array(parsed)))
-    return unpacked.select(*lines.columns, F.when(valid, F.col("_items")[0]).alias(name))
+    record = F.when(F.isnull(_SEAL) & sealed, F.get("_items", 1))
+    return unpacked.select(*lines.columns, record.alias(name))
+
+
+def quote_numbers(line: Column) -> Column:
+    """Turn every number into a sealed string; validity is unaffected.
+
+    The parser would print ``1.50`` as ``1.5`` and cut long fractions, so distinct ids could merge.
+    """
+    return F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+
+
+def written_text(value: Column) -> Column:
+    """A value from a line with quoted numbers: a string's content, or else its JSON text."""
+    unquoted = F.regexp_replace(value, f'^{_SEAL}(.*)|"{_SEAL}([^"]*)"', "$1$2")
+    return F.when(value.contains(_SEAL), unquoted).otherwise(value)
 
 
-def whole_number(variant: str) -> Column:
-    """The value of a variant column if it was written as a 64-bit integer, else null."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", F.to_json(variant).try_cast("bigint"))
+def written_integer(value: Column) -> Column:
+    """A value from a line with quoted numbers if it was written as a 64-bit integer, else null."""
+    digits = F.substr(value, F.lit(len(_SEAL) + 1))
+    return F.when(value.startswith(_SEAL), digits.try_cast("bigint"))
 
 
 def tag_strings(line: Column) -> Column:

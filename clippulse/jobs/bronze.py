@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 
 from clippulse.functions.clock import days_stored, utc_date
 from clippulse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_per_key, join_salted
-from clippulse.operators.membership import drop_seen
+from clippulse.operators.membership import drop_seen_from_batch
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import read_posts
 from clippulse.sources.samples import SampleStore
-from clippulse.sources.table import StreamBatch, Table
-from clippulse.support.scratch import cached, materialize
+from clippulse.sources.table import ConcurrentWrite, StreamBatch, Table, Write
+from clippulse.support.scratch import materialize, spilled
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,12 @@ log = logging.getLogger(__name__)
 # Which copy of a post survives compaction: the earliest, and among those the least.
 _KEEP_ORDER = ("ingest_date", "ts", "video_id", "author_id", "text", "lang", "source")
 
+# The mark that names the sample of the last run.
+_SAMPLE = "sample"
+
+# How often a run that others overtake is tried in all.
+_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -50,33 +57,55 @@ def ingest_posts(
 ) -> IngestReport:
     """Store a sample of the posts, and append those that bronze has not seen recently.
 
-    The append is all or nothing, so a run that fails can simply be started again. Of two runs that
-    overlap, the second to finish fails and so cannot store the same posts again.
+    The append is all or nothing and the sample shows only after it, so a run that fails can simply
+    be started again. A run that another one overtakes ends as if it had started afterwards.
     """
-    bronze = warehouse.bronze
-    version = bronze.version()
-    with cached(posts):
-        incoming = stamp(posts, day, settings.source)
+    store, marks = sample_store(warehouse, settings), {}
+    # The last run may have stopped between its append and the publishing of its sample.
+    if earlier := warehouse.bronze.mark(_SAMPLE):
+        store.publish(earlier)
+    with spilled(posts) as parsed:
+        incoming = stamp(parsed, day, settings.source)
         if settings.sample_size:
-            _store_sample(warehouse, incoming, settings)
-        if bronze.exists():
-            history = recent_posts(bronze.read(), day, settings.lookback_days)
-            incoming = drop_seen(incoming, history, "post_id")
-        staged = bronze.stage(incoming, cluster=False)
-        appended = bronze.append(staged, batch=batch, if_version=version)
-        report = IngestReport(posts.count(), appended.row_count)
+            drawn = sample_per_key(incoming, store.key, settings.sample_size, settings.seed)
+            marks[_SAMPLE] = store.stage(drawn.drop("slot"), ["ingest_date"])
+        appended = append_unseen(warehouse.bronze, incoming, day, settings, batch, marks)
+        if marks:
+            store.publish(marks[_SAMPLE])
+        report = IngestReport(parsed.count(), appended.row_count)
     log.info("bronze: appended %d of %d landed rows", report.rows_appended, report.rows_read)
     return report
 
 
-def _store_sample(warehouse: Warehouse, incoming: DataFrame, settings: Settings) -> None:
-    drawn = sample_per_key(incoming, settings.sample_key, settings.sample_size, settings.seed)
-    sample_store(warehouse, settings).append(drawn.drop("slot"), ["ingest_date"])
+def append_unseen(
+    bronze: Table,
+    incoming: DataFrame,
+    day: date,
+    settings: Settings = DEFAULTS,
+    batch: StreamBatch | None = None,
+    marks: Mapping[str, str] | None = None,
+) -> Write:
+    """Append the stamped rows whose ids bronze has not seen recently. They are read several times.
+
+    If another job writes to bronze meanwhile, the rows are compared with bronze anew.
+    """
+    for _ in range(_ATTEMPTS):
+        version, unseen = bronze.version(), incoming
+        if bronze.exists():
+            history = recent_posts(bronze.read(), day, settings.lookback_days)
+            unseen = drop_seen_from_batch(incoming, history, "post_id")
+        staged = bronze.stage(unseen, cluster=False)
+        try:
+            return bronze.append(staged, batch=batch, marks=marks, if_version=version)
+        except ConcurrentWrite:
+            log.warning("bronze: another job wrote first")
+    raise ConcurrentWrite(bronze.path)
 
 
 def sample_store(warehouse: Warehouse, settings: Settings = DEFAULTS) -> SampleStore:
     """Where ingest runs keep their samples, in the bronze schema."""
-    return SampleStore(warehouse.spark, warehouse.samples, settings.sample_key)
+    key, buckets = settings.sample_key, settings.sample_buckets
+    return SampleStore(warehouse.spark, warehouse.samples, key, buckets)
 
 
 def stamp(posts: DataFrame, day: date, source: str = DEFAULTS.source) -> DataFrame:
@@ -93,14 +122,13 @@ def recent_posts(bronze: DataFrame, day: date, days: int = DEFAULTS.lookback_day
 def compact(bronze: Table) -> int:
     """Rewrite bronze with one row per post id, and return the number of rows removed.
 
-    Rows without an id all stay. Readers see the old table until the new one is complete, and
-    whatever is ingested meanwhile is kept as it is.
+    Rows without an id all stay. Readers see the old table until the new one is complete. Stop the
+    ingest first: if it appends meanwhile, this job is refused.
     """
-    before = bronze.snapshot()
-    stored = before.read()
+    version, stored = bronze.version(), bronze.read()
     posts = first_per_key(stored.where("post_id IS NOT NULL"), ["post_id"], _KEEP_ORDER)
     kept = posts.unionByName(stored.where("post_id IS NULL"))
-    removed = before.row_count - bronze.rewrite(before, kept).row_count
+    removed = stored.count() - bronze.overwrite(kept, if_version=version).row_count
     log.info("bronze: compaction removed %d rows", removed)
     return removed
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clippulse.functions.clock import epoch_micros
 from clippulse.functions.measures import at_or_above
+from clippulse.jobs.retention import all_time_windows
 from clippulse.operators.features import (
     features_from_silver,
     join_authors,
@@ -55,9 +56,9 @@ def rebuild_features(
     ``authors_from`` says where ``uniq_authors_est`` comes from. ``"bronze"`` estimates a video's
     distinct authors over all its posts. ``"silver"`` takes the peak of its windows, which saves the
     scan of bronze. ``"auto"`` uses silver only if it has a column named ``uniq_authors_est``, else
-    bronze, and leaves the column null if there is no bronze.
+    bronze, and leaves the column null if there is no bronze. Folded windows count as before.
     """
-    silver = warehouse.silver.read()
+    silver = all_time_windows(warehouse)
     if until is not None:
         silver = silver.where(F.col("time_window.end") <= F.lit(until))
     with cached(_features(silver, warehouse.bronze, authors_from)) as features:
@@ -78,7 +79,7 @@ def merge_new_windows(
 
     The snapshot records how far it reaches in the commit that changes it, so a rerun adds nothing
     twice. ``covers_until`` is needed only for a snapshot that has no such record yet. Older dates
-    of silver are not read, so changes to them, as by a backfill, need ``rebuild_features``.
+    of silver are not read, so a backfill, or a fold of unmerged windows, needs a rebuild.
     """
     table = warehouse.features
     version = table.version()
@@ -97,11 +98,16 @@ def merge_new_windows(
 
 def store_daily_labels(
     warehouse: Warehouse, landed: DataFrame, settings: Settings = DEFAULTS
-) -> Table:
+) -> None:
     """Label each video per day of the ``landed`` posts, and replace those days of the history."""
-    history = warehouse.table(DAILY_FEATURES, ["event_date"])
+    history = warehouse.dated_table(DAILY_FEATURES, "event_date")
     history.replace_dates(label_days(landed, settings))
-    return history
+
+
+def daily_labels(warehouse: Warehouse) -> DataFrame:
+    """The stored history of posts, authors and labels by day."""
+    history = warehouse.dated_table(DAILY_FEATURES, "event_date").read()
+    return history.select("event_date", *history.drop("event_date").columns)
 
 
 def _features(silver: DataFrame, bronze: Table, authors_from: str) -> DataFrame:

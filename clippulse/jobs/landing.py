@@ -9,12 +9,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.operators.line_checks import check_lines, take_inventory
+from clippulse.operators.joins import fits_broadcast, join_per_key
+from clippulse.operators.line_checks import check_lines, first_faults, record_values, take_inventory
 from clippulse.operators.sampling import sample_fixed
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import write_records
 from clippulse.sources.table import Table
+from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,11 +86,24 @@ def line_statuses(warehouse: Warehouse) -> DataFrame:
 def discover_fields(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """List the fields of the sound files; ``rejected_files`` gets the others' first bad lines."""
     inventory = take_inventory(lines)
-    table = warehouse.table("rejected_files")
-    rejected = table.overwrite(inventory.rejected).row_count
-    log.info("landing: %d files were rejected; see %s", rejected, table.path)
+    _report_rejected(warehouse, inventory.rejected)
     return inventory.fields
 
 
+def load_values(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """All ``record_values`` of the sound files; ``rejected_files`` gets the others' faults."""
+    rejected = materialize(first_faults(lines))
+    _report_rejected(warehouse, rejected)
+    files = rejected.select("file_id")
+    files = F.broadcast(files) if fits_broadcast(files, "file_id") else files
+    return record_values(join_per_key(lines, files, ["file_id"], "left_anti"))
+
+
+def _report_rejected(warehouse: Warehouse, rejected: DataFrame) -> None:
+    table = warehouse.table("rejected_files")
+    count = table.overwrite(rejected).row_count
+    log.info("landing: %d files were rejected; see %s", count, table.published_folder())
+
+
 def _checked_lines(warehouse: Warehouse) -> Table:
-    return warehouse.table("checked_lines", ["status"])
+    return warehouse.table("checked_lines", "status string")

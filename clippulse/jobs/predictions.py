@@ -8,18 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clippulse import schemas
 from clippulse.functions.measures import engagement_score, without_nan
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.snapshot import Snapshot
+from clippulse.sources.table import Table, Write
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def append_scores(
-    warehouse: Warehouse, run_time: datetime, settings: Settings = DEFAULTS
-) -> Snapshot:
+def append_scores(warehouse: Warehouse, run_time: datetime, settings: Settings = DEFAULTS) -> Write:
     """Score every video by formula, log all of the scores or none, and return what was logged."""
     scores = warehouse.features.read().select(
         "video_id",
@@ -31,10 +29,9 @@ def append_scores(
     return appended
 
 
-def current_scores(warehouse: Warehouse) -> KeyedTable:
-    """The serving table. A load touches nearly every video, so each is folded in at once."""
-    newest = [F.desc("event_time"), F.desc_nulls_last("score")]
-    return KeyedTable(warehouse.table("current_scores"), "video_id", newest, max_writes=1)
+def current_scores(warehouse: Warehouse) -> Table:
+    """The serving table, with one row per video."""
+    return warehouse.table("current_scores")
 
 
 def load_current_scores(warehouse: Warehouse, log_rows: DataFrame) -> None:
@@ -42,7 +39,10 @@ def load_current_scores(warehouse: Warehouse, log_rows: DataFrame) -> None:
 
     Loads may come in any order and more than once: an older row never replaces a newer one.
     """
+    table = current_scores(warehouse)
+    version, stored = table.version(), table.read_or_empty(schemas.PREDICTION)
+    both = stored.unionByName(log_rows.where("video_id IS NOT NULL").select(*stored.columns))
     newest = F.max(F.struct("event_time", without_nan("score").alias("score"))).alias("newest")
-    per_video = log_rows.where("video_id IS NOT NULL").groupBy("video_id").agg(newest)
-    changes = per_video.select("video_id", "newest.score", "newest.event_time")
-    current_scores(warehouse).upsert(changes)
+    per_video = both.groupBy("video_id").agg(newest)
+    current = per_video.select("video_id", "newest.score", "newest.event_time")
+    table.overwrite(current, if_version=version)

@@ -19,6 +19,6 @@ def store_sample(posts: DataFrame, folder: str, settings: Settings = DEFAULTS) -
     drawn = sample_per_key(posts, key, settings.sample_size, settings.seed)
     columns = (key, "slot", "key_rows", *posts.drop(key).columns)
     sample = with_group_size(drawn, posts, key, "key_rows").select(*columns)
-    store = SampleStore(posts.sparkSession, folder, key)
+    store = SampleStore(posts.sparkSession, folder, key, settings.sample_buckets)
     store.append(sample)
     return store.read(sample.schema)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clippulse.functions.clock import day_of, midnight
+from clippulse.jobs.retention import folded_before
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.joins import join_salted
 from clippulse.operators.windows import ending_from, flatten_window, sliding_metrics
 from clippulse.settings import DEFAULTS, Settings
+from clippulse.sources.dated_table import DatedTable
 from clippulse.sources.table import Table
 from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse, window_date
@@ -38,41 +41,58 @@ def backfill(
 ) -> UpsertReport:
     """Recompute windows from bronze, late posts included, and upsert them into silver.
 
-    ``since`` and ``until`` limit the repair to the windows that end between them. Beside a running
-    silver stream, ``until`` must lie behind its watermark, or it will append those windows again.
+    ``since`` and ``until`` limit the repair to the windows that end between them. Stop the silver
+    stream first, and keep ``until`` behind its watermark if it is to go on afterwards.
     """
-    posts = first_copies(warehouse.bronze.read(), "ingest_date", settings.language)
-    if since:
-        posts = posts.where(F.col("event_time") >= F.lit(since - settings.window_size))
-    windows = sliding_metrics(posts, settings.window_size, settings.window_slide)
-    if since:
-        windows = ending_from(windows, since)
+    windows = _recount(warehouse, settings, _unfolded(warehouse, since))
     if until:
         windows = windows.where(F.col("time_window.end") <= F.lit(until))
-    fresh = windows.withColumnRenamed("authors", "uniq_users_est")
-    report = upsert_windows(warehouse.silver, fresh)
+    report = upsert_windows(warehouse.silver, windows)
     log.info("silver: replaced %d rows, inserted %d", report.rows_replaced, report.rows_inserted)
     return report
 
 
-def upsert_windows(silver: Table, windows: DataFrame) -> UpsertReport:
+def repair_span(
+    warehouse: Warehouse, since: datetime, until: datetime, settings: Settings = DEFAULTS
+) -> None:
+    """Replace all windows that end from ``since`` and before ``until`` by a recount from bronze.
+
+    Rows that no post backs go. The silver stream may keep running, provided that it has closed
+    these windows; if it appends to one of the span's dates meanwhile, this job is refused.
+    """
+    silver, since = warehouse.silver, _unfolded(warehouse, since)
+    if since >= until:
+        return
+    first, last = day_of(since), day_of(until - timedelta(microseconds=1))
+    days = [first + timedelta(days=step) for step in range((last - first).days + 1)]
+    end = F.col("time_window.end")
+    inside = (end >= F.lit(since)) & (end < F.lit(until))
+
+    version, stored = silver.version(), silver.read()
+    kept = stored.where(F.col("window_date").isin(days) & ~inside)
+    fresh = _recount(warehouse, settings, since, until).where(inside)
+    repaired = kept.unionByName(fresh, allowMissingColumns=True)
+    silver.replace_dates(repaired, [day.isoformat() for day in days], if_version=version)
+    log.info("silver: recounted the windows that end from %s and before %s", since, until)
+
+
+def upsert_windows(silver: DatedTable, windows: DataFrame) -> UpsertReport:
     """Let each row replace all stored rows of its window and video, null matching null.
 
     Only the dates that ``windows`` touches are rewritten, and they change together or not at all.
-    Windows that the stream appends meanwhile stay.
     """
-    before = silver.snapshot()
-    if not before.exists:
-        return UpsertReport(0, silver.append(windows, if_version=0).row_count)
+    version = silver.version()
+    if not silver.exists():
+        return UpsertReport(0, silver.append(windows, if_version=version).row_count)
     with cached(windows) as fresh:
         # As day numbers, because a wrong clock can give a date that Python cannot hold.
         days, fresh_rows = fresh.agg(F.collect_set(F.unix_date(window_date())), F.count("*")).head()
-        stored = before.read().where(F.unix_date("window_date").isin(days))
+        stored = silver.read().where(F.unix_date("window_date").isin(days))
         with cached(_outdated_keys(stored, fresh)) as outdated:
             matched, replaced = outdated.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
             kept = join_salted(_with_key(stored), outdated, _KEY, "left_anti")
             merged = kept.select(*stored.columns).unionByName(fresh, allowMissingColumns=True)
-            silver.replace_dates(merged, before)
+            silver.replace_dates(merged, if_version=version)
     return UpsertReport(replaced, fresh_rows - matched)
 
 
@@ -81,6 +101,28 @@ def stored_windows(silver: Table) -> DataFrame:
     return flatten_window(silver.read().drop("window_date"))
 
 
+def _unfolded(warehouse: Warehouse, since: datetime | None) -> datetime | None:
+    """``since``, moved past the dates that have been folded into daily totals."""
+    folded = folded_before(warehouse)
+    return max(filter(None, (since, folded and midnight(folded))), default=None)
+
+
+def _recount(
+    warehouse: Warehouse, settings: Settings, since: datetime | None, until: datetime | None = None
+) -> DataFrame:
+    """Bronze's windows that end from ``since``. Only those that end by ``until`` are complete."""
+    bronze = warehouse.bronze.read()
+    arrival = "landed_at" if "landed_at" in bronze.columns else "ingest_date"
+    posts = first_copies(bronze, arrival, settings.language)
+    if since:
+        posts = posts.where(F.col("event_time") >= F.lit(since - settings.window_size))
+    if until:
+        posts = posts.where(F.col("event_time") < F.lit(until))
+    windows = sliding_metrics(posts, settings.window_size, settings.window_slide)
+    windows = ending_from(windows, since) if since else windows
+    return windows.withColumnRenamed("authors", "uniq_users_est")
+
+
 def _outdated_keys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The keys that both sides have, with their ``count`` of stored rows."""
     stored_keys = flatten_window(stored).select(*_KEY, F.lit(False).alias("is_fresh"))

@@ -12,6 +12,7 @@ from clippulse.jobs.bronze import recent_posts
 from clippulse.operators.bloom import BloomFilter, build_daily_filters, probe_daily_filters
 from clippulse.operators.sketches import daily_sketches, rolling_distinct
 from clippulse.settings import DEFAULTS, Settings
+from clippulse.sources.dated_table import DatedTable
 from clippulse.sources.table import Table
 from clippulse.warehouse import Warehouse
 
@@ -24,8 +25,8 @@ def store_filter(table: Table, bloom: BloomFilter) -> BloomFilter:
 
 def load_filter(table: Table) -> BloomFilter:
     """The filter that ``store_filter`` stored."""
-    stored = table.snapshot()
-    return BloomFilter(stored.read(), stored.manifest.marks["size"])
+    blocks, marks = table.read_with_marks()
+    return BloomFilter(blocks, marks["size"])
 
 
 def screen_posts(
@@ -56,7 +57,8 @@ def expire_daily_filters(warehouse: Warehouse, before: date) -> None:
     """Drop the filters of the dates before ``before``."""
     filters = _daily_filters(warehouse)
     expired = filters.read().where(F.col("ingest_date") < F.lit(before))
-    filters.drop_dates(expired.agg(F.collect_set("ingest_date")).first()[0])
+    [days] = expired.agg(F.collect_set(F.col("ingest_date").cast("string"))).first()
+    filters.replace_dates(expired.limit(0), days)
 
 
 def locate_posts(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
@@ -84,9 +86,9 @@ def _bronze_of(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     return bronze.where(F.col("ingest_date").isin(list(days))) if days else bronze
 
 
-def _daily_filters(warehouse: Warehouse) -> Table:
-    return warehouse.table("daily_post_filters", ["ingest_date"])
+def _daily_filters(warehouse: Warehouse) -> DatedTable:
+    return warehouse.dated_table("daily_post_filters", "ingest_date")
 
 
-def _author_sketches(warehouse: Warehouse) -> Table:
-    return warehouse.table("author_sketches", ["ingest_date"])
+def _author_sketches(warehouse: Warehouse) -> DatedTable:
+    return warehouse.dated_table("author_sketches", "ingest_date")

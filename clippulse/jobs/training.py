@@ -18,7 +18,6 @@ from clippulse.models.examples import as_examples, require_both_classes, split_h
 from clippulse.models.logistic import CONVERGED
 from clippulse.models.selection import Trial, compare, trial_results
 from clippulse.models.tuning import DEPTHS, best_depth, score_depths
-from clippulse.sources.table import StreamBatch
 from clippulse.support.literals import literal_frame
 from clippulse.warehouse import Warehouse
 
@@ -71,7 +70,7 @@ def record_trials(warehouse: Warehouse, trials: Sequence[Trial]) -> None:
         log.info(message, name, " and ".join(inputs), trial.aucpr, trial.latency_ms, standing)
         rows.append((result_id, run_id, name, trial.aucpr, trial.latency_ms, len(inputs)))
     results = literal_frame(warehouse.spark, rows, schemas.MODEL_RESULT)
-    warehouse.table(MODEL_RESULTS).append(results, batch=StreamBatch("training", run_id))
+    warehouse.table(MODEL_RESULTS).append(results)
 
 
 def promote_best(warehouse: Warehouse, candidates: Sequence[Candidate] = CANDIDATES) -> str:

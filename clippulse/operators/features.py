@@ -7,7 +7,7 @@ true post counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.measures import estimate_distinct
@@ -16,18 +16,21 @@ from clippulse.functions.measures import estimate_distinct
 def window_totals(silver: DataFrame, peak_authors: bool = False) -> DataFrame:
     """Per video ``engagement_24h`` and ``last_window_end``, from a table or a stream of windows.
 
-    ``peak_authors`` adds ``uniq_authors_est``, the greatest estimate of any one window. Silver may
-    call that estimate ``uniq_authors_est`` or ``uniq_users_est``.
+    ``peak_authors`` adds ``uniq_authors_est``, the greatest estimate of any one window.
     """
     totals = [F.sum("post_count").alias("engagement_24h")]
     if peak_authors:
-        names = [name for name in ("uniq_authors_est", "uniq_users_est") if name in silver.columns]
-        estimate = F.coalesce(*names, F.lit(None).cast("bigint"))
-        totals.append(F.max(estimate).alias("uniq_authors_est"))
+        totals.append(F.max(author_estimate(silver)).alias("uniq_authors_est"))
     totals.append(F.max("time_window.end").alias("last_window_end"))
     return silver.groupBy("video_id").agg(*totals)
 
 
+def author_estimate(silver: DataFrame) -> Column:
+    """A window's distinct authors, which silver may call by either of two names, or lack."""
+    names = [name for name in ("uniq_authors_est", "uniq_users_est") if name in silver.columns]
+    return F.coalesce(*names, F.lit(None).cast("bigint"))
+
+
 def features_from_silver(silver: DataFrame) -> DataFrame:
     """Features without bronze. As with bronze, posts about no video get no author estimate."""
     authors = F.when(F.isnotnull("video_id"), F.col("uniq_authors_est"))

@@ -17,6 +17,7 @@ from clippulse.functions.json_lines import (
     with_object,
 )
 from clippulse.operators.joins import join_per_key
+from clippulse.operators.json_values import leaf_values
 from clippulse.operators.ranking import first_per_key
 from clippulse.schemas import POST_FIELDS, POST_TEXT_FIELDS
 from clippulse.support.scratch import materialize
@@ -40,8 +41,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``blank``, ``malformed`` (not exactly one JSON object),
     ``wrong_type``, ``no_post_id``, ``no_ts`` and ``ok``. Unknown fields are no fault.
     """
-    tagged_names = ", ".join(f"` {name}`: string" for name in POST_FIELDS)
-    parsed = with_object(lines, tag_strings(F.col("line")), f"struct<{tagged_names}>", "record")
+    tagged_names = [f" {name}" for name in POST_FIELDS]
+    parsed = with_object(lines, tag_strings(F.col("line")), tagged_names, "record")
     sent = {name: F.col("record")[f" {name}"] for name in POST_FIELDS}
     typed = {name: tagged_string(sent[name]) for name in POST_TEXT_FIELDS}
     typed["ts"] = tagged_integer(sent["ts"])
@@ -77,10 +78,23 @@ def take_inventory(lines: DataFrame) -> FeedInventory:
     return FeedInventory(fields, rejected)
 
 
+def first_faults(lines: DataFrame) -> DataFrame:
+    """``file_id, line_no, line`` of each file's first line that is neither blank nor one object."""
+    parsed = with_object(lines.where(~_is_blank()), F.col("line"), None, "record")
+    faults = parsed.where("record IS NULL").select("file_id", "line_no", "line")
+    return first_per_key(faults, ["file_id"], ["line_no"])
+
+
+def record_values(lines: DataFrame) -> DataFrame:
+    """``file_id, post_id, path, value`` for all values of sound lines; see ``leaf_values``."""
+    records = lines.where(~_is_blank()).select("file_id", F.inline(F.array(leaf_values("line"))))
+    return records.select("file_id", "post_id", F.inline("leaves"))
+
+
 def _tallies(lines: DataFrame) -> DataFrame:
     """Per file: how often, and from which line, each kind of field and each ``bad_line`` occurs."""
     filled = lines.where(~_is_blank())
-    parsed = with_object(filled, tag_strings(F.col("line")), "map<string, string>", "record")
+    parsed = with_object(filled, tag_strings(F.col("line")), None, "record")
     fields = parsed.select(
         "file_id",
         "line_no",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.operators.joins import join_salted
+from clippulse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_salted
 
 
 def drop_seen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
@@ -16,6 +16,21 @@ def drop_seen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return join_salted(rows, _distinct_keys(history, key), [key], "left_anti")
 
 
+def drop_seen_from_batch(
+    batch: DataFrame, history: DataFrame, key: str, max_broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Like ``drop_seen``, for a stored or cached batch that may be far smaller than the history.
+
+    If its keys measure at most ``max_broadcast_bytes``, they pick the seen ones out of the scan of
+    the history, and these, being no more, are broadcast back. Only the matches are shuffled.
+    """
+    keyed = batch.where(F.isnotnull(key))
+    if not fits_broadcast(keyed, key, max_broadcast_bytes):
+        return drop_seen(keyed, history, key).unionByName(batch.where(F.isnull(key)))
+    seen = history.select(key).join(F.broadcast(keyed.select(key)), key, "left_semi").distinct()
+    return batch.join(F.broadcast(seen), key, "left_anti").select(*batch.columns)
+
+
 def with_presence(rows: DataFrame, known: DataFrame, key: str, name: str = "present") -> DataFrame:
     """Add whether each row's key is in ``known``; false, never null, for a null key."""
     found = _distinct_keys(known, key).withColumn(name, F.lit(True))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.jobs.bronze import compact, ingest, rebuild
 from clippulse.plans.inputs import DELIVERY_CUTS, replay_lines, replay_posts, restore, run_replay
 from clippulse.plans.sql_parts import DELIVERY, LINE_POSTS
 from clippulse.sources.archive import AS_OF, load
+from clippulse.sources.table import Table, Write
 from clippulse.streaming.bronze import ingest_new_files, start_bronze
+from clippulse.support.threads import side_by_side
 from clippulse.warehouse import Warehouse
 
 _APPEND_UNSEEN = """
@@ -21,7 +27,7 @@ FROM incoming ANTI JOIN (FROM bronze_posts WHERE ingest_date >= DATE '2025-03-13
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after a batch ingest of the landing lines, which drops posts seen in the last week."""
-    warehouse = restore(spark, data_dir, "bronze")
+    warehouse = restore(spark, data_dir, changing=["bronze"])
     load(spark, data_dir, "landing_lines").select("line").write.text(warehouse.landing)
     ingest(warehouse, AS_OF.date())
     return warehouse.bronze.read()
@@ -48,10 +54,58 @@ QUALIFY post_id IS NULL OR delivery = min(delivery) OVER (PARTITION BY post_id)
 """
 
 
+class _HeldTable(Table):
+    """Another handle on a table, whose writer calls ``hold`` between staging and publishing."""
+
+    def __init__(self, table: Table, hold: Callable[[], object]) -> None:
+        super().__init__(table.spark, table.path, table.partitions.toDDL())
+        self._hold = hold
+
+    def stage(self, rows: DataFrame, cluster: bool = True) -> Write:
+        staged = super().stage(rows, cluster)
+        self._hold()
+        return staged
+
+
+def ingest_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after two ingests that overlap in the worst way, and share nothing but storage.
+
+    The second starts, on more files, when the first has read bronze. The first publishes when the
+    second has read bronze too, so the second has to notice and compare its posts again.
+    """
+    first_staged, second_staged, first_done = Event(), Event(), Event()
+
+    def run(may_start: Event | None, staged: Event, may_publish: Event, done: Event) -> None:
+        own = Warehouse(spark, shared.root, landing=shared.landing)
+        own.bronze = _HeldTable(own.bronze, lambda: (staged.set(), may_publish.wait()))
+        try:
+            if may_start:
+                may_start.wait()
+            replay.deliver()
+            ingest(own, AS_OF.date())
+        finally:
+            staged.set()
+            done.set()
+
+    with replay_posts(spark, data_dir, DELIVERY_CUTS[-1:]) as replay:
+        shared = restore(spark, data_dir, changing=["bronze"], landing=replay.folder)
+        first = partial(run, None, first_staged, second_staged, first_done)
+        second = partial(run, first_staged, second_staged, first_done, Event())
+        side_by_side(spark, lambda start: start(), [first, second])
+    return shared.bronze.read()
+
+
+INGEST_OVERLAP_SQL = f"""
+WITH early AS (FROM posts WHERE landed_at < TIMESTAMPTZ '2025-03-16 00:00:00+00'),
+incoming AS (FROM early UNION ALL FROM posts ANTI JOIN early USING (post_id))
+{_APPEND_UNSEEN}
+"""
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the landing lines were streamed into it, with a stop and restart midway."""
     replay = replay_lines(spark, data_dir, DELIVERY_CUTS[:1])
-    warehouse = restore(spark, data_dir, "bronze", landing=replay.folder)
+    warehouse = restore(spark, data_dir, changing=["bronze"], landing=replay.folder)
     run_replay(replay, lambda: start_bronze(warehouse, day=AS_OF.date()), runs=(1, 1))
     return warehouse.bronze.read()
 
@@ -67,7 +121,7 @@ WITH incoming AS (
 
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after it was rewritten with one row per post."""
-    bronze = restore(spark, data_dir, "bronze").bronze
+    bronze = restore(spark, data_dir, changing=["bronze"]).bronze
     compact(bronze)
     return bronze.read()
 

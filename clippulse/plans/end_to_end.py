@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from itertools import islice
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,18 @@ from pyspark.sql import functions as F
 from clippulse.operators.joins import join_per_key
 from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, restore
 from clippulse.plans.sql_parts import WINDOWS
-from clippulse.refresh import live_cycles, refresh, run_all
+from clippulse.refresh import RefreshReport, live_cycles, refresh, run_all
 from clippulse.reports.dashboard import headline
-from clippulse.settings import DEFAULTS
 from clippulse.sources.archive import AS_OF
 from clippulse.streaming.runtime import StreamJob
 from clippulse.support.literals import literal_frame
+from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 DAILY_REFRESHES = tuple(AS_OF - timedelta(days=days) for days in (2, 1, 0))
 
+_FEED_POLL_SECONDS = 0.1
+
 
 def landing_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage once on an empty warehouse, and list each video's features and score."""
@@ -43,8 +46,8 @@ def daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = restore(spark, data_dir, "silver", landing=replay.folder)
         for moment in DAILY_REFRESHES:
             replay.deliver()
-            refresh(warehouse, moment, replace(DEFAULTS, sample_size=0))
-            snapshot = warehouse.features.read()
+            refresh(warehouse, moment)
+            snapshot = materialize(warehouse.features.read())
             snapshots.append(snapshot.select(F.lit(moment).alias("event_time"), "*"))
     features = reduce(DataFrame.unionByName, snapshots).drop("label")
     return join_per_key(features, warehouse.predictions.read(), ["event_time", "video_id"])
@@ -68,26 +71,36 @@ USING (event_time, video_id)
 def live_refresh_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the endless loop until the archive is used up, and list what each cycle did.
 
-    The silver stream runs throughout. Each cycle finds one more delivery, ingests it, rebuilds the
-    features, retrains and scores, and then the dashboard reads its headline. The archive's clock
-    stands in for the pause between cycles.
+    The silver stream runs throughout. A cycle ingests what is new, rebuilds the features, retrains
+    and scores, and then the dashboard reads its headline. The next delivery lands as soon as a
+    cycle has ingested, so the stream takes it while that cycle reads silver and trains.
     """
     moments = (DELIVERY_CUTS[-1], AS_OF)
     replay = replay_posts(spark, data_dir, moments[:-1])
-    warehouse = Warehouse.scratch(spark, landing=replay.folder)
+    warehouse, ended = Warehouse.scratch(spark, landing=replay.folder), Event()
 
-    def land_more(stream: StreamJob) -> None:
-        replay.deliver()
-        stream.catch_up()
-
-    clock = iter(moments).__next__
-    cycles = live_cycles(warehouse, pause=timedelta(0), clock=clock, before_cycle=land_more)
-    rows = []
-    with replay, closing(cycles):
-        for report in islice(cycles, len(moments)):
-            seen = headline(warehouse, report.run_time.date()).first()
-            work = (report.rows_appended, report.videos_scored, ",".join(report.front))
-            rows.append((report.run_time, *work, seen.engagement_cut, seen.recent_videos))
+    def feed() -> None:
+        for ingests in range(1, replay.count):
+            while warehouse.bronze.version() < ingests:
+                if ended.wait(_FEED_POLL_SECONDS):
+                    return
+            replay.deliver()
+
+    def describe(report: RefreshReport) -> tuple:
+        seen = headline(warehouse, report.run_time.date()).first()
+        work = (report.rows_appended, report.videos_scored, ",".join(report.front))
+        return report.run_time, *work, seen.engagement_cut, seen.recent_videos
+
+    replay.deliver()
+    # Unlike an endless run this one has a last cycle, which has to see all that has landed.
+    cycles = live_cycles(warehouse, clock=iter(moments).__next__, before_cycle=StreamJob.catch_up)
+    with replay, closing(cycles), ThreadPoolExecutor(1) as background:
+        feeding = background.submit(feed)
+        try:
+            rows = [describe(report) for report in islice(cycles, len(moments))]
+        finally:
+            ended.set()
+        feeding.result()
     schema = (
         "event_time timestamp, rows_appended bigint, videos_scored bigint, models_on_front string, "
         "engagement_cut bigint, recent_videos bigint"

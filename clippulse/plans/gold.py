@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.functions.clock import midnight
-from clippulse.jobs.gold import merge_new_windows, rebuild_features, store_daily_labels
+from clippulse.jobs.gold import (
+    daily_labels,
+    merge_new_windows,
+    rebuild_features,
+    store_daily_labels,
+)
 from clippulse.plans.inputs import restore
 from clippulse.plans.sql_parts import FIRST_COPIES, WINDOWS
 from clippulse.reports.labels import label_movements, label_videos
@@ -69,7 +74,7 @@ FROM window_metrics GROUP BY video_id
 
 def features_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after the windows that closed since were merged in and labels set anew."""
-    warehouse = restore(spark, data_dir, "silver", "features")
+    warehouse = restore(spark, data_dir, "silver", changing=["features"])
     merge_new_windows(warehouse, covers_until=SNAPSHOT_REACH)
     return warehouse.features.read()
 
@@ -88,7 +93,9 @@ SELECT *, (engagement_24h >= quantile_disc(engagement_24h, 0.9) OVER ())::INT AS
 
 def daily_top_tenth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table, by date, of each video's posts and authors and its label for that day."""
-    return store_daily_labels(Warehouse.scratch(spark), load(spark, data_dir, "posts")).read()
+    warehouse = Warehouse.scratch(spark)
+    store_daily_labels(warehouse, load(spark, data_dir, "posts"))
+    return daily_labels(warehouse)
 
 
 DAILY_TOP_TENTH_LABELS_SQL = f"""

@@ -8,9 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from clippulse.functions.clock import midnight
-from clippulse.sources.archive import TABLES, load, table_path
+from clippulse.sources.archive import load, table_path
 from clippulse.sources.replay import Replay
 from clippulse.streaming.runtime import StreamJob
+from clippulse.support.conf import task_count
 from clippulse.warehouse import Warehouse
 
 # The moments at which a replay of the archive is cut into three deliveries.
@@ -25,12 +26,18 @@ _ARCHIVED = {
 }
 
 
-def restore(spark: SparkSession, data_dir: str, *tables: str, **folders: str) -> Warehouse:
-    """A scratch warehouse whose named tables start as the archive has them. No row is copied."""
-    warehouse = Warehouse.scratch(spark, **folders)
-    for table in tables:
-        archived = _ARCHIVED[table]
-        warehouse.table(table).start_from(table_path(data_dir, archived), TABLES[archived])
+def restore(
+    spark: SparkSession, data_dir: str, *reading: str, changing: Sequence[str] = (), **folders: str
+) -> Warehouse:
+    """A scratch warehouse whose named tables start as the archive has them.
+
+    Those that a plan is only ``reading`` stay where they are, and those it is ``changing`` are
+    copied.
+    """
+    archived = {table: table_path(data_dir, _ARCHIVED[table]) for table in reading}
+    warehouse = Warehouse.scratch(spark, **archived, **folders)
+    for table in changing:
+        warehouse.table(table).append(load(spark, data_dir, _ARCHIVED[table]))
     return warehouse
 
 
@@ -51,6 +58,15 @@ def replay_lines(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] =
     )
 
 
+def lay_out_files(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse with the archived lines as landing files, each under ``file_id=<id>``."""
+    warehouse = Warehouse.scratch(spark)
+    lines = load(spark, data_dir, "landing_lines").repartition(task_count(spark), "file_id")
+    ordered = lines.sortWithinPartitions("file_id", "line_no").select("file_id", "line")
+    ordered.write.partitionBy("file_id").text(warehouse.landing)
+    return warehouse
+
+
 def run_replay(replay: Replay, start: Callable[[], StreamJob], runs: Sequence[int] = ()) -> None:
     """Feed a job one delivery per batch, and discard the replay afterwards.
 

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clippulse.jobs.landing import discover_fields, land_posts, line_statuses, quarantine
+from clippulse.jobs.landing import (
+    discover_fields,
+    land_posts,
+    line_statuses,
+    load_values,
+    quarantine,
+)
+from clippulse.plans.inputs import lay_out_files
 from clippulse.plans.sql_parts import LINE_RECORDS
 from clippulse.sources.archive import load
-from clippulse.sources.landing import read_posts
+from clippulse.sources.landing import read_lines, read_posts
 from clippulse.warehouse import Warehouse
 
 
@@ -23,7 +31,8 @@ LAND_FETCHED_POSTS_SQL = "SELECT post_id, video_id, author_id, text, lang, ts FR
 
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that the feed sends. Unsound files are set aside."""
-    return discover_fields(Warehouse.scratch(spark), load(spark, data_dir, "landing_lines"))
+    warehouse = lay_out_files(spark, data_dir)
+    return discover_fields(warehouse, read_lines(spark, warehouse.landing))
 
 
 LANDING_SCHEMA_DISCOVERY_SQL = f"""
@@ -41,6 +50,35 @@ FROM fields GROUP BY ALL
 """
 
 
+def landing_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the sound landing files, by its path, read without any declared schema."""
+    warehouse = lay_out_files(spark, data_dir)
+    values = load_values(warehouse, read_lines(spark, warehouse.landing))
+    file_id = F.regexp_extract("file_id", r"file_id=(-?\d+)/[^/]+$", 1)
+    return values.withColumn("file_id", file_id.cast("bigint"))
+
+
+# DuckDB prints fractions anew, so this holds only where they are written in their shortest form.
+LANDING_STRICT_LOAD_SQL = f"""
+WITH RECURSIVE filled AS (SELECT * FROM ({LINE_RECORDS}) WHERE trim(line, ' ' || chr(9)) != ''),
+nodes (file_id, line_no, path, node) AS (
+    SELECT file_id, line_no, NULL::VARCHAR, record::JSON FROM filled
+    WHERE file_id NOT IN (SELECT file_id FROM filled WHERE record IS NULL)
+    UNION ALL
+    SELECT file_id, line_no, concat_ws('.', path, name), json_extract(node, '/' || name)
+    FROM (SELECT *, unnest(if(json_type(node) = 'ARRAY',
+                              range(json_array_length(node)::BIGINT)::VARCHAR[],
+                              list_distinct(json_keys(node)))) AS name FROM nodes)),
+leaves AS (
+    SELECT *, node ->> '$' AS value FROM nodes
+    WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL'))
+SELECT file_id,
+       max(value) FILTER (path = 'post_id') OVER (PARTITION BY file_id, line_no) AS post_id,
+       path, value
+FROM leaves
+"""
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid posts, quarantine the faulty lines, and list every line's status."""
     warehouse = Warehouse.scratch(spark)

@@ -20,7 +20,7 @@ from clippulse.models.text import held_out_text_scores, telling_words
 from clippulse.plans.inputs import restore, run_replay
 from clippulse.sources.archive import AS_OF, load
 from clippulse.sources.replay import Replay
-from clippulse.streaming.scores import MODEL_SCORES, start_model_scores, video_table
+from clippulse.streaming.scores import MODEL_SCORES, start_model_scores
 
 # The days that are forecast. The model learns from the days before them.
 FORECAST_FROM, FORECAST_UNTIL = date(2025, 3, 15), date(2025, 3, 18)
@@ -57,7 +57,7 @@ def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the best classifier, and append its scores for all videos to the prediction log."""
-    warehouse = restore(spark, data_dir, "features", "predictions")
+    warehouse = restore(spark, data_dir, "features", changing=["predictions"])
     training.promote_best(warehouse)
     return training.append_model_scores(warehouse, AS_OF)
 
@@ -69,7 +69,7 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = training.load_model(warehouse, training.SERVING_LOGISTIC)
     replay = Replay.in_any_order(load(spark, data_dir, "window_metrics"))
     run_replay(replay, lambda: start_model_scores(warehouse, replay.stream(), model), runs=(2, 1))
-    return video_table(warehouse, MODEL_SCORES).read()
+    return warehouse.table(MODEL_SCORES).read()
 
 
 def next_day_top_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ _CURVES = f"""
 
 def predictions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log after a run appended the formula score of every video."""
-    warehouse = restore(spark, data_dir, "features", "predictions")
+    warehouse = restore(spark, data_dir, "features", changing=["predictions"])
     append_scores(warehouse, AS_OF)
     return warehouse.predictions.read()
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clippulse.jobs.silver import backfill, stored_windows
+from clippulse.functions.clock import midnight, utc_date
+from clippulse.jobs.retention import both_tiers, fold_old_windows
+from clippulse.jobs.silver import backfill, repair_span, stored_windows
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.windows import flatten_window, sliding_metrics
 from clippulse.plans.inputs import DELIVERY_CUTS, replay_posts, restore, run_replay
@@ -15,10 +20,13 @@ from clippulse.plans.sql_parts import (
     SLIDING_METRICS,
     WINDOWS,
 )
-from clippulse.sources.archive import load
-from clippulse.streaming.posts import start_silver
+from clippulse.settings import DEFAULTS
+from clippulse.sources.archive import AS_OF, load
+from clippulse.streaming.posts import closed_until, start_silver
 from clippulse.warehouse import Warehouse
 
+REPAIRED_SPAN = (midnight(date(2025, 3, 8)), midnight(date(2025, 3, 15)))
+
 _CLOSED_WINDOWS = f"""
 FROM ({SLIDING_METRICS})
 WHERE epoch(window_end) <= (
@@ -66,7 +74,7 @@ WINDOW_METRICS_EXACT_SQL = f"WITH counted AS ({FIRST_COPIES}) {SLIDING_METRICS}"
 
 def silver_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the windows recomputed from bronze were upserted into it."""
-    warehouse = restore(spark, data_dir, "bronze", "silver")
+    warehouse = restore(spark, data_dir, "bronze", changing=["silver"])
     backfill(warehouse)
     return stored_windows(warehouse.silver)
 
@@ -80,3 +88,61 @@ FROM ({WINDOWS}) AS stored ANTI JOIN fresh
 UNION ALL
 FROM fresh
 """
+
+
+def silver_backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a week of it was recounted from bronze while the stream took a new delivery."""
+    since, until = REPAIRED_SPAN
+    stamps = {"ingest_date": utc_date("landed_at"), "source": F.lit(DEFAULTS.source)}
+    with replay_posts(spark, data_dir, DELIVERY_CUTS) as replay:
+        warehouse = Warehouse.scratch(spark, landing=replay.folder)
+        warehouse.bronze.append(load(spark, data_dir, "posts").withColumns(stamps))
+        with start_silver(warehouse) as stream:
+            for _ in DELIVERY_CUTS:
+                replay.deliver()
+                stream.catch_up()
+            closed = closed_until(warehouse, until)
+            replay.deliver()
+            repair_span(warehouse, since, closed)
+            stream.catch_up()
+    return stored_windows(warehouse.silver)
+
+
+_REPAIRED = """coalesce(
+    window_end >= TIMESTAMP '2025-03-08' AND window_end < TIMESTAMP '2025-03-15'
+    AND epoch(window_end) <= (
+        SELECT max(ts // 1000) - 600 FROM posts
+        WHERE post_id IS NOT NULL AND lang = 'en'
+          AND landed_at < TIMESTAMPTZ '2025-03-16 00:00:00+00'), false)"""
+
+# With exact author counts in place of the stream's estimates.
+PARTLY_RECOUNTED_WINDOWS_SQL = f"""
+FROM ({CLOSED_WINDOWS_WITHOUT_LATE_POSTS_SQL}) WHERE NOT {_REPAIRED}
+UNION ALL
+FROM ({WINDOW_METRICS_EXACT_SQL}) WHERE {_REPAIRED}
+"""
+
+
+def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's windows and the daily totals, after old windows were folded on two days."""
+    warehouse = restore(spark, data_dir, changing=["silver"])
+    for days_ago in (3, 0):
+        fold_old_windows(warehouse, AS_OF.date() - timedelta(days=days_ago))
+    windows, totals = both_tiers(warehouse)
+    kept = flatten_window(windows).withColumnRenamed("window_date", "end_date")
+    tiers = kept.withColumn("tier", F.lit("window")).unionByName(
+        totals.withColumn("tier", F.lit("daily")), allowMissingColumns=True
+    )
+    return tiers.select(
+        "tier", "video_id", "end_date", "window_start", "window_end", "post_count", "uniq_users_est"
+    )
+
+
+SILVER_RETENTION_SQL = f"""
+SELECT 'window' AS tier, video_id, window_end::DATE AS end_date, window_start, window_end,
+       post_count, uniq_users_est
+FROM ({WINDOWS}) WHERE (window_end < TIMESTAMP '2025-03-13') IS NOT TRUE
+UNION ALL
+SELECT 'daily', video_id, window_end::DATE, NULL, NULL, sum(post_count)::BIGINT, max(uniq_users_est)
+FROM ({WINDOWS}) WHERE window_end < TIMESTAMP '2025-03-13' GROUP BY 2, 3
+"""

@@ -88,7 +88,7 @@ def stream_running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_any_order(load(spark, data_dir, "window_metrics"))
     warehouse = Warehouse.scratch(spark)
     run_replay(replay, lambda: scores.start_running_scores(warehouse, replay.stream()), runs=(2, 1))
-    return scores.video_table(warehouse, scores.RUNNING_SCORES).read()
+    return warehouse.table(scores.RUNNING_SCORES).read()
 
 
 STREAM_RUNNING_SCORES_SQL = f"""

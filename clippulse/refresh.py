@@ -23,7 +23,7 @@ from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PAUSE = timedelta(seconds=30)
+PERIOD = timedelta(seconds=30)
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,11 @@ def live_cycles(
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     candidates: Sequence[Candidate] = CANDIDATES,
-    pause: timedelta = PAUSE,
+    period: timedelta = PERIOD,
     clock: Callable[[], datetime] = utc_now,
     before_cycle: Callable[[StreamJob], None] = StreamJob.check,
 ) -> Iterator[RefreshReport]:
-    """Keep the silver stream running, and refresh without end with a pause between cycles.
+    """Keep the silver stream running, and refresh every ``period`` or as often as cycles allow.
 
     A cycle ingests only the files that are new. A report is yielded after each, and closing the
     iterator stops the stream. Every table changes in one step, so the dashboard may read any time.
@@ -93,9 +93,10 @@ def live_cycles(
     settings = replace(settings, new_files_only=True, once=False)
     with start_silver(warehouse, settings) as stream:
         while True:
+            due = time.monotonic() + period.total_seconds()
             before_cycle(stream)
             yield refresh(warehouse, clock(), settings, candidates)
-            time.sleep(pause.total_seconds())
+            time.sleep(max(due - time.monotonic(), 0))
 
 
 def _serve(

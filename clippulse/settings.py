@@ -21,6 +21,7 @@ class Settings:
     new_files_only: bool = _setting(False, "ingest only the files that no earlier such run read")
     sample_key: str = _setting("video_id", "column whose values are sampled separately")
     sample_size: int = _setting(50, "rows sampled per value of the sample key; 0 for none")
+    sample_buckets: int = _setting(16, "subfolders of a sample; fixed once samples are stored")
     seed: int = _setting(42, "seed of the samples")
     watermark_delay: timedelta = _setting(timedelta(minutes=10), "how late a post may arrive")
     keep_late: bool = _setting(False, "store the posts that the silver stream drops as late")
@@ -41,6 +42,8 @@ class Settings:
             raise ValueError("window_size, window_slide and watermark_delay must be whole seconds")
         if self.watermark_delay < timedelta(0) or min(self.lookback_days, self.sample_size) < 0:
             raise ValueError("watermark_delay, lookback_days and sample_size must not be negative")
+        if self.sample_buckets < 1:
+            raise ValueError("sample_buckets must be positive")
         if not 0 < self.quantile <= 1 or not 0 < self.rank_error < 1:
             raise ValueError("quantile and rank_error must lie between 0 and 1")
 

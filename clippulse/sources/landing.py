@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clippulse.functions import json_lines
+from clippulse.functions.json_lines import (
+    STRICT,
+    quote_numbers,
+    with_object,
+    written_integer,
+    written_text,
+)
+from clippulse.operators.line_checks import first_faults, record_values
 from clippulse.schemas import POST_FIELDS
 from clippulse.support.folder import Folder
 from clippulse.support.scratch import materialize
@@ -25,17 +32,27 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS split_start")
 
 
+class BadFile(ValueError):
+    """A file that is read strictly has a line that is neither blank nor exactly one JSON object."""
+
+
 def write_records(records: DataFrame, folder: str, mode: str = "error") -> None:
     """Write rows as UTF-8 JSON lines, one object per row with every column named."""
     records.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read JSON lines with an inferred schema. Blank lines are skipped; bad JSON is an error."""
-    reader = spark.read.options(**json_lines.STRICT, recursiveFileLookup=True)
+    """Read JSON lines with an inferred schema. Blank lines are skipped; see ``BadFile``."""
+    _sound_lines(spark, folder)
+    reader = spark.read.options(**STRICT, recursiveFileLookup=True)
     return reader.json(folder, mode="FAILFAST")
 
 
+def read_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_records``, with a row per value as it was written; see ``record_values``."""
+    return record_values(_sound_lines(spark, folder))
+
+
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files that are there now with the declared post schema; see ``parse_posts``."""
     return parse_posts(_filled(spark.read.options(**_TEXT_OPTIONS).text(folder)))
@@ -81,12 +98,9 @@ def parse_posts(lines: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFr
     that holds an array into several rows.
     """
     others = [name for name in lines.columns if name != "value"]
-    types = ", ".join(f"{name}: {'variant' if name == 'ts' else 'string'}" for name in fields)
-    parsed = json_lines.with_object(lines, F.col("value"), f"struct<{types}>", "_post")
-    values = [
-        json_lines.whole_number("_post.ts").alias("ts") if name == "ts" else f"_post.{name}"
-        for name in fields
-    ]
+    parsed = with_object(lines, quote_numbers(F.col("value")), fields, "_post")
+    readers = {name: written_text for name in fields} | {"ts": written_integer}
+    values = [readers[name](F.col("_post")[name]).alias(name) for name in fields]
     return parsed.select(*values, *others)
 
 
@@ -109,6 +123,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _sound_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = read_lines(spark, folder)
+    if fault := first_faults(lines).orderBy("file_id").first():
+        raise BadFile(f"line {fault.line_no} of {fault.file_id} is malformed")
+    return lines
+
+
 def _filled(lines: DataFrame) -> DataFrame:
     """The lines that are more than white space. The first test spares most of them the second."""
     return lines.where(F.col("value").startswith("{") | F.col("value").rlike(r"\S"))

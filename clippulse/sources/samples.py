@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clippulse.settings import DEFAULTS
 from clippulse.sources.landing import JSON_WRITE_OPTIONS
+from clippulse.support.folder import Folder
 
 _BUCKET = "key_bucket"
 _FETCHED_ROWS = 1000
@@ -27,13 +30,27 @@ class SampleStore:
     spark: SparkSession
     folder: str
     key: str
-    buckets: int = 16
+    buckets: int = DEFAULTS.sample_buckets
 
     def append(self, sample: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows, under further folders for ``partition_by``."""
+        """Add rows, all or none, under further folders for ``partition_by``."""
+        self.publish(self.stage(sample, partition_by))
+
+    def stage(self, sample: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write rows where no reader sees them yet, and return the name to ``publish`` them by."""
+        name = f"r{uuid.uuid4().hex}"
         bucketed = sample.withColumn(_BUCKET, self._bucket(F.col(self.key)))
         writer = bucketed.write.partitionBy(*partition_by, _BUCKET)
-        writer.options(**JSON_WRITE_OPTIONS).json(self.folder, mode="append")
+        writer.options(**JSON_WRITE_OPTIONS).json(f"{self.folder}/_staged/{name}")
+        return name
+
+    def publish(self, name: str) -> None:
+        """Let readers see staged rows, unless they do already."""
+        folder = Folder(self.spark, self.folder)
+        if folder.exists(f"_staged/{name}"):
+            with folder.locked():
+                if folder.exists(f"_staged/{name}"):
+                    folder.rename(f"_staged/{name}", f"run={name}")
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All stored rows."""

@@ -1,33 +1,40 @@
-"""Parquet tables whose writes show all at once or not at all.
+"""Parquet folders whose writes show all at once or not at all.
 
-Spark's own file writes can leave half a result behind, and cannot replace a table that they read.
-So a job writes to a new folder, and then publishes a manifest that lists the table's folders::
+Spark's own file writes can leave half a result behind, and cannot replace a folder that they read.
+So Spark writes to a hidden folder, and one rename publishes it::
 
-    bronze/_data/write=5f0c.../ingest_date=2025-03-20/source=mock_api/part-00000.parquet
-    bronze/_versions/0000000007/manifest.json
+    bronze/from-0000000005/write=0000000007/ingest_date=2025-03-20/source=mock_api/part-0.parquet
 
-Nothing is ever deleted, so a reader keeps a consistent view while others write.
+An append goes into the newest ``from-`` folder, and an overwrite starts the next one. That newest
+folder is the table, as ordinary Parquet that any tool can read.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
-from clippulse.sources.manifest import Manifest, latest_manifest, publish_manifest
-from clippulse.sources.snapshot import DATA, Snapshot
 from clippulse.support.folder import Folder
 from clippulse.support.literals import literal_frame
 
-_STREAMED = "write=stream-"
+GENERATION = "from-"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_Change = Callable[[Manifest], Manifest]
+# The folder of a write that replaced rows has this at the end of its name.
+REWRITE = "-rewrite"
+
+_STAGED, _MARKS = "_staged", "_marks.json"
+
+
+class NoDataYet(FileNotFoundError):
+    """A table was read before any job wrote it."""
 
 
 class ConcurrentWrite(RuntimeError):
@@ -39,213 +46,246 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class StreamBatch:
-    """A numbered batch of one writer, such as a streaming query. A table takes each only once."""
+    """A numbered batch of a streaming query. A table takes each only once."""
 
     stream: str
     number: int
 
 
+@dataclass(eq=False)
+class Write:
+    """Rows in the subfolder ``name`` of a table, staged or published."""
+
+    table: Table
+    name: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows."""
+        rows = self.table.spark.read.schema(self.schema).parquet(f"{self.table.path}/{self.name}")
+        # Folder names cannot tell an empty string from null; text partition values are never null.
+        tags = [field.name for field in self.table.partitions if field.dataType == StringType()]
+        return (rows.fillna("", tags) if tags else rows).select(*self.schema.names)
+
+    @cached_property
+    def row_count(self) -> int:
+        """How many rows there are. Parquet footers tell, so nothing is computed again."""
+        return self.read().count()
+
+
 class Table:
-    """A stored table. ``partition_by`` and ``file_format`` apply when it is created.
+    """A stored table, partitioned by the columns that ``partition_by`` declares in DDL.
 
-    ``generated`` columns are computed from the others on every write. Marks are small named values,
-    such as a watermark, that are committed together with the rows. If the path holds plain files
-    from another tool, they are the table's first rows.
+    ``prepare`` is applied to all rows before they are written. Only an ``evolving`` table may gain
+    columns, as merging schemas reads the footer of every file. *Marks* are small named values, such
+    as a watermark, that are published together with the rows. A path that holds another tool's
+    Parquet files can be read, but is never written.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        generated: Mapping[str, Column] | None = None,
+        partition_by: str = "",
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        evolving: bool = False,
     ) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._folder = Folder(spark, path)
-        self._generated = dict(generated or {})
-        self._known = Manifest(file_format, list(partition_by))
+        self.spark, self.path, self._folder = spark, path.rstrip("/"), Folder(spark, path)
+        self.partitions = StructType.fromDDL(partition_by) if partition_by else StructType()
+        self._prepare, self._evolving = prepare, evolving
+        self._known_schema = 0, StructType()
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
-        """Whether there is anything to read. A write that was never committed does not count."""
-        return self.version() > 0 or self._has_plain_files()
+        """Whether there is anything to read. A write that was never published does not count."""
+        return any(not name.startswith(("_", ".")) for name in self._folder.names())
+
+    def writes(self) -> range:
+        """The numbers of the writes that make up the table, found without listing them."""
+        generations = self._generations()
+        first = int(generations[-1].removeprefix(GENERATION)) if generations else 1
+        last, step = first - 1, 1
+        while step:
+            found = self._name_of(first, last + step)
+            last, step = (last + step, 2 * step) if found else (last, step // 2)
+        return range(first, last + 1)
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._latest().version
+        """The number of the last write; 0 before the first."""
+        return self.writes().stop - 1
+
+    def published_folder(self) -> str:
+        """Where other tools find the rows. They also see which ``write`` brought each."""
+        return f"{self.path}/{_generation(self.writes().start)}"
 
     def mark(self, name: str, default: Any = None) -> Any:
-        """The last committed value of a mark."""
-        return self._latest().marks.get(name, default)
+        """The last published value of a mark."""
+        return self._marks(self.writes()).get(name, default)
 
     def holds(self, batch: StreamBatch) -> bool:
-        """Whether the batch has been committed."""
+        """Whether the batch has been published."""
         return self.mark(batch.stream, -1) >= batch.number
 
-    def snapshot(self) -> Snapshot:
-        """The table as it is now."""
-        manifest = self._latest()
-        if not manifest.version and self._has_plain_files():
-            plain = self.spark.read.load(self.path, manifest.file_format, mergeSchema=True)
-            manifest = replace(manifest.with_columns(plain.schema), base=self.path)
-        return Snapshot(self.spark, self.path, manifest, self._generated)
-
     def read(self) -> DataFrame:
         """The table's rows as they are now. Raises ``NoDataYet`` if it does not exist."""
-        return self.snapshot().read()
+        return self.read_with_marks()[0]
+
+    def read_with_marks(self) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows, and the marks that belong to just these rows."""
+        if writes := self.writes():
+            whole = Write(self, _generation(writes.start), self._schema(writes))
+            return whole.read(), self._marks(writes)
+        if not self.exists():
+            raise NoDataYet(f"there is no data yet in {self.path}")
+        return self.spark.read.parquet(self.path, mergeSchema=self._evolving), {}
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if it does not exist yet."""
         return self.read() if self.exists() else literal_frame(self.spark, [], schema)
 
-    def follow(self, schema: StructType | str) -> DataFrame:
-        """A stream of the rows that are written as part of a ``StreamBatch``, each of them once."""
-        reader = self.spark.readStream.format(self._latest().file_format).schema(schema)
-        return reader.load(f"{self.path}/{DATA}/{_STREAMED}*", recursiveFileLookup=True)
-
-    def start_from(self, files: str, schema: StructType | str) -> None:
-        """Create the table with existing files as its first rows. They are only ever read."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} exists already")
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        base = Folder(self.spark, files).full_path()
-        self._commit(lambda empty: replace(empty.with_columns(columns), base=base), if_version=0)
-
-    def stage(self, rows: DataFrame, cluster: bool = True) -> Snapshot:
-        """Write rows where no reader sees them until they are appended or replace the table.
+    def stage(self, rows: DataFrame, cluster: bool = True) -> Write:
+        """Write rows where no reader sees them until they are published.
 
         ``cluster`` first gathers each partition's rows, splitting large partitions, so that tasks
         do not each write a sliver of every partition. Rows of few partitions can do without.
         """
-        layout, folder = self._latest().emptied(), f"write={uuid.uuid4().hex}"
-        rows = rows.withColumns(self._generated)
-        if cluster and layout.partition_by:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        writer = rows.write.partitionBy(*layout.partition_by)
-        writer.save(f"{self.path}/{DATA}/{folder}", layout.file_format)
-        written = replace(layout.with_columns(rows.schema), folders=[folder])
-        return Snapshot(self.spark, self.path, written, self._generated)
+        if self.exists() and not self._generations():
+            raise FileExistsError(f"{self.path} holds another tool's files; adopt them elsewhere")
+        rows, by = self._prepare(rows) if self._prepare else rows, self.partitions.names
+        name = f"{_STAGED}/{uuid.uuid4().hex}"
+        gathered = rows.hint("rebalance", *by) if cluster and by else rows
+        gathered.write.partitionBy(*by).parquet(f"{self.path}/{name}")
+        if by and not any("=" in entry for entry in self._folder.names(name)):
+            # Without rows there is no partition, and so no file that would tell the columns.
+            nulls = "/".join(f"{column}={NULL_PARTITION}" for column in by)
+            rows.drop(*by).limit(0).write.parquet(f"{self.path}/{name}/{nulls}")
+        return Write(self, name, StructType([*rows.drop(*by).schema, *self.partitions]))
 
     def append(
         self,
-        rows: DataFrame | Snapshot,
+        rows: DataFrame | Write,
         *,
         batch: StreamBatch | None = None,
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
-    ) -> Snapshot:
-        """Add rows, which may be staged already and may bring new columns, and return them.
+    ) -> Write:
+        """Add rows, which may be staged already, and return them.
 
-        With ``if_version``, raise ``ConcurrentWrite`` if someone else has committed since.
+        With ``if_version``, raise ``ConcurrentWrite`` if another job has written since.
         """
-        new = self._staged(rows, batch)
-        self._commit(lambda old: old.plus(new.manifest), batch, marks, if_version)
-        return new
+        return self._commit(rows, False, batch, marks, if_version)
 
     def overwrite(
         self,
-        rows: DataFrame | Snapshot,
+        rows: DataFrame | Write,
         *,
         batch: StreamBatch | None = None,
         marks: Mapping[str, Any] | None = None,
         if_version: int | None = None,
-    ) -> Snapshot:
-        """Replace all rows; otherwise like ``append``. ``rows`` may read this table."""
-        new = self._staged(rows, batch)
-        self._commit(lambda old: old.emptied().plus(new.manifest), batch, marks, if_version)
-        return new
+    ) -> Write:
+        """Replace all rows; otherwise like ``append``. ``rows`` may read this table.
 
-    def rewrite(self, snapshot: Snapshot, rows: DataFrame) -> Snapshot:
-        """Replace the rows of a snapshot. What has been appended since it was taken stays."""
-        new = self.stage(rows)
-        self._commit_over(snapshot, lambda old: old.emptied().plus(new.manifest))
-        return new
-
-    def replace_dates(self, rows: DataFrame, snapshot: Snapshot | None = None) -> Snapshot:
-        """Like ``rewrite``, for only the dates that ``rows`` has in the first partition column."""
-        new = self.stage(rows)
-        days = set(self._date_folders(*new.manifest.folders))
-        self._commit_over(
-            snapshot or self.snapshot(), lambda old: self._without(old, days).plus(new.manifest)
-        )
-        return new
-
-    def drop_dates(self, days: Collection[date]) -> None:
-        """Take out these dates of the first partition column."""
-        self._commit(lambda old: self._without(old, {day.isoformat() for day in days}))
+        The replaced rows stay for whoever is still reading them. Those that were replaced earlier
+        are freed, if this very object wrote them.
+        """
+        return self._commit(rows, True, batch, marks, if_version)
 
-    def consolidate(self) -> None:
-        """Rewrite a table that many small appends have built up as a single write."""
-        snapshot = self.snapshot()
-        if snapshot.write_count > 1:
-            self.rewrite(snapshot, snapshot.read())
+    def discard(self, staged: Write) -> None:
+        """Free a write that ``stage`` made and that will not be published."""
+        if staged.table is self and staged.name.startswith(_STAGED):
+            self._folder.remove(staged.name)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, for a retention policy to act on."""
-        unused = set(self._folder.names(DATA)) - self._latest().writes
-        return [f"{self.path}/{DATA}/{folder}" for folder in sorted(unused)]
-
-    def _latest(self) -> Manifest:
-        self._known = manifest = latest_manifest(self._folder, self._known)
-        return manifest
-
-    def _has_plain_files(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self._folder.names())
-
-    def _staged(self, rows: DataFrame | Snapshot, batch: StreamBatch | None) -> Snapshot:
-        """Stage rows. A batch gets a folder of a fixed name, so followers never see it twice."""
-        staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
-        if batch is None:
-            return staged
-        [draft], folder = staged.manifest.folders, f"{_STREAMED}{batch.stream}-{batch.number}"
-        if not self._folder.exists(f"{DATA}/{folder}"):
-            self._folder.rename(f"{DATA}/{draft}", f"{DATA}/{folder}")
-        return replace(staged, manifest=replace(staged.manifest, folders=[folder]))
-
-    def _date_folders(self, folder: str) -> dict[str, str]:
-        """The folder of each date in a write, or in what is left of one."""
-        if not self._known.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
-        write, _, part = folder.partition("/")
-        parts = [part] if part else self._folder.names(f"{DATA}/{write}")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in parts if "=" in name}
-
-    def _without(self, manifest: Manifest, days: set[str]) -> Manifest:
-        folders = []
-        for folder in manifest.folders:
-            by_date = self._date_folders(folder)
-            kept = [path for day, path in by_date.items() if day not in days]
-            folders += [folder] if kept and len(kept) == len(by_date) else kept
-        gaps = sorted({*manifest.base_gaps, *days}) if manifest.base else []
-        return replace(manifest, folders=folders, base_gaps=gaps)
-
-    def _commit_over(self, snapshot: Snapshot, change: _Change) -> None:
-        """Commit a change to the rows of a snapshot, followed by the appends made since."""
-
-        def change_and_keep_appends(latest: Manifest) -> Manifest:
-            appended = latest.appended_since(snapshot.manifest)
-            if appended is None:
-                raise ConcurrentWrite(self.path)
-            changed = change(replace(latest, folders=snapshot.manifest.folders))
-            return changed.plus(replace(latest, folders=appended)) if appended else changed
-
-        self._commit(change_and_keep_appends)
+        staged = [f"{_STAGED}/{name}" for name in self._folder.names(_STAGED)]
+        return [f"{self.path}/{name}" for name in [*self._generations()[:-1], *staged]]
 
     def _commit(
         self,
-        change: _Change,
-        batch: StreamBatch | None = None,
-        marks: Mapping[str, Any] | None = None,
-        if_version: int | None = None,
-    ) -> None:
-        """Publish the next version. Of two writers one gets there first; the other tries again."""
-        new_marks = dict(marks or {}) | ({batch.stream: batch.number} if batch else {})
-        while True:
-            old = self.snapshot().manifest
-            if batch and self.holds(batch):
-                return
-            if if_version not in (None, old.version):
+        rows: DataFrame | Write,
+        replace: bool,
+        batch: StreamBatch | None,
+        marks: Mapping[str, Any] | None,
+        if_version: int | None,
+    ) -> Write:
+        new = rows if isinstance(rows, Write) else self.stage(rows)
+        earlier = self.writes()
+        schema = new.schema if replace or not earlier else self._widened(earlier, new.schema)
+        with self._folder.locked():
+            writes = self.writes()
+            known = self._marks(writes)
+            if batch and known.get(batch.stream, -1) >= batch.number:
+                return new
+            if if_version not in (None, writes.stop - 1):
+                self.discard(new)
                 raise ConcurrentWrite(self.path)
-            if publish_manifest(self._folder, replace(change(old), marks=old.marks | new_marks)):
-                return
+            progress = {batch.stream: batch.number} if batch else {}
+            self._write_marks(new.name, {**known, **(marks or {}), **progress})
+            first = writes.stop if replace else writes.start
+            new.name = self._publish(new.name, first, writes.stop, replace)
+        if replace or writes == earlier:
+            self._known_schema = writes.stop, schema
+        if replace:
+            self._free_own_writes(before=_generation(writes.start))
+        return new
+
+    def _publish(self, staged: str, first: int, number: int, rewrite: bool) -> str:
+        generation, write = _generation(first), f"write={number:010d}{REWRITE * rewrite}"
+        if number > first:
+            self._folder.rename(staged, f"{generation}/{write}")
+        else:
+            wrapper = f"{_STAGED}/{uuid.uuid4().hex}"
+            self._folder.create(wrapper)
+            self._folder.rename(staged, f"{wrapper}/{write}")
+            self._folder.rename(wrapper, generation)
+        self._own_writes.add(f"{generation}/{write}")
+        return f"{generation}/{write}"
+
+    def _free_own_writes(self, before: str) -> None:
+        for name in sorted((name for name in self._own_writes if name < before), reverse=True):
+            self._own_writes.remove(name)
+            generation, write = name.split("/")
+            started_it = generation.removeprefix(GENERATION) in write
+            alone = started_it and self._folder.names(generation) == [write]
+            self._folder.remove(generation if alone else name)
+
+    def _generations(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(GENERATION)]
+
+    def _name_of(self, first: int, number: int) -> str | None:
+        name = f"{_generation(first)}/write={number:010d}"
+        return next(filter(self._folder.exists, (name, name + REWRITE)), None)
+
+    def _marks(self, writes: range) -> dict[str, Any]:
+        file = writes and f"{self._name_of(writes.start, writes[-1])}/{_MARKS}"
+        if not file or not self._folder.exists(file):
+            return {}
+        return json.loads(self._folder.read_text(file))
+
+    def _write_marks(self, staged: str, marks: Mapping[str, Any]) -> None:
+        if marks:
+            self._folder.write_text(f"{staged}/{_MARKS}", json.dumps(marks))
+
+    def _schema(self, writes: range) -> StructType:
+        version, schema = self._known_schema
+        if version != writes[-1]:
+            whole, last = _generation(writes.start), self._name_of(writes.start, writes[-1])
+            reader = self.spark.read.options(mergeSchema=self._evolving, recursiveFileLookup=True)
+            files = reader.parquet(f"{self.path}/{whole if self._evolving else last}")
+            schema = StructType([*files.schema, *self.partitions])
+            self._known_schema = writes[-1], schema
+        return schema
+
+    def _widened(self, writes: range, added: StructType) -> StructType:
+        """The schema after an append. Files that Spark could not read as one table are refused."""
+        fields = {field.name: field for field in self._schema(writes)}
+        if not self._evolving and set(fields) != set(added.names):
+            raise TypeError(f"cannot append the columns {added.names} to {list(fields)}")
+        for field in added:
+            if field.simpleString() != (old := fields.setdefault(field.name, field).simpleString()):
+                raise TypeError(f"cannot write {field.simpleString()} to the column {old}")
+        return StructType(sorted(fields.values(), key=lambda field: field in self.partitions))
+
+
+def _generation(first: int) -> str:
+    return f"{GENERATION}{first:010d}"

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from clippulse.operators.joins import narrow_to_keys
 from clippulse.operators.quantiles import exact_quantile
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.keyed_table import KeyedTable
 from clippulse.sources.table import StreamBatch
-from clippulse.streaming.runtime import StreamJob, write_batches
-from clippulse.support.literals import literal_frame
+from clippulse.sources.upsert import upsert
+from clippulse.streaming.runtime import StreamJob, append_batch, write_batches
 from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
@@ -36,20 +35,19 @@ def start_breakout_alerts(
     cut = exact_quantile(features, "engagement_24h", settings.quantile)
     labels = features.selectExpr("video_id", "label AS stored_label")
     alerts = warehouse.table(BREAKOUT_ALERTS)
-    progress = KeyedTable(warehouse.table("breakout_progress"), "video_id")
-    no_progress = literal_frame(warehouse.spark, [], _PROGRESS)
+    progress = warehouse.table("breakout_progress")
 
     def raise_alerts(arrived: DataFrame, batch: StreamBatch) -> None:
         with cached(_gains(arrived)) as gains:
-            before = progress.read(gains) if progress.table.exists() else no_progress
+            before = narrow_to_keys(progress.read_or_empty(_PROGRESS), gains, "video_id")
             with cached(_advance(gains, before, cut)) as after:
                 crossed = after.where("crossing IS NOT NULL").select("video_id", "crossing.*")
                 known = narrow_to_keys(labels, crossed, "video_id")
-                alerts.append(crossed.join(known, "video_id", "left"), batch=batch)
-                progress.upsert(after.drop("crossing"), batch)
+                append_batch(alerts, crossed.join(known, "video_id", "left"), batch)
+                upsert(progress, "video_id", after.drop("crossing"), batch)
 
     checkpoint = warehouse.checkpoint(BREAKOUT_ALERTS)
-    return write_batches(windows, progress.table, raise_alerts, checkpoint, settings)
+    return write_batches(windows, progress, raise_alerts, checkpoint, settings)
 
 
 def _gains(windows: DataFrame) -> DataFrame:

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import day_of, utc_now
-from clippulse.jobs.bronze import IngestReport, ingest_posts, recent_posts, stamp
-from clippulse.operators.joins import narrow_to_keys
-from clippulse.operators.membership import drop_seen
+from clippulse.jobs.bronze import IngestReport, append_unseen, ingest_posts, stamp
 from clippulse.operators.ranking import first_per_key
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
@@ -58,11 +56,7 @@ def start_bronze(
     def append_new(landed: DataFrame, batch: StreamBatch) -> None:
         today = day or day_of(utc_now())
         with cached(_first_lines(landed)) as firsts:
-            fresh = stamp(firsts, today, settings.source)
-            if bronze.exists():
-                history = recent_posts(bronze.read(), today, settings.lookback_days)
-                fresh = drop_seen(fresh, narrow_to_keys(history, firsts, "post_id"), "post_id")
-            bronze.append(bronze.stage(fresh, cluster=False), batch=batch)
+            append_unseen(bronze, stamp(firsts, today, settings.source), today, settings, batch)
 
     posts = stream_posts(warehouse.spark, warehouse.landing, POST_FIELDS, settings.max_batch_bytes)
     return write_batches(posts, bronze, append_new, warehouse.checkpoint("bronze"), settings)

@@ -10,12 +10,14 @@ consumer, follows the result and does the stateful work with Spark's own operato
                         `-> late posts
 
 The intake publishes a delivery only when the consumer has finished the one before, so both see the
-same batches and the same watermarks, and the outcome does not depend on timing.
+same batches and the same watermarks, and the outcome does not depend on timing. Each delivery
+replaces the last, so only two are ever kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +28,8 @@ from clippulse.operators.cleaning import TIE_BREAK
 from clippulse.operators.ranking import least_row
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import with_line_order
-from clippulse.sources.snapshot import Snapshot
-from clippulse.sources.table import StreamBatch, Table
+from clippulse.sources.table import StreamBatch, Table, Write
+from clippulse.streaming.following import follow_overwrites
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, write_batches
 from clippulse.support.scratch import cached
@@ -41,8 +43,13 @@ _ADMITTED = (
 )
 
 # Spark's watermark starts at 1970, so posts from unset clocks would be late from the outset. The
-# consumer's clock therefore runs exactly 2,000 years ahead, which leaves dates recognisable.
-_AHEAD = seconds(timedelta(days=730_485))
+# consumer's clock therefore runs 144,000 years ahead, which is more than any event time lies back.
+_AHEAD = seconds(timedelta(days=52_594_920))
+
+# The intake waits for the consumer's next looks for input, so these come this much more often.
+_CONSUMER_PACE = 4
+
+_Consumer = Callable[[DataFrame, str, Settings], StreamJob]
 
 
 class Intake:
@@ -64,16 +71,18 @@ class Intake:
         self._order = order
         self._late = late
         self._admitted = Table(warehouse.spark, f"{self._folder}/admitted")
-        self._watermark = Watermark(self._admitted, settings.watermark_delay)
+        self.watermark = Watermark(self._admitted, settings.watermark_delay)
         self._consumer = StreamJob()
 
-    def start(self, posts: DataFrame, consume: Callable[[DataFrame, str], StreamJob]) -> StreamJob:
-        """Start the intake on cleaned posts, and behind it ``consume(admitted, checkpoint)``.
+    def start(self, posts: DataFrame, consume: _Consumer) -> StreamJob:
+        """Start the intake on cleaned posts, and ``consume(admitted, checkpoint, settings)``.
 
         The admitted posts have ``delivery`` (from 1), ``post_id``, ``video_id``, ``author_id`` and
         ``event_time``, and a watermark on the ``stream_time`` that ``stream_window`` groups by.
         """
-        self._consumer = consume(self._admitted_posts(), f"{self._folder}/consumer")
+        interval = timedelta(0) if self._settings.once else self._settings.trigger_interval
+        paced = replace(self._settings, once=False, trigger_interval=interval / _CONSUMER_PACE)
+        self._consumer = consume(self._admitted_posts(), f"{self._folder}/consumer", paced)
         checkpoint = f"{self._folder}/intake"
         try:
             intake = write_batches(posts, self._admitted, self._admit, checkpoint, self._settings)
@@ -83,19 +92,19 @@ class Intake:
         return StreamJob(*intake.queries, *self._consumer.queries)
 
     def _admit(self, posts: DataFrame, batch: StreamBatch) -> None:
-        classified = self._watermark.classify(with_line_order(posts), batch)
+        classified = self.watermark.classify(with_line_order(posts), batch)
         if self._late is None:
             staged = self._stage_first_copies(classified)
         else:
             with cached(set_late_aside(classified)) as sorted_out:
                 self._late.append(late_rows(sorted_out), batch=batch)
                 staged = self._stage_first_copies(sorted_out)
-        marks = self._watermark.marks_after(staged.read(), "newest_copy")
+        marks = self.watermark.marks_after(staged.read(), "newest_copy")
         if batch.number:
             self._consumer.catch_up()
         self._admitted.overwrite(staged, batch=batch, marks=marks)
 
-    def _stage_first_copies(self, classified: DataFrame) -> Snapshot:
+    def _stage_first_copies(self, classified: DataFrame) -> Write:
         carried = ("video_id", "author_id", "event_time")
         first = least_row(self._order, carried).alias("first")
         return self._admitted.stage(
@@ -113,7 +122,7 @@ class Intake:
         """
         times = F.array_distinct(F.array("event_time", "newest_copy"))
         return (
-            self._admitted.follow(_ADMITTED)
+            follow_overwrites(self._admitted, _ADMITTED)
             .withColumn("stream_time", F.explode(times))
             .withColumn("stream_time", _shifted("stream_time", _AHEAD))
             .withWatermark("stream_time", f"{seconds(self._settings.watermark_delay)} seconds")

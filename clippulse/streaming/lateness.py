@@ -41,6 +41,11 @@ class Watermark:
             }
         )
 
+    def second(self) -> int | None:
+        """The watermark in epoch seconds; ``None`` until a delivery has brought a time."""
+        newest = self.table.mark(_NEWEST)
+        return None if newest is None else newest - seconds(self.delay)
+
     def marks_after(self, rows: DataFrame, time: str) -> dict[str, int | None]:
         """The marks to commit with a delivery, so that the next one is judged by its times too."""
         [newest] = rows.agg(F.greatest(F.unix_seconds(F.max(time)), self._newest())).first()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from clippulse.sources.landing import LINE_ORDER, stream_posts
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.intake import Intake, event_window, stream_window
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
-from clippulse.streaming.runtime import StreamJob, append_stream, write_batches
+from clippulse.streaming.runtime import StreamJob, append_batch, append_stream, write_batches
 from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def start_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJ
     the rows that are dropped as late go to ``LATE_POSTS``.
     """
 
-    def count_windows(posts: DataFrame, checkpoint: str) -> StreamJob:
+    def count_windows(posts: DataFrame, checkpoint: str, pace: Settings) -> StreamJob:
         windows = (
             posts.dropDuplicates(["post_id"])
             .groupBy("video_id", stream_window(settings.window_size, settings.window_slide))
@@ -42,22 +42,29 @@ def start_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJ
             )
             .select("video_id", event_window(), "post_count", "uniq_users_est")
         )
-        return append_stream(windows, warehouse.silver, checkpoint)
+        return append_stream(windows, warehouse.silver, checkpoint, pace)
 
     late = warehouse.table(LATE_POSTS) if settings.keep_late else None
     landed = _countable_posts(warehouse, settings, with_text=settings.keep_late)
     return Intake(warehouse, "silver", settings, late=late).start(landed, count_windows)
 
 
+def closed_until(warehouse: Warehouse, until: datetime, settings: Settings = DEFAULTS) -> datetime:
+    """``until``, or the earlier moment before which the silver stream has closed all windows."""
+    watermark = Intake(warehouse, "silver", settings).watermark.second()
+    closed = min(until.timestamp(), max(watermark or 0, 0) + 1)
+    return datetime.fromtimestamp(closed, timezone.utc)
+
+
 def start_clean_posts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJob:
     """Append de-duplicated posts that have a time to ``CLEAN_POSTS``, in bounded state.
 
     An id is forgotten once the watermark is a full delay past its post, and may then come again.
     """
 
-    def emit(posts: DataFrame, checkpoint: str) -> StreamJob:
+    def emit(posts: DataFrame, checkpoint: str, pace: Settings) -> StreamJob:
         unique = posts.dropDuplicatesWithinWatermark(["post_id"]).drop("stream_time")
-        return append_stream(unique, warehouse.table(CLEAN_POSTS), checkpoint)
+        return append_stream(unique, warehouse.table(CLEAN_POSTS), checkpoint, pace)
 
     timed = _countable_posts(warehouse, settings).where("event_time IS NOT NULL")
     return Intake(warehouse, CLEAN_POSTS, settings).start(timed, emit)
@@ -100,9 +107,9 @@ def start_hourly_leaders(
         # All videos of an hour leave the state store in the same batch.
         leaders = top_per_group(closed, ["window_start"], [F.desc("post_count"), "video_id"], count)
         columns = ("window_start", "position", "video_id", "post_count")
-        table.append(leaders.select(*columns), batch=batch)
+        append_batch(table, leaders.select(*columns), batch)
 
-    def count_hours(posts: DataFrame, checkpoint: str) -> StreamJob:
+    def count_hours(posts: DataFrame, checkpoint: str, pace: Settings) -> StreamJob:
         counts = (
             posts.dropDuplicates(["post_id"])
             .where("video_id IS NOT NULL")
@@ -110,7 +117,7 @@ def start_hourly_leaders(
             .agg(F.count("*").alias("post_count"))
             .select(event_window()["start"].alias("window_start"), "video_id", "post_count")
         )
-        return write_batches(counts, table, append_leaders, checkpoint)
+        return write_batches(counts, table, append_leaders, checkpoint, pace)
 
     intake = Intake(warehouse, HOURLY_LEADERS, settings, order=LINE_ORDER)
     return intake.start(_countable_posts(warehouse, settings), count_hours)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -83,7 +84,7 @@ def write_batches(
 ) -> StreamJob:
     """Start a query that calls ``write`` for each micro-batch that ``table`` does not hold yet.
 
-    The last thing that ``write`` does must be to commit the batch to ``table``.
+    The last thing that ``write`` does must be to publish the batch in ``table``.
     """
     spark = stream.sparkSession
 
@@ -110,11 +111,16 @@ def append_stream(
     stream: DataFrame, table: Table, checkpoint: str, settings: Settings = DEFAULTS
 ) -> StreamJob:
     """Start a query that appends each of the stream's rows to ``table`` exactly once."""
+    return write_batches(stream, table, partial(append_batch, table), checkpoint, settings)
 
-    def append(rows: DataFrame, batch: StreamBatch) -> None:
-        table.append(table.stage(rows, cluster=False), batch=batch)
 
-    return write_batches(stream, table, append, checkpoint, settings)
+def append_batch(table: Table, rows: DataFrame, batch: StreamBatch) -> None:
+    """Append a micro-batch. An empty one leaves no trace, unless it is what creates the table."""
+    staged = table.stage(rows, cluster=False)
+    if not table.exists() or staged.row_count:
+        table.append(staged, batch=batch)
+    else:
+        table.discard(staged)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from clippulse.functions.measures import engagement_score
 from clippulse.models.logistic import with_log_odds
 from clippulse.operators.features import window_totals
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.keyed_table import KeyedTable
+from clippulse.sources.upsert import upsert
 from clippulse.streaming.runtime import StreamJob, write_batches
 from clippulse.warehouse import Warehouse
 
@@ -19,11 +20,6 @@ RUNNING_SCORES = "running_scores"
 MODEL_SCORES = "model_scores"
 
 
-def video_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    """A table with one current row per video, such as ``RUNNING_SCORES`` or ``MODEL_SCORES``."""
-    return KeyedTable(warehouse.table(name), "video_id")
-
-
 def start_running_scores(
     warehouse: Warehouse, windows: DataFrame, settings: Settings = DEFAULTS
 ) -> StreamJob:
@@ -53,8 +49,8 @@ def _upsert_totals(
     score: Callable[[DataFrame], DataFrame],
     settings: Settings,
 ) -> StreamJob:
-    """The totals live in the state store, so a batch touches only the videos that it mentions."""
-    scores = video_table(warehouse, name)
+    """The totals live in the state store, so a batch scores only the videos that it mentions."""
+    table, checkpoint = warehouse.table(name), warehouse.checkpoint(name)
     totals = window_totals(windows.where("video_id IS NOT NULL"), peak_authors=True)
-    checkpoint = warehouse.checkpoint(name)
-    return write_batches(score(totals), scores.table, scores.upsert, checkpoint, settings, "update")
+    write = partial(upsert, table, "video_id")
+    return write_batches(score(totals), table, write, checkpoint, settings, "update")

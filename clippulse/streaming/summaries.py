@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.hashing import hash_priority
-from clippulse.operators.joins import join_per_key
+from clippulse.operators.joins import join_per_key, narrow_to_keys
 from clippulse.operators.ranking import top_per_group
 from clippulse.operators.sketches import merge_frequent
 from clippulse.operators.skyline import skyline
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.keyed_table import KeyedTable
 from clippulse.sources.table import StreamBatch
+from clippulse.sources.upsert import upsert
 from clippulse.streaming.runtime import StreamJob, write_batches
 from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
@@ -32,22 +32,23 @@ def start_standing_sample(
 ) -> StreamJob:
     """Keep for each video the ``sample_size`` distinct posts whose ids hash lowest.
 
-    That is a uniform sample of all posts so far. A video's sample is one row, which is written
-    again only when a batch changes it.
+    That is a uniform sample of all posts so far. A video's sample is one row, which is merged
+    again only when a batch mentions the video.
     """
-    table, size = KeyedTable(warehouse.table(STANDING_SAMPLE), "video_id"), settings.sample_size
+    table, size = warehouse.table(STANDING_SAMPLE), settings.sample_size
 
     def merge(arrived: DataFrame, batch: StreamBatch) -> None:
         drawn = _lowest_posts(arrived, size, settings.seed)
-        if table.table.exists():
+        if table.exists():
             with cached(drawn):
-                table.upsert(_changed_samples(drawn, table.read(drawn), size), batch)
+                stored = narrow_to_keys(table.read(), drawn, "video_id")
+                upsert(table, "video_id", _changed_samples(drawn, stored, size), batch)
         else:
-            table.upsert(drawn, batch)
+            upsert(table, "video_id", drawn, batch)
 
     identified = posts.where("post_id IS NOT NULL").select("video_id", "post_id")
     checkpoint = warehouse.checkpoint(STANDING_SAMPLE)
-    return write_batches(identified, table.table, merge, checkpoint, settings)
+    return write_batches(identified, table, merge, checkpoint, settings)
 
 
 def _lowest_posts(posts: DataFrame, size: int, seed: int) -> DataFrame:
@@ -68,7 +69,7 @@ def _changed_samples(drawn: DataFrame, stored: DataFrame, size: int) -> DataFram
 
 def standing_sample(warehouse: Warehouse) -> DataFrame:
     """The stored sample as ``video_id, position, post_id, priority``."""
-    stored = KeyedTable(warehouse.table(STANDING_SAMPLE), "video_id").read()
+    stored = warehouse.table(STANDING_SAMPLE).read()
     return stored.selectExpr("video_id", "posexplode(posts) AS (place, post)").selectExpr(
         "video_id", "place + 1 AS position", "post.post_id", "post.priority"
     )
@@ -114,7 +115,7 @@ def start_frequent_videos(
 
 def heavy_videos(warehouse: Warehouse, share: float = HEAVY_SHARE) -> DataFrame:
     """``video_id, posts_est, total_rows``: all videos above 1.5 times ``share``, none below it."""
-    summary = warehouse.table(FREQUENT_VIDEOS).snapshot()
-    total = F.lit(summary.manifest.marks["total_rows"]).cast("bigint").alias("total_rows")
-    estimates = summary.read().select("video_id", F.col("count").alias("posts_est"), total)
+    summary, marks = warehouse.table(FREQUENT_VIDEOS).read_with_marks()
+    total = F.lit(marks["total_rows"]).cast("bigint").alias("total_rows")
+    estimates = summary.select("video_id", F.col("count").alias("posts_est"), total)
     return estimates.where(F.col("posts_est") > F.col("total_rows") * share)

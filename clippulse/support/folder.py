@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import threading
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_LOCK = "_lock"
+
+# A lock is held only for a few renames, so the holder of one this old has died.
+_ABANDONED_SECONDS = 300
+
+# A local disk checks for a file and creates it in two steps, so threads must take turns.
+_claiming = threading.Lock()
+
 
 class Folder:
     """A folder reached through Spark's Hadoop configuration. Names are relative to it."""
@@ -14,17 +27,14 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._holder: int | None = None
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def full_path(self) -> str:
-        """The path with its file system, so that it means the same from anywhere."""
-        return self._fs.makeQualified(self._at("")).toString()
-
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._fs.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or a subfolder, if it is missing."""
+        self._fs.mkdirs(self._at(name))
 
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
@@ -45,8 +55,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file; fails if it exists."""
-        stream = self._fs.create(self._at(name), False)
+        """Write a small UTF-8 file."""
+        stream = self._fs.create(self._at(name))
         try:
             stream.write(text.encode())
         finally:
@@ -57,6 +67,40 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry. Callers pass only what they have made themselves."""
+        self._fs.delete(self._at(name), True)
+
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Make others who lock this folder wait until the block ends. Blocks may nest."""
+        if self._holder == threading.get_ident():
+            yield
+            return
+        while not self._claim():
+            time.sleep(0.05)
+        self._holder = threading.get_ident()
+        try:
+            yield
+        finally:
+            self._holder = None
+            self.remove(_LOCK)
+
+    def _claim(self) -> bool:
+        with _claiming:
+            try:
+                if self._fs.createNewFile(self._at(_LOCK)):
+                    return True
+            except Py4JJavaError:
+                if not self.exists(_LOCK):
+                    raise
+        # The holder may let go at any moment.
+        with suppress(Py4JJavaError, OSError):
+            since = self._fs.getFileStatus(self._at(_LOCK)).getModificationTime() / 1000
+            if time.time() - since > _ABANDONED_SECONDS:
+                self.rename(_LOCK, f"{_LOCK}-abandoned-{since:.0f}")
+        return False
+
 
 class TemporaryFolder(Folder):
     """A new folder of a random name under ``parent``. It goes away when the application ends."""
@@ -68,4 +112,4 @@ class TemporaryFolder(Folder):
 
     def discard(self) -> None:
         """Free the space now."""
-        self._fs.delete(self._at(""), True)
+        self.remove("")

@@ -45,6 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet in the shared folder for a block that reads them several times.
+
+    Unlike a cache this takes no room on the executors, however large the rows are.
+    """
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that runs several actions. Lost blocks are recomputed."""

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from clippulse.functions.clock import utc_date
+from clippulse.sources.dated_table import DatedTable
 from clippulse.sources.landing import read_landed_posts
 from clippulse.sources.table import Table
 from clippulse.support.scratch import scratch_folder
@@ -20,6 +19,10 @@ def window_date() -> Column:
     return utc_date("time_window.end")
 
 
+def _with_window_date(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window_date", window_date())
+
+
 class Warehouse:
     """The folders and tables that the jobs share.
 
@@ -41,22 +44,29 @@ class Warehouse:
         self.samples = place("samples")
         self.gold = place("gold")
         self.state = place("state")
-        self.bronze = Table(spark, place("bronze"), ["ingest_date", "source"])
-        by_date = {"window_date": window_date()}
-        self.silver = Table(spark, place("silver"), list(by_date), generated=by_date)
+        self.bronze = Table(spark, place("bronze"), "ingest_date date, source string")
+        self.silver = DatedTable(
+            spark, place("silver"), "window_date date", _with_window_date, evolving=True
+        )
         self.features = Table(spark, place("features", self.gold))
         self.predictions = Table(spark, place("predictions", self.gold))
+        self._further: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, **folders: str) -> Warehouse:
         """An empty warehouse in the shared scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark), **folders)
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, partition_by: str = "") -> Table:
         """One of the four main tables by name, or a further one under the root."""
         if name in MAIN_TABLES:
             return getattr(self, name)
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+        table = Table(self.spark, f"{self.root}/{name}", partition_by)
+        return self._further.setdefault((name, partition_by), table)
+
+    def dated_table(self, name: str, day: str) -> DatedTable:
+        """A further table under the root, partitioned by the date column ``day``."""
+        return DatedTable(self.spark, f"{self.root}/{name}", f"{day} date")
 
     def landed_posts(self) -> DataFrame:
         """Every post in the landing folder, with its ``landed_at``."""

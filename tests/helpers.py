@@ -6,10 +6,11 @@ import json
 import math
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from operator import le
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clippulse.sources.archive import TABLES, table_path
+from clippulse.support.folder import Folder
 
 # 2024-01-01 00:00:00 UTC, the origin of the hand-made posts.
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -47,10 +49,10 @@ def land(folder: str, records: Iterable[dict | str]) -> None:
     draft.rename(target / f"{len(list(target.glob('*.json'))):04d}.json")
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over an archive's tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return pa.table(database.sql(sql))
 
@@ -150,6 +152,20 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at_rename(count: int) -> Iterator[None]:
+    """End a block, as the death of its process would, once it has renamed ``count`` folders."""
+    rename, allowed = Folder.rename, iter([True] * count)
+
+    def rename_or_stop(*arguments) -> None:
+        if not next(allowed, False):
+            raise SystemExit
+        rename(*arguments)
+
+    with patch.object(Folder, "rename", rename_or_stop), suppress(SystemExit):
+        yield
+
+
 def _same(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         both_nan = math.isnan(value) and math.isnan(other)

@@ -54,6 +54,11 @@ def test_streamed_windows_across_restarts(spark, data_dir):
     assert_exact_but_for_estimates(silver.silver_metrics_restart(spark, data_dir), expected)
 
 
+def test_a_span_recounted_beside_the_stream(spark, data_dir):
+    expected = sql_rows(data_dir, silver.PARTLY_RECOUNTED_WINDOWS_SQL)
+    assert_exact_but_for_estimates(silver.silver_backfill_range(spark, data_dir), expected)
+
+
 def test_features_with_authors_from_bronze(spark, data_dir):
     features = gold.gold_features_build(spark, data_dir)
     expected = sql_rows(data_dir, gold.ENGAGEMENT_AND_AUTHORS_SQL)

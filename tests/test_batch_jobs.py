@@ -6,15 +6,26 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from clippulse import Settings, schemas
+from clippulse import Settings, Warehouse, schemas
 from clippulse.jobs.bronze import IngestReport, compact, ingest, replay_daily_runs, sample_store
 from clippulse.jobs.gold import GoldReport, merge_new_windows, rebuild_features
 from clippulse.jobs.predictions import append_scores, current_scores, load_current_scores
-from clippulse.jobs.silver import UpsertReport, backfill, upsert_windows
+from clippulse.jobs.retention import both_tiers, fold_old_windows
+from clippulse.jobs.silver import UpsertReport, backfill, repair_span, upsert_windows
 from clippulse.reports.dashboard import headline
-from clippulse.sources.snapshot import NoDataYet
-from clippulse.sources.table import ConcurrentWrite, Table
-from tests.helpers import HOUR, T0, T0_MILLIS, assert_rows, land, post, rows_of, window
+from clippulse.sources.table import NoDataYet
+from clippulse.streaming.bronze import ingest_new_files
+from tests.helpers import (
+    HOUR,
+    T0,
+    T0_MILLIS,
+    assert_rows,
+    land,
+    post,
+    rows_of,
+    stopping_at_rename,
+    window,
+)
 
 DAY = date(2024, 1, 30)
 
@@ -23,10 +34,6 @@ def stored(post_id, day=DAY, video="v", author="u"):
     return (post_id, video, author, None, "en", 0, day, "feed")
 
 
-def stop_before_commit(*_, **__):
-    raise InterruptedError
-
-
 def test_ingest_drops_only_ids_stored_within_the_lookback(warehouse, frame):
     history = [stored("too old", date(2024, 1, 22)), stored("recent", date(2024, 1, 23))]
     warehouse.bronze.append(frame(schemas.BRONZE, history))
@@ -59,26 +66,38 @@ def test_ingest_fails_when_bronze_exists_but_cannot_be_read(warehouse, frame):
     assert warehouse.bronze.version() == 1
 
 
-def test_of_two_overlapping_ingests_only_one_stores_the_posts(warehouse, frame, monkeypatch):
+@pytest.mark.parametrize("job", [ingest, ingest_new_files])
+def test_an_ingest_that_is_overtaken_stores_no_post_again(warehouse, monkeypatch, job):
     land(warehouse.landing, [post("a")])
-    rival, stage = Table(warehouse.spark, warehouse.bronze.path), warehouse.bronze.stage
+    rivals, stage = [Warehouse(warehouse.spark, warehouse.root)], warehouse.bronze.stage
 
     def stage_and_be_overtaken(rows, cluster):
-        rival.append(frame(schemas.BRONZE, [stored("a")]))
+        if rivals:
+            assert ingest(rivals.pop(), DAY).rows_appended == 1
         return stage(rows, cluster)
 
-    with monkeypatch.context() as patch, pytest.raises(ConcurrentWrite):
-        patch.setattr(warehouse.bronze, "stage", stage_and_be_overtaken)
-        ingest(warehouse, DAY)
-    assert ingest(warehouse, DAY).rows_appended == 0
+    monkeypatch.setattr(warehouse.bronze, "stage", stage_and_be_overtaken)
+    assert job(warehouse, DAY).rows_appended == 0
     assert warehouse.bronze.read().count() == 1
+    assert sample_store(warehouse).read(schemas.BRONZE).count() == 2
 
 
-def test_compaction_survives_a_stop_and_reports_what_it_removed(warehouse, frame, monkeypatch):
+@pytest.mark.parametrize("renames, runs", [(0, 1), (1, 1), (2, 2)])
+def test_an_ingest_leaves_a_sample_only_if_it_appended(warehouse, renames, runs):
+    land(warehouse.landing, [post(f"p{n}") for n in range(80)])
+    with stopping_at_rename(renames):
+        ingest(warehouse, DAY)
+    assert warehouse.bronze.exists() == (runs == 2)
+    assert sample_store(warehouse).read(schemas.BRONZE).isEmpty()
+    ingest(warehouse, DAY)
+    assert warehouse.bronze.read().count() == 80
+    assert sample_store(warehouse).read_key(schemas.BRONZE, "v").count() == 50 * runs
+
+
+def test_compaction_survives_a_stop_and_reports_what_it_removed(warehouse, frame):
     kept = [stored("a", date(2024, 1, 1)), stored(None), stored(None)]
     warehouse.bronze.append(frame(schemas.BRONZE, [*kept, stored("a"), stored("a")]))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_commit", stop_before_commit)
+    with stopping_at_rename(1):
         compact(warehouse.bronze)
     assert [compact(warehouse.bronze), compact(warehouse.bronze)] == [2, 0]
     assert_rows(warehouse.bronze.read(), kept)
@@ -114,6 +133,44 @@ def test_a_backfill_of_a_span_repairs_only_the_windows_that_end_in_it(warehouse,
     assert [count for _, count in counts] == [9, 1, 1, 9]
 
 
+def test_repairing_a_span_removes_unbacked_rows_and_keeps_all_outside_it(warehouse, frame):
+    warehouse.bronze.append(frame(schemas.BRONZE, [(*stored("p")[:5], T0_MILLIS, DAY, "feed")]))
+    rows = [window("v", 0, 9), window("unbacked", 1, 9), window("v", 2, 8), window("v", 48, 7)]
+    warehouse.silver.append(frame(schemas.SILVER, rows))
+    other_date = {file for file in warehouse.silver.read().inputFiles() if "2024-01-03" in file}
+    for _ in range(2):
+        repair_span(warehouse, T0 + HOUR, T0 + 3 * HOUR, Settings(window_slide=HOUR))
+        assert_rows(warehouse.silver.read().select("post_count"), [(1,), (8,), (7,)])
+    assert other_date < set(warehouse.silver.read().inputFiles())
+
+
+@pytest.mark.parametrize("renames", range(1, 5))
+def test_folding_survives_a_stop_and_changes_no_features(warehouse, frame, renames):
+    rows = [window("a", 0, 1, 5), window("a", 1, 2, 3), window(None, 24, 4), window("a", 48, 8, 1)]
+    warehouse.silver.append(frame(schemas.SILVER, rows))
+
+    def assert_all_time_features():
+        rebuild_features(warehouse, authors_from="silver")
+        assert_rows(warehouse.features.read().drop("label"), [("a", 11, 5), (None, 4, None)])
+
+    with stopping_at_rename(renames):
+        fold_old_windows(warehouse, date(2024, 1, 10))
+    assert_all_time_features()
+    fold_old_windows(warehouse, date(2024, 1, 10))
+    assert_all_time_features()
+    windows, totals = both_tiers(warehouse)
+    assert_rows(totals, [("a", date(2024, 1, 1), 3, 5), (None, date(2024, 1, 2), 4, None)])
+    assert windows.count() == 1 and not list(Path(warehouse.silver.path).rglob("*=2024-01-01"))
+
+
+def test_a_backfill_does_not_bring_folded_windows_back(warehouse, frame):
+    warehouse.bronze.append(frame(schemas.BRONZE, [(*stored("p")[:5], T0_MILLIS, DAY, "feed")]))
+    backfill(warehouse)
+    assert fold_old_windows(warehouse, DAY) == 12
+    assert backfill(warehouse) == UpsertReport(0, 0)
+    assert rebuild_features(warehouse).cut == 12
+
+
 @pytest.mark.parametrize("ts", [T0_MILLIS * 1000, -T0_MILLIS * 1000])
 def test_a_backfill_can_be_repeated_on_posts_from_absurd_years(warehouse, frame, ts):
     warehouse.bronze.append(frame(schemas.BRONZE, [("p", "v", "u", None, "en", ts, DAY, "feed")]))
@@ -149,6 +206,9 @@ def test_a_merge_takes_up_where_the_rebuild_ended_and_adds_nothing_twice(warehou
     warehouse.silver.append(frame(schemas.SILVER, [window("a", 0, 5, 2)]))
     rebuild_features(warehouse, authors_from="silver")
     warehouse.silver.append(frame(schemas.SILVER, [window("a", 1, 1, 7), window("b", 1, 9, 7)]))
+    with stopping_at_rename(1):
+        merge_new_windows(warehouse)
+    assert_rows(warehouse.features.read(), [("a", 5, 2, 1)])
     for _ in range(2):
         assert merge_new_windows(warehouse, covers_until=T0) == GoldReport(videos=2, cut=9)
         assert_rows(warehouse.features.read(), [("a", 6, 2, 0), ("b", 9, None, 1)])
@@ -170,6 +230,8 @@ def test_a_merge_needs_to_know_how_far_the_snapshot_reaches(warehouse, frame):
 def test_the_score_formula(warehouse, frame):
     features = [("zero", 0, 0, 0), ("nine", 8, 10, 1), ("unknown", 5, None, 0), (None, -2, 10, 0)]
     warehouse.features.overwrite(frame(schemas.FEATURES, features))
+    with stopping_at_rename(1):
+        append_scores(warehouse, T0)
     assert append_scores(warehouse, T0).row_count == 4
     expected = [("zero", 0.0), ("nine", 0.9), ("unknown", None), (None, None)]
     assert_rows(warehouse.predictions.read().drop("event_time"), expected)

@@ -10,6 +10,7 @@ from clippulse.cli.main import COMMANDS, main
 from clippulse.cli.reports import REPORTS
 from clippulse.cli.streams import STREAMS
 from clippulse.jobs import training
+from clippulse.jobs.gold import daily_labels
 from clippulse.jobs.predictions import current_scores
 from clippulse.jobs.summaries import rolling_authors
 from clippulse.models.classifiers import LOGISTIC
@@ -61,6 +62,12 @@ def test_from_fetched_posts_to_the_dashboard(run, warehouse, frame, tmp_path, ca
     replaced = capsys.readouterr().out.split()
     assert len(replaced) == 2 and all(Path(folder).is_dir() for folder in replaced)
 
+    values, before = str(tmp_path / "values"), rows_of(warehouse.features.read())
+    assert [run("load-values", values), run("repair", "2024-01-01", "2024-01-02")] == [0, 0]
+    assert warehouse.spark.read.parquet(values).count() == 41 * 6
+    assert [run("fold", "--keep-days", "-1"), run("features")] == [0, 0]
+    assert warehouse.silver.read().isEmpty() and rows_of(warehouse.features.read()) == before
+
 
 def test_every_stream_and_report_works_on_a_filled_warehouse(spark, small_archive, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -88,7 +95,7 @@ def test_every_stream_and_report_works_on_a_filled_warehouse(spark, small_archiv
     for result, sql in (
         (spark.read.parquet(str(tmp_path / "funnel")), audits.CLEANING_FUNNEL_SQL),
         (warehouse.bronze.read(), bronze.BRONZE_DAILY_REPLAY_SQL),
-        (warehouse.table("daily_features").read(), gold.DAILY_TOP_TENTH_LABELS_SQL),
+        (daily_labels(warehouse), gold.DAILY_TOP_TENTH_LABELS_SQL),
     ):
         assert_matches_sql(result, small_archive, sql)
 

@@ -11,12 +11,20 @@ from clippulse import schemas
 from clippulse.jobs.landing import (
     discover_fields,
     land_posts,
+    load_values,
     quarantine,
     quarantined_lines,
     valid_posts,
 )
-from clippulse.operators.line_checks import check_lines, take_inventory
-from clippulse.sources.landing import parse_posts, read_lines, read_posts, read_records
+from clippulse.operators.line_checks import check_lines, first_faults, take_inventory
+from clippulse.sources.landing import (
+    BadFile,
+    parse_posts,
+    read_lines,
+    read_posts,
+    read_records,
+    read_values,
+)
 from tests.helpers import assert_rows, configured, land, rows_of
 
 LINES = "file_id bigint, line_no bigint, line string"
@@ -99,6 +107,39 @@ def test_lines_become_posts_by_the_declared_schema(spark, tmp_path):
     assert_rows(read_posts(spark, str(tmp_path)), cases.values())
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        '{"post_id":"a","ts":1},null],"x":[1',
+        '{"post_id":"a","ts":1}],"_items":[{},{"post_id":"a","ts":1}',
+        '{"post_id":"a","ts":1},{}]}',
+        '{"post_id":"a",1.5:1}',
+    ],
+)
+def test_a_line_cannot_pass_for_an_object_by_closing_what_surrounds_it(frame, line):
+    assert_rows(parse_posts(frame("value string", [(line,)])), [NOTHING])
+    lines = frame(LINES, [(1, 1, line)])
+    assert_rows(check_lines(lines).select("status", "post_id"), [("malformed", None)])
+    inventory = take_inventory(lines)
+    assert inventory.fields.isEmpty()
+    assert_rows(inventory.rejected, [(1, 1, line)])
+
+
+def test_numbers_in_text_fields_stay_as_they_were_written(frame):
+    written = ["1.50", "1e3", "12345678901234567890.5", "-0", "1E+999", '{"a":[1.50,"2.50"]}']
+    lines = [(f'{{"text": "\\" 1.0,", "post_id": {value} , "ts": -0}}',) for value in written]
+    parsed = parse_posts(frame("value string", lines)).select("post_id", "text", "ts")
+    assert_rows(parsed, [(value, '" 1.0,', 0) for value in written])
+
+
+def test_a_time_that_repeats_a_name_costs_only_the_time(frame):
+    line = '{"post_id":"c","ts":{"a":1,"a":2}}'
+    assert_rows(parse_posts(frame("value string", [(line,)])), [("c", *NOTHING[1:])])
+    lines = frame(LINES, [(1, 1, line)])
+    assert_rows(check_lines(lines).select("status", "post_id"), [("wrong_type", "c")])
+    assert_rows(take_inventory(lines).fields, [("post_id", "string", 1, 1), ("ts", "object", 1, 1)])
+
+
 def test_parsing_agrees_with_python_on_mangled_lines(frame, mangled_lines):
     parsed = parse_posts(frame("n int, value string", enumerate(mangled_lines)))
     for n, post_id, ts in rows_of(parsed.select("n", "post_id", "ts")):
@@ -125,6 +166,31 @@ def test_inventory_agrees_with_python_on_mangled_lines(one_line_files, mangled_l
     assert_rows(take_inventory(one_line_files).fields, expected)
 
 
+def test_faults_agree_with_python_on_mangled_lines(one_line_files, mangled_lines):
+    expected = [(line,) for line in mangled_lines if expected_status(line) == "malformed"]
+    assert_rows(first_faults(one_line_files).select("line"), expected)
+
+
+def test_all_values_are_loaded_by_path_and_a_bad_file_is_named(spark, warehouse):
+    nested = r'{"post_id": 1, "a": {"b": [1.50, null, {"c": true}, []]}, "post_id": " p\n"}'
+    land(warehouse.landing, [nested, " \t", '{"ts": 1e3, "tags": {}}', "{}"])
+    values = [
+        (" p\n", "post_id", " p\n"),
+        (" p\n", "a.b.0", "1.50"),
+        (" p\n", "a.b.2.c", "true"),
+        (None, "ts", "1e3"),
+    ]
+    assert_rows(read_values(spark, warehouse.landing).drop("file_id"), values)
+
+    land(warehouse.landing, [{"post_id": "lost with its file"}, "{} trailing"])
+    loaded = load_values(warehouse, read_lines(spark, warehouse.landing))
+    assert_rows(loaded.drop("file_id"), values)
+    assert_rows(warehouse.table("rejected_files").read().drop("file_id"), [(2, "{} trailing")])
+    for read in (read_values, read_records):
+        with pytest.raises(BadFile, match="line 2 of .*0001.json"):
+            read(spark, f"{warehouse.landing}/0001.json")
+
+
 def test_one_bad_line_rejects_its_file_and_the_first_is_reported(warehouse, frame):
     lines = [(1, 1, '{"a": 1}'), (1, 2, ""), (1, 3, '{"a": 2}'), (2, 1, '{"b": 1}')]
     faults = [(2, 10, "503"), (2, 9, "{")]

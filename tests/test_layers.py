@@ -13,6 +13,7 @@ LAYERS = [
     {"reports", "models"},
     {"jobs", "streaming", "refresh"},
     {"plans", "cli", "__init__", "__main__"},
+    {"llm"},
 ]
 LEVEL = {name: level for level, names in enumerate(LAYERS) for name in names}
 

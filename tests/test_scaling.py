@@ -11,7 +11,7 @@ from clippulse.jobs.bronze import recent_posts
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.cleaning import first_copies
 from clippulse.operators.joins import join_per_key, join_salted, narrow_to_keys
-from clippulse.operators.membership import drop_seen, with_presence
+from clippulse.operators.membership import drop_seen, drop_seen_from_batch, with_presence
 from clippulse.operators.sampling import sample_per_key
 from clippulse.plans import dashboard, gold, pareto, predictions, samples, silver
 from clippulse.reports.dashboard import recent_windows
@@ -72,7 +72,7 @@ def test_salting_changes_no_result(spark, how):
 
 
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
-    table = warehouse.table("skewed", ["part"])
+    table = warehouse.table("skewed", "part string")
     rows = skewed(spark, "'hot'").selectExpr("*", "if(k = 'hot', k, string(hash(k) % 5)) AS part")
     larger_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}
     with configured(spark, AS_IF_LARGE | larger_tasks):
@@ -130,6 +130,18 @@ def test_keys_are_broadcast_only_when_they_measure_small(spark):
     assert narrow_to_keys(table, batch, "id", max_bytes=100) is table
 
 
+def test_a_small_batch_does_not_shuffle_the_history(spark, frame):
+    history = spark.range(50_000).selectExpr("string(id) AS k")
+    batch = frame("k string", [("7",), ("new",), ("new",), (None,)])
+    unseen = [("new",), ("new",), (None,)]
+    with configured(spark, AS_IF_LARGE):
+        plan = final_plan(drop_seen_from_batch(batch, history, "k"))
+        assert rows_of(drop_seen_from_batch(batch, history, "k")) == unseen
+        assert rows_of(drop_seen_from_batch(batch, history, "k", max_broadcast_bytes=0)) == unseen
+    [above, below] = plan.split("Exchange hashpartitioning")
+    assert "LeftSemi" in below and "Range" in below and "Range" not in above
+
+
 def test_a_landing_line_is_parsed_once_however_it_is_filtered(spark, tmp_path):
     land(tmp_path, [post("a")])
     posts = read_posts(spark, str(tmp_path)).where("post_id IS NOT NULL AND lang = 'en'")

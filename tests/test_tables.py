@@ -1,22 +1,25 @@
-"""Tables: atomic changes, partitions, schema evolution, upserts and scratch space."""
+"""Tables: atomic changes, partitions, schema evolution, upserts, following and scratch space."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from clippulse import Warehouse
-from clippulse.sources.keyed_table import KeyedTable
-from clippulse.sources.snapshot import NoDataYet
-from clippulse.sources.table import ConcurrentWrite, StreamBatch, Table
+from clippulse.sources.dated_table import DatedTable
+from clippulse.sources.table import ConcurrentWrite, NoDataYet, StreamBatch, Table
+from clippulse.sources.upsert import upsert
+from clippulse.streaming.following import follow
 from clippulse.streaming.runtime import append_stream
 from clippulse.support.scratch import scratch_folder
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, rows_of, stopping_at_rename
 
-PAIR = "k string, n bigint"
+PAIR, DATED = "n bigint, k string", "n bigint, day date"
+MON, TUE, WED, THU = (date(2024, 1, day) for day in (1, 2, 3, 4))
 
 
 @pytest.fixture
@@ -26,34 +29,54 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def by_key(spark, tmp_path):
-    return Table(spark, str(tmp_path / "by_key"), ["k"])
+    return Table(spark, str(tmp_path / "by_key"), "k string")
+
+
+@pytest.fixture
+def daily(spark, tmp_path):
+    return DatedTable(spark, str(tmp_path / "daily"), "day date")
+
+
+def reopened(table, **options):
+    """The same table as another run of a job has it."""
+    return type(table)(table.spark, table.path, table.partitions.toDDL(), **options)
 
 
 def test_a_missing_table_says_so(table):
     assert not table.exists()
     with pytest.raises(NoDataYet, match="no data yet"):
         table.read()
-    assert table.read_or_empty(PAIR).dtypes == [("k", "string"), ("n", "bigint")]
+    assert table.read_or_empty(PAIR).dtypes == [("n", "bigint"), ("k", "string")]
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
-def test_appends_add_up_and_another_reader_sees_them(spark, tmp_path, frame, file_format):
-    writer = Table(spark, str(tmp_path), ["k"], file_format)
-    assert writer.append(frame(PAIR, [("a", 1), ("b", 2)])).row_count == 2
-    assert writer.append(frame(PAIR, [])).row_count == 0
-    assert writer.append(frame(PAIR, [("a", 1)])).row_count == 1
-    assert_rows(Table(spark, str(tmp_path)).read(), [("a", 1), ("a", 1), ("b", 2)])
+def test_appends_add_up_and_plain_spark_reads_them(spark, by_key, frame):
+    assert by_key.append(frame(PAIR, [])).row_count == 0
+    assert reopened(by_key).read().dtypes == [("n", "bigint"), ("k", "string")]
+    assert by_key.append(frame(PAIR, [(1, "a"), (2, "b")])).row_count == 2
+    assert by_key.append(frame(PAIR, [(1, "a")]), marks={"reach": 1}).row_count == 1
+    by_key.stage(frame(PAIR, [(9, "staged")]))
+    expected = [(1, "a"), (1, "a"), (2, "b")]
+    assert_rows(reopened(by_key).read(), expected)
+    assert_rows(spark.read.parquet(by_key.published_folder()).drop("write"), expected)
 
 
-def test_overwrite_may_read_the_table_and_leaves_old_readers_intact(table, frame):
-    table.append(frame(PAIR, [("a", 1)]))
+def test_overwrite_may_read_the_table_and_leaves_old_readers_intact(spark, table, frame):
+    table.append(frame(PAIR, [(1, "a")]))
     before = table.read()
     table.overwrite(before.withColumn("n", F.col("n") + 1), marks={"reach": 7})
-    assert_rows(table.read(), [("a", 2)])
-    assert_rows(before, [("a", 1)])
+    assert_rows(spark.read.parquet(table.published_folder()).drop("write"), [(2, "a")])
+    assert_rows(before, [(1, "a")])
     assert table.mark("reach") == 7 and len(table.unused_folders()) == 1
 
 
+def test_a_run_frees_the_snapshots_that_it_replaced_and_no_others(spark, table):
+    reopened(table).overwrite(spark.range(1))
+    earlier_run = table.published_folder()
+    for size in range(2, 8):
+        table.overwrite(spark.range(size))
+    assert len(table.unused_folders()) == 2 and spark.read.parquet(earlier_run).count() == 1
+
+
 def test_a_write_whose_last_task_fails_leaves_nothing_visible(spark, table):
     failing = spark.range(0, 1000, 1, 4).where("assert_true(id < 999) IS NULL")
     with pytest.raises(PySparkException):
@@ -64,121 +87,153 @@ def test_a_write_whose_last_task_fails_leaves_nothing_visible(spark, table):
     assert table.read().count() == 3
 
 
-def test_concurrent_appends_all_arrive(spark, table):
-    writers = [Table(spark, table.path) for _ in range(6)]
+@pytest.mark.parametrize(
+    "change, after",
+    [
+        (DatedTable.append, [(1, MON), (1, TUE), (1, WED), (2, TUE), (2, WED)]),
+        (DatedTable.overwrite, [(2, TUE), (2, WED)]),
+        (DatedTable.replace_dates, [(1, MON), (2, TUE), (2, WED)]),
+    ],
+)
+@pytest.mark.parametrize("renames", range(4))
+def test_a_change_that_stops_at_any_step_shows_whole_or_not(daily, frame, change, after, renames):
+    before = [(1, MON), (1, TUE), (1, WED)]
+    reopened(daily).append(frame(DATED, before))
+    with stopping_at_rename(renames):
+        change(daily, frame(DATED, [(2, TUE), (2, WED)]), marks={"changed": True})
+    rows, marks = reopened(daily).read_with_marks()
+    assert rows_of(rows) == (after if marks else before)
+    assert bool(marks) == (renames > (change is DatedTable.overwrite))
+
+
+def test_appends_of_several_jobs_take_turns(spark, table):
+    writers = [reopened(table) for _ in range(6)]
     writes = [writer.stage(spark.range(n, n + 1, 1, 1)) for n, writer in enumerate(writers)]
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(Table.append, writers, writes))
     assert_rows(table.read(), [(n,) for n in range(6)])
-    table.consolidate()
-    assert (table.snapshot().write_count, table.read().count()) == (1, 6)
 
 
-def test_a_guarded_overwrite_does_not_undo_a_newer_append(table, frame):
-    table.append(frame(PAIR, [("a", 1)]))
+def test_the_lock_of_a_dead_job_needs_no_cleaning_up(spark, table):
+    table.append(spark.range(1))
+    Path(table.path, "_lock").touch()
+    os.utime(Path(table.path, "_lock"), (0, 0))
+    assert table.append(spark.range(1)).row_count == 1
+
+
+def test_a_second_writer_is_refused(table, frame):
+    table.append(frame(PAIR, [(1, "a")]))
     version, rows = table.version(), table.read()
-    table.append(frame(PAIR, [("b", 2)]))
+    reopened(table).append(frame(PAIR, [(2, "b")]))
     with pytest.raises(ConcurrentWrite):
         table.overwrite(rows, if_version=version)
-    assert table.read().count() == 2
+    assert table.read().count() == 2 and not table.unused_folders()
 
 
-def test_a_rewrite_keeps_newer_appends_but_yields_to_another_rewrite(table, frame):
-    table.append(frame(PAIR, [("a", 1)]))
-    before = table.snapshot()
-    table.append(frame("k string, n bigint, m int", [("b", 2, 5)]), batch=StreamBatch("job", 0))
-    table.rewrite(before, before.read().withColumn("n", F.col("n") + 10))
-    assert table.holds(StreamBatch("job", 0))
+def test_a_refused_batch_is_not_what_its_retry_publishes(table, frame):
+    table.append(frame(PAIR, [(1, "rival")]))
     with pytest.raises(ConcurrentWrite):
-        table.rewrite(before, before.read())
-    assert_rows(table.read(), [("a", 11, None), ("b", 2, 5)])
+        table.append(frame(PAIR, [(1, "stale")]), batch=StreamBatch("job", 0), if_version=0)
+    table.append(frame(PAIR, [(1, "retry")]), batch=StreamBatch("job", 0), if_version=1)
+    assert_rows(table.read(), [(1, "retry"), (1, "rival")])
 
 
-def test_replacing_a_date_keeps_what_was_appended_to_it_meanwhile(spark, tmp_path, frame):
-    daily, schema, day = Table(spark, str(tmp_path), ["day"]), "day date, n int", date(2024, 1, 1)
-    daily.append(frame(schema, [(day, 1)]))
-    before = daily.snapshot()
-    daily.append(frame(schema, [(day, 2)]))
-    daily.replace_dates(frame(schema, [(day, 3)]), before)
-    assert_rows(daily.read(), [(day, 2), (day, 3)])
+def test_replacing_dates_objects_only_to_writes_to_them(daily, frame):
+    daily.append(frame(DATED, [(1, MON)]))
+    daily.append(frame(DATED, [(2, TUE)]))
+    with pytest.raises(ConcurrentWrite):
+        daily.replace_dates(frame(DATED, [(3, TUE)]), if_version=1)
+    daily.replace_dates(frame(DATED, [(3, MON)]), if_version=1)
+    assert_rows(daily.read(), [(3, MON), (2, TUE)])
 
 
 def test_new_columns_are_null_in_older_rows_and_types_may_not_change(table, frame):
-    table.append(frame(PAIR, [("a", 1)]))
-    old_files = set(table.read().inputFiles())
-    table.append(frame("extra int, k string, n bigint", [(9, "b", 2)]))
-    assert_rows(table.read(), [("a", 1, None), ("b", 2, 9)])
-    assert old_files < set(table.read().inputFiles())
+    table.append(frame(PAIR, [(1, "a")]))
+    old_files, wider = set(table.read().inputFiles()), frame(f"extra int, {PAIR}", [(9, 2, "b")])
+    with pytest.raises(TypeError, match="extra"):
+        table.append(wider)
+    evolving = reopened(table, evolving=True)
+    evolving.append(wider)
+    for reader in (evolving, reopened(table, evolving=True)):
+        assert_rows(reader.read(), [(1, "a", None), (2, "b", 9)])
+    assert old_files < set(evolving.read().inputFiles())
     with pytest.raises(TypeError, match="n:string"):
-        table.append(frame("n string", [("x",)]))
+        evolving.append(frame("n string", [("x",)]))
 
 
 def test_partition_values_come_back_unchanged(by_key, frame):
-    rows = [("", 0), ("007", 1), ("a/b=c%", 2), (" x ", 3)]
+    rows = [(0, ""), (1, "007"), (2, "a/b=c%"), (3, " x ")]
     by_key.append(frame(PAIR, rows))
-    assert_rows(by_key.read(), rows)
-
-
-@pytest.mark.parametrize("from_files", [False, True])
-def test_dates_are_replaced_and_dropped_without_touching_others(spark, tmp_path, frame, from_files):
-    daily, schema = Table(spark, str(tmp_path / "daily"), ["day"]), "day date, n bigint"
-    mon, tue, wed, thu = (date(2024, 1, day) for day in (1, 2, 3, 4))
-    first_rows = frame(schema, [(mon, 1), (tue, 1), (wed, 1), (None, 1)])
-    if from_files:
-        first_rows.write.partitionBy("day").parquet(str(tmp_path / "files"))
-        daily.start_from(str(tmp_path / "files"), schema)
-    else:
-        daily.append(first_rows)
-    daily.append(frame(schema, [(tue, 2)]))
-    untouched = {file for file in daily.read().inputFiles() if f"day={mon}" in file}
-    daily.replace_dates(frame(schema, [(tue, 3), (thu, 3)]))
-    assert_rows(daily.read(), [(mon, 1), (tue, 3), (wed, 1), (thu, 3), (None, 1)])
-    daily.drop_dates([wed, thu])
-    assert_rows(daily.read(), [(mon, 1), (tue, 3), (None, 1)])
+    assert_rows(reopened(by_key).read(), rows)
+
+
+@pytest.mark.parametrize("same_run", [False, True])
+def test_dates_are_replaced_and_dropped_without_touching_others(spark, daily, frame, same_run):
+    writer = daily if same_run else reopened(daily)
+    writer.append(frame(DATED, [(1, MON), (1, TUE), (1, WED), (1, None)]))
+    writer.append(frame(DATED, [(2, TUE)]))
+    untouched = {file for file in daily.read().inputFiles() if f"day={MON}" in file}
+    daily.replace_dates(frame(DATED, [(3, TUE), (3, THU)]))
+    assert_rows(daily.read(), [(1, MON), (3, TUE), (1, WED), (3, THU), (1, None)])
+    daily.replace_dates(frame(DATED, []), [str(WED), str(THU)])
+    plain = spark.read.parquet(daily.published_folder()).drop("write")
+    assert_rows(plain, [(1, MON), (3, TUE), (1, None)])
     assert untouched and untouched < set(daily.read().inputFiles())
+    assert len(daily.unused_folders()) == (0 if same_run else 3)
 
 
-def test_the_files_that_a_table_starts_from_are_neither_copied_nor_changed(table, tmp_path, frame):
-    files = tmp_path / "files"
-    frame(PAIR, [("a", 1)]).write.parquet(str(files))
-    before = {file: file.read_bytes() for file in files.iterdir()}
-    table.start_from(str(files), PAIR)
-    assert not list(Path(table.path).rglob("*.parquet"))
-    table.append(frame("k string, n bigint, m int", [("b", 2, 5)]))
-    assert_rows(table.read(), [("a", 1, None), ("b", 2, 5)])
-    table.overwrite(table.read().where("k = 'b'"))
-    assert_rows(table.read(), [("b", 2, 5)])
-    assert {file: file.read_bytes() for file in files.iterdir()} == before
+def test_another_tools_files_are_read_but_never_changed(table, frame):
+    frame(PAIR, [(1, "a")]).write.parquet(table.path)
+    before = set(Path(table.path).rglob("*"))
     with pytest.raises(FileExistsError):
-        table.start_from(str(files), PAIR)
+        table.overwrite(frame(PAIR, []))
+    assert_rows(table.read(), [(1, "a")])
+    assert set(Path(table.path).rglob("*")) == before
 
 
-def test_plain_files_are_read_and_kept_on_the_first_change(by_key, frame):
-    frame(PAIR, [("a", 1)]).write.parquet(by_key.path)
-    frame("k string, n bigint, m int", [("b", 2, 5)]).write.parquet(by_key.path, mode="append")
-    assert_rows(by_key.read(), [("a", 1, None), ("b", 2, 5)])
-    by_key.append(frame(PAIR, [("c", 3)]))
-    assert_rows(by_key.read(), [("a", 1, None), ("b", 2, 5), ("c", 3, None)])
+@pytest.fixture
+def copy_by_following(spark, tmp_path):
+    """Runs a job that follows a table until it has caught up, and gives all that it has seen."""
 
+    def run(table, schema):
+        copy, checkpoint = Table(spark, str(tmp_path / "copy")), str(tmp_path / "progress")
+        append_stream(follow(table, schema, checkpoint), copy, checkpoint).finish()
+        return copy.read()
 
-def test_a_replayed_batch_reaches_readers_and_followers_once(spark, tmp_path, table, frame):
+    return run
+
+
+def test_a_follower_sees_each_published_row_once_and_no_other(table, frame, copy_by_following):
+    table.append(frame(PAIR, [(0, "replaced")]))
+    table.overwrite(frame(PAIR, [(0, "adopted")]))
     for number in (0, 1, 1, 0):
-        table.append(frame(PAIR, [("batch", number)]), batch=StreamBatch("job", number))
-    table.append(frame(PAIR, [("not streamed", 2)]))
-    assert table.read().count() == 3
-    copy = Table(spark, str(tmp_path / "copy"))
-    append_stream(table.follow(PAIR), copy, str(tmp_path / "progress")).finish()
-    assert_rows(copy.read(), [("batch", 0), ("batch", 1)])
-
-
-@pytest.mark.parametrize("max_writes", [1, 2, 16])
-def test_upserts_keep_the_last_row_of_each_key(table, frame, max_writes):
-    keyed = KeyedTable(table, "k", max_writes=max_writes)
-    for changes in ([("a", 1), ("b", 1), (None, 1)], [("a", 2), (None, 2)], [("c", 3), ("a", 0)]):
-        keyed.upsert(frame(PAIR, changes))
-    assert_rows(keyed.read(), [("a", 0), ("b", 1), ("c", 3), (None, 2)])
-    assert_rows(keyed.read(frame("k string", [("a",), (None,)])), [("a", 0), (None, 2)])
-    assert table.snapshot().write_count <= max_writes
+        table.append(frame(PAIR, [(number, "batch")]), batch=StreamBatch("job", number))
+    copy_by_following(table, PAIR)
+    table.append(frame(PAIR, [(2, "not streamed")]))
+    table.stage(frame(PAIR, [(3, "staged")]))
+    expected = [(0, "adopted"), (0, "batch"), (1, "batch"), (2, "not streamed")]
+    assert_rows(table.read(), expected)
+    assert_rows(copy_by_following(table, PAIR), expected)
+
+
+@pytest.mark.parametrize("rewrite", [DatedTable.overwrite, DatedTable.replace_dates])
+def test_a_follower_fails_rather_than_count_rows_twice(daily, frame, copy_by_following, rewrite):
+    daily.append(frame(DATED, [(1, MON), (2, TUE)]))
+    copy_by_following(daily, "n bigint")
+    daily.replace_dates(frame(DATED, []), [str(MON)])
+    assert_rows(copy_by_following(daily, "n bigint"), [(1,), (2,)])
+    rewrite(daily, frame(DATED, [(3, TUE)]))
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        copy_by_following(daily, "n bigint")
+
+
+def test_upserts_keep_the_last_row_of_each_key(spark, table, frame):
+    for changes in ([(1, "a"), (1, "b"), (1, None)], [(2, "a"), (2, None)], [(3, "c"), (0, "a")]):
+        upsert(table, "k", frame(PAIR, changes))
+    with stopping_at_rename(1):
+        upsert(table, "k", frame(PAIR, [(9, "a"), (9, "z")]))
+    plain = spark.read.parquet(table.published_folder()).drop("write")
+    assert_rows(plain, [(0, "a"), (1, "b"), (3, "c"), (2, None)])
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
