@@ -6,8 +6,10 @@
 3. Each member of a bucket is verified against its most central member. That settles a group of near
    copies, however large, with work in proportion to its size.
 4. Where a bucket still holds several classes, the signatures of members of different classes are
-   compared in tiles of bounded size, and the plausible pairs are verified. No bucket is capped.
-5. Classes are the connected components of the verified links.
+   compared in tiles of bounded size, and the plausible pairs are verified.
+5. A bucket too crowded for that holds texts that share a template. Its members are put into new
+   buckets by their rarest shingles, which loses no link, and steps 3 and 4 are applied to those.
+6. Classes are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -22,18 +24,31 @@ from clippulse.llm.frames import (
     Workspace,
     attach,
     batched,
+    map_slices,
     row_key,
     spare_name,
     stored,
     whole_text,
 )
-from clippulse.llm.similarity import Similarity, screen_tiles, sketch, verify_tiles
+from clippulse.llm.similarity import (
+    TOLERANCE,
+    Similarity,
+    screen_tiles,
+    shingle_shares,
+    sketch,
+    verify_tiles,
+)
 from clippulse.operators.bloom import BloomFilter
 from clippulse.operators.joins import join_per_key, join_salted
+from clippulse.support.literals import literal_frame
 
 BLOCK_SIZE = 128
 
+# A bucket is crowded if the members outside its largest class fill more blocks than this.
+_CROWDED_BLOCKS = 8
+
 _BUCKET = ["band", "bucket"]
+_LINKS = "node bigint, root bigint"
 
 
 def duplicate_classes(
@@ -106,35 +121,69 @@ class _Linker:
     ) -> None:
         self._texts, self._nodes, self._similarity = texts, nodes, similarity
         self._block_size, self._workspace = block_size, workspace
+        self._roots = literal_frame(nodes.sparkSession, [], _LINKS)
 
     def roots(self) -> DataFrame:
         """``node, root`` for the nodes that are linked to a lesser one."""
-        followers = self._followers()
-        roots = connected_components(self._verify(self._star_tiles(followers)), self._workspace)
-        links = self._verify(self._cross_tiles(_with_root(followers.where("size > 2"), roots)))
-        if links.isEmpty():
-            return roots
-        return connected_components(roots.union(links), self._workspace)
-
-    def _followers(self) -> DataFrame:
-        """``band, bucket, size, centre, node`` for each member of a bucket but its centre."""
+        crowded = F.col("open_blocks") > _CROWDED_BLOCKS
+        unsettled = self._link_to_centres(self._band_members())
+        self._link(self._cross_tiles(unsettled.where(~crowded)))
+        if not unsettled.where(crowded).isEmpty():
+            members = self._prefix_members(unsettled.where(crowded).select("node").distinct())
+            self._link(self._cross_tiles(self._link_to_centres(members)))
+        return self._roots
+
+    def _band_members(self) -> DataFrame:
+        """``band, bucket, node, centrality`` for the bands that a node shares with another."""
         width = self._similarity.band_width
         keys = (
             F.xxhash64(F.substring("signature", band * width + 1, width))
             for band in range(self._similarity.bands)
         )
         cells = self._nodes.select("node", F.posexplode(F.array(*keys)).alias(*_BUCKET))
-        shared = cells.groupBy(_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
-        # The original of a family of edited copies is the one that lies in the fullest buckets.
-        company = F.sum("size").over(Window.partitionBy("node"))
+        shared = cells.groupBy(_BUCKET).count().where("count > 1")
         members = self._workspace.store(join_per_key(cells, shared, _BUCKET))
-        centres = (
-            members.withColumn("company", company)
-            .groupBy(_BUCKET)
-            .agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("centre"))
+        # The original of a family of edited copies is the one that lies in the fullest buckets.
+        company = F.sum("count").over(Window.partitionBy("node"))
+        return members.select(*_BUCKET, "node", company.alias("centrality"))
+
+    def _prefix_members(self, nodes: DataFrame) -> DataFrame:
+        """Like ``_band_members``, with a bucket for each shingle that may be a pair's rarest.
+
+        This is prefix and positional filtering (Xiao et al., 2008). All that two texts share is at
+        least as common as the rarest shingle that they share. If that much makes up the parts ``a``
+        and ``b`` of their weight, their similarity is at most ``1 / (1 / a + 1 / b - 1)``.
+        """
+        texts = self._with_texts(self._with_keys(nodes)).dropDuplicates(["node"])
+        shares = partial(shingle_shares, self._similarity)
+        shingles = self._workspace.store(
+            map_slices(texts["text", "node"], shares, "node bigint, bucket bigint, share double")
         )
-        followers = join_per_key(members, centres, _BUCKET).where("node != centre")
-        return self._workspace.store(followers)
+        common = shingles.groupBy("bucket").count().where("count > 1")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        as_common = F.sum("share").over(commonest_first)
+        least = self._similarity.threshold - 2 * TOLERANCE
+        prefixes = self._workspace.store(
+            join_salted(shingles, common, ["bucket"])
+            .select(F.lit(0).alias("band"), "bucket", "node", as_common.alias("centrality"))
+            .where(F.col("centrality") >= least)
+        )
+        best = prefixes.groupBy("bucket").agg(F.max("centrality").alias("best"))
+        bound = 1 / (1 / F.col("centrality") + 1 / F.col("best") - 1)
+        viable = join_salted(prefixes, best, ["bucket"]).where(bound >= least)
+        return self._workspace.store(viable.drop("best"))
+
+    def _link_to_centres(self, members: DataFrame) -> DataFrame:
+        """Verify each bucket against its centre, and return what stays open ``_in_blocks``."""
+        centres = members.groupBy(_BUCKET).agg(
+            F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("centre"),
+            F.count("*").alias("size"),
+        )
+        led = join_per_key(members.drop("centrality"), centres, _BUCKET)
+        followers = self._workspace.store(led.where("node != centre"))
+        self._link(self._star_tiles(followers))
+        rooted = _with_root(followers.where("size > 2"), self._roots)
+        return self._workspace.store(self._in_blocks(rooted))
 
     def _star_tiles(self, followers: DataFrame) -> DataFrame:
         """Tiles of one centre and a block of its followers."""
@@ -144,11 +193,11 @@ class _Linker:
         hubs = pairs.select(tile, "centre").distinct().withColumn("partners", F.array())
         return rims.union(hubs).withColumn("root", F.col("node"))
 
-    def _cross_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles with the plausible pairs of different classes in each bucket.
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several classes, each with its ``block``.
 
-        A bucket is cut into blocks, and a tile is a pair of blocks. The largest class of a large
-        bucket gets blocks of its own, which need not meet one another.
+        It has to meet the blocks below ``met``. The largest class of a large bucket lies behind the
+        ``open_blocks``, in blocks of its own that need not meet one another.
         """
         classes = members.groupBy(*_BUCKET, "root").count()
         mixed = (
@@ -163,13 +212,17 @@ class _Linker:
         block = F.when(in_main, open_blocks + F.pmod("node", settled_blocks))
         met = open_blocks + F.when(in_main, 0).otherwise(settled_blocks)
 
-        placed = join_per_key(members, mixed, _BUCKET).select(
+        return join_per_key(members, mixed, _BUCKET).select(
             *_BUCKET,
             "node",
             "root",
             block.otherwise(F.pmod("node", open_blocks)).alias("block"),
             met.alias("met"),
+            open_blocks.alias("open_blocks"),
         )
+
+    def _cross_tiles(self, placed: DataFrame) -> DataFrame:
+        """A tile for each pair of blocks, with its plausible pairs of different classes."""
         signed = placed.join(self._nodes.select("node", "signature"), "node")
         paired = signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
         tile = F.xxhash64(*_BUCKET, F.least("block", "other"), F.greatest("block", "other"))
@@ -182,16 +235,22 @@ class _Linker:
             "tile bigint, node bigint, root bigint, partners array<bigint>",
         )
 
-    def _verify(self, tiles: DataFrame) -> DataFrame:
-        """Bring the texts to their tiles, and return links between the roots of similar ones."""
-        wanted = self._workspace.store(tiles.join(self._nodes.select("node", "key"), "node"))
+    def _link(self, tiles: DataFrame) -> None:
+        """Bring the texts to their tiles, and merge the classes of those that are similar."""
+        wanted = self._with_keys(tiles)
         if wanted.isEmpty():
-            return wanted.select("node", "root")
+            return
+        verify = partial(verify_tiles, self._similarity)
+        links = self._workspace.store(_by_tile(self._with_texts(wanted)).mapInArrow(verify, _LINKS))
+        if not links.isEmpty():
+            self._roots = connected_components(self._roots.union(links), self._workspace)
+
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        return self._workspace.store(rows.join(self._nodes.select("node", "key"), "node"))
+
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
         texts = BloomFilter.build(wanted, "key").prefilter(self._texts, "key")
-        links = _by_tile(wanted.join(texts, "key").drop("key")).mapInArrow(
-            partial(verify_tiles, self._similarity), "node bigint, root bigint"
-        )
-        return self._workspace.store(links)
+        return wanted.join(texts, "key").drop("key")
 
     def _blocks(self, members: Column) -> Column:
         return F.ceil(members / self._block_size)

@@ -93,7 +93,7 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
-    return duplicate_classes(load(spark, data_dir, "documents"))
+    return duplicate_classes(load(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

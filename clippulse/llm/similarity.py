@@ -11,11 +11,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from clippulse.llm.arrays import binary_column, slices, struct_column
+from clippulse.llm.arrays import binary_column, owners, row_sums, slices, struct_column
 from clippulse.llm.probminhash import Shingles, probability_jaccard
 
 # Lets a similarity of exactly the threshold pass despite rounding.
-_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
 
 # A pair is verified unless its signatures fall short by more standard errors than this.
 _SCREEN_ERRORS = 5
@@ -67,6 +67,19 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     )
 
 
+def shingle_shares(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each distinct shingle (``bucket``) of each text, with its ``share`` of the text."""
+    shingles = Shingles(batch["text"], similarity.shingle_words)
+    owner = owners(shingles.bounds)
+    return pa.record_batch(
+        {
+            "node": batch["node"].take(owner),
+            "bucket": shingles.elements.view(np.int64),
+            "share": shingles.weights / row_sums(shingles.weights, shingles.bounds)[owner],
+        }
+    )
+
+
 def screen_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -119,7 +132,7 @@ def _verify(similarity: Similarity, tile: dict[int, dict]) -> Iterator[dict]:
             own, other = find(row["root"]), find(partner["root"])
             if own != other and (
                 probability_jaccard(row["shingles"], partner["shingles"])
-                >= similarity.threshold - _TOLERANCE
+                >= similarity.threshold - TOLERANCE
             ):
                 parents[own] = other
                 yield {"node": own, "root": other}

@@ -60,7 +60,7 @@ def test_losses_match_brute_force_however_the_corpus_is_chunked(frame, order, ch
 
 
 def test_the_vocabulary_never_exceeds_its_size_and_leaves_out_all_of_a_tie(frame):
-    docs = frame(DOCS, [(1, "a a a A b b b c c c d d e")])
+    docs = frame(DOCS, [(1, "a a a a b b b c c c d d D")])
     assert [len(shared_vocabulary(docs, size)) - 2 for size in (1, 2, 3, 9)] == [1, 1, 3, 4]
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clippulse.llm import plans
+from clippulse.llm import near_duplicates, plans
 from clippulse.llm.components import connected_components
 from clippulse.llm.frames import Workspace
 from clippulse.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -104,7 +104,7 @@ def test_components_of_chains_stars_and_odd_links(spark, frame):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-@pytest.mark.parametrize("block_size", [4, 128])
+@pytest.mark.parametrize("block_size", [1, 4, 128])
 def test_classes_match_brute_force_where_buckets_are_crowded(frame, block_size):
     original, boilerplate = prose(0, 200), prose(1, 120)
     texts = [original.upper(), *[original] * 20]
@@ -121,6 +121,23 @@ def test_classes_match_brute_force_where_buckets_are_crowded(frame, block_size):
     assert_rows(found, brute_force_classes(rows))
 
 
+def test_a_crowd_on_one_template_is_not_compared_pairwise_and_loses_no_link(frame, monkeypatch):
+    """With one band, that bucket is the only place where the pairs can be found."""
+    template, one_band = prose(0, 120), Similarity(bands=1, band_width=1)
+    texts = [f"{template} {prose(seed, 22)}" for seed in range(1, 1201)]
+    texts += [f"{text} more" for text in texts[:200]]
+    buckets = Shingles(pa.array(texts), 5).byte_signatures(1)[:, 0]
+    paired = [n for n in range(1200, 1400) if buckets[n] == buckets[n - 1200]]
+
+    by_tile, tiled_rows = near_duplicates._by_tile, []
+    monkeypatch.setattr(
+        near_duplicates, "_by_tile", lambda rows: tiled_rows.append(rows.count()) or by_tile(rows)
+    )
+    found = duplicate_classes(frame(DOCS, enumerate(texts)), one_band, block_size=8)
+    assert_rows(found.where("doc_id != class_id"), [(n, n - 1200, 2) for n in paired])
+    assert len(paired) > 190 and sum(tiled_rows) < 3 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_weights_count(frame):
     words, refrain = prose(0, 104).split(), prose(1, 5)
     rows = [
@@ -154,4 +171,4 @@ def test_the_plan_matches_brute_force(spark, small_archive):
     rows = rows_of(plans.load(spark, small_archive, "documents").select("doc_id", "text"))
     expected = brute_force_classes(rows)
     assert any(size > 1 for _, _, size in expected)
-    assert_rows(plans.near_duplicate_classes(spark, small_archive), expected)
+    assert_rows(plans.near_duplicate_classes(spark, small_archive), [row[:2] for row in expected])
