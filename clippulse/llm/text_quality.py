@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from clippulse.llm.arrays import list_column, owners, row_sums, run_heads
 from clippulse.llm.examples import sample_labels, with_texts
 from clippulse.llm.frames import batched, whole_text
+from clippulse.llm.logistic import fit_logistic
 from clippulse.llm.words import Words, byte_class
 
 SAMPLE_SIZE = 20_000
@@ -40,7 +41,6 @@ _MEASURES = 2 + len(_CHARACTER_KINDS) + len(_REPEAT_WIDTHS)
 
 _KNOT_QUANTILES = (0, 0.02, 0.1, 0.5, 0.9, 0.95, 0.98, 1)
 _PENALTY = 0.5
-_NEWTON_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -72,15 +72,8 @@ def fit_quality(
     values = table["measures"].combine_chunks().flatten().to_numpy().reshape(-1, _MEASURES)
 
     knots = np.quantile(values if len(good) else np.zeros((1, _MEASURES)), _KNOT_QUANTILES, axis=0)
-    inputs, prior = _ramps(values, knots), (good.sum() + 1) / (len(good) + 2)
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        expected = 0.5 + 0.5 * np.tanh((np.log(prior / (1 - prior)) + inputs @ weights) / 2)
-        slope = inputs.T @ (good - expected) - _PENALTY * weights
-        curvature = (inputs.T * (expected * (1 - expected))) @ inputs
-        step = np.linalg.solve(curvature + _PENALTY * np.eye(len(weights)), slope)
-        # Far from the optimum a full step can overshoot.
-        weights += step / max(np.abs(step).max(), 1)
+    prior = (good.sum() + 1) / (len(good) + 2)
+    weights = fit_logistic(_ramps(values, knots), good, _PENALTY, np.log(prior / (1 - prior)))
     return QualityClassifier(knots, weights, float(prior))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from clippulse.llm.arrays import bounds_of, mix, owners, row_sums, run_heads
+from clippulse.llm.arrays import bounds_of, mix, owners, row_sums
 from clippulse.llm.words import Words
 
 # A cue tells if it is in this many times as large a share of the positive texts as of the others.
@@ -16,6 +16,7 @@ _MIN_RATIO = 20
 _CHANCE_CUES = 0.5
 
 _COPY_WINDOW = 4
+_SEARCHES = 4
 
 
 def cues(words: Words) -> list[np.ndarray]:
@@ -44,30 +45,57 @@ def tags_from_documents(
 
     A cue tells if it is far more common in positive texts than in the others, and more so than
     chance explains among that many cues. Copies and near copies count once, or else every rare word
-    of a much-copied text would seem to tell.
+    of a much-copied text would seem to tell. The search is repeated on the positive texts that no
+    cue explains yet, among which rarer cues stand out.
     """
     if not batches:
         return []
-    groups = [
-        (original & is_positive, original & ~is_positive)
-        for original, is_positive in zip(_originals(batches), positive, strict=True)
+    is_positive, original = np.concatenate(positive), _originals(batches)
+    others = original & ~is_positive
+    bounds = bounds_of(np.concatenate([words.counts for words in batches]))
+    owner, tags = owners(bounds), np.zeros(bounds[-1], bool)
+    taggable = np.flatnonzero(is_positive[owner])
+    tallies = [
+        _Tally(np.concatenate(hashes), owner, taggable, others)
+        for hashes in zip(*map(cues, batches), strict=True)
     ]
-    sizes = np.sum([[np.count_nonzero(group) for group in pair] for pair in groups], axis=0)
-    tags = [np.zeros(len(words.starts), bool) for words in batches]
-    if not sizes.all():
-        return tags
-    for hashes in zip(*map(cues, batches), strict=True):
-        in_positive, in_others = (
-            np.concatenate(list(map(_once_per_text, hashes, batches, members)))
-            for members in zip(*groups, strict=True)
+    for _ in range(_SEARCHES):
+        unexplained = original & is_positive & (row_sums(tags, bounds) == 0)
+        if unexplained.any() and others.any():
+            for tally in tallies:
+                tags[taggable] |= tally.telling(unexplained)
+    return np.split(tags, bounds_of([len(words.starts) for words in batches])[1:-1])
+
+
+class _Tally:
+    """For one kind of cue: which positive texts have each, and how many of the ``others``."""
+
+    def __init__(
+        self, hashes: np.ndarray, owner: np.ndarray, taggable: np.ndarray, others: np.ndarray
+    ) -> None:
+        candidates, self._cue_of_word = np.unique(hashes[taggable], return_inverse=True)
+        _, firsts = np.unique(hashes + mix(owner.view(np.uint64)), return_index=True)
+        firsts = firsts[np.isin(hashes[firsts], candidates)]
+        self._cue, self._text = np.searchsorted(candidates, hashes[firsts]), owner[firsts]
+        self._misses = np.bincount(self._cue[others[self._text]], minlength=len(candidates))
+        self._n_others = np.count_nonzero(others)
+
+    def telling(self, positive: np.ndarray) -> np.ndarray:
+        """Flags for the taggable words whose cue sets these positive texts apart."""
+        misses, n_positive = self._misses, np.count_nonzero(positive)
+        hits = np.bincount(self._cue[positive[self._text]], minlength=len(misses))
+        texts, share = hits + misses, n_positive / (n_positive + self._n_others)
+        # Chernoff's bound: the chance of a split this uneven is at most exp(-surprise).
+        surprise = sum(
+            seen * np.log(np.maximum(seen, 1) / (np.maximum(texts, 1) * expected))
+            for seen, expected in ((hits, share), (misses, 1 - share))
         )
-        telling = _telling(in_positive, in_others, *sizes)
-        for marked, own, words, is_positive in zip(tags, hashes, batches, positive, strict=True):
-            marked |= np.isin(own, telling) & np.repeat(is_positive, words.counts)
-    return tags
+        rivals = len(texts) - np.searchsorted(np.sort(texts), hits)
+        lopsided = hits * self._n_others >= _MIN_RATIO * misses * n_positive
+        return (lopsided & (surprise >= np.log(rivals / _CHANCE_CUES)))[self._cue_of_word]
 
 
-def _originals(batches: Sequence[Words]) -> list[np.ndarray]:
+def _originals(batches: Sequence[Words]) -> np.ndarray:
     """Flags for the texts of which at most half is also in an earlier text."""
     windows = np.concatenate([words.window_hashes(_COPY_WINDOW) for words in batches])
     bounds = bounds_of(np.concatenate([words.counts for words in batches]))
@@ -76,27 +104,4 @@ def _originals(batches: Sequence[Words]) -> list[np.ndarray]:
     bounds = np.searchsorted(looked_at, bounds)
     _, first, index = np.unique(windows[looked_at], return_index=True, return_inverse=True)
     owner = owners(bounds)
-    original = 2 * row_sums(owner[first][index] < owner, bounds) <= np.diff(bounds)
-    return np.split(original, bounds_of([len(words.counts) for words in batches])[1:-1])
-
-
-def _once_per_text(hashes: np.ndarray, words: Words, chosen: np.ndarray) -> np.ndarray:
-    owner = owners(words.bounds)
-    order = np.argsort(hashes + mix(owner.view(np.uint64)))
-    hashes, owner = hashes[order], owner[order]
-    return hashes[(run_heads(hashes) | run_heads(owner)) & chosen[owner]]
-
-
-def _telling(
-    in_positive: np.ndarray, in_others: np.ndarray, n_positive: int, n_others: int
-) -> np.ndarray:
-    candidates, hits = np.unique(in_positive, return_counts=True)
-    in_others = np.sort(in_others)
-    misses = np.searchsorted(in_others, candidates, "right") - in_others.searchsorted(candidates)
-    texts, share = hits + misses, n_positive / (n_positive + n_others)
-    # Chernoff's bound: the chance of a split this uneven is at most exp(-surprise).
-    surprise = hits * np.log(hits / (texts * share))
-    surprise += misses * np.log(np.maximum(misses, 1) / (texts * (1 - share)))
-    rivals = len(texts) - np.searchsorted(np.sort(texts), hits)
-    lopsided = hits * n_others >= _MIN_RATIO * misses * n_positive
-    return candidates[lopsided & (surprise >= np.log(rivals / _CHANCE_CUES))]
+    return 2 * row_sums(owner[first][index] < owner, bounds) <= np.diff(bounds)

@@ -8,6 +8,7 @@ fixed 4 MB whatever it has seen. Tagging happens in the scan, and shuffles nothi
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,6 +20,7 @@ from clippulse.llm.arrays import GOLDEN, mix, row_sums, slices, struct_column
 from clippulse.llm.crf import FEATURE_BITS, ChainModel, Tokens
 from clippulse.llm.examples import sample_labels, with_texts
 from clippulse.llm.frames import MEGABYTE, SPANS, whole_text, with_text_fields
+from clippulse.llm.logistic import fit_logistic, sigmoid
 from clippulse.llm.token_labels import cues, tags_from_documents, tags_from_spans
 from clippulse.llm.words import Words
 
@@ -26,12 +28,23 @@ SAMPLE_SIZE = 2000
 SAMPLE_BYTES = 8 * MEGABYTE
 
 _STEP_BYTES = 2**15
-_SCORED_WORDS = 16
+_SCORED_WORDS = 4
+
+# The log-odds of a text being toxic, before the sample has had its say.
+_PRIOR_LOG_ODDS = -4.0
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The field, and the weights that turn the marginals of a text into its score."""
+
+    field: ChainModel
+    weights: np.ndarray
 
 
 def fit_on_spans(
     examples: DataFrame, sample_size: int = SAMPLE_SIZE, sample_bytes: int = SAMPLE_BYTES
-) -> ChainModel:
+) -> ToxicityModel:
     """Fit on rows of ``text`` and ``spans``, an array of ``start, end`` in code points.
 
     A word is toxic if it overlaps a span; null spans are none. Of the texts with spans, and of
@@ -50,7 +63,7 @@ def fit_on_spans(
     parts = _fetch(clean.union(toxic), sample_bytes)
     batches = [Words.normalized(part["text"]) for part in parts]
     spans = (part["spans"].to_pylist() for part in parts)
-    return _fit(batches, list(map(tags_from_spans, batches, spans)))
+    return _fit(parts, batches, list(map(tags_from_spans, batches, spans)))
 
 
 def fit_on_documents(
@@ -58,12 +71,12 @@ def fit_on_documents(
     labels: DataFrame,
     sample_size: int = SAMPLE_SIZE,
     sample_bytes: int = SAMPLE_BYTES,
-) -> ChainModel:
+) -> ToxicityModel:
     """Fit on documents of which ``labels`` (``doc_id, label``) says whether they are toxic.
 
     Of each class, at most ``sample_size`` documents with ``sample_bytes`` in all are used, each of
     them whole. Null labels are ignored. If no word tells the classes apart, as when one of them is
-    missing, the model finds nothing toxic.
+    missing, no word is ever tagged and all texts score alike.
     """
     clean, toxic = (
         sample_labels(labels.where(F.col("label").cast("int") == label), sample_size)
@@ -72,16 +85,16 @@ def fit_on_documents(
     parts = _fetch(with_texts(clean.union(toxic), docs), sample_bytes)
     batches = [Words.normalized(part["text"]) for part in parts]
     is_toxic = [part["label"].to_numpy() == 1 for part in parts]
-    return _fit(batches, tags_from_documents(batches, is_toxic))
+    return _fit(parts, batches, tags_from_documents(batches, is_toxic))
 
 
-def tag_toxicity(docs: DataFrame, model: ChainModel) -> DataFrame:
+def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, ``expected_toxic_words`` and ``toxic_spans``.
 
     With ``p`` for a word's marginal probability of being toxic, the spans are the runs of words
-    with ``p >= 0.5``, in code points, and the expected number is the sum of ``p``. The score is
-    ``1 - product(1 - p ** 2)`` over the 16 likeliest words: one sure word or a few likely ones take
-    it towards 1, while faint doubts about thousands of words do not add up in a long text.
+    with ``p >= 0.5``, in code points, and the expected number is the sum of ``p``. The score is a
+    logistic function of the four greatest ``p``, fitted to the sample's labels. It learns whether
+    one such word suffices, and faint doubts about thousands of words do not add up in a long text.
 
     A text without words, null included, scores 0. Repeated rows are each tagged, and other columns
     are kept unless a result has their name.
@@ -103,8 +116,23 @@ def _fetch(sample: DataFrame, max_bytes: int) -> list[pa.RecordBatch]:
     ]
 
 
-def _fit(batches: list[Words], tags: list[np.ndarray]) -> ChainModel:
-    return ChainModel.fit(list(zip(map(_tokens, batches), tags, strict=True)))
+def _fit(
+    parts: list[pa.RecordBatch], batches: list[Words], tags: list[np.ndarray]
+) -> ToxicityModel:
+    tokens = list(map(_tokens, batches))
+    field = ChainModel.fit(list(zip(tokens, tags, strict=True)))
+    inputs = [row for own in tokens for row in _evidence(field.marginals(own), own.bounds)]
+    labels = np.array([label for part in parts for label in part["label"].to_pylist()])
+    weights = fit_logistic(np.reshape(inputs, (-1, 1 + _SCORED_WORDS)), labels, 1, _PRIOR_LOG_ODDS)
+    return ToxicityModel(field, weights)
+
+
+def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text a constant, and the roots of its greatest marginals in descending order."""
+    evidence = np.zeros((len(bounds) - 1, _SCORED_WORDS))
+    for row, own in zip(evidence, np.split(marginals, bounds[1:-1]), strict=True):
+        row[: len(own)] = np.sort(own)[::-1][:_SCORED_WORDS]
+    return np.insert(np.sqrt(evidence), 0, 1, axis=1)
 
 
 def _tokens(words: Words) -> Tokens:
@@ -114,13 +142,13 @@ def _tokens(words: Words) -> Tokens:
     return Tokens(np.stack(features), words.bounds)
 
 
-def _tag(model: ChainModel, texts: pa.Array) -> pa.Array:
+def _tag(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     words = Words.normalized(texts)
     # The last bits depend on a text's place in the batch.
-    toxic = model.marginals(_tokens(words)).round(12)
-    likeliest = (np.sort(own)[-_SCORED_WORDS:] for own in np.split(toxic, words.bounds[1:-1]))
+    toxic = model.field.marginals(_tokens(words)).round(12)
+    log_odds = _PRIOR_LOG_ODDS + (_evidence(toxic, words.bounds) * model.weights).sum(axis=1)
     return struct_column(
-        score=np.array([1 - np.prod(1 - own**2) for own in likeliest]),
+        score=sigmoid(log_odds) * (words.counts > 0),
         expected_toxic_words=row_sums(toxic, words.bounds),
         toxic_spans=words.spans(toxic >= 0.5),
     )

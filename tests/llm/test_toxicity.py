@@ -111,7 +111,7 @@ def test_odd_rows_clashing_columns_and_no_rows(frame, model):
 def test_without_anything_to_learn_nothing_is_toxic(frame, labels):
     docs = frame(DOCS, ODD_ROWS)
     tagged = tag_toxicity(docs, fit_on_documents(docs, frame(LABELS, labels)))
-    assert all(row["score"] < 1e-9 for row in records(tagged))
+    assert all(row["score"] < 0.1 and row["expected_toxic_words"] == 0 for row in records(tagged))
 
 
 def test_the_plan_is_accurate_on_labels_that_it_never_reads(spark, archive, tmp_path):
