@@ -75,7 +75,8 @@ def update_author_sketches(warehouse: Warehouse, days: Sequence[date] = ()) -> N
 
 def rolling_authors(warehouse: Warehouse) -> DataFrame:
     """Per video and ingest date: its rows, and its distinct authors over a week and to date."""
-    estimates = rolling_distinct(_author_sketches(warehouse).read(), "video_id", "ingest_date", 7)
+    sketches, by = _author_sketches(warehouse).read(), ("video_id", "ingest_date")
+    estimates = rolling_distinct(sketches.select(*by, *sketches.drop(*by).columns), *by, 7)
     return estimates.withColumnsRenamed(
         {"rolling": "authors_7d_est", "to_date": "authors_to_date_est"}
     )
