@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.llm.frames import MEGABYTE, Workspace, map_slices, stored, whole_text
@@ -26,6 +26,7 @@ from clippulse.llm.ngrams import (
     answer,
     count_words,
 )
+from clippulse.operators.joins import join_per_key
 from clippulse.support.conf import task_count
 
 CHUNK_BYTES = 4 * MEGABYTE
@@ -33,7 +34,7 @@ CHUNK_BYTES = 4 * MEGABYTE
 # A shard is sent the n-grams of about this many occurrences, and so far fewer distinct ones.
 _SHARD_OCCURRENCES = 2_000_000
 
-_CHUNKS = "tokens binary, doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>"
+_CHUNKS = "tokens binary, doc_ids array<bigint>, lengths array<bigint>"
 _REPORTS = "chunk bigint, shard bigint, gaps binary, target binary, background binary"
 _ANSWERS = "chunk bigint, shard bigint, target binary, background binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
@@ -60,7 +61,7 @@ def shared_vocabulary(docs: DataFrame, size: int = 500_000, min_count: int = 2)
 
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: Column,
+    target: DataFrame,
     vocabulary: WordIds,
     order: int = 2,
     smoothing: float = 500.0,
@@ -68,8 +69,8 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """``doc_id, n_tokens, target_loss, background_loss, score`` for every row.
 
-    The target model learns from the rows where ``in_target`` is true, and the background from all.
-    To rank against an outside corpus, add it to ``docs`` and mark it so. Losses are mean bits per
+    The target model learns from the rows whose ``doc_id`` is in ``target``, and the background from
+    all. To rank against an outside corpus, add it to ``docs`` as well. Losses are mean bits per
     token, and ``score`` is the target's less the background's: the lower, the more like the target.
 
     A word's probability is ``(count + smoothing * p) / (count of its history + smoothing)``, where
@@ -82,16 +83,12 @@ def cross_entropy_difference(
     """
     if not 1 <= order <= MAX_ORDER or smoothing <= 0:
         raise ValueError(f"the order must be 1 to {MAX_ORDER}, and the smoothing positive")
-    marked = docs.select(
-        whole_text().alias("text"),
-        F.col("doc_id").cast("bigint"),
-        F.coalesce(in_target, F.lit(False)).alias("in_target"),
-    )
-    chunked = map_slices(marked, vocabulary.chunk, _CHUNKS, chunk_bytes)
-    chunks = stored(chunked.withColumn("chunk", F.monotonically_increasing_id()))
+    texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint"))
+    chunked = map_slices(texts, vocabulary.chunk, _CHUNKS, chunk_bytes)
+    chunks = _marked(stored(chunked.withColumn("chunk", F.monotonically_increasing_id())), target)
     models = _size_models(chunks, order, smoothing, len(vocabulary))
 
-    reports = map_slices(chunks.drop("doc_ids"), models.report, _REPORTS, size=0)
+    reports = map_slices(chunks, models.report, _REPORTS, size=0)
     answers = reports.groupBy("shard").applyInArrow(answer, _ANSWERS)
     # Renamed, so that the two sides of the grouping do not seem to be one column.
     by_chunk = chunks.withColumnRenamed("chunk", "number").groupBy("number")
@@ -101,6 +98,16 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _marked(chunks: DataFrame, target: DataFrame) -> DataFrame:
+    """Add for each document whether it is ``in_target``. Done this late, it shuffles no text."""
+    members = target.select("doc_id", F.lit(True).alias("member")).dropna().distinct()
+    documents = chunks.select("chunk", F.posexplode("doc_ids").alias("place", "doc_id"))
+    flag = F.struct("place", F.isnotnull("member").alias("in_target"))
+    flags = F.sort_array(F.collect_list(flag))["in_target"].alias("in_target")
+    marks = join_per_key(documents, members, ["doc_id"], "left").groupBy("chunk").agg(flags)
+    return chunks.join(stored(marks), "chunk").select(*chunks.columns, "in_target")
+
+
 def _size_models(chunks: DataFrame, order: int, smoothing: float, outcomes: int) -> NgramModels:
     documents = chunks.select(F.inline(F.arrays_zip("in_target", "lengths")))
     sizes = documents.agg(

@@ -58,7 +58,6 @@ class WordIds:
             {
                 "tokens": varint.pack(tokens, bounds_of([len(tokens)])),
                 "doc_ids": list_column(batch["doc_id"], rows),
-                "in_target": list_column(batch["in_target"], rows),
                 "lengths": list_column(words.counts + 1, rows),
             }
         )

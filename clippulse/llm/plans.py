@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from clippulse.llm.cross_entropy import cross_entropy_difference, shared_vocabulary
 from clippulse.llm.decontamination import find_contamination
 from clippulse.llm.derivatives import page_text
-from clippulse.llm.frames import broadcast_if_small
 from clippulse.llm.near_duplicates import duplicate_classes
 from clippulse.llm.pii import find_pii
 from clippulse.llm.pii_mentions import KINDS
@@ -57,9 +56,8 @@ def tokenizer_file(name: str) -> str:
 def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with those labelled good as the target."""
     docs = load(spark, data_dir, "documents")
-    good = load(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality")
-    marked = docs.join(broadcast_if_small(good.distinct()), "doc_id", "left")
-    return cross_entropy_difference(marked, F.isnotnull("quality"), shared_vocabulary(docs))
+    good = load(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(docs, good, shared_vocabulary(docs))
 
 
 def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

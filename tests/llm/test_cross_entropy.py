@@ -54,7 +54,7 @@ def test_losses_match_brute_force_however_the_corpus_is_chunked(frame, order, ch
     rows = [*ODD_ROWS, *((seed, prose(seed, seed, vocabulary=12)) for seed in range(10, 30))]
     docs = with_clashing_columns(frame(DOCS, rows))
     scored = cross_entropy_difference(
-        docs, F.col("doc_id") % 2 == 0, shared_vocabulary(docs), order, 5.0, chunk_bytes
+        docs, docs.where("doc_id % 2 = 0"), shared_vocabulary(docs), order, 5.0, chunk_bytes
     )
     assert_rows(scored, brute_force(rows, lambda doc_id: doc_id and doc_id % 2 == 0, order, 5.0))
 
@@ -67,7 +67,7 @@ def test_the_vocabulary_never_exceeds_its_size_and_leaves_out_all_of_a_tie(frame
 def test_unmarked_documents_of_the_targets_kind_score_lowest(frame):
     rows = [(n, prose(n, 80, vocabulary=40 if n < 30 else 400)) for n in range(100)]
     docs = frame(DOCS, [*rows, (100, prose(0, 300_000, vocabulary=400))])
-    scored = cross_entropy_difference(docs, F.col("doc_id") < 20, shared_vocabulary(docs))
+    scored = cross_entropy_difference(docs, docs.where("doc_id < 20"), shared_vocabulary(docs))
     ranked = rows_of(scored.select(F.rank().over(Window.orderBy("score")), "doc_id", "n_tokens"))
     assert {doc_id for _, doc_id, _ in ranked[:30]} == set(range(30))
     assert max(tokens for _, _, tokens in ranked) == 300_001
@@ -76,7 +76,7 @@ def test_unmarked_documents_of_the_targets_kind_score_lowest(frame):
 @pytest.mark.parametrize("rows", [[], [(1, None)], ODD_ROWS])
 def test_without_a_target_all_scores_are_zero(frame, rows):
     docs = frame(DOCS, rows)
-    scored = cross_entropy_difference(docs, F.lit(False), shared_vocabulary(docs))
+    scored = cross_entropy_difference(docs, docs.limit(0), shared_vocabulary(docs))
     assert_rows(scored.select("score"), [(0.0,)] * len(rows))
 
 
