@@ -48,6 +48,7 @@ def batched(
             inputs = batch.flatten()
             for rows in slices(inputs[0], size):
                 yield kernel(*(values[rows] for values in inputs))
+            _release_memory()
 
     named = (column.alias(f"input_{index}") for index, column in enumerate(columns))
     return F.arrow_udf(run, returns)(F.struct(*named))
@@ -59,12 +60,13 @@ def map_slices(
     returns: str,
     size: int = MEGABYTE,
 ) -> DataFrame:
-    """Like ``batched``, for a kernel that makes any number of rows."""
+    """Like ``batched``, for a kernel that makes any number of rows. The first column is ragged."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0), size):
                 yield kernel(batch[part])
+            _release_memory()
 
     return rows.mapInArrow(run, returns)
 
@@ -135,3 +137,8 @@ class Workspace:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and keep them as long as the application runs."""
     return Workspace(rows.sparkSession).store(rows)
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, also while the worker idles through other stages."""
+    pa.default_memory_pool().release_unused()

@@ -26,7 +26,7 @@ from clippulse.llm.arrays import (
     places,
     struct_column,
 )
-from clippulse.llm.frames import batched, whole_text
+from clippulse.llm.frames import MEGABYTE, batched, whole_text
 from clippulse.llm.gumbel_search import Search
 from clippulse.llm.piece_lattice import Lattice, Vocabulary
 
@@ -40,6 +40,9 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The piece of merge rank r is given a weight in proportion to 1 / (r + this): Zipf's law.
 _ZIPF_OFFSET = 10
 
+# A lattice with its samples takes about 75 times the bytes of its text.
+_LATTICE_TEXT_BYTES = MEGABYTE // 2
+
 
 def load_vocabulary(model_path: str) -> Vocabulary:
     """Read a SentencePiece model file, which only the submitting machine needs.
@@ -92,8 +95,8 @@ def sample_segmentations(
     """
     if k < 1:
         raise ValueError("at least one segmentation must be drawn")
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    samples = batched(partial(_sample, vocabulary, k, sharpness), _SAMPLES, whole_text(), key)
+    draw, key = partial(_sample, vocabulary, k, sharpness), F.xxhash64(F.lit(seed), "doc_id")
+    samples = batched(draw, _SAMPLES, whole_text(), key, size=_LATTICE_TEXT_BYTES)
     return docs.select("doc_id", F.inline(samples))
 
 
