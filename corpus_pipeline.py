@@ -18,9 +18,22 @@ from clippulse.llm.plans import PIECE_MODEL, load, tokenizer_file
 from clippulse.llm.repetition import drop_repetitive
 from clippulse.llm.segmentation import load_vocabulary, sample_segmentations
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time from now on, unless the session has its own size.
+
+    Executors keep the buffers of their largest batch outside the heap through all later stages, and
+    no stage works on more than a megabyte at once.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repeat themselves too much."""
+    _use_small_batches(spark)
     return drop_repetitive(docs)
 
 
