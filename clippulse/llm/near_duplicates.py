@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
 1. One scan gives every document a signature and a fingerprint of its weighted shingles. Documents
-   with the same fingerprint are copies, and go on as one *node*.
+   that agree in both are copies, and go on as one *node*.
 2. Nodes that agree in a whole band of their signatures share a *bucket*.
 3. Each member of a bucket is verified against its most central member. That settles a group of near
    copies, however large, with work in proportion to its size.
@@ -47,6 +47,9 @@ BLOCK_SIZE = 128
 # A bucket is crowded if the members outside its largest class fill more blocks than this.
 _CROWDED_BLOCKS = 8
 
+# Among billions of texts, some unrelated ones share a 64-bit fingerprint. Their signatures differ.
+_CONTENT = ["fingerprint", "signature_hash"]
+
 _BUCKET = ["band", "bucket"]
 _LINKS = "node bigint, root bigint"
 
@@ -89,23 +92,27 @@ def drop_near_duplicates(
 def _members(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """``key, leader, class_size`` for every row, where the leader is the class's least key."""
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    sketched = batched(partial(sketch, similarity), "node bigint, signature binary", F.col("text"))
-    rows = stored(texts.select("key", F.inline(F.array(sketched))))
+    fields = "fingerprint bigint, signature binary"
+    sketched = F.inline(F.array(batched(partial(sketch, similarity), fields, F.col("text"))))
+    rows = stored(
+        texts.select("key", sketched).withColumn("signature_hash", F.xxhash64("signature"))
+    )
+    distinct = rows.groupBy(_CONTENT).agg(
+        F.min("key").alias("key"),
+        F.first("signature").alias("signature"),
+        F.count("*").alias("copies"),
+    )
+    # The hash of one 64-bit number is a permutation, so nodes are both unique and evenly spread.
+    node = F.xxhash64(F.monotonically_increasing_id())
     with Workspace(docs.sparkSession) as workspace:
-        nodes = workspace.store(
-            rows.groupBy("node").agg(
-                F.min("key").alias("key"),
-                F.first("signature").alias("signature"),
-                F.count("*").alias("copies"),
-            )
-        )
+        nodes = workspace.store(distinct.withColumn("node", node))
         roots = _Linker(texts, nodes, similarity, block_size, workspace).roots()
         rooted = _with_root(nodes.drop("signature"), roots)
         classes = rooted.groupBy("root").agg(
             F.min("key").alias("leader"), F.sum("copies").alias("class_size")
         )
-        led = join_per_key(rooted, classes, ["root"]).select("node", "leader", "class_size")
-        return join_salted(rows.select("key", "node"), stored(led), ["node"])
+        led = join_per_key(rooted, classes, ["root"]).select(*_CONTENT, "leader", "class_size")
+        return join_salted(rows.select("key", *_CONTENT), stored(led), _CONTENT)
 
 
 class _Linker:

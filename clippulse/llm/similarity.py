@@ -58,11 +58,11 @@ class Similarity:
 
 
 def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    """The fingerprint (``node``) and the ``signature`` of each text."""
+    """The ``fingerprint`` and the ``signature`` of each text."""
     shingles, size = Shingles(texts, similarity.shingle_words), similarity.components
     signatures = shingles.byte_signatures(size).ravel()
     return struct_column(
-        node=shingles.fingerprints(),
+        fingerprint=shingles.fingerprints(),
         signature=binary_column(signatures, size * np.arange(len(texts) + 1)),
     )
 

@@ -13,7 +13,7 @@ from clippulse.llm.components import connected_components
 from clippulse.llm.frames import Workspace
 from clippulse.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from clippulse.llm.probminhash import Shingles, probability_jaccard
-from clippulse.llm.similarity import Similarity, verify_tiles
+from clippulse.llm.similarity import Similarity, sketch, verify_tiles
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_ROWS, normalized_words, prose, with_clashing_columns
 
@@ -154,6 +154,17 @@ def test_the_threshold_is_inclusive_and_weights_count(frame):
     assert_rows(found, [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 6), (8, 8)])
 
 
+def test_unrelated_texts_with_one_fingerprint_stay_apart(frame, monkeypatch):
+    def colliding(similarity, texts):
+        fields = pa.array([0] * len(texts)), sketch(similarity, texts).field("signature")
+        return pa.StructArray.from_arrays(fields, ["fingerprint", "signature"])
+
+    monkeypatch.setattr(near_duplicates, "sketch", colliding)
+    texts = [prose(0, 100), prose(1, 100), prose(0, 100), f"{prose(1, 100)} more", prose(2, 100)]
+    rows = list(enumerate(texts))
+    assert_rows(duplicate_classes(frame(DOCS, rows)), brute_force_classes(rows))
+
+
 def test_odd_rows_and_clashing_columns(frame):
     docs = with_clashing_columns(frame(DOCS, [*ODD_ROWS, (None, "One id!")]))
     classes = [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 2), (4, 4, 2), (5, 5, 1), (5, 5, 2)]
