@@ -41,11 +41,24 @@ class Bootstrap:
     A pattern is accepted if at least ``min_values`` distinct values fill it, and their confidences,
     with one more value of confidence 0, average ``min_confidence``. Copies of a document therefore
     add no weight. ``iterations`` limits how many steps away from the seeds a discovery may lie.
+
+    ``seed_patterns`` are trusted from the start, and the values that fill them teach further
+    patterns as seeds do. They are written as ``learn_patterns`` lists them.
     """
 
     min_values: int = 3
     min_confidence: float = 0.6
     iterations: int = 3
+    seed_patterns: tuple[str, ...] = ()
+
+
+# Names under which code and settings files hold credentials.
+_CREDENTIAL_NAMES = ("password", "passwd", "secret", "token", "apikey", "api key", "access key")
+
+# Credentials have no form of their own, and never stand where addresses and numbers do.
+WITH_CREDENTIALS = Bootstrap(
+    seed_patterns=tuple(f"{name} {sign} _" for name in _CREDENTIAL_NAMES for sign in "=:")
+)
 
 
 def find_pii(
@@ -126,10 +139,11 @@ def _propagate(
             F.min(F.col("kind") == UNKNOWN).alias("unknown"),
         )
     )
+    trusted = F.col("pattern").isin(list(bootstrap.seed_patterns))
     totals = workspace.store(
         edges.groupBy("pattern")
         .agg(F.count("*").alias("n_values"), F.count_if("seed").alias("n_seeds"))
-        .where(F.col("n_values") >= bootstrap.min_values)
+        .where(trusted | (F.col("n_values") >= bootstrap.min_values))
     )
     # Seeds and harmless values never change, so only the edges of unknown values are iterated.
     unknown = edges.where("unknown").select("pattern", "value")
@@ -140,7 +154,8 @@ def _propagate(
         gained = filled.groupBy("pattern").agg(F.sum("confidence").alias("gained"))
         mean = (F.col("n_seeds") + F.zeroifnull("gained")) / (F.col("n_values") + 1)
         # Rounding keeps the order of summation from deciding a tie with the threshold.
-        scored = totals.join(gained, "pattern", "left").withColumn("confidence", F.round(mean, 6))
+        confidence = F.when(trusted, 1.0).otherwise(F.round(mean, 6))
+        scored = totals.join(gained, "pattern", "left").withColumn("confidence", confidence)
         good = scored.where(F.col("confidence") >= bootstrap.min_confidence)
         return good.select("pattern", "n_values", "confidence")
 

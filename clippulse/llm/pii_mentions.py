@@ -96,14 +96,18 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """One to three tokens before the span, two after it, or one on each side, within its line."""
+    """One to three tokens before the span, two after it, or one on each side, within its line.
+
+    A pattern needs a word. Signs and numbers alone, as in ``= _``, fit values of every kind.
+    """
     before = _context(text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2])
     after = _context(text[end : end + _CONTEXT_CHARS].partition("\n")[0])
-    return [
+    patterns = (
         " ".join([*before[len(before) - left :], "_", *after[:right]])
         for left, right in ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
         if left <= len(before) and right <= len(after)
-    ]
+    )
+    return [pattern for pattern in patterns if any(map(str.isalpha, pattern))]
 
 
 def _context(text: str) -> list[str]:

@@ -17,7 +17,7 @@ from clippulse.llm.cross_entropy import cross_entropy_difference, shared_vocabul
 from clippulse.llm.decontamination import find_contamination
 from clippulse.llm.derivatives import page_text
 from clippulse.llm.near_duplicates import duplicate_classes
-from clippulse.llm.pii import find_pii
+from clippulse.llm.pii import WITH_CREDENTIALS, find_pii
 from clippulse.llm.pii_mentions import KINDS
 from clippulse.llm.repetition import judge_repetition
 from clippulse.llm.segmentation import load_vocabulary, sample_segmentations
@@ -173,7 +173,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
-    return find_pii(load(spark, data_dir, "documents")).select(
+    return find_pii(load(spark, data_dir, "documents"), bootstrap=WITH_CREDENTIALS).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in by_form),
         F.sha2(listed(of_kinds(*by_form)), 256).alias("base_sha256"),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clippulse.llm import plans
-from clippulse.llm.pii import Bootstrap, find_pii, learn_patterns, redact_pii
+from clippulse.llm.pii import WITH_CREDENTIALS, Bootstrap, find_pii, learn_patterns, redact_pii
 from clippulse.llm.pii_mentions import find_mentions
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, records, with_clashing_columns
@@ -92,7 +92,7 @@ def test_patterns_spread_from_seeds_step_by_step(contacts):
 def test_a_pattern_is_scored_by_its_distinct_values(contacts):
     learnt = learn_patterns(contacts, bootstrap=Bootstrap(iterations=1))
     confidence = round(30 / 39, 6)
-    assert_rows(learnt, [(text, 38, confidence) for text in (": _", "me : _", "reach me : _")])
+    assert_rows(learnt, [(text, 38, confidence) for text in ("me : _", "reach me : _")])
 
 
 def test_given_seeds_teach_patterns_for_kinds_without_a_form(frame):
@@ -102,6 +102,14 @@ def test_given_seeds_teach_patterns_for_kinds_without_a_form(frame):
     assert discoveries(find_pii(docs, seeds)) == {f"secret{n}pw" for n in range(5)}
 
 
+def test_named_credentials_are_found_and_teach_further_patterns(frame):
+    keys = [f"k3y{n}abc" for n in range(6)]
+    texts = [f'API_KEY = "{key}"' for key in keys[:5]] + [f"sign in with {key}" for key in keys]
+    texts += ["Password: hunter2x", "token = 2024-01-31", "a small token", "size = 1080x720"]
+    found = find_pii(frame(DOCS, enumerate(texts)), bootstrap=WITH_CREDENTIALS)
+    assert discoveries(found) == {*keys, "hunter2x"}
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(frame):
     filler = prose(0, 300_000)
     cases = {
