@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clippulse.llm.decontamination import drop_contaminated
 from clippulse.llm.frames import Workspace
 from clippulse.llm.near_duplicates import drop_near_duplicates
-from clippulse.llm.pii import redact_pii
+from clippulse.llm.pii import WITH_CREDENTIALS, redact_pii
 from clippulse.llm.plans import PIECE_MODEL, load, tokenizer_file
 from clippulse.llm.repetition import drop_repetitive
 from clippulse.llm.segmentation import load_vocabulary, sample_segmentations
@@ -48,8 +48,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and measure the texts anew. No document is dropped."""
-    return redact_pii(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask personal data and credentials, and measure the texts anew. No document is dropped."""
+    masked = redact_pii(docs, bootstrap=WITH_CREDENTIALS)
+    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
