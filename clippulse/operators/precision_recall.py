@@ -45,5 +45,6 @@ def _thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if("positive").alias("positives"),
         F.lit(1).alias("steps"),
     )
-    running = running_sums(per_score, ["rows", "positives", "steps"], F.desc("score"), by)
+    highest_first = F.struct(F.isnull("score"), ~F.isnan("score"), -F.col("score"))
+    running = running_sums(per_score, ["rows", "positives", "steps"], highest_first, by)
     return running.withColumn("precision", F.col("running_positives") / F.col("running_rows"))

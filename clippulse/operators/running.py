@@ -1,7 +1,8 @@
 """Running aggregates over groups too large for one task.
 
 The rows are cut into consecutive slices of the sort order. Each slice runs its own window, and
-starts from the aggregate of the slices before it, which takes one row per slice to work out.
+starts from the aggregate of the slices before it, which takes one row per slice to work out. The
+slice of a row follows from its values, so the rows are shuffled only once, for the window.
 """
 
 from __future__ import annotations
@@ -11,10 +12,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clippulse.support.conf import task_count
 from clippulse.support.scratch import materialize
 
 SLICE = "_slice"
 _PART = "_part"
+_KEY = "_key"
+_CUTS = "_cuts"
+
+# Slices between random rows are uneven. Several of them in each task even that out.
+_SLICES_PER_TASK = 8
 
 
 def range_slices(
@@ -34,7 +41,7 @@ def running_sums(
 ) -> DataFrame:
     """Add ``running_<column>``, up to and including each row, and the group's ``total_<column>``.
 
-    ``order`` must be unique within a group; aggregate ties first.
+    ``order`` is a value, taken ascending. It must be unique within a group; aggregate ties first.
     """
     so_far = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
@@ -50,7 +57,7 @@ def with_max_before(
 ) -> DataFrame:
     """Add the greatest ``column`` among the rows strictly before each; null for the first.
 
-    ``order`` must be unique within a group; aggregate ties first.
+    ``order`` is a value, taken ascending. It must be unique within a group; aggregate ties first.
     """
     before = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     greatest = F.greatest(F.max(column).over(before), f"_before_{column}")
@@ -66,7 +73,8 @@ def _with_earlier_slices(
     by: Sequence[str],
 ) -> DataFrame:
     """Slice the rows and add each column's aggregate over the earlier slices and over all."""
-    sliced = range_slices(rows, [*by, order]).withColumn(_PART, F.struct(*by, SLICE))
+    sliced = _with_slice(materialize(rows), F.struct(*by, order))
+    sliced = sliced.withColumn(_PART, F.struct(*by, SLICE))
     per_slice = sliced.groupBy(_PART).agg(*(aggregate(name).alias(name) for name in columns))
     group = Window.partitionBy(*(f"{_PART}.{key}" for key in by)).orderBy(f"{_PART}.{SLICE}")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -77,3 +85,21 @@ def _with_earlier_slices(
         *(aggregate(name).over(whole).alias(f"total_{name}") for name in columns),
     )
     return sliced.join(carried, _PART)
+
+
+def _with_slice(rows: DataFrame, key: Column) -> DataFrame:
+    """Number consecutive ranges of ``key`` in ``SLICE``, without moving a row.
+
+    The ranges are cut at the keys with the least hashes: a uniform sample of a fixed size that is
+    the same for every reader. Each row finds its place among them by bisection.
+    """
+    count = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    drawn = rows.select(key.alias("key")).orderBy(F.xxhash64("key"), "key").limit(count)
+    cuts = drawn.agg(F.sort_array(F.collect_list("key"))).scalar()
+    passed, placed = F.col(SLICE), rows.withColumns({SLICE: F.lit(0), _KEY: key, _CUTS: cuts})
+    # One projection per step stays in generated code, which a lambda over the steps would not.
+    for power in reversed(range(count.bit_length())):
+        further = passed + 2**power
+        reached = F.get(_CUTS, further - 1) <= F.col(_KEY)
+        placed = placed.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+    return placed.drop(_KEY, _CUTS)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clippulse.operators.distribution import fixed_histogram, range_histogram
-from clippulse.operators.precision_recall import area_under_curve
+from clippulse.operators.precision_recall import area_under_curve, precision_recall_curve
 from clippulse.operators.quantiles import approx_quantile, count_quantile_by, exact_quantile
 from clippulse.operators.running import SLICE, range_slices, running_sums, with_max_before
 from clippulse.operators.sketches import merge_frequent
@@ -93,6 +93,20 @@ def test_running_aggregates_carry_across_slices(frame, many_slices):
     )
 
 
+def test_a_running_sum_over_one_group_is_spread_over_all_tasks(spark, many_slices):
+    summed = running_sums(spark.range(40_000).withColumn("x", F.lit(1)), ["x"], "id")
+    right = F.count_if(F.col("running_x") == F.col("id") + 1)
+    loads = [load for _, load in rows_of(summed.groupBy(F.spark_partition_id()).agg(right))]
+    assert len(loads) == 8 and sum(loads) == 40_000 and max(loads) < 40_000 / 3
+
+
+def test_a_curve_takes_odd_scores_in_descending_order(frame):
+    scores = [math.nan, math.inf, 0.5, 0.0, -1.0, -math.inf, None]
+    scored = frame("score double, positive boolean", [(score, True) for score in scores])
+    points = precision_recall_curve(scored).orderBy("position").collect()
+    assert [str(point.threshold) for point in points] == list(map(str, scores))
+
+
 def test_areas_under_precision_recall_curves(frame, many_slices):
     chance = random.Random(0)
     tied = [(n / 40, chance.random() < n / 40) for n in chance.choices(range(40), k=400)]
