@@ -48,8 +48,7 @@ def check_landing(run: Run) -> None:
 @command(option("output", help="new folder for the values, as Parquet"))
 def load_values(run: Run) -> None:
     """Load every value of the sound landing files, also of fields that posts do not have."""
-    lines = read_lines(run.warehouse.spark, run.warehouse.landing)
-    landing.load_values(run.warehouse, lines).write.parquet(run.options.output)
+    landing.load_values(run.warehouse).write.parquet(run.options.output)
 
 
 @command()

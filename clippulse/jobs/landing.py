@@ -5,18 +5,17 @@ from __future__ import annotations
 import logging
 import uuid
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.operators.joins import fits_broadcast, join_per_key
-from clippulse.operators.line_checks import check_lines, first_faults, record_values, take_inventory
+from clippulse.operators.line_checks import check_lines, take_inventory
 from clippulse.operators.sampling import sample_fixed
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
-from clippulse.sources.landing import write_records
+from clippulse.sources.landing import read_values, write_records
 from clippulse.sources.table import Table
-from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,13 +89,9 @@ def discover_fields(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return inventory.fields
 
 
-def load_values(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """All ``record_values`` of the sound files; ``rejected_files`` gets the others' faults."""
-    rejected = materialize(first_faults(lines))
-    _report_rejected(warehouse, rejected)
-    files = rejected.select("file_id")
-    files = F.broadcast(files) if fits_broadcast(files, "file_id") else files
-    return record_values(join_per_key(lines, files, ["file_id"], "left_anti"))
+def load_values(warehouse: Warehouse) -> DataFrame:
+    """All values of the sound landing files; ``rejected_files`` gets the others' faults."""
+    return read_values(warehouse.spark, warehouse.landing, partial(_report_rejected, warehouse))
 
 
 def _report_rejected(warehouse: Warehouse, rejected: DataFrame) -> None:

@@ -52,8 +52,7 @@ FROM fields GROUP BY ALL
 
 def landing_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the sound landing files, by its path, read without any declared schema."""
-    warehouse = lay_out_files(spark, data_dir)
-    values = load_values(warehouse, read_lines(spark, warehouse.landing))
+    values = load_values(lay_out_files(spark, data_dir))
     file_id = F.regexp_extract("file_id", r"file_id=(-?\d+)/[^/]+$", 1)
     return values.withColumn("file_id", file_id.cast("bigint"))
 

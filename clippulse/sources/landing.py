@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from clippulse.functions.json_lines import (
     written_integer,
     written_text,
 )
+from clippulse.operators.joins import fits_broadcast, join_per_key
 from clippulse.operators.line_checks import first_faults, record_values
 from clippulse.schemas import POST_FIELDS
 from clippulse.support.folder import Folder
@@ -41,16 +42,32 @@ def write_records(records: DataFrame, folder: str, mode: str = "error") -> None:
     records.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
 
 
+def refuse(faults: DataFrame) -> None:
+    """Raise ``BadFile`` if there are any ``first_faults``."""
+    if fault := faults.orderBy("file_id").first():
+        raise BadFile(f"line {fault.line_no} of {fault.file_id} is malformed")
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read JSON lines with an inferred schema. Blank lines are skipped; see ``BadFile``."""
-    _sound_lines(spark, folder)
+    refuse(first_faults(read_lines(spark, folder)))
     reader = spark.read.options(**STRICT, recursiveFileLookup=True)
     return reader.json(folder, mode="FAILFAST")
 
 
-def read_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_records``, with a row per value as it was written; see ``record_values``."""
-    return record_values(_sound_lines(spark, folder))
+def read_values(
+    spark: SparkSession, folder: str, on_faults: Callable[[DataFrame], None] = refuse
+) -> DataFrame:
+    """Like ``read_records``, with a row per value as it was written; see ``record_values``.
+
+    ``on_faults`` gets the first bad line of each bad file. If it returns, these files give no rows.
+    """
+    lines = read_lines(spark, folder)
+    faults = materialize(first_faults(lines))
+    on_faults(faults)
+    files = faults.select("file_id")
+    files = F.broadcast(files) if fits_broadcast(files, "file_id") else files
+    return record_values(join_per_key(lines, files, ["file_id"], "left_anti"))
 
 
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,13 +140,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _sound_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = read_lines(spark, folder)
-    if fault := first_faults(lines).orderBy("file_id").first():
-        raise BadFile(f"line {fault.line_no} of {fault.file_id} is malformed")
-    return lines
-
-
 def _filled(lines: DataFrame) -> DataFrame:
     """The lines that are more than white space. The first test spares most of them the second."""
     return lines.where(F.col("value").startswith("{") | F.col("value").rlike(r"\S"))

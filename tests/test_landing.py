@@ -183,7 +183,7 @@ def test_all_values_are_loaded_by_path_and_a_bad_file_is_named(spark, warehouse)
     assert_rows(read_values(spark, warehouse.landing).drop("file_id"), values)
 
     land(warehouse.landing, [{"post_id": "lost with its file"}, "{} trailing"])
-    loaded = load_values(warehouse, read_lines(spark, warehouse.landing))
+    loaded = load_values(warehouse)
     assert_rows(loaded.drop("file_id"), values)
     assert_rows(warehouse.table("rejected_files").read().drop("file_id"), [(2, "{} trailing")])
     for read in (read_values, read_records):
