@@ -3,7 +3,7 @@
 The score is the difference of two cross-entropies (Moore and Lewis, 2010). The models are matched:
 they have the same vocabulary, order and smoothing, and the background's counts are scaled to the
 size of the target. Nothing is pruned or sampled, so the models grow with the corpus and are never
-gathered in one place. Only the vocabulary, whose size is a parameter, goes to every task.
+gathered in one place. Neither is the vocabulary, which is a table that grows with them.
 
 An n-gram travels once per chunk of the corpus, however often it occurs, so a phrase that is in a
 third of all documents weighs no more on its shard than any other common one.
@@ -12,6 +12,8 @@ third of all documents weighs no more on its shard than any other common one.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,12 +21,15 @@ from pyspark.sql import functions as F
 
 from clippulse.llm.frames import MEGABYTE, Workspace, map_slices, stored, whole_text
 from clippulse.llm.ngrams import (
+    FIRST_WORD,
     MAX_ORDER,
-    MAX_VOCABULARY,
     NgramModels,
-    WordIds,
     answer,
     count_words,
+    draft_chunk,
+    finish_chunk,
+    look_up_ids,
+    request_ids,
 )
 from clippulse.operators.joins import join_per_key
 from clippulse.support.conf import task_count
@@ -34,29 +39,45 @@ CHUNK_BYTES = 4 * MEGABYTE
 # A shard is sent the n-grams of about this many occurrences, and so far fewer distinct ones.
 _SHARD_OCCURRENCES = 2_000_000
 
-_CHUNKS = "tokens binary, doc_ids array<bigint>, lengths array<bigint>"
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+_DOCUMENTS = "tokens binary, doc_ids array<bigint>, lengths array<bigint>"
+_DRAFTS = f"words binary, local_ids binary, {_DOCUMENTS}"
+_REQUESTS = "chunk bigint, shard bigint, words binary"
+_REPLIES = "chunk bigint, shard bigint, ids binary"
+_CHUNKS = f"{_DOCUMENTS}, chunk bigint"
 _REPORTS = "chunk bigint, shard bigint, gaps binary, target binary, background binary"
 _ANSWERS = "chunk bigint, shard bigint, target binary, background binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
-def shared_vocabulary(docs: DataFrame, size: int = 500_000, min_count: int = 2) -> WordIds:
-    """The at most ``size`` most frequent words. Words that tie at the cut are all left out.
+@dataclass(frozen=True)
+class WordIds:
+    """A stored table of ``size`` rows of ``word``, a hash, and ``id``. Other words share one id."""
+
+    table: DataFrame
+    size: int
+
+    def __len__(self) -> int:
+        """How many ids a model can predict: the words, any other word, and the end of a text."""
+        return self.size + 2
+
+
+def shared_vocabulary(docs: DataFrame, size: int | None = None, min_count: int = 2) -> WordIds:
+    """Every word that occurs at least ``min_count`` times, however many there are.
 
     A word is whatever stands between white space: case and punctuation are what gives junk away.
+    A caller may ask for only the ``size`` most frequent; words that tie there are all left out.
     """
-    if not 0 < size <= MAX_VOCABULARY:
-        raise ValueError(f"a vocabulary holds between 1 and {MAX_VOCABULARY} words")
+    if size is not None and size < 1:
+        raise ValueError("a vocabulary's size must be positive")
     texts = docs.select(whole_text().alias("text"))
     tallies = map_slices(texts, count_words, "word bigint, count bigint", 2 * CHUNK_BYTES)
     totals = tallies.groupBy("word").agg(F.sum("count").alias("total"))
     with Workspace(docs.sparkSession) as workspace:
         words = workspace.store(totals.where(F.col("total") >= min_count))
-        levels = words.groupBy("total").count().orderBy(F.desc("total")).limit(size + 1).toArrow()
-        beyond = levels["total"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > size]
-        chosen = words.where(F.col("total") > int(beyond.max(initial=0))).toArrow()
-    ranked = chosen.sort_by([("total", "descending"), ("word", "ascending")])
-    return WordIds(ranked["word"].to_numpy())
+        return _numbered(words if size is None else _most_frequent(words, size))
 
 
 def cross_entropy_difference(
@@ -83,9 +104,7 @@ def cross_entropy_difference(
     """
     if not 1 <= order <= MAX_ORDER or smoothing <= 0:
         raise ValueError(f"the order must be 1 to {MAX_ORDER}, and the smoothing positive")
-    texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint"))
-    chunked = map_slices(texts, vocabulary.chunk, _CHUNKS, chunk_bytes)
-    chunks = _marked(stored(chunked.withColumn("chunk", F.monotonically_increasing_id())), target)
+    chunks = _marked(_chunks(docs, vocabulary, chunk_bytes), target)
     models = _size_models(chunks, order, smoothing, len(vocabulary))
 
     reports = map_slices(chunks, models.report, _REPORTS, size=0)
@@ -98,6 +117,41 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _most_frequent(words: DataFrame, size: int) -> DataFrame:
+    levels = words.groupBy("total").count().orderBy(F.desc("total")).limit(size + 1).toArrow()
+    beyond = levels["total"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > size]
+    return words.where(F.col("total") > int(beyond.max(initial=0)))
+
+
+def _numbered(words: DataFrame) -> WordIds:
+    """Frequent words get small ids, which pack well. Each task numbers one range of the words."""
+    ranked = words.orderBy(F.desc("total"), "word")
+    ranked = stored(ranked.select("word", F.monotonically_increasing_id().alias("serial")))
+    part, place = F.shiftright("serial", _ROW_BITS).cast("int"), F.col("serial") % 2**_ROW_BITS
+    sizes = dict(ranked.groupBy(part).count().collect())
+    firsts = np.cumsum([FIRST_WORD, *(sizes.get(n, 0) for n in range(max(sizes, default=0)))])
+    ids = F.lit(firsts.tolist())[part] + place
+    return WordIds(ranked.select("word", ids.alias("id")), sum(sizes.values()))
+
+
+def _chunks(docs: DataFrame, vocabulary: WordIds, chunk_bytes: int) -> DataFrame:
+    """The documents in word ids, stored. A chunk asks for each of its distinct words once."""
+    texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint"))
+    drafts = map_slices(texts, draft_chunk, _DRAFTS, chunk_bytes)
+    with Workspace(docs.sparkSession) as workspace:
+        drafts = workspace.store(drafts.withColumn("chunk", F.monotonically_increasing_id()))
+        [tokens] = drafts.select(F.explode("lengths")).agg(F.zeroifnull(F.sum("col"))).first()
+        shards = (tokens + vocabulary.size) // _SHARD_OCCURRENCES
+        shift = 64 - max(shards, task_count(docs.sparkSession)).bit_length()
+
+        requests = map_slices(drafts["words", "chunk"], partial(request_ids, shift), _REQUESTS, 0)
+        entries = vocabulary.table.withColumn("range", F.shiftright("word", shift))
+        by_shard = requests.groupBy("shard").cogroup(entries.groupBy("range"))
+        replies = by_shard.applyInArrow(look_up_ids, _REPLIES).groupBy("chunk")
+        by_chunk = drafts.drop("words").withColumnRenamed("chunk", "number").groupBy("number")
+        return stored(by_chunk.cogroup(replies).applyInArrow(finish_chunk, _CHUNKS))
+
+
 def _marked(chunks: DataFrame, target: DataFrame) -> DataFrame:
     """Add for each document whether it is ``in_target``. Done this late, it shuffles no text."""
     members = target.select("doc_id", F.lit(True).alias("member")).dropna().distinct()

@@ -2,7 +2,8 @@
 
 The corpus is held as *chunks* of a few thousand documents in word ids, and the counts as *shards*
 by the hash of an n-gram. A chunk tells each shard its own counts, the shard answers with those of
-the whole corpus in the same order, and the chunk then scores its documents.
+the whole corpus in the same order, and the chunk then scores its documents. A chunk gets its word
+ids in the same way: it starts as a *draft*, which asks the shards of the vocabulary for them.
 """
 
 from __future__ import annotations
@@ -11,16 +12,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clippulse.llm import varint
-from clippulse.llm.arrays import bounds_of, list_column, mix, owners, row_sums, run_heads
+from clippulse.llm.arrays import (
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    list_column,
+    mix,
+    owners,
+    row_sums,
+    run_heads,
+)
 from clippulse.llm.words import Words
 
-# An n-gram is its ids side by side in one integer. No id is 0, so lengths cannot be confused.
-ID_BITS = 21
-MAX_ORDER = 63 // ID_BITS
-_START, _END, _OTHER, _FIRST_WORD = 1, 2, 3, 4
-MAX_VOCABULARY = 2**ID_BITS - _FIRST_WORD
+MAX_ORDER = 3
+_START, _END, _OTHER, FIRST_WORD = 1, 2, 3, 4
 
 MODELS = ("target", "background")
 
@@ -34,33 +42,58 @@ def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-class WordIds:
-    """Numbers the words whose hashes are given, in that order. All others share one id."""
+def draft_chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for all documents of the batch, in ids that hold for this row only.
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        order = np.argsort(hashes)
-        self._hashes, self._ids = hashes[order], (order + _FIRST_WORD).astype(np.int32)
+    ``words`` has the sorted hashes of its distinct words, and ``local_ids`` their ids.
+    """
+    words = Words.verbatim(batch["text"])
+    hashes = words.hashes().view(np.int64)
+    distinct, index, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    ids = np.empty(len(distinct), np.int64)
+    ids[np.argsort(-counts, kind="stable")] = np.arange(len(distinct)) + FIRST_WORD
+    tokens, rows = np.insert(ids[index], words.bounds[1:], _END), bounds_of([len(batch)])
+    return pa.record_batch(
+        {
+            "words": binary_column(distinct, bounds_of([len(distinct)])),
+            "local_ids": varint.pack(ids, bounds_of([len(ids)])),
+            "tokens": varint.pack(tokens, bounds_of([len(tokens)])),
+            "doc_ids": list_column(batch["doc_id"], rows),
+            "lengths": list_column(words.counts + 1, rows),
+        }
+    )
+
+
+def request_ids(shift: int, draft: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each shard of the vocabulary, with the words whose leading bits name it."""
+    words = flat_bytes(draft["words"])[0].view(np.int64)
+    firsts = np.flatnonzero(run_heads(words >> shift))
+    return pa.record_batch(
+        {
+            "chunk": np.full(len(firsts), draft["chunk"][0].as_py()),
+            "shard": words[firsts] >> shift,
+            "words": binary_column(words, np.append(firsts, len(words))),
+        }
+    )
+
+
+def look_up_ids(requests: pa.Table, entries: pa.Table) -> pa.Table:
+    """Replace the words in all requests to one shard by their ids. Those it lacks share one."""
+    data, byte_bounds = flat_bytes(requests["words"].combine_chunks())
+    places = pc.index_in(data.view(np.int64), entries["word"].combine_chunks())
+    ids = entries["id"].take(places).fill_null(_OTHER).to_numpy()
+    packed = varint.pack(ids, byte_bounds // 8)
+    return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], "ids": packed})
 
-    def __len__(self) -> int:
-        """How many ids a model can predict: the words, any other word, and the end of a text."""
-        return len(self._ids) + 2
 
-    def chunk(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """One row for all documents of the batch."""
-        words = Words.verbatim(batch["text"])
-        distinct, index = np.unique(words.hashes().view(np.int64), return_inverse=True)
-        at = np.searchsorted(self._hashes, distinct)
-        known = np.searchsorted(self._hashes, distinct, "right") > at
-        ids = np.full(len(distinct), _OTHER)
-        ids[known] = self._ids[at[known]]
-        tokens, rows = np.insert(ids[index], words.bounds[1:], _END), bounds_of([len(batch)])
-        return pa.record_batch(
-            {
-                "tokens": varint.pack(tokens, bounds_of([len(tokens)])),
-                "doc_ids": list_column(batch["doc_id"], rows),
-                "lengths": list_column(words.counts + 1, rows),
-            }
-        )
+def finish_chunk(draft: pa.Table, replies: pa.Table) -> pa.Table:
+    """The documents of a draft in the ids of the vocabulary."""
+    local_ids, _ = varint.unpack(draft["local_ids"])
+    ids = np.arange(len(local_ids) + FIRST_WORD)
+    ids[local_ids] = varint.unpack(replies.sort_by("shard")["ids"])[0]
+    tokens, bounds = varint.unpack(draft["tokens"])
+    kept = {"doc_ids": draft["doc_ids"], "lengths": draft["lengths"], "chunk": draft["number"]}
+    return pa.table({"tokens": varint.pack(ids[tokens], bounds), **kept})
 
 
 @dataclass(frozen=True)
@@ -76,7 +109,7 @@ class NgramModels:
 
     def report(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """A row for each shard, with its n-grams in the chunk and their counts there."""
-        grams = _ChunkGrams(chunk, self.order, self.shards)
+        grams = _ChunkGrams(chunk, self)
         firsts = np.flatnonzero(run_heads(grams.shard))
         bounds = np.append(firsts, len(grams.keys))
         gaps = np.diff(grams.keys, prepend=0)
@@ -93,7 +126,7 @@ class NgramModels:
 
     def score(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """Each document's mean loss under both models, in bits per token."""
-        grams = _ChunkGrams(chunk, self.order, self.shards)
+        grams = _ChunkGrams(chunk, self)
         answers, lengths = answers.sort_by("shard"), np.diff(grams.bounds)
         within_document = [grams.count_within_document(index) for index in grams.index]
         columns = {"doc_id": chunk["doc_ids"][0].values, "n_tokens": lengths}
@@ -133,18 +166,21 @@ class _ChunkGrams:
     ``counted`` says for each model which tokens it learns from.
     """
 
-    def __init__(self, chunk: pa.RecordBatch | pa.Table, order: int, shards: int) -> None:
+    def __init__(self, chunk: pa.RecordBatch | pa.Table, models: NgramModels) -> None:
+        order, shards, base = models.order, models.shards, models.outcomes + FIRST_WORD
         tokens, _ = varint.unpack(chunk["tokens"])
         self.bounds = bounds_of(chunk["lengths"][0].values.to_numpy())
         self.owner = owners(self.bounds)
         in_target = chunk["in_target"][0].values.to_numpy(zero_copy_only=False)
         self.counted = in_target[self.owner], np.ones(len(tokens), bool)
 
-        grams, padding = [tokens], 0
-        while len(grams) < order:
-            histories, padding = np.roll(grams[-1], 1), padding << ID_BITS | _START
+        grams, start = [tokens], np.array([_START])
+        padding = start
+        for length in range(2, order + 1):
+            histories = np.roll(grams[-1], 1)
             histories[self.bounds[:-1]] = padding
-            grams.append(histories << ID_BITS | tokens)
+            grams.append(_gram_keys(histories, tokens, base, length))
+            padding = _gram_keys(padding, start, base, length)
         keys, index = np.unique(np.concatenate(grams), return_inverse=True)
         shard = (mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
         by_shard = np.argsort(shard, kind="stable")
@@ -158,3 +194,13 @@ class _ChunkGrams:
         pairs = self.owner * len(self.keys) + index
         _, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         return counts[pair]
+
+
+def _gram_keys(histories: np.ndarray, tokens: np.ndarray, base: int, length: int) -> np.ndarray:
+    """An n-gram's ids as the digits of one integer, or a 63-bit hash where they do not fit.
+
+    No id is 0, so lengths cannot be confused. Digits are preferred as they pack to half the size.
+    """
+    if base**length < 2**63:
+        return histories * base + tokens
+    return (mix(mix(histories.view(np.uint64)) + tokens.view(np.uint64)) >> 1).view(np.int64)

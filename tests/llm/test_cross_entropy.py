@@ -64,6 +64,26 @@ def test_the_vocabulary_never_exceeds_its_size_and_leaves_out_all_of_a_tie(frame
     assert [len(shared_vocabulary(docs, size)) - 2 for size in (1, 2, 3, 9)] == [1, 1, 3, 4]
 
 
+@pytest.mark.parametrize("order, texts", [(2, 510), (3, 2100)])
+def test_every_repeated_word_has_counts_of_its_own_however_many_there_are(spark, order, texts):
+    """Each text has a thousand words that only its one copy shares."""
+    first = F.col("id") % texts * 1000
+    text = F.array_join(F.sequence(first, first + 999).cast("array<string>"), " ")
+    docs = spark.range(2 * texts).select(F.col("id").alias("doc_id"), text.alias("text"))
+    vocabulary, others = shared_vocabulary(docs), 2 * texts - 1
+    assert len(vocabulary) - 2 == 1000 * texts
+
+    def bits(at):
+        chance = ((others if at == 1000 else 1) + 0.5) / (1001 * others + len(vocabulary) / 2)
+        for _ in range(1, order):
+            chance = (1 + 5 * chance) / ((1 if at else others) + 5)
+        return -math.log2(chance)
+
+    scored = cross_entropy_difference(docs, docs, vocabulary, order, 5.0)
+    loss = fmean(map(bits, range(1001)))
+    assert_rows(scored.select("target_loss", "background_loss"), [(loss, loss)] * 2 * texts)
+
+
 def test_unmarked_documents_of_the_targets_kind_score_lowest(frame):
     rows = [(n, prose(n, 80, vocabulary=40 if n < 30 else 400)) for n in range(100)]
     docs = frame(DOCS, [*rows, (100, prose(0, 300_000, vocabulary=400))])
