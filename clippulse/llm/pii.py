@@ -6,12 +6,16 @@ them make a bipartite graph, in which confidence flows back and forth (Brin, 199
 Gravano, 2000): a pattern is as good as its values, and a value as good as its best pattern. What
 good patterns extract is an identifier, wherever else it occurs.
 
-The texts are scanned once. All further steps see only mentions, whose values are stored as hashes.
+Learning starts from the tokens that look like identifiers. Further scans apply the accepted
+patterns to all tokens of all texts, and bring what they extract into the graph. All other steps see
+only mentions, whose values are stored as hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,12 +30,27 @@ from clippulse.llm.frames import (
     stored,
     whole_text,
 )
-from clippulse.llm.pii_mentions import HARMLESS, KINDS, UNKNOWN, find_mentions
+from clippulse.llm.pii_mentions import (
+    HARMLESS,
+    KINDS,
+    UNKNOWN,
+    Mention,
+    find_fillers,
+    find_mentions,
+    find_values,
+)
+from clippulse.llm.sieve import Sieve, slot_of
 from clippulse.operators.joins import join_per_key, join_salted
+from clippulse.support.literals import literal_frame
 
 _MENTIONS = (
     "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
 )
+_SPAN = ("key", "kind", "start", "end")
+
+# A pattern that too many words fill in a part of the corpus fails on all of it. Trying parts first
+# changes no result, and keeps the full scan from reporting every word that follows "the".
+_TRIAL_SHARES = (0.002, 0.03)
 
 
 @dataclass(frozen=True)
@@ -44,12 +63,19 @@ class Bootstrap:
 
     ``seed_patterns`` are trusted from the start, and the values that fill them teach further
     patterns as seeds do. They are written as ``learn_patterns`` lists them.
+
+    Patterns are first judged on conspicuous tokens, of six or more characters with a digit or an
+    ``@``. To extract any other token, a learnt pattern must pass with all tokens that fill it
+    counted, which ``to _`` does not. Such a token is always an identifier where it is extracted. It
+    is one everywhere, and teaches patterns, if it is extracted in ``min_share`` of the distinct
+    texts that hold it; so ``secret: the ...`` does not mask every "the".
     """
 
     min_values: int = 3
     min_confidence: float = 0.6
     iterations: int = 3
     seed_patterns: tuple[str, ...] = ()
+    min_share: float = 0.1
 
 
 # Names under which code and settings files hold credentials.
@@ -68,8 +94,8 @@ def find_pii(
 
     Offsets are code points, with the end excluded. Spans are ordered by start, and then by kind:
     ``email``, ``ip``, ``card``, ``phone``, and ``identifier`` for a discovery. Those of the first
-    four kinds have confidence 1 and may overlap one another. ``seeds`` may list further known
-    identifiers in a column ``value``, of six or more characters with a digit or an ``@``.
+    four kinds have confidence 1. Spans may overlap one another. ``seeds`` may list further known
+    identifiers in a column ``value``, each a single token.
 
     A null or empty text has no spans. Repeated rows get the same spans, and other columns are kept
     unless the result has their name.
@@ -96,18 +122,15 @@ def learn_patterns(
 ) -> DataFrame:
     """``pattern, n_values, confidence`` of the patterns that ``find_pii`` accepts, for review."""
     with Workspace(docs.sparkSession) as workspace:
-        patterns, _ = _propagate(workspace.store(_mentions(docs, seeds)), bootstrap, workspace)
+        patterns, _ = _discover(docs, seeds, bootstrap, workspace)
         return stored(patterns)
 
 
 def _spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
     """``key, pii_spans`` of the documents that have any, stored."""
     with Workspace(docs.sparkSession) as workspace:
-        mentions = workspace.store(_mentions(docs, seeds))
-        _, discovered = _propagate(mentions, bootstrap, workspace)
-        certain = mentions.where(F.col("kind").isin(*KINDS)).withColumn("confidence", F.lit(1.0))
-        inferred = join_salted(mentions.where(F.col("kind") == UNKNOWN), discovered, ["value"])
-        found = certain.unionByName(inferred.withColumn("kind", F.lit(KINDS[-1])))
+        _, found = _discover(docs, seeds, bootstrap, workspace)
+        found = found.groupBy(*_SPAN).agg(F.max("confidence").alias("confidence"))
 
         span = F.struct("kind", "start", "end", "confidence").alias("span")
         ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
@@ -115,13 +138,127 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> Da
         return stored(found.groupBy("key").agg(ordered.alias("pii_spans")))
 
 
-def _mentions(docs: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    found = batched(_find_mentions, _MENTIONS, whole_text())
+def _discover(
+    docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted patterns, and all spans with a ``confidence``. A span may be listed twice."""
+    mentions = workspace.store(_mentions(docs, seeds))
+    certain = mentions.where(F.col("kind").isin(*KINDS)).withColumn("confidence", F.lit(1.0))
+    patterns, values = _propagate(mentions, bootstrap, workspace)
+    inferred, tried, fillers = [], patterns.select("pattern").limit(0), None
+    for step in range(bootstrap.iterations):
+        applied = workspace.store(_with_seed_patterns(patterns, bootstrap))
+        known = workspace.store(mentions.select("value").distinct())
+        untried = applied.join(tried, "pattern", "left_anti")
+        scanned, more = _try_patterns(docs, untried, known, bootstrap, workspace)
+        tried = tried.union(scanned.select("pattern"))
+        fillers = more if fillers is None else fillers.union(more)
+
+        good = _rescored(applied.join(tried, "pattern", "left_semi"), fillers, known, bootstrap)
+        eligible = _trusted(bootstrap) | (F.col("kind") == UNKNOWN)
+        extracted = workspace.store(join_per_key(fillers.where(eligible), good, ["pattern"]))
+        inferred.append(extracted)
+        new = join_per_key(extracted, known, ["value"], "left_anti")
+        if step == 0:
+            # What a trusted pattern extracts is new even if the graph has it as harmless.
+            new = new.union(extracted.where(F.col("kind") == HARMLESS))
+        admitted = _everywhere(docs, new, bootstrap, workspace)
+        if admitted is None:
+            break
+        inferred.append(admitted)
+        mentions = mentions.unionByName(admitted.drop("confidence"))
+        patterns, values = _propagate(mentions, bootstrap, workspace)
+
+    inferred.append(join_salted(mentions.where(F.col("kind") == UNKNOWN), values, ["value"]))
+    found = certain.select(*_SPAN, "confidence")
+    for spans in inferred:
+        found = found.union(spans.withColumn("kind", F.lit(KINDS[-1])).select(*found.columns))
+    return patterns, found
+
+
+def _with_seed_patterns(patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """A trusted pattern holds even if nothing in the graph fills it."""
+    rows = [(pattern, 0, 1.0) for pattern in sorted(set(bootstrap.seed_patterns))]
+    schema = "pattern string, n_values bigint, confidence double"
+    trusted = literal_frame(patterns.sparkSession, rows, schema)
+    return patterns.where(~_trusted(bootstrap)).union(trusted)
+
+
+def _try_patterns(
+    docs: DataFrame,
+    patterns: DataFrame,
+    known: DataFrame,
+    bootstrap: Bootstrap,
+    workspace: Workspace,
+) -> tuple[DataFrame, DataFrame]:
+    """The patterns that no part of the corpus rules out, and all tokens that fill them."""
+    for share in _TRIAL_SHARES:
+        fillers = _fillers(docs.sample(fraction=share, seed=0), patterns)
+        good = _rescored(patterns, fillers, known, bootstrap)
+        patterns = workspace.store(patterns.join(good, "pattern", "left_semi"))
+    return patterns, workspace.store(_fillers(docs, patterns))
+
+
+def _fillers(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """A mention for each token and ``pattern`` that it fills. A few other patterns may come too."""
+
+    def rarity(token: Column) -> Column:
+        return F.struct(token.isin(*":=#0"), F.length(token), token.alias("token"))
+
+    tokens = F.array_remove(F.split("pattern", " "), "_")
+    anchor = F.array_max(F.transform(tokens, rarity))["token"]
+    slots = F.explode(F.array(slot_of("pattern"), slot_of(anchor))).alias("slot")
+    wanted = Sieve(patterns.select(slots))
+    found = _scan(docs if wanted else docs.limit(0), partial(find_fillers, wanted))
+    return found.withColumn("pattern", F.explode("patterns")).drop("patterns")
+
+
+def _rescored(
+    patterns: DataFrame, fillers: DataFrame, known: DataFrame, bootstrap: Bootstrap
+) -> DataFrame:
+    """``pattern, confidence`` of those that still pass if values outside the graph count as 0."""
+    others = fillers.select("pattern", "value").distinct()
+    counts = join_per_key(others, known, ["value"], "left_anti").groupBy("pattern").count()
+    size = F.col("n_values") + 1
+    mean = F.round(F.col("confidence") * size / (size + F.zeroifnull("count")), 6)
+    confidence = F.when(_trusted(bootstrap), 1.0).otherwise(mean).alias("confidence")
+    scored = patterns.join(counts, "pattern", "left").select("pattern", confidence)
+    return scored.where(F.col("confidence") >= bootstrap.min_confidence)
+
+
+def _everywhere(
+    docs: DataFrame, extracted: DataFrame, bootstrap: Bootstrap, workspace: Workspace
+) -> DataFrame | None:
+    """All mentions of the extracted values that are not ordinary words, if there are any."""
+    wanted = Sieve(extracted)
+    if not wanted:
+        return None
+    found = workspace.store(_scan(docs, partial(find_values, wanted)))
+    texts = F.count_distinct("key.digest")
+    values = (
+        extracted.groupBy("value")
+        .agg(texts.alias("n_extracted"), F.max("confidence").alias("confidence"))
+        .join(found.groupBy("value").agg(texts.alias("n_texts")), "value")
+        .where(F.col("n_extracted") / F.col("n_texts") >= bootstrap.min_share)
+    )
+    admitted = workspace.store(join_salted(found, values["value", "confidence"], ["value"]))
+    return None if admitted.isEmpty() else admitted
+
+
+def _scan(docs: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
+    found = batched(partial(_find_in_each, find), _MENTIONS, whole_text())
     mentions = docs.select(row_key().alias("key"), F.inline(found))
-    mentions = mentions.withColumn("value", _value_hash())
+    return mentions.select("*", slot_of("value")).withColumn("value", _value_hash())
+
+
+def _mentions(docs: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    mentions = _scan(docs, find_mentions)
     if seeds is None:
         return mentions
+    wanted = Sieve(seeds.select(slot_of("value")))
+    seen = _scan(docs, partial(find_values, wanted))
     given = seeds.select(_value_hash().alias("value"), F.lit(True).alias("given")).distinct()
+    mentions = mentions.union(join_per_key(seen, given, ["value"], "left_semi"))
     promoted = F.col("given") & F.col("kind").isin(UNKNOWN, HARMLESS)
     kind = F.when(promoted, KINDS[-1]).otherwise(F.col("kind"))
     return join_per_key(mentions, given, ["value"], "left").withColumn("kind", kind).drop("given")
@@ -139,7 +276,7 @@ def _propagate(
             F.min(F.col("kind") == UNKNOWN).alias("unknown"),
         )
     )
-    trusted = F.col("pattern").isin(list(bootstrap.seed_patterns))
+    trusted = _trusted(bootstrap)
     totals = workspace.store(
         edges.groupBy("pattern")
         .agg(F.count("*").alias("n_values"), F.count_if("seed").alias("n_seeds"))
@@ -171,16 +308,20 @@ def _propagate(
     return patterns, values
 
 
+def _trusted(bootstrap: Bootstrap) -> Column:
+    return F.col("pattern").isin(list(bootstrap.seed_patterns))
+
+
 def _value_hash() -> Column:
     return F.xxhash64(F.lower("value"))
 
 
-def _find_mentions(texts: pa.Array) -> pa.Array:
+def _find_in_each(find: Callable[[str], list[Mention]], texts: pa.Array) -> pa.Array:
     text, number = pa.string(), pa.int32()
     mention = pa.struct(
         {"kind": text, "start": number, "end": number, "value": text, "patterns": pa.list_(text)}
     )
-    return pa.array([find_mentions(value) for value in texts.to_pylist()], pa.list_(mention))
+    return pa.array([find(value) for value in texts.to_pylist()], pa.list_(mention))
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
+from clippulse.llm.sieve import Sieve
+
 # The kinds that their form gives away, and the kind of whatever only context reveals.
 KINDS = ("email", "ip", "card", "phone", "identifier")
 
@@ -24,16 +26,19 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SIGN = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\w)@?\w++(?:[.@+/-]\w++)*+")
-_MIN_IDENTIFIER_CHARS = 6
+_CONSPICUOUS_CHARS = 6
+
+_DATE = re.compile(r"\d{4}[-/]\d\d?[-/]\d\d?(?:T\d\d)?|\d\d?[-/.]\d\d?[-/.]\d{2,4}")
 
 # Dates, spans of years, decimal and version numbers, and numbers with a unit or an ending.
 _EVERYDAY = re.compile(
-    r"\d{4}[-/]\d\d?[-/]\d\d?(?:T\d\d)?|\d\d?[-/.]\d\d?[-/.]\d{2,4}|[12]\d{3}[-/][12]?\d{2,3}"
+    _DATE.pattern + r"|[12]\d{3}[-/][12]?\d{2,3}"
     r"|[vV]?\d++(?:\.\d++){1,2}|\d{1,4}(?:\.\d++)?-?[^\W\d]++(?:-[^\W\d]++)*+"
 )
 
 _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|\d+|[:=#]")
 _CONTEXT_CHARS = 60
+_INSIDE_WORD = re.compile(r"(?<=[^\W\d_])[^\W\d_]")
 
 
 class Mention(NamedTuple):
@@ -47,27 +52,82 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The matches of the known kinds, and the other tokens that hold a digit or an ``@``.
+    """Where learning starts: the matches of the known kinds, and the other conspicuous tokens.
 
     An address or a card number that has the form of its kind but fails the check is harmless, as
     are everyday numbers.
     """
     if not _SIGN.search(text):
         return []
-    spans = sorted(_by_form(text), key=lambda span: span[1])
-    starts = [start for _, start, _ in spans]
-    reach = [0, *accumulate((end for _, _, end in spans), max)]
-    for token in _TOKEN.finditer(text):
-        start, end = token.span()
-        if end - start >= _MIN_IDENTIFIER_CHARS and _SIGN.search(token[0]):
-            if reach[bisect_left(starts, end)] <= start:
-                spans.append((HARMLESS if _EVERYDAY.fullmatch(token[0]) else UNKNOWN, start, end))
+    forms = sorted(_by_form(text), key=lambda span: span[1])
+    conspicuous = (
+        token
+        for token in _TOKEN.finditer(text)
+        if len(token[0]) >= _CONSPICUOUS_CHARS and _SIGN.search(token[0])
+    )
+    return _described(text, [*forms, *_token_spans(conspicuous, forms)])
+
+
+def find_fillers(wanted: Sieve, text: str) -> list[Mention]:
+    """The tokens of any form, dates apart, that fill a wanted pattern, with just those patterns.
+
+    ``wanted`` holds the patterns, and one token of each, near which alone it can be filled.
+    """
+    anchors = wanted.passing(_context(text))
+    if not anchors:
+        return []
+    lowered, tokens = text.lower(), list(_TOKEN.finditer(text))
+    places = [*map(re.Match.start, _CONTEXT_TOKEN.finditer(lowered)), *[len(text)] * 3]
+    # Lower case lengthens a few letters, and so moves what follows them.
+    slack, near = len(lowered) - len(text), []
+    for anchor in anchors:
+        first = bisect_left(tokens, places[anchor - 2] - slack, key=re.Match.end) * (anchor >= 2)
+        end = bisect_right(tokens, places[anchor + 3], key=re.Match.start)
+        near += range(max(first, near[-1] + 1 if near else 0), end)
+    filled = [(at, pattern) for at in near for pattern in _patterns(text, *tokens[at].span())]
+    kept: dict[re.Match, list[str]] = {}
+    for at, pattern in map(filled.__getitem__, wanted.passing([pair[1] for pair in filled])):
+        if not _DATE.fullmatch(tokens[at][0]):
+            kept.setdefault(tokens[at], []).append(pattern)
+    patterns = {token.start(): own for token, own in kept.items()}
+    return [
+        Mention(kind, start, end, text[start:end], patterns[start])
+        for kind, start, end in _token_spans(kept, _by_form(text) if kept else ())
+    ]
+
+
+def find_values(wanted: Sieve, text: str) -> list[Mention]:
+    """The wanted tokens, whatever their form."""
+    hits = wanted.passing(_TOKEN.findall(text))
+    if not hits:
+        return []
+    tokens = list(_TOKEN.finditer(text))
+    return _described(text, _token_spans((tokens[at] for at in hits), _by_form(text)))
+
+
+def _described(text: str, spans: Iterable[tuple[str, int, int]]) -> list[Mention]:
     return [
         Mention(kind, start, end, text[start:end], _patterns(text, start, end))
         for kind, start, end in spans
     ]
 
 
+def _token_spans(
+    tokens: Iterable[re.Match], forms: Iterable[tuple[str, int, int]]
+) -> Iterator[tuple[str, int, int]]:
+    """The tokens that no valid match covers whole. One that a failed match covers is harmless."""
+    forms = sorted(forms, key=lambda span: span[1])
+    starts = [start for _, start, _ in forms]
+    reach = [0, *accumulate((end for _, _, end in forms), max)]
+    valid_reach = [0, *accumulate((end * (kind != HARMLESS) for kind, _, end in forms), max)]
+    for token in tokens:
+        start, end = token.span()
+        earlier = bisect_right(starts, start)
+        if valid_reach[earlier] < end:
+            harmless = reach[earlier] >= end or _EVERYDAY.fullmatch(token[0])
+            yield HARMLESS if harmless else UNKNOWN, start, end
+
+
 def _by_form(text: str) -> Iterator[tuple[str, int, int]]:
     """For each kind its leftmost matches that do not overlap. A failing match is not retried."""
     email = "@" in text and _EMAIL.search(text)
@@ -100,8 +160,13 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 
     A pattern needs a word. Signs and numbers alone, as in ``= _``, fit values of every kind.
     """
-    before = _context(text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2])
-    after = _context(text[end : end + _CONTEXT_CHARS].partition("\n")[0])
+    first, last = max(start - _CONTEXT_CHARS, 0), end + _CONTEXT_CHARS
+    while _INSIDE_WORD.match(text, first):
+        first -= 1
+    while _INSIDE_WORD.match(text, last):
+        last += 1
+    before = _context(text[first:start].rpartition("\n")[2])
+    after = _context(text[end:last].partition("\n")[0])
     patterns = (
         " ".join([*before[len(before) - left :], "_", *after[:right]])
         for left, right in ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))

@@ -110,6 +110,28 @@ def test_named_credentials_are_found_and_teach_further_patterns(frame):
     assert discoveries(found) == {*keys, "hunter2x"}
 
 
+def test_credentials_of_any_form_are_masked_but_ordinary_words_do_not_spread(frame):
+    # These credentials are made up for the test.
+    words = ["correcthorse", "batterystaple", "x9k2p"]
+    secrets = [*words, "1234abcd", "ab4111111111111112cd", "ab4111111111111111cd", "123456789012"]
+    cases = {f"password = {secret}": "password = [IDENTIFIER]" for secret in secrets}
+    cases |= {f"unlock {word}": "unlock [IDENTIFIER]" for word in [*words, "opensesame"]}
+    cases |= {"İİİİİİİİİİİİ passwd: né": "İİİİİİİİİİİİ passwd: [IDENTIFIER]"}
+    cases |= {"CorrectHorse again": "[IDENTIFIER] again", "secret: the": "secret: [IDENTIFIER]"}
+    cases |= {text: text for text in (f"the {prose(seed, 3)}" for seed in range(20))}
+    masked = redact_pii(frame(DOCS, enumerate(cases)), bootstrap=WITH_CREDENTIALS)
+    assert rows_of(masked) == list(enumerate(cases.values()))
+
+
+def test_a_learnt_pattern_extracts_plain_tokens_unless_any_word_fills_it(frame):
+    # These addresses and handles are made up for the test.
+    texts = [f"{lead} user{n}@example.com" for n in range(9) for lead in ("Reach me:", "to")]
+    texts += ["Reach me: jane_doe", "thanks, Jane_Doe", "ask bob"]
+    texts += [f"to {prose(seed, 1)}" for seed in range(20)]
+    found = find_pii(frame(DOCS, enumerate(texts)), frame("value string", [("Bob",)]))
+    assert discoveries(found) == {"jane_doe", "Jane_Doe", "bob"}
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(frame):
     filler = prose(0, 300_000)
     cases = {
