@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clippulse.functions.clock import days_stored, utc_date
 from clippulse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_per_key, join_salted
 from clippulse.operators.membership import drop_seen_from_batch
+from clippulse.operators.picking import ROW_NUMBER, numbered, picked
 from clippulse.operators.ranking import first_per_key
 from clippulse.operators.sampling import sample_per_key
 from clippulse.schemas import POST_FIELDS
@@ -20,7 +21,7 @@ from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import read_posts
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.table import ConcurrentWrite, StreamBatch, Table, Write
-from clippulse.support.scratch import materialize, spilled
+from clippulse.support.scratch import materialize
 from clippulse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,11 +65,13 @@ def ingest_posts(
     # The last run may have stopped between its append and the publishing of its sample.
     if earlier := warehouse.bronze.mark(_SAMPLE):
         store.publish(earlier)
-    with spilled(posts) as parsed:
-        incoming = stamp(parsed, day, settings.source)
+    with numbered(posts) as parsed:
+        incoming = stamp(parsed, day, settings.source, carry=[ROW_NUMBER])
         if settings.sample_size:
-            drawn = sample_per_key(incoming, store.key, settings.sample_size, settings.seed)
-            marks[_SAMPLE] = store.stage(drawn.drop("slot"), ["ingest_date"])
+            keys = incoming.select(store.key, ROW_NUMBER)
+            drawn = sample_per_key(keys, store.key, settings.sample_size, settings.seed)
+            with picked(incoming, drawn) as sample:
+                marks[_SAMPLE] = store.stage(sample, ["ingest_date"])
         appended = append_unseen(warehouse.bronze, incoming, day, settings, batch, marks)
         if marks:
             store.publish(marks[_SAMPLE])
@@ -85,16 +88,13 @@ def append_unseen(
     batch: StreamBatch | None = None,
     marks: Mapping[str, str] | None = None,
 ) -> Write:
-    """Append the stamped rows whose ids bronze has not seen recently. They are read several times.
+    """Append the stamped and ``numbered`` rows whose ids bronze has not seen recently.
 
     If another job writes to bronze meanwhile, the rows are compared with bronze anew.
     """
     for _ in range(_ATTEMPTS):
-        version, unseen = bronze.version(), incoming
-        if bronze.exists():
-            history = recent_posts(bronze.read(), day, settings.lookback_days)
-            unseen = drop_seen_from_batch(incoming, history, "post_id")
-        staged = bronze.stage(unseen, cluster=False)
+        version = bronze.version()
+        staged = _stage_unseen(bronze, incoming, day, settings)
         try:
             return bronze.append(staged, batch=batch, marks=marks, if_version=version)
         except ConcurrentWrite:
@@ -102,16 +102,27 @@ def append_unseen(
     raise ConcurrentWrite(bronze.path)
 
 
+def _stage_unseen(bronze: Table, incoming: DataFrame, day: date, settings: Settings) -> Write:
+    if not bronze.exists():
+        return bronze.stage(incoming.drop(ROW_NUMBER), cluster=False)
+    history = recent_posts(bronze.read(), day, settings.lookback_days)
+    new_ids = drop_seen_from_batch(incoming.select("post_id", ROW_NUMBER), history, "post_id")
+    with picked(incoming, new_ids) as unseen:
+        return bronze.stage(unseen, cluster=False)
+
+
 def sample_store(warehouse: Warehouse, settings: Settings = DEFAULTS) -> SampleStore:
     """Where ingest runs keep their samples, in the bronze schema."""
     key, buckets = settings.sample_key, settings.sample_buckets
     return SampleStore(warehouse.spark, warehouse.samples, key, buckets)
 
 
-def stamp(posts: DataFrame, day: date, source: str = DEFAULTS.source) -> DataFrame:
-    """The post fields with the run's ``ingest_date`` and ``source``."""
+def stamp(
+    posts: DataFrame, day: date, source: str = DEFAULTS.source, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The post fields and the ``carry`` columns, with the run's ``ingest_date`` and ``source``."""
     stamps = {"ingest_date": F.lit(day), "source": F.lit(source)}
-    return posts.select(*POST_FIELDS).withColumns(stamps)
+    return posts.select(*POST_FIELDS, *carry).withColumns(stamps)
 
 
 def recent_posts(bronze: DataFrame, day: date, days: int = DEFAULTS.lookback_days) -> DataFrame:

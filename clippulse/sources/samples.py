@@ -21,7 +21,7 @@ _FETCHED_ROWS = 1000
 
 @dataclass(frozen=True)
 class SampleStore:
-    """Sampled rows as JSON lines that can be fetched by key without a full scan.
+    """Sampled rows as gzipped JSON lines that can be fetched by key without a full scan.
 
     Rows lie in one folder per hash bucket of the key. A folder per key would mean millions of tiny
     files, and its name could not tell ``""`` from null or ``"007"`` from ``7``.
@@ -40,7 +40,7 @@ class SampleStore:
         """Write rows where no reader sees them yet, and return the name to ``publish`` them by."""
         name = f"r{uuid.uuid4().hex}"
         bucketed = sample.withColumn(_BUCKET, self._bucket(F.col(self.key)))
-        writer = bucketed.write.partitionBy(*partition_by, _BUCKET)
+        writer = bucketed.write.partitionBy(*partition_by, _BUCKET).option("compression", "gzip")
         writer.options(**JSON_WRITE_OPTIONS).json(f"{self.folder}/_staged/{name}")
         return name
 

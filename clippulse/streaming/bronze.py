@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from clippulse.functions.clock import day_of, utc_now
 from clippulse.jobs.bronze import IngestReport, append_unseen, ingest_posts, stamp
+from clippulse.operators.picking import ROW_NUMBER, numbered
 from clippulse.operators.ranking import first_per_key
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import LINE_ORDER, stream_posts, with_line_order
 from clippulse.sources.table import StreamBatch
 from clippulse.streaming.runtime import StreamJob, write_batches
-from clippulse.support.scratch import cached
 from clippulse.warehouse import Warehouse
 
 
@@ -55,8 +55,9 @@ def start_bronze(
 
     def append_new(landed: DataFrame, batch: StreamBatch) -> None:
         today = day or day_of(utc_now())
-        with cached(_first_lines(landed)) as firsts:
-            append_unseen(bronze, stamp(firsts, today, settings.source), today, settings, batch)
+        with numbered(_first_lines(landed)) as firsts:
+            incoming = stamp(firsts, today, settings.source, carry=[ROW_NUMBER])
+            append_unseen(bronze, incoming, today, settings, batch)
 
     posts = stream_posts(warehouse.spark, warehouse.landing, POST_FIELDS, settings.max_batch_bytes)
     return write_batches(posts, bronze, append_new, warehouse.checkpoint("bronze"), settings)

@@ -54,7 +54,7 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     try:
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.parquet(f"{folder.path}/rows", compression="zstd")
         yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     finally:
         folder.discard()
