@@ -26,13 +26,29 @@ def sliding_metrics(
     carries one counter for each window of a run, so it goes through at most twice, and the windows
     are unpacked after the last shuffle.
     """
+    first, last = window_numbers(F.col("event_time"), size, slide)
+    spans = {"first_window": first, "last_window": last, "posts": F.lit(1)}
+    return span_metrics(posts.where("event_time IS NOT NULL").withColumns(spans), size, slide)
+
+
+def window_numbers(instant: Column, size: timedelta, slide: timedelta) -> tuple[Column, Column]:
+    """The first and the last window that hold an instant, numbered from the epoch."""
+    second, length, step = F.unix_seconds(instant), seconds(size), seconds(slide)
+    return F.floor((second - length) / step) + 1, F.floor(second / step)
+
+
+def span_metrics(spans: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
+    """Like ``sliding_metrics``, for rows that say in which windows they count.
+
+    A row has an author's ``posts`` about a video in each of ``first_window`` to ``last_window``.
+    """
     length, step = seconds(size), seconds(slide)
     start = (F.col("run") * _RUN + F.col("place")) * step
     bounds = F.struct(
         F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + length).alias("end")
     )
     return (
-        _count_runs(_with_runs(posts, length, step))
+        _count_runs(_with_runs(spans))
         .select("video_id", "run", F.posexplode("windows").alias("place", "metrics"))
         .where("metrics.post_count > 0")
         .select("video_id", bounds.alias("time_window"), "metrics.*")
@@ -52,14 +68,12 @@ def flatten_window(windows: DataFrame) -> DataFrame:
     return windows.selectExpr(*bounds, "*").drop("time_window")
 
 
-def _with_runs(posts: DataFrame, length: int, step: int) -> DataFrame:
-    """Each post once per ``run`` that it touches, with its ``first`` and ``last`` place in it."""
-    second = F.unix_seconds("event_time")
-    first_window, last_window = F.floor((second - length) / step) + 1, F.floor(second / step)
+def _with_runs(spans: DataFrame) -> DataFrame:
+    """Each span once per ``run`` that it touches, with its ``first`` and ``last`` place in it."""
+    first_window, last_window = F.col("first_window"), F.col("last_window")
     runs = F.sequence(F.floor(first_window / _RUN), F.floor(last_window / _RUN))
     return (
-        posts.where("event_time IS NOT NULL")
-        .withColumn("run", F.explode(runs))
+        spans.withColumn("run", F.explode(runs))
         .withColumn("first", first_window - F.col("run") * _RUN)
         .withColumn("last", last_window - F.col("run") * _RUN)
     )
@@ -70,7 +84,7 @@ def _count_runs(spans: DataFrame) -> DataFrame:
 
     Grouping by author first spreads a hot video over all tasks and makes the authors distinct.
     """
-    author_posts = "count_if({place} BETWEEN first AND last) AS posts_{place}"
+    author_posts = "sum(if({place} BETWEEN first AND last, posts, 0)) AS posts_{place}"
     metrics = """struct(
         sum(posts_{place}) AS post_count,
         count_if(posts_{place} > 0 AND author_id IS NOT NULL) AS authors)"""

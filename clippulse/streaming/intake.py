@@ -26,20 +26,21 @@ from pyspark.sql import functions as F
 from clippulse.functions.clock import seconds
 from clippulse.operators.cleaning import TIE_BREAK
 from clippulse.operators.ranking import least_row
+from clippulse.operators.windows import window_numbers
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import with_line_order
-from clippulse.sources.table import StreamBatch, Table, Write
+from clippulse.sources.table import StreamBatch, Table
 from clippulse.streaming.following import follow_overwrites
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, write_batches
-from clippulse.support.scratch import cached
+from clippulse.support.scratch import cached, spilled
 from clippulse.warehouse import Warehouse
 
 LANDING_ORDER = ("landed_at", *TIE_BREAK)
 
 _ADMITTED = (
     "delivery int, post_id string, video_id string, author_id string, event_time timestamp, "
-    "newest_copy timestamp"
+    "newest_copy timestamp, closes_until timestamp"
 )
 
 # Spark's watermark starts at 1970, so posts from unset clocks would be late from the outset. The
@@ -79,6 +80,7 @@ class Intake:
 
         The admitted posts have ``delivery`` (from 1), ``post_id``, ``video_id``, ``author_id`` and
         ``event_time``, and a watermark on the ``stream_time`` that ``stream_window`` groups by.
+        ``closes_until`` is the event time at which the watermark stands after their delivery.
         """
         interval = timedelta(0) if self._settings.once else self._settings.trigger_interval
         paced = replace(self._settings, once=False, trigger_interval=interval / _CONSUMER_PACE)
@@ -94,20 +96,25 @@ class Intake:
     def _admit(self, posts: DataFrame, batch: StreamBatch) -> None:
         classified = self.watermark.classify(with_line_order(posts), batch)
         if self._late is None:
-            staged = self._stage_first_copies(classified)
+            self._publish_first_copies(classified, batch)
         else:
             with cached(set_late_aside(classified)) as sorted_out:
                 self._late.append(late_rows(sorted_out), batch=batch)
-                staged = self._stage_first_copies(sorted_out)
-        marks = self.watermark.marks_after(staged.read(), "newest_copy")
+                self._publish_first_copies(sorted_out, batch)
+
+    def _publish_first_copies(self, classified: DataFrame, batch: StreamBatch) -> None:
+        with spilled(self._first_copies(classified)) as firsts:
+            marks = self.watermark.marks_after(firsts, "newest_copy")
+            closing = firsts.withColumn("closes_until", self.watermark.set_by(marks))
+            staged = self._admitted.stage(closing)
         if batch.number:
             self._consumer.catch_up()
         self._admitted.overwrite(staged, batch=batch, marks=marks)
 
-    def _stage_first_copies(self, classified: DataFrame) -> Write:
+    def _first_copies(self, classified: DataFrame) -> DataFrame:
         carried = ("video_id", "author_id", "event_time")
         first = least_row(self._order, carried).alias("first")
-        return self._admitted.stage(
+        return (
             classified.where("NOT is_late")
             .groupBy("delivery", "post_id")
             .agg(first, F.max("event_time").alias("newest_copy"))
@@ -138,6 +145,25 @@ def stream_window(size: timedelta, slide: timedelta) -> Column:
     return F.window("stream_time", f"{length} seconds", f"{step} seconds", f"{offset} seconds")
 
 
+def with_window_spans(posts: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
+    """Admitted posts with a ``window`` to group by, each for ``first_window`` to ``last_window``.
+
+    A post gets a row for each of its windows that stays open, but only one for all that its own
+    delivery closes, under the last of them. The watermark passes all of these in one step, so all
+    groups that count in a window still leave the state store in the same batch.
+    """
+    start, end = event_window()["start"], F.unix_seconds(event_window()["end"])
+    closed_until = F.unix_seconds("closes_until")
+    first, last = window_numbers(F.col("event_time"), size, slide)
+    _, number = window_numbers(start, size, slide)
+    return (
+        posts.select("*", stream_window(size, slide))
+        .where((number == last) | (end + seconds(slide) > closed_until))
+        .withColumn("first_window", F.when(end <= closed_until, first).otherwise(number))
+        .withColumn("last_window", number)
+    )
+
+
 def event_window() -> Column:
     """The bounds of a ``stream_window`` in event time, as ``time_window``."""
     bounds = (_shifted(f"window.{bound}", -_AHEAD).alias(bound) for bound in ("start", "end"))

@@ -51,6 +51,10 @@ class Watermark:
         [newest] = rows.agg(F.greatest(F.unix_seconds(F.max(time)), self._newest())).first()
         return {_NEWEST: newest}
 
+    def set_by(self, marks: dict[str, int | None]) -> Column:
+        """The watermark as it will be once ``marks`` are committed."""
+        return F.timestamp_seconds(F.lit(marks[_NEWEST]).cast("bigint") - seconds(self.delay))
+
     def _newest(self) -> Column:
         return F.lit(self.table.mark(_NEWEST)).cast("bigint")
 

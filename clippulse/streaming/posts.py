@@ -7,14 +7,14 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clippulse.functions.measures import distinct_sketch
 from clippulse.operators.cleaning import clean_posts
 from clippulse.operators.ranking import top_per_group
+from clippulse.operators.windows import span_metrics
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import LINE_ORDER, stream_posts
 from clippulse.sources.table import StreamBatch
-from clippulse.streaming.intake import Intake, event_window, stream_window
+from clippulse.streaming.intake import Intake, event_window, stream_window, with_window_spans
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, append_batch, append_stream, write_batches
 from clippulse.support.scratch import cached
@@ -26,23 +26,24 @@ HOURLY_LEADERS = "hourly_leaders"
 
 
 def start_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJob:
-    """Append posts and estimated authors per video and closed sliding window to silver.
+    """Append posts and distinct authors per video and closed sliding window to silver.
 
     A post counts once for ever, so its id stays in the state store. With the ``keep_late`` setting,
     the rows that are dropped as late go to ``LATE_POSTS``.
     """
+    size, slide = settings.window_size, settings.window_slide
+
+    def append_windows(closed: DataFrame, batch: StreamBatch) -> None:
+        windows = span_metrics(closed, size, slide).withColumnRenamed("authors", "uniq_users_est")
+        append_batch(warehouse.silver, windows, batch)
 
     def count_windows(posts: DataFrame, checkpoint: str, pace: Settings) -> StreamJob:
-        windows = (
-            posts.dropDuplicates(["post_id"])
-            .groupBy("video_id", stream_window(settings.window_size, settings.window_slide))
-            .agg(
-                F.count("*").alias("post_count"),
-                F.hll_sketch_estimate(distinct_sketch("author_id")).alias("uniq_users_est"),
-            )
-            .select("video_id", event_window(), "post_count", "uniq_users_est")
+        spans = (
+            with_window_spans(posts.dropDuplicates(["post_id"]), size, slide)
+            .groupBy("window", "first_window", "last_window", "video_id", "author_id")
+            .agg(F.count("*").alias("posts"))
         )
-        return append_stream(windows, warehouse.silver, checkpoint, pace)
+        return write_batches(spans, warehouse.silver, append_windows, checkpoint, pace)
 
     late = warehouse.table(LATE_POSTS) if settings.keep_late else None
     landed = _countable_posts(warehouse, settings, with_text=settings.keep_late)

@@ -22,6 +22,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Times are written and read as they are, without the conversion that Spark's default needs.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _ONE_MACHINE_DEFAULTS = {
     # On a local disk, the standard manager starts several processes for every file it renames.
