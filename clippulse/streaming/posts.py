@@ -64,8 +64,9 @@ def start_clean_posts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> St
     """
 
     def emit(posts: DataFrame, checkpoint: str, pace: Settings) -> StreamJob:
-        unique = posts.dropDuplicatesWithinWatermark(["post_id"]).drop("stream_time")
-        return append_stream(unique, warehouse.table(CLEAN_POSTS), checkpoint, pace)
+        unique = posts.dropDuplicatesWithinWatermark(["post_id"])
+        clean = unique.drop("stream_time", "closes_until")
+        return append_stream(clean, warehouse.table(CLEAN_POSTS), checkpoint, pace)
 
     timed = _countable_posts(warehouse, settings).where("event_time IS NOT NULL")
     return Intake(warehouse, CLEAN_POSTS, settings).start(timed, emit)
