@@ -1,10 +1,9 @@
 """What an ingest shuffles and stores. All posts are made up for the tests."""
 
-from pathlib import Path
-
 import pytest
 
-from clippulse.jobs.bronze import IngestReport, ingest
+from clippulse import Warehouse, schemas
+from clippulse.jobs.bronze import IngestReport, ingest, ingest_posts, sample_store
 from clippulse.operators import membership
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.table import Table
@@ -37,3 +36,24 @@ def test_texts_reach_the_sample_and_bronze_without_a_shuffle(warehouse, shuffled
     stored = warehouse.bronze.read().select("post_id", "text")
     assert_rows(stored, [("a", "old"), *[("b", "new"), (None, "no id")] * 2])
     assert shuffled == [False] * 4
+
+
+def test_an_overtaken_run_compares_again_without_shuffling_texts(
+    warehouse, frame, shuffled, monkeypatch
+):
+    rivals, stage = [Warehouse(warehouse.spark, warehouse.root)], warehouse.bronze.stage
+
+    def stage_and_be_overtaken(rows, cluster):
+        staged = stage(rows, cluster)
+        if rivals:
+            faster = frame(schemas.POST, [("a", "v", "u", "faster", "en", 0)])
+            ingest_posts(rivals.pop(), faster, T0.date())
+        return staged
+
+    monkeypatch.setattr(warehouse.bronze, "stage", stage_and_be_overtaken)
+    land(warehouse.landing, [post("a", text="slower"), post("b", text="slower")])
+    assert ingest(warehouse, T0.date()) == IngestReport(2, 1)
+    stored = warehouse.bronze.read().select("post_id", "text")
+    assert_rows(stored, [("a", "faster"), ("b", "slower")])
+    assert sample_store(warehouse).read(schemas.BRONZE).count() == 3
+    assert shuffled == [False] * 5
