@@ -1,13 +1,16 @@
 """What an ingest shuffles and stores. All posts are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from clippulse import Warehouse, schemas
 from clippulse.jobs.bronze import IngestReport, ingest, ingest_posts, sample_store
 from clippulse.operators import membership
+from clippulse.refresh import refresh
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.table import Table
-from tests.helpers import T0, assert_rows, final_plan, land, post
+from tests.helpers import HOUR, T0, assert_rows, final_plan, land, post
 
 
 @pytest.fixture
@@ -57,3 +60,15 @@ def test_an_overtaken_run_compares_again_without_shuffling_texts(
     assert_rows(stored, [("a", "faster"), ("b", "slower")])
     assert sample_store(warehouse).read(schemas.BRONZE).count() == 3
     assert shuffled == [False] * 5
+
+
+def test_each_refresh_stores_a_whole_sample_in_little_room(warehouse):
+    def size(folder):
+        return sum(file.stat().st_size for file in Path(folder).rglob("*") if file.is_file())
+
+    land(warehouse.landing, [post(f"p{number}", text="a fine clip") for number in range(60)])
+    appended = [refresh(warehouse, T0 + 24 * day * HOUR).rows_appended for day in range(3)]
+    assert appended == [60, 0, 0]
+    sampled = sample_store(warehouse).read_key(schemas.BRONZE, "v").distinct()
+    assert_rows(sampled.groupBy("ingest_date").count().select("count"), [(50,)] * 3)
+    assert size(warehouse.samples) < size(warehouse.landing) / 2
