@@ -1,5 +1,10 @@
 """How much window state the silver stream writes. All posts are made up for the tests."""
 
+from datetime import timedelta
+
+import pytest
+
+from clippulse import Settings
 from clippulse.streaming.posts import start_silver
 from tests.helpers import T0_MILLIS, assert_rows, land, post
 
@@ -31,3 +36,18 @@ def test_windows_that_a_delivery_closes_take_one_state_row_per_post(warehouse):
         job.catch_up()
         assert window_rows_written(job) == len(BACKLOG) + 12
     assert_closed_windows(warehouse, [*BACKLOG, FAR_AHEAD])
+
+
+@pytest.mark.parametrize("size, slide", [(3600, 300), (3000, 420)])
+def test_half_closed_posts_meet_later_ones_after_a_restart(warehouse, size, slide):
+    settings = Settings(window_size=timedelta(seconds=size), window_slide=timedelta(seconds=slide))
+    before = [post("a", 0), post("b", 10, author=None), post("c", 2400, video=None)]
+    after = [post("d", 1801), post("e", 1900, author=""), *BACKLOG[7:], FAR_AHEAD]
+    land(warehouse.landing, before)
+    start_silver(warehouse, settings).finish()
+    assert_closed_windows(warehouse, before, size, slide)
+    land(warehouse.landing, after)
+    with start_silver(warehouse, settings) as job:
+        job.catch_up()
+        assert len(after) <= window_rows_written(job) < len(after) + 12
+    assert_closed_windows(warehouse, before + after, size, slide)
