@@ -1,10 +1,12 @@
 """How much window state the silver stream writes. All posts are made up for the tests."""
 
+from contextlib import closing
 from datetime import timedelta
 
 import pytest
 
 from clippulse import Settings
+from clippulse.refresh import live_cycles
 from clippulse.streaming.posts import start_silver
 from tests.helpers import T0_MILLIS, assert_rows, land, post
 
@@ -51,3 +53,17 @@ def test_half_closed_posts_meet_later_ones_after_a_restart(warehouse, size, slid
         job.catch_up()
         assert len(after) <= window_rows_written(job) < len(after) + 12
     assert_closed_windows(warehouse, before + after, size, slide)
+
+
+def test_the_live_loop_takes_a_backlog_without_a_state_row_per_window(warehouse):
+    written = []
+
+    def catch_up(stream):
+        stream.catch_up()
+        written.append(window_rows_written(stream))
+
+    land(warehouse.landing, [*BACKLOG, FAR_AHEAD])
+    with closing(live_cycles(warehouse, candidates=(), before_cycle=catch_up)) as cycles:
+        assert next(cycles).videos_scored == len(BACKLOG)
+    assert_rows(warehouse.features.read().select("engagement_24h"), [(12,)] * len(BACKLOG))
+    assert written == [len(BACKLOG) + 12]
