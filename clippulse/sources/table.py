@@ -31,6 +31,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 REWRITE = "-rewrite"
 
 _STAGED, _MARKS = "_staged", "_marks.json"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 class NoDataYet(FileNotFoundError):
@@ -148,13 +149,15 @@ class Table:
 
         ``cluster`` first gathers each partition's rows, splitting large partitions, so that tasks
         do not each write a sliver of every partition. Rows of few partitions can do without.
+        Files are compressed with zstd, unless the session names a codec.
         """
         if self.exists() and not self._generations():
             raise FileExistsError(f"{self.path} holds another tool's files; adopt them elsewhere")
         rows, by = self._prepare(rows) if self._prepare else rows, self.partitions.names
         name = f"{_STAGED}/{uuid.uuid4().hex}"
         gathered = rows.hint("rebalance", *by) if cluster and by else rows
-        gathered.write.partitionBy(*by).parquet(f"{self.path}/{name}")
+        codec = self.spark.conf.get(_CODEC, None) or "zstd"
+        gathered.write.partitionBy(*by).parquet(f"{self.path}/{name}", compression=codec)
         if by and not any("=" in entry for entry in self._folder.names(name)):
             # Without rows there is no partition, and so no file that would tell the columns.
             nulls = "/".join(f"{column}={NULL_PARTITION}" for column in by)

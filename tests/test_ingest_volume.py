@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clippulse import Warehouse, schemas
@@ -10,7 +11,7 @@ from clippulse.operators import membership
 from clippulse.refresh import refresh
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.table import Table
-from tests.helpers import HOUR, T0, assert_rows, final_plan, land, post
+from tests.helpers import HOUR, T0, assert_rows, configured, final_plan, land, post
 
 
 @pytest.fixture
@@ -72,3 +73,15 @@ def test_each_refresh_stores_a_whole_sample_in_little_room(warehouse):
     sampled = sample_store(warehouse).read_key(schemas.BRONZE, "v").distinct()
     assert_rows(sampled.groupBy("ingest_date").count().select("count"), [(50,)] * 3)
     assert size(warehouse.samples) < size(warehouse.landing) / 2
+
+
+def test_bronze_is_stored_with_zstd_unless_the_session_names_a_codec(warehouse):
+    land(warehouse.landing, [post("a")])
+    ingest(warehouse, T0.date())
+    land(warehouse.landing, [post("b")])
+    with configured(warehouse.spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        ingest(warehouse, T0.date())
+    footers = map(pq.read_metadata, sorted(Path(warehouse.bronze.path).rglob("*.parquet")))
+    codecs = [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows]
+    assert codecs == ["ZSTD", "SNAPPY"]
+    assert_rows(warehouse.bronze.read().select("post_id"), [("a",), ("b",)])
