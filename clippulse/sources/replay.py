@@ -14,6 +14,14 @@ from clippulse.support.scratch import shared_folder
 
 _DELIVERY = "delivery"
 
+# JSON repeats every name in every line. A gzipped file cannot be split, so each is kept small.
+_JSON_OPTIONS = {
+    **JSON_WRITE_OPTIONS,
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 25_000,
+}
+
 
 class Replay:
     """Files for ``count`` deliveries, written in one pass and then released into ``folder``.
@@ -44,7 +52,8 @@ class Replay:
         if order:
             numbered = numbered.orderBy(_DELIVERY, *order)
         writer = numbered.select(*self._content.columns, _DELIVERY).write.partitionBy(_DELIVERY)
-        writer.save(f"{self._root.path}/waiting", file_format, **JSON_WRITE_OPTIONS)
+        options = _JSON_OPTIONS if file_format == "json" else JSON_WRITE_OPTIONS
+        writer.save(f"{self._root.path}/waiting", file_format, **options)
 
     @classmethod
     def by_time(cls, rows: DataFrame, time: str, cuts: Sequence[datetime], **layout) -> Replay:
