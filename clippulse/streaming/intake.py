@@ -33,6 +33,7 @@ from clippulse.sources.table import StreamBatch, Table
 from clippulse.streaming.following import follow_overwrites
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, write_batches
+from clippulse.support.conf import task_count
 from clippulse.support.scratch import cached, spilled
 from clippulse.warehouse import Warehouse
 
@@ -50,6 +51,9 @@ _AHEAD = seconds(timedelta(days=52_594_920))
 # The intake waits for the consumer's next looks for input, so these come this much more often.
 _CONSUMER_PACE = 4
 
+# A task's posts of one delivery that await the same window share at most this many state rows.
+_BUNDLES_PER_TASK = 256
+
 _Consumer = Callable[[DataFrame, str, Settings], StreamJob]
 
 
@@ -145,22 +149,34 @@ def stream_window(size: timedelta, slide: timedelta) -> Column:
     return F.window("stream_time", f"{length} seconds", f"{step} seconds", f"{offset} seconds")
 
 
-def with_window_spans(posts: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
-    """Admitted posts with a ``window`` to group by, each for ``first_window`` to ``last_window``.
+def closed_spans(posts: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
+    """Hold admitted posts until their windows close, and then emit them for ``span_metrics``.
 
-    A post gets a row for each of its windows that stays open, but only one for all that its own
-    delivery closes, under the last of them. The watermark passes all of these in one step, so all
-    groups that count in a window still leave the state store in the same batch.
+    A post is held once for each of its windows that stays open, but only once for all that its own
+    delivery closes. The watermark passes all of these in one step, so all posts that count in a
+    window leave the state store in the same batch. They wait in bundles, because the store's work
+    follows the number of its rows far more than their size.
     """
-    start, end = event_window()["start"], F.unix_seconds(event_window()["end"])
-    closed_until = F.unix_seconds("closes_until")
     first, last = window_numbers(F.col("event_time"), size, slide)
-    _, number = window_numbers(start, size, slide)
+    first_open, _ = window_numbers(F.col("closes_until"), size, slide)
+    number, last_closed = F.col("number"), first_open - 1
+    awaited = F.sequence(F.greatest(first, last_closed), F.greatest(last, last_closed))
+    end = F.timestamp_seconds(number * seconds(slide) + seconds(size) + _AHEAD)
+    # With the metadata of the stream's time, the watermark applies to this column too.
+    due = end.alias("due", metadata=posts.schema["stream_time"].metadata)
+    bundle = F.pmod(F.hash("post_id"), F.lit(_BUNDLES_PER_TASK * task_count(posts.sparkSession)))
+    span = F.struct(
+        "video_id",
+        "author_id",
+        F.when(number == last_closed, first).otherwise(number).alias("first_window"),
+        F.least(number, last).alias("last_window"),
+    )
     return (
-        posts.select("*", stream_window(size, slide))
-        .where((number == last) | (end + seconds(slide) > closed_until))
-        .withColumn("first_window", F.when(end <= closed_until, first).otherwise(number))
-        .withColumn("last_window", number)
+        posts.withColumn("number", F.explode(F.when(F.isnotnull("event_time"), awaited)))
+        .select(bundle.alias("bundle"), "delivery", due, span.alias("span"))
+        .groupBy("bundle", "delivery", "due")
+        .agg(F.collect_list("span").alias("spans"))
+        .select(F.inline("spans"), F.lit(1).alias("posts"))
     )
 
 

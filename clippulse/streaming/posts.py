@@ -14,7 +14,7 @@ from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
 from clippulse.sources.landing import LINE_ORDER, stream_posts
 from clippulse.sources.table import StreamBatch
-from clippulse.streaming.intake import Intake, event_window, stream_window, with_window_spans
+from clippulse.streaming.intake import Intake, closed_spans, event_window, stream_window
 from clippulse.streaming.lateness import Watermark, late_rows, set_late_aside
 from clippulse.streaming.runtime import StreamJob, append_batch, append_stream, write_batches
 from clippulse.support.scratch import cached
@@ -38,11 +38,7 @@ def start_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> StreamJ
         append_batch(warehouse.silver, windows, batch)
 
     def count_windows(posts: DataFrame, checkpoint: str, pace: Settings) -> StreamJob:
-        spans = (
-            with_window_spans(posts.dropDuplicates(["post_id"]), size, slide)
-            .groupBy("window", "first_window", "last_window", "video_id", "author_id")
-            .agg(F.count("*").alias("posts"))
-        )
+        spans = closed_spans(posts.dropDuplicates(["post_id"]), size, slide)
         return write_batches(spans, warehouse.silver, append_windows, checkpoint, pace)
 
     late = warehouse.table(LATE_POSTS) if settings.keep_late else None

@@ -8,7 +8,7 @@ import pytest
 from clippulse import Settings
 from clippulse.refresh import live_cycles
 from clippulse.streaming.posts import start_silver
-from tests.helpers import T0_MILLIS, assert_rows, land, post
+from tests.helpers import T0_MILLIS, assert_rows, configured, land, post
 
 BACKLOG = [post(f"p{number}", 300 * number, video=f"v{number}") for number in range(20)]
 FAR_AHEAD = post("far ahead", 99_000)
@@ -67,3 +67,20 @@ def test_the_live_loop_takes_a_backlog_without_a_state_row_per_window(warehouse)
         assert next(cycles).videos_scored == len(BACKLOG)
     assert_rows(warehouse.features.read().select("engagement_24h"), [(12,)] * len(BACKLOG))
     assert written == [len(BACKLOG) + 12]
+
+
+def test_large_deliveries_share_a_bounded_number_of_state_rows_across_a_restart(warehouse):
+    landed = []
+    for start, count in ((0, 3000), (20_000, 9000)):
+        backlog = [
+            post(f"p{start + n}", start + n, video=f"v{n % 3}", author=f"u{n % 997}")
+            for n in range(count)
+        ]
+        delivery = [*backlog, post(f"ahead of {start}", start + 19_000, video="v0")]
+        landed += delivery
+        land(warehouse.landing, delivery)
+        two_tasks = configured(warehouse.spark, {"spark.sql.shuffle.partitions": "2"})
+        with two_tasks, start_silver(warehouse) as job:
+            job.catch_up()
+            assert window_rows_written(job) <= 2 * 256 + 12
+    assert_closed_windows(warehouse, landed)
