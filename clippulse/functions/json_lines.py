@@ -20,18 +20,27 @@ _NEXT_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
 )
 
+# What the parser prints for a value in which it may have respelt a number.
+_RESPELT = r'^(?:[{\[]|"?-?Infinity|-?0$|-?\d++[.eE][-+\deE]*+$)'
+
 
 def with_object(
-    lines: DataFrame, line: Column, fields: Sequence[str] | None, name: str
+    lines: DataFrame,
+    line: Column,
+    fields: Sequence[str] | None,
+    name: str,
+    integers: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``line`` parsed, with all values as text, or null unless it is exactly one valid object.
 
     The result is a struct of ``fields``, or without them a map of all. The parser stops after the
     first value, so the line is put in an array, which must come out as it between two seals.
+    Fields in ``integers`` are read as 64-bit integers; any other value there makes the result null.
     """
     object_type = "map<string, string>"
     if fields is not None:
-        object_type = f"struct<{', '.join(f'`{field}`: string' for field in (*fields, _SEAL))}>"
+        types = {field: "bigint" if field in integers else "string" for field in (*fields, _SEAL)}
+        object_type = f"struct<{', '.join(f'`{field}`: {kind}' for field, kind in types.items())}>"
     seal = f'{{"{_SEAL}":""}}'
     parsed = F.from_json(
         F.concat(F.lit(f'{{"_items":[{seal},'), line, F.lit(f",{seal}]}}")),
@@ -53,6 +62,11 @@ def quote_numbers(line: Column) -> Column:
     return F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
 
 
+def may_be_respelt(value: Column) -> Column:
+    """Whether a value that was parsed without ``quote_numbers`` may differ from its JSON text."""
+    return value.rlike(_RESPELT)
+
+
 def written_text(value: Column) -> Column:
     """A value from a line with quoted numbers: a string's content, or else its JSON text."""
     unquoted = F.regexp_replace(value, f'^{_SEAL}(.*)|"{_SEAL}([^"]*)"', "$1$2")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clippulse.functions.json_lines import (
     STRICT,
+    may_be_respelt,
     quote_numbers,
     with_object,
     written_integer,
@@ -113,11 +116,22 @@ def parse_posts(lines: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFr
     becomes its JSON text, a ``ts`` that is no 64-bit integer becomes null, and unknown fields are
     ignored. Spark's JSON source is not used because it accepts trailing garbage and turns a line
     that holds an array into several rows.
+
+    Quoting a line's numbers costs about as much as parsing it, so that is done only for the lines
+    that a plain parse refuses or leaves in doubt.
     """
     others = [name for name in lines.columns if name != "value"]
-    parsed = with_object(lines, quote_numbers(F.col("value")), fields, "_post")
+    plain, quoted = F.col("_plain"), F.col("_quoted")
+    doubts = (may_be_respelt(plain[name]) for name in fields if name != "ts")
+    parsed = with_object(lines, F.col("value"), fields, "_plain", integers=["ts"])
+    parsed = parsed.withColumn("_in_doubt", reduce(or_, doubts, plain.isNull()))
+    in_doubt = F.col("_in_doubt")
+    parsed = with_object(parsed, F.when(in_doubt, quote_numbers(F.col("value"))), fields, "_quoted")
     readers = {name: written_text for name in fields} | {"ts": written_integer}
-    values = [readers[name](F.col("_post")[name]).alias(name) for name in fields]
+    values = [
+        F.when(in_doubt, readers[name](quoted[name])).otherwise(plain[name]).alias(name)
+        for name in fields
+    ]
     return parsed.select(*values, *others)
 
 
