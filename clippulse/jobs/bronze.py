@@ -7,11 +7,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import days_stored, utc_date
-from clippulse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_per_key, join_salted
+from clippulse.operators.joins import (
+    BROADCAST_BYTES,
+    entry_bytes,
+    fits_broadcast,
+    join_per_key,
+    join_salted,
+)
 from clippulse.operators.membership import drop_seen_from_batch
 from clippulse.operators.picking import ROW_NUMBER, numbered, picked
 from clippulse.operators.ranking import first_per_key
@@ -65,17 +71,23 @@ def ingest_posts(
     # The last run may have stopped between its append and the publishing of its sample.
     if earlier := warehouse.bronze.mark(_SAMPLE):
         store.publish(earlier)
-    with numbered(posts) as parsed:
-        incoming = stamp(parsed, day, settings.source, carry=[ROW_NUMBER])
+    id_bytes = F.zeroifnull(F.sum(F.when(F.isnotnull("post_id"), entry_bytes("post_id"))))
+    landed = Observation()
+    measured = posts.observe(landed, F.count("*").alias("rows"), id_bytes.alias("id_bytes"))
+    with numbered(measured) as parsed:
+        size = landed.get
         if settings.sample_size:
+            incoming = stamp(parsed, day, settings.source, carry=[ROW_NUMBER])
             keys = incoming.select(store.key, ROW_NUMBER)
             drawn = sample_per_key(keys, store.key, settings.sample_size, settings.seed)
             with picked(incoming, drawn) as sample:
                 marks[_SAMPLE] = store.stage(sample, ["ingest_date"])
-        appended = append_unseen(warehouse.bronze, incoming, day, settings, batch, marks)
+        appended = append_unseen(
+            warehouse.bronze, parsed, day, settings, batch, marks, size["id_bytes"]
+        )
         if marks:
             store.publish(marks[_SAMPLE])
-        report = IngestReport(parsed.count(), appended.row_count)
+        report = IngestReport(size["rows"], appended.row_count)
     log.info("bronze: appended %d of %d landed rows", report.rows_appended, report.rows_read)
     return report
 
@@ -87,14 +99,16 @@ def append_unseen(
     settings: Settings = DEFAULTS,
     batch: StreamBatch | None = None,
     marks: Mapping[str, str] | None = None,
+    id_bytes: int | None = None,
 ) -> Write:
-    """Append the stamped and ``numbered`` rows whose ids bronze has not seen recently.
+    """Stamp and append the ``numbered`` posts whose ids bronze has not seen recently.
 
     If another job writes to bronze meanwhile, the rows are compared with bronze anew.
+    ``id_bytes`` is the summed ``entry_bytes`` of the non-null ids, if that is known.
     """
     for _ in range(_ATTEMPTS):
         version = bronze.version()
-        staged = _stage_unseen(bronze, incoming, day, settings)
+        staged = _stage_unseen(bronze, incoming, day, settings, id_bytes)
         try:
             return bronze.append(staged, batch=batch, marks=marks, if_version=version)
         except ConcurrentWrite:
@@ -102,13 +116,26 @@ def append_unseen(
     raise ConcurrentWrite(bronze.path)
 
 
-def _stage_unseen(bronze: Table, incoming: DataFrame, day: date, settings: Settings) -> Write:
+def _stage_unseen(
+    bronze: Table, incoming: DataFrame, day: date, settings: Settings, id_bytes: int | None
+) -> Write:
     if not bronze.exists():
-        return bronze.stage(incoming.drop(ROW_NUMBER), cluster=False)
+        return _stage_stamped(bronze, incoming, day, settings.source)
     history = recent_posts(bronze.read(), day, settings.lookback_days)
-    new_ids = drop_seen_from_batch(incoming.select("post_id", ROW_NUMBER), history, "post_id")
-    with picked(incoming, new_ids) as unseen:
-        return bronze.stage(unseen, cluster=False)
+    ids = incoming.select("post_id", ROW_NUMBER)
+    new_ids = drop_seen_from_batch(ids, history, "post_id", key_bytes=id_bytes, keep_nulls=False)
+    with picked(incoming, new_ids, also=F.isnull("post_id")) as unseen:
+        return _stage_stamped(bronze, unseen, day, settings.source)
+
+
+def _stage_stamped(bronze: Table, posts: DataFrame, day: date, source: str) -> Write:
+    """Stage posts and count them on their way, so that their files need not be opened again."""
+    written = Observation()
+    counted = posts.observe(written, F.count("*").alias("rows"))
+    # The stamps come last: a writer that cannot see that they are constant sorts the rows by them.
+    staged = bronze.stage(stamp(counted, day, source), cluster=False)
+    staged.row_count = written.get["rows"]
+    return staged
 
 
 def sample_store(warehouse: Warehouse, settings: Settings = DEFAULTS) -> SampleStore:

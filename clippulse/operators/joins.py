@@ -74,13 +74,23 @@ def narrow_to_keys(
     return join_per_key(table, F.broadcast(batch.select(key)), [key], "left_semi")
 
 
-def fits_broadcast(rows: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a hash table of the rows' keys would take at most ``max_bytes``."""
-    entry_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _HASH_ENTRY_BYTES
-    [total_bytes] = rows.agg(F.zeroifnull(F.sum(entry_bytes))).first()
+def fits_broadcast(
+    rows: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES, total_bytes: int | None = None
+) -> bool:
+    """Measure whether a hash table of the rows' keys would take at most ``max_bytes``.
+
+    The rows are not read if ``total_bytes`` gives the sum of their ``entry_bytes``.
+    """
+    if total_bytes is None:
+        [total_bytes] = rows.agg(F.zeroifnull(F.sum(entry_bytes(key)))).first()
     return total_bytes <= max_bytes
 
 
+def entry_bytes(key: str) -> Column:
+    """What a row's key takes in a broadcast hash table."""
+    return F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _HASH_ENTRY_BYTES
+
+
 def _hot_values(rows: DataFrame, value: Column, hot_rows: int) -> list[int]:
     probed = rows.sample(fraction=_PROBED_SHARE, seed=0).groupBy(value.alias("value")).count()
     hot = probed.where(F.col("count") >= hot_rows * _PROBED_SHARE).orderBy(F.desc("count"))

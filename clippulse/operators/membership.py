@@ -17,18 +17,29 @@ def drop_seen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
 
 
 def drop_seen_from_batch(
-    batch: DataFrame, history: DataFrame, key: str, max_broadcast_bytes: int = BROADCAST_BYTES
+    batch: DataFrame,
+    history: DataFrame,
+    key: str,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
+    *,
+    key_bytes: int | None = None,
+    keep_nulls: bool = True,
 ) -> DataFrame:
     """Like ``drop_seen``, for a stored or cached batch that may be far smaller than the history.
 
     If its keys measure at most ``max_broadcast_bytes``, they pick the seen ones out of the scan of
     the history, and these, being no more, are broadcast back. Only the matches are shuffled.
+
+    A caller saves one scan of the batch by giving ``key_bytes``, the summed ``entry_bytes`` of the
+    non-null keys, and another by turning off ``keep_nulls``, which leaves out rows without a key.
     """
     keyed = batch.where(F.isnotnull(key))
-    if not fits_broadcast(keyed, key, max_broadcast_bytes):
-        return drop_seen(keyed, history, key).unionByName(batch.where(F.isnull(key)))
+    if not fits_broadcast(keyed, key, max_broadcast_bytes, key_bytes):
+        unseen = drop_seen(keyed, history, key)
+        return unseen.unionByName(batch.where(F.isnull(key))) if keep_nulls else unseen
     seen = history.select(key).join(F.broadcast(keyed.select(key)), key, "left_semi").distinct()
-    return batch.join(F.broadcast(seen), key, "left_anti").select(*batch.columns)
+    asking = batch if keep_nulls else keyed
+    return asking.join(F.broadcast(seen), key, "left_anti").select(*batch.columns)
 
 
 def with_presence(rows: DataFrame, known: DataFrame, key: str, name: str = "present") -> DataFrame:

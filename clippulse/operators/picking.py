@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clippulse.operators.joins import BROADCAST_BYTES
@@ -31,21 +31,29 @@ def numbered(rows: DataFrame) -> AbstractContextManager[DataFrame]:
 
 @contextmanager
 def picked(
-    rows: DataFrame, chosen: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    chosen: DataFrame,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
+    *,
+    also: Column | None = None,
 ) -> Iterator[DataFrame]:
     """For a block, those ``numbered`` rows whose number is in ``chosen``, without the number.
 
+    Rows that meet the condition ``also`` are picked in the same scan, whether chosen or not.
     The default limit holds the masks of about 340 million rows. More are joined by a shuffle.
     """
     block = F.expr(f"{ROW_NUMBER} div {64 * _WORDS}").alias("_block")
     word = F.expr(f"int({ROW_NUMBER} div 64 % {_WORDS})")
     bit = F.expr(f"shiftleft(1L, int({ROW_NUMBER} % 64))")
     mask = F.array(*(F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(_WORDS)))
-    with spilled(chosen.groupBy(block).agg(mask.alias("_mask"))) as masks:
-        fits = masks.count() * _BLOCK_BYTES <= max_broadcast_bytes
+    is_chosen = F.get("_mask", word).bitwiseAND(bit) != 0
+    how, wanted = ("inner", is_chosen) if also is None else ("left", is_chosen | also)
+    blocks, written = chosen.groupBy(block).agg(mask.alias("_mask")), Observation()
+    with spilled(blocks.observe(written, F.count("*").alias("blocks"))) as masks:
+        fits = written.get["blocks"] * _BLOCK_BYTES <= max_broadcast_bytes
         yield (
             rows.select("*", block)
-            .join(F.broadcast(masks) if fits else masks.hint("shuffle_hash"), "_block")
-            .where(F.get("_mask", word).bitwiseAND(bit) != 0)
+            .join(F.broadcast(masks) if fits else masks.hint("shuffle_hash"), "_block", how)
+            .where(wanted)
             .drop("_block", "_mask", ROW_NUMBER)
         )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clippulse.functions.clock import day_of, utc_now
-from clippulse.jobs.bronze import IngestReport, append_unseen, ingest_posts, stamp
-from clippulse.operators.picking import ROW_NUMBER, numbered
+from clippulse.jobs.bronze import IngestReport, append_unseen, ingest_posts
+from clippulse.operators.picking import numbered
 from clippulse.operators.ranking import first_per_key
 from clippulse.schemas import POST_FIELDS
 from clippulse.settings import DEFAULTS, Settings
@@ -56,8 +56,7 @@ def start_bronze(
     def append_new(landed: DataFrame, batch: StreamBatch) -> None:
         today = day or day_of(utc_now())
         with numbered(_first_lines(landed)) as firsts:
-            incoming = stamp(firsts, today, settings.source, carry=[ROW_NUMBER])
-            append_unseen(bronze, incoming, today, settings, batch)
+            append_unseen(bronze, firsts, today, settings, batch)
 
     posts = stream_posts(warehouse.spark, warehouse.landing, POST_FIELDS, settings.max_batch_bytes)
     return write_batches(posts, bronze, append_new, warehouse.checkpoint("bronze"), settings)

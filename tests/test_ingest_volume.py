@@ -1,13 +1,17 @@
-"""What an ingest shuffles and stores. All posts are made up for the tests."""
+"""What an ingest reads, shuffles and stores. All posts are made up for the tests."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clippulse import Warehouse, schemas
 from clippulse.jobs.bronze import IngestReport, ingest, ingest_posts, sample_store
 from clippulse.operators import membership
+from clippulse.operators.joins import fits_broadcast
+from clippulse.operators.picking import ROW_NUMBER, numbered
 from clippulse.refresh import refresh
 from clippulse.sources.samples import SampleStore
 from clippulse.sources.table import Table
@@ -32,6 +36,78 @@ def shuffled(monkeypatch):
     return writes
 
 
+@pytest.fixture(params=[2**20, -1], ids=["small", "large"])
+def any_batch_size(request, monkeypatch):
+    """Lets the ids of a batch fit a broadcast, or not."""
+
+    def fits(rows, key, _, *known):
+        return fits_broadcast(rows, key, request.param, *known)
+
+    monkeypatch.setattr(membership, "fits_broadcast", fits)
+
+
+def counting(rows, column, counter):
+    """The same rows. Each adds one to ``counter`` whenever it is read."""
+
+    def count(_):
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()(column))
+
+
+@pytest.fixture
+def batch_reads(spark, monkeypatch):
+    """Counts the rows that ingests read from their stored batches."""
+    counter = spark.sparkContext.accumulator(0)
+
+    @contextmanager
+    def watched(posts):
+        with numbered(posts) as stored:
+            yield counting(stored, ROW_NUMBER, counter)
+
+    monkeypatch.setattr("clippulse.jobs.bronze.numbered", watched)
+    return counter
+
+
+def test_a_batch_is_not_scanned_just_to_be_measured(warehouse, any_batch_size, batch_reads):
+    land(warehouse.landing, [post("a"), post(None)])
+    assert ingest(warehouse, T0.date()) == IngestReport(2, 2)
+    # The sample takes two scans, and the append one.
+    assert batch_reads.value == 3 * 2
+    land(warehouse.landing, [post("b")])
+    assert ingest(warehouse, T0.date()) == IngestReport(3, 2)
+    # The comparison with bronze takes two more.
+    assert batch_reads.value == 3 * 2 + 5 * 3
+
+
+def test_empty_batches_repeats_and_missing_ids_are_counted_exactly(warehouse, any_batch_size):
+    land(warehouse.landing, [])
+    assert [ingest(warehouse, T0.date()) for _ in range(2)] == [IngestReport(0, 0)] * 2
+    land(warehouse.landing, [post("a"), post("a"), post(""), " "])
+    assert ingest(warehouse, T0.date()) == IngestReport(3, 3)
+    assert ingest(warehouse, T0.date()) == IngestReport(3, 0)
+    # The broken line is made up for the test.
+    land(warehouse.landing, [post(None), post(None), "{broken"])
+    assert ingest(warehouse, T0.date()) == IngestReport(6, 3)
+    stored = warehouse.bronze.read().select("post_id")
+    assert_rows(stored, [("a",), ("a",), ("",), *[(None,)] * 3])
+
+
+def test_posts_need_no_sort_to_reach_their_partition(warehouse, monkeypatch):
+    plans, stage = [], warehouse.bronze.stage
+
+    def watched(rows, cluster):
+        plans.append(final_plan(rows.sortWithinPartitions("ingest_date", "source")))
+        return stage(rows, cluster)
+
+    monkeypatch.setattr(warehouse.bronze, "stage", watched)
+    for post_id in "ab":
+        land(warehouse.landing, [post(post_id)])
+        ingest(warehouse, T0.date())
+    assert ["Sort [" in plan for plan in plans] == [False, False]
+
+
 def test_texts_reach_the_sample_and_bronze_without_a_shuffle(warehouse, shuffled):
     land(warehouse.landing, [post("a", text="old"), post(None, text="no id")])
     assert ingest(warehouse, T0.date()) == IngestReport(2, 2)

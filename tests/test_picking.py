@@ -13,3 +13,11 @@ def test_exactly_the_chosen_rows_are_picked(spark, max_broadcast_bytes):
         chosen = rows.where("id % 7 = 0 AND id NOT BETWEEN 1000 AND 2100")
         with picked(rows, chosen.union(chosen), max_broadcast_bytes) as kept:
             assert_rows(kept, [(n,) for n in range(0, 9000, 7) if not 1000 <= n <= 2100])
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_a_condition_picks_further_rows_once_even_where_none_is_chosen(spark, max_broadcast_bytes):
+    with numbered(spark.range(0, 9000, 1, 3)) as rows:
+        chosen, also = rows.where("id < 3"), rows["id"] % 4000 == 0
+        with picked(rows, chosen, max_broadcast_bytes, also=also) as kept:
+            assert_rows(kept, [(0,), (1,), (2,), (4000,), (8000,)])
