op9_bootstrapped_pii: tokenize in Python only the text that can match

Symptom: Finding personal data took 426 CPU seconds per GB, 364 of them in Python.
Evidence: On 0.51 GB the pattern scan took 144 task seconds and the scan for seeds 29. A single word of any pattern, however common, got a text tokenized three times over.
Fix: Batches are screened with Arrow's string functions first. A text is searched only around places where the words of a whole pattern stand together, and for seeds only if it holds a digit or an @. The same spans are found, also by the pipeline's masking stage.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 976 -> 882 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 18511 -> 9605 s, shuffle 4.23 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 37.77 -> 37.81 GB, longest task 308 -> 129 s, peak JVM execution memory of a task 107 -> 105 MB; with hot keys, at 0.6 GB of input CPU 631 -> 440 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -35,9 +35,9 @@ from clippulse.llm.pii_mentions import (
     KINDS,
     UNKNOWN,
     Mention,
-    find_fillers,
-    find_mentions,
-    find_values,
+    fillers_in_each,
+    mentions_in_each,
+    values_in_each,
 )
 from clippulse.llm.sieve import Sieve, slot_of
 from clippulse.operators.joins import join_per_key, join_salted
@@ -201,16 +201,17 @@ def _try_patterns(
 
 def _fillers(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """A mention for each token and ``pattern`` that it fills. A few other patterns may come too."""
+    wanted = _pattern_sieve(patterns)
+    found = _scan(docs if wanted else docs.limit(0), partial(fillers_in_each, wanted))
+    return found.withColumn("pattern", F.explode("patterns")).drop("patterns")
 
-    def rarity(token: Column) -> Column:
-        return F.struct(token.isin(*":=#0"), F.length(token), token.alias("token"))
 
+def _pattern_sieve(patterns: DataFrame) -> Sieve:
+    """What ``fillers_in_each`` needs to know of the patterns."""
     tokens = F.array_remove(F.split("pattern", " "), "_")
-    anchor = F.array_max(F.transform(tokens, rarity))["token"]
-    slots = F.explode(F.array(slot_of("pattern"), slot_of(anchor))).alias("slot")
-    wanted = Sieve(patterns.select(slots))
-    found = _scan(docs if wanted else docs.limit(0), partial(find_fillers, wanted))
-    return found.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    opening = F.regexp_replace("pattern", " _ .+", " _ *")
+    entries = F.explode(F.concat(F.array("pattern", opening), tokens)).alias("entry")
+    return Sieve(patterns.select(entries).select(slot_of("entry")))
 
 
 def _rescored(
@@ -233,7 +234,7 @@ def _everywhere(
     wanted = Sieve(extracted)
     if not wanted:
         return None
-    found = workspace.store(_scan(docs, partial(find_values, wanted)))
+    found = workspace.store(_scan(docs, partial(values_in_each, wanted)))
     texts = F.count_distinct("key.digest")
     values = (
         extracted.groupBy("value")
@@ -245,18 +246,18 @@ def _everywhere(
     return None if admitted.isEmpty() else admitted
 
 
-def _scan(docs: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
+def _scan(docs: DataFrame, find: Callable[[pa.Array], list[list[Mention]]]) -> DataFrame:
     found = batched(partial(_find_in_each, find), _MENTIONS, whole_text())
     mentions = docs.select(row_key().alias("key"), F.inline(found))
     return mentions.select("*", slot_of("value")).withColumn("value", _value_hash())
 
 
 def _mentions(docs: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    mentions = _scan(docs, find_mentions)
+    mentions = _scan(docs, mentions_in_each)
     if seeds is None:
         return mentions
     wanted = Sieve(seeds.select(slot_of("value")))
-    seen = _scan(docs, partial(find_values, wanted))
+    seen = _scan(docs, partial(values_in_each, wanted))
     given = seeds.select(_value_hash().alias("value"), F.lit(True).alias("given")).distinct()
     mentions = mentions.union(join_per_key(seen, given, ["value"], "left_semi"))
     promoted = F.col("given") & F.col("kind").isin(UNKNOWN, HARMLESS)
@@ -316,12 +317,12 @@ def _value_hash() -> Column:
     return F.xxhash64(F.lower("value"))
 
 
-def _find_in_each(find: Callable[[str], list[Mention]], texts: pa.Array) -> pa.Array:
+def _find_in_each(find: Callable[[pa.Array], list[list[Mention]]], texts: pa.Array) -> pa.Array:
     text, number = pa.string(), pa.int32()
     mention = pa.struct(
         {"kind": text, "start": number, "end": number, "value": text, "patterns": pa.list_(text)}
     )
-    return pa.array([find(value) for value in texts.to_pylist()], pa.list_(mention))
+    return pa.array(find(texts), pa.list_(mention))
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

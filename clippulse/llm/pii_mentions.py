@@ -1,13 +1,17 @@
-"""Mentions of possible identifiers in one text, each with the lexical patterns around it."""
+"""Mentions of possible identifiers in texts, each with the lexical patterns around it."""
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice, takewhile
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from clippulse.llm.sieve import Sieve
 
 # The kinds that their form gives away, and the kind of whatever only context reveals.
@@ -25,6 +29,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SIGN = re.compile(r"[0-9@]")
+_SIGN_TO_LINE_END = re.compile(rf"{_SIGN.pattern}.*")
 _TOKEN = re.compile(r"(?<!\w)@?\w++(?:[.@+/-]\w++)*+")
 _CONSPICUOUS_CHARS = 6
 
@@ -40,6 +45,24 @@ _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|\d+|[:=#]")
 _CONTEXT_CHARS = 60
 _INSIDE_WORD = re.compile(r"(?<=[^\W\d_])[^\W\d_]")
 
+# Signs that cling to words, and are part of no context token.
+_PUNCTUATION = ".,;!?()\"'"
+
+# Such a word is a context token as it stands, and need not go through the tokenizer.
+_PLAIN_WORD = "^[a-zß-öø-ÿα-ωа-я]+$"
+
+# How a pattern of several context tokens is spelt from those at these offsets from its first. A
+# value between two of them holds any number itself: "__" none, "bob" one and "bob7" two.
+_LAYOUTS = (
+    (0, 1, "_"),
+    (0, 1, 2, "_"),
+    ("_", 0, 1),
+    (0, "_", 1),
+    (0, "_", 2),
+    (0, "_", 3),
+)
+_REACH = 3
+
 
 class Mention(NamedTuple):
     """A span in code points, its kind, the text in it, and the patterns that it fills."""
@@ -62,24 +85,49 @@ def find_mentions(text: str) -> list[Mention]:
     forms = sorted(_by_form(text), key=lambda span: span[1])
     conspicuous = (
         token
-        for token in _TOKEN.finditer(text)
+        for token in _tokens_from_signs(text)
         if len(token[0]) >= _CONSPICUOUS_CHARS and _SIGN.search(token[0])
     )
     return _described(text, [*forms, *_token_spans(conspicuous, forms)])
 
 
-def find_fillers(wanted: Sieve, text: str) -> list[Mention]:
+def mentions_in_each(texts: pa.Array) -> list[list[Mention]]:
+    """``find_mentions`` of each text. Those without a digit or an ``@`` are not even decoded."""
+    signed = pc.match_substring_regex(texts, _SIGN.pattern).to_pylist()
+    return [find_mentions(texts[row].as_py()) if sign else [] for row, sign in enumerate(signed)]
+
+
+def fillers_in_each(wanted: Sieve, texts: pa.Array) -> list[list[Mention]]:
+    """``find_fillers`` of each text.
+
+    ``wanted`` holds the patterns, their tokens and, for a pattern such as ``a _ b``, ``a _ *``.
+    """
+    return [
+        find_fillers(wanted, texts[row].as_py(), anchors.tolist()) if len(anchors) else []
+        for row, anchors in enumerate(_anchors(wanted, texts))
+    ]
+
+
+def values_in_each(wanted: Sieve, texts: pa.Array) -> list[list[Mention]]:
+    """``find_values`` of each text."""
+    return [find_values(wanted, text) for text in texts.to_pylist()]
+
+
+def find_fillers(wanted: Sieve, text: str, anchors: list[int]) -> list[Mention]:
     """The tokens of any form, dates apart, that fill a wanted pattern, with just those patterns.
 
-    ``wanted`` holds the patterns, and one token of each, near which alone it can be filled.
+    ``anchors`` numbers, in order, the context tokens near which alone a pattern can be filled.
     """
-    anchors = wanted.passing(_context(text))
     if not anchors:
         return []
-    lowered, tokens = text.lower(), list(_TOKEN.finditer(text))
-    places = [*map(re.Match.start, _CONTEXT_TOKEN.finditer(lowered)), *[len(text)] * 3]
+    lowered = text.lower()
+    context = islice(_CONTEXT_TOKEN.finditer(lowered), anchors[-1] + 4)
+    places = [*map(re.Match.start, context), *[len(text)] * 3]
     # Lower case lengthens a few letters, and so moves what follows them.
     slack, near = len(lowered) - len(text), []
+    earliest = max(places[anchors[0] - 2] - slack, 0) if anchors[0] >= 2 else 0
+    following = _TOKEN.finditer(text, text.rfind(" ", 0, earliest) + 1)
+    tokens = list(takewhile(lambda token: token.start() <= places[anchors[-1] + 3], following))
     for anchor in anchors:
         first = bisect_left(tokens, places[anchor - 2] - slack, key=re.Match.end) * (anchor >= 2)
         end = bisect_right(tokens, places[anchor + 3], key=re.Match.start)
@@ -105,6 +153,61 @@ def find_values(wanted: Sieve, text: str) -> list[Mention]:
     return _described(text, _token_spans((tokens[at] for at in hits), _by_form(text)))
 
 
+def _tokens_from_signs(text: str) -> Iterator[re.Match]:
+    """All tokens that hold a digit or an ``@``, and the others in the rest of their lines."""
+    done = 0
+    for rest in _SIGN_TO_LINE_END.finditer(text):
+        start, done = max(text.rfind(" ", done, rest.start()), done), rest.end()
+        yield from _TOKEN.finditer(text, start, done)
+
+
+def _anchors(wanted: Sieve, texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the numbers of the context tokens with which a wanted pattern may begin."""
+    chunks = pc.ascii_split_whitespace(texts)
+    by_chunk, vocabulary = _context_ids(chunks.flatten())
+    ids, chunk_of = by_chunk.flatten().to_numpy(), by_chunk.value_parent_indices().to_numpy()
+    in_patterns = wanted.passes(vocabulary)
+    known = np.pad(in_patterns[ids], (0, _REACH))
+
+    def fitting(starts: np.ndarray, layout: tuple[int | str, ...]) -> np.ndarray:
+        for part in layout:
+            if isinstance(part, int):
+                starts = starts[known[starts + part]]
+        parts = (
+            vocabulary.take(ids[starts + part]) if isinstance(part, int) else part
+            for part in layout
+        )
+        return starts[wanted.passes(pc.binary_join_element_wise(*parts, " "))]
+
+    starts, words = np.flatnonzero(known), np.flatnonzero(in_patterns)
+    singles = words[wanted.passes(pc.binary_join_element_wise(vocabulary.take(words), "_", " "))]
+    found = [starts[np.isin(ids[starts], singles)]]
+    found += [fitting(starts, layout) for layout in _LAYOUTS]
+    # A value too long for the layouts lies within one chunk, and passes whatever follows it.
+    starts = starts[starts + _REACH < len(ids)]
+    found.append(fitting(starts[chunk_of[starts + 1] == chunk_of[starts + _REACH]], (0, "_", "*")))
+
+    anchors = np.unique(np.concatenate(found))
+    firsts = by_chunk.offsets.to_numpy()[chunks.offsets.to_numpy()[:-1]]
+    by_text = np.split(anchors, np.searchsorted(anchors, firsts))[1:]
+    return [own - first for own, first in zip(by_text, firsts, strict=True)]
+
+
+def _context_ids(chunks: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The ``_context`` of each chunk as positions in a vocabulary, and that vocabulary.
+
+    A chunk is what stands between white space. Each distinct one is tokenized only once.
+    """
+    encoded = pc.ascii_lower(pc.ascii_trim(chunks, _PUNCTUATION)).dictionary_encode()
+    mixed = pc.invert(pc.match_substring_regex(encoded.dictionary, _PLAIN_WORD))
+    others = encoded.dictionary.filter(mixed).to_numpy(zero_copy_only=False)
+    spelt = pa.array([" ".join(_context(chunk)) or None for chunk in others], chunks.type)
+    tokens = pc.split_pattern(pc.replace_with_mask(encoded.dictionary, mixed, spelt), " ")
+    vocabulary = tokens.flatten().cast(pa.string())
+    ids = pa.ListArray.from_arrays(tokens.offsets, np.arange(len(vocabulary), dtype=np.int32))
+    return ids.take(encoded.indices), vocabulary
+
+
 def _described(text: str, spans: Iterable[tuple[str, int, int]]) -> list[Mention]:
     return [
         Mention(kind, start, end, text[start:end], _patterns(text, start, end))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,15 @@ class Sieve:
 
     def passing(self, strings: list[str]) -> list[int]:
         """The positions of the strings that pass. None of them may hold a line break."""
-        if not strings:
-            return []
-        folded = "\n".join(strings).lower().replace("ς", "σ").encode().split(b"\n")
+        return np.flatnonzero(self._flags("\n".join(strings))).tolist() if strings else []
+
+    def passes(self, strings: pa.Array) -> np.ndarray:
+        """Like ``passing``, with a flag for each string. Equal strings are tested only once."""
+        encoded = strings.dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
+        return self._flags(pc.binary_join(distinct, "\n")[0].as_py())[encoded.indices.to_numpy()]
+
+    def _flags(self, lines: str) -> np.ndarray:
+        folded = lines.lower().replace("ς", "σ").encode().split(b"\n")
         slots = np.fromiter(map(zlib.crc32, folded), np.int64, len(folded)) % _SLOTS
-        return np.flatnonzero(self._bits[slots >> 3] >> (slots & 7) & 1).tolist()
+        return (self._bits[slots >> 3] >> (slots & 7) & 1).astype(bool)

@@ -4,13 +4,14 @@ import hashlib
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clippulse.llm import plans
+from clippulse.llm import pii, pii_mentions, plans
 from clippulse.llm.pii import WITH_CREDENTIALS, Bootstrap, find_pii, learn_patterns, redact_pii
-from clippulse.llm.pii_mentions import find_mentions
+from clippulse.llm.pii_mentions import fillers_in_each, find_fillers, find_mentions
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, records, with_clashing_columns
 
@@ -70,6 +71,46 @@ def test_a_very_long_run_takes_linear_time(unit):
     assert last[-1].value == "me@example.com" and time.process_time() - started < 5
 
 
+PATTERNS = ["ask _", "to the _", "api key = _", "to _ now", "_ the 0", "οδος : _"]
+WORDS = [*" \n\t\u00a0_-:=@’İ²7x", "Ask ", "to ", "the ", " now", "API_key=", "ΟΔΟΣ:", "a1b2", "😂"]
+
+
+@pytest.fixture(scope="module")
+def wanted(spark):
+    return pii._pattern_sieve(spark.createDataFrame(pa.table({"pattern": PATTERNS})))
+
+
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=20).map("".join), max_size=4))
+@settings(deadline=None, max_examples=1000)
+def test_skipping_text_loses_no_filler(wanted, texts):
+    texts += [f"to {value} now" for value in ("__", "bob", "bob7", "b0b", "b0b-7.x")] + [""]
+    everywhere = [list(range(len(pii_mentions._context(text)))) for text in texts]
+    expected = [find_fillers(wanted, *pair) for pair in zip(texts, everywhere, strict=True)]
+    assert fillers_in_each(wanted, pa.array(texts)) == expected
+
+
+@pytest.mark.parametrize("texts", [[], [""], [" ", "!?"]])
+def test_a_batch_without_words_has_no_fillers(wanted, texts):
+    assert fillers_in_each(wanted, pa.array(texts, pa.string())) == [[]] * len(texts)
+
+
+def test_single_words_of_a_pattern_do_not_get_a_text_searched(wanted, monkeypatch):
+    searched = []
+    monkeypatch.setattr(pii_mentions, "find_fillers", lambda _, text, __: searched.append(text))
+    fillers_in_each(wanted, pa.array(["now the key to an api is lost", "go to the shop"]))
+    assert searched == ["go to the shop"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+@settings(deadline=None, max_examples=1000)
+def test_skipping_text_loses_no_token_with_a_digit(text):
+    def signed(tokens):
+        return [token.span() for token in tokens if re.search("[0-9@]", token[0])]
+
+    everywhere = pii_mentions._TOKEN.finditer(text)
+    assert signed(pii_mentions._tokens_from_signs(text)) == signed(everywhere)
+
+
 @pytest.fixture
 def contacts(frame):
     """Addresses teach a first pattern, whose handles teach a second, which finds one more."""
