@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -103,29 +104,31 @@ def append_unseen(
 ) -> Write:
     """Stamp and append the ``numbered`` posts whose ids bronze has not seen recently.
 
-    If another job writes to bronze meanwhile, the rows are compared with bronze anew.
+    If another job writes to bronze meanwhile, the posts that were new are compared with just the
+    rows that it added. If it replaced rows, all posts are compared with bronze anew.
     ``id_bytes`` is the summed ``entry_bytes`` of the non-null ids, if that is known.
     """
-    for _ in range(_ATTEMPTS):
-        version = bronze.version()
-        staged = _stage_unseen(bronze, incoming, day, settings, id_bytes)
-        try:
-            return bronze.append(staged, batch=batch, marks=marks, if_version=version)
-        except ConcurrentWrite:
-            log.warning("bronze: another job wrote first")
-    raise ConcurrentWrite(bronze.path)
-
 
-def _stage_unseen(
-    bronze: Table, incoming: DataFrame, day: date, settings: Settings, id_bytes: int | None
-) -> Write:
-    if not bronze.exists():
-        return _stage_stamped(bronze, incoming, day, settings.source)
-    history = recent_posts(bronze.read(), day, settings.lookback_days)
-    ids = incoming.select("post_id", ROW_NUMBER)
-    new_ids = drop_seen_from_batch(ids, history, "post_id", key_bytes=id_bytes, keep_nulls=False)
-    with picked(incoming, new_ids, also=F.isnull("post_id")) as unseen:
-        return _stage_stamped(bronze, unseen, day, settings.source)
+    def not_in(stored: DataFrame, posts: DataFrame) -> AbstractContextManager[DataFrame]:
+        history = recent_posts(stored, day, settings.lookback_days)
+        ids = posts.select("post_id", ROW_NUMBER)
+        new = drop_seen_from_batch(ids, history, "post_id", key_bytes=id_bytes, keep_nulls=False)
+        return picked(incoming, new, also=F.isnull("post_id"), keep_number=True)
+
+    version, unseen = 0, incoming
+    with ExitStack() as picks:
+        for _ in range(_ATTEMPTS):
+            compared, version = version, bronze.version()
+            if compared and (added := bronze.appended_since(compared)) is not None:
+                unseen = picks.enter_context(not_in(added, unseen))
+            elif bronze.exists():
+                unseen = picks.enter_context(not_in(bronze.read(), incoming))
+            staged = _stage_stamped(bronze, unseen, day, settings.source)
+            try:
+                return bronze.append(staged, batch=batch, marks=marks, if_version=version)
+            except ConcurrentWrite:
+                log.warning("bronze: another job wrote first")
+    raise ConcurrentWrite(bronze.path)
 
 
 def _stage_stamped(bronze: Table, posts: DataFrame, day: date, source: str) -> Write:

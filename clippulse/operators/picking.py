@@ -36,10 +36,12 @@ def picked(
     max_broadcast_bytes: int = BROADCAST_BYTES,
     *,
     also: Column | None = None,
+    keep_number: bool = False,
 ) -> Iterator[DataFrame]:
     """For a block, those ``numbered`` rows whose number is in ``chosen``, without the number.
 
     Rows that meet the condition ``also`` are picked in the same scan, whether chosen or not.
+    With ``keep_number`` the result can be narrowed down further.
     The default limit holds the masks of about 340 million rows. More are joined by a shuffle.
     """
     block = F.expr(f"{ROW_NUMBER} div {64 * _WORDS}").alias("_block")
@@ -51,9 +53,10 @@ def picked(
     blocks, written = chosen.groupBy(block).agg(mask.alias("_mask")), Observation()
     with spilled(blocks.observe(written, F.count("*").alias("blocks"))) as masks:
         fits = written.get["blocks"] * _BLOCK_BYTES <= max_broadcast_bytes
-        yield (
+        kept = (
             rows.select("*", block)
             .join(F.broadcast(masks) if fits else masks.hint("shuffle_hash"), "_block", how)
             .where(wanted)
-            .drop("_block", "_mask", ROW_NUMBER)
+            .drop("_block", "_mask")
         )
+        yield kept if keep_number else kept.drop(ROW_NUMBER)

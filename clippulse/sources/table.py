@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +140,16 @@ class Table:
             raise NoDataYet(f"there is no data yet in {self.path}")
         return self.spark.read.parquet(self.path, mergeSchema=self._evolving), {}
 
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows of the writes after ``version``, if there are such and all of them appended."""
+        writes = self.writes()
+        later = range(max(version + 1, writes.start), writes.stop)
+        names = [self._name_of(writes.start, number) for number in later]
+        if not names or any(name.endswith(REWRITE) for name in names):
+            return None
+        schema = self._schema(writes)
+        return reduce(DataFrame.union, (Write(self, name, schema).read() for name in names))
+
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if it does not exist yet."""
         return self.read() if self.exists() else literal_frame(self.spark, [], schema)

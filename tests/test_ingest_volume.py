@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clippulse import Warehouse, schemas
+from clippulse import Settings, Warehouse, schemas
 from clippulse.jobs.bronze import IngestReport, ingest, ingest_posts, sample_store
 from clippulse.operators import membership
 from clippulse.operators.joins import fits_broadcast
@@ -139,6 +139,36 @@ def test_an_overtaken_run_compares_again_without_shuffling_texts(
     assert shuffled == [False] * 5
 
 
+@pytest.mark.parametrize(
+    "write, whole_reads, appended",
+    [(Table.append, 1, ["new", "new", None]), (Table.overwrite, 2, ["old", "new", "new", None])],
+    ids=["append", "overwrite"],
+)
+def test_an_overtaken_run_reads_all_of_bronze_again_only_if_rows_were_replaced(
+    warehouse, frame, any_batch_size, monkeypatch, write, whole_reads, appended
+):
+    def stored(*post_ids, day=T0.date()):
+        return frame(schemas.BRONZE, [(name, *[None] * 5, day, "feed") for name in post_ids])
+
+    bronze, reads = warehouse.bronze, []
+    bronze.append(stored("old"))
+    rivals, stage, read = [Warehouse(warehouse.spark, warehouse.root)], bronze.stage, bronze.read
+
+    def stage_and_be_overtaken(rows, cluster):
+        staged = stage(rows, cluster)
+        if rivals:
+            forgotten = stored("new", day=(T0 - 8 * 24 * HOUR).date())
+            write(rivals.pop().bronze, stored("both", None).union(forgotten))
+        return staged
+
+    monkeypatch.setattr(bronze, "stage", stage_and_be_overtaken)
+    monkeypatch.setattr(bronze, "read", lambda: reads.append(1) or read())
+    land(warehouse.landing, map(post, ["old", "both", "new", "new", None]))
+    assert ingest(warehouse, T0.date(), Settings(sample_size=0)) == IngestReport(5, len(appended))
+    assert_rows(read().where("source != 'feed'").select("post_id"), [(name,) for name in appended])
+    assert len(reads) == whole_reads
+
+
 def test_each_refresh_stores_a_whole_sample_in_little_room(warehouse):
     def size(folder):
         return sum(file.stat().st_size for file in Path(folder).rglob("*") if file.is_file())
